@@ -11,7 +11,7 @@ from hopledger.operators.joins import attach, mark_present
 from hopledger.plans.loading.quarantine import load, load_summary
 from hopledger.plans.quality.rules import breaks_value_rule
 from hopledger.session import concurrently
-from hopledger.sources.releases import Release, publishing
+from hopledger.sources.releases import Release
 from hopledger.sources.tables import Source, Tables, open_tables
 
 MASTER_TABLES = ("employee", "warehouse", "partner", "beer")
@@ -67,7 +67,7 @@ def load_master_data(
     break. A passport or warehouse code stays with its lowest valid id, and a beer needs a loaded brewery.
     """
     tables = open_tables(spark, source).verified(*MASTER_TABLES)
-    with publishing(spark, output_dir) as release:
+    with tables.publishing(output_dir) as release:
         parts = (_load_partners_and_beers, _load_staff, _load_warehouses)
         concurrently(spark, lambda load_part: load_part(release, tables, today), parts)
     return load_summary(release, MASTER_TABLES)

@@ -18,7 +18,6 @@ from hopledger.plans.loading.normal_form import NORMAL_FORM
 from hopledger.plans.loading.quarantine import QUARANTINE, load_summary
 from hopledger.plans.measures import PLAN_ITEM
 from hopledger.session import concurrently
-from hopledger.sources.releases import publishing
 from hopledger.sources.schema import RECORD_TABLES
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, Tables, open_tables
@@ -147,7 +146,7 @@ def build_normalized_schema(
     derived = _derived_tables(tables)
     candidates = derived | _master_rows(tables, derived) | _document_rows(tables, derived)
     loaded, refused = {}, {}
-    with publishing(spark, output_dir) as release:
+    with tables.publishing(output_dir) as release:
 
         def load(name: str) -> None:
             judged = with_fault(candidates[name], NORMAL_FORM[name], loaded, today)

@@ -14,7 +14,7 @@ from hopledger.plans.measures import PLAN_ITEM
 from hopledger.plans.quality.constraints import foreign_keys_of, parent_keys
 from hopledger.plans.quality.rules import breaks_value_rule
 from hopledger.session import concurrently
-from hopledger.sources.releases import Release, publishing
+from hopledger.sources.releases import Release
 from hopledger.sources.schema import TABLES
 from hopledger.sources.tables import Source, Tables, open_tables
 
@@ -62,7 +62,7 @@ def load_purchase_documents(spark: SparkSession, source: Source, output_dir: str
     impossible value, or else 'orphan' if something they point to is unknown or was itself refused.
     """
     tables = open_tables(spark, source).verified(*PURCHASE_TABLES, *MASTER_TABLES)
-    with publishing(spark, output_dir) as release:
+    with tables.publishing(output_dir) as release:
         loader = _Loader(release, tables, tables.breweries())
         contracts = _of_kind(tables["contract"], "purchase")
         loader.load("contract", contracts, not_positive("total_amount_usd", "exchange_rate"))
@@ -95,7 +95,7 @@ def load_sales_documents(spark: SparkSession, source: Source, output_dir: str |
     impossible value, or else 'orphan' if something they point to is unknown or was itself refused.
     """
     tables = open_tables(spark, source).verified(*SALES_TABLES, *MASTER_TABLES)
-    with publishing(spark, output_dir) as release:
+    with tables.publishing(output_dir) as release:
         loader = _Loader(release, tables, tables.venues())
         loader.load("contract", _of_kind(tables["contract"], "delivery"), F.col("end_date") < F.col("contract_date"))
         planned = _of_kind(tables["plan_item"], "delivery")

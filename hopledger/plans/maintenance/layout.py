@@ -9,7 +9,7 @@ from hopledger.business import PERIOD_START
 from hopledger.functions.dates import month_start
 from hopledger.plans import measures
 from hopledger.plans.measures import reported_units, sales_rub, sales_totals
-from hopledger.sources.releases import publish, publishing, read_published
+from hopledger.sources.releases import read_published
 from hopledger.sources.tables import Source, open_tables
 
 SALES_BY_MONTH = "sales_by_month"
@@ -25,9 +25,10 @@ def cluster_sales_by_month(spark: SparkSession, source: Source, output_dir: str
     Publishes `sales_by_month` with one folder per month and files sorted by date, document and beer. Files
     cover even ranges of that order, so a busy month gets more of them instead of larger ones.
     """
-    lines = open_tables(spark, source).shipments().select("*", month_start("transfer_date"))
+    tables = open_tables(spark, source)
+    lines = tables.shipments().select("*", month_start("transfer_date"))
     clustered = lines.repartitionByRange(*CLUSTER_ORDER).sortWithinPartitions(*CLUSTER_ORDER)
-    with publishing(spark, output_dir) as release:
+    with tables.publishing(output_dir) as release:
         stored = release.write(SALES_BY_MONTH, clustered, partition_by=["month_start"])
     months = stored.groupBy("month_start").agg(
         F.count("*").alias("line_count"),
@@ -60,4 +61,4 @@ def write_recent_sales_extract(
         "transfer_date", "contract_id", "quantity", "actual_price", where=measures.shipped_since(period_start)
     )
     extract = measures.with_venue(lines, tables, "left").select(*EXTRACT_COLUMNS)
-    return publish(spark, output_dir, {RECENT_SALES: extract}, period_start=str(period_start)).read(RECENT_SALES)
+    return tables.publish(output_dir, {RECENT_SALES: extract}, period_start=str(period_start)).read(RECENT_SALES)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hopledger.operators.integrity import PARENT_KEY, key_uses, missing_keys
 from hopledger.operators.joins import attach, stack
 from hopledger.plans.quality.constraints import foreign_keys_of, parent_keys
-from hopledger.sources.releases import publish
 from hopledger.sources.schema import RECORD_TABLES, TABLES
 from hopledger.sources.tables import Source, Tables, open_tables
 
@@ -74,7 +73,7 @@ def purge_above_thresholds(
     if unknown := {name for name in limits if name.partition("/")[0] not in RECORD_TABLES}:
         raise ValueError(f"thresholds name unknown tables: {sorted(unknown)}")
     tables = open_tables(spark, source)
-    release = publish(spark, output_dir, {name: tables[name].where(_is_kept(name, limits)) for name in RECORD_TABLES})
+    release = tables.publish(output_dir, {name: tables[name].where(_is_kept(name, limits)) for name in RECORD_TABLES})
     kept = open_tables(spark, release.folder)
 
     tallies = [spark.range(1).select(F.explode(F.lit(list(RECORD_TABLES))).alias("table_name")), _dangling_rows(kept)]

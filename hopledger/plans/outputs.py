@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.operators.changes import append_rows, conform
-from hopledger.sources.releases import Release, publish
+from hopledger.sources.releases import Release
 from hopledger.sources.schema import TABLES
 from hopledger.sources.tables import ADDED, HANDLED_REQUESTS, Tables
 
@@ -58,6 +58,5 @@ def publish_changes(
         else:
             contents[ADDED + name] = conform(rows, TABLES[name].schema)
     if handled is not None:
-        earlier = tables.handled_requests()
-        contents[HANDLED_REQUESTS] = handled.select("seq") if earlier is None else append_rows(earlier, handled)
-    return publish(tables.spark, output_dir, contents, **notes)
+        contents[HANDLED_REQUESTS] = handled.select("seq")
+    return tables.publish(output_dir, contents, **notes)

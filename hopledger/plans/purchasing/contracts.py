@@ -10,7 +10,6 @@ from hopledger.plans import documents, measures
 from hopledger.plans.completion import corrected_contracts, with_completion
 from hopledger.plans.measures import CONTRACT_ITEM, reported_units
 from hopledger.plans.outputs import publish_changes
-from hopledger.sources.releases import publish
 from hopledger.sources.schema import AMOUNT
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, open_tables
@@ -79,7 +78,7 @@ def purchase_completion(spark: SparkSession, source: Source, output_dir: str | N
         )
     )
     status = stage(with_completion(progress, goods_done="fully_received"))
-    publish(spark, output_dir, {"contract": corrected_contracts(tables, status)})
+    tables.publish(output_dir, {"contract": corrected_contracts(tables, status)})
     return status
 
 

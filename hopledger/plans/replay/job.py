@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.business import TODAY
-from hopledger.operators.joins import attach, stack
+from hopledger.operators.joins import attach
 from hopledger.plans.outputs import publish_changes
 from hopledger.plans.replay.decisions import decide_batch
 from hopledger.plans.replay.effects import Effects
 from hopledger.plans.replay.journal import ID_COLUMNS, build_journal, first_dependent_turn
 from hopledger.plans.requests.turns import last_ids
-from hopledger.sources.releases import Release, output_folder, releases
+from hopledger.sources.releases import output_folder
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
@@ -31,14 +31,10 @@ def _waiting(tables: Tables) -> DataFrame:
     return stage(attach(requests, turns, ["kind", "call_id"]).withColumn("turn", F.coalesce("turn", "seq")))
 
 
-def _journals(spark: SparkSession, folder: str) -> list[Release]:
-    return [release for release in releases(spark, folder) if JOURNAL in release]
-
-
 def _apply_batch(tables: Tables, requests: DataFrame, folder: str, today: date) -> bool:
     """Publish the effects of as many leading requests as can be decided together; say whether that was all."""
     ids = last_ids(tables, ID_COLUMNS)
-    if earlier := _journals(tables.spark, folder):
+    if earlier := [release for release in tables.history if JOURNAL in release]:
         # The id of a cancelled contract is never issued again.
         ids = {name: max(stored, earlier[-1].notes["last_ids"][name]) for name, stored in ids.items()}
     decided = decide_batch(tables, requests, today)
@@ -76,14 +72,15 @@ def replay_request_log(
     """
     if batches < 1:
         raise ValueError("a replay needs at least one batch")
-    base, folder = open_tables(spark, source), output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir)
+    tables = open_tables(spark, source).updated_from(folder)
     while batches:
-        tables = base.updated_from(folder)
         requests = _waiting(tables)
         (horizon,) = requests.agg(F.percentile_approx("turn", 1 / batches)).first()
-        if horizon is None and _journals(spark, folder):
+        if horizon is None and tables.accumulated(JOURNAL) is not None:
             break
         batch = requests if batches == 1 else requests.where(F.col("turn") <= F.lit(horizon))
         if _apply_batch(tables, batch, folder, today):
             batches -= 1
-    return stack(release.read(JOURNAL) for release in _journals(spark, folder))
+        tables = tables.updated_from(folder)
+    return tables.accumulated(JOURNAL)

@@ -9,7 +9,6 @@ from hopledger.business import PERIOD_START, TODAY
 from hopledger.functions.money import or_zero, units
 from hopledger.operators.joins import stack
 from hopledger.plans.reports import management
-from hopledger.sources.releases import publish
 from hopledger.sources.tables import Source, open_tables
 
 INPUTS = (
@@ -55,7 +54,7 @@ def publish_report_pack(
         "product_supply_profile": management.product_supply_profile(spark, tables),
         "customer_activity": management.customer_activity(spark, tables, period_start=period_start),
     }
-    pack = publish(spark, output_dir, reports, period_start=str(period_start), today=str(today))
+    pack = tables.publish(output_dir, reports, period_start=str(period_start), today=str(today))
     figures = stack(
         pack.read(name).select(F.lit(name).alias("report_name"), units(column).alias("figure"))
         for name, column in CONTROL_COLUMNS.items()

@@ -18,13 +18,19 @@ from hopledger.sources.tables import Source, Tables, open_tables
 SCHEDULE_FIELDS = ("contract_id", "deliveries", "interval_days")
 
 
+def _planned_contracts(tables: Tables) -> DataFrame:
+    """The contracts that have a plan. One without items is known only by the header an earlier run published."""
+    plans = [tables["plan_item"], tables.accumulated("delivery_plan")]
+    return stack(rows.select("contract_id") for rows in plans if rows is not None).distinct()
+
+
 def decide_schedules(tables: Tables, requests: DataFrame) -> DataFrame:
     """Decide requests for a plan, adding the contract's `item_count`. A contract's first valid request wins."""
     items = tables["contract_item"].groupBy("contract_id")
     contracts = tables.delivery_contracts("contract_date").join(
         items.agg(F.min("quantity").alias("least_qty"), F.count("*").alias("item_count")), "contract_id", "left"
     )
-    contracts = mark_present(contracts, tables["plan_item"].select("contract_id").distinct(), "has_plan")
+    contracts = mark_present(contracts, _planned_contracts(tables), "has_plan")
     fault = first_that_applies(
         bad_count=not_positive("deliveries"),
         contract_not_found=F.isnull("contract_date"),

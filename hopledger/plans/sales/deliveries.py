@@ -14,7 +14,6 @@ from hopledger.operators.joins import attach
 from hopledger.plans import measures
 from hopledger.plans.completion import corrected_contracts, with_completion
 from hopledger.plans.measures import PLAN_ITEM
-from hopledger.sources.releases import publish
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, open_tables
 
@@ -50,7 +49,7 @@ def delivery_completion(spark: SparkSession, source: Source, output_dir: str | N
         "contract": corrected_contracts(tables, status),
         "plan_item": update_rows(tables["plan_item"], items.drop("is_paid"), PLAN_ITEM),
     }
-    publish(spark, output_dir, corrected)
+    tables.publish(output_dir, corrected)
     return status
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hopledger.operators.joins import stack
 from hopledger.plans import measures
-from hopledger.sources.releases import publish
 from hopledger.sources.tables import Source, open_tables
 
 # 2**13 HyperLogLog registers give a standard error of about 1.2%.
@@ -33,7 +32,7 @@ def approx_product_reach(spark: SparkSession, source: Source, output_dir: str |
     summaries = lines.groupBy("beer_id", F.year("transfer_date").alias("sale_year")).agg(
         F.hll_sketch_agg("venue_id", REACH_LOG_REGISTERS).alias("venues")
     )
-    sketches = publish(spark, output_dir, {"reach_sketch": summaries}).read("reach_sketch")
+    sketches = tables.publish(output_dir, {"reach_sketch": summaries}).read("reach_sketch")
     yearly = sketches.select(
         "beer_id",
         F.col("sale_year").cast("string").alias("sales_period"),

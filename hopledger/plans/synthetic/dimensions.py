@@ -10,7 +10,6 @@ from hopledger.operators.changes import conform
 from hopledger.operators.joins import stack
 from hopledger.plans.synthetic import vocabulary
 from hopledger.session import concurrently
-from hopledger.sources.releases import publish
 from hopledger.sources.schema import CAPACITY, DEGREES, TABLES
 from hopledger.sources.tables import Source, open_tables
 
@@ -144,7 +143,7 @@ def generate_dimensions(
         "venue": _venues(*blank("venue"), sizes["address"]),
         "beer": _beers(*blank("beer"), sizes["brewery"]),
     }
-    release = publish(spark, output_dir, created, seed=seed)
+    release = tables.publish(output_dir, created, seed=seed)
 
     def listed(entity: str, label: str, parent: Column | str, *details: Column | str) -> DataFrame:
         rows = release.read(entity).select(F.lit(entity), f"{entity}_id", label, parent, *details)

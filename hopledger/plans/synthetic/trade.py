@@ -17,7 +17,6 @@ from hopledger.plans.inventory.movements import stock_table, take_from_stock
 from hopledger.plans.measures import STOCK_PAIR
 from hopledger.plans.synthetic.dimensions import DEFAULT_SEED, numbers
 from hopledger.plans.synthetic.vocabulary import EXCHANGE_RATES
-from hopledger.sources.releases import publish
 from hopledger.sources.schema import AMOUNT, QUANTITY, RATE, TABLES, USD
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, Tables, open_tables
@@ -107,7 +106,7 @@ def generate_purchases(
     rows = documents.purchase_rows(orders, lines, paid, per_item.choice("type", PURCHASE_TYPES))
     rows["payment"] = rows["payment"].withColumn("recorded_at", utc_midnight("payment_date"))
     rows["warehouse_stock"] = lines.groupBy(*STOCK_PAIR).agg(F.sum("quantity").alias("quantity"))
-    publish(spark, output_dir, _as_tables(rows) | {"invoice": documents.invoice_headers(orders)}, seed=seed)
+    tables.publish(output_dir, _as_tables(rows) | {"invoice": documents.invoice_headers(orders)}, seed=seed)
     return lines.select(
         F.col("contract_id").alias("contract_no"),
         "beer_id",
@@ -166,7 +165,7 @@ def generate_sales(
         "delivery_plan": documents.plan_headers(orders, completed=True),
         "warehouse_stock": stock_table(take_from_stock(tables["warehouse_stock"], lines)),
     }
-    publish(spark, output_dir, created, seed=seed)
+    tables.publish(output_dir, created, seed=seed)
     return lines.select(
         F.col("contract_id").alias("contract_no"),
         "beer_id",

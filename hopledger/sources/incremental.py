@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hopledger.operators.changes import conform
-from hopledger.sources.releases import publish, releases
+from hopledger.sources.releases import publishing, releases
 
 VERSION = "_version"
 SNAPSHOT_INTERVAL = 16
@@ -70,4 +70,6 @@ class IncrementalStore:
                 untouched = self.read(table).join(rows, list(table.key), "left_anti")
                 rows = rows.unionByName(untouched)
             written[table.name] = rows.withColumn(VERSION, F.lit(version))
-        self._releases.append(publish(self.spark, self.folder, written, snapshot=snapshot, **notes))
+        with publishing(self.spark, self.folder, snapshot=snapshot, **notes) as release:
+            release.write_all(written)
+        self._releases.append(release)

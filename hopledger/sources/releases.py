@@ -1,12 +1,12 @@
 """Publishing several tables at once, all or none.
 
 Each run writes a new numbered release under its output folder and marks it complete last. Readers see
-complete releases only, so a stopped run changes nothing, and a rerun supersedes earlier output without
-overwriting or deleting it.
+complete releases only, so a stopped run changes nothing. A run that read the folder's earlier releases
+builds on them; any other run, such as a rerun, supersedes them. Nothing is ever overwritten or deleted.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -26,12 +26,13 @@ COMPLETE = "_COMPLETE"
 
 @dataclass
 class Release:
-    """One run's tables, with free-form `notes` that let a later run see what this one covered."""
+    """One run's tables, the name of the `parent` release it builds on, and free-form `notes` for later runs."""
 
     spark: SparkSession
     folder: str
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    parent: str | None = None
 
     def __contains__(self, name: str) -> bool:
         return name in self.schemas
@@ -40,9 +41,13 @@ class Release:
         """Where the release keeps a table."""
         return f"{self.folder}/{name}.parquet"
 
+    def schema(self, name: str) -> StructType:
+        """The schema a table was written with."""
+        return StructType.fromJson(self.schemas[name])
+
     def read(self, name: str) -> DataFrame:
-        """A table, under the schema it was written with."""
-        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(self.path(name))
+        """One of the release's tables."""
+        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add a table to a release that is being published, and return it as stored."""
@@ -61,26 +66,27 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else fresh_folder(spark, "output")
 
 
+def _name(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
 @contextmanager
-def publishing(spark: SparkSession, output_dir: str | None, **notes: Any) -> Iterator[Release]:
-    """Open the next release; it becomes visible only if the block ends without an error."""
+def publishing(
+    spark: SparkSession, output_dir: str | None, inputs: Collection[Release] = (), **notes: Any
+) -> Iterator[Release]:
+    """Open the next release of a run that read the `inputs`. It becomes visible only if the block succeeds."""
     root = output_folder(spark, output_dir)
-    taken = [int(path.rpartition(PREFIX)[2]) for path in files.matching(spark, f"{root}/{PREFIX}[0-9]*")]
-    release = Release(spark, f"{root}/{PREFIX}{max(taken, default=0) + 1:08d}", notes=notes)
+    taken = files.matching(spark, f"{root}/{PREFIX}[0-9]*")
+    number = int(taken[-1].rpartition(PREFIX)[2]) + 1 if taken else 1
+    parent = max((_name(earlier.folder) for earlier in inputs if earlier.folder in taken), default=None)
+    release = Release(spark, f"{root}/{PREFIX}{number:08d}", notes=notes, parent=parent)
     files.create_text(spark, f"{release.folder}/{STARTED}")
     yield release
-    manifest = json.dumps({"schemas": release.schemas, "notes": release.notes})
+    manifest = json.dumps({"schemas": release.schemas, "notes": release.notes, "parent": release.parent})
     files.create_text(spark, f"{release.folder}/{MANIFEST}", manifest)
     files.create_text(spark, f"{release.folder}/{COMPLETE}")
 
 
-def publish(spark: SparkSession, output_dir: str | None, tables: Mapping[str, DataFrame], **notes: Any) -> Release:
-    """Publish independent tables as one release."""
-    with publishing(spark, output_dir, **notes) as release:
-        release.write_all(tables)
-    return release
-
-
 def releases(spark: SparkSession, output_dir: str) -> list[Release]:
     """The folder's complete releases, oldest first."""
     markers = files.matching(spark, f"{output_dir}/{PREFIX}[0-9]*/{COMPLETE}")
@@ -88,8 +94,17 @@ def releases(spark: SparkSession, output_dir: str) -> list[Release]:
     return [Release(spark, folder, **json.loads(files.read_text(spark, f"{folder}/{MANIFEST}"))) for folder in folders]
 
 
+def current_releases(spark: SparkSession, output_dir: str) -> list[Release]:
+    """The folder's newest complete release and those it builds on, oldest first."""
+    chain = []
+    for release in reversed(releases(spark, output_dir)):
+        if not chain or chain[-1].parent == _name(release.folder):
+            chain.append(release)
+    return chain[::-1]
+
+
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The newest published version of a table."""
+    """A table as the newest complete release that holds it has stored it."""
     for release in reversed(releases(spark, output_dir)):
         if name in release:
             return release.read(name)

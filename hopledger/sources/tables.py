@@ -1,19 +1,21 @@
 """Reading the company's tables under their declared schemas."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from os import PathLike
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.session import concurrently
 from hopledger.sources import files
-from hopledger.sources.releases import releases
-from hopledger.sources.schema import ID, TABLES, columns
+from hopledger.sources.releases import Release, current_releases, publishing
+from hopledger.sources.schema import TABLES
 
-# The requests that earlier runs have decided. Jobs publish it together with the tables they change.
+# The requests that a run has decided. Jobs publish it together with the tables they change.
 HANDLED_REQUESTS = "handled_request"
 
 # A published `added_NAME` holds rows that extend table NAME instead of superseding it.
@@ -32,6 +34,7 @@ class Tables:
     folder: str
     newer_paths: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     frames: Mapping[str, DataFrame] = field(default_factory=dict)
+    history: tuple[Release, ...] = ()
 
     def paths(self, name: str) -> tuple[str, ...]:
         """Where the current rows of a table are stored."""
@@ -48,9 +51,11 @@ class Tables:
         return replace(self, frames={**self.frames, **frames})
 
     def updated_from(self, folder: str) -> "Tables":
-        """The data set after the tables that a folder holds, and after its releases from oldest to newest."""
-        tables = self
-        published = [release.path(name) for release in releases(self.spark, folder) for name in release.schemas]
+        """The data set after the tables that a folder holds itself, and after its current releases."""
+        seen = {release.folder for release in self.history}
+        new = [release for release in current_releases(self.spark, folder) if release.folder not in seen]
+        tables = replace(self, history=(*self.history, *new))
+        published = [release.path(name) for release in new for name in release.schemas]
         for path in files.matching(self.spark, f"{folder}/*.parquet") + published:
             stored_as = path.rpartition("/")[2].removesuffix(".parquet")
             name = stored_as.removeprefix(ADDED)
@@ -58,6 +63,23 @@ class Tables:
             tables = replace(tables, newer_paths={**tables.newer_paths, name: (*kept, path)})
         return tables
 
+    def accumulated(self, name: str) -> DataFrame | None:
+        """All rows that the releases of this data set have published under a name, or None if none has."""
+        holders = [release for release in self.history if name in release]
+        if not holders:
+            return None
+        return self.spark.read.schema(holders[-1].schema(name)).parquet(*[release.path(name) for release in holders])
+
+    def publishing(self, output_dir: str | None, **notes: Any) -> AbstractContextManager[Release]:
+        """Open a release for tables derived from this data set."""
+        return publishing(self.spark, output_dir, self.history, **notes)
+
+    def publish(self, output_dir: str | None, tables: Mapping[str, DataFrame], **notes: Any) -> Release:
+        """Publish independent tables, derived from this data set, as one release."""
+        with self.publishing(output_dir, **notes) as release:
+            release.write_all(tables)
+        return release
+
     def verified(self, *names: str) -> "Tables":
         """Fail unless the tables' files have exactly the declared columns and types."""
         concurrently(self.spark, self._verify, names)
@@ -96,14 +118,9 @@ class Tables:
             self.unique_rows("request_log", *wanted, where=of_kind if where is None else of_kind & where)
         )
 
-    def handled_requests(self) -> DataFrame | None:
-        """The `seq` of every request already decided, or None for a data set that no job has changed."""
-        paths = self.newer_paths.get(HANDLED_REQUESTS)
-        return self.spark.read.schema(columns(seq=ID)).parquet(*paths) if paths else None
-
     def unhandled(self, requests: DataFrame) -> DataFrame:
         """The requests without those already decided."""
-        handled = self.handled_requests()
+        handled = self.accumulated(HANDLED_REQUESTS)
         return requests if handled is None else requests.join(handled, "seq", "left_anti")
 
     def _of_kind(self, name: str, kind: str, wanted: Sequence[str | Column]) -> DataFrame:
