@@ -3,6 +3,8 @@
 Reports round ties away from zero; the price list and booked documents round ties to even.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -54,7 +56,7 @@ def thousandths(quantity: Column | str) -> Column:
 
 def from_thousandths(steps: Column | str) -> Column:
     """The inverse of `thousandths`."""
-    return units(as_column(steps).cast(DecimalType(19, 0)) / 1000)
+    return units(as_column(steps) * F.lit(Decimal("0.001")))
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:

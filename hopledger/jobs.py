@@ -86,7 +86,8 @@ from hopledger.plans.synthetic.trade import generate_purchases, generate_sales
 from hopledger.streaming.catalogue import stream_catalog_prices
 from hopledger.streaming.decisions import stream_payment_settlement, stream_receipt_guard, stream_stock_balance
 from hopledger.streaming.intake import stream_request_intake
-from hopledger.streaming.sales import stream_customer_spells, stream_daily_sales, stream_prepayment_match
+from hopledger.streaming.matching import stream_prepayment_match
+from hopledger.streaming.sales import stream_customer_spells, stream_daily_sales
 
 Job = Callable[..., DataFrame]
 
@@ -183,9 +184,9 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         stream_payment_settlement,
         stream_stock_balance,
         stream_request_intake,
+        stream_prepayment_match,
         stream_daily_sales,
         stream_customer_spells,
-        stream_prepayment_match,
     ),
 }
 

@@ -36,7 +36,7 @@ def grant_in_turn(claims: DataFrame) -> DataFrame:
     Returns the rows with `room` replaced by `room_left`, the room when their turn came, and with `granted`.
     """
     ordering = Ordering.of(claims, ["pool"], ["turn"])
-    trial = _decide(ordering.with_block(claims).withColumn("_assumed", F.lit(0).cast("long")))
+    trial = _decide(claims.withColumns({BLOCK: ordering.block(), "_assumed": F.lit(0).cast("long")}))
     if ordering.block_count > 1:
         trial = stage(trial)
         trial = stack([trial.where(~ordering.is_split()), *_reconcile(trial.where(ordering.is_split()))])

@@ -1,11 +1,21 @@
 """Connected components by repeated contraction."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.operators.joins import attach
+from hopledger.session import block_rows, send_with_tasks
 from hopledger.sources.scratch import stage
 
+send_with_tasks(__name__)
+
+
+def edges_by_shared_key(members: DataFrame) -> DataFrame:
+    """Connect the rows of `node` that share a `link`, with one edge per row instead of one per pair."""
+    hubs = members.groupBy("link").agg(F.min("node").alias("b"), F.count("*").alias("_size")).where("_size > 1")
+    return attach(members, hubs, "link", "inner").select(F.col("node").alias("a"), "b")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected edges `a`–`b`: rows of `node` and an arbitrary `component` label.
@@ -13,36 +23,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every step moves each node onto the first of itself and its neighbours in a fresh pseudo-random order.
     That removes a constant share of the nodes whatever the graph's shape, so even a long chain takes a
     logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected component analysis").
-    Nodes that have no edge to another node get no row.
+    Once the remaining edges fit in one block, a single task joins them up. Nodes that have no edge to
+    another node get no row.
     """
     contractions = []
-    remaining = stage(_both_ways(edges))
-    while not remaining.isEmpty():
+    remaining = stage(_simplified(edges))
+    while remaining.count() > block_rows(edges.sparkSession):
         moves = stage(_moves(remaining, salt=len(contractions)))
         contractions.append(moves)
-        remaining = stage(_both_ways(_follow(_follow(remaining, "a", moves), "b", moves)))
-    if not contractions:
-        return remaining.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        remaining = stage(_simplified(_follow(_follow(remaining, "a", moves), "b", moves)))
 
-    labels = contractions.pop()
+    labels = remaining.groupBy().applyInArrow(_label_block, "node long, component long")
     for moves in reversed(contractions):
         labels = _follow(moves, "component", labels)
-    return labels
+    return stage(labels)
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return proper.distinct().select(F.inline(F.array(F.struct("a", "b"), reverse)))
+def _simplified(edges: DataFrame) -> DataFrame:
+    proper = edges.where(F.col("a") != F.col("b"))
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _moves(edges: DataFrame, salt: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(salt), node)
 
-    nearest = edges.groupBy("a").agg(F.min_by("b", rank("b")).alias("b"))
+    both_ways = edges.union(edges.select("b", "a"))
+    first_neighbours = both_ways.groupBy("a").agg(F.min_by("b", rank("b")).alias("b"))
     target = F.when(rank("b") < rank("a"), F.col("b")).otherwise(F.col("a"))
-    return nearest.select(F.col("a").alias("node"), target.alias("component"))
+    return first_neighbours.select(F.col("a").alias("node"), target.alias("component"))
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
@@ -51,7 +60,15 @@ def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     return moved.withColumn(column, F.coalesce("_to", column)).drop("_to")
 
 
-def edges_by_shared_key(members: DataFrame) -> DataFrame:
-    """Connect the rows of `node` that share a `link`, with one edge per row instead of one per pair."""
-    hubs = members.groupBy("link").agg(F.min("node").alias("b"), F.count("*").alias("_size")).where("_size > 1")
-    return attach(members, hubs, "link", "inner").select(F.col("node").alias("a"), "b")
+def _label_block(edges: pa.Table) -> pa.Table:
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = parent[above]
+            node = above
+        return node
+
+    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
+        parent[root(b)] = root(a)
+    return pa.table({"node": list(parent), "component": [root(node) for node in parent]})

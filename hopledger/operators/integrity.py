@@ -26,10 +26,15 @@ class ForeignKey:
     parent: str
 
 
+def _parent_code(parent: str) -> Column:
+    """A number that stands for a parent's name, since numbers are much cheaper to group by."""
+    return F.xxhash64(F.lit(parent))
+
+
 def _parent_key(parent: str, names: Sequence[str]) -> list[Column]:
     minor = F.col(names[1]) if len(names) > 1 else F.lit(0)
     return [
-        F.lit(parent).alias("parent"),
+        _parent_code(parent).alias("parent"),
         F.col(names[0]).cast("long").alias("major"),
         minor.cast("long").alias("minor"),
     ]
@@ -58,5 +63,5 @@ def flag_orphans(rows: DataFrame, foreign_keys: Sequence[ForeignKey], parents: M
     flags = [f"_lacks_parent_{position}" for position in range(len(foreign_keys))]
     for key, flag in zip(foreign_keys, flags):
         parts = [F.col(part).alias(name) for part, name in zip(KEY_PARTS, key.columns)]
-        rows = mark_present(rows, missing.where(F.col("parent") == key.parent).select(*parts), flag)
+        rows = mark_present(rows, missing.where(F.col("parent") == _parent_code(key.parent)).select(*parts), flag)
     return rows.withColumn("is_orphan", any_of(F.col(flag) for flag in flags)).drop(*flags)

@@ -8,11 +8,11 @@ makes a row's block a pure function of the row and keeps it the same when a lost
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from hopledger.session import block_rows
+from hopledger.session import block_rows, shuffle_partitions
 
 BLOCK = "_block"
 
@@ -23,22 +23,25 @@ LOWEST_BLOCK_LIMIT = 4096
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows grouped by `keys` and sorted ascending, nulls first, by the `by` columns, with cut points."""
+    """Rows grouped by `keys` and sorted ascending, nulls first, by the `by` columns.
+
+    Each of the `cuts` holds a `point` as JSON and the `key_hash` of that point's key.
+    """
 
     keys: tuple[str, ...]
     by: tuple[str, ...]
     point_type: StructType
-    cuts: tuple[str, ...] = ()
+    cuts: tuple[Row, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> "Ordering":
         """Choose cut points that suit the rows.
 
         Cut points affect only the balance of the work, never a result, so they may be taken from any
-        cheaper frame whose values are spread alike.
+        cheaper frame whose columns have the same types and are spread alike.
         """
         points = rows.select(*keys, *by)
-        return cls(tuple(keys), tuple(by), points.schema, _cut_points(points))
+        return cls(tuple(keys), tuple(by), points.schema, _cut_points(points, keys))
 
     @classmethod
     def uncut(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> "Ordering":
@@ -50,50 +53,41 @@ class Ordering:
         """The number of blocks; they are numbered from 0."""
         return len(self.cuts) + 1
 
-    def with_block(self, rows: DataFrame) -> DataFrame:
-        """Add each row's block, found by binary search among the cut points."""
-        point, cuts = F.struct(*self.keys, *self.by), self._cut_array()
+    def block(self) -> Column:
+        """A row's block, found by binary search among the cut points."""
+        cuts = F.from_json(F.lit(f"[{','.join(cut.point for cut in self.cuts)}]"), ArrayType(self.point_type))
+        point = F.struct(*self.keys, *self.by)
         steps = [2**power for power in reversed(range(self.block_count.bit_length()))]
 
         def advance(passed: Column, step: Column) -> Column:
             return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
 
-        return rows.withColumn(BLOCK, F.aggregate(F.lit(steps), F.lit(0), advance))
-
-    def runs_on(self) -> Column:
-        """Whether the row's key may continue in the next block, which is so for one key per block."""
-        return self._key_at_cut(F.col(BLOCK))
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
 
     def is_split(self) -> Column:
-        """Whether the row's key may also occur in another block."""
-        return self._key_at_cut(F.col(BLOCK)) | self._key_at_cut(F.col(BLOCK) - 1)
-
-    def _key_at_cut(self, position: Column) -> Column:
-        cut = F.get(self._cut_array(), position)
-        same = cut.isNotNull()
-        for key in self.keys:
-            same &= cut[key].eqNullSafe(F.col(key))
-        return same
-
-    def _cut_array(self) -> Column:
-        return F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(self.point_type))
+        """Whether a cut point falls on the row's key. All other keys lie within one block."""
+        if not self.keys or not self.cuts:
+            return F.lit(bool(self.cuts))
+        hashes = ", ".join(f"{key_hash}L" for key_hash in {cut.key_hash for cut in self.cuts})
+        return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in self.keys)}) IN ({hashes})")
 
 
-def _cut_points(points: DataFrame) -> tuple[str, ...]:
-    """Evenly spaced points as JSON. Their number is limited by the session's settings, not by the data."""
+def _cut_points(points: DataFrame, keys: Sequence[str]) -> tuple[Row, ...]:
+    """Evenly spaced points. Their number is limited by the session's settings, not by the data."""
     spark = points.sparkSession
     target_rows = block_rows(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_blocks = max(LOWEST_BLOCK_LIMIT, BLOCKS_PER_PARTITION * shuffle_partitions(spark))
     lot = F.shiftrightunsigned(F.xxhash64(*points.columns), 11) / 2**53
 
     rate = min(1.0, PROBES_PER_BLOCK / target_rows)
-    estimated_rows = points.where(lot < rate).count() / rate
-    blocks = min(round(estimated_rows / target_rows), max(LOWEST_BLOCK_LIMIT, BLOCKS_PER_PARTITION * partitions))
+    estimated_rows = points.where(lot < rate).agg(F.approx_count_distinct(lot)).first()[0] / rate
+    blocks = min(round(estimated_rows / target_rows), most_blocks)
     if blocks <= 1:
         return ()
 
     wanted = PROBES_PER_BLOCK * blocks
-    probes = points.where(lot < wanted / estimated_rows).orderBy(*points.columns).limit(4 * wanted)
-    texts = [row[0] for row in probes.select(F.to_json(F.struct(*points.columns))).collect()]
-    spacing = max(1, len(texts) // blocks)
-    return tuple(dict.fromkeys(texts[spacing::spacing]))
+    probes = points.where(lot < wanted / estimated_rows).distinct().orderBy(*points.columns).limit(4 * wanted)
+    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+    found = probes.select(F.to_json(F.struct(*points.columns)).alias("point"), key_hash.alias("key_hash")).collect()
+    spacing = max(1, len(found) // blocks)
+    return tuple(found[spacing::spacing])

@@ -4,8 +4,8 @@ Each block of an `Ordering` is scanned on its own, and then corrected by what it
 the blocks before it.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,17 +16,24 @@ from hopledger.operators.ordering import BLOCK, Ordering
 
 @dataclass(frozen=True)
 class Measure:
-    """A value, how to aggregate it, and how to combine two partial aggregates, either of which may be null."""
+    """A value, its window function, and how to combine an earlier result with a later one; either may be null."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    scan: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     include_current: bool = True
+    depends_on_order: bool = False
+
+    def of_block(self, position: Column) -> Column:
+        """The measure's aggregate over a whole block, whose rows are ordered by `position`."""
+        if self.depends_on_order:
+            return F.max_by(self.value, F.when(self.value.isNotNull(), position))
+        return self.scan(self.value)
 
 
 def total(value: Column | str) -> Measure:
     """The sum up to and including the row; nulls add nothing."""
-    return Measure(or_zero(value), F.sum, lambda earlier, own: or_zero(earlier) + own)
+    return Measure(or_zero(value), F.sum, lambda earlier, later: or_zero(earlier) + later)
 
 
 def lowest(value: Column | str, include_current: bool = True) -> Measure:
@@ -34,18 +41,25 @@ def lowest(value: Column | str, include_current: bool = True) -> Measure:
     return Measure(as_column(value), F.min, F.least, include_current)
 
 
-def highest(value: Column | str, include_current: bool = True) -> Measure:
-    """The highest non-null value so far. For a struct that starts with the order columns, it is the latest."""
-    return Measure(as_column(value), F.max, F.greatest, include_current)
+def latest(value: Column | str, include_current: bool = True) -> Measure:
+    """The last non-null value so far."""
+    return Measure(
+        as_column(value),
+        lambda values: F.last(values, ignorenulls=True),
+        lambda earlier, later: F.coalesce(later, earlier),
+        include_current,
+        depends_on_order=True,
+    )
 
 
 def running(rows: DataFrame, ordering: Ordering, **measures: Measure) -> DataFrame:
     """Add one column per measure. The order columns must identify a row within its key."""
-    blocked = ordering.with_block(rows)
-    in_block = Window.partitionBy(BLOCK, *ordering.keys).orderBy(*ordering.by)
+    # A key that no cut point touches is a window of its own, so its rows skip the search for their block.
+    blocked = rows.withColumn(BLOCK, F.when(ordering.is_split(), ordering.block()) if ordering.keys else ordering.block())
+    in_block = Window.partitionBy(*ordering.keys, BLOCK).orderBy(*ordering.by)
     scanned = blocked.withColumns(
         {
-            name: measure.aggregate(measure.value).over(
+            name: measure.scan(measure.value).over(
                 in_block.rowsBetween(Window.unboundedPreceding, 0 if measure.include_current else -1)
             )
             for name, measure in measures.items()
@@ -55,25 +69,25 @@ def running(rows: DataFrame, ordering: Ordering, **measures: Measure) -> DataFra
         return scanned.drop(BLOCK)
 
     carry = F.col("_carry")
-    belongs = [F.col(BLOCK) == F.col("_into_block"), *[F.col(key).eqNullSafe(carry[key]) for key in ordering.keys]]
-    # There is at most one carry per cut point, so the broadcast does not grow with the data.
-    corrected = scanned.join(F.broadcast(_carries(blocked, ordering, measures)), belongs, "left").withColumns(
+    belongs = [F.col(BLOCK) == carry["_of_block"], *[F.col(key).eqNullSafe(carry[key]) for key in ordering.keys]]
+    # There are at most two carries per cut point, so the broadcast does not grow with the data.
+    corrected = scanned.join(F.broadcast(_carries(rows, ordering, measures)), belongs, "left").withColumns(
         {name: measure.combine(carry[name], F.col(name)) for name, measure in measures.items()}
     )
-    return corrected.drop(BLOCK, "_into_block", "_carry")
+    return corrected.drop(BLOCK, "_carry")
 
 
-def _carries(blocked: DataFrame, ordering: Ordering, measures: dict[str, Measure]) -> DataFrame:
-    """For each cut point, what the key that crosses it has accumulated before it."""
+def _carries(rows: DataFrame, ordering: Ordering, measures: Mapping[str, Measure]) -> DataFrame:
+    """For each block of each split key, what the key has accumulated in the blocks before it."""
+    position = F.struct(*ordering.by) if len(ordering.by) > 1 else F.col(*ordering.by)
     subtotals = (
-        blocked.where(ordering.runs_on())
-        .groupBy(BLOCK, *ordering.keys)
-        .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
-        .withColumn("_into_block", F.col(BLOCK) + 1)
+        rows.where(ordering.is_split())
+        .groupBy(*ordering.keys, ordering.block().alias("_of_block"))
+        .agg(*[measure.of_block(position).alias(name) for name, measure in measures.items()])
     )
-    over_blocks = {name: Measure(F.col(name), each.aggregate, each.combine) for name, each in measures.items()}
-    carried = running(subtotals, Ordering.uncut(subtotals, ordering.keys, ["_into_block"]), **over_blocks)
-    return carried.select("_into_block", F.struct(*ordering.keys, *measures).alias("_carry"))
+    earlier = {name: replace(each, value=F.col(name), include_current=False) for name, each in measures.items()}
+    carried = running(subtotals, Ordering.uncut(subtotals, ordering.keys, ["_of_block"]), **earlier)
+    return carried.select(F.struct("*").alias("_carry"))
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:

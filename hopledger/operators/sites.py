@@ -1,5 +1,6 @@
 """Choosing among a small, fixed set of sites by distance and free room."""
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.operators.ordering import BLOCK, Ordering
-from hopledger.session import send_with_tasks
+from hopledger.session import send_with_tasks, shuffle_partitions
 
 send_with_tasks(__name__)
 
@@ -40,21 +41,40 @@ class Sites:
         layout = {"site_id": np.int64, "latitude": float, "longitude": float, "room": np.int64}
         return cls(*(np.array([row[name] for row in rows], dtype) for name, dtype in layout.items()))
 
-    def by_distance(self, latitude: Column, longitude: Column) -> Column:
-        """All sites as structs of `distance_km`, `site_id` and `room`, nearest first, then by id."""
-        north, east = latitude.cast("double"), longitude.cast("double")
-        listed = zip(self.ids.tolist(), self.latitudes.tolist(), self.longitudes.tolist(), self.rooms.tolist())
-        text = ",".join('{"site_id":%d,"north":%r,"east":%r,"room":%d}' % site for site in listed)
-        sites = F.from_json(F.lit(f"[{text}]"), "array<struct<site_id:long,north:double,east:double,room:long>>")
+    def _listed(self, values: np.ndarray, element_type: str) -> Column:
+        return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{element_type}>")
 
-        def measure(site: Column) -> Column:
-            along = F.sin(F.radians(site["north"] - north) / 2) ** 2
-            across = F.sin(F.radians(site["east"] - east) / 2) ** 2
-            haversine = along + F.cos(F.radians(north)) * F.cos(F.radians(site["north"])) * across
-            distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
-            return F.struct(distance.alias("distance_km"), site["site_id"].alias("site_id"), site["room"].alias("room"))
+    def with_distances(self, origins: DataFrame) -> DataFrame:
+        """Add `distances`: the great-circle kilometres from a row's `latitude` and `longitude` to each site."""
+        positions = np.column_stack([self.latitudes, self.longitudes, np.cos(np.radians(self.latitudes))])
+        north, east = F.col("latitude").cast("double"), F.col("longitude").cast("double")
+        origin = F.col("_origin")
 
-        return F.when(north.isNotNull() & east.isNotNull(), F.sort_array(F.transform(sites, measure)))
+        def distance(site: Column) -> Column:
+            along, across = (F.sin(F.radians(site[axis] - origin[axis]) / 2) ** 2 for axis in (0, 1))
+            return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(along + site[2] * origin[2] * across, F.lit(1.0))))
+
+        located = F.when(north.isNotNull() & east.isNotNull(), F.array(north, east, F.cos(F.radians(north))))
+        distances = F.when(origin.isNotNull(), F.transform(self._listed(positions, "array<double>"), distance))
+        # The rows are small but costly, and adaptive execution would pack them into too few tasks by their size.
+        spread = origins.repartition(shuffle_partitions(origins.sparkSession))
+        return spread.withColumn("_origin", located).withColumn("distances", distances).drop("_origin")
+
+    def having_room(self, distances: Column | str, needed: Column) -> Column:
+        """The distances, with null for each site whose room is less than needed."""
+        return F.zip_with(distances, self._listed(self.rooms, "long"), lambda km, room: F.when(room >= needed, km))
+
+    def id_at(self, position: Column) -> Column:
+        """The id of the site at a position, counted from 0, in a list of distances."""
+        return F.get(self._listed(self.ids, "long"), position.cast("int"))
+
+    def room_at(self, position: Column) -> Column:
+        """The room of the site at a position, counted from 0, in a list of distances."""
+        return F.get(self._listed(self.rooms, "long"), position)
+
+    def nearest(self, distances: Column | str) -> Column:
+        """The id of the nearest site, the lowest among equals; null if all distances are."""
+        return self.id_at(F.array_position(distances, F.array_min(distances)) - 1)
 
     def preferences(self, latitudes: np.ndarray, longitudes: np.ndarray) -> np.ndarray:
         """For each origin, the positions of all sites, nearest first, then by id."""
@@ -74,9 +94,8 @@ def place_in_turn(loads: DataFrame, sites: Sites) -> DataFrame:
     to know the rooms it opens with.
     """
     ordering = Ordering.of(loads, [], ["turn"])
-    blocked = ordering.with_block(
-        loads.select("turn", "amount", F.col("latitude").cast("double"), F.col("longitude").cast("double"))
-    )
+    position = [F.col(axis).cast("double") for axis in ("latitude", "longitude")]
+    blocked = loads.select(ordering.block().alias(BLOCK), "turn", "amount", *position)
     return _place(blocked, sites, _opening_rooms(blocked, ordering.block_count, sites)).drop(BLOCK, "amount")
 
 

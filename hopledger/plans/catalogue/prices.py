@@ -11,7 +11,7 @@ from hopledger.functions.money import MONEY
 from hopledger.operators.changes import update_rows
 from hopledger.operators.joins import attach, stack
 from hopledger.operators.ordering import Ordering
-from hopledger.operators.running import highest, running, total
+from hopledger.operators.running import latest, running, total
 from hopledger.plans import measures
 from hopledger.sources.schema import AMOUNT
 from hopledger.sources.scratch import stage
@@ -91,8 +91,8 @@ def _rates_in_force(tables: Tables, days: DataFrame) -> DataFrame:
     postings = tables["request_log"].where((F.col("kind") == "rate") & (F.col("exchange_rate") > 0))
     posted = postings.groupBy(F.col("request_date").alias("day")).agg(F.max_by("exchange_rate", "seq").alias("rate"))
     calendar = stack([days, posted]).groupBy("day").agg(F.max("rate").alias("rate"))
-    latest = highest(F.when(F.isnotnull("rate"), F.struct("day", "rate")))
-    return running(calendar, Ordering.uncut(calendar, [], ["day"]), posting=latest).drop("rate")
+    posting = latest(F.when(F.isnotnull("rate"), F.struct("day", "rate")))
+    return running(calendar, Ordering.uncut(calendar, [], ["day"]), posting=posting).drop("rate")
 
 
 def price_at_current_rate(spark: SparkSession, source: Source) -> DataFrame:

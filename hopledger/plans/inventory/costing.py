@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopledger.functions.money import at_least_zero, money, or_zero, units
+from hopledger.functions.money import at_least_zero, from_thousandths, money, or_zero, thousandths, units
 from hopledger.operators.joins import stack
 from hopledger.operators.ordering import Ordering
-from hopledger.operators.running import highest, running, total
+from hopledger.operators.running import latest, running, total
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
@@ -62,20 +62,17 @@ def moving_average_cost(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _unit_ranges(tables: Tables) -> DataFrame:
-    """Every line with the range, from `start` to `end`, that it covers among its beer's received or shipped units."""
-    moved = F.col("quantity") > 0
-    layout = ("beer_id", "is_shipment", "day", "document_id", "quantity", "price_rub")
-    receipts = tables["invoice_line"].where(moved)
-    shipments = tables["transfer_line"].where(moved)
-    lines = stack(
-        [
-            receipts.select("beer_id", F.lit(False), "invoice_date", "invoice_id", "quantity", "price_rub").toDF(*layout),
-            shipments.select("beer_id", F.lit(True), "transfer_date", "document_id", "quantity").toDF(*layout[:-1]),
-        ]
-    )
-    in_time = Ordering.of(lines, ["beer_id", "is_shipment"], ["day", "document_id"])
-    ranges = running(lines.distinct(), in_time, end=total("quantity"))
-    return ranges.withColumn("start", F.col("end") - F.col("quantity")).drop("day", "quantity")
+    """Every line with its `size` and the `end` it reaches among its beer's received or shipped thousandths."""
+
+    def lines(name: str, day: str, document: str, *price: str) -> DataFrame:
+        moved = tables[name].where(F.col("quantity") > 0)
+        described = moved.select("beer_id", F.lit(not price), day, document, thousandths("quantity"), *price)
+        return described.toDF("beer_id", "is_shipment", "day", "document_id", "size", *price)
+
+    receipts = lines("invoice_line", "invoice_date", "invoice_id", "price_rub")
+    both = stack([receipts, lines("transfer_line", "transfer_date", "document_id")])
+    in_time = Ordering.of(both, ["beer_id", "is_shipment"], ["day", "document_id"])
+    return running(both.distinct(), in_time, end=total("size")).drop("day")
 
 
 def fifo_cost_of_sales(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,20 +83,22 @@ def fifo_cost_of_sales(spark: SparkSession, source: Source) -> DataFrame:
     Receipts and shipments are laid on one axis of units. Between the start of a line and the next end of
     any line, one receipt serves one shipment, so a single ordered scan finds every match.
     """
-    ranges = stage(_unit_ranges(open_tables(spark, source)))
-    is_shipment = F.col("is_shipment")
+    is_shipment, start = F.col("is_shipment"), F.col("end") - F.col("size")
+    ranges = stage(_unit_ranges(open_tables(spark, source))).withColumn("place", 2 * start + is_shipment.cast("int"))
     pieces = running(
         ranges,
-        Ordering.of(ranges, ["beer_id"], ["start", "is_shipment"]),
-        receipt=highest(F.when(~is_shipment, F.struct("end", "price_rub"))),
-        shipment=highest(F.when(is_shipment, F.struct("end", "document_id"))),
-    ).where(F.col("shipment.end") > F.col("start"))
-
-    matched = at_least_zero(F.least(or_zero("receipt.end"), "shipment.end") - F.col("start"))
-    shipped = F.when(is_shipment, F.col("end") - F.col("start"))
-    return pieces.groupBy(F.col("shipment.document_id").alias("document_id"), "beer_id").agg(
-        units(F.sum(matched)).alias("matched_qty"),
-        units(F.sum(shipped) - F.sum(matched)).alias("unmatched_qty"),
+        Ordering.of(ranges, ["beer_id"], ["place"]),
+        receipt_end=latest(F.when(~is_shipment, F.col("end"))),
+        receipt_price=latest("price_rub"),
+        shipment_end=latest(F.when(is_shipment, F.col("end"))),
+        shipment=latest(F.when(is_shipment, F.col("document_id"))),
+    ).where(F.col("shipment_end") > start)
+
+    matched = at_least_zero(F.least(or_zero("receipt_end"), "shipment_end") - start)
+    shipped = F.when(is_shipment, F.col("size"))
+    return pieces.groupBy(F.col("shipment").alias("document_id"), "beer_id").agg(
+        from_thousandths(F.sum(matched)).alias("matched_qty"),
+        from_thousandths(F.sum(shipped) - F.sum(matched)).alias("unmatched_qty"),
         F.count_if(matched > 0).alias("receipt_count"),
-        money(or_zero(F.sum(matched * F.col("receipt.price_rub")))).alias("cost_rub"),
+        money(or_zero(F.sum(from_thousandths(matched) * F.col("receipt_price")))).alias("cost_rub"),
     )

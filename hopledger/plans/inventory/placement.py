@@ -25,11 +25,13 @@ def warehouse_sites(tables: Tables) -> Sites:
 
 
 def purchases_to_place(tables: Tables, requests: DataFrame) -> DataFrame:
-    """The placement requests: `seq`, `quantity`, and the `latitude` and `longitude` to store near, if known."""
+    """Placement requests with their `amount` in thousandths, the position to store near, and any `fault`."""
     brewed = attach(requests, tables["beer"].select("beer_id", "brewery_id"), "beer_id")
     origin = F.when(F.col("purchase_type") == "order", F.col("partner_id")).otherwise(F.col("brewery_id"))
-    positions = tables["partner"].select("partner_id", "latitude", "longitude")
-    return attach(brewed.select("seq", "quantity", origin.alias("partner_id")), positions, "partner_id").drop("partner_id")
+    purchases = brewed.select("seq", thousandths(or_zero("quantity")).alias("amount"), origin.alias("partner_id"))
+    located = attach(purchases, tables["partner"].select("partner_id", "latitude", "longitude"), "partner_id")
+    fault = first_that_applies(bad_quantity=not_positive("amount"), no_origin=any_null("latitude", "longitude"))
+    return located.withColumn("fault", fault).drop("partner_id")
 
 
 def nearest_warehouse(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,16 +40,13 @@ def nearest_warehouse(spark: SparkSession, source: Source) -> DataFrame:
     Each request is judged on its own against today's stock and reserves nothing. Distances are great-circle.
     """
     tables = open_tables(spark, source)
-    ranking = warehouse_sites(tables).by_distance(F.col("latitude"), F.col("longitude"))
-    ranked = purchases_to_place(tables, tables.requests("place", *PLACE_FIELDS)).select(
-        "seq", thousandths(or_zero("quantity")).alias("needed"), ranking.alias("sites")
-    )
-    chosen = F.get(F.filter("sites", lambda site: site["room"] >= F.col("needed")), 0)
-    return ranked.withColumn("chosen", chosen).select(
+    sites = warehouse_sites(tables)
+    measured = sites.with_distances(purchases_to_place(tables, tables.requests("place", *PLACE_FIELDS)))
+    return measured.withColumn("with_room", sites.having_room("distances", F.col("amount"))).select(
         "seq",
-        F.get("sites", 0)["site_id"].alias("nearest_id"),
-        F.col("chosen.site_id").alias("chosen_id"),
-        "chosen.distance_km",
+        sites.nearest("distances").alias("nearest_id"),
+        sites.nearest("with_room").alias("chosen_id"),
+        F.array_min("with_room").alias("distance_km"),
     )
 
 
@@ -57,15 +56,12 @@ def place_purchases_with_capacity(spark: SparkSession, source: Source) -> DataFr
     A placed purchase uses up room, so a later and smaller one may fit where an earlier one did not.
     """
     tables = open_tables(spark, source)
-    fault = first_that_applies(bad_quantity=not_positive("quantity"), no_origin=any_null("latitude", "longitude"))
-    requests = stage(purchases_to_place(tables, tables.requests("place", *PLACE_FIELDS)).withColumn("outcome", fault))
-    loads = requests.where(F.isnull("outcome")).select(
-        F.col("seq").alias("turn"), thousandths("quantity").alias("amount"), "latitude", "longitude"
-    )
+    requests = stage(purchases_to_place(tables, tables.requests("place", *PLACE_FIELDS)))
+    loads = requests.where(F.isnull("fault")).withColumnRenamed("seq", "turn")
     placed = place_in_turn(loads, warehouse_sites(tables)).select(
         F.col("turn").alias("seq"),
         F.when(F.isnull("site_id"), "no_room").otherwise("placed").alias("outcome"),
         F.col("site_id").alias("warehouse_id"),
         from_thousandths("room_after").alias("room_after"),
     )
-    return stack([placed, requests.where(F.isnotnull("outcome")).select("seq", "outcome")])
+    return stack([placed, requests.select("seq", F.col("fault").alias("outcome")).dropna()])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.business import POSITION_NAMES, POSITIONS, TODAY
-from hopledger.functions.logic import holds
+from hopledger.functions.logic import any_of, holds
 from hopledger.functions.money import money
 from hopledger.operators.changes import conform
 from hopledger.operators.joins import attach, stack
@@ -25,6 +25,7 @@ from hopledger.sources.tables import Source, Tables, open_tables
 ADDRESS = ["city", "street", "latitude", "longitude"]
 RECEIPT_HEADER = ("contract_id", "warehouse_id", "invoice_date")
 SHIPMENT_HEADER = ("contract_id", "item_no", "warehouse_id", "sales_manager_id", "transfer_date")
+TABLES_WITH_REPEATS = ("invoice_item", "transfer_document_item")
 
 
 def _renamed(rows: DataFrame, **old_names: str) -> DataFrame:
@@ -40,13 +41,15 @@ def _sides(rows: DataFrame, buying: str, selling: str) -> tuple[DataFrame, DataF
 
 def _headers(lines: DataFrame, id_column: str, header: Sequence[str], *totals: Column) -> DataFrame:
     """The header that a document's lines repeat, as its line with the lowest beer states it."""
-    return lines.groupBy(id_column).agg(*[F.min_by(name, "beer_id").alias(name) for name in header], *totals)
+    disputed = any_of(F.min(name) != F.max(name) for name in header).alias("is_disputed")
+    return lines.groupBy(id_column).agg(*[F.min_by(name, "beer_id").alias(name) for name in header], disputed, *totals)
 
 
 def _under_headers(lines: DataFrame, headers: DataFrame, id_column: str, header: Sequence[str]) -> DataFrame:
-    """The lines, marked as faulty where they contradict their document's header."""
-    stated = attach(lines, headers.select(id_column, F.struct(*header).alias("stated")), id_column, "inner")
-    return stated.withColumn("fault", F.when(F.col("stated") != F.struct(*header), "header")).drop("stated")
+    """The lines, marked as faulty where they contradict their document's header. Few documents are disputed."""
+    disputed = stage(headers.where("is_disputed").select(id_column, F.struct(*header).alias("stated")))
+    fault = F.when(F.col("stated") != F.struct(*header), "header")
+    return attach(lines, disputed, id_column).withColumn("fault", fault).drop("stated")
 
 
 def _derived_tables(tables: Tables) -> dict[str, DataFrame]:
@@ -120,16 +123,18 @@ def _document_rows(tables: Tables, derived: dict[str, DataFrame]) -> dict[str, D
             with_item_id(outgoing, "payment_plan_item", "payment_plan_item_id"), id="payment_id", amount_usd="amount"
         ),
         "invoice": _renamed(receipts, id="invoice_id"),
-        "invoice_item": _under_headers(tables.receipts(), receipts, "invoice_id", RECEIPT_HEADER),
+        "invoice_item": _under_headers(tables["invoice_line"], receipts, "invoice_id", RECEIPT_HEADER),
         "delivery_contract": _renamed(sales, venue_id="partner_id", start_date="contract_date"),
         "delivery_contract_item": _renamed(contract_items("left_semi"), price_rub="price"),
         "delivery_plan_item": _renamed(
-            attach(derived["delivery_plan_item"], plan_ids, "contract_id"), planned_date="due_date"
+            stage(attach(derived["delivery_plan_item"], plan_ids, "contract_id")), planned_date="due_date"
         ),
         "incoming_payment": _renamed(incoming, id="payment_id"),
-        "incoming_payment_item": with_item_id(covered, "delivery_plan_item", "plan_item_id"),
-        "transfer_document": _renamed(with_item_id(shipments, "delivery_plan_item", "plan_item_id"), id="document_id"),
-        "transfer_document_item": _under_headers(tables.shipments(), shipments, "document_id", SHIPMENT_HEADER),
+        "incoming_payment_item": stage(with_item_id(covered, "delivery_plan_item", "plan_item_id")),
+        "transfer_document": _renamed(
+            stage(with_item_id(shipments, "delivery_plan_item", "plan_item_id")), id="document_id"
+        ),
+        "transfer_document_item": _under_headers(tables["transfer_line"], shipments, "document_id", SHIPMENT_HEADER),
     }
 
 
@@ -150,6 +155,8 @@ def build_normalized_schema(
 
         def load(name: str) -> None:
             judged = with_fault(candidates[name], NORMAL_FORM[name], loaded, today)
+            if name in TABLES_WITH_REPEATS:
+                judged = judged.distinct()
             loaded[name] = release.write(name, conform(judged.where(F.isnull("fault")), NORMAL_FORM[name].schema))
             refused[QUARANTINE + name] = judged.where(F.isnotnull("fault")).withColumnRenamed("fault", "outcome")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hopledger.functions.money import money_even
 from hopledger.operators.joins import attach
 from hopledger.operators.ordering import Ordering
-from hopledger.operators.running import highest, running, total
+from hopledger.operators.running import latest, running, total
 from hopledger.sources.schema import AMOUNT
 from hopledger.sources.tables import Source, open_tables
 
@@ -43,7 +43,7 @@ def receipt_price_history(spark: SparkSession, source: Source) -> DataFrame:
         lines,
         Ordering.of(tables["invoice_line"], ["beer_id"], ["invoice_date", "invoice_id"]),
         rank_from_first=total(F.lit(1)),
-        previous=highest(F.struct("invoice_date", "invoice_id", "price_usd"), include_current=False),
+        previous=latest(F.struct("invoice_date", "price_usd"), include_current=False),
     )
     return attach(numbered, lines.groupBy("beer_id").count(), "beer_id", "inner").select(
         "beer_id",

@@ -19,18 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.functions import pricing
-from hopledger.functions.logic import any_null, first_that_applies, holds, not_positive
-from hopledger.functions.money import or_zero, thousandths
+from hopledger.functions.logic import holds
+from hopledger.functions.money import at_least_zero, or_zero, thousandths
 from hopledger.operators.admission import grant_in_turn
 from hopledger.operators.changes import append_rows
 from hopledger.operators.joins import attach, stack
 from hopledger.operators.ledger import floored_balances
 from hopledger.operators.ordering import Ordering
-from hopledger.operators.running import highest, running, total
+from hopledger.operators.running import latest, running, total
 from hopledger.plans.inventory.movements import is_movement
 from hopledger.plans.inventory.placement import purchases_to_place, warehouse_sites
 from hopledger.plans.measures import STOCK_PAIR
-from hopledger.plans.outputs import accepted, rejected
+from hopledger.plans.outputs import accepted
 from hopledger.plans.requests import booking, fulfilment, imports, receiving, scheduling, settlement, staff
 from hopledger.session import concurrently
 from hopledger.sources.scratch import stage
@@ -153,30 +153,34 @@ def _orders_and_stock(tables: Tables, requests: DataFrame) -> dict[str, DataFram
 def _priced_when_sold(tables: Tables, sells: DataFrame, bought: DataFrame) -> DataFrame:
     """Sales order rows with the `price_rub` that the catalogue showed at their turn."""
     new_price = pricing.wholesale_price(pricing.rouble_cost("price_usd", "exchange_rate"))
-    repricings = bought.select("beer_id", "turn", F.struct("turn", new_price.alias("price")).alias("repricing"))
+    repricings = bought.select("beer_id", "turn", new_price.alias("new_price"))
     events = stack([sells.select("seq", "turn", *booking.SALE_HEADER, *booking.SALE_ITEM), repricings])
-    timeline = running(events, Ordering.of(events, ["beer_id"], ["turn", "seq"]), latest=highest("repricing"))
+    timeline = running(events, Ordering.of(events, ["beer_id"], ["turn", "seq"]), repriced=latest("new_price"))
     items = attach(timeline.where(F.isnotnull("seq")), tables["beer"].select("beer_id", "wholesale_price_rub"), "beer_id")
-    current = items.withColumn("wholesale_price_rub", F.coalesce("latest.price", "wholesale_price_rub"))
+    current = items.withColumn("wholesale_price_rub", F.coalesce("repriced", "wholesale_price_rub"))
     return current.select("seq", *booking.SALE_HEADER, *booking.SALE_ITEM, pricing.selling_price().alias("price_rub"))
 
 
 def _placements(tables: Tables, requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each placement, the nearest `warehouse_id` with room at that moment. It is advice and reserves nothing."""
-    fault = first_that_applies(bad_quantity=not_positive("quantity"), no_origin=any_null("latitude", "longitude"))
-    checked = purchases_to_place(tables, requests).withColumn("reason", fault)
-    ranking = warehouse_sites(tables).by_distance(F.col("latitude"), F.col("longitude"))
-    options = accepted(checked).select("seq", thousandths("quantity").alias("needed"), F.inline_outer(ranking))
-    changes = ledger.select(
-        F.col("warehouse_id").alias("site_id"),
-        F.col("turn").alias("seq"),
-        "beer_id",
-        thousandths(or_zero("balance_after") - or_zero("balance_before")).alias("change"),
+    change = or_zero("balance_after") - or_zero("balance_before")
+    fullest = append_rows(tables["warehouse_stock"], ledger.withColumn("quantity", at_least_zero(change)))
+    sites, sites_at_fullest = warehouse_sites(tables), warehouse_sites(tables.replacing(warehouse_stock=fullest))
+
+    # No site matters beyond the nearest one that would have room even if nothing ever left it.
+    checked = purchases_to_place(tables, requests)
+    certain_km = F.array_min(sites_at_fullest.having_room("distances", F.col("amount")))
+    options = (
+        sites.with_distances(checked.where(F.isnull("fault")))
+        .withColumn("certain_km", certain_km)
+        .select("seq", "amount", "certain_km", F.posexplode("distances").alias("position", "km"))
+        .where(~holds(F.col("km") > F.col("certain_km")))
+        .withColumns({"site_id": sites.id_at(F.col("position")), "room": sites.room_at(F.col("position"))})
     )
-    events = stack([options, changes])
+    changes = ledger.select("warehouse_id", "turn", "beer_id", thousandths(change)).toDF("site_id", "seq", "beer_id", "change")
+    events = stage(stack([options, changes]))
     timeline = running(events, Ordering.of(events, ["site_id"], ["seq", "beer_id"]), filled=total("change"))
-    fits = F.col("room") - F.col("filled") >= F.col("needed")
-    nearest = F.min(F.when(fits, F.struct("distance_km", "site_id")))["site_id"]
-    advice = timeline.where(F.isnotnull("needed")).groupBy("seq").agg(nearest.alias("warehouse_id"))
-    advice = advice.withColumn("reason", F.when(F.isnull("warehouse_id"), "no_room"))
-    return stack([advice, rejected(checked).select("seq", "reason")])
+    fitting = timeline.where(F.col("room") - F.col("filled") >= F.col("amount"))
+    advice = fitting.groupBy("seq").agg(F.min(F.struct("km", "site_id"))["site_id"].alias("warehouse_id"))
+    reason = F.coalesce("fault", F.when(F.isnull("warehouse_id"), "no_room"))
+    return checked.join(advice, "seq", "left").select("seq", "warehouse_id", reason.alias("reason"))

@@ -9,7 +9,7 @@ from hopledger.functions.logic import holds
 from hopledger.functions.money import line_value, or_zero
 from hopledger.operators.joins import stack
 from hopledger.plans import measures
-from hopledger.plans.measures import PLAN_ITEM, sales_rub
+from hopledger.plans.measures import sales_rub
 from hopledger.sources.incremental import IncrementalStore, StoredTable
 from hopledger.sources.releases import output_folder
 from hopledger.sources.tables import Source, Tables, open_tables
@@ -17,7 +17,6 @@ from hopledger.streaming.runtime import StreamJob, into_store, stream_table
 
 LINE_KEY = ["document_id", "beer_id"]
 ENTRY_DEADLINE_DAYS = 30
-PREPAYMENT_WINDOW_DAYS = 180
 
 DAILY_SALES = StoredTable(
     "daily_warehouse_sales",
@@ -119,37 +118,3 @@ def stream_customer_spells(
     tables = open_tables(spark, source)
     lines = stream_table(tables, "transfer_line")
     return customer_spells(lines, tables, output_folder(spark, output_dir), pause_days).catch_up()
-
-
-def prepayment_match(
-    lines: DataFrame, payments: DataFrame, folder: str, window_days: int = PREPAYMENT_WINDOW_DAYS
-) -> StreamJob:
-    """Join a stream of shipment lines with a stream of payments, appending to `prepayment_match`."""
-    spark, path = lines.sparkSession, f"{folder}/prepayment_match"
-    shipped = lines.select(*LINE_KEY, *PLAN_ITEM, "transfer_date").dropDuplicates(LINE_KEY)
-    paid = (
-        payments.where(F.col("kind") == "incoming")
-        .select("payment_id", "contract_id", "payment_date", "item_nos")
-        .dropDuplicates(["payment_id"])
-        .withColumn("item_no", F.explode(F.array_distinct("item_nos")))
-    )
-    days_ahead = F.datediff("transfer_date", "payment_date")
-    matches = (
-        shipped.join(paid, PLAN_ITEM)
-        .where(days_ahead.between(0, window_days))
-        .select(*LINE_KEY, "payment_id", *PLAN_ITEM, days_ahead.alias("days_ahead"))
-    )
-    writer = matches.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, folder, writer, lambda: spark.read.schema(matches.schema).parquet(path))
-
-
-def stream_prepayment_match(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, window_days: int = PREPAYMENT_WINDOW_DAYS
-) -> DataFrame:
-    """Match shipments with the customer payments that cover them, whichever of the two arrives first.
-
-    A payment covers a line if it lists the line's plan item and is dated up to `window_days` before it.
-    """
-    tables = open_tables(spark, source)
-    lines, payments = stream_table(tables, "transfer_line"), stream_table(tables, "payment")
-    return prepayment_match(lines, payments, output_folder(spark, output_dir), window_days).catch_up()

@@ -115,17 +115,20 @@ class Clerk:
         elif delta > 0:
             self.add("warehouse_stock", warehouse_id=warehouse_id, beer_id=beer_id, quantity=delta)
 
-    def room(self, site):
-        return site["capacity"] - sum(
-            row["quantity"] for row in self.find("warehouse_stock", warehouse_id=site["warehouse_id"])
-        )
+    def rooms(self):
+        free = {site["warehouse_id"]: site["capacity"] for site in self.find("warehouse")}
+        for (warehouse_id, _), row in self.tables["warehouse_stock"].items():
+            if warehouse_id in free:
+                free[warehouse_id] -= row["quantity"]
+        return free
 
     def nearest_with_room(self, request):
         refuse_if(not positive(request["quantity"]), "bad_quantity")
         brewery_id = (self.get("beer", request["beer_id"]) or {}).get("brewery_id")
         origin = self.get("partner", request["partner_id"] if request["purchase_type"] == "order" else brewery_id)
         refuse_if(not located(origin), "no_origin")
-        sites = [site for site in self.find("warehouse") if located(site) and self.room(site) >= request["quantity"]]
+        roomy = [self.get("warehouse", site) for site, room in self.rooms().items() if room >= request["quantity"]]
+        sites = list(filter(located, roomy))
         refuse_if(not sites, "no_room")
         return min(sites, key=lambda site: (distance(origin, site), site["warehouse_id"]))
 

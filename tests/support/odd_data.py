@@ -19,6 +19,7 @@ UNKNOWN = 2**50
 
 NAMES = ["Бочка", " бочка", "БОЧКА  ", "Old  Mill", "old mill", "Ёж", "", "\U0001f37a", "￮", "x" * 301]
 PASSPORTS = ["ZZ00 01", "ZZ00 02", "ZZ00 03", "ZZ00 04", "zz00 01", ""]
+UNSHARED_PASSPORTS = ["ZZ00 05", "ZZ00 06"]
 NEW_PASSPORTS = ["ZZ00 11", "ZZ00 12", "ZZ00 13"]
 RATES = ["88.5", "90", "91.2345", "100.005"]
 TYPED_NUMBERS = ["5", "4.95", "9.949", "10.05", "-0.04", "0.004", "007.5", "1e1", " 5", "5\n", "5.", "٥", "9" * 45]
@@ -70,8 +71,9 @@ def _master_tables(dice):
                 dismiss_date=dice.choice([None, None, dice.day()]),
                 is_active=dice.random() < 0.8,
             )
-            for number in EMPLOYEES
-        ],
+            for number in EMPLOYEES[:-2]
+        ]
+        + [dict(employee_id=number, passport_number=own) for number, own in zip(EMPLOYEES[-2:], UNSHARED_PASSPORTS)],
         warehouse=[
             dict(warehouse_id=number, code=f"WH{number % 7}", capacity=dice.usually(90, 0), **dice.place())
             for number in WAREHOUSES
@@ -193,7 +195,7 @@ def _payload(dice, **fields):
 def _request(dice, kind):
     """The rows of one submission."""
     brewery = dice.usually(f"Firm {dice.choice([1, 5, 9])}", *NAMES)
-    passport = dice.choice(PASSPORTS + NEW_PASSPORTS * 2)
+    passport = dice.choice(PASSPORTS + UNSHARED_PASSPORTS * 3 + NEW_PASSPORTS * 2)
 
     def number():
         return dice.choice(TYPED_NUMBERS if dice.random() < 0.3 else TYPED_NUMBERS[:3])
@@ -237,7 +239,7 @@ def _request(dice, kind):
 
 def _requests(dice):
     weights = dict(receipt=120, line=120, payment=90, move=150, place=60, buy=25, sell=35, rate=12, memo=3)
-    weights |= dict(schedule=40, prepay=40, ship=40, cancel=20, new_beer=40, new_contract=50, hire=14, dismiss=8)
+    weights |= dict(schedule=40, prepay=40, ship=40, cancel=20, new_beer=40, new_contract=50, hire=20, dismiss=20)
     timed = []
     for call_id, kind in enumerate(kind for kind, count in weights.items() for _ in range(count)):
         start = dice.random()
