@@ -10,6 +10,7 @@ from typing import Any, get_args, get_origin
 
 from hopledger.jobs import JOBS, Job
 from hopledger.session import build_session
+from hopledger.sources.scratch import temporary_tables
 from hopledger.sources.tables import open_tables
 
 POSITIONAL = ("spark", "source", "output_dir")
@@ -60,12 +61,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, source, output_dir, shown = (options.pop(key) for key in ("job", "input", "output", "show"))
     job, spark = JOBS[name], build_session()
     tables = open_tables(spark, source)
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, tables, output_dir, **options)
-    else:
-        result = job(spark, tables, **options)
-        if output_dir:
+    publishes = "output_dir" in inspect.signature(job).parameters
+    with temporary_tables(spark):
+        result = job(spark, tables, output_dir, **options) if publishes else job(spark, tables, **options)
+        if output_dir and not publishes:
             tables.publish(output_dir, {name: result})
-            return
-    if shown:
-        result.show(shown, truncate=60)
+        elif shown:
+            result.show(shown, truncate=60)

@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from hopledger.plans.catalogue.prices import (
     price_at_current_rate,
     price_ladder,
+    price_sales_lines,
     publish_price_list,
     refresh_catalog_prices,
 )
 from hopledger.plans.finance.accounts import exchange_gain_loss, monthly_financials, payables_aging
-from hopledger.plans.inventory.costing import fifo_cost_of_sales, moving_average_cost
+from hopledger.plans.inventory.costing import fifo_cost_of_sales, moving_average_cost, weighted_unit_cost
 from hopledger.plans.inventory.levels import (
     allocate_stock_to_backlog,
     month_end_stock,
     reorder_suggestions,
     stock_reconciliation,
+    stock_totals,
     warehouse_utilization,
 )
 from hopledger.plans.inventory.movements import decrement_stock_issues, stock_ledger, upsert_stock_receipts
@@ -26,24 +28,33 @@ from hopledger.plans.inventory.placement import nearest_warehouse, place_purchas
 from hopledger.plans.learning.customers import recommend_products, segment_venues
 from hopledger.plans.learning.demand import forecast_product_demand
 from hopledger.plans.learning.risks import predict_customer_pause, predict_late_instalments
+from hopledger.plans.loading.folding import import_normalized_schema
 from hopledger.plans.loading.master_data import load_master_data
 from hopledger.plans.loading.normalization import build_normalized_schema
 from hopledger.plans.loading.trade_documents import load_purchase_documents, load_sales_documents
+from hopledger.plans.maintenance.consolidation import consolidate_data_set
 from hopledger.plans.maintenance.daily_totals import merge_late_sales
 from hopledger.plans.maintenance.layout import cluster_sales_by_month, write_recent_sales_extract
 from hopledger.plans.maintenance.purge import purge_above_thresholds
 from hopledger.plans.purchasing.contracts import (
+    contract_payment_progress,
     contract_receipt_progress,
     plan_instalments,
     purchase_completion,
     supplier_scorecard,
 )
 from hopledger.plans.purchasing.receipts import invoice_totals, receipt_price_history
-from hopledger.plans.quality.audits import audit_contract_totals, prepayment_breaches, signer_role_breaches
+from hopledger.plans.quality.audits import (
+    audit_contract_totals,
+    contracts_without_plan,
+    prepayment_breaches,
+    signer_role_breaches,
+)
 from hopledger.plans.quality.constraints import (
     check_enums,
     check_foreign_keys,
     check_not_null,
+    check_text_lengths,
     check_unique_keys,
     check_value_rules,
 )
@@ -77,6 +88,7 @@ from hopledger.plans.sales.estimates import approx_best_sellers, approx_price_qu
 from hopledger.plans.sales.products import (
     monthly_product_margin,
     product_abc_classes,
+    product_sales,
     products_ordered_together,
     sales_rollup,
     top_products_by_city,
@@ -111,6 +123,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         approx_product_reach,
         approx_price_quantiles,
         approx_best_sellers,
+        product_sales,
         monthly_product_margin,
         sales_rollup,
         top_products_by_city,
@@ -120,6 +133,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
     "purchasing": (
         plan_instalments,
         contract_receipt_progress,
+        contract_payment_progress,
         purchase_completion,
         supplier_scorecard,
         invoice_totals,
@@ -127,8 +141,10 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
     ),
     "finance": (monthly_financials, payables_aging, exchange_gain_loss),
     "inventory": (
+        weighted_unit_cost,
         moving_average_cost,
         fifo_cost_of_sales,
+        stock_totals,
         stock_reconciliation,
         month_end_stock,
         warehouse_utilization,
@@ -140,7 +156,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         nearest_warehouse,
         place_purchases_with_capacity,
     ),
-    "catalogue": (price_ladder, refresh_catalog_prices, price_at_current_rate, publish_price_list),
+    "catalogue": (price_ladder, refresh_catalog_prices, price_at_current_rate, price_sales_lines, publish_price_list),
     "requests": (
         book_purchase_orders,
         book_sales_orders,
@@ -158,18 +174,32 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
     "replay": (replay_request_log,),
     "quality": (
         audit_contract_totals,
+        contracts_without_plan,
         prepayment_breaches,
         signer_role_breaches,
         check_not_null,
         check_value_rules,
+        check_text_lengths,
         check_enums,
         check_unique_keys,
         check_foreign_keys,
         table_counts,
         profile_columns,
     ),
-    "loading": (load_master_data, build_normalized_schema, load_purchase_documents, load_sales_documents),
-    "maintenance": (merge_late_sales, cluster_sales_by_month, write_recent_sales_extract, purge_above_thresholds),
+    "loading": (
+        import_normalized_schema,
+        load_master_data,
+        build_normalized_schema,
+        load_purchase_documents,
+        load_sales_documents,
+    ),
+    "maintenance": (
+        consolidate_data_set,
+        merge_late_sales,
+        cluster_sales_by_month,
+        write_recent_sales_extract,
+        purge_above_thresholds,
+    ),
     "learning": (
         segment_venues,
         recommend_products,

@@ -26,7 +26,7 @@ def _fit(
 ) -> Column | None:
     """The fitted linear predictor, or None if the labels are all alike and there is nothing to learn."""
     values = F.array(*[feature.cast("double") for feature in features.values()])
-    training = stage(examples.select(values.alias("values"), label.cast("double").alias("label"), weight.alias("weight")))
+    training = stage(examples.select(values, label.cast("double"), weight).toDF("values", "label", "weight"))
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return None
@@ -85,7 +85,8 @@ def _group_means(points: DataFrame, coordinates: Sequence[Column], group: Column
 
 def _nearest(coordinates: Sequence[Column], centres: np.ndarray) -> Column:
     distances = [sum((value - at) ** 2 for value, at in zip(coordinates, centre)) for centre in centres.tolist()]
-    return F.array_min(F.array(*[F.struct(far.alias("far"), F.lit(n).alias("n")) for n, far in enumerate(distances)]))["n"]
+    ranked = [F.struct(far.alias("far"), F.lit(number).alias("number")) for number, far in enumerate(distances)]
+    return F.array_min(F.array(*ranked))["number"]
 
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:

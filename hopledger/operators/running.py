@@ -55,9 +55,9 @@ def latest(value: Column | str, include_current: bool = True) -> Measure:
 def running(rows: DataFrame, ordering: Ordering, **measures: Measure) -> DataFrame:
     """Add one column per measure. The order columns must identify a row within its key."""
     # A key that no cut point touches is a window of its own, so its rows skip the search for their block.
-    blocked = rows.withColumn(BLOCK, F.when(ordering.is_split(), ordering.block()) if ordering.keys else ordering.block())
+    block = F.when(ordering.is_split(), ordering.block()) if ordering.keys else ordering.block()
     in_block = Window.partitionBy(*ordering.keys, BLOCK).orderBy(*ordering.by)
-    scanned = blocked.withColumns(
+    scanned = rows.withColumn(BLOCK, block).withColumns(
         {
             name: measure.scan(measure.value).over(
                 in_block.rowsBetween(Window.unboundedPreceding, 0 if measure.include_current else -1)

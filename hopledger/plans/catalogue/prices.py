@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopledger.business import RETAIL_MARKUP, WHOLESALE_MARKUP
 from hopledger.functions import pricing
-from hopledger.functions.money import MONEY
+from hopledger.functions.money import MONEY, money
 from hopledger.operators.changes import update_rows
 from hopledger.operators.joins import attach, stack
 from hopledger.operators.ordering import Ordering
@@ -115,6 +115,19 @@ def price_at_current_rate(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def price_sales_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """Quote every line of the submitted sales orders at today's wholesale price, without booking anything.
+
+    A beer without a wholesale price gets the fallback price, and an unknown beer gets none.
+    """
+    tables = open_tables(spark, source)
+    prices = tables["beer"].select(
+        "beer_id", pricing.selling_price().alias("price_rub"), pricing.lacks_price().alias("default_price")
+    )
+    lines = attach(tables.requests("sell", "call_id", "beer_id", "quantity"), prices, "beer_id")
+    return lines.withColumn("value_rub", money(F.col("quantity") * F.col("price_rub")))
+
+
 def publish_price_list(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish the beers in stock as `price_list`, numbered and written in name order.
 

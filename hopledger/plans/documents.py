@@ -62,7 +62,10 @@ def purchase_rows(
 
 def invoice_headers(orders: DataFrame) -> DataFrame:
     """One goods receipt per purchase; its rouble total is the dollar total, converted once."""
-    totals = {"total_usd": money_even("total_usd"), "total_rub": money_even(F.col("total_usd") * F.col("exchange_rate"))}
+    totals = {
+        "total_usd": money_even("total_usd"),
+        "total_rub": money_even(F.col("total_usd") * F.col("exchange_rate")),
+    }
     return orders.withColumns(totals).select(*INVOICE_HEADER)
 
 

@@ -1,16 +1,30 @@
-"""The cost of goods sold, by moving average and first in, first out. Both pool a beer over all warehouses."""
+"""What goods cost: on average, by moving average, and first in, first out. All pool a beer's warehouses."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopledger.functions.money import at_least_zero, from_thousandths, money, or_zero, thousandths, units
+from hopledger.functions.money import at_least_zero, from_thousandths, money, or_zero, rounded_ratio, thousandths, units
 from hopledger.operators.joins import stack
 from hopledger.operators.ordering import Ordering
 from hopledger.operators.running import latest, running, total
+from hopledger.plans import measures
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
 
+def weighted_unit_cost(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each received beer's unit cost, the quantity-weighted rouble price of all its receipts.
+
+    It is the cost that the profitability reports use, and is null where the quantities cancel out.
+    """
+    return measures.receipts_per_beer(open_tables(spark, source)).select(
+        "beer_id",
+        measures.reported_units("received_qty"),
+        money("received_value").alias("received_rub"),
+        rounded_ratio("received_value", "received_qty").alias("unit_cost_rub"),
+    )
+
+
 def _position(balance: Column, unit_cost: Column, cost_of_sales: Column, uncovered: Column) -> Column:
     return F.struct(
         units(balance).alias("closing_qty"),

@@ -21,6 +21,19 @@ def _units_sum(name: str) -> Column:
     return units(or_zero(F.sum(name))).alias(name)
 
 
+def stock_totals(spark: SparkSession, source: Source) -> DataFrame:
+    """Total each beer's stock over all warehouses, with how many hold some and how much the fullest has."""
+    return (
+        open_tables(spark, source)["warehouse_stock"]
+        .groupBy("beer_id")
+        .agg(
+            units(F.sum("quantity")).alias("total_stock"),
+            F.count_if(F.col("quantity") > 0).alias("warehouse_count"),
+            F.max("quantity").alias("largest_qty"),
+        )
+    )
+
+
 def stock_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Find the warehouse and beer pairs whose stored balance is not goods received minus goods shipped."""
     tables = open_tables(spark, source)

@@ -5,5 +5,6 @@ WITH incoming AS (
     GROUP BY ALL
 )
 SELECT warehouse_id, beer_id, coalesce(s.quantity, 0) + coalesce(added, 0) AS quantity, coalesce(added, 0) AS added_qty,
-       CASE WHEN added IS NULL THEN 'unchanged' WHEN s.quantity IS NULL THEN 'inserted' ELSE 'updated' END AS merge_action
+       CASE WHEN added IS NULL THEN 'unchanged' WHEN s.quantity IS NULL THEN 'inserted'
+           ELSE 'updated' END AS merge_action
 FROM warehouse_stock s FULL JOIN incoming USING (warehouse_id, beer_id)

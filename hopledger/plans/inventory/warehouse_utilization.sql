@@ -1,6 +1,7 @@
 WITH costs AS (
     SELECT beer_id,
-           round(((sum(quantity * price_rub) * 1000000)::HUGEINT // nullif(sum(quantity) * 1000, 0)::HUGEINT) * 0.001, 2)
+           round(((sum(quantity * price_rub) * 1000000)::HUGEINT // nullif(sum(quantity) * 1000, 0)::HUGEINT) * 0.001,
+               2)
                AS unit_cost
     FROM (SELECT DISTINCT * FROM invoice_line)
     GROUP BY beer_id

@@ -66,7 +66,9 @@ def recommend_products(
     shelved = history.withColumn("shelf", F.explode(F.array("style_shelf", F.lit(WHOLE_CATALOGUE))))
 
     popularity = stage(shelved.groupBy("shelf", "style_shelf", "beer_id").agg(F.count("*").alias("fans")))
-    ranked = number_rows(popularity.withColumn("_fewer", -F.col("fans")), ["_fewer", "beer_id"], "place", keys=["shelf"])
+    ranked = number_rows(
+        popularity.withColumn("_fewer", -F.col("fans")), ["_fewer", "beer_id"], "place", keys=["shelf"]
+    )
     tastes = shelved.groupBy("venue_id", "shelf").agg(F.count("*").alias("had"))
     places = numbered_copies(tastes, F.col("had") + top, "place")
     candidates = (

@@ -59,7 +59,8 @@ def predict_late_instalments(
     tables = open_tables(spark, source)
     due = tables.instalments("due_date", "amount_usd").where(F.col("due_date") <= F.lit(today))
     paid = due.join(measures.paid_plan_items(tables, "outgoing"), PLAN_ITEM, "left")
-    outcomes = attach(paid, tables.purchase_contracts("partner_id", "contract_date"), "contract_id", "inner").withColumns(
+    contracts = tables.purchase_contracts("partner_id", "contract_date")
+    outcomes = attach(paid, contracts, "contract_id", "inner").withColumns(
         {
             "was_late": ~holds(F.col("first_payment_date") <= F.col("due_date")),
             "known": F.col("due_date") < F.lit(scored_from),

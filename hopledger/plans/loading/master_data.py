@@ -27,7 +27,9 @@ def _load_staff(release: Release, tables: Tables, today: date) -> None:
     unnamed, bad_dates = F.isnull("full_name"), breaks_value_rule("employee", today)
     no_position = ~F.col("position_code").isin(*POSITIONS)
     rows = _with_taken(tables["employee"], "employee_id", "passport_number", ~(unnamed | bad_dates | no_position))
-    load(release, "employee", rows, not_null=unnamed, check=bad_dates, unique=F.col("is_taken"), foreign_key=no_position)
+    load(
+        release, "employee", rows, not_null=unnamed, check=bad_dates, unique=F.col("is_taken"), foreign_key=no_position
+    )
 
 
 def _load_warehouses(release: Release, tables: Tables, today: date) -> None:

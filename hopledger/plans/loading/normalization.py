@@ -4,16 +4,16 @@ from collections.abc import Sequence
 from datetime import date
 from graphlib import TopologicalSorter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.business import POSITION_NAMES, POSITIONS, TODAY
 from hopledger.functions.logic import any_of, holds
-from hopledger.functions.money import money
+from hopledger.functions.money import money, or_zero
 from hopledger.operators.changes import conform
 from hopledger.operators.joins import attach, stack
 from hopledger.operators.running import number_rows
-from hopledger.plans.loading.enforcement import with_fault
+from hopledger.plans.loading.enforcement import own_fault, with_fault
 from hopledger.plans.loading.normal_form import NORMAL_FORM
 from hopledger.plans.loading.quarantine import QUARANTINE, load_summary
 from hopledger.plans.measures import PLAN_ITEM
@@ -39,10 +39,10 @@ def _sides(rows: DataFrame, buying: str, selling: str) -> tuple[DataFrame, DataF
     return rows.where(kind != selling).withColumn("fault", unknown), rows.where(kind == selling)
 
 
-def _headers(lines: DataFrame, id_column: str, header: Sequence[str], *totals: Column) -> DataFrame:
+def _headers(lines: DataFrame, id_column: str, header: Sequence[str]) -> DataFrame:
     """The header that a document's lines repeat, as its line with the lowest beer states it."""
     disputed = any_of(F.min(name) != F.max(name) for name in header).alias("is_disputed")
-    return lines.groupBy(id_column).agg(*[F.min_by(name, "beer_id").alias(name) for name in header], disputed, *totals)
+    return lines.groupBy(id_column).agg(*[F.min_by(name, "beer_id").alias(name) for name in header], disputed)
 
 
 def _under_headers(lines: DataFrame, headers: DataFrame, id_column: str, header: Sequence[str]) -> DataFrame:
@@ -52,6 +52,15 @@ def _under_headers(lines: DataFrame, headers: DataFrame, id_column: str, header:
     return attach(lines, disputed, id_column).withColumn("fault", fault).drop("stated")
 
 
+def _with_totals(invoices: DataFrame, lines: DataFrame, beers: DataFrame, today: date) -> DataFrame:
+    """The invoice headers with the totals of those lines that will be loaded along with them."""
+    sound = lines.where(F.coalesce("fault", own_fault(NORMAL_FORM["invoice_item"], today)).isNull())
+    kept = attach(sound, beers.select(F.col("id").alias("beer_id")), "beer_id", "left_semi").distinct()
+    totals = {f"total_{currency}": F.col("quantity") * F.col(f"price_{currency}") for currency in ("usd", "rub")}
+    sums = kept.groupBy(F.col("invoice_id").alias("id")).agg(*[F.sum(totals[name]).alias(name) for name in totals])
+    return stage(invoices.join(sums, "id", "left").withColumns({name: money(or_zero(name)) for name in totals}))
+
+
 def _derived_tables(tables: Tables) -> dict[str, DataFrame]:
     """The rows that the source tables hold only implicitly or without an id, stored with their keys."""
 
@@ -61,9 +70,6 @@ def _derived_tables(tables: Tables) -> dict[str, DataFrame]:
     def lookup(rows: DataFrame, column: str) -> DataFrame:
         return keyed(rows.select(F.col(column).alias("name")).dropna().distinct(), "name")
 
-    def total(price: str) -> Column:
-        return money(F.sum(F.col("quantity") * F.col(f"price_{price}"))).alias(f"total_{price}")
-
     instalments, deliveries = _sides(tables["plan_item"], "instalment", "delivery")
     places = stack(tables[name].select(ADDRESS) for name in ("partner", "warehouse")).dropna(how="all").distinct()
     plans = deliveries.groupBy("contract_id").agg(F.bool_and(holds("is_completed")).alias("is_completed"))
@@ -74,7 +80,7 @@ def _derived_tables(tables: Tables) -> dict[str, DataFrame]:
         "payment_plan_item": lambda: keyed(instalments, *PLAN_ITEM),
         "delivery_plan": lambda: keyed(plans, "contract_id"),
         "delivery_plan_item": lambda: keyed(deliveries, *PLAN_ITEM),
-        "invoice": lambda: _headers(tables.receipts(), "invoice_id", RECEIPT_HEADER, total("usd"), total("rub")),
+        "invoice": lambda: _headers(tables["invoice_line"], "invoice_id", RECEIPT_HEADER),
         "transfer_document": lambda: _headers(tables["transfer_line"], "document_id", SHIPMENT_HEADER),
     }
     return dict(zip(builders, concurrently(tables.spark, lambda build: stage(build()), builders.values())))
@@ -154,13 +160,17 @@ def build_normalized_schema(
     with tables.publishing(output_dir) as release:
 
         def load(name: str) -> None:
-            judged = with_fault(candidates[name], NORMAL_FORM[name], loaded, today)
+            rows = candidates[name]
+            if name == "invoice":
+                rows = _with_totals(rows, candidates["invoice_item"], loaded["beer"], today)
+            judged = with_fault(rows, NORMAL_FORM[name], loaded, today)
             if name in TABLES_WITH_REPEATS:
                 judged = judged.distinct()
             loaded[name] = release.write(name, conform(judged.where(F.isnull("fault")), NORMAL_FORM[name].schema))
             refused[QUARANTINE + name] = judged.where(F.isnotnull("fault")).withColumnRenamed("fault", "outcome")
 
         order = TopologicalSorter({name: table.parents.values() for name, table in NORMAL_FORM.items()})
+        order.add("invoice", "beer")
         order.prepare()
         while ready := order.get_ready():
             concurrently(spark, load, ready)

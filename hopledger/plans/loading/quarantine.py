@@ -26,7 +26,8 @@ def load(release: Release, name: str, rows: DataFrame, **failures: Column) -> Da
     if table.repeats:
         judged = judged.distinct()
     passes = F.col("outcome") == LOADED
-    return release.write_all({name: judged.where(passes).drop("outcome"), QUARANTINE + name: judged.where(~passes)})[name]
+    parts = {name: judged.where(passes).drop("outcome"), QUARANTINE + name: judged.where(~passes)}
+    return release.write_all(parts)[name]
 
 
 def load_summary(release: Release, names: Iterable[str]) -> DataFrame:

@@ -38,7 +38,9 @@ def cluster_sales_by_month(spark: SparkSession, source: Source, output_dir: str
         *sales_totals(),
     )
     return months.select(
-        "month_start", "line_count", "document_count", "first_date", "last_date", reported_units("qty_sold"), sales_rub()
+        "month_start", "line_count", "document_count", "first_date", "last_date", reported_units(
+            "qty_sold"
+        ), sales_rub()
     )
 
 

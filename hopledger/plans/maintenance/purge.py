@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopledger.operators.integrity import PARENT_KEY, key_uses, missing_keys
-from hopledger.operators.joins import attach, stack
-from hopledger.plans.quality.constraints import foreign_keys_of, parent_keys
-from hopledger.sources.schema import RECORD_TABLES, TABLES
+from hopledger.operators.integrity import ForeignKey, flag_orphans
+from hopledger.operators.joins import stack
+from hopledger.plans.quality.constraints import parent_keys
+from hopledger.sources.schema import PARENT_OF_COLUMN, RECORD_TABLES, TABLES, parents_of
 from hopledger.sources.tables import Source, Tables, open_tables
 
 # The highest first key column that the base data uses. "table/kind" overrides the table's value for one kind.
@@ -40,21 +40,11 @@ def _is_kept(table: str, thresholds: Mapping[str, int]) -> Column:
     return (key <= highest) & (key <= limit)
 
 
-def _dangling_rows(kept: Tables) -> DataFrame:
-    """`table_name` and `dangling_rows` for each distinct key whose rows point to a parent that is gone."""
-    uses = stack(
-        key_uses(
-            kept[name].groupBy(*dict.fromkeys([*TABLES[name].key, *[key.columns[0] for key in keys]])).count(),
-            keys,
-            F.lit(name).alias("table_name"),
-            F.concat_ws("/", *TABLES[name].key).alias("row_key"),
-            F.col("count").alias("dangling_rows"),
-        )
-        for name in RECORD_TABLES
-        if (keys := foreign_keys_of(name))
-    )
-    dangling = attach(uses, missing_keys(uses, parent_keys(kept)), PARENT_KEY, "left_semi")
-    return dangling.select("table_name", "row_key", "dangling_rows").distinct().drop("row_key")
+def _kept_rows(kept: Tables) -> DataFrame:
+    """One row per kept row of any table, with its `table_name` and whether it `is_orphan`."""
+    rows = stack(kept[name].select(F.lit(name).alias("table_name"), *parents_of(name)) for name in RECORD_TABLES)
+    foreign_keys = [ForeignKey((column,), parent) for column, parent in PARENT_OF_COLUMN.items()]
+    return flag_orphans(rows, foreign_keys, parent_keys(kept)).select("table_name", "is_orphan")
 
 
 def purge_above_thresholds(
@@ -74,18 +64,18 @@ def purge_above_thresholds(
         raise ValueError(f"thresholds name unknown tables: {sorted(unknown)}")
     tables = open_tables(spark, source)
     release = tables.publish(output_dir, {name: tables[name].where(_is_kept(name, limits)) for name in RECORD_TABLES})
-    kept = open_tables(spark, release.folder)
-
-    tallies = [spark.range(1).select(F.explode(F.lit(list(RECORD_TABLES))).alias("table_name")), _dangling_rows(kept)]
-    for name in RECORD_TABLES:
-        tallies.append(tables[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("input_row")))
-        tallies.append(kept[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("kept_row")))
+    input_rows = stack(tables[name].select(F.lit(name).alias("table_name")) for name in RECORD_TABLES)
+    tallies = [
+        spark.range(1).select(F.explode(F.lit(list(RECORD_TABLES))).alias("table_name")),
+        input_rows.withColumn("is_input", F.lit(True)),
+        _kept_rows(open_tables(spark, release.folder)),
+    ]
     return (
         stack(tallies)
         .groupBy("table_name")
         .agg(
-            (F.count("input_row") - F.count("kept_row")).alias("deleted_rows"),
-            F.count("kept_row").alias("kept_rows"),
-            F.coalesce(F.sum("dangling_rows"), F.lit(0)).alias("dangling_rows"),
+            (F.count("is_input") - F.count("is_orphan")).alias("deleted_rows"),
+            F.count("is_orphan").alias("kept_rows"),
+            F.count_if("is_orphan").alias("dangling_rows"),
         )
     )

@@ -17,7 +17,8 @@ judged (table_name, is_kept, is_whole) AS (
     SELECT 'contract_item', contract_id <= 1, contract_id IN (FROM contracts) AND beer_id IN (FROM beers)
     FROM contract_item
     UNION ALL
-    SELECT 'plan_item', contract_id <= 1, contract_id IN (FROM contracts) AND (beer_id IS NULL OR beer_id IN (FROM beers))
+    SELECT 'plan_item', contract_id <= 1, contract_id IN (FROM contracts)
+           AND (beer_id IS NULL OR beer_id IN (FROM beers))
     FROM plan_item
     UNION ALL
     SELECT 'payment', payment_id <= if(kind = 'outgoing', 2, 1),

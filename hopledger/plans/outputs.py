@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.operators.changes import append_rows, conform
+from hopledger.operators.joins import attach
 from hopledger.sources.releases import Release
 from hopledger.sources.schema import TABLES
 from hopledger.sources.tables import ADDED, HANDLED_REQUESTS, Tables
@@ -28,6 +29,11 @@ def rejected(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.isnotnull("reason"))
 
 
+def rejected_calls(requests: DataFrame, decisions: DataFrame) -> DataFrame:
+    """All rows of the refused calls, as submitted, with their call's reason."""
+    return attach(requests, rejected(decisions).select("call_id", "reason"), "call_id", "inner")
+
+
 def require_all_accepted(decisions: DataFrame) -> None:
     """Fail, naming the earliest refused request, if there is one."""
     refusal = rejected(decisions).select("seq", "reason").orderBy("seq").first()

@@ -54,6 +54,25 @@ def contract_receipt_progress(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def contract_payment_progress(spark: SparkSession, source: Source) -> DataFrame:
+    """Show for every purchase contract how much has been paid, when last, and how much of its total is left."""
+    tables = open_tables(spark, source)
+    payments = tables.payments("outgoing", "amount", "payment_date").groupBy("contract_id")
+    paid = payments.agg(F.sum("amount").alias("paid"), F.count("*").alias("count"), F.max("payment_date").alias("last"))
+    return (
+        tables.purchase_contracts("total_amount_usd")
+        .join(paid, "contract_id", "left")
+        .select(
+            "contract_id",
+            "total_amount_usd",
+            money(or_zero("paid")).alias("paid_usd"),
+            money(F.col("total_amount_usd") - or_zero("paid")).alias("remaining_usd"),
+            or_zero("count").alias("payment_count"),
+            F.col("last").alias("last_payment_date"),
+        )
+    )
+
+
 def purchase_completion(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Work out which purchase contracts are fully received and paid, and correct their hand-set flags.
 

@@ -41,6 +41,21 @@ def audit_contract_totals(spark: SparkSession, source: Source) -> DataFrame:
     return totals.withColumns(differences).where("items_differ OR plan_differs")
 
 
+def contracts_without_plan(spark: SparkSession, source: Source) -> DataFrame:
+    """List the contracts that order goods but have no plan, although every contract needs one.
+
+    `plan_instalments` gives a purchase its plan, and `schedule_deliveries` a delivery contract.
+    """
+    tables = open_tables(spark, source)
+    with_items, with_plan = (tables[name].select("contract_id").distinct() for name in ("contract_item", "plan_item"))
+    return (
+        tables["contract"]
+        .join(with_plan, "contract_id", "left_anti")
+        .join(with_items, "contract_id", "left_semi")
+        .select("contract_id", "kind", "partner_id", "manager_id", "contract_date")
+    )
+
+
 def prepayment_breaches(spark: SparkSession, source: Source) -> DataFrame:
     """List the shipment lines that left before any payment covered their plan item.
 

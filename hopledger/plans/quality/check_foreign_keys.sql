@@ -22,7 +22,8 @@ WITH known (parent, id) AS (
     SELECT 'contract_item', contract_id || '/' || beer_id, MAP {'contract_id': contract_id, 'beer_id': beer_id}
     FROM contract_item
     UNION ALL
-    SELECT 'plan_item', contract_id || '/' || item_no, MAP {'contract_id': contract_id, 'beer_id': beer_id} FROM plan_item
+    SELECT 'plan_item', contract_id || '/' || item_no, MAP {'contract_id': contract_id, 'beer_id': beer_id}
+    FROM plan_item
     UNION ALL
     SELECT 'payment', payment_id::VARCHAR, MAP {'contract_id': contract_id, 'accountant_id': accountant_id} FROM payment
     UNION ALL
@@ -31,7 +32,8 @@ WITH known (parent, id) AS (
     FROM invoice_line
     UNION ALL
     SELECT 'transfer_line', document_id || '/' || beer_id, MAP {
-        'beer_id': beer_id, 'contract_id': contract_id, 'warehouse_id': warehouse_id, 'sales_manager_id': sales_manager_id
+        'beer_id': beer_id, 'contract_id': contract_id, 'warehouse_id': warehouse_id,
+        'sales_manager_id': sales_manager_id
     } FROM transfer_line
 ), uses (table_name, row_key, column_name, id) AS (
     SELECT table_name, row_key, unnest(map_keys(ids)), unnest(map_values(ids))::VARCHAR FROM pointers

@@ -12,7 +12,8 @@ WITH checks (table_name, row_key, verdicts) AS (
            MAP {'total_amount_usd': total_amount_usd IS NULL, 'exchange_rate': exchange_rate IS NULL}
     FROM contract WHERE kind = 'purchase'
     UNION ALL
-    SELECT 'plan_item', contract_id || '/' || item_no, MAP {'due_date': due_date IS NULL, 'amount_usd': amount_usd IS NULL}
+    SELECT 'plan_item', contract_id || '/' || item_no,
+           MAP {'due_date': due_date IS NULL, 'amount_usd': amount_usd IS NULL}
     FROM plan_item WHERE kind = 'instalment'
     UNION ALL
     SELECT 'plan_item', contract_id || '/' || item_no,
@@ -20,7 +21,8 @@ WITH checks (table_name, row_key, verdicts) AS (
     FROM plan_item WHERE kind = 'delivery'
     UNION ALL
     SELECT 'payment', payment_id::VARCHAR,
-           MAP {'exchange_rate': exchange_rate IS NULL, 'purchase_type': purchase_type IS NULL, 'item_nos': item_nos IS NULL}
+           MAP {'exchange_rate': exchange_rate IS NULL, 'purchase_type': purchase_type IS NULL,
+               'item_nos': item_nos IS NULL}
     FROM payment WHERE kind = 'outgoing'
 )
 SELECT table_name, unnest([v.key FOR v IN map_entries(verdicts) IF v.value]) AS column_name, row_key FROM checks

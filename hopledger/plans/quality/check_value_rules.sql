@@ -15,7 +15,8 @@ WITH checks (table_name, row_key, verdicts) AS (
     SELECT 'warehouse_stock', warehouse_id || '/' || beer_id, MAP {'quantity': quantity < 0} FROM warehouse_stock
     UNION ALL
     SELECT 'contract', contract_id::VARCHAR, MAP {
-        'total_amount_usd': total_amount_usd <= 0, 'exchange_rate': exchange_rate <= 0, 'end_date': end_date < contract_date
+        'total_amount_usd': total_amount_usd <= 0, 'exchange_rate': exchange_rate <= 0,
+        'end_date': end_date < contract_date
     } FROM contract
     UNION ALL
     SELECT 'contract_item', contract_id || '/' || beer_id, MAP {'quantity': quantity <= 0, 'price': price <= 0}
@@ -30,7 +31,9 @@ WITH checks (table_name, row_key, verdicts) AS (
            MAP {'quantity': quantity <= 0, 'price_usd': price_usd < 0, 'price_rub': price_rub < 0}
     FROM invoice_line
     UNION ALL
-    SELECT 'transfer_line', document_id || '/' || beer_id, MAP {'quantity': quantity <= 0, 'actual_price': actual_price < 0}
+    SELECT 'transfer_line', document_id || '/' || beer_id,
+           MAP {'quantity': quantity <= 0, 'actual_price': actual_price < 0}
     FROM transfer_line
 )
-SELECT DISTINCT table_name, unnest([v.key FOR v IN map_entries(verdicts) IF v.value]) AS column_name, row_key FROM checks
+SELECT DISTINCT table_name, unnest([v.key FOR v IN map_entries(verdicts) IF v.value]) AS column_name, row_key
+FROM checks

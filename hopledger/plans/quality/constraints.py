@@ -10,7 +10,7 @@ from hopledger.business import POSITIONS, TODAY
 from hopledger.operators.integrity import PARENT_KEY, ForeignKey, key_uses, missing_keys
 from hopledger.operators.joins import attach, stack
 from hopledger.plans.measures import PLAN_ITEM
-from hopledger.plans.quality.rules import ENUMS, REQUIRED_WHERE, value_rules
+from hopledger.plans.quality.rules import ENUMS, MAX_LENGTHS, REQUIRED_WHERE, value_rules
 from hopledger.sources.schema import PARENT_OF_COLUMN, RECORD_TABLES, TABLES, parents_of
 from hopledger.sources.tables import Source, Tables, open_tables
 
@@ -58,6 +58,15 @@ def check_value_rules(spark: SparkSession, source: Source, *, today: date = TODA
     )
 
 
+def check_text_lengths(spark: SparkSession, source: Source) -> DataFrame:
+    """List every text that is longer than its column allows, by table, column and the row's key."""
+    tables = open_tables(spark, source)
+    return stack(
+        _findings(tables, table, {column: f"length({column}) > {limit}" for column, limit in limits.items()})
+        for table, limits in MAX_LENGTHS.items()
+    )
+
+
 def check_enums(spark: SparkSession, source: Source) -> DataFrame:
     """List every venue type and purchase type that is not exactly one of the declared values."""
     tables = open_tables(spark, source)

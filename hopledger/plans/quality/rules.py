@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hopledger.business import PURCHASE_TYPES, TODAY, VENUE_TYPES
+from hopledger.business import MAX_NAME_LENGTH, PURCHASE_TYPES, TODAY, VENUE_TYPES
 from hopledger.functions.logic import any_of, holds
 
 # Columns that must not be null, each with the rows that this applies to.
@@ -24,6 +24,15 @@ REQUIRED_WHERE = {
     "payment": dict.fromkeys(("exchange_rate", "purchase_type", "item_nos"), "kind = 'outgoing'"),
 }
 
+# The most characters that a text column may hold.
+MAX_LENGTHS = {
+    "employee": {"position_code": 50, "full_name": MAX_NAME_LENGTH, "phone": 30, "passport_number": 50},
+    "warehouse": {"code": 50, "city": 200, "street": 300, "phone": 30, "manager_name": MAX_NAME_LENGTH},
+    "partner": {"partner_name": MAX_NAME_LENGTH, "country": 100, "city": 200, "street": 300, "phone": 30, "status": 50},
+    "beer": {"beer_name": MAX_NAME_LENGTH, "style": 100, "color": 50, "container": 100},
+    "payment": {"account_num": 100},
+}
+
 # The coded column of a table, with the values it may hold.
 ENUMS = {
     "partner": ("venue_type", VENUE_TYPES),

@@ -2,7 +2,8 @@ WITH documents (document_kind, document_id, employee_id, document_date, needed)
     SELECT kind, contract_id, manager_id, contract_date, if(kind = 'purchase', 'purchase_manager', 'sales_manager')
     FROM contract WHERE kind IN ('purchase', 'delivery')
     UNION
-    SELECT kind, payment_id, accountant_id, payment_date, 'accountant' FROM payment WHERE kind IN ('outgoing', 'incoming')
+    SELECT kind, payment_id, accountant_id, payment_date, 'accountant'
+    FROM payment WHERE kind IN ('outgoing', 'incoming')
     UNION
     SELECT 'transfer', document_id, sales_manager_id, transfer_date, 'sales_manager' FROM transfer_line
 )

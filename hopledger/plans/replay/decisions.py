@@ -138,7 +138,9 @@ def _orders_and_stock(tables: Tables, requests: DataFrame) -> dict[str, DataFram
     sold = attach(sale_items.select(*booking.SALE_ITEM), accepted(sales), "call_id", "inner")
 
     signs = ((bought, 1), (sold, -1), (requests.where(is_movement()), 1))
-    movements = stack(rows.select(*STOCK_PAIR, "turn", (F.col("quantity") * sign).alias("delta")) for rows, sign in signs)
+    movements = stack(
+        rows.select(*STOCK_PAIR, "turn", (F.col("quantity") * sign).alias("delta")) for rows, sign in signs
+    )
     openings = tables["warehouse_stock"].withColumnRenamed("quantity", "opening")
     ledger = stage(floored_balances(movements, openings, STOCK_PAIR, ["turn"]))
     return {
@@ -156,7 +158,9 @@ def _priced_when_sold(tables: Tables, sells: DataFrame, bought: DataFrame) -> Da
     repricings = bought.select("beer_id", "turn", new_price.alias("new_price"))
     events = stack([sells.select("seq", "turn", *booking.SALE_HEADER, *booking.SALE_ITEM), repricings])
     timeline = running(events, Ordering.of(events, ["beer_id"], ["turn", "seq"]), repriced=latest("new_price"))
-    items = attach(timeline.where(F.isnotnull("seq")), tables["beer"].select("beer_id", "wholesale_price_rub"), "beer_id")
+    items = attach(
+        timeline.where(F.isnotnull("seq")), tables["beer"].select("beer_id", "wholesale_price_rub"), "beer_id"
+    )
     current = items.withColumn("wholesale_price_rub", F.coalesce("repriced", "wholesale_price_rub"))
     return current.select("seq", *booking.SALE_HEADER, *booking.SALE_ITEM, pricing.selling_price().alias("price_rub"))
 
@@ -177,7 +181,12 @@ def _placements(tables: Tables, requests: DataFrame, ledger: DataFrame) -> DataF
         .where(~holds(F.col("km") > F.col("certain_km")))
         .withColumns({"site_id": sites.id_at(F.col("position")), "room": sites.room_at(F.col("position"))})
     )
-    changes = ledger.select("warehouse_id", "turn", "beer_id", thousandths(change)).toDF("site_id", "seq", "beer_id", "change")
+    changes = ledger.select(
+        F.col("warehouse_id").alias("site_id"),
+        F.col("turn").alias("seq"),
+        "beer_id",
+        thousandths(change).alias("change"),
+    )
     events = stage(stack([options, changes]))
     timeline = running(events, Ordering.of(events, ["site_id"], ["seq", "beer_id"]), filled=total("change"))
     fitting = timeline.where(F.col("room") - F.col("filled") >= F.col("amount"))

@@ -50,7 +50,9 @@ class Effects:
         rows["invoice_line"].append(receiving.lines_of_invoices(decided.receipt_items, self._invoices))
         rows["invoice_line"].append(applied(decided.added_lines))
         rows["payment"].append(settlement.outgoing_payments(applied(decided.payments, "payment_id")))
-        rows["payment"].append(fulfilment.incoming_payments(self._planned(), applied(decided.prepayments, "payment_id")))
+        rows["payment"].append(
+            fulfilment.incoming_payments(self._planned(), applied(decided.prepayments, "payment_id"))
+        )
         rows["transfer_line"].append(self._shipment_documents())
         return {name: stack(conform(part, TABLES[name].schema) for part in parts) for name, parts in rows.items()}
 

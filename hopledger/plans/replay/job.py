@@ -13,7 +13,7 @@ from hopledger.plans.replay.effects import Effects
 from hopledger.plans.replay.journal import ID_COLUMNS, build_journal, first_dependent_turn
 from hopledger.plans.requests.turns import last_ids
 from hopledger.sources.releases import output_folder
-from hopledger.sources.scratch import stage
+from hopledger.sources.scratch import stage, temporary_tables
 from hopledger.sources.tables import Source, Tables, open_tables
 
 JOURNAL = "request_journal"
@@ -53,7 +53,9 @@ def _apply_batch(tables: Tables, requests: DataFrame, folder: str, today: date)
     )
     effects = Effects(tables, requests, decided, journal, today)
     written = effects.written() | {JOURNAL: outcomes}
-    publish_changes(tables, folder, written=written, added=effects.added(), handled=requests, last_ids=ids_after.asDict())
+    publish_changes(
+        tables, folder, written=written, added=effects.added(), handled=requests, last_ids=ids_after.asDict()
+    )
     return end is None
 
 
@@ -75,12 +77,13 @@ def replay_request_log(
     folder = output_folder(spark, output_dir)
     tables = open_tables(spark, source).updated_from(folder)
     while batches:
-        requests = _waiting(tables)
-        (horizon,) = requests.agg(F.percentile_approx("turn", 1 / batches)).first()
-        if horizon is None and tables.accumulated(JOURNAL) is not None:
-            break
-        batch = requests if batches == 1 else requests.where(F.col("turn") <= F.lit(horizon))
-        if _apply_batch(tables, batch, folder, today):
-            batches -= 1
+        with temporary_tables(spark):
+            requests = _waiting(tables)
+            (horizon,) = requests.agg(F.percentile_approx("turn", 1 / batches)).first()
+            if horizon is None and tables.accumulated(JOURNAL) is not None:
+                break
+            batch = requests if batches == 1 else requests.where(F.col("turn") <= F.lit(horizon))
+            if _apply_batch(tables, batch, folder, today):
+                batches -= 1
         tables = tables.updated_from(folder)
     return tables.accumulated(JOURNAL)

@@ -74,7 +74,9 @@ def _cancellations(tables: Tables, cancels: DataFrame, entries: DataFrame) -> Da
     return (
         stored.withColumnRenamed("contract_id", "subject")
         .join(blocked, "subject", "left")
-        .select("subject", is_stored.alias("is_stored"), F.when(is_stored & is_free, F.col("asked_at")).alias("deleted_at"))
+        .select(
+            "subject", is_stored.alias("is_stored"), F.when(is_stored & is_free, F.col("asked_at")).alias("deleted_at")
+        )
     )
 
 
@@ -121,5 +123,7 @@ def first_dependent_turn(requests: DataFrame, journal: DataFrame, last_ids: Mapp
     nameable = {name: F.col(column) for name, column in ID_COLUMNS.items() if column in requests.columns}
     suspects = requests.where(any_of(named > last_ids[name] for name, named in nameable.items()))
     in_use = attach(suspects, journal.select("turn", *[f"before_{name}" for name in nameable]), "turn", "inner")
-    names_new_id = any_of(named.between(last_ids[name] + 1, F.col(f"before_{name}")) for name, named in nameable.items())
+    names_new_id = any_of(
+        named.between(last_ids[name] + 1, F.col(f"before_{name}")) for name, named in nameable.items()
+    )
     return in_use.where(names_new_id).agg(F.min("turn")).first()[0]

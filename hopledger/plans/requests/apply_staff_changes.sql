@@ -1,5 +1,6 @@
 WITH applicants AS (
-    SELECT DISTINCT seq, request_date, if(json_valid(payload), payload, NULL) AS body, body ->> 'full_name' AS full_name,
+    SELECT DISTINCT seq, request_date, if(json_valid(payload), payload, NULL) AS body,
+           body ->> 'full_name' AS full_name,
            body ->> 'position_code' AS position_code, body ->> 'passport_number' AS passport_number
     FROM request_log
     WHERE kind = 'hire'
@@ -13,7 +14,8 @@ WITH applicants AS (
     WHERE kind = 'dismiss' AND dismiss_date IS NULL AND hire_date <= request_date
     GROUP BY employee_id
 )
-SELECT employee_id, position_code, full_name, passport_number, hire_date, coalesce(last_day, dismiss_date) AS dismiss_date,
+SELECT employee_id, position_code, full_name, passport_number, hire_date,
+       coalesce(last_day, dismiss_date) AS dismiss_date,
        is_active AND last_day IS NULL AS is_active, if(last_day IS NULL, 'none', 'dismissed') AS staff_change
 FROM employee LEFT JOIN dismissals USING (employee_id)
 UNION ALL

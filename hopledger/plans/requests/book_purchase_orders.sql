@@ -1,5 +1,6 @@
 WITH orders AS (
-    SELECT call_id, min(seq) AS turn, first(partner_id ORDER BY seq) AS brewery, first(warehouse_id ORDER BY seq) AS site,
+    SELECT call_id, min(seq) AS turn, first(partner_id ORDER BY seq) AS brewery,
+           first(warehouse_id ORDER BY seq) AS site,
            first(exchange_rate ORDER BY seq) AS rate, first(request_date ORDER BY seq) AS ordered_on,
            sum(quantity * price_usd) AS usd, sum(quantity) AS received_qty
     FROM (SELECT DISTINCT * FROM request_log WHERE kind = 'buy') LEFT JOIN beer USING (beer_id)

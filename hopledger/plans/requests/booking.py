@@ -16,7 +16,7 @@ from hopledger.plans import documents
 from hopledger.plans.catalogue.prices import latest_purchase_prices, repriced_catalogue
 from hopledger.plans.inventory.movements import add_to_stock, stock_table, take_from_stock
 from hopledger.plans.measures import STOCK_PAIR
-from hopledger.plans.outputs import REJECTED, accepted, publish_changes, rejected
+from hopledger.plans.outputs import REJECTED, accepted, publish_changes, rejected_calls
 from hopledger.plans.requests.turns import call_headers, last_ids, submission_order, with_new_ids
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, Tables, open_tables
@@ -124,7 +124,7 @@ def book_purchase_orders(
         "invoice": paperwork.pop("invoice"),
         "warehouse_stock": stock_table(add_to_stock(tables["warehouse_stock"], paperwork["invoice_line"])),
         "beer": repriced_catalogue(tables, latest_purchase_prices(paperwork["contract_item"])),
-        REJECTED: rejected(decisions).select("call_id", *PURCHASE_HEADER, "reason"),
+        REJECTED: rejected_calls(requests, decisions),
     }
     publish_changes(tables, output_dir, written=written, added=paperwork, handled=requests)
 
@@ -162,7 +162,7 @@ def book_sales_orders(
     written = {
         "delivery_plan": paperwork.pop("delivery_plan"),
         "warehouse_stock": stock_table(take_from_stock(stock, lines)),
-        REJECTED: rejected(decisions).select("call_id", *SALE_HEADER, "reason"),
+        REJECTED: rejected_calls(requests, decisions),
     }
     publish_changes(tables, output_dir, written=written, added=paperwork, handled=requests)
 

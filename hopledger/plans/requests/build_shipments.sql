@@ -4,7 +4,8 @@ WITH firsts AS (
     WHERE kind = 'ship'
     ORDER BY contract_id, seq
 )
-SELECT (SELECT coalesce(max(document_id), 0) FROM transfer_line) + row_number() OVER (ORDER BY seq, item_no) AS document_id,
+SELECT (SELECT coalesce(max(document_id), 0) FROM transfer_line) + row_number() OVER (ORDER BY seq, item_no)
+       AS document_id,
        contract_id, item_no, warehouse_id, employee_id AS sales_manager_id, request_date AS transfer_date,
        beer_id, i.quantity, price AS actual_price
 FROM firsts

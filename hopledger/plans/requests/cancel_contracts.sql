@@ -12,6 +12,8 @@ WITH blockers AS (
     GROUP BY r.contract_id
 )
 SELECT contract_id, outcome, blocking_rows,
-       (SELECT count(*) FROM contract_item i WHERE i.contract_id = j.contract_id AND outcome = 'deleted') AS items_deleted,
-       (SELECT count(*) FROM plan_item i WHERE i.contract_id = j.contract_id AND outcome = 'deleted') AS plan_items_deleted
+       (SELECT count(*) FROM contract_item i WHERE i.contract_id = j.contract_id AND outcome = 'deleted')
+           AS items_deleted,
+       (SELECT count(*) FROM plan_item i WHERE i.contract_id = j.contract_id AND outcome = 'deleted')
+           AS plan_items_deleted
 FROM judged j

@@ -125,7 +125,10 @@ def closed_by_shipping(tables: Tables, requests: DataFrame, lines: DataFrame) ->
     plan = update_rows(tables["plan_item"], lines.select(*PLAN_ITEM, completed), PLAN_ITEM)
     served_items = attach(plan, requests.select("contract_id").distinct(), "contract_id", "left_semi")
     progress = served_items.groupBy("contract_id").agg(F.bool_and(holds("is_completed")).alias("is_completed"))
-    return {"plan_item": plan, "contract": update_rows(tables["contract"], progress.where("is_completed"), "contract_id")}
+    return {
+        "plan_item": plan,
+        "contract": update_rows(tables["contract"], progress.where("is_completed"), "contract_id"),
+    }
 
 
 def build_shipments(

@@ -17,7 +17,7 @@ from hopledger.operators.joins import attach, mark_present, stack
 from hopledger.plans import measures
 from hopledger.plans.documents import INVOICE_HEADER
 from hopledger.plans.measures import CONTRACT_ITEM
-from hopledger.plans.outputs import REJECTED, accepted, publish_changes, rejected, require_all_accepted
+from hopledger.plans.outputs import REJECTED, accepted, publish_changes, rejected, rejected_calls, require_all_accepted
 from hopledger.plans.requests.turns import call_headers, number_accepted
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, Tables, open_tables
@@ -121,10 +121,7 @@ def receive_goods(
     publish_changes(
         tables,
         output_dir,
-        written={
-            "invoice": invoices.select(*INVOICE_HEADER),
-            REJECTED: rejected(decisions).select("call_id", *CALL_HEADER, "reason"),
-        },
+        written={"invoice": invoices.select(*INVOICE_HEADER), REJECTED: rejected_calls(requests, decisions)},
         added={"invoice_line": lines_of_invoices(items, invoices)},
         handled=items,
     )

@@ -3,7 +3,8 @@ WITH checked AS (
         WHEN (deliveries > 0) IS NOT TRUE THEN 'bad_count'
         WHEN contract_date IS NULL THEN 'contract_not_found'
         WHEN r.contract_id IN (SELECT contract_id FROM plan_item) THEN 'plan_exists'
-        WHEN deliveries > 1 AND deliveries > (SELECT min(i.quantity) FROM contract_item i WHERE i.contract_id = r.contract_id)
+        WHEN deliveries > 1 AND deliveries > (SELECT min(i.quantity)
+        FROM contract_item i WHERE i.contract_id = r.contract_id)
             THEN 'quantity_too_small'
     END AS fault
     FROM (SELECT DISTINCT * FROM request_log WHERE kind = 'schedule') r

@@ -37,7 +37,9 @@ def decide_schedules(tables: Tables, requests: DataFrame) -> DataFrame:
         plan_exists=F.col("has_plan"),
         quantity_too_small=(F.col("deliveries") > 1) & (F.col("least_qty") < F.col("deliveries")),
     )
-    checked = stage(attach(requests.select("seq", *SCHEDULE_FIELDS), contracts, "contract_id").withColumn("fault", fault))
+    checked = stage(
+        attach(requests.select("seq", *SCHEDULE_FIELDS), contracts, "contract_id").withColumn("fault", fault)
+    )
     overtaken = F.col("comes_late") & ~F.col("fault").eqNullSafe("bad_count")
     reason = F.when(overtaken, "plan_exists").otherwise(F.col("fault"))
     return with_first_valid(checked, "contract_id", F.isnull("fault")).select(
@@ -52,6 +54,7 @@ def scheduled_deliveries(tables: Tables, schedules: DataFrame) -> DataFrame:
     count, number = F.col("deliveries"), F.col("delivery_no").cast("int")
     deliveries = numbered_copies(running(items, in_contract, position=total(F.lit(1))), count, "delivery_no")
     share = F.expr("quantity DIV deliveries")
+    rest = F.col("quantity") - share * (count - 1)
     return deliveries.select(
         "seq",
         "contract_id",
@@ -59,7 +62,7 @@ def scheduled_deliveries(tables: Tables, schedules: DataFrame) -> DataFrame:
         F.lit("delivery").alias("kind"),
         "beer_id",
         number,
-        F.when(number < count, share).otherwise(F.col("quantity") - share * (count - 1)).cast(QUANTITY).alias("quantity"),
+        F.when(number < count, share).otherwise(rest).cast(QUANTITY).alias("quantity"),
         F.date_add("contract_date", F.try_multiply(number, "interval_days")).alias("due_date"),
         F.lit(False).alias("is_completed"),
     )

@@ -98,7 +98,10 @@ def settle_payments(
     publish_changes(
         tables,
         output_dir,
-        written={"contract": marked_paid(tables["contract"], decisions.where("settles")), REJECTED: rejected(decisions)},
+        written={
+            "contract": marked_paid(tables["contract"], decisions.where("settles")),
+            REJECTED: rejected(decisions),
+        },
         added={"payment": outgoing_payments(number_accepted(accepted(decisions), tables, "payment", "payment"))},
         copy_tables=copy_tables,
         handled=decisions,

@@ -11,7 +11,8 @@ WITH earners AS (
     WINDOW best_first AS (ORDER BY sales_rub DESC, beer_id)
 )
 SELECT * EXCLUDE (revenue),
-       round(((cumulative_rub * 10000000)::HUGEINT // (revenue * 100)::HUGEINT) * 0.001, 2)::DECIMAL(5, 2) AS cumulative_pct,
+       round(((cumulative_rub * 10000000)::HUGEINT // (revenue * 100)::HUGEINT) * 0.001, 2)::DECIMAL(5, 2)
+           AS cumulative_pct,
        CASE WHEN cumulative_rub - sales_rub < revenue * 0.80 THEN 'A'
             WHEN cumulative_rub - sales_rub < revenue * 0.95 THEN 'B'
             ELSE 'C' END AS abc_class

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hopledger.business import PERIOD_START
 from hopledger.functions import profit
 from hopledger.functions.dates import month_start
-from hopledger.functions.money import percent
+from hopledger.functions.money import percent, rounded_ratio
 from hopledger.operators.joins import attach
 from hopledger.operators.ordering import Ordering
 from hopledger.operators.pairs import frequent_pairs
@@ -21,6 +21,23 @@ from hopledger.sources.tables import Source, open_tables
 UNKNOWN = "unknown"
 
 
+def product_sales(spark: SparkSession, source: Source, *, period_start: date | None = None) -> DataFrame:
+    """Total each shipped beer's sales, over all dates or from `period_start` on.
+
+    `avg_sell_price_rub` weighs every line alike and `avg_unit_price_rub` every unit, so a gap between the two
+    shows discounts on large lines. Beers that the catalogue lacks are included.
+    """
+    period = measures.shipped_since(period_start) if period_start else None
+    return measures.sales_per_beer(open_tables(spark, source), period).select(
+        "beer_id",
+        "line_count",
+        reported_units("qty_sold"),
+        sales_rub(),
+        rounded_ratio("price_sum", "line_count").alias("avg_sell_price_rub"),
+        rounded_ratio("sales", "qty_sold").alias("avg_unit_price_rub"),
+    )
+
+
 def monthly_product_margin(spark: SparkSession, source: Source) -> DataFrame:
     """Report each beer's profit per month against the full cost of the units sold.
 

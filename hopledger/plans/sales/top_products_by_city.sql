@@ -1,4 +1,5 @@
-SELECT city, row_number() OVER (PARTITION BY city ORDER BY sum(quantity * actual_price) DESC, beer_id)::INT AS sales_rank,
+SELECT city, row_number() OVER (PARTITION BY city ORDER BY sum(quantity * actual_price) DESC, beer_id)::INT
+       AS sales_rank,
        beer_id, round(sum(quantity * actual_price), 2) AS sales_rub, sum(quantity) AS qty_sold,
        count(DISTINCT partner_id) AS venue_count
 FROM (SELECT DISTINCT * FROM transfer_line)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopledger.business import ACCOUNTANT_ID, INSTALMENT_DAYS, PURCHASE_MANAGER_ID, PURCHASE_TYPES, SALES_MANAGER_ID
@@ -57,7 +57,8 @@ def _blank_lines(tables: Tables, partners: DataFrame, count: int, items: tuple[i
 
 def _with_total(lines: DataFrame, price: str, name: str) -> DataFrame:
     """The lines, stored, with their contract's value. A generated contract has only a few lines."""
-    return stage(lines.withColumn(name, F.expr(f"sum(quantity * {price}) OVER (PARTITION BY contract_id)").cast(AMOUNT)))
+    value = F.sum(F.col("quantity") * F.col(price)).over(Window.partitionBy("contract_id"))
+    return stage(lines.withColumn(name, value.cast(AMOUNT)))
 
 
 def _as_tables(rows: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -1,17 +1,19 @@
 """Small-file operations on whichever file system Spark resolves a path to (local, HDFS, object store)."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file, given as `DataFrame.inputFiles` names it."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -38,3 +40,9 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has created, with its contents."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

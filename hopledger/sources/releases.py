@@ -12,8 +12,10 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hopledger.operators.joins import stack
 from hopledger.session import concurrently
 from hopledger.sources import files
 from hopledger.sources.scratch import fresh_folder
@@ -49,6 +51,11 @@ class Release:
         """One of the release's tables."""
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
+    def row_counts(self) -> DataFrame:
+        """The `row_count` of each `table_name` that has rows."""
+        rows = stack(self.read(name).select(F.lit(name).alias("table_name")) for name in self.schemas)
+        return rows.groupBy("table_name").agg(F.count("*").alias("row_count"))
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add a table to a release that is being published, and return it as stored."""
         rows.write.parquet(self.path(name), partitionBy=list(partition_by) or None)

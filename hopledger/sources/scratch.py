@@ -2,13 +2,19 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopledger.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,5 +43,19 @@ def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """
     spark = read_with or rows.sparkSession
     path = fresh_folder(spark, "stage")
+    _temporary_paths.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged inside the block when it ends. Results built on them must be used up by then."""
+    paths: list[str] = []
+    token = _temporary_paths.set(paths)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(token)
+        for path in paths:
+            files.remove_folder(spark, path)

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopledger.operators.joins import attach
 from hopledger.session import concurrently
 from hopledger.sources import files
 from hopledger.sources.releases import Release, current_releases, publishing
@@ -50,6 +51,14 @@ class Tables:
         """The same data set with some tables taken from DataFrames."""
         return replace(self, frames={**self.frames, **frames})
 
+    def concerning(self, keys: DataFrame, *names: str) -> "Tables":
+        """The data set with some tables cut down to the rows that match `keys` in all of its columns.
+
+        A few stored keys are broadcast, so the large tables are then scanned but never shuffled.
+        """
+        wanted = keys.distinct()
+        return self.replacing(**{name: attach(self[name], wanted, keys.columns, "left_semi") for name in names})
+
     def updated_from(self, folder: str) -> "Tables":
         """The data set after the tables that a folder holds itself, and after its current releases."""
         seen = {release.folder for release in self.history}

@@ -24,7 +24,8 @@ def catalog_prices(items: DataFrame, tables: Tables, folder: str) -> StreamJob:
 
     def step(batch: DataFrame) -> dict[StoredTable, DataFrame]:
         offered = latest_purchase_prices(with_contract_rate(batch, tables)).join(tables["beer"], "beer_id", "left_semi")
-        current = store.read(CATALOG_PRICES, among=batch).select("beer_id", F.col("source_contract_id").alias("current"))
+        stored = store.read(CATALOG_PRICES, among=batch)
+        current = stored.select("beer_id", F.col("source_contract_id").alias("current"))
         compared = offered.join(current, "beer_id", "left")
         return {CATALOG_PRICES: compared.where(~holds(F.col("source_contract_id") <= F.col("current")))}
 

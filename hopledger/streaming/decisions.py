@@ -57,7 +57,10 @@ def receipt_guard(requests: DataFrame, tables: Tables, folder: str) -> StreamJob
 
     def step(batch: DataFrame) -> dict[StoredTable, DataFrame]:
         received = append_rows(tables["invoice_line"], store.read(ADMITTED_LINES))
-        decisions = stage(decide_lines(tables.replacing(invoice_line=received), batch))
+        invoiced = tables.concerning(batch.select("invoice_id"), "invoice_line")["invoice_line"]
+        contracts = stage(invoiced.select("contract_id").distinct())
+        relevant = tables.replacing(invoice_line=received).concerning(contracts, "invoice_line", "contract_item")
+        decisions = stage(decide_lines(relevant, batch))
         return {LINE_DECISIONS: decisions, ADMITTED_LINES: accepted(decisions)}
 
     lines = _first_copies(requests, F.col("kind") == "line", *LINE_FIELDS)
@@ -69,8 +72,9 @@ def payment_settlement(requests: DataFrame, tables: Tables, folder: str) -> Stre
     store = IncrementalStore(tables.spark, folder)
 
     def step(batch: DataFrame) -> dict[StoredTable, DataFrame]:
-        accounts = update_rows(purchase_accounts(tables), store.read(CONTRACT_ACCOUNTS, among=batch), "contract_id")
-        decisions = stage(decide_payments(tables, batch, accounts))
+        relevant = tables.concerning(batch.select("contract_id"), "contract", "plan_item", "payment")
+        accounts = update_rows(purchase_accounts(relevant), store.read(CONTRACT_ACCOUNTS, among=batch), "contract_id")
+        decisions = stage(decide_payments(relevant, batch, accounts))
         paid = accepted(decisions).groupBy("contract_id")
         changed = paid.agg(F.max("paid_usd").alias("paid_usd"), F.bool_or("settles").alias("is_paid"))
         return {PAYMENT_DECISIONS: decisions, CONTRACT_ACCOUNTS: changed}
@@ -85,7 +89,8 @@ def stock_balance(requests: DataFrame, tables: Tables, folder: str) -> StreamJob
 
     def step(batch: DataFrame) -> dict[StoredTable, DataFrame]:
         carried = store.read(STOCK_BALANCES, among=batch)
-        known = stack([tables["warehouse_stock"], carried]).groupBy(*STOCK_PAIR)
+        stored = tables.concerning(batch.select(*STOCK_PAIR), "warehouse_stock")["warehouse_stock"]
+        known = stack([stored, carried]).groupBy(*STOCK_PAIR)
         openings = known.agg(F.coalesce(F.max("balance"), F.max("quantity")).alias("opening"))
         ledger = floored_balances(batch.withColumnRenamed("quantity", "delta"), openings, STOCK_PAIR, ["seq"])
         is_short = (F.col("delta") < 0) & ~holds(F.col("balance_before") + F.col("delta") >= 0)

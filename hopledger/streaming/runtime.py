@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hopledger.operators.joins import stack
 from hopledger.sources.incremental import IncrementalStore, StoredTable
 from hopledger.sources.schema import TABLES
-from hopledger.sources.scratch import stage
+from hopledger.sources.scratch import stage, temporary_tables
 from hopledger.sources.tables import Tables
 
 # State is never evicted, so it is kept off the heap unless the session chooses otherwise.
@@ -19,7 +19,6 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A micro-batch reads up to this much per core of the cluster.
@@ -87,9 +86,10 @@ def into_store(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Staging runs the stateful operators exactly once, which they need for a repeated batch too, and lets
         # the step run in the outer session, where adaptive execution is on.
-        rows = stage(batch, read_with=store.spark)
-        if batch_id > store.notes.get("batch_id", -1):
-            store.commit(step(rows), batch_id=batch_id)
+        with temporary_tables(store.spark):
+            rows = stage(batch, read_with=store.spark)
+            if batch_id > store.notes.get("batch_id", -1):
+                store.commit(step(rows), batch_id=batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
     return StreamJob(store.spark, store.folder, writer, result)

@@ -12,6 +12,7 @@ WITH RECURSIVE moves AS MATERIALIZED (
            CASE WHEN delta > 0 THEN coalesce(balance, 0) + delta
                 WHEN balance IS NOT NULL THEN greatest(balance + delta, 0) END,
            step, short_issues + (delta < 0 AND (balance IS NULL OR -delta > balance))::INT, seq
-    FROM ledger l JOIN moves m ON m.warehouse_id = l.warehouse_id AND m.beer_id = l.beer_id AND step = movement_count + 1
+    FROM ledger l JOIN moves m ON m.warehouse_id = l.warehouse_id AND m.beer_id = l.beer_id
+        AND step = movement_count + 1
 )
 SELECT * FROM ledger QUALIFY movement_count = max(movement_count) OVER (PARTITION BY warehouse_id, beer_id)

@@ -163,7 +163,9 @@ class Clerk:
         lines = [dict(item, price_rub=half_up(item["price_usd"] * contract["exchange_rate"])) for item in items]
         for line in lines:
             self.add("invoice_line", line, invoice_date=TODAY, **header)
-        totals = [half_up(sum(line["quantity"] * line[price] for line in lines)) for price in ("price_usd", "price_rub")]
+        totals = [
+            half_up(sum(line["quantity"] * line[price] for line in lines)) for price in ("price_usd", "price_rub")
+        ]
         self.invoices[items[0]["seq"]] = (header["invoice_id"], *totals)
 
     def line(self, request):
@@ -194,7 +196,9 @@ class Clerk:
     def pay(self, request, kind, amount, item_nos, **details):
         usual = dict(contract_id=request["contract_id"], accountant_id=request["employee_id"])
         usual |= dict(payment_date=request["request_date"], recorded_at=request["recorded_at"])
-        self.add("payment", usual | details, payment_id=self.new_id("payment"), kind=kind, amount=amount, item_nos=item_nos)
+        self.add(
+            "payment", usual | details, payment_id=self.new_id("payment"), kind=kind, amount=amount, item_nos=item_nos
+        )
 
     def schedule(self, request):
         contract_id, count, interval = request["contract_id"], request["deliveries"], request["interval_days"]
@@ -210,7 +214,9 @@ class Clerk:
             share = item["quantity"] // count
             quantity = share if number < count else item["quantity"] - share * (count - 1)
             due = None if interval is None else contract["contract_date"] + timedelta(number * interval)
-            self.add("plan_item", item, item_no=item_no, kind="delivery", quantity=quantity, due_date=due, is_completed=False)
+            self.add(
+                "plan_item", item, item_no=item_no, kind="delivery", quantity=quantity, due_date=due, is_completed=False
+            )
 
     def prepay(self, request):
         contract_id = request["contract_id"]
@@ -276,7 +282,9 @@ class Clerk:
             due, half = day + timedelta(30 * item_no), half_even(total / 2)
             planned = dict(contract_id=order["contract_id"], item_no=item_no)
             self.add("plan_item", planned, kind="instalment", due_date=due, amount_usd=half)
-            self.pay(order, "outgoing", half, [item_no], payment_date=due, exchange_rate=rate, purchase_type="initiative")
+            self.pay(
+                order, "outgoing", half, [item_no], payment_date=due, exchange_rate=rate, purchase_type="initiative"
+            )
         invoice_id = self.new_id("invoice_line")
         for item in items:
             line = order | {name: item[name] for name in ("beer_id", "quantity", "price_usd")}
@@ -295,7 +303,9 @@ class Clerk:
         value = 0
         for item_no, item in enumerate(items, 1):
             price = self.get("beer", item["beer_id"])["wholesale_price_rub"] or Decimal(300)
-            line = dict(contract_id=order["contract_id"], item_no=item_no, beer_id=item["beer_id"], quantity=item["quantity"])
+            line = dict(
+                contract_id=order["contract_id"], item_no=item_no, beer_id=item["beer_id"], quantity=item["quantity"]
+            )
             self.add("contract_item", line, price=price)
             self.add("plan_item", line, kind="delivery", due_date=order["request_date"], is_completed=True)
             self.send(order, line, price, manager_id)
@@ -309,7 +319,9 @@ class Clerk:
         refuse_if(fields.get("position_code") not in POSITIONS, "unknown_position")
         passport = fields.get("passport_number")
         refuse_if(passport is not None and self.find("employee", passport_number=passport), "passport_taken")
-        self.add("employee", fields, employee_id=self.new_id("employee"), hire_date=request["request_date"], is_active=True)
+        self.add(
+            "employee", fields, employee_id=self.new_id("employee"), hire_date=request["request_date"], is_active=True
+        )
 
     def dismiss(self, request):
         employee = self.get("employee", request["employee_id"])

@@ -35,7 +35,9 @@ class _Dice(random.Random):
         return self.usually(ids[0] if self.random() < 0.33 else self.choice(ids), UNKNOWN, *odd)
 
     def day(self):
-        anchor = self.choice([date(2025, 6, 30), date(2026, 1, 1), date(2026, 4, 1), date(2026, 7, 1), date(2026, 9, 30)])
+        anchor = self.choice(
+            [date(2025, 6, 30), date(2026, 1, 1), date(2026, 4, 1), date(2026, 7, 1), date(2026, 9, 30)]
+        )
         return anchor + timedelta(self.choice([-91, -90, -31, -30, -1, 0, 0, 1, 2]))
 
     def entered(self, day):
@@ -85,7 +87,9 @@ def _master_tables(dice):
                 partner_name=dice.choice([f"Firm {number}", dice.choice(NAMES)]) if number > 9 else f"Firm {number}",
                 country=dice.usually(dice.choice(["Чехия", "unknown"]), None),
                 founded_year=dice.usually(2026, 2027, None),
-                phone=dice.choice([None, "n/a", "12-34-56", f"+0 (00) 000-{number // 2:02}", f"000000{number // 3:02}"]),
+                phone=dice.choice(
+                    [None, "n/a", "12-34-56", f"+0 (00) 000-{number // 2:02}", f"000000{number // 3:02}"]
+                ),
                 venue_type=dice.usually(dice.choice(VENUE_TYPES), None, "Bar", ""),
                 **dice.place(),
             )
@@ -113,7 +117,9 @@ def _master_tables(dice):
 
 
 def _document_tables(dice):
-    tables = {name: [] for name in ("contract", "contract_item", "plan_item", "payment", "invoice_line", "transfer_line")}
+    tables = {
+        name: [] for name in ("contract", "contract_item", "plan_item", "payment", "invoice_line", "transfer_line")
+    }
     for number in [*CONTRACTS, UNKNOWN]:
         buying = number % 2 == 1
         beers = dice.sample([*BEERS, UNKNOWN], dice.choice([0, 1, 3, 5])) if number > 2 else BEERS
@@ -204,11 +210,15 @@ def _request(dice, kind):
         "new_beer": dict(name=dice.choice(NAMES), brewery=brewery, style=dice.usually("Ale", "ale"))
         | dict(alcohol_pct=number(), rating=number(), last_price_usd=number()),
         "new_contract": dict(brewery=brewery, passport=passport, total_amount_usd=number(), exchange_rate=number())
-        | dict(contract_date=dice.usually("2024-02-29", "2026-02-29", "2026-8-1"), is_paid=dice.usually("true", "TRUE")),
+        | dict(
+            contract_date=dice.usually("2024-02-29", "2026-02-29", "2026-8-1"), is_paid=dice.usually("true", "TRUE")
+        ),
         "hire": dict(full_name="Newcomer", position_code=dice.usually("director", "boss"), passport_number=passport),
     }
     spread_out = kind in ("schedule", "prepay", "ship", "cancel") and dice.random() < 0.8
-    contract = dice.choice(CONTRACTS[39::2]) if spread_out else _contract(dice, kind in ("receipt", "payment", "cancel"))
+    contract = dice.choice(CONTRACTS[39::2]) if spread_out else _contract(
+        dice, kind in ("receipt", "payment", "cancel")
+    )
     header = dict(
         kind=kind,
         request_date=dice.day(),
@@ -248,10 +258,26 @@ def _requests(dice):
     return [dict(row, seq=int(moment * 2**40)) for moment, row in timed]
 
 
+def _repair_hot_rows(tables):
+    """Make the rows that most others point to valid, so that the loaders do not refuse nearly everything."""
+    address = dict(city="Omsk", street="Main 1", latitude="55.75", longitude="37.6")
+    tables["employee"][0].update(position_code="director", full_name="Somebody", dismiss_date=None)
+    tables["warehouse"][0].update(address, capacity=90)
+    for row in tables["partner"][:2]:
+        row.update(address, country="Чехия", founded_year=1900, venue_type=None)
+    for row in tables["beer"][:4]:
+        row.update(
+            brewery_id=1, beer_name="Ёж", style="Ale", alcohol_pct=5, rating=9, last_price_usd=2, retail_price_rub=9
+        )
+    for row in tables["contract"][:2]:
+        row.update(partner_id=row["contract_id"], manager_id=1, end_date=None, total_amount_usd="100.01")
+
+
 def odd_tables(seed):
     """Rows for all twelve tables. They keep the promises about keys and nulls, and nothing else."""
     dice = _Dice(seed)
     tables = _master_tables(dice) | _document_tables(dice) | {"request_log": _requests(dice)}
+    _repair_hot_rows(tables)
     for name, table in TABLES.items():
         unique = list({tuple(row[column] for column in table.key): row for row in tables[name]}.values())
         tables[name] = unique + (dice.choices(unique, k=len(unique) // 8) if table.repeats else [])

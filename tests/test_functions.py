@@ -34,7 +34,9 @@ def test_ties_round_away_from_zero_or_to_even(spark):
 def test_a_ratio_is_rounded_only_once(spark):
     dice = random.Random(1)
     pairs = [dec("49999996", "10000000000"), dec("1", "200"), dec("-1", "200"), dec("1", "-200"), dec("1e28", "3")]
-    pairs += [(Decimal(dice.randint(-(10**12), 10**12)) / 10**5, Decimal(dice.randint(1, 10**6)) / 1000) for _ in range(500)]
+    pairs += [
+        (Decimal(dice.randint(-(10**12), 10**12)) / 10**5, Decimal(dice.randint(1, 10**6)) / 1000) for _ in range(500)
+    ]
     frame = spark.createDataFrame([*pairs, dec("1", "0")], "n decimal(38,5), d decimal(38,3)")
     *ratios, by_zero = [value for (value,) in rows(frame, rounded_ratio("n", "d"))]
     assert list(map(Fraction, ratios)) == [to_cents(Fraction(n) / Fraction(d)) for n, d in pairs]

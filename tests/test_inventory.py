@@ -19,14 +19,18 @@ def test_moving_average_cost_matches_a_line_by_line_walk(request, session, data)
         if line["quantity"] > 0:
             histories[line["beer_id"]].append((line["transfer_date"], 1, line["document_id"], line))
 
-    result = {beer_id: rest for beer_id, *rest in rows(jobs.moving_average_cost(request.getfixturevalue(session), folder))}
+    result = {
+        beer_id: rest for beer_id, *rest in rows(jobs.moving_average_cost(request.getfixturevalue(session), folder))
+    }
     assert result.keys() == histories.keys()
     for beer_id, history in histories.items():
         balance = unit_cost = spent = uncovered = 0
         for _, is_shipment, _, line in sorted(history):
             if is_shipment:
                 taken = min(line["quantity"], balance)
-                balance, spent, uncovered = balance - taken, spent + taken * unit_cost, uncovered + line["quantity"] - taken
+                balance -= taken
+                spent += taken * unit_cost
+                uncovered += line["quantity"] - taken
             else:
                 value = balance * unit_cost + line["quantity"] * line["price_rub"]
                 balance += line["quantity"]
@@ -56,12 +60,17 @@ def test_the_ledger_forgets_what_an_issue_could_not_take(spark, dataset):
         warehouse_stock=[dict(beer_id=1, quantity=10), dict(beer_id=3, quantity=-5)],
         request_log=[dict(kind="move", warehouse_id=1, beer_id=beer_id, quantity=delta) for beer_id, delta in moves],
     )
-    assert [balance for _, balance in ordered(jobs.stock_ledger(spark, data), "seq", "balance_after")] == [0, 5, None, 3, -3, 0]
+    ledger = ordered(jobs.stock_ledger(spark, data), "seq", "balance_after")
+    assert [balance for _, balance in ledger] == [0, 5, None, 3, -3, 0]
 
 
 def test_shipments_draw_on_the_oldest_receipts(spark, dataset):
     data = dataset(
-        invoice_line=[dict(quantity=10, price_rub=1), dict(quantity=0.5, price_rub=10), dict(quantity=4, price_rub=100)],
+        invoice_line=[
+            dict(quantity=10, price_rub=1),
+            dict(quantity=0.5, price_rub=10),
+            dict(quantity=4, price_rub=100),
+        ],
         transfer_line=[dict(quantity=quantity) for quantity in (10, 2, 5, 1)],
     )
     assert rows(jobs.fifo_cost_of_sales(spark, data).orderBy("document_id").drop("document_id", "beer_id")) == [

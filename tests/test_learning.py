@@ -20,7 +20,8 @@ def area_under_roc(scores, outcomes):
 
 def test_the_forecast_beats_repeating_the_last_month(spark, medium_data):
     monthly = """SELECT beer_id, date_trunc('month', transfer_date)::DATE::VARCHAR, sum(quantity)
-                 FROM (SELECT DISTINCT * FROM transfer_line) JOIN beer USING (beer_id) WHERE quantity > 0 GROUP BY ALL"""
+                 FROM (SELECT DISTINCT * FROM transfer_line) JOIN beer USING (beer_id)
+                 WHERE quantity > 0 GROUP BY ALL"""
     shipped = {(beer_id, month): quantity for beer_id, month, quantity in tuples(query(medium_data, monthly))}
     result = rows(jobs.forecast_product_demand(spark, medium_data))
     beers = {beer_id for beer_id, month in shipped if month < "2026-07"}
@@ -51,7 +52,8 @@ def test_segments_are_tight_and_settled(spark, medium_data):
     totals = """SELECT partner_id, DATE '2026-09-30' - max(transfer_date), count(DISTINCT transfer_date),
                        round(sum(quantity * actual_price), 2)
                 FROM (SELECT DISTINCT * FROM transfer_line) JOIN contract USING (contract_id)
-                WHERE kind = 'delivery' AND quantity > 0 AND actual_price > 0 AND transfer_date <= '2026-09-30' GROUP BY 1"""
+                WHERE kind = 'delivery' AND quantity > 0 AND actual_price > 0 AND transfer_date <= '2026-09-30'
+                GROUP BY 1"""
     result = rows(jobs.segment_venues(spark, medium_data))
     assert bag(row[:4] for row in result) == bag(tuples(query(medium_data, totals)))
 

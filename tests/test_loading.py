@@ -4,9 +4,28 @@ import duckdb
 import pytest
 
 from hopledger import jobs, open_tables
+from hopledger.operators.changes import append_rows
+from hopledger.plans.loading.cascade import delete_cascade
+from hopledger.plans.loading.folding import fold_normalized
 from hopledger.plans.loading.normal_form import NORMAL_FORM
+from hopledger.plans.measures import PLAN_ITEM
 from hopledger.sources.releases import read_published
-from tests.support.datasets import bag, read_table, rows
+from hopledger.sources.schema import TABLES
+from tests.support.datasets import bag, ordered, read_table, rows
+
+DESTINATIONS = {
+    "employee": ["employee"],
+    "warehouse": ["warehouse"],
+    "partner": ["brewery", "venue"],
+    "beer": ["beer"],
+    "warehouse_stock": ["warehouse_stock"],
+    "contract": ["purchase_contract", "delivery_contract"],
+    "contract_item": ["purchase_contract_item", "delivery_contract_item"],
+    "plan_item": ["payment_plan_item", "delivery_plan_item"],
+    "payment": ["outgoing_payment", "incoming_payment"],
+    "invoice_line": ["invoice_item"],
+    "transfer_line": ["transfer_document_item"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +40,8 @@ def test_loaded_and_quarantined_rows_together_are_the_input(spark, odd_data, out
     jobs.load_master_data(spark, odd_data, out)
     for name in ("employee", "warehouse", "partner", "beer"):
         refused = read_published(spark, out, f"quarantined_{name}").drop("outcome")
-        assert bag(rows(read_published(spark, out, name).union(refused))) == bag(rows(open_tables(spark, odd_data)[name]))
+        written = read_published(spark, out, name).union(refused)
+        assert bag(rows(written)) == bag(rows(open_tables(spark, odd_data)[name]))
 
 
 @pytest.mark.parametrize("job", [jobs.load_master_data, jobs.load_purchase_documents, jobs.load_sales_documents])
@@ -48,24 +68,79 @@ def test_the_normalised_tables_load_into_a_database_that_enforces_their_constrai
             database.execute(f"CREATE TABLE {name} ({', '.join(columns)}, PRIMARY KEY ({', '.join(table.key)}))")
             database.execute(f"INSERT INTO {name} FROM '{folder}/{name}.parquet/*.parquet'")
             assert database.execute(f"SELECT count(*) FROM {name}").fetchone()[0] > 0, name
+        wrong_totals = """SELECT id FROM invoice LEFT JOIN invoice_item ON id = invoice_id GROUP BY id, total_rub
+                          HAVING total_rub <> round(coalesce(sum(quantity * price_rub), 0), 2)"""
+        assert database.execute(wrong_totals).fetchall() == []
 
 
 def test_normalising_accounts_for_every_source_row(normalized, odd_data):
     written = Counter()
     for name, _, count in normalized[1]:
         written[name] += count
-    destinations = {
-        "employee": ["employee"],
-        "warehouse": ["warehouse"],
-        "partner": ["brewery", "venue"],
-        "beer": ["beer"],
-        "warehouse_stock": ["warehouse_stock"],
-        "contract": ["purchase_contract", "delivery_contract"],
-        "contract_item": ["purchase_contract_item", "delivery_contract_item"],
-        "plan_item": ["payment_plan_item", "delivery_plan_item"],
-        "payment": ["outgoing_payment", "incoming_payment"],
-        "invoice_line": ["invoice_item"],
-        "transfer_line": ["transfer_document_item"],
-    }
-    for source, names in destinations.items():
+    for source, names in DESTINATIONS.items():
         assert sum(written[name] for name in names) == len(read_table(odd_data, source)), source
+
+
+def test_a_normalised_export_folds_back_into_its_source_rows(spark, normalized, odd_data, tmp_path, out):
+    folder, summary = normalized
+    with duckdb.connect() as database:
+        for name in NORMAL_FORM:
+            database.execute(f"COPY (FROM '{folder}/{name}.parquet/*.parquet') TO '{tmp_path}/{name}.csv'")
+    counts = dict(rows(jobs.import_normalized_schema(spark, tmp_path, out, file_format="csv")))
+    loaded = {name: count for name, outcome, count in summary if outcome == "loaded"}
+    assert counts == {source: sum(loaded[name] for name in names) for source, names in DESTINATIONS.items()}
+
+    # The normalised model has no entry times, and numbers plan items anew.
+    views = {
+        "employee": lambda tables: tables["employee"],
+        "warehouse": lambda tables: tables["warehouse"],
+        "beer": lambda tables: tables["beer"],
+        "breweries": lambda tables: tables.breweries("partner_name", "country", "city", "latitude", "founded_year"),
+        "venues": lambda tables: tables.venues("partner_name", "street", "longitude", "phone", "venue_type"),
+        "purchases": lambda tables: tables.purchase_contracts("partner_id", "total_amount_usd", "is_paid"),
+        "sales": lambda tables: tables.delivery_contracts("partner_id", "contract_date", "end_date"),
+        "items": lambda tables: tables["contract_item"],
+        "receipts": lambda tables: tables["invoice_line"].drop("recorded_at"),
+        "shipments": lambda tables: with_due_date(tables, tables["transfer_line"].drop("recorded_at")),
+        "paid": lambda tables: with_due_date(
+            tables, tables["payment"].selectExpr("payment_id", "contract_id", "amount", "explode(item_nos) AS item_no")
+        ),
+    }
+    original, folded = open_tables(spark, odd_data), open_tables(spark, f"{out}/release-00000001").verified(*TABLES)
+    for name, view in views.items():
+        assert set() < set(rows(view(folded))) <= set(rows(view(original))), name
+
+
+def with_due_date(tables, documents):
+    return documents.join(tables["plan_item"].select(*PLAN_ITEM, "due_date"), PLAN_ITEM).drop("item_no")
+
+
+def test_overlapping_ids_of_the_two_sides_are_kept_apart(spark):
+    normal = {name: spark.createDataFrame([], table.schema) for name, table in NORMAL_FORM.items()}
+    first = spark.range(1, 2).selectExpr("id", "id AS brewery_id", "id AS venue_id", "id AS contract_id")
+    for name in ("brewery", "venue", "purchase_contract", "delivery_contract", "delivery_contract_item"):
+        normal[name] = append_rows(normal[name], first)
+    folded = fold_normalized(normal)
+    assert ordered(folded["partner"], "partner_id", "kind") == [(1, "brewery"), (2, "venue")]
+    assert ordered(folded["contract"], "contract_id", "kind", "partner_id") == [(1, "purchase", 1), (2, "delivery", 2)]
+    assert rows(folded["contract_item"], "contract_id") == [(2,)]
+
+
+def test_a_delete_cascades_unless_something_else_points_to_what_it_owns(spark):
+    contents = {
+        "delivery_contract": [dict(id=n) for n in (1, 2, 3, 4)],
+        "delivery_contract_item": [dict(contract_id=n, beer_id=1) for n in (1, 2, 3, 4)],
+        "delivery_plan": [dict(id=10 + n, contract_id=n) for n in (1, 2)],
+        "delivery_plan_item": [dict(id=20 + n, plan_id=10 + n) for n in (1, 2)],
+        "incoming_payment": [dict(id=1, contract_id=3)],
+        "incoming_payment_item": [dict(payment_id=1, plan_item_id=22)],
+    }
+    normal = {name: spark.createDataFrame(contents.get(name, []), table.schema) for name, table in NORMAL_FORM.items()}
+    remaining, blocked = delete_cascade(normal, "delivery_contract", spark.range(4))
+    assert ordered(blocked, "id") == [(2,), (3,)]
+    assert {name: sorted(row[0] for row in rows(table)) for name, table in remaining.items()} == {
+        "delivery_contract": [2, 3, 4],
+        "delivery_contract_item": [2, 3, 4],
+        "delivery_plan": [12],
+        "delivery_plan_item": [22],
+    }

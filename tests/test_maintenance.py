@@ -38,7 +38,8 @@ def test_the_extract_starts_where_it_is_told_to(spark, dataset):
 
 def test_late_sales_are_merged_once_and_a_stopped_merge_changes_nothing(spark, dataset, out, monkeypatch):
     lines = [dict(quantity=1), dict(quantity=5, beer_id=2), dict(quantity=10, recorded_at="2026-09-01T00:00:00")]
-    first, grown = dataset(transfer_line=lines), dataset(transfer_line=[*lines, dict(recorded_at="2026-09-02T00:00:00")])
+    first = dataset(transfer_line=lines)
+    grown = dataset(transfer_line=[*lines, dict(recorded_at="2026-09-02T00:00:00")])
 
     def stored():
         return dict(rows(IncrementalStore(spark, out).read(DAILY_BEER_SALES), "beer_id", "qty_sold"))
@@ -64,7 +65,9 @@ def test_late_sales_are_merged_once_and_a_stopped_merge_changes_nothing(spark, d
 
 def test_a_purge_takes_its_thresholds_and_writes_every_table(spark, dataset, out):
     data = dataset(beer=[{}] * 3, warehouse=[{}], warehouse_stock=[dict(beer_id=1), dict(beer_id=3)])
-    report = {name: counts for name, *counts in rows(jobs.purge_above_thresholds(spark, data, out, thresholds={"beer": 2}))}
+    report = {
+        name: counts for name, *counts in rows(jobs.purge_above_thresholds(spark, data, out, thresholds={"beer": 2}))
+    }
     assert report["beer"] == [1, 2, 2] and report["warehouse_stock"] == [0, 2, 1]
     [release] = releases(spark, out)
     assert open_tables(spark, release.folder).verified(*RECORD_TABLES)["beer"].count() == 2

@@ -36,7 +36,9 @@ def test_a_hot_key_is_cut_into_even_blocks(spark):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_measures_match_a_loop(request, session_name, keys):
     dice = random.Random(2)
-    steps = [(dice.choice(["hot", "hot", "hot", None, f"k{n % 40}"]), n, dice.choice([None, n % 17 - 8])) for n in range(900)]
+    steps = [
+        (dice.choice(["hot", "hot", "hot", None, f"k{n % 40}"]), n, dice.choice([None, n % 17 - 8])) for n in range(900)
+    ]
     frame = request.getfixturevalue(session_name).createDataFrame(dice.sample(steps, 900), "key string, n long, x long")
     measures = dict(sum=total("x"), low=lowest("x"), last=latest("x"), before=latest("x", include_current=False))
 
@@ -53,7 +55,9 @@ CLAIM_PATTERNS = {
     "ample room": lambda dice: [("beer", dice.randint(1, 9), 10**6)],
     "room runs out midway": lambda dice: [("beer", dice.randint(1, 60), 5000)],
     "overdrawn from the start": lambda dice: [("beer", 1, -5)],
-    "several resources at once": lambda dice: [(f"r{n}", dice.randint(1, 20), 400 * n) for n in dice.sample(range(1, 6), 2)],
+    "several resources at once": lambda dice: [
+        (f"r{n}", dice.randint(1, 20), 400 * n) for n in dice.sample(range(1, 6), 2)
+    ],
     "many single places": lambda dice: [("beer", 1, 10**6), (f"place{dice.randrange(300)}", 1, 1)],
 }
 
@@ -87,7 +91,9 @@ def test_loads_in_many_blocks_are_placed_as_by_a_loop(small_blocks):
 
     expected = []
     for turn, amount, _, origin in loads:
-        _, site = min(((abs(longitudes[site] - origin), site) for site in rooms if rooms[site] >= amount), default=(0, None))
+        _, site = min(
+            ((abs(longitudes[site] - origin), site) for site in rooms if rooms[site] >= amount), default=(0, None)
+        )
         if site:
             rooms[site] -= amount
         expected.append((turn, site, rooms.get(site)))
@@ -128,7 +134,9 @@ def test_similar_sets_are_all_found(small_blocks, threshold):
 def test_pairs_are_counted_exactly_when_items_are_held_back(spark, min_baskets):
     dice = random.Random(6)
     baskets = [dice.sample(range(40), dice.choice([2, 3, 4, 12, 30])) for _ in range(25)]
-    members = spark.createDataFrame([(n, item) for n, items in enumerate(baskets) for item in items], ["basket", "item"])
+    members = spark.createDataFrame(
+        [(n, item) for n, items in enumerate(baskets) for item in items], ["basket", "item"]
+    )
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
     assert bag(rows(frequent_pairs(members, min_baskets, large_basket=5))) == bag(expected)

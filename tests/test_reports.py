@@ -24,7 +24,12 @@ def company(dataset):
             dict(warehouse_id=2, beer_id=1, quantity=200),
         ],
         contract=[dict(total_amount_usd=5250, exchange_rate=90), dict(kind="delivery", partner_id=2)],
-        contract_item=[dict(beer_id=1), dict(beer_id=4), dict(contract_id=2, beer_id=1), dict(contract_id=2, beer_id=3)],
+        contract_item=[
+            dict(beer_id=1),
+            dict(beer_id=4),
+            dict(contract_id=2, beer_id=1),
+            dict(contract_id=2, beer_id=3),
+        ],
         plan_item=[dict(item_no=n, due_date="2026-01-15", amount_usd=2625) for n in (1, 2)],
         payment=[dict(item_nos=[n], amount=2625) for n in (1, 2)],
         invoice_line=[
@@ -85,7 +90,8 @@ def test_namesakes_merge_and_any_payment_clears_an_instalment(spark, dataset):
         plan_item=[dict(contract_id=contract, item_no=n, due_date=day, amount_usd=100) for contract, n, day in due],
         payment=[dict(item_nos=[2], amount=1)],
     )
-    assert rows(jobs.payables_calendar(spark, data, today=TODAY, days=4)) == [("Somewhere", "Да", 9000, 9000, 0, 0, 9000)]
+    calendar = jobs.payables_calendar(spark, data, today=TODAY, days=4)
+    assert rows(calendar) == [("Somewhere", "Да", 9000, 9000, 0, 0, 9000)]
 
 
 def test_product_supply_profile(spark, company):

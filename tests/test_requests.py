@@ -55,7 +55,8 @@ def test_a_job_leaves_the_tables_as_the_clerk_does_however_often_it_runs(spark,
     for table in RECORD_TABLES:
         assert bag(rows(tables.unique_rows(table))) == bag(row.values() for row in clerk.find(table)), table
     if name != "cancel_contracts":
-        assert bag(rows(refusals, "reason")) == bag((outcome,) for outcome in outcomes if outcome != "applied")
+        submissions = refusals.dropDuplicates(["call_id" if "call_id" in refusals.columns else "seq"])
+        assert bag(rows(submissions, "reason")) == bag((outcome,) for outcome in outcomes if outcome != "applied")
 
 
 @pytest.mark.parametrize("session, data", [("spark", "small_data"), ("small_blocks", "odd_data")])
@@ -72,7 +73,14 @@ def test_receipts_are_judged_and_priced_as_by_the_clerk(request, session, data):
 
 
 def test_a_receipt_stands_or_falls_as_a_whole(spark, dataset, out):
-    calls = [[(1, 50, 5)], [(1, 10, 4)], [(1, 60, 5)], [(2, 100, 5), (1, 51, 5)], [(2, 60, 5), (2, 60, 5)], [(2, 100, 5)]]
+    calls = [
+        [(1, 50, 5)],
+        [(1, 10, 4)],
+        [(1, 60, 5)],
+        [(2, 100, 5), (1, 51, 5)],
+        [(2, 60, 5), (2, 60, 5)],
+        [(2, 100, 5)],
+    ]
     header = dict(kind="receipt", contract_id=1, warehouse_id=1)
     data = dataset(
         warehouse=[{}],
@@ -156,7 +164,9 @@ def test_the_last_delivery_gets_the_rest_and_a_contract_is_planned_once(spark, d
     data = dataset(
         contract=[dict(kind="delivery", contract_date="2026-03-29")],
         contract_item=[dict(quantity=10.5)],
-        request_log=[dict(kind="schedule", contract_id=1, deliveries=count, interval_days=7) for count in (0, 11, 3, 3)],
+        request_log=[
+            dict(kind="schedule", contract_id=1, deliveries=count, interval_days=7) for count in (0, 11, 3, 3)
+        ],
     )
     assert ordered(jobs.schedule_deliveries(spark, data), "seq", "reason", "planned_date", "quantity") == [
         (1, "bad_count", None, None),

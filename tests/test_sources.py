@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,9 +8,10 @@ import pytest
 
 from hopledger import open_tables
 from hopledger.jobs import load_master_data, table_counts
+from hopledger.session import concurrently
 from hopledger.sources.incremental import IncrementalStore, StoredTable
 from hopledger.sources.releases import publishing, read_published, releases
-from hopledger.sources.scratch import CHECKPOINT_SETTING, shared_folder, stage
+from hopledger.sources.scratch import CHECKPOINT_SETTING, shared_folder, stage, temporary_tables
 from hopledger.sources.tables import SchemaMismatch
 from tests.support.datasets import ordered, rows
 
@@ -73,6 +75,16 @@ def test_staged_rows_live_in_the_configured_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_only_the_tables_staged_inside_the_block_are_removed(spark):
+    kept = stage(spark.range(3))
+    with temporary_tables(spark):
+        staged = [
+            urlparse(path).path for table in concurrently(spark, stage, [kept, kept]) for path in table.inputFiles()
+        ]
+    assert staged and not any(Path(path).exists() for path in staged)
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -73,7 +73,8 @@ def test_generated_purchases_are_complete_and_pass_every_check(spark, master_dat
     assert_valid(spark, tables)
     assert jobs.purchase_completion(spark, tables).where("NOT fully_received").isEmpty()
     assert jobs.stock_reconciliation(spark, tables).isEmpty()
-    paid = tables["payment"].withColumn("item_no", F.get("item_nos", 0)).join(tables["plan_item"], ["contract_id", "item_no"])
+    paid = tables["payment"].withColumn("item_no", F.get("item_nos", 0))
+    paid = paid.join(tables["plan_item"], ["contract_id", "item_no"])
     assert paid.select("payment_id").distinct().count() == 18_000
     assert extremes(paid, F.datediff("due_date", "payment_date")) == (1, 3)
 
@@ -83,14 +84,16 @@ def test_generated_sales_are_complete_and_pass_every_check(spark, master_data, o
     assert extremes(lines, "start_date") == (date(2024, 1, 1), date(2025, 12, 31))
     offsets = dict(end_date=(30, 180), payment_date=(-7, -1), planned_date=(5, 20), transfer_date=(10, 30))
     assert {name: extremes(lines, F.datediff(name, "start_date")) for name in offsets} == offsets
-    assert extremes(lines, "quantity") == (50, 500) and extremes(lines.groupBy("contract_no").count(), "count") == (2, 3)
+    assert extremes(lines, "quantity") == (50, 500)
+    assert extremes(lines.groupBy("contract_no").count(), "count") == (2, 3)
     assert dict(rows(lines, "beer_id", "price_rub")) == {1: 300, 10: 300, 100: 120, 1000: 250, 10_000: 410}
 
     tables = open_tables(spark, [master_data, out])
     assert_valid(spark, tables)
     assert jobs.delivery_completion(spark, tables).where("completed AND NOT flags_changed").count() == 9000
     [(shipped,)] = rows(lines.where("warehouse_id = 3 AND beer_id = 1").agg(F.sum("quantity")))
-    assert dict(rows(read_published(spark, out, "warehouse_stock"), "warehouse_id", "quantity")) == {3: 10**8 - shipped, 70: 0}
+    stock = read_published(spark, out, "warehouse_stock")
+    assert dict(rows(stock, "warehouse_id", "quantity")) == {3: 10**8 - shipped, 70: 0}
 
 
 def test_a_seed_gives_the_same_rows_however_the_work_is_divided(spark, small_blocks, small_data):

@@ -26,7 +26,8 @@ def test_plan_items_are_completed_by_their_shipments(spark, dataset, out):
         transfer_line=[{}, {}, dict(item_no=2)],
     )
     jobs.delivery_completion(spark, data, out)
-    assert ordered(read_published(spark, out, "plan_item"), "item_no", "is_completed") == [(1, True), (2, False), (3, None)]
+    plan = read_published(spark, out, "plan_item")
+    assert ordered(plan, "item_no", "is_completed") == [(1, True), (2, False), (3, None)]
 
 
 def test_instalments_are_planned_once(spark, dataset, out):
