@@ -76,13 +76,6 @@ class Sites:
         """The id of the nearest site, the lowest among equals; null if all distances are."""
         return self.id_at(F.array_position(distances, F.array_min(distances)) - 1)
 
-    def preferences(self, latitudes: np.ndarray, longitudes: np.ndarray) -> np.ndarray:
-        """For each origin, the positions of all sites, nearest first, then by id."""
-        along = np.sin(np.radians(self.latitudes - latitudes[:, None]) / 2) ** 2
-        across = np.sin(np.radians(self.longitudes - longitudes[:, None]) / 2) ** 2
-        haversine = along + np.cos(np.radians(latitudes))[:, None] * np.cos(np.radians(self.latitudes)) * across
-        return np.argsort(haversine, axis=1, kind="stable")
-
 
 def place_in_turn(loads: DataFrame, sites: Sites) -> DataFrame:
     """Put each load, in turn, whole into the nearest site that still has room for it.
@@ -124,22 +117,31 @@ def _opening_rooms(loads: DataFrame, block_count: int, sites: Sites) -> list[np.
 
 def _place(loads: DataFrame, sites: Sites, openings: list[np.ndarray]) -> DataFrame:
     """Place every block from its opening rooms, or from the last known ones."""
-    known = np.array(openings)
+    known, ids, positions = np.array(openings), sites.ids.tolist(), (sites.latitudes, sites.longitudes)
 
     def place_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("turn")
-        rooms = known[min(block[BLOCK][0].as_py(), len(known) - 1)].tolist()
-        ids = sites.ids.tolist()
-        chosen, room_after = [], []
-        for part in block.to_batches(DISTANCE_CELLS_AT_ONCE // max(1, len(ids))):
-            ranked = sites.preferences(part["latitude"].to_numpy(), part["longitude"].to_numpy())
-            for amount, preference in zip(part["amount"].to_pylist(), ranked.tolist()):
-                site = next((site for site in preference if rooms[site] >= amount), None)
-                if site is not None:
-                    rooms[site] -= amount
-                chosen.append(None if site is None else ids[site])
-                room_after.append(None if site is None else rooms[site])
-        placed = block.select([BLOCK, "turn", "amount"]).append_column("site_id", pa.array(chosen, pa.int64()))
-        return placed.append_column("room_after", pa.array(room_after, pa.int64()))
+        rooms = known[min(block[BLOCK][0].as_py(), len(known) - 1)]
+        return _place_block(block.sort_by("turn"), ids, positions, rooms.tolist())
 
     return loads.groupBy(BLOCK).applyInArrow(place_block, PLACED_SCHEMA)
+
+
+def _place_block(block: pa.Table, ids: list[int], positions: tuple[np.ndarray, ...], rooms: list[int]) -> pa.Table:
+    chosen, room_after = [], []
+    for part in block.to_batches(DISTANCE_CELLS_AT_ONCE // max(1, len(ids))):
+        for amount, preference in zip(part["amount"].to_pylist(), _nearest_first(part, *positions).tolist()):
+            site = next((site for site in preference if rooms[site] >= amount), None)
+            if site is not None:
+                rooms[site] -= amount
+            chosen.append(None if site is None else ids[site])
+            room_after.append(None if site is None else rooms[site])
+    placed = block.select([BLOCK, "turn", "amount"]).append_column("site_id", pa.array(chosen, pa.int64()))
+    return placed.append_column("room_after", pa.array(room_after, pa.int64()))
+
+
+def _nearest_first(origins: pa.RecordBatch, latitudes: np.ndarray, longitudes: np.ndarray) -> np.ndarray:
+    """For each origin, the indices of all sites by great-circle distance, the lowest first among equals."""
+    north, east = (origins[axis].to_numpy()[:, None] for axis in ("latitude", "longitude"))
+    along, across = np.sin(np.radians(latitudes - north) / 2) ** 2, np.sin(np.radians(longitudes - east) / 2) ** 2
+    haversine = along + np.cos(np.radians(north)) * np.cos(np.radians(latitudes)) * across
+    return np.argsort(haversine, axis=1, kind="stable")

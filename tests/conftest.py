@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from itertools import count
 from pathlib import Path
 
@@ -16,9 +17,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    # Started from elsewhere, the workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
