@@ -1,7 +1,8 @@
 """Foreign-key checks that shuffle keys, not rows.
 
 The distinct keys in use are compared with the parents first. The few that are missing are stored and
-joined back, so a large table passes any number of checks without being shuffled.
+joined back, so a large table passes any number of checks without being shuffled. A small parent is
+simply joined.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.functions.logic import any_of
-from hopledger.operators.joins import mark_present, stack
+from hopledger.operators.joins import attach, mark_present, stack
 from hopledger.sources.scratch import stage
+from hopledger.sources.sizes import is_small
 
 KEY_PARTS = ["major", "minor"]
 PARENT_KEY = ["parent", *KEY_PARTS]
@@ -26,42 +27,57 @@ class ForeignKey:
     parent: str
 
 
-def _parent_code(parent: str) -> Column:
-    """A number that stands for a parent's name, since numbers are much cheaper to group by."""
-    return F.xxhash64(F.lit(parent))
+def _parent_code(parent: str) -> str:
+    """SQL for a number that stands for a parent's name, since numbers are much cheaper to group by."""
+    return f"xxhash64('{parent}')"
 
 
-def _parent_key(parent: str, names: Sequence[str]) -> list[Column]:
-    minor = F.col(names[1]) if len(names) > 1 else F.lit(0)
-    return [
-        _parent_code(parent).alias("parent"),
-        F.col(names[0]).cast("long").alias("major"),
-        minor.cast("long").alias("minor"),
-    ]
+def _parent_key(parent: str, names: Sequence[str]) -> list[str]:
+    major, minor, *_ = *[f"`{name}`" for name in names], "0"
+    return [f"{_parent_code(parent)} AS parent", f"BIGINT({major}) AS major", f"BIGINT({minor}) AS minor"]
 
 
 def key_uses(rows: DataFrame, foreign_keys: Sequence[ForeignKey], *kept: Column) -> DataFrame:
     """One row per row and non-null foreign key, named by its last column, in one layout for all tables."""
     uses = [
-        F.struct(F.lit(key.columns[-1]).alias("column_name"), *_parent_key(key.parent, key.columns))
+        f"struct('{key.columns[-1]}' AS column_name, {', '.join(_parent_key(key.parent, key.columns))})"
         for key in foreign_keys
     ]
-    return rows.select(*kept, F.inline(F.array(*uses))).dropna(subset=KEY_PARTS)
+    return rows.select(*kept, F.expr(f"inline(array({', '.join(uses)}))")).dropna(subset=KEY_PARTS)
+
+
+def _known_keys(parents: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(keys.selectExpr(*_parent_key(name, keys.columns)) for name, keys in parents.items())
 
 
-def missing_keys(uses: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The keys in use that their parent lacks. Each parent frame holds just its key columns."""
-    known = stack(keys.select(*_parent_key(name, keys.columns)) for name, keys in parents.items())
+def _missing_keys(uses: DataFrame, known: DataFrame) -> DataFrame:
     return stage(uses.select(*PARENT_KEY).distinct().join(known, PARENT_KEY, "left_anti"))
 
 
+def dangling_uses(uses: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The `key_uses` whose parent lacks the key. Each parent frame holds just its key columns."""
+    known = _known_keys(parents)
+    if is_small(known):
+        return uses.join(known, PARENT_KEY, "left_anti")
+    return attach(uses, _missing_keys(uses, known), PARENT_KEY, "left_semi")
+
+
 def flag_orphans(rows: DataFrame, foreign_keys: Sequence[ForeignKey], parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add `is_orphan`: whether any non-null foreign key of the row matches no parent."""
-    if not foreign_keys:
-        return rows.withColumn("is_orphan", F.lit(False))
-    missing = missing_keys(key_uses(rows, foreign_keys), {key.parent: parents[key.parent] for key in foreign_keys})
-    flags = [f"_lacks_parent_{position}" for position in range(len(foreign_keys))]
-    for key, flag in zip(foreign_keys, flags):
-        parts = [F.col(part).alias(name) for part, name in zip(KEY_PARTS, key.columns)]
-        rows = mark_present(rows, missing.where(F.col("parent") == _parent_code(key.parent)).select(*parts), flag)
-    return rows.withColumn("is_orphan", any_of(F.col(flag) for flag in flags)).drop(*flags)
+    large = {key.parent: parents[key.parent] for key in foreign_keys if not is_small(parents[key.parent])}
+    if large:
+        missing = _missing_keys(
+            key_uses(rows, [key for key in foreign_keys if key.parent in large]), _known_keys(large)
+        )
+
+    flagged, faults = rows, ["false"]
+    for position, key in enumerate(foreign_keys):
+        flag = f"_listed_{position}"
+        if key.parent in large:
+            parts = missing.where(f"parent = {_parent_code(key.parent)}").select(KEY_PARTS[: len(key.columns)])
+            faults.append(flag)
+        else:
+            parts = parents[key.parent]
+            faults.append(" AND ".join([f"NOT {flag}", *[f"`{name}` IS NOT NULL" for name in key.columns]]))
+        flagged = mark_present(flagged, parts.toDF(*key.columns), flag)
+    return flagged.select(*rows.columns, F.expr(" OR ".join(faults)).alias("is_orphan"))

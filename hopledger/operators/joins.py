@@ -16,15 +16,15 @@ def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    keyed = lookup.dropna(subset=keys).withColumnsRenamed(renamed)
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    keyed = lookup.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)).withColumnsRenamed(renamed)
     return rows.join(keyed, matches, how).drop(*renamed.values())
 
 
 def mark_present(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a flag that says whether the row occurs in `keys`, which holds each key once and nothing else."""
-    marked = attach(rows, keys.withColumn(flag, F.lit(True)), keys.columns)
-    return marked.withColumn(flag, F.col(flag).isNotNull())
+    marked = attach(rows, keys.selectExpr("*", f"true AS `{flag}`"), keys.columns)
+    return marked.withColumn(flag, F.isnotnull(flag))
 
 
 def resolve_natural_key(rows: DataFrame, table: DataFrame, key: str, id_column: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from hopledger.session import block_rows, shuffle_partitions
-from hopledger.sources import files
+from hopledger.sources.sizes import is_small
 
 BLOCK = "_block"
 
@@ -21,10 +21,6 @@ PROBES_PER_BLOCK = 16
 BLOCKS_PER_PARTITION = 4
 LOWEST_BLOCK_LIMIT = 4096
 
-# Rows that come from a few files with less than this many bytes per row of a block are not worth probing.
-SMALL_BYTES_PER_ROW = 16
-SMALL_FILE_COUNT = 32
-
 
 @dataclass(frozen=True)
 class Ordering:
@@ -46,7 +42,7 @@ class Ordering:
         cheaper frame whose columns have the same types and are spread alike.
         """
         points = rows.select(*keys, *by)
-        return cls(tuple(keys), tuple(by), points.schema, () if _is_small(points) else _cut_points(points, keys))
+        return cls(tuple(keys), tuple(by), points.schema, () if is_small(points) else _cut_points(points, keys))
 
     @classmethod
     def uncut(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> "Ordering":
@@ -77,13 +73,6 @@ class Ordering:
         return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in self.keys)}) IN ({hashes})")
 
 
-def _is_small(rows: DataFrame) -> bool:
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(paths) <= SMALL_FILE_COUNT:
-        return False
-    return sum(files.size(spark, path) for path in paths) < SMALL_BYTES_PER_ROW * block_rows(spark)
-
-
 def _cut_points(points: DataFrame, keys: Sequence[str]) -> tuple[Row, ...]:
     """Evenly spaced points. Their number is limited by the session's settings, not by the data."""
     spark = points.sparkSession

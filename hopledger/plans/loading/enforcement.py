@@ -7,38 +7,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from hopledger.functions.logic import any_null, any_of, first_that_applies
 from hopledger.operators.integrity import ForeignKey, flag_orphans
 from hopledger.operators.joins import attach
 from hopledger.plans.loading.normal_form import NormalTable
 
 
+def marked(rows: DataFrame, fault: Column) -> DataFrame:
+    """Set the rows' `fault`, unless they already have one."""
+    return rows.withColumn("fault", F.coalesce("fault", fault) if "fault" in rows.columns else fault)
+
+
 def own_fault(table: NormalTable, today: date) -> Column:
     """The first constraint that a row breaks by itself, or null."""
-    fields = table.fields.items()
-    decimals = [(name, field.data_type) for name, field in fields if isinstance(field.data_type, DecimalType)]
-    return first_that_applies(
-        not_null=any_null(*[name for name, field in fields if field.required and not field.parent]),
-        too_long=any_of(F.length(name) > field.max_length for name, field in fields if field.max_length),
-        overflow=any_of(F.isnotnull(name) & F.col(name).try_cast(wanted).isNull() for name, wanted in decimals),
-        check=any_of(~F.expr(f"{name} {field.check.format(year=today.year)}") for name, field in fields if field.check),
-        enum=any_of(~F.col(name).isin(*field.allowed) for name, field in fields if field.allowed),
-        foreign_key=any_null(*[name for name, field in fields if field.required and field.parent]),
-    )
+    broken = {fault: [] for fault in ("not_null", "too_long", "overflow", "check", "enum", "foreign_key")}
+    for name, field in table.fields.items():
+        if field.required:
+            broken["foreign_key" if field.parent else "not_null"].append(f"{name} IS NULL")
+        if field.max_length:
+            broken["too_long"].append(f"length({name}) > {field.max_length}")
+        if isinstance(field.data_type, DecimalType):
+            broken["overflow"].append(f"abs({name}) >= {10 ** (field.data_type.precision - field.data_type.scale)}")
+        if field.check:
+            broken["check"].append(f"NOT ({name} {field.check.format(year=today.year)})")
+        if field.allowed:
+            broken["enum"].append(f"{name} NOT IN {field.allowed}")
+    cases = [f"WHEN {' OR '.join(conditions)} THEN '{fault}'" for fault, conditions in broken.items() if conditions]
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def with_fault(rows: DataFrame, table: NormalTable, loaded: Mapping[str, DataFrame], today: date) -> DataFrame:
-    """Set `fault` to the first constraint that a row breaks, given its `loaded` parents; an earlier fault stands.
+    """Mark each row with the first constraint that it breaks, given its `loaded` parents.
 
     A unique value stays with the lowest id among the rows that are otherwise sound.
     """
     foreign_keys = [ForeignKey((column,), parent) for column, parent in table.parents.items()]
     flagged = flag_orphans(rows, foreign_keys, {name: loaded[name].select("id") for name in table.parents.values()})
-    earlier = ["fault"] if "fault" in rows.columns else []
-    fault = F.coalesce(*earlier, own_fault(table, today), F.when(F.col("is_orphan"), "foreign_key"))
-    judged = flagged.withColumn("fault", fault).drop("is_orphan")
+    fault = F.coalesce(own_fault(table, today), F.when(F.col("is_orphan"), "foreign_key"))
+    judged = marked(flagged, fault).drop("is_orphan")
     for name in (name for name, field in table.fields.items() if field.unique):
         holders = judged.where(F.isnull("fault")).groupBy(name).agg(F.min("id").alias("holder_id"))
-        fault = F.coalesce("fault", F.when(F.col("holder_id") < F.col("id"), "unique"))
-        judged = attach(judged, holders, name).withColumn("fault", fault).drop("holder_id")
+        taken = F.when(F.col("holder_id") < F.col("id"), "unique")
+        judged = marked(attach(judged, holders, name), taken).drop("holder_id")
     return judged

@@ -72,4 +72,4 @@ def load_master_data(
     with tables.publishing(output_dir) as release:
         parts = (_load_partners_and_beers, _load_staff, _load_warehouses)
         concurrently(spark, lambda load_part: load_part(release, tables, today), parts)
-    return load_summary(release, MASTER_TABLES)
+    return load_summary(release)

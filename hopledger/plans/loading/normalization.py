@@ -1,179 +1,49 @@
-"""Unfolding the eleven source tables into the normalised model."""
+"""Building the normalised model from the source tables."""
 
-from collections.abc import Sequence
 from datetime import date
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopledger.business import POSITION_NAMES, POSITIONS, TODAY
-from hopledger.functions.logic import any_of, holds
-from hopledger.functions.money import money, or_zero
+from hopledger.business import TODAY
 from hopledger.operators.changes import conform
-from hopledger.operators.joins import attach, stack
-from hopledger.operators.running import number_rows
-from hopledger.plans.loading.enforcement import own_fault, with_fault
+from hopledger.plans.loading.enforcement import with_fault
 from hopledger.plans.loading.normal_form import NORMAL_FORM
 from hopledger.plans.loading.quarantine import QUARANTINE, load_summary
-from hopledger.plans.measures import PLAN_ITEM
-from hopledger.session import concurrently
+from hopledger.plans.loading.unfolding import Unfolding
+from hopledger.session import in_dependency_order
 from hopledger.sources.schema import RECORD_TABLES
-from hopledger.sources.scratch import stage
-from hopledger.sources.tables import Source, Tables, open_tables
+from hopledger.sources.scratch import temporary_tables
+from hopledger.sources.tables import Source, open_tables
 
-ADDRESS = ["city", "street", "latitude", "longitude"]
-RECEIPT_HEADER = ("contract_id", "warehouse_id", "invoice_date")
-SHIPMENT_HEADER = ("contract_id", "item_no", "warehouse_id", "sales_manager_id", "transfer_date")
 TABLES_WITH_REPEATS = ("invoice_item", "transfer_document_item")
 
 
-def _renamed(rows: DataFrame, **old_names: str) -> DataFrame:
-    return rows.withColumnsRenamed({old: new for new, old in old_names.items()})
-
-
-def _sides(rows: DataFrame, buying: str, selling: str) -> tuple[DataFrame, DataFrame]:
-    """A shared table's buying and selling rows. A row of neither kind goes with the first, marked as faulty."""
-    kind = F.col("kind")
-    unknown = F.when(kind != buying, "enum")
-    return rows.where(kind != selling).withColumn("fault", unknown), rows.where(kind == selling)
-
-
-def _headers(lines: DataFrame, id_column: str, header: Sequence[str]) -> DataFrame:
-    """The header that a document's lines repeat, as its line with the lowest beer states it."""
-    disputed = any_of(F.min(name) != F.max(name) for name in header).alias("is_disputed")
-    return lines.groupBy(id_column).agg(*[F.min_by(name, "beer_id").alias(name) for name in header], disputed)
-
-
-def _under_headers(lines: DataFrame, headers: DataFrame, id_column: str, header: Sequence[str]) -> DataFrame:
-    """The lines, marked as faulty where they contradict their document's header. Few documents are disputed."""
-    disputed = stage(headers.where("is_disputed").select(id_column, F.struct(*header).alias("stated")))
-    fault = F.when(F.col("stated") != F.struct(*header), "header")
-    return attach(lines, disputed, id_column).withColumn("fault", fault).drop("stated")
-
-
-def _with_totals(invoices: DataFrame, lines: DataFrame, beers: DataFrame, today: date) -> DataFrame:
-    """The invoice headers with the totals of those lines that will be loaded along with them."""
-    sound = lines.where(F.coalesce("fault", own_fault(NORMAL_FORM["invoice_item"], today)).isNull())
-    kept = attach(sound, beers.select(F.col("id").alias("beer_id")), "beer_id", "left_semi").distinct()
-    totals = {f"total_{currency}": F.col("quantity") * F.col(f"price_{currency}") for currency in ("usd", "rub")}
-    sums = kept.groupBy(F.col("invoice_id").alias("id")).agg(*[F.sum(totals[name]).alias(name) for name in totals])
-    return stage(invoices.join(sums, "id", "left").withColumns({name: money(or_zero(name)) for name in totals}))
-
-
-def _derived_tables(tables: Tables) -> dict[str, DataFrame]:
-    """The rows that the source tables hold only implicitly or without an id, stored with their keys."""
-
-    def keyed(rows: DataFrame, *by: str) -> DataFrame:
-        return number_rows(rows, by, "id")
-
-    def lookup(rows: DataFrame, column: str) -> DataFrame:
-        return keyed(rows.select(F.col(column).alias("name")).dropna().distinct(), "name")
-
-    instalments, deliveries = _sides(tables["plan_item"], "instalment", "delivery")
-    places = stack(tables[name].select(ADDRESS) for name in ("partner", "warehouse")).dropna(how="all").distinct()
-    plans = deliveries.groupBy("contract_id").agg(F.bool_and(holds("is_completed")).alias("is_completed"))
-    builders = {
-        "country": lambda: lookup(tables.breweries("country"), "country"),
-        "beer_style": lambda: lookup(tables["beer"], "style"),
-        "address": lambda: keyed(places, *ADDRESS),
-        "payment_plan_item": lambda: keyed(instalments, *PLAN_ITEM),
-        "delivery_plan": lambda: keyed(plans, "contract_id"),
-        "delivery_plan_item": lambda: keyed(deliveries, *PLAN_ITEM),
-        "invoice": lambda: _headers(tables["invoice_line"], "invoice_id", RECEIPT_HEADER),
-        "transfer_document": lambda: _headers(tables["transfer_line"], "document_id", SHIPMENT_HEADER),
-    }
-    return dict(zip(builders, concurrently(tables.spark, lambda build: stage(build()), builders.values())))
-
-
-def _master_rows(tables: Tables, derived: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    def with_address(rows: DataFrame) -> DataFrame:
-        addresses = derived["address"].select(F.struct(*ADDRESS).alias("place"), F.col("id").alias("address_id"))
-        return attach(rows.withColumn("place", F.struct(*ADDRESS)), addresses, "place").drop("place")
-
-    def with_lookup(rows: DataFrame, table: str, column: str) -> DataFrame:
-        return attach(rows, derived[table].select("name", "id").toDF(column, f"{column}_id"), column)
-
-    positions = F.lit([list(position) for position in POSITION_NAMES.items()])
-    listed = tables.spark.range(1).select(F.posexplode(positions)).selectExpr("pos + 1", "col[0]", "col[1]")
-    position_id = F.array_position(F.lit(list(POSITIONS)), F.col("position_code"))
-    breweries, venues = _sides(with_address(tables["partner"]), "brewery", "venue")
-    return {
-        "position_dir": listed.toDF("id", "code", "name"),
-        "employee": _renamed(tables["employee"], id="employee_id").withColumn("position_id", position_id),
-        "warehouse": _renamed(with_address(tables["warehouse"]), id="warehouse_id"),
-        "brewery": _renamed(with_lookup(breweries, "country", "country"), id="partner_id", name="partner_name"),
-        "venue": _renamed(venues, id="partner_id", name="partner_name", type="venue_type"),
-        "beer": _renamed(with_lookup(tables["beer"], "beer_style", "style"), id="beer_id", name="beer_name"),
-        "warehouse_stock": tables["warehouse_stock"],
-    }
-
-
-def _document_rows(tables: Tables, derived: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    def with_item_id(rows: DataFrame, table: str, name: str) -> DataFrame:
-        return attach(rows, derived[table].select(*PLAN_ITEM, F.col("id").alias(name)), PLAN_ITEM)
-
-    def contract_items(how: str) -> DataFrame:
-        return attach(tables["contract_item"], tables.delivery_contracts(), "contract_id", how)
-
-    purchases, sales = _sides(_renamed(tables["contract"], id="contract_id"), "purchase", "delivery")
-    outgoing, incoming = _sides(tables["payment"], "outgoing", "incoming")
-    outgoing = outgoing.withColumn("item_no", F.when(F.array_size("item_nos") == 1, F.get("item_nos", 0)))
-    covered = incoming.select("payment_id", "contract_id", F.explode(F.array_distinct("item_nos")).alias("item_no"))
-    plan_ids = derived["delivery_plan"].select("contract_id", F.col("id").alias("plan_id"))
-    receipts, shipments = derived["invoice"], derived["transfer_document"]
-    return {
-        "purchase_contract": _renamed(purchases, brewery_id="partner_id"),
-        "purchase_contract_item": _renamed(contract_items("left_anti"), price_usd="price"),
-        "outgoing_payment": _renamed(
-            with_item_id(outgoing, "payment_plan_item", "payment_plan_item_id"), id="payment_id", amount_usd="amount"
-        ),
-        "invoice": _renamed(receipts, id="invoice_id"),
-        "invoice_item": _under_headers(tables["invoice_line"], receipts, "invoice_id", RECEIPT_HEADER),
-        "delivery_contract": _renamed(sales, venue_id="partner_id", start_date="contract_date"),
-        "delivery_contract_item": _renamed(contract_items("left_semi"), price_rub="price"),
-        "delivery_plan_item": _renamed(
-            stage(attach(derived["delivery_plan_item"], plan_ids, "contract_id")), planned_date="due_date"
-        ),
-        "incoming_payment": _renamed(incoming, id="payment_id"),
-        "incoming_payment_item": stage(with_item_id(covered, "delivery_plan_item", "plan_item_id")),
-        "transfer_document": _renamed(
-            stage(with_item_id(shipments, "delivery_plan_item", "plan_item_id")), id="document_id"
-        ),
-        "transfer_document_item": _under_headers(tables["transfer_line"], shipments, "document_id", SHIPMENT_HEADER),
-    }
-
-
 def build_normalized_schema(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, today: date = TODAY
 ) -> DataFrame:
     """Publish the data set as 24 normalised tables that meet every constraint, and count rows per outcome.
 
-    Lookups, addresses, plans and plan items get new consecutive keys. Records that already have an id keep
-    it, so that they can be traced. Parents are loaded before their children, and a row that breaks a
-    constraint or has lost a parent goes to `quarantined_NAME`, together with its source columns.
+    Lookups, addresses, plans and plan items get new keys. Records that already have an id keep it, so that
+    they can be traced. Parents are loaded before their children, and a row that breaks a constraint or has
+    lost a parent goes to `quarantined_NAME`, together with its source columns.
     """
     tables = open_tables(spark, source).verified(*RECORD_TABLES)
-    derived = _derived_tables(tables)
-    candidates = derived | _master_rows(tables, derived) | _document_rows(tables, derived)
-    loaded, refused = {}, {}
-    with tables.publishing(output_dir) as release:
+    needs = {name: list(table.parents.values()) for name, table in NORMAL_FORM.items()}
+    needs["invoice"].append("beer")
+    loaded: dict[str, DataFrame] = {}
+    unfolding = Unfolding(tables, loaded, today)
+    with temporary_tables(spark), tables.publishing(output_dir) as release:
 
         def load(name: str) -> None:
-            rows = candidates[name]
-            if name == "invoice":
-                rows = _with_totals(rows, candidates["invoice_item"], loaded["beer"], today)
-            judged = with_fault(rows, NORMAL_FORM[name], loaded, today)
+            judged = with_fault(getattr(unfolding, name)(), NORMAL_FORM[name], loaded, today)
             if name in TABLES_WITH_REPEATS:
                 judged = judged.distinct()
-            loaded[name] = release.write(name, conform(judged.where(F.isnull("fault")), NORMAL_FORM[name].schema))
-            refused[QUARANTINE + name] = judged.where(F.isnotnull("fault")).withColumnRenamed("fault", "outcome")
-
-        order = TopologicalSorter({name: table.parents.values() for name, table in NORMAL_FORM.items()})
-        order.add("invoice", "beer")
-        order.prepare()
-        while ready := order.get_ready():
-            concurrently(spark, load, ready)
-            order.done(*ready)
-        release.write_all(refused)
-    return load_summary(release, NORMAL_FORM)
+            parts = {
+                name: conform(judged.where(F.isnull("fault")), NORMAL_FORM[name].schema),
+                QUARANTINE + name: judged.where(F.isnotnull("fault")).withColumnRenamed("fault", "outcome"),
+            }
+            loaded[name] = release.write_all(parts)[name]
+
+        in_dependency_order(spark, load, needs)
+    return load_summary(release)

@@ -1,12 +1,9 @@
 """Splitting judged rows into those that are loaded and those that are set aside."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.functions.logic import first_that_applies
-from hopledger.operators.joins import stack
 from hopledger.sources.releases import Release
 from hopledger.sources.schema import TABLES
 
@@ -30,11 +27,10 @@ def load(release: Release, name: str, rows: DataFrame, **failures: Column) -> Da
     return release.write_all(parts)[name]
 
 
-def load_summary(release: Release, names: Iterable[str]) -> DataFrame:
+def load_summary(release: Release) -> DataFrame:
     """The number of rows written per table and outcome."""
-    outcomes = []
-    for name in names:
-        table_name = F.lit(name).alias("table_name")
-        outcomes.append(release.read(name).select(table_name, F.lit(LOADED).alias("outcome")))
-        outcomes.append(release.read(QUARANTINE + name).select(table_name, "outcome"))
-    return stack(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
+    return release.row_counts("outcome").select(
+        F.regexp_replace("table_name", f"^{QUARANTINE}", "").alias("table_name"),
+        F.coalesce("outcome", F.lit(LOADED)).alias("outcome"),
+        "row_count",
+    )

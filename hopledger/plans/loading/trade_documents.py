@@ -85,7 +85,7 @@ def load_purchase_documents(spark: SparkSession, source: Source, output_dir: str
             loader.load("invoice_line", tables["invoice_line"], breaks_value_rule("invoice_line"))
 
         concurrently(spark, lambda part: part(), (load_instalments_and_payments, load_items, load_receipts))
-    return load_summary(release, PURCHASE_TABLES)
+    return load_summary(release)
 
 
 def load_sales_documents(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -115,4 +115,4 @@ def load_sales_documents(spark: SparkSession, source: Source, output_dir: str |
             loader.load("transfer_line", lines, breaks_value_rule("transfer_line"), more_keys=[served_item])
 
         concurrently(spark, lambda part: part(), (load_shipments, load_items, load_payments))
-    return load_summary(release, SALES_TABLES)
+    return load_summary(release)

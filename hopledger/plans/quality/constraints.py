@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.business import POSITIONS, TODAY
-from hopledger.operators.integrity import PARENT_KEY, ForeignKey, key_uses, missing_keys
-from hopledger.operators.joins import attach, stack
+from hopledger.operators.integrity import ForeignKey, dangling_uses, key_uses
+from hopledger.operators.joins import stack
 from hopledger.plans.measures import PLAN_ITEM
 from hopledger.plans.quality.rules import ENUMS, MAX_LENGTHS, REQUIRED_WHERE, value_rules
 from hopledger.sources.schema import PARENT_OF_COLUMN, RECORD_TABLES, TABLES, parents_of
@@ -25,7 +25,7 @@ UNIQUE_KEYS = {
 
 
 def _as_text(names: Sequence[str]) -> Column:
-    return F.concat_ws("/", *[F.col(name).cast("string") for name in names])
+    return F.expr(f"concat_ws('/', {', '.join(names)})")
 
 
 def _identity(table: str) -> list[Column]:
@@ -35,7 +35,8 @@ def _identity(table: str) -> list[Column]:
 def _findings(tables: Tables, table: str, broken: Mapping[str, str]) -> DataFrame:
     """One finding per row and column whose SQL condition is true. The conditions reach the scan as a filter."""
     faulty = tables[table].where(" OR ".join(f"({condition})" for condition in broken.values()))
-    names = F.array_compact(F.array(*[F.when(F.expr(condition), column) for column, condition in broken.items()]))
+    verdicts = ", ".join(f"IF({condition}, '{column}', NULL)" for column, condition in broken.items())
+    names = F.expr(f"array_compact(array({verdicts}))")
     findings = faulty.select(*_identity(table), F.explode(names).alias("column_name")).select(*FINDING)
     return findings.distinct() if TABLES[table].repeats else findings
 
@@ -124,6 +125,6 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
             key_uses(listed_items, [ForeignKey(("contract_id", "item_nos"), "plan_item")], *_identity("payment")),
         ]
     )
-    dangling = attach(uses, missing_keys(uses, parent_keys(tables)), PARENT_KEY, "left_semi")
+    dangling = dangling_uses(uses, parent_keys(tables))
     unknown_positions = _findings(tables, "employee", {"position_code": f"position_code NOT IN {POSITIONS}"})
     return stack([dangling.select(*FINDING).distinct(), unknown_positions])

@@ -1,9 +1,10 @@
 """Session settings, and helpers for running work on a session."""
 
 import sys
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed
 from contextvars import copy_context
+from graphlib import TopologicalSorter
 from typing import TypeVar
 
 from pyspark import SparkConf, cloudpickle, inheritable_thread_target
@@ -47,13 +48,32 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[Item], Result], item: Item) -> Future:
+    """Run an action in the pool under the caller's context variables and Spark job group."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions together, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [_submit(pool, spark, action, item) for item in items]
         return [future.result() for future in futures]
 
 
+def in_dependency_order(
+    spark: SparkSession, action: Callable[[Item], None], needs: Mapping[Item, Iterable[Item]]
+) -> None:
+    """Run an action for every item, each as soon as it has finished for the items that it `needs`."""
+    order, started = TopologicalSorter(needs), {}
+    order.prepare()
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        while order.is_active():
+            started |= {_submit(pool, spark, action, item): item for item in order.get_ready()}
+            finished = next(as_completed(started))
+            finished.result()
+            order.done(started.pop(finished))
+
+
 def send_with_tasks(module_name: str) -> None:
     """Serialise a module's functions into the tasks that use them, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

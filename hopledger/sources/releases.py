@@ -13,9 +13,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from hopledger.operators.joins import stack
 from hopledger.session import concurrently
 from hopledger.sources import files
 from hopledger.sources.scratch import fresh_folder
@@ -51,10 +50,13 @@ class Release:
         """One of the release's tables."""
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
-    def row_counts(self) -> DataFrame:
-        """The `row_count` of each `table_name` that has rows."""
-        rows = stack(self.read(name).select(F.lit(name).alias("table_name")) for name in self.schemas)
-        return rows.groupBy("table_name").agg(F.count("*").alias("row_count"))
+    def row_counts(self, *split_by: str) -> DataFrame:
+        """The `row_count` of each `table_name` that has rows, split by text columns, which are null where absent."""
+        reader = self.spark.read.schema(StructType([StructField(name, StringType()) for name in split_by]))
+        rows = reader.parquet(*map(self.path, self.schemas))
+        per_file = rows.groupBy("_metadata.file_path", *rows.columns).count()
+        table_name = F.regexp_extract("file_path", rf".*/{PREFIX}[0-9]+/([^/]+)[.]parquet/", 1).alias("table_name")
+        return per_file.groupBy(table_name, *rows.columns).agg(F.sum("count").alias("row_count"))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add a table to a release that is being published, and return it as stored."""

@@ -15,6 +15,8 @@ from hopledger.session import concurrently
 from hopledger.sources import files
 from hopledger.sources.releases import Release, current_releases, publishing
 from hopledger.sources.schema import TABLES
+from hopledger.sources.scratch import stage
+from hopledger.sources.sizes import is_small
 
 # The requests that a run has decided. Jobs publish it together with the tables they change.
 HANDLED_REQUESTS = "handled_request"
@@ -54,10 +56,13 @@ class Tables:
     def concerning(self, keys: DataFrame, *names: str) -> "Tables":
         """The data set with some tables cut down to the rows that match `keys` in all of its columns.
 
-        A few stored keys are broadcast, so the large tables are then scanned but never shuffled.
+        A few keys are broadcast, so large tables are then scanned but never shuffled. Small ones stay whole.
         """
-        wanted = keys.distinct()
-        return self.replacing(**{name: attach(self[name], wanted, keys.columns, "left_semi") for name in names})
+        large = [name for name in names if not is_small(self[name])]
+        if not large:
+            return self
+        wanted = stage(keys.distinct())
+        return self.replacing(**{name: attach(self[name], wanted, keys.columns, "left_semi") for name in large})
 
     def updated_from(self, folder: str) -> "Tables":
         """The data set after the tables that a folder holds itself, and after its current releases."""

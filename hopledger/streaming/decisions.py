@@ -57,8 +57,7 @@ def receipt_guard(requests: DataFrame, tables: Tables, folder: str) -> StreamJob
 
     def step(batch: DataFrame) -> dict[StoredTable, DataFrame]:
         received = append_rows(tables["invoice_line"], store.read(ADMITTED_LINES))
-        invoiced = tables.concerning(batch.select("invoice_id"), "invoice_line")["invoice_line"]
-        contracts = stage(invoiced.select("contract_id").distinct())
+        contracts = tables["invoice_line"].join(batch, "invoice_id", "left_semi").select("contract_id")
         relevant = tables.replacing(invoice_line=received).concerning(contracts, "invoice_line", "contract_item")
         decisions = stage(decide_lines(relevant, batch))
         return {LINE_DECISIONS: decisions, ADMITTED_LINES: accepted(decisions)}

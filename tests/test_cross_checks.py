@@ -8,7 +8,8 @@ from hopledger.jobs import JOBS, cross_check_sql
 from tests.support.datasets import bag, query, tuples
 
 WITH_SQL = [name for name, job in JOBS.items() if cross_check_sql(job)]
-WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL]
+READS_AN_EXPORT = ["import_normalized_schema"]
+WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL + READS_AN_EXPORT]
 SESSIONS = {"small_data": "spark", "odd_data": "small_blocks", "empty_data": "spark"}
 REPORTS = ["stock_cover", "product_profitability", "payables_calendar", "product_supply_profile", "customer_activity"]
 

@@ -1,7 +1,9 @@
 from collections import Counter
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from hopledger import jobs, open_tables
 from hopledger.operators.changes import append_rows
@@ -111,6 +113,13 @@ def test_a_normalised_export_folds_back_into_its_source_rows(spark, normalized,
         assert set() < set(rows(view(folded))) <= set(rows(view(original))), name
 
 
+def test_an_empty_export_gives_an_empty_data_set(spark, tmp_path, out):
+    for name, table in NORMAL_FORM.items():
+        pq.write_table(to_arrow_schema(table.schema).empty_table(), tmp_path / f"{name}.parquet")
+    assert jobs.import_normalized_schema(spark, tmp_path, out).isEmpty()
+    open_tables(spark, f"{out}/release-00000001").verified(*TABLES)
+
+
 def with_due_date(tables, documents):
     return documents.join(tables["plan_item"].select(*PLAN_ITEM, "due_date"), PLAN_ITEM).drop("item_no")
 
