@@ -7,12 +7,13 @@ from contextvars import copy_context
 from graphlib import TopologicalSorter
 from typing import TypeVar
 
-from pyspark import SparkConf, cloudpickle, inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BLOCK_ROWS_SETTING = "spark.hopledger.blockRows"
 DEFAULT_BLOCK_ROWS = 200_000
 CONCURRENT_ACTIONS = 8
@@ -32,10 +33,16 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same results on any other session."""
-    conf = SparkConf().setAppName("hopledger").setAll(list((RECOMMENDED_SETTINGS | (settings or {})).items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("hopledger").config(map=RECOMMENDED_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -45,7 +52,7 @@ def block_rows(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[Item], Result], item: Item) -> Future:

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopledger.session import is_local
 from hopledger.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if configured:
             return configured.rstrip("/")
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="hopledger-"))
         return context.getCheckpointDir()

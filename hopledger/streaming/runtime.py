@@ -1,5 +1,6 @@
 """Reading tables as streams, running a stream, and applying each micro-batch exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ STATE_SETTINGS = {
 # A micro-batch reads up to this much per core of the cluster.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
+_changing_settings = threading.Lock()
+
 
 def read_stream(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The Parquet files that match a path or glob, as a stream under a source table's schema."""
@@ -40,14 +43,15 @@ def stream_table(tables: Tables, name: str) -> DataFrame:
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+    with _changing_settings:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)

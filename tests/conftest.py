@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import chdir
 from itertools import count
 from pathlib import Path
@@ -6,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from hopledger import build_session
+from hopledger.jobs import JOBS
 from hopledger.session import BLOCK_ROWS_SETTING
 from tests.support.datasets import write_dataset
 from tests.support.odd_data import odd_tables
@@ -74,3 +76,31 @@ def dataset(tmp_path):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: "job_result" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_jobs(request):
+    """Small jobs mostly wait, so those behind `job_result` run side by side while the other tests go first."""
+
+    def run(job, session, folder):
+        return job(session, folder).toArrow()
+
+    with ThreadPoolExecutor(3) as pool:
+        futures = {}
+        for item in request.session.items:
+            if "job_result" in item.fixturenames:
+                name, data = item.callspec.params["name"], item.callspec.params["data"]
+                session = request.getfixturevalue("small_blocks" if data == "odd_data" else "spark")
+                futures[item] = pool.submit(run, JOBS[name], session, request.getfixturevalue(data))
+        yield futures
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def job_result(request, background_jobs):
+    """The result, as an Arrow table, of the job `name` on the data set `data`; both are parameters of the test."""
+    return background_jobs[request.node].result()

@@ -1,7 +1,5 @@
 """Every job against the SQL that states its result, on realistic, hostile and empty data."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from hopledger.jobs import JOBS, cross_check_sql
@@ -10,37 +8,22 @@ from tests.support.datasets import bag, query, tuples
 WITH_SQL = [name for name, job in JOBS.items() if cross_check_sql(job)]
 READS_AN_EXPORT = ["import_normalized_schema"]
 WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL + READS_AN_EXPORT]
-SESSIONS = {"small_data": "spark", "odd_data": "small_blocks", "empty_data": "spark"}
 REPORTS = ["stock_cover", "product_profitability", "payables_calendar", "product_supply_profile", "customer_activity"]
 
 
-@pytest.fixture(scope="module")
-def results(request):
-    """The results that the selected tests need. Jobs this small mostly wait, so several run at a time."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        futures = {}
-        for data, name in dict.fromkeys((case["data"], case["name"]) for case in cases):
-            arguments = request.getfixturevalue(SESSIONS[data]), request.getfixturevalue(data)
-            futures[data, name] = pool.submit(lambda job, *given: job(*given).toArrow(), JOBS[name], *arguments)
-        yield futures
-        pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("data", SESSIONS)
-def test_job_agrees_with_its_sql(request, results, data, name):
+@pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
+def test_job_agrees_with_its_sql(request, job_result, data, name):
     expected = query(request.getfixturevalue(data), cross_check_sql(JOBS[name]))
-    actual = results[data, name].result()
-    assert actual.column_names == expected.column_names
-    assert bag(tuples(actual)) == bag(tuples(expected))
+    assert job_result.column_names == expected.column_names
+    assert bag(tuples(job_result)) == bag(tuples(expected))
     if name in REPORTS:
-        assert tuples(actual) == tuples(expected)
+        assert tuples(job_result) == tuples(expected)
     assert len(expected) or data == "empty_data"
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 @pytest.mark.parametrize("data", ["empty_data"])
-def test_job_without_sql_copes_with_empty_tables(results, data, name):
+def test_job_without_sql_copes_with_empty_tables(job_result, data, name):
     constant_rows = {"generate_dimensions": 5, "build_normalized_schema": 1}
-    assert len(results[data, name].result()) == constant_rows.get(name, 0)
+    assert len(job_result) == constant_rows.get(name, 0)

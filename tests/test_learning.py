@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopledger import jobs, open_tables
+from hopledger.plans.learning.customers import PRIOR_BEERS
 from tests.support.datasets import bag, query, rows, tuples
 
 
@@ -34,7 +35,14 @@ def test_the_forecast_beats_repeating_the_last_month(spark, medium_data):
 
 
 def test_late_instalments_are_ranked_and_calibrated(spark, medium_data):
+    truth = """SELECT contract_id, item_no, NOT EXISTS (
+                   FROM payment p WHERE p.kind = 'outgoing' AND p.contract_id = i.contract_id
+                   AND list_contains(item_nos, item_no) AND payment_date <= due_date)
+               FROM plan_item i JOIN contract c USING (contract_id)
+               WHERE i.kind = 'instalment' AND c.kind = 'purchase' AND due_date BETWEEN '2026-04-01' AND '2026-09-30'
+            """
     scores = jobs.predict_late_instalments(spark, medium_data).toArrow().to_pandas()
+    assert bag(zip(scores.contract_id, scores.item_no, scores.was_late)) == bag(tuples(query(medium_data, truth)))
     assert len(scores) >= 1000 and area_under_roc(scores.late_probability, scores.was_late) >= 0.70
     assert scores.late_probability.mean() == pytest.approx(scores.was_late.mean(), abs=0.05)
 
@@ -90,6 +98,22 @@ def test_suggestions_are_new_to_the_venue_and_beat_best_sellers(request, spark,
     assert hits > 1.1 * plain_hits or data == "odd_data"
 
 
+def test_suggestions_are_the_best_of_all_beers_under_the_model(small_blocks, small_data):
+    exhaustive = f"""
+        WITH had AS (SELECT DISTINCT partner_id, beer_id, coalesce(style, '?') AS style
+                     FROM transfer_line JOIN contract USING (contract_id) JOIN beer USING (beer_id)
+                     WHERE kind = 'delivery' AND quantity > 0 AND transfer_date < '2026-04-01'),
+        beers AS (SELECT beer_id, style, count(*) / sum(count(*)) OVER (PARTITION BY style) AS of_style,
+                         count(*) / sum(count(*)) OVER () AS of_all FROM had GROUP BY 1, 2)
+        SELECT partner_id, (coalesce(in_style, 0) * of_style + {PRIOR_BEERS} * of_all) / (n + {PRIOR_BEERS}) AS score
+        FROM (SELECT partner_id, count(*) AS n FROM had GROUP BY 1) CROSS JOIN beers
+        LEFT JOIN (SELECT partner_id, style, count(*) AS in_style FROM had GROUP BY 1, 2) USING (partner_id, style)
+        ANTI JOIN had USING (partner_id, beer_id)
+        QUALIFY row_number() OVER (PARTITION BY partner_id ORDER BY score DESC) <= 10"""
+    suggested = sorted(rows(jobs.recommend_products(small_blocks, small_data), "venue_id", "score"))
+    np.testing.assert_allclose(suggested, sorted(tuples(query(small_data, exhaustive))), rtol=1e-12)
+
+
 @pytest.mark.parametrize(
     "job, table, day, cutoff, outcome",
     [

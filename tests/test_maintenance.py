@@ -8,9 +8,10 @@ from hopledger import jobs, open_tables
 from hopledger.plans.maintenance.daily_totals import DAILY_BEER_SALES
 from hopledger.plans.maintenance.layout import read_sales_between
 from hopledger.sources.incremental import IncrementalStore
-from hopledger.sources.releases import Release, releases
+from hopledger.sources.releases import releases
 from hopledger.sources.schema import RECORD_TABLES
 from tests.support.datasets import bag, read_table, rows, tuples
+from tests.support.stops import stop_at_release
 
 
 def test_clustered_sales_are_whole_sorted_and_pruned_by_month(spark, odd_data, out, capsys):
@@ -36,7 +37,7 @@ def test_the_extract_starts_where_it_is_told_to(spark, dataset):
     assert rows(jobs.write_recent_sales_extract(spark, data, period_start=date(2025, 6, 1)), "document_id") == [(2,)]
 
 
-def test_late_sales_are_merged_once_and_a_stopped_merge_changes_nothing(spark, dataset, out, monkeypatch):
+def test_late_sales_are_merged_once_and_a_stopped_merge_changes_nothing(spark, dataset, out):
     lines = [dict(quantity=1), dict(quantity=5, beer_id=2), dict(quantity=10, recorded_at="2026-09-01T00:00:00")]
     first = dataset(transfer_line=lines)
     grown = dataset(transfer_line=[*lines, dict(recorded_at="2026-09-02T00:00:00")])
@@ -49,14 +50,7 @@ def test_late_sales_are_merged_once_and_a_stopped_merge_changes_nothing(spark, d
         assert dict(rows(merged, "beer_id", "merge_action")) == {1: "updated", 2: "unchanged"}
     assert stored() == {1: 11, 2: 5} and len(releases(spark, out)) == 2
 
-    write_all = Release.write_all
-
-    def write_and_stop(release, tables):
-        write_all(release, tables)
-        raise InterruptedError
-
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Release, "write_all", write_and_stop)
+    with stop_at_release(out, 3), pytest.raises(InterruptedError):
         jobs.merge_late_sales(spark, grown, out)
     assert stored() == {1: 11, 2: 5}
     jobs.merge_late_sales(spark, grown, out)
@@ -74,3 +68,12 @@ def test_a_purge_takes_its_thresholds_and_writes_every_table(spark, dataset, out
     assert len(read_table(data, "beer")) == 3
     with pytest.raises(ValueError, match="beers"):
         jobs.purge_above_thresholds(spark, data, out, thresholds={"beers": 2})
+
+
+def test_a_consolidated_release_is_a_base_without_the_handled_requests(spark, dataset, tmp_path, out):
+    move = dict(kind="move", warehouse_id=1, beer_id=1)
+    data = dataset(request_log=[dict(move, quantity=5), *[dict(move, seq=2, call_id=2, quantity=-2)] * 2])
+    jobs.upsert_stock_receipts(spark, data, out)
+    jobs.consolidate_data_set(spark, [data, out], tmp_path / "next")
+    base = open_tables(spark, tmp_path / "next/release-00000001")
+    assert rows(base["warehouse_stock"]) == [(1, 1, 5)] and rows(base["request_log"], "seq") == [(2,)]

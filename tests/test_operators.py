@@ -8,7 +8,6 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from hopledger.operators import sites as site_operators
 from hopledger.operators.admission import grant_in_turn
 from hopledger.operators.changes import append_rows, update_rows
 from hopledger.operators.components import connected_components
@@ -18,7 +17,7 @@ from hopledger.operators.ordering import Ordering
 from hopledger.operators.pairs import frequent_pairs
 from hopledger.operators.running import latest, lowest, running, total
 from hopledger.operators.similarity import similar_sets
-from hopledger.operators.sites import Sites, place_in_turn
+from hopledger.operators.sites import MAX_SITES, Sites, place_in_turn
 from hopledger.session import BLOCK_ROWS_SETTING
 from tests.support.datasets import bag, ordered, rows
 
@@ -101,10 +100,9 @@ def test_loads_in_many_blocks_are_placed_as_by_a_loop(small_blocks):
     assert ordered(placed, "turn", "site_id", "room_after") == expected
 
 
-def test_too_many_sites_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(site_operators, "MAX_SITES", 3)
-    with pytest.raises(ValueError, match="up to 3 sites"):
-        Sites.collect(spark.range(4).toDF("site_id"))
+def test_too_many_sites_are_refused(spark):
+    with pytest.raises(ValueError, match=f"up to {MAX_SITES} sites"):
+        Sites.collect(spark.range(MAX_SITES + 1).toDF("site_id"))
 
 
 def test_components_follow_long_chains_and_large_stars(small_blocks):

@@ -4,12 +4,12 @@ import pytest
 
 from hopledger import open_tables
 from hopledger.business import REQUEST_KINDS
-from hopledger.plans.replay import job
 from hopledger.plans.replay.job import replay_request_log
 from hopledger.sources.releases import releases
 from hopledger.sources.schema import RECORD_TABLES
 from tests.support.clerk import Clerk
 from tests.support.datasets import bag, ordered, rows
+from tests.support.stops import stop_at_release
 
 
 def assert_same_as_clerk(spark, data, out, journal):
@@ -22,16 +22,8 @@ def assert_same_as_clerk(spark, data, out, journal):
     assert dict(advice) == clerk.placements
 
 
-def test_a_stopped_replay_resumes_to_the_same_end(spark, odd_data, out, monkeypatch):
-    publish = job.publish_changes
-
-    def stop_before_second_release(*arguments, **options):
-        if releases(spark, out):
-            raise InterruptedError
-        return publish(*arguments, **options)
-
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(job, "publish_changes", stop_before_second_release)
+def test_a_stopped_replay_resumes_to_the_same_end(spark, odd_data, out):
+    with stop_at_release(out, 1, after_commit=True), pytest.raises(InterruptedError):
         replay_request_log(spark, odd_data, out, batches=2)
     assert len(releases(spark, out)) == 1
 

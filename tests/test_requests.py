@@ -12,6 +12,7 @@ from hopledger.sources.releases import read_published
 from hopledger.sources.schema import RECORD_TABLES
 from tests.support.clerk import Clerk
 from tests.support.datasets import bag, dec, ordered, rows
+from tests.support.stops import stop_at_release
 
 KINDS = {
     "receive_goods": ["receipt"],
@@ -176,3 +177,18 @@ def test_the_last_delivery_gets_the_rest_and_a_contract_is_planned_once(spark, d
         (3, None, date(2026, 4, 19), *dec("4.5")),
         (4, "plan_exists", None, None),
     ]
+
+
+def test_a_stopped_booking_leaves_nothing_and_its_restart_books_once(spark, dataset, out):
+    order = dict(kind="sell", partner_id=1, warehouse_id=1, beer_id=1, quantity=3)
+    data = dataset(warehouse=[{}], partner=[{}], beer=[{}], warehouse_stock=[dict(quantity=10)], request_log=[order])
+
+    def contracts_and_stock():
+        tables = open_tables(spark, [data, out])
+        return tables["contract"].count(), *rows(tables["warehouse_stock"], "quantity")[0]
+
+    with stop_at_release(out, 1), pytest.raises(InterruptedError):
+        jobs.book_sales_orders(spark, [data, out], out)
+    assert contracts_and_stock() == (0, 10)
+    jobs.book_sales_orders(spark, [data, out], out)
+    assert contracts_and_stock() == (1, 7)

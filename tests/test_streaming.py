@@ -14,6 +14,7 @@ from hopledger.sources.releases import releases
 from hopledger.streaming import catalogue, decisions, intake, matching, sales
 from hopledger.streaming.runtime import read_stream
 from tests.support.datasets import bag, query, read_table, rows, tuples, write_table
+from tests.support.stops import stop_at_release
 
 # Each streaming job with the tables it is fed, and how it is built from their streams, the data set and a folder.
 STREAMS = {
@@ -81,17 +82,8 @@ def test_intake_stores_each_request_once_under_its_route(spark, odd_data, tmp_pa
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
-def test_a_stop_around_a_commit_loses_and_doubles_nothing(spark, odd_data, out, monkeypatch, after_commit):
-    commit = IncrementalStore.commit
-
-    def stop_in_second_batch(store, changes, batch_id):
-        if batch_id == 0 or after_commit:
-            commit(store, changes, batch_id=batch_id)
-        if batch_id == 1:
-            raise InterruptedError
-
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(IncrementalStore, "commit", stop_in_second_batch)
+def test_a_stop_around_a_commit_loses_and_doubles_nothing(spark, odd_data, out, after_commit):
+    with stop_at_release(out, 2, after_commit), pytest.raises(StreamingQueryException):
         jobs.stream_stock_balance(spark, odd_data, out)
     assert len(releases(spark, out)) == 1 + after_commit
 
