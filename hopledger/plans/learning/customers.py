@@ -59,8 +59,7 @@ def recommend_products(
     the venue already has from it. Looking only that deep is exact, and keeps the work linear in the history.
     """
     tables = open_tables(spark, source)
-    lines = tables["transfer_line"].where((F.col("quantity") > 0) & (F.col("transfer_date") < F.lit(history_before)))
-    tried = measures.with_venue(lines, tables).select("venue_id", "beer_id").distinct()
+    tried = measures.venue_purchases(tables, "beer_id", before=history_before).distinct()
     styles = tables["beer"].select("beer_id", F.concat_ws(": ", F.lit("style"), "style").alias("style_shelf"))
     history = stage(attach(tried, styles, "beer_id", "inner"))
     shelved = history.withColumn("shelf", F.explode(F.array("style_shelf", F.lit(WHOLE_CATALOGUE))))

@@ -110,8 +110,7 @@ def predict_customer_pause(
     """
     tables = open_tables(spark, source)
     start = F.lit(scored_on)
-    lines = measures.with_venue(tables["transfer_line"].where(F.col("quantity") > 0), tables)
-    sale_days = lines.select("venue_id", F.datediff("transfer_date", start).alias("day")).distinct()
+    sale_days = measures.venue_purchases(tables, F.datediff("transfer_date", start).alias("day")).distinct()
     contracts = tables.delivery_contracts(
         F.col("partner_id").alias("venue_id"),
         F.datediff("contract_date", start).alias("day"),

@@ -92,6 +92,17 @@ def with_venue(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFrame
     return attach(rows, tables.delivery_contracts(F.col("partner_id").alias("venue_id")), "contract_id", how)
 
 
+def venue_purchases(tables: Tables, *facts: str | Column, before: date | None = None) -> DataFrame:
+    """`venue_id` with facts about what it was shipped, for questions that ignore how much and how often.
+
+    The facts are made distinct per contract before they are shuffled, and may still repeat for a venue.
+    """
+    lines = tables["transfer_line"].where(F.col("quantity") > 0)
+    if before:
+        lines = lines.where(F.col("transfer_date") < F.lit(before))
+    return with_venue(lines.select("contract_id", *facts).distinct(), tables).drop("contract_id")
+
+
 def daily_venue_sales(tables: Tables, where: Column) -> DataFrame:
     """`sales` and `qty_sold` per venue and `transfer_date`."""
     lines = tables.shipments("contract_id", "transfer_date", "quantity", "actual_price", where=where)

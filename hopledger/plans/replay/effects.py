@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +51,7 @@ class Effects:
         rows["invoice_line"].append(receiving.lines_of_invoices(decided.receipt_items, self._invoices))
         rows["invoice_line"].append(applied(decided.added_lines))
         rows["payment"].append(settlement.outgoing_payments(applied(decided.payments, "payment_id")))
-        rows["payment"].append(
-            fulfilment.incoming_payments(self._planned(), applied(decided.prepayments, "payment_id"))
-        )
+        rows["payment"].append(fulfilment.incoming_payments(self._planned, applied(decided.prepayments, "payment_id")))
         rows["transfer_line"].append(self._shipment_documents())
         return {name: stack(conform(part, TABLES[name].schema) for part in parts) for name, parts in rows.items()}
 
@@ -78,6 +77,7 @@ class Effects:
         lines = self._applied(numbered, "document_id")
         return lines.withColumn("document_id", F.col("document_id") + F.col("position") - 1)
 
+    @cached_property
     def _planned(self) -> Tables:
         plan = append_rows(self._tables["plan_item"], self._applied(self._decided.deliveries))
         return self._tables.replacing(plan_item=plan)
@@ -85,7 +85,7 @@ class Effects:
     def _contract_tables(self) -> dict[str, DataFrame]:
         decided, applied = self._decided, self._applied
         paid = stack([applied(decided.payments).where("settles"), applied(decided.prepayments)])
-        tables = self._planned().replacing(contract=settlement.marked_paid(self._tables["contract"], paid))
+        tables = self._planned.replacing(contract=settlement.marked_paid(self._tables["contract"], paid))
         closed = fulfilment.closed_by_shipping(tables, applied(decided.shipments), applied(decided.shipment_lines))
         return cancellation.without_contracts(tables.replacing(**closed), applied(of_kind(self._requests, "cancel")))
 

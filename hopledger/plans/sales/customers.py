@@ -49,9 +49,7 @@ def customer_statement(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many of the venues that first bought in a month are buying in each later month."""
-    tables = open_tables(spark, source)
-    lines = measures.with_venue(tables["transfer_line"].where(F.col("quantity") > 0), tables)
-    active_months = lines.select("venue_id", month_start("transfer_date")).distinct()
+    active_months = measures.venue_purchases(open_tables(spark, source), month_start("transfer_date")).distinct()
     counts = (
         active_months.withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("venue_id")))
         .groupBy("cohort_month", (month_number("month_start") - month_number("cohort_month")).alias("months_since"))

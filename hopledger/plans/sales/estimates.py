@@ -28,8 +28,8 @@ def approx_product_reach(spark: SparkSession, source: Source, output_dir: str |
     set of years without reading the shipments again.
     """
     tables = open_tables(spark, source)
-    lines = measures.with_venue(tables["transfer_line"].where(F.col("quantity") > 0), tables)
-    summaries = lines.groupBy("beer_id", F.year("transfer_date").alias("sale_year")).agg(
+    bought = measures.venue_purchases(tables, "beer_id", F.year("transfer_date").alias("sale_year"))
+    summaries = bought.groupBy("beer_id", "sale_year").agg(
         F.hll_sketch_agg("venue_id", REACH_LOG_REGISTERS).alias("venues")
     )
     sketches = tables.publish(output_dir, {"reach_sketch": summaries}).read("reach_sketch")

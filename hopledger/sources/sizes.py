@@ -15,7 +15,8 @@ def is_small(rows: DataFrame) -> bool:
     The extra passes that protect large tables cost such inputs more than they save. Rows that do not come
     from files are taken to be large.
     """
-    spark, paths = rows.sparkSession, rows.inputFiles()
+    # The list stays in the JVM; `DataFrame.inputFiles` would fetch a large table's paths one call at a time.
+    spark, paths = rows.sparkSession, rows._jdf.inputFiles()
     if not 0 < len(paths) <= SMALL_FILE_COUNT:
         return False
     return sum(files.size(spark, path) for path in paths) < SMALL_BYTES_PER_ROW * block_rows(spark)
