@@ -40,6 +40,6 @@ def selling_price() -> Column:
     return F.when(lacks_price(), F.lit(FALLBACK_PRICE_RUB)).otherwise(F.col("wholesale_price_rub")).cast(AMOUNT)
 
 
-def instalment_amount(total_usd: Column | str) -> Column:
+def instalment_amount(total_usd: Column | str, count: int = len(INSTALMENT_DAYS)) -> Column:
     """One equal instalment of a contract total; together the instalments may miss it by a cent."""
-    return F.bround(as_column(total_usd) / len(INSTALMENT_DAYS), 2)
+    return F.bround(as_column(total_usd) / count, 2)

@@ -7,9 +7,7 @@ decided again on a better one. A pool's first open block is always right, so thi
 that span blocks and run short ever need a second attempt.
 """
 
-from collections import Counter
-from itertools import groupby
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,17 +81,20 @@ def _decide(claims: DataFrame) -> DataFrame:
 
 def _decide_block(block: pa.Table) -> pa.Table:
     block = block.sort_by("turn")
-    turn, pool, resource, amount, room, assumed, eligible = (
-        block[name].to_pylist() for name in ("turn", "pool", "resource", "amount", "room", "_assumed", "eligible")
-    )
-    taken, room_left, granted = Counter(), [], []
-    for _, positions in groupby(range(len(turn)), turn.__getitem__):
-        claim = list(positions)
-        room_left.extend(room[at] - assumed[at] - taken[pool[at], resource[at]] for at in claim)
-        fits = all(eligible[at] and amount[at] <= room_left[at] for at in claim)
-        granted.extend([fits] * len(claim))
+    quota = block.select(QUOTA).to_pandas().groupby(QUOTA, sort=False).ngroup().tolist()
+    opening = (block["room"].to_numpy() - block["_assumed"].to_numpy()).tolist()
+    amount, eligible = block["amount"].fill_null(0).to_numpy().tolist(), block["eligible"].to_numpy().tolist()
+    _, starts, lengths = np.unique(block["turn"].to_numpy(), return_index=True, return_counts=True)
+
+    taken, room_left, granted = [0] * len(block), [], []
+    for claim in map(range, starts.tolist(), (starts + lengths).tolist()):
+        fits = True
+        for row in claim:
+            room_left.append(opening[row] - taken[quota[row]])
+            fits = fits and eligible[row] and amount[row] <= room_left[row]
+        granted.append(fits)
         if fits:
-            for at in claim:
-                taken[pool[at], resource[at]] += amount[at]
+            for row in claim:
+                taken[quota[row]] += amount[row]
     decided = block.append_column("room_left", pa.array(room_left, pa.int64()))
-    return decided.append_column("granted", pa.array(granted, pa.bool_()))
+    return decided.append_column("granted", pa.array(np.repeat(granted, lengths)))

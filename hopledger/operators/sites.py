@@ -18,7 +18,10 @@ EARTH_RADIUS_KM = 6371.0
 # Sites travel inside every task, so their number is checked.
 MAX_SITES = 10_000
 MAX_COLLECTED_TOTALS = 1_000_000
-DISTANCE_CELLS_AT_ONCE = 1_000_000
+DISTANCE_CELLS_AT_ONCE = 100_000
+
+FIRST_REACH = 4
+NOWHERE = -1
 
 PLACED_SCHEMA = f"{BLOCK} int, turn long, amount long, site_id long, room_after long"
 
@@ -86,6 +89,8 @@ def place_in_turn(loads: DataFrame, sites: Sites) -> DataFrame:
     All loads compete for the same sites, yet blocks of turns are placed in parallel: a block only needs
     to know the rooms it opens with.
     """
+    if not len(sites.ids):
+        return loads.selectExpr("turn", "BIGINT(NULL) AS site_id", "BIGINT(NULL) AS room_after")
     ordering = Ordering.of(loads, [], ["turn"])
     position = [F.col(axis).cast("double") for axis in ("latitude", "longitude")]
     blocked = loads.select(ordering.block().alias(BLOCK), "turn", "amount", *position)
@@ -95,15 +100,15 @@ def place_in_turn(loads: DataFrame, sites: Sites) -> DataFrame:
 def _opening_rooms(loads: DataFrame, block_count: int, sites: Sites) -> list[np.ndarray]:
     """The rooms at the start of every block.
 
-    The blocks ahead are all tried with the latest known rooms. Rooms only shrink, so a trial is right
-    if what it put into each site still fits; trials start over from the first block where it does not.
+    The blocks ahead are all tried with the latest known rooms. Rooms only shrink, so a trial is right if
+    what it put into each site still fits; trials start over from the first block where it does not. The
+    longer trials keep being right, the more blocks are tried at once.
     """
     openings = [sites.rooms]
-    parallelism = loads.sparkSession.sparkContext.defaultParallelism
-    reach = min(4 * parallelism, MAX_COLLECTED_TOTALS // max(1, len(sites.ids)))
+    reach, longest_reach = FIRST_REACH, MAX_COLLECTED_TOTALS // len(sites.ids)
     while len(openings) < block_count:
         first = len(openings) - 1
-        ahead = min(reach, block_count - len(openings))
+        ahead = min(reach, longest_reach, block_count - len(openings))
         trial = _place(loads.where(F.col(BLOCK).between(first, first + ahead - 1)), sites, openings)
         used = np.zeros((ahead, len(sites.ids)), np.int64)
         for block, site_id, amount in trial.dropna().groupBy(BLOCK, "site_id").sum("amount").collect():
@@ -112,12 +117,13 @@ def _opening_rooms(loads: DataFrame, block_count: int, sites: Sites) -> list[np.
             if np.any((taken > 0) & (taken > openings[-1])):
                 break
             openings.append(openings[-1] - taken)
+        reach = FIRST_REACH * (len(openings) - 1 - first)
     return openings
 
 
 def _place(loads: DataFrame, sites: Sites, openings: list[np.ndarray]) -> DataFrame:
     """Place every block from its opening rooms, or from the last known ones."""
-    known, ids, positions = np.array(openings), sites.ids.tolist(), (sites.latitudes, sites.longitudes)
+    known, ids, positions = np.array(openings), sites.ids, (sites.latitudes, sites.longitudes)
 
     def place_block(block: pa.Table) -> pa.Table:
         rooms = known[min(block[BLOCK][0].as_py(), len(known) - 1)]
@@ -126,22 +132,31 @@ def _place(loads: DataFrame, sites: Sites, openings: list[np.ndarray]) -> DataFr
     return loads.groupBy(BLOCK).applyInArrow(place_block, PLACED_SCHEMA)
 
 
-def _place_block(block: pa.Table, ids: list[int], positions: tuple[np.ndarray, ...], rooms: list[int]) -> pa.Table:
+def _place_block(block: pa.Table, ids: np.ndarray, positions: tuple[np.ndarray, ...], rooms: list[int]) -> pa.Table:
+    """Choose sites for many loads at once, and choose again for a load whose site has filled in the meantime."""
     chosen, room_after = [], []
-    for part in block.to_batches(DISTANCE_CELLS_AT_ONCE // max(1, len(ids))):
-        for amount, preference in zip(part["amount"].to_pylist(), _nearest_first(part, *positions).tolist()):
-            site = next((site for site in preference if rooms[site] >= amount), None)
-            if site is not None:
+    for part in block.to_batches(DISTANCE_CELLS_AT_ONCE // len(ids)):
+        amounts, remoteness = part["amount"].to_numpy(), _haversines(part, *positions)
+        first_choices = _nearest_with_room(remoteness, amounts[:, None], rooms)
+        for row, (amount, site) in enumerate(zip(amounts.tolist(), first_choices.tolist())):
+            if site != NOWHERE and rooms[site] < amount:
+                site = int(_nearest_with_room(remoteness[row], amount, rooms))
+            if site != NOWHERE:
                 rooms[site] -= amount
-            chosen.append(None if site is None else ids[site])
-            room_after.append(None if site is None else rooms[site])
-    placed = block.select([BLOCK, "turn", "amount"]).append_column("site_id", pa.array(chosen, pa.int64()))
-    return placed.append_column("room_after", pa.array(room_after, pa.int64()))
+            chosen.append(site)
+            room_after.append(rooms[site])
+    unplaced = np.equal(chosen, NOWHERE)
+    placed = block.select([BLOCK, "turn", "amount"]).append_column("site_id", pa.array(ids[chosen], mask=unplaced))
+    return placed.append_column("room_after", pa.array(np.array(room_after), mask=unplaced))
+
+
+def _nearest_with_room(remoteness: np.ndarray, amounts: np.ndarray | int, rooms: list[int]) -> np.ndarray:
+    fits = np.array(rooms) >= amounts
+    return np.where(fits.any(axis=-1), np.where(fits, remoteness, np.inf).argmin(axis=-1), NOWHERE)
 
 
-def _nearest_first(origins: pa.RecordBatch, latitudes: np.ndarray, longitudes: np.ndarray) -> np.ndarray:
-    """For each origin, the indices of all sites by great-circle distance, the lowest first among equals."""
+def _haversines(origins: pa.RecordBatch, latitudes: np.ndarray, longitudes: np.ndarray) -> np.ndarray:
+    """For each origin and site, a number that grows with their great-circle distance."""
     north, east = (origins[axis].to_numpy()[:, None] for axis in ("latitude", "longitude"))
     along, across = np.sin(np.radians(latitudes - north) / 2) ** 2, np.sin(np.radians(longitudes - east) / 2) ** 2
-    haversine = along + np.cos(np.radians(north)) * np.cos(np.radians(latitudes)) * across
-    return np.argsort(haversine, axis=1, kind="stable")
+    return along + np.cos(np.radians(north)) * np.cos(np.radians(latitudes)) * across

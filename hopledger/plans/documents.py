@@ -4,6 +4,8 @@ Booked orders and generated test data both go through here. Frames may carry ext
 conformed to the tables' schemas when they are published.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,15 @@ from hopledger.functions.pricing import instalment_amount, rouble_cost
 INVOICE_HEADER = ("invoice_id", "contract_id", "warehouse_id", "invoice_date", "total_usd", "total_rub")
 
 
-def instalments(contracts: DataFrame) -> DataFrame:
-    """The standard payment plan for contracts with a `contract_date` and a `total_usd`."""
-    terms = contracts.select("*", F.posexplode(F.lit(list(INSTALMENT_DAYS))).alias("_position", "_days"))
+def instalments(contracts: DataFrame, due_days: Sequence[int] = INSTALMENT_DAYS) -> DataFrame:
+    """A plan of equal instalments for contracts with a `contract_date` and a `total_usd`."""
+    terms = contracts.select("*", F.posexplode(F.lit(list(due_days))).alias("_position", "_days"))
     return terms.withColumns(
         {
             "item_no": F.col("_position") + 1,
             "kind": F.lit("instalment"),
             "due_date": F.date_add("contract_date", "_days"),
-            "amount_usd": instalment_amount("total_usd"),
+            "amount_usd": instalment_amount("total_usd", len(due_days)),
         }
     ).drop("_position", "_days")
 

@@ -1,4 +1,4 @@
-"""Judging rows against the constraints of the normalised model."""
+"""Applying the defaults and constraints of the normalised model to rows."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -7,9 +7,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from hopledger.operators.changes import conform
 from hopledger.operators.integrity import ForeignKey, flag_orphans
 from hopledger.operators.joins import attach
-from hopledger.plans.loading.normal_form import NormalTable
+from hopledger.plans.loading.normal_form import NORMAL_FORM, NormalTable
+from hopledger.sources.tables import SchemaMismatch
+
+
+def with_defaults(rows: DataFrame, name: str, today: date) -> DataFrame:
+    """The rows in the layout of a normalised table, as an insert into it would store them.
+
+    An omitted column takes its default, or null if that is allowed. A null that is given stays null.
+    """
+    table = NORMAL_FORM[name]
+    omitted = {column: field for column, field in table.fields.items() if column not in rows.columns}
+    if lacking := [column for column, field in omitted.items() if field.required and not field.default]:
+        raise SchemaMismatch(f"{name} lacks {lacking}")
+    defaults = {column: F.expr(field.default.format(today=today)) for column, field in omitted.items() if field.default}
+    return conform(rows.withColumns(defaults), table.schema)
 
 
 def marked(rows: DataFrame, fault: Column) -> DataFrame:

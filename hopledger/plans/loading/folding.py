@@ -1,18 +1,21 @@
 """Folding the normalised model, as a relational database keeps it, into the tables that the jobs read."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopledger.business import TODAY
 from hopledger.functions.dates import utc_midnight
 from hopledger.operators.changes import conform
 from hopledger.operators.joins import attach, stack
 from hopledger.operators.running import number_rows
+from hopledger.plans.loading.enforcement import with_defaults
 from hopledger.plans.loading.normal_form import NORMAL_FORM
 from hopledger.sources.schema import TABLES
 from hopledger.sources.scratch import stage
-from hopledger.sources.tables import SchemaMismatch, Source, open_tables
+from hopledger.sources.tables import Source, open_tables
 
 # CSV as databases export it: a header, doubled quotes, line breaks inside quotes, and no tolerance for bad rows.
 # With a null marker that no text holds, an empty field is null while a quoted empty one stays an empty text.
@@ -108,23 +111,26 @@ class _Folding:
         return {name: conform(rows, TABLES[name].schema) for name, rows in folded.items()}
 
 
-def fold_normalized(normal: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def fold_normalized(normal: Mapping[str, DataFrame], today: date = TODAY) -> dict[str, DataFrame]:
     """The source tables for the 24 normalised ones, however those were read, for instance over JDBC."""
-    for name, table in NORMAL_FORM.items():
-        if lacking := set(table.fields) - set(normal[name].columns):
-            raise SchemaMismatch(f"{name} lacks {sorted(lacking)}")
-    return _Folding({name: conform(normal[name], table.schema) for name, table in NORMAL_FORM.items()}).tables()
+    return _Folding({name: with_defaults(normal[name], name, today) for name in NORMAL_FORM}).tables()
 
 
 def import_normalized_schema(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, file_format: str = "parquet"
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    file_format: str = "parquet",
+    today: date = TODAY,
 ) -> DataFrame:
     """Bring in a database export of the 24 normalised tables, and count the rows of the resulting tables.
 
-    The source folder holds `TABLE.FORMAT` for each of them, as Parquet, ORC or CSV. The published release's
-    folder is a data set that every other job can read. This is the inverse of `build_normalized_schema`.
+    The source folder holds `TABLE.FORMAT` for each of them, as Parquet or CSV; a column that is left out takes
+    its default. The published release's folder is a data set that every other job can read. This is the
+    inverse of `build_normalized_schema`.
     """
     export = open_tables(spark, source)
     reader = spark.read.format(file_format).options(**(CSV_OPTIONS if file_format == "csv" else {}))
-    folded = fold_normalized({name: reader.load(f"{export.folder}/{name}.{file_format}") for name in NORMAL_FORM})
-    return export.publish(output_dir, folded).row_counts()
+    normal = {name: reader.load(f"{export.folder}/{name}.{file_format}") for name in NORMAL_FORM}
+    return export.publish(output_dir, fold_normalized(normal, today)).row_counts()

@@ -12,12 +12,17 @@ from hopledger.sources.schema import AMOUNT, DATE, FLAG, ID, QUANTITY, RATE, TEX
 
 @dataclass(frozen=True)
 class Field:
-    """A column and its constraints. `check` is the SQL that follows the column's name; `{year}` is this year."""
+    """A column and its constraints.
+
+    `check` is the SQL that follows the column's name, and `default` the SQL for an omitted column. In them,
+    `{today}` and `{year}` stand for the current date and year.
+    """
 
     data_type: DataType
     required: bool = True
     max_length: int | None = None
     check: str | None = None
+    default: str | None = None
     allowed: tuple[str, ...] = ()
     unique: bool = False
     parent: str | None = None
@@ -78,6 +83,8 @@ def _owner(parent: str) -> Field:
     return Field(ID, parent=parent, cascades=True)
 
 
+_TODAY = Field(DATE, default="DATE '{today}'")
+_NOT_YET = Field(FLAG, default="false")
 _NAME = _text(MAX_NAME_LENGTH)
 _PHONE = _optional(_text(30))
 _ADDRESS = _optional(_link("address"))
@@ -98,9 +105,9 @@ NORMAL_FORM = {
         full_name=_NAME,
         phone=_PHONE,
         passport_number=_optional(_text(50, unique=True)),
-        hire_date=Field(DATE),
+        hire_date=_TODAY,
         dismiss_date=_optional(Field(DATE, check=">= hire_date")),
-        is_active=Field(FLAG),
+        is_active=Field(FLAG, default="true"),
     ),
     "brewery": _entity(
         name=_NAME,
@@ -133,7 +140,9 @@ NORMAL_FORM = {
         manager_name=_optional(_NAME),
         contact_info=_optional(_text()),
     ),
-    "warehouse_stock": _lines(warehouse_id=_link("warehouse"), beer_id=_link("beer"), quantity=_not_negative(QUANTITY)),
+    "warehouse_stock": _lines(
+        warehouse_id=_link("warehouse"), beer_id=_link("beer"), quantity=Field(QUANTITY, check=">= 0", default="0")
+    ),
     "venue": _entity(
         name=_NAME,
         address_id=_ADDRESS,
@@ -144,11 +153,11 @@ NORMAL_FORM = {
     "purchase_contract": _entity(
         brewery_id=_link("brewery"),
         manager_id=_link("employee"),
-        contract_date=Field(DATE),
+        contract_date=_TODAY,
         total_amount_usd=_positive(AMOUNT),
         exchange_rate=_positive(RATE),
-        is_paid=Field(FLAG),
-        is_completed=Field(FLAG),
+        is_paid=_NOT_YET,
+        is_completed=_NOT_YET,
     ),
     "purchase_contract_item": _lines(
         contract_id=_owner("purchase_contract"),
@@ -170,7 +179,7 @@ NORMAL_FORM = {
     "invoice": _entity(
         contract_id=_link("purchase_contract"),
         warehouse_id=_link("warehouse"),
-        invoice_date=Field(DATE),
+        invoice_date=_TODAY,
         total_usd=_optional(_not_negative(AMOUNT)),
         total_rub=_optional(_not_negative(DecimalType(16, 2))),
     ),
@@ -186,8 +195,8 @@ NORMAL_FORM = {
         manager_id=_link("employee"),
         start_date=Field(DATE),
         end_date=_optional(Field(DATE, check=">= start_date")),
-        is_paid=Field(FLAG),
-        is_completed=Field(FLAG),
+        is_paid=_NOT_YET,
+        is_completed=_NOT_YET,
     ),
     "delivery_contract_item": _lines(
         contract_id=_owner("delivery_contract"),
@@ -195,20 +204,20 @@ NORMAL_FORM = {
         quantity=_positive(QUANTITY),
         price_rub=_positive(AMOUNT),
     ),
-    "delivery_plan": _entity(contract_id=_owner("delivery_contract"), is_completed=Field(FLAG)),
+    "delivery_plan": _entity(contract_id=_owner("delivery_contract"), is_completed=_NOT_YET),
     "delivery_plan_item": _entity(
         plan_id=_owner("delivery_plan"),
         beer_id=_link("beer"),
         quantity=_positive(QUANTITY),
         planned_date=_optional(Field(DATE)),
-        is_completed=Field(FLAG),
+        is_completed=_NOT_YET,
     ),
     "incoming_payment": _entity(
         contract_id=_link("delivery_contract"),
         accountant_id=_link("employee"),
         account_num=_optional(_text(100)),
         amount=_positive(AMOUNT),
-        payment_date=Field(DATE),
+        payment_date=_TODAY,
     ),
     "incoming_payment_item": _lines(payment_id=_owner("incoming_payment"), plan_item_id=_link("delivery_plan_item")),
     "transfer_document": _entity(
@@ -216,7 +225,7 @@ NORMAL_FORM = {
         plan_item_id=_link("delivery_plan_item"),
         warehouse_id=_link("warehouse"),
         sales_manager_id=_link("employee"),
-        transfer_date=Field(DATE),
+        transfer_date=_TODAY,
     ),
     "transfer_document_item": _lines(
         document_id=_owner("transfer_document"),

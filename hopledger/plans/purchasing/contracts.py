@@ -1,8 +1,11 @@
 """Following purchase contracts from their payment plan to completion."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopledger.business import INSTALMENT_DAYS
 from hopledger.functions.logic import holds
 from hopledger.functions.money import money, or_zero, percent, units
 from hopledger.operators.joins import attach
@@ -16,16 +19,22 @@ from hopledger.sources.tables import Source, open_tables
 
 
 def plan_instalments(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, copy_tables: bool = True
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    due_days: Sequence[int] = INSTALMENT_DAYS,
+    copy_tables: bool = True,
 ) -> DataFrame:
-    """Give every purchase contract that has a positive total but no plan two equal instalments.
+    """Give every purchase contract that has a positive total but no plan its equal instalments.
 
-    They fall due 30 and 60 days after the contract's date. Publishes `plan_item` with them appended.
+    They fall due `due_days` after the contract's date. Publishes `plan_item` with them appended.
     """
     tables = open_tables(spark, source)
     priced = tables.purchase_contracts("contract_date", F.col("total_amount_usd").alias("total_usd"))
     planned = tables["plan_item"].select("contract_id").distinct()
-    instalments = documents.instalments(priced.where(F.col("total_usd") > 0).join(planned, "contract_id", "left_anti"))
+    unplanned = priced.where(F.col("total_usd") > 0).join(planned, "contract_id", "left_anti")
+    instalments = documents.instalments(unplanned, due_days)
     publish_changes(tables, output_dir, added={"plan_item": instalments}, copy_tables=copy_tables)
     return instalments.select("contract_id", "item_no", "due_date", F.col("amount_usd").cast(AMOUNT))
 

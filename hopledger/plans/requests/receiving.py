@@ -101,7 +101,7 @@ def lines_of_invoices(items: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def receive_goods(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, today: date = TODAY
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, today: date = TODAY, strict: bool = False
 ) -> DataFrame:
     """Check goods receipts against their purchase contracts, and create priced invoices for those that pass.
 
@@ -109,13 +109,16 @@ def receive_goods(
     not in the contract, has another price, exceeds what is still due, lacks a value or repeats a beer.
     Unit prices are converted at the contract's rate. Stock and contract flags are left alone.
 
-    Publishes the new `invoice` headers, dated today, their lines, and the refused receipts.
+    Publishes the new `invoice` headers, dated today, their lines, and the refused receipts. In a `strict` run
+    a single refusal raises `RequestRejected`, and nothing is published.
     """
     tables = open_tables(spark, source)
     requests = tables.requests("receipt", *CALL_HEADER, *CALL_ITEM)
     items = check_calls(tables, requests)
     decisions = judge_calls(items, grant_in_turn(call_claims(items)))
     decisions = stage(number_accepted(decisions, tables, "receipt", "invoice_line", "turn"))
+    if strict:
+        require_all_accepted(decisions.withColumnRenamed("turn", "seq"))
 
     invoices = accepted(decisions).withColumn("invoice_date", F.lit(today))
     publish_changes(

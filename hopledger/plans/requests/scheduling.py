@@ -9,7 +9,7 @@ from hopledger.operators.joins import attach, mark_present, stack
 from hopledger.operators.ordering import Ordering
 from hopledger.operators.running import running, total
 from hopledger.plans import documents
-from hopledger.plans.outputs import REJECTED, accepted, publish_changes, rejected
+from hopledger.plans.outputs import REJECTED, accepted, publish_changes, rejected, require_all_accepted
 from hopledger.plans.requests.turns import with_first_valid
 from hopledger.sources.schema import QUANTITY
 from hopledger.sources.scratch import stage
@@ -68,16 +68,21 @@ def scheduled_deliveries(tables: Tables, schedules: DataFrame) -> DataFrame:
     )
 
 
-def schedule_deliveries(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def schedule_deliveries(
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Create delivery plans by splitting every contracted quantity into evenly spaced deliveries.
 
     Each delivery gets the same whole number of units and the last one the rest. The first falls one
     interval after the contract's start. A request that yields no deliveries appears once, with its reason.
 
-    Publishes the new `delivery_plan` headers, their plan items, and the refused requests.
+    Publishes the new `delivery_plan` headers, their plan items, and the refused requests. In a `strict` run
+    a single refusal raises `RequestRejected`, and nothing is published.
     """
     tables = open_tables(spark, source)
     decisions = decide_schedules(tables, tables.requests("schedule", *SCHEDULE_FIELDS))
+    if strict:
+        require_all_accepted(decisions)
     deliveries = stage(scheduled_deliveries(tables, accepted(decisions)))
     publish_changes(
         tables,

@@ -79,3 +79,10 @@ def test_shipments_draw_on_the_oldest_receipts(spark, dataset):
         (*dec("2.5", "2.5"), 1, 250),
         (0, 1, 0, 0),
     ]
+
+
+def test_without_a_located_warehouse_there_is_no_room(spark, dataset):
+    request = dict(kind="place", purchase_type="order", partner_id=1, quantity=1)
+    data = dataset(warehouse=[dict(latitude=55)], partner=[dict(latitude=55, longitude=37)], request_log=[request])
+    assert rows(jobs.place_purchases_with_capacity(spark, data)) == [(1, "no_room", None, None)]
+    assert rows(jobs.nearest_warehouse(spark, data)) == [(1, None, None, None)]

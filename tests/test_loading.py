@@ -1,4 +1,5 @@
 from collections import Counter
+from datetime import date
 
 import duckdb
 import pyarrow.parquet as pq
@@ -8,11 +9,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from hopledger import jobs, open_tables
 from hopledger.operators.changes import append_rows
 from hopledger.plans.loading.cascade import delete_cascade
+from hopledger.plans.loading.enforcement import with_defaults
 from hopledger.plans.loading.folding import fold_normalized
 from hopledger.plans.loading.normal_form import NORMAL_FORM
 from hopledger.plans.measures import PLAN_ITEM
 from hopledger.sources.releases import read_published
 from hopledger.sources.schema import TABLES
+from hopledger.sources.tables import SchemaMismatch
 from tests.support.datasets import bag, ordered, read_table, rows
 
 DESTINATIONS = {
@@ -124,6 +127,15 @@ def with_due_date(tables, documents):
     return documents.join(tables["plan_item"].select(*PLAN_ITEM, "due_date"), PLAN_ITEM).drop("item_no")
 
 
+def test_only_omitted_columns_take_their_default(spark):
+    given = spark.range(1).selectExpr("id", "1 AS position_id", "'Somebody' AS full_name")
+    today = date(2026, 3, 29)
+    assert rows(with_defaults(given, "employee", today)) == [(0, 1, "Somebody", None, None, today, None, True)]
+    assert rows(with_defaults(given.selectExpr("*", "NULL AS is_active"), "employee", today), "is_active") == [(None,)]
+    with pytest.raises(SchemaMismatch, match="full_name"):
+        with_defaults(given.drop("full_name"), "employee", today)
+
+
 def test_overlapping_ids_of_the_two_sides_are_kept_apart(spark):
     normal = {name: spark.createDataFrame([], table.schema) for name, table in NORMAL_FORM.items()}
     first = spark.range(1, 2).selectExpr("id", "id AS brewery_id", "id AS venue_id", "id AS contract_id")

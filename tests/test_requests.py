@@ -156,6 +156,9 @@ def test_a_strict_run_publishes_all_or_nothing(spark, dataset, three_lines, out)
         jobs.admit_receipt_lines(spark, three_lines, out, strict=True)
     with pytest.raises(RequestRejected, match="request 2 is refused: already_paid"):
         jobs.settle_payments(spark, payments(dataset, [100, 1]), out, strict=True)
+    for job, kind in ((jobs.receive_goods, "receipt"), (jobs.schedule_deliveries, "schedule")):
+        with pytest.raises(RequestRejected, match="request 1 is refused: contract_not_found"):
+            job(spark, dataset(request_log=[dict(kind=kind, deliveries=1)]), out, strict=True)
     assert not Path(out).exists()
     jobs.settle_payments(spark, payments(dataset, [50, 50]), out, strict=True)
     assert read_published(spark, out, "payment").count() == 3

@@ -1,5 +1,6 @@
 """Jobs that correct or extend a table leave nothing to do for a second run on their own output."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -35,6 +36,8 @@ def test_instalments_are_planned_once(spark, dataset, out):
     assert rows(jobs.plan_instalments(spark, data, out), "contract_id", "amount_usd") == [(2, 50), (2, 50)]
     assert read_published(spark, out, "plan_item").where("kind = 'instalment'").count() == 3
     assert jobs.plan_instalments(spark, [data, out]).isEmpty()
+    thirds = rows(jobs.plan_instalments(spark, data, due_days=(0, 1, 2)), "due_date", "amount_usd")
+    assert thirds == [(date(2026, 3, day), *dec("33.34")) for day in (1, 2, 3)]
 
 
 def test_refreshing_prices_twice_changes_nothing_more(spark, odd_data, out):
