@@ -45,23 +45,11 @@ def _situations(months: DataFrame, origins: Sequence[int]) -> DataFrame:
     )
 
 
-def _season(months: DataFrame) -> Column:
-    """How the month a year before the target compared with the twelve months before the origin, over all beers."""
-    recent = months.where(F.col("month").between(min(PRACTICE_ORIGINS) - YEAR, -1))
-    totals = dict(recent.groupBy("month").sum("quantity").collect())
-    index = []
-    for origin in (*PRACTICE_ORIGINS, 0):
-        yearly = sum(totals.get(month, 0) for month in range(origin - YEAR, origin))
-        for target in range(origin, origin + HORIZON_MONTHS):
-            index += [F.lit(target), F.lit(float(YEAR * totals.get(target - YEAR, 0) / yearly) if yearly else 1.0)]
-    return F.create_map(*index)[F.col("target")]
-
-
 def forecast_product_demand(spark: SparkSession, source: Source, *, forecast_from: date = FORECAST_FROM) -> DataFrame:
     """Forecast each beer's shipments for the three months from `forecast_from`, next to what was really shipped.
 
     One regression, shared by all beers, blends the last month, quarter and year with the same month a year
-    before and with the company's seasons. It sees nothing from `forecast_from` on, which must begin a month.
+    before. It sees nothing from `forecast_from` on, which must begin a month.
     """
     if forecast_from.day != 1:
         raise ValueError("a forecast starts on the first day of a month")
@@ -77,7 +65,6 @@ def forecast_product_demand(spark: SparkSession, source: Source, *, forecast_fro
         "last quarter": F.col("mean_of_3"),
         "last year": level,
         "same month last year": F.col("year_before"),
-        "seasonal level": level * _season(months),
     }
     # Errors grow with a beer's volume; without these weights the best seller alone would decide the fit.
     weight = 1 / (1 + level)

@@ -129,6 +129,8 @@ def import_normalized_schema(
     The source folder holds `TABLE.FORMAT` for each of them, as Parquet or CSV; a column that is left out takes
     its default. The published release's folder is a data set that every other job can read. This is the
     inverse of `build_normalized_schema`.
+
+    A CSV file is read by one task, as its texts may hold line breaks, so export a large table as a folder of files.
     """
     export = open_tables(spark, source)
     reader = spark.read.format(file_format).options(**(CSV_OPTIONS if file_format == "csv" else {}))

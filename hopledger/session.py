@@ -35,8 +35,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """A session with the recommended settings. The jobs give the same results on any other session."""
     builder = SparkSession.builder.appName("hopledger").config(map=RECOMMENDED_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
-        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    for key, value in local_settings(spark).items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 
@@ -45,6 +45,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults that suit a single machine better than Spark's own; none on a cluster."""
+    return {PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
 def block_rows(spark: SparkSession) -> int:
     """How many rows of one sequence a single task should take before the sequence is split."""
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))

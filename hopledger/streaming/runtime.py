@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hopledger.operators.joins import stack
+from hopledger.session import local_settings
 from hopledger.sources.incremental import IncrementalStore, StoredTable
 from hopledger.sources.schema import TABLES
 from hopledger.sources.scratch import stage, temporary_tables
@@ -43,10 +44,12 @@ def stream_table(tables: Tables, name: str) -> DataFrame:
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for just as long as a starting stream copies them."""
     with _changing_settings:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        wanted = STATE_SETTINGS | local_settings(spark)
+        unset = [key for key in wanted if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
+            spark.conf.set(key, wanted[key])
         try:
             yield
         finally:
