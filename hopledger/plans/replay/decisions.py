@@ -174,10 +174,11 @@ def _placements(tables: Tables, requests: DataFrame, ledger: DataFrame) -> DataF
     # No site matters beyond the nearest one that would have room even if nothing ever left it.
     checked = purchases_to_place(tables, requests)
     certain_km = F.array_min(sites_at_fullest.having_room("distances", F.col("amount")))
+    # From an inner explode Spark would infer a filter that computes all the distances twice more.
     options = (
         sites.with_distances(checked.where(F.isnull("fault")))
         .withColumn("certain_km", certain_km)
-        .select("seq", "amount", "certain_km", F.posexplode("distances").alias("position", "km"))
+        .select("seq", "amount", "certain_km", F.posexplode_outer("distances").alias("position", "km"))
         .where(~holds(F.col("km") > F.col("certain_km")))
         .withColumns({"site_id": sites.id_at(F.col("position")), "room": sites.room_at(F.col("position"))})
     )

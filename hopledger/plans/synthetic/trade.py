@@ -50,7 +50,7 @@ def _blank_lines(tables: Tables, partners: DataFrame, count: int, items: tuple[i
     for name in ("partner_id", "warehouse_id"):
         contracts = look_up(contracts.withColumn("position", draw.whole(name, 1, sizes[name])), name)
     beers = draw.different_wholes("beers", draw.whole("items", *items), sizes["beer_id"])
-    lines = contracts.withColumn("beers", beers).select("*", F.posexplode("beers").alias("item_no", "position"))
+    lines = contracts.withColumn("beers", beers).select("*", F.posexplode_outer("beers").alias("item_no", "position"))
     lines = lines.withColumns({"item_no": F.col("item_no") + 1, "line_count": F.size("beers")}).drop("beers")
     return look_up(lines, "beer_id", "price_rub")
 
