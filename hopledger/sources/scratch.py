@@ -2,7 +2,7 @@
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -13,6 +13,7 @@ from hopledger.session import is_local
 from hopledger.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = threading.Lock()
 _temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
@@ -60,3 +61,20 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         _temporary_paths.reset(token)
         for path in paths:
             files.remove_folder(spark, path)
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `build` returns, and keep none of the tables and shuffle files that it needed on the way.
+
+    Each step frees its shuffle files as soon as its table is written, so the disk holds one step at a time.
+    """
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    callers_paths = _temporary_paths.get([])
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with temporary_tables(spark):
+            result = stage(build())
+            callers_paths.append(_temporary_paths.get().pop())
+            return result
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
