@@ -65,6 +65,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with temporary_tables(spark):
         result = job(spark, tables, output_dir, **options) if publishes else job(spark, tables, **options)
         if output_dir and not publishes:
-            tables.publish(output_dir, {name: result})
+            tables.publish(output_dir, {name: result}, job=name)
         elif shown:
             result.show(shown, truncate=60)

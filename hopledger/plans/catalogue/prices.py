@@ -72,7 +72,7 @@ def refresh_catalog_prices(spark: SparkSession, source: Source, output_dir: str
     """
     tables = open_tables(spark, source)
     prices = stage(latest_purchase_prices(with_contract_rate(tables["contract_item"], tables)))
-    catalogue = tables.publish(output_dir, {"beer": repriced_catalogue(tables, prices)}).read("beer")
+    catalogue = tables.publish(output_dir, {"beer": repriced_catalogue(tables, prices)}, job="refresh_catalog_prices").read("beer")
     return catalogue.join(prices.select("beer_id", "source_contract_id"), "beer_id", "left").select(
         "beer_id",
         "source_contract_id",
@@ -146,4 +146,4 @@ def publish_price_list(spark: SparkSession, source: Source, output_dir: str | No
         pricing.selling_price().alias("price_rub"),
         pricing.lacks_price().alias("default_price"),
     )
-    return tables.publish(output_dir, {"price_list": lines.orderBy("line_no")}).read("price_list")
+    return tables.publish(output_dir, {"price_list": lines.orderBy("line_no")}, job="publish_price_list").read("price_list")

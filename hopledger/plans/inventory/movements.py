@@ -59,7 +59,7 @@ def upsert_stock_receipts(spark: SparkSession, source: Source, output_dir: str |
     tables = open_tables(spark, source)
     receipts = _movements(tables, F.col("quantity") > 0)
     merged = stage(add_to_stock(tables["warehouse_stock"], receipts))
-    publish_changes(tables, output_dir, written={"warehouse_stock": stock_table(merged)}, handled=receipts)
+    publish_changes(tables, output_dir, job="upsert_stock_receipts", written={"warehouse_stock": stock_table(merged)}, handled=receipts)
     return merged
 
 
@@ -71,7 +71,7 @@ def decrement_stock_issues(spark: SparkSession, source: Source, output_dir: str
     tables = open_tables(spark, source)
     issues = _movements(tables, F.col("quantity") < 0).withColumn("quantity", -F.col("quantity"))
     lowered = stage(take_from_stock(tables["warehouse_stock"], issues))
-    publish_changes(tables, output_dir, written={"warehouse_stock": stock_table(lowered)}, handled=issues)
+    publish_changes(tables, output_dir, job="decrement_stock_issues", written={"warehouse_stock": stock_table(lowered)}, handled=issues)
     return lowered
 
 

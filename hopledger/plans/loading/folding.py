@@ -135,4 +135,4 @@ def import_normalized_schema(
     export = open_tables(spark, source)
     reader = spark.read.format(file_format).options(**(CSV_OPTIONS if file_format == "csv" else {}))
     normal = {name: reader.load(f"{export.folder}/{name}.{file_format}") for name in NORMAL_FORM}
-    return export.publish(output_dir, fold_normalized(normal, today)).row_counts()
+    return export.publish(output_dir, fold_normalized(normal, today), job="import_normalized_schema").row_counts()

@@ -69,7 +69,7 @@ def load_master_data(
     break. A passport or warehouse code stays with its lowest valid id, and a beer needs a loaded brewery.
     """
     tables = open_tables(spark, source).verified(*MASTER_TABLES)
-    with tables.publishing(output_dir) as release:
+    with tables.publishing(output_dir, job="load_master_data") as release:
         parts = (_load_partners_and_beers, _load_staff, _load_warehouses)
         concurrently(spark, lambda load_part: load_part(release, tables, today), parts)
     return load_summary(release)

@@ -33,7 +33,7 @@ def build_normalized_schema(
     needs["invoice"].append("beer")
     loaded: dict[str, DataFrame] = {}
     unfolding = Unfolding(tables, loaded, today)
-    with temporary_tables(spark), tables.publishing(output_dir) as release:
+    with temporary_tables(spark), tables.publishing(output_dir, job="build_normalized_schema") as release:
 
         def load(name: str) -> None:
             judged = with_fault(getattr(unfolding, name)(), NORMAL_FORM[name], loaded, today)

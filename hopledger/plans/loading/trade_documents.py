@@ -63,7 +63,7 @@ def load_purchase_documents(spark: SparkSession, source: Source, output_dir: str
     impossible value, or else 'orphan' if something they point to is unknown or was itself refused.
     """
     tables = open_tables(spark, source).verified(*PURCHASE_TABLES, *MASTER_TABLES)
-    with temporary_tables(spark), tables.publishing(output_dir) as release:
+    with temporary_tables(spark), tables.publishing(output_dir, job="load_purchase_documents") as release:
         loader = _Loader(release, tables, tables.breweries())
         contracts = _of_kind(tables["contract"], "purchase")
         loader.load("contract", contracts, not_positive("total_amount_usd", "exchange_rate"))
@@ -96,7 +96,7 @@ def load_sales_documents(spark: SparkSession, source: Source, output_dir: str |
     impossible value, or else 'orphan' if something they point to is unknown or was itself refused.
     """
     tables = open_tables(spark, source).verified(*SALES_TABLES, *MASTER_TABLES)
-    with temporary_tables(spark), tables.publishing(output_dir) as release:
+    with temporary_tables(spark), tables.publishing(output_dir, job="load_sales_documents") as release:
         loader = _Loader(release, tables, tables.venues())
         loader.load("contract", _of_kind(tables["contract"], "delivery"), F.col("end_date") < F.col("contract_date"))
         planned = _of_kind(tables["plan_item"], "delivery")

@@ -18,4 +18,4 @@ def consolidate_data_set(spark: SparkSession, source: Source, output_dir: str |
     contents = {name: tables.unique_rows(name) for name in TABLES}
     contents["request_log"] = tables.unhandled(contents["request_log"])
     in_order = {name: rows.orderBy(*LEADING_DATE.get(name, ()), *TABLES[name].key) for name, rows in contents.items()}
-    return tables.publish(output_dir, in_order).row_counts()
+    return tables.publish(output_dir, in_order, job="consolidate_data_set").row_counts()

@@ -28,7 +28,7 @@ def cluster_sales_by_month(spark: SparkSession, source: Source, output_dir: str
     tables = open_tables(spark, source)
     lines = tables.shipments().select("*", month_start("transfer_date"))
     clustered = lines.repartitionByRange(*CLUSTER_ORDER).sortWithinPartitions(*CLUSTER_ORDER)
-    with tables.publishing(output_dir) as release:
+    with tables.publishing(output_dir, job="cluster_sales_by_month") as release:
         stored = release.write(SALES_BY_MONTH, clustered, partition_by=["month_start"])
     months = stored.groupBy("month_start").agg(
         F.count("*").alias("line_count"),
@@ -63,4 +63,4 @@ def write_recent_sales_extract(
         "transfer_date", "contract_id", "quantity", "actual_price", where=measures.shipped_since(period_start)
     )
     extract = measures.with_venue(lines, tables, "left").select(*EXTRACT_COLUMNS)
-    return tables.publish(output_dir, {RECENT_SALES: extract}, period_start=str(period_start)).read(RECENT_SALES)
+    return tables.publish(output_dir, {RECENT_SALES: extract}, job="write_recent_sales_extract", period_start=str(period_start)).read(RECENT_SALES)

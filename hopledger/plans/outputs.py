@@ -45,6 +45,7 @@ def publish_changes(
     tables: Tables,
     output_dir: str | None,
     *,
+    job: str,
     written: Mapping[str, DataFrame] | None = None,
     added: Mapping[str, DataFrame] | None = None,
     copy_tables: bool = False,
@@ -65,4 +66,4 @@ def publish_changes(
             contents[ADDED + name] = conform(rows, TABLES[name].schema)
     if handled is not None:
         contents[HANDLED_REQUESTS] = handled.select("seq")
-    return tables.publish(output_dir, contents, **notes)
+    return tables.publish(output_dir, contents, job=job, **notes)

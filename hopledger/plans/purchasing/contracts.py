@@ -35,7 +35,7 @@ def plan_instalments(
     planned = tables["plan_item"].select("contract_id").distinct()
     unplanned = priced.where(F.col("total_usd") > 0).join(planned, "contract_id", "left_anti")
     instalments = documents.instalments(unplanned, due_days)
-    publish_changes(tables, output_dir, added={"plan_item": instalments}, copy_tables=copy_tables)
+    publish_changes(tables, output_dir, job="plan_instalments", added={"plan_item": instalments}, copy_tables=copy_tables)
     return instalments.select("contract_id", "item_no", "due_date", F.col("amount_usd").cast(AMOUNT))
 
 
@@ -106,7 +106,7 @@ def purchase_completion(spark: SparkSession, source: Source, output_dir: str | N
         )
     )
     status = stage(with_completion(progress, goods_done="fully_received"))
-    tables.publish(output_dir, {"contract": corrected_contracts(tables, status)})
+    tables.publish(output_dir, {"contract": corrected_contracts(tables, status)}, job="purchase_completion")
     return status
 
 

@@ -54,7 +54,7 @@ def _apply_batch(tables: Tables, requests: DataFrame, folder: str, today: date)
     effects = Effects(tables, requests, decided, journal, today)
     written = effects.written() | {JOURNAL: outcomes}
     publish_changes(
-        tables, folder, written=written, added=effects.added(), handled=requests, last_ids=ids_after.asDict()
+        tables, folder, job="_apply_batch", written=written, added=effects.added(), handled=requests, last_ids=ids_after.asDict()
     )
     return end is None
 

@@ -126,7 +126,7 @@ def book_purchase_orders(
         "beer": repriced_catalogue(tables, latest_purchase_prices(paperwork["contract_item"])),
         REJECTED: rejected_calls(requests, decisions),
     }
-    publish_changes(tables, output_dir, written=written, added=paperwork, handled=requests)
+    publish_changes(tables, output_dir, job="book_purchase_orders", written=written, added=paperwork, handled=requests)
 
     first_term, second_term = INSTALMENT_DAYS
     return orders.select(
@@ -164,7 +164,7 @@ def book_sales_orders(
         "warehouse_stock": stock_table(take_from_stock(stock, lines)),
         REJECTED: rejected_calls(requests, decisions),
     }
-    publish_changes(tables, output_dir, written=written, added=paperwork, handled=requests)
+    publish_changes(tables, output_dir, job="book_sales_orders", written=written, added=paperwork, handled=requests)
 
     issued = running(lines, Ordering.of(lines, STOCK_PAIR, ["turn"]), issued=total("quantity"))
     left = F.when(F.isnotnull("stored"), at_least_zero(F.col("stored") - F.col("issued")))

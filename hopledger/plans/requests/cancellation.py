@@ -55,5 +55,5 @@ def cancel_contracts(spark: SparkSession, source: Source, output_dir: str | None
         )
     )
     remaining = without_contracts(tables, outcomes.where("outcome = 'deleted'"))
-    publish_changes(tables, output_dir, written=remaining, handled=requests)
+    publish_changes(tables, output_dir, job="cancel_contracts", written=remaining, handled=requests)
     return outcomes

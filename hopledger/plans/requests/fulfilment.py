@@ -74,6 +74,7 @@ def build_prepayments(
     publish_changes(
         tables,
         output_dir,
+        job="build_prepayments",
         written={
             "contract": marked_paid(tables["contract"], served),
             REJECTED: rejected(decisions).select("seq", *PREPAY_FIELDS, "reason"),
@@ -147,6 +148,7 @@ def build_shipments(
     publish_changes(
         tables,
         output_dir,
+        job="build_shipments",
         written={**closed_by_shipping(tables, accepted(decisions), lines), REJECTED: rejected(decisions)},
         added={"transfer_line": documents},
         copy_tables=copy_tables,

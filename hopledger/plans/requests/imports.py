@@ -44,12 +44,13 @@ def _decided(rows: DataFrame, reason: Column, values: Sequence[str]) -> DataFram
 
 
 def _import(
-    tables: Tables, output_dir: str | None, decisions: DataFrame, kind: str, table: str, copy_tables: bool
+    tables: Tables, output_dir: str | None, decisions: DataFrame, kind: str, table: str, copy_tables: bool, job: str
 ) -> DataFrame:
     numbered = stage(number_accepted(decisions, tables, kind, table))
     publish_changes(
         tables,
         output_dir,
+        job=job,
         written={REJECTED: rejected(numbered).select("seq", "payload", "reason")},
         added={table: accepted(numbered)},
         copy_tables=copy_tables,
@@ -91,7 +92,7 @@ def import_catalog_rows(
     """
     tables = open_tables(spark, source)
     decisions = decide_new_beers(tables, tables.requests("new_beer", "payload"))
-    imported = _import(tables, output_dir, decisions, "new_beer", "beer", copy_tables)
+    imported = _import(tables, output_dir, decisions, "new_beer", "beer", copy_tables, "import_catalog_rows")
     return imported.select("seq", "reason", "beer_id", *BEER_VALUES)
 
 
@@ -144,5 +145,6 @@ def import_purchase_headers(
     """
     tables = open_tables(spark, source)
     decisions = decide_new_contracts(tables, tables.requests("new_contract", "payload"), today)
-    imported = _import(tables, output_dir, decisions, "new_contract", "contract", copy_tables)
+    job = "import_purchase_headers"
+    imported = _import(tables, output_dir, decisions, "new_contract", "contract", copy_tables, job)
     return imported.select("seq", "reason", "contract_id", *CONTRACT_VALUES)

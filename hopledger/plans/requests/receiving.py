@@ -124,6 +124,7 @@ def receive_goods(
     publish_changes(
         tables,
         output_dir,
+        job="receive_goods",
         written={"invoice": invoices.select(*INVOICE_HEADER), REJECTED: rejected_calls(requests, decisions)},
         added={"invoice_line": lines_of_invoices(items, invoices)},
         handled=items,
@@ -198,6 +199,7 @@ def admit_receipt_lines(
     publish_changes(
         tables,
         output_dir,
+        job="admit_receipt_lines",
         written={REJECTED: rejected(decisions)},
         added={"invoice_line": accepted(decisions)},
         copy_tables=copy_tables,

@@ -87,6 +87,7 @@ def schedule_deliveries(
     publish_changes(
         tables,
         output_dir,
+        job="schedule_deliveries",
         written={
             "delivery_plan": documents.plan_headers(accepted(decisions), completed=False),
             REJECTED: rejected(decisions).select("seq", *SCHEDULE_FIELDS, "reason"),

@@ -98,6 +98,7 @@ def settle_payments(
     publish_changes(
         tables,
         output_dir,
+        job="settle_payments",
         written={
             "contract": marked_paid(tables["contract"], decisions.where("settles")),
             REJECTED: rejected(decisions),

@@ -80,5 +80,5 @@ def apply_staff_changes(spark: SparkSession, source: Source, output_dir: str | N
     staff = merged_staff(tables, changes.where("kind = 'hire'"), changes.where("kind = 'dismiss'"))
     refused = rejected(decisions).select("seq", "kind", "request_date", "employee_id", "payload", "reason")
     written = {"employee": staff.drop("staff_change"), REJECTED: refused}
-    publish_changes(tables, output_dir, written=written, handled=decisions)
+    publish_changes(tables, output_dir, job="apply_staff_changes", written=written, handled=decisions)
     return staff.drop("phone")

@@ -49,7 +49,7 @@ def delivery_completion(spark: SparkSession, source: Source, output_dir: str | N
         "contract": corrected_contracts(tables, status),
         "plan_item": update_rows(tables["plan_item"], items.drop("is_paid"), PLAN_ITEM),
     }
-    tables.publish(output_dir, corrected)
+    tables.publish(output_dir, corrected, job="delivery_completion")
     return status
 
 

@@ -32,7 +32,7 @@ def approx_product_reach(spark: SparkSession, source: Source, output_dir: str |
     summaries = bought.groupBy("beer_id", "sale_year").agg(
         F.hll_sketch_agg("venue_id", REACH_LOG_REGISTERS).alias("venues")
     )
-    sketches = tables.publish(output_dir, {"reach_sketch": summaries}).read("reach_sketch")
+    sketches = tables.publish(output_dir, {"reach_sketch": summaries}, job="approx_product_reach").read("reach_sketch")
     yearly = sketches.select(
         "beer_id",
         F.col("sale_year").cast("string").alias("sales_period"),

@@ -143,7 +143,7 @@ def generate_dimensions(
         "venue": _venues(*blank("venue"), sizes["address"]),
         "beer": _beers(*blank("beer"), sizes["brewery"]),
     }
-    release = tables.publish(output_dir, created, seed=seed)
+    release = tables.publish(output_dir, created, job="generate_dimensions", seed=seed)
 
     def listed(entity: str, label: str, parent: Column | str, *details: Column | str) -> DataFrame:
         rows = release.read(entity).select(F.lit(entity), f"{entity}_id", label, parent, *details)

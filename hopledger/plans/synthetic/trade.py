@@ -107,7 +107,7 @@ def generate_purchases(
     rows = documents.purchase_rows(orders, lines, paid, per_item.choice("type", PURCHASE_TYPES))
     rows["payment"] = rows["payment"].withColumn("recorded_at", utc_midnight("payment_date"))
     rows["warehouse_stock"] = lines.groupBy(*STOCK_PAIR).agg(F.sum("quantity").alias("quantity"))
-    tables.publish(output_dir, _as_tables(rows) | {"invoice": documents.invoice_headers(orders)}, seed=seed)
+    tables.publish(output_dir, _as_tables(rows) | {"invoice": documents.invoice_headers(orders)}, job="generate_purchases", seed=seed)
     return lines.select(
         F.col("contract_id").alias("contract_no"),
         "beer_id",
@@ -166,7 +166,7 @@ def generate_sales(
         "delivery_plan": documents.plan_headers(orders, completed=True),
         "warehouse_stock": stock_table(take_from_stock(tables["warehouse_stock"], lines)),
     }
-    tables.publish(output_dir, created, seed=seed)
+    tables.publish(output_dir, created, job="generate_sales", seed=seed)
     return lines.select(
         F.col("contract_id").alias("contract_no"),
         "beer_id",

@@ -1,5 +1,6 @@
 """Small-file operations on whichever file system Spark resolves a path to (local, HDFS, object store)."""
 
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def matching_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, last first. Only those that are asked for leave the JVM."""
+    file_system, location = _locate(spark, pattern)
+    in_order = file_system.globStatus(location) or ()
+    return (in_order[position].getPath().toString() for position in reversed(range(len(in_order))))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -42,6 +50,13 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def move_folder(spark: SparkSession, path: str, destination: str) -> None:
+    """Move a folder that this run has created to an unused path on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, destination)[1]):
+        raise OSError(f"cannot move {path} to {destination}")
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run has created, with its contents."""
     file_system, location = _locate(spark, path)

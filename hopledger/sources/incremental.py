@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hopledger.operators.changes import conform
-from hopledger.sources.releases import publishing, releases
+from hopledger.operators.joins import stack
+from hopledger.session import concurrently
+from hopledger.sources.releases import newest_first, publishing
 
 VERSION = "_version"
-SNAPSHOT_INTERVAL = 16
+MERGE_WIDTH = 4
 
 
 @dataclass(frozen=True)
@@ -22,54 +24,69 @@ class StoredTable:
     name: str
     columns: str
     key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
 
 class IncrementalStore:
     """A folder of releases that each hold one step's changes. It expects one writer at a time.
 
-    Every few steps the keyed tables are written whole, so a read never merges more than a few releases.
+    Whenever `merge_width` releases hold equally many steps, they are written again as one. A read thus opens a
+    few releases even after a million steps, and a row is rewritten only a few times.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, snapshot_interval: int = SNAPSHOT_INTERVAL):
+    def __init__(self, spark: SparkSession, folder: str, merge_width: int = MERGE_WIDTH):
         self.spark = spark
         self.folder = folder
-        self._snapshot_interval = snapshot_interval
-        self._releases = releases(spark, folder)
+        self._merge_width = merge_width
+        self._last = next(newest_first(spark, folder), None)
 
     @property
     def notes(self) -> Mapping[str, Any]:
         """What the last completed step recorded about itself."""
-        return self._releases[-1].notes if self._releases else {}
+        return self._last.notes if self._last else {}
+
+    @property
+    def _parts(self) -> dict[str, int]:
+        """The releases that hold the current rows, oldest first, each with its number of steps."""
+        return self.notes.get("parts", {})
 
     def read(self, table: StoredTable, among: DataFrame | None = None) -> DataFrame:
         """The table's current rows; with `among`, only those whose key occurs in that frame."""
-        paths = []
-        for release in reversed(self._releases):
-            paths.append(release.path(table.name))
-            if table.key and release.notes["snapshot"]:
-                break
+        return self._read(table, list(self._parts), among)
+
+    def _read(self, table: StoredTable, parts: list[str], among: DataFrame | None = None) -> DataFrame:
+        schema = StructType.fromDDL(table.columns)
+        paths = [f"{self.folder}/{part}/{table.name}.parquet" for part in parts]
         if not paths:
-            return conform(self.spark.range(1).limit(0), StructType.fromDDL(table.columns))
+            return conform(self.spark.range(1).limit(0), schema)
 
-        rows = self.spark.read.schema(f"{table.columns}, {VERSION} int").parquet(*paths)
+        reader = self.spark.read.schema(f"{table.columns}, {VERSION} int")
+        rows = stack(map(reader.parquet, paths)) if table.partition_by else reader.parquet(*paths)
         if among is not None:
             rows = rows.join(among.select(*table.key).distinct(), list(table.key), "left_semi")
         if table.key and len(paths) > 1:
             newest = F.max(VERSION).over(Window.partitionBy(*table.key))
-            rows = rows.withColumn("_is_current", F.col(VERSION) == newest).where("_is_current").drop("_is_current")
-        return rows.drop(VERSION)
+            rows = rows.withColumn("_is_current", F.col(VERSION) == newest).where("_is_current")
+        return rows.select(*schema.names)
 
     def commit(self, changes: Mapping[StoredTable, DataFrame], **notes: Any) -> None:
         """Apply one step's changes, all or none. Every step must name every table of the store."""
-        version = len(self._releases)
-        snapshot = version % self._snapshot_interval == 0
-        written = {}
-        for table, rows in changes.items():
-            rows = conform(rows, StructType.fromDDL(table.columns))
-            if snapshot and table.key:
-                untouched = self.read(table).join(rows, list(table.key), "left_anti")
-                rows = rows.unionByName(untouched)
-            written[table.name] = rows.withColumn(VERSION, F.lit(version))
-        with publishing(self.spark, self.folder, snapshot=snapshot, **notes) as release:
-            release.write_all(written)
-        self._releases.append(release)
+        kept, merged, steps, width = dict(self._parts), [], 1, self._merge_width
+        while list(kept.values()).count(steps) == width - 1:
+            merged += [kept.popitem()[0] for _ in range(width - 1)]
+            steps *= width
+
+        def contents(table: StoredTable) -> DataFrame:
+            rows = conform(changes[table], StructType.fromDDL(table.columns))
+            if merged:
+                older = self._read(table, merged)
+                rows = rows.unionByName(older.join(rows, list(table.key), "left_anti") if table.key else older)
+            if merged or table.partition_by:
+                rows = rows.hint("rebalance", *table.partition_by)
+            return rows.withColumn(VERSION, F.lit(sum(self._parts.values())))
+
+        job = f"the store of {', '.join(sorted(table.name for table in changes))}"
+        with publishing(self.spark, self.folder, job=job, **notes) as release:
+            concurrently(self.spark, lambda each: release.write(each.name, contents(each), each.partition_by), changes)
+            release.notes["parts"] = kept | {release.name: steps}
+        self._last = release

@@ -2,7 +2,8 @@
 
 Each run writes a new numbered release under its output folder and marks it complete last. Readers see
 complete releases only, so a stopped run changes nothing. A run that read the folder's earlier releases
-builds on them; any other run, such as a rerun, supersedes them. Nothing is ever overwritten or deleted.
+builds on them. One that did not supersedes them if it is a rerun of the same job, and is refused otherwise.
+Nothing is ever overwritten or deleted.
 """
 
 import json
@@ -25,15 +26,25 @@ MANIFEST = "_manifest.json"
 COMPLETE = "_COMPLETE"
 
 
+class OutputInUse(ValueError):
+    """Publishing would hide what another job has published to the same folder."""
+
+
 @dataclass
 class Release:
-    """One run's tables, the name of the `parent` release it builds on, and free-form `notes` for later runs."""
+    """The tables of one run of a `job`, the name of the `parent` release it builds on, and `notes` for later runs."""
 
     spark: SparkSession
     folder: str
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     parent: str | None = None
+    job: str | None = None
+
+    @property
+    def name(self) -> str:
+        """The release's name within its output folder."""
+        return self.folder.rpartition("/")[2]
 
     def __contains__(self, name: str) -> bool:
         return name in self.schemas
@@ -75,46 +86,77 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else fresh_folder(spark, "output")
 
 
-def _name(folder: str) -> str:
-    return folder.rpartition("/")[2]
-
-
 @contextmanager
 def publishing(
-    spark: SparkSession, output_dir: str | None, inputs: Collection[Release] = (), **notes: Any
+    spark: SparkSession, output_dir: str | None, inputs: Collection[Release] = (), *, job: str, **notes: Any
 ) -> Iterator[Release]:
     """Open the next release of a run that read the `inputs`. It becomes visible only if the block succeeds."""
     root = output_folder(spark, output_dir)
-    taken = files.matching(spark, f"{root}/{PREFIX}[0-9]*")
-    number = int(taken[-1].rpartition(PREFIX)[2]) + 1 if taken else 1
-    parent = max((_name(earlier.folder) for earlier in inputs if earlier.folder in taken), default=None)
-    release = Release(spark, f"{root}/{PREFIX}{number:08d}", notes=notes, parent=parent)
+    parent = _parent(current_releases(spark, root), inputs, job)
+    last = next(files.matching_backwards(spark, f"{root}/{PREFIX}[0-9]*"), f"{PREFIX}0")
+    number = int(last.rpartition(PREFIX)[2]) + 1
+    release = Release(spark, f"{root}/{PREFIX}{number:08d}", notes=notes, parent=parent, job=job)
     files.create_text(spark, f"{release.folder}/{STARTED}")
     yield release
-    manifest = json.dumps({"schemas": release.schemas, "notes": release.notes, "parent": release.parent})
-    files.create_text(spark, f"{release.folder}/{MANIFEST}", manifest)
+    manifest = {name: getattr(release, name) for name in ("schemas", "notes", "parent", "job")}
+    files.create_text(spark, f"{release.folder}/{MANIFEST}", json.dumps(manifest))
     files.create_text(spark, f"{release.folder}/{COMPLETE}")
 
 
+def _parent(current: Sequence[Release], inputs: Collection[Release], job: str) -> str | None:
+    """The newest current release that the run has read. Those after it are superseded, so they must be its own."""
+    read = {release.folder for release in inputs}
+    for release in reversed(current):
+        if release.folder in read:
+            return release.name
+        if release.job != job:
+            raise OutputInUse(
+                f"{job} would hide {release.folder}, which {release.job} published; "
+                "add that output folder to the source, or publish to another one"
+            )
+    return None
+
+
+def _complete(spark: SparkSession, folder_pattern: str) -> Iterator[Release]:
+    for marker in files.matching_backwards(spark, f"{folder_pattern}/{COMPLETE}"):
+        folder = marker.rpartition("/")[0]
+        yield Release(spark, folder, **json.loads(files.read_text(spark, f"{folder}/{MANIFEST}")))
+
+
+def release_at(spark: SparkSession, folder: str) -> Release | None:
+    """The release that a folder is, if it is a complete one."""
+    return next(_complete(spark, folder), None)
+
+
+def newest_first(spark: SparkSession, output_dir: str) -> Iterator[Release]:
+    """The folder's complete releases. A manifest is read only when its release is reached."""
+    return _complete(spark, f"{output_dir}/{PREFIX}[0-9]*")
+
+
 def releases(spark: SparkSession, output_dir: str) -> list[Release]:
-    """The folder's complete releases, oldest first."""
-    markers = files.matching(spark, f"{output_dir}/{PREFIX}[0-9]*/{COMPLETE}")
-    folders = [marker.rpartition("/")[0] for marker in markers]
-    return [Release(spark, folder, **json.loads(files.read_text(spark, f"{folder}/{MANIFEST}"))) for folder in folders]
+    """All of the folder's complete releases, oldest first."""
+    return list(newest_first(spark, output_dir))[::-1]
 
 
 def current_releases(spark: SparkSession, output_dir: str) -> list[Release]:
     """The folder's newest complete release and those it builds on, oldest first."""
     chain = []
-    for release in reversed(releases(spark, output_dir)):
-        if not chain or chain[-1].parent == _name(release.folder):
+    for release in newest_first(spark, output_dir):
+        if not chain or chain[-1].parent == release.name:
             chain.append(release)
+            if release.parent is None:
+                break
     return chain[::-1]
 
 
+def newest_holding(spark: SparkSession, output_dir: str, *names: str) -> Release:
+    """The newest complete release that holds one of the tables."""
+    for release in newest_first(spark, output_dir):
+        if any(name in release for name in names):
+            return release
+    raise FileNotFoundError(f"no complete release under {output_dir} holds {' or '.join(names)}")
+
+
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """A table as the newest complete release that holds it has stored it."""
-    for release in reversed(releases(spark, output_dir)):
-        if name in release:
-            return release.read(name)
-    raise FileNotFoundError(f"no complete release under {output_dir} holds {name}")
+    return newest_holding(spark, output_dir, name).read(name)

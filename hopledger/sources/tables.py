@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hopledger.operators.joins import attach
 from hopledger.session import concurrently
 from hopledger.sources import files
-from hopledger.sources.releases import Release, current_releases, publishing
+from hopledger.sources.releases import Release, current_releases, publishing, release_at
 from hopledger.sources.schema import TABLES
 from hopledger.sources.scratch import stage
 from hopledger.sources.sizes import is_small
@@ -84,13 +84,13 @@ class Tables:
             return None
         return self.spark.read.schema(holders[-1].schema(name)).parquet(*[release.path(name) for release in holders])
 
-    def publishing(self, output_dir: str | None, **notes: Any) -> AbstractContextManager[Release]:
-        """Open a release for tables derived from this data set."""
-        return publishing(self.spark, output_dir, self.history, **notes)
+    def publishing(self, output_dir: str | None, *, job: str, **notes: Any) -> AbstractContextManager[Release]:
+        """Open a release for tables that a job derives from this data set."""
+        return publishing(self.spark, output_dir, self.history, job=job, **notes)
 
-    def publish(self, output_dir: str | None, tables: Mapping[str, DataFrame], **notes: Any) -> Release:
+    def publish(self, output_dir: str | None, tables: Mapping[str, DataFrame], *, job: str, **notes: Any) -> Release:
         """Publish independent tables, derived from this data set, as one release."""
-        with self.publishing(output_dir, **notes) as release:
+        with self.publishing(output_dir, job=job, **notes) as release:
             release.write_all(tables)
         return release
 
@@ -176,10 +176,12 @@ Source = str | PathLike | Sequence[str | PathLike] | Tables
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """Open a data set from a folder, or from a base folder followed by folders that update it.
 
-    A later folder is either a job's output folder or holds `NAME.parquet` tables itself.
+    A later folder is either a job's output folder or holds `NAME.parquet` tables itself. A base that is a
+    release, such as a consolidated one, brings its side tables and notes along.
     """
     if isinstance(source, Tables):
         return source
     folders = [source] if isinstance(source, (str, PathLike)) else source
     base, *updates = [str(folder).rstrip("/") for folder in folders]
-    return reduce(Tables.updated_from, updates, Tables(spark, base))
+    release = release_at(spark, base)
+    return reduce(Tables.updated_from, updates, Tables(spark, base, history=(release,) if release else ()))

@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from hopledger import open_tables
-from hopledger.jobs import load_master_data, table_counts
+from hopledger.jobs import load_master_data, publish_price_list, table_counts, upsert_stock_receipts
 from hopledger.session import concurrently
 from hopledger.sources.incremental import IncrementalStore, StoredTable
-from hopledger.sources.releases import publishing, read_published, releases
-from hopledger.sources.scratch import CHECKPOINT_SETTING, shared_folder, stage, temporary_tables
+from hopledger.sources.releases import OutputInUse, publishing, read_published, releases
+from hopledger.sources.scratch import CHECKPOINT_SETTING, shared_folder, stage, stage_result, temporary_tables
 from hopledger.sources.tables import SchemaMismatch
 from tests.support.datasets import ordered, rows
 
@@ -33,14 +33,14 @@ def test_a_table_that_differs_from_its_schema_fails_the_job(spark, dataset, job,
 
 
 def test_an_unfinished_release_is_never_seen(spark, out):
-    with publishing(spark, out) as release:
+    with publishing(spark, out, job="count") as release:
         release.write("numbers", spark.range(1))
-    with pytest.raises(InterruptedError), publishing(spark, out) as release:
+    with pytest.raises(InterruptedError), publishing(spark, out, job="count") as release:
         release.write("numbers", spark.range(2))
         raise InterruptedError
     assert read_published(spark, out, "numbers").count() == 1
 
-    with publishing(spark, out) as release:
+    with publishing(spark, out, job="count") as release:
         release.write("numbers", spark.range(3))
     assert read_published(spark, out, "numbers").count() == 3
     assert [Path(release.folder).name for release in releases(spark, out)] == ["release-00000001", "release-00000003"]
@@ -51,7 +51,8 @@ def test_a_rerun_supersedes_and_a_follow_up_builds_on(spark, dataset, out):
 
     def add_employee(source, employee_id):
         tables = open_tables(spark, source)
-        tables.publish(out, {"added_employee": tables["employee"].where("employee_id = 1").replace(1, employee_id)})
+        newcomer = tables["employee"].where("employee_id = 1").replace(1, employee_id)
+        tables.publish(out, {"added_employee": newcomer}, job="add_employee")
         return [found for (found,) in ordered(open_tables(spark, [data, out, out])["employee"], "employee_id")]
 
     assert add_employee(data, 2) == [1, 2]
@@ -59,18 +60,49 @@ def test_a_rerun_supersedes_and_a_follow_up_builds_on(spark, dataset, out):
     assert add_employee([data, out], 4) == [1, 3, 4]
 
 
-def test_a_store_upserts_and_appends_across_snapshots(spark, out):
+def test_a_store_upserts_and_appends_across_merges(spark, out):
     keyed, log = StoredTable("keyed", "key long, step long", key=("key",)), StoredTable("log", "key long, step long")
     assert IncrementalStore(spark, out).read(keyed).isEmpty()
     for step, keys in enumerate([[1, 2], [2], [3], [1, 1]]):
         changed = spark.createDataFrame([(key, step) for key in keys], keyed.columns)
-        IncrementalStore(spark, out, snapshot_interval=2).commit({keyed: changed, log: changed}, step=step)
+        IncrementalStore(spark, out, merge_width=2).commit({keyed: changed, log: changed}, step=step)
     store = IncrementalStore(spark, out)
     assert ordered(store.read(keyed), "key", "step") == [(1, 3), (1, 3), (2, 1), (3, 2)]
     assert rows(store.read(keyed, among=spark.range(2, 3).toDF("key"))) == [(2, 1)]
     assert store.read(log).count() == 6 and store.notes["step"] == 3
 
 
+def test_a_job_cannot_hide_what_another_one_published(spark, dataset, out):
+    data = dataset(beer=[{}], request_log=[dict(kind="move", warehouse_id=1, beer_id=1, quantity=5)])
+    upsert_stock_receipts(spark, data, out)
+    with pytest.raises(OutputInUse, match="upsert_stock_receipts"):
+        publish_price_list(spark, data, out)
+    publish_price_list(spark, [data, out], out)
+    with pytest.raises(OutputInUse, match="publish_price_list"):
+        upsert_stock_receipts(spark, data, out)
+    assert rows(open_tables(spark, [data, out])["warehouse_stock"]) == [(1, 1, 5)]
+
+
+def test_the_files_that_a_store_reads_do_not_pile_up(spark, out):
+    log, store, files_read = StoredTable("log", "id long"), IncrementalStore(spark, out), []
+    for step in range(16):
+        store.commit({log: spark.range(step, step + 1, numPartitions=1)})
+        files_read.append(len(store.read(log).inputFiles()))
+    assert files_read == [1, 2, 3, 1, 2, 3, 4, 2, 3, 4, 5, 3, 4, 5, 6, 1]
+    assert ordered(store.read(log), "id") == [(step,) for step in range(16)]
+
+
+def test_a_staged_result_outlives_the_tables_it_was_built_from(spark):
+    on_the_way = []
+
+    def build():
+        on_the_way.append(stage(spark.range(3)))
+        return on_the_way[0].where("id > 0")
+
+    assert stage_result(spark, build).count() == 2
+    assert not any(Path(urlparse(path).path).exists() for path in on_the_way[0].inputFiles())
+
+
 def test_staged_rows_live_in_the_configured_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stage(spark.range(3)).inputFiles())
 
