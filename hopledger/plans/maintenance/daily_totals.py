@@ -2,55 +2,65 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.functions.money import line_value
-from hopledger.operators.joins import stack
+from hopledger.operators.joins import attach
 from hopledger.sources.incremental import IncrementalStore, StoredTable
 from hopledger.sources.releases import output_folder
+from hopledger.sources.scratch import stage, temporary_tables
 from hopledger.sources.tables import Source, Tables, open_tables
 
 BASE_ENTERED_BEFORE = datetime(2026, 9, 1, tzinfo=UTC)
 
+# A day that has lost all its lines stays stored with a line count of 0.
+DAY = ["beer_id", "transfer_date"]
 DAILY_BEER_SALES = StoredTable(
     "daily_beer_sales",
     "beer_id long, transfer_date date, line_count long, qty_sold decimal(38,3), sales_rub decimal(38,5), "
     "first_entry timestamp, last_entry timestamp",
-    key=("beer_id", "transfer_date"),
+    key=tuple(DAY),
 )
 ADDITIVE = ("line_count", "qty_sold", "sales_rub")
 
+# The files of shipment lines that the totals cover, under one key so that each merge replaces the list.
+MERGED_FILES = StoredTable("merged_file", "table_name string, path string, bytes long, modified timestamp", ("table_name",))
 
-def _per_day(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*DAILY_BEER_SALES.key).agg(
-        *[F.sum(name).alias(name) for name in ADDITIVE],
-        F.min("first_entry").alias("first_entry"),
-        F.max("last_entry").alias("last_entry"),
+
+def _per_day(lines: DataFrame) -> DataFrame:
+    distinct = lines.select("document_id", *DAY, "quantity", "actual_price", "recorded_at").distinct()
+    return distinct.groupBy(*DAY).agg(
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("qty_sold"),
+        F.sum(line_value()).alias("sales_rub"),
+        F.min("recorded_at").alias("first_entry"),
+        F.max("recorded_at").alias("last_entry"),
     )
 
 
-def merge_entered_sales(store: IncrementalStore, tables: Tables, which: Column) -> None:
-    """Add the chosen shipment lines that were entered after the last merge to the stored totals.
+def merge_new_files(store: IncrementalStore, tables: Tables) -> None:
+    """Recount the beers and days that occur in shipment files which the stored totals do not cover yet.
 
-    Only the days they touch are written. The store remembers the last entry time it has seen, in the same
-    commit, so merging the same lines again changes nothing.
+    Entry times play no part, so a back-dated line counts, and a copy of a merged line does not count twice. If a
+    merged file is gone, lines may have been deleted, so every stored day is recounted. Only changed rows are written.
     """
-    if "entered_through" in store.notes:
-        which &= F.col("recorded_at") > F.timestamp_micros(F.lit(store.notes["entered_through"]))
-    (entered_through,) = tables["transfer_line"].where(which).agg(F.unix_micros(F.max("recorded_at"))).first()
-    if entered_through is None:
+    lines, stored, modified = tables["transfer_line"], store.read(DAILY_BEER_SALES), "_metadata.file_modification_time"
+    listed = lines.select(F.lit("transfer_line"), "_metadata.file_path", "_metadata.file_size", modified)
+    merged = store.read(MERGED_FILES)
+    present = stage(listed.toDF(*merged.columns).distinct())
+    (oldest_new,) = present.subtract(merged).agg(F.unix_micros(F.min("modified"))).first()
+    lost_files = not merged.subtract(present).isEmpty()
+    if oldest_new is None and not lost_files:
         return
-    lines = tables.shipments("transfer_date", "quantity", "actual_price", "recorded_at", where=which).select(
-        *DAILY_BEER_SALES.key,
-        F.lit(1).alias("line_count"),
-        F.col("quantity").alias("qty_sold"),
-        line_value().alias("sales_rub"),
-        F.col("recorded_at").alias("first_entry"),
-        F.col("recorded_at").alias("last_entry"),
-    )
-    merged = _per_day(stack([lines, store.read(DAILY_BEER_SALES, among=tables["transfer_line"].where(which))]))
-    store.commit({DAILY_BEER_SALES: merged}, entered_through=entered_through)
+
+    # Spark skips whole files by this filter.
+    arrived = lines.where(F.col(modified) >= F.timestamp_micros(F.lit(oldest_new).cast("long"))).select(*DAY)
+    touched = stage((arrived.union(stored.select(*DAY)) if lost_files else arrived).distinct())
+    (first_day,) = touched.agg(F.min("transfer_date")).first()
+    recounted = _per_day(attach(lines.where(F.col("transfer_date") >= F.lit(first_day)), touched, DAY, "left_semi"))
+    totals = touched.join(recounted, DAY, "left").fillna(0, subset=["line_count"])
+    store.commit({DAILY_BEER_SALES: totals.subtract(store.read(DAILY_BEER_SALES, touched)), MERGED_FILES: present})
 
 
 def merge_late_sales(
@@ -68,9 +78,11 @@ def merge_late_sales(
     tables = open_tables(spark, source)
     store = IncrementalStore(spark, output_folder(spark, output_dir))
     cutoff = F.lit(base_before if base_before.tzinfo else base_before.replace(tzinfo=UTC))
-    merge_entered_sales(store, tables, F.col("recorded_at") < cutoff)
-    merge_entered_sales(store, tables, F.col("recorded_at") >= cutoff)
+    if not store.notes:
+        base = _per_day(tables["transfer_line"].where(F.col("recorded_at") < cutoff))
+        store.commit({DAILY_BEER_SALES: base, MERGED_FILES: store.read(MERGED_FILES)})
+    with temporary_tables(spark):
+        merge_new_files(store, tables)
     action = F.when(F.col("last_entry") < cutoff, "unchanged").when(F.col("first_entry") >= cutoff, "inserted")
-    return store.read(DAILY_BEER_SALES).select(
-        *DAILY_BEER_SALES.key, *ADDITIVE, action.otherwise("updated").alias("merge_action")
-    )
+    days = store.read(DAILY_BEER_SALES).where("line_count > 0")
+    return days.select(*DAY, *ADDITIVE, action.otherwise("updated").alias("merge_action"))

@@ -57,6 +57,28 @@ def test_late_sales_are_merged_once_and_a_stopped_merge_changes_nothing(spark, d
     assert stored() == {1: 12, 2: 5}
 
 
+def test_a_merge_follows_booked_and_deleted_lines_whatever_their_entry_time(spark, dataset, tmp_path, out):
+    late = dict(recorded_at="2026-09-20T00:00:00")
+    sale = dict(kind="sell", partner_id=1, warehouse_id=1, beer_id=1, quantity=10)
+    data = dataset(
+        partner=[{}],
+        warehouse=[{}],
+        beer=[{}],
+        transfer_line=[late, dict(late, beer_id=2, contract_id=7)],
+        request_log=[sale, dict(kind="cancel", contract_id=7)],
+    )
+    source = [data, tmp_path / "ledger"]
+
+    def merged():
+        return ordered(jobs.merge_late_sales(spark, source, out), "beer_id", "line_count", "qty_sold")
+
+    assert merged() == [(1, 1, 1), (2, 1, 1)]
+    jobs.book_sales_orders(spark, source, source[1])
+    assert merged() == [(1, 2, 11), (2, 1, 1)]
+    jobs.delete_documents(spark, source, source[1])
+    assert merged() == [(1, 2, 11)]
+
+
 def test_a_purge_takes_its_thresholds_and_writes_every_table(spark, dataset, out):
     data = dataset(beer=[{}] * 3, warehouse=[{}], warehouse_stock=[dict(beer_id=1), dict(beer_id=3)])
     report = {
