@@ -29,7 +29,7 @@ from hopledger.operators.ordering import Ordering
 from hopledger.operators.running import latest, running, total
 from hopledger.plans.inventory.movements import is_movement
 from hopledger.plans.inventory.placement import purchases_to_place, warehouse_sites
-from hopledger.plans.measures import STOCK_PAIR
+from hopledger.plans.measures import STOCK_PAIR, items_with_receipts
 from hopledger.plans.outputs import accepted
 from hopledger.plans.requests import booking, fulfilment, imports, receiving, scheduling, settlement, staff
 from hopledger.session import concurrently
@@ -99,7 +99,7 @@ def _typed_in(tables: Tables, requests: DataFrame, today: date) -> dict[str, Dat
 
 def _goods_received(tables: Tables, requests: DataFrame) -> dict[str, DataFrame]:
     items = receiving.check_calls(tables, of_kind(requests, "receipt"))
-    lines = receiving.check_lines(tables, of_kind(requests, "line"))
+    lines = receiving.check_lines(of_kind(requests, "line"), receiving.invoiced_beers(tables), items_with_receipts(tables))
     grants = stage(grant_in_turn(stack([receiving.call_claims(items), receiving.line_claims(lines)])))
     return {
         "receipt_items": items,

@@ -132,13 +132,20 @@ def receive_goods(
     return decisions.select("call_id", "reason", "invoice_id", "total_usd", "total_rub")
 
 
-def check_lines(tables: Tables, requests: DataFrame) -> DataFrame:
-    """Lines to add, with their invoice's header, their contract item, and what is wrong with them by themselves."""
-    stored = tables["invoice_line"]
-    headers = stored.groupBy("invoice_id").agg(*[F.min(name).alias(name) for name in (*CALL_HEADER, "invoice_date")])
+def invoiced_beers(tables: Tables) -> DataFrame:
+    """The beers on each stored invoice, with the invoice's header."""
+    return tables["invoice_line"].select("invoice_id", "beer_id", *CALL_HEADER, "invoice_date")
+
+
+def check_lines(requests: DataFrame, invoiced: DataFrame, items: DataFrame) -> DataFrame:
+    """Lines to add, with their invoice's header, their contract item, and what is wrong with them by themselves.
+
+    They are looked up in rows like those of `invoiced_beers` and of `items_with_receipts`.
+    """
+    headers = invoiced.groupBy("invoice_id").agg(*[F.min(name).alias(name) for name in (*CALL_HEADER, "invoice_date")])
     lines = attach(requests.select("seq", *LINE_FIELDS), headers, "invoice_id")
-    lines = mark_present(lines, stored.select("invoice_id", "beer_id").distinct(), "already_stored")
-    lines = attach(lines, measures.items_with_receipts(tables).drop("price"), CONTRACT_ITEM)
+    lines = mark_present(lines, invoiced.select("invoice_id", "beer_id").distinct(), "already_stored")
+    lines = attach(lines, items.drop("price"), CONTRACT_ITEM)
     priced = holds((F.col("price_usd") >= 0) & (F.col("price_rub") >= 0))
     return stage(lines.withColumn("is_invalid", not_positive("quantity") | ~priced))
 
@@ -172,9 +179,9 @@ def judge_lines(lines: DataFrame, grants: DataFrame) -> DataFrame:
     )
 
 
-def decide_lines(tables: Tables, requests: DataFrame) -> DataFrame:
-    """Decide requests to add a line to a stored invoice."""
-    lines = check_lines(tables, requests)
+def decide_lines(requests: DataFrame, invoiced: DataFrame, items: DataFrame) -> DataFrame:
+    """Decide requests to add a line to a stored invoice, given what `check_lines` needs."""
+    lines = check_lines(requests, invoiced, items)
     return judge_lines(lines, grant_in_turn(line_claims(lines)))
 
 
@@ -193,7 +200,8 @@ def admit_receipt_lines(
     run a single refusal raises `RequestRejected`, and nothing is published.
     """
     tables = open_tables(spark, source)
-    decisions = stage(decide_lines(tables, tables.requests("line", *LINE_FIELDS)))
+    requests = tables.requests("line", *LINE_FIELDS)
+    decisions = stage(decide_lines(requests, invoiced_beers(tables), measures.items_with_receipts(tables)))
     if strict:
         require_all_accepted(decisions)
     publish_changes(

@@ -2,7 +2,8 @@
 
 Arrival decides: requests count in the order of their micro-batches, and by `seq` within one. Each batch goes
 through the same operators as the batch job, starting from the stored state, so a busy contract or stock pair
-is still spread over many tasks. Keyed Python state would confine it to one.
+is still spread over many tasks. Keyed Python state would confine it to one. What the stored receipts and
+payments add up to is worked out once, when a job is built.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 from hopledger.functions.logic import holds
 from hopledger.functions.money import or_zero
 from hopledger.operators.changes import append_rows, update_rows
-from hopledger.operators.joins import stack
+from hopledger.operators.joins import attach, stack
 from hopledger.operators.ledger import floored_balances
 from hopledger.plans.inventory.movements import is_movement
-from hopledger.plans.measures import STOCK_PAIR
+from hopledger.plans.measures import CONTRACT_ITEM, STOCK_PAIR, items_with_receipts
 from hopledger.plans.outputs import accepted
-from hopledger.plans.requests.receiving import LINE_FIELDS, decide_lines
+from hopledger.plans.requests.receiving import LINE_FIELDS, decide_lines, invoiced_beers
 from hopledger.plans.requests.settlement import PAYMENT_FIELDS, decide_payments, purchase_accounts
 from hopledger.sources.incremental import IncrementalStore, StoredTable
 from hopledger.sources.releases import output_folder
@@ -54,12 +55,17 @@ def _first_copies(requests: DataFrame, which: Column, *fields: str) -> DataFrame
 def receipt_guard(requests: DataFrame, tables: Tables, folder: str) -> StreamJob:
     """Decide arriving invoice lines. The lines admitted so far count as received."""
     store = IncrementalStore(tables.spark, folder)
+    opening_items = stage(items_with_receipts(tables).drop("price"))
 
     def step(batch: DataFrame) -> dict[StoredTable, DataFrame]:
-        received = append_rows(tables["invoice_line"], store.read(ADMITTED_LINES))
-        contracts = tables["invoice_line"].join(batch, "invoice_id", "left_semi").select("contract_id")
-        relevant = tables.replacing(invoice_line=received).concerning(contracts, "invoice_line", "contract_item")
-        decisions = stage(decide_lines(relevant, batch))
+        admitted = store.read(ADMITTED_LINES)
+        invoiced = stage(append_rows(invoiced_beers(tables), admitted).join(batch, "invoice_id", "left_semi"))
+        entries = stack([opening_items, admitted.select(*CONTRACT_ITEM, F.col("quantity").alias("received_qty"))])
+        concerned = attach(entries, invoiced.select("contract_id").distinct(), "contract_id", "left_semi")
+        items = concerned.groupBy(*CONTRACT_ITEM).agg(
+            F.max("ordered_qty").alias("ordered_qty"), F.sum("received_qty").alias("received_qty")
+        )
+        decisions = stage(decide_lines(batch, invoiced, items))
         return {LINE_DECISIONS: decisions, ADMITTED_LINES: accepted(decisions)}
 
     lines = _first_copies(requests, F.col("kind") == "line", *LINE_FIELDS)
@@ -69,10 +75,12 @@ def receipt_guard(requests: DataFrame, tables: Tables, folder: str) -> StreamJob
 def payment_settlement(requests: DataFrame, tables: Tables, folder: str) -> StreamJob:
     """Decide arriving supplier payments. A settled contract keeps refusing, however much later."""
     store = IncrementalStore(tables.spark, folder)
+    opening_accounts = stage(purchase_accounts(tables))
 
     def step(batch: DataFrame) -> dict[StoredTable, DataFrame]:
-        relevant = tables.concerning(batch.select("contract_id"), "contract", "plan_item", "payment")
-        accounts = update_rows(purchase_accounts(relevant), store.read(CONTRACT_ACCOUNTS, among=batch), "contract_id")
+        relevant = tables.concerning(batch.select("contract_id"), "plan_item")
+        opened = opening_accounts.join(batch.select("contract_id").distinct(), "contract_id", "left_semi")
+        accounts = update_rows(opened, store.read(CONTRACT_ACCOUNTS, among=batch), "contract_id")
         decisions = stage(decide_payments(relevant, batch, accounts))
         paid = accepted(decisions).groupBy("contract_id")
         changed = paid.agg(F.max("paid_usd").alias("paid_usd"), F.bool_or("settles").alias("is_paid"))
@@ -99,11 +107,12 @@ def stock_balance(requests: DataFrame, tables: Tables, folder: str) -> StreamJob
             F.lit(1).alias("movement_count"),
             is_short.cast("int").alias("short_issues"),
             F.col("seq").alias("last_seq"),
+            F.col("seq").alias("seq_in_batch"),
         )
         balances = stack([carried, entries]).groupBy(*STOCK_PAIR)
         return {
             STOCK_BALANCES: balances.agg(
-                F.max_by("balance", "last_seq").alias("balance"),
+                F.max_by("balance", "seq_in_batch").alias("balance"),
                 *[or_zero(F.sum(name)).alias(name) for name in ("movement_count", "short_issues")],
                 F.max("last_seq").alias("last_seq"),
             )

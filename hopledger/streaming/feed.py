@@ -5,46 +5,59 @@ ranges of `seq` and handed over one range at a time.
 """
 
 from collections.abc import Callable
+from math import ceil
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.sources import files
 from hopledger.sources.schema import TABLES
+from hopledger.sources.scratch import stage, temporary_tables
 from hopledger.sources.tables import Tables
-from hopledger.streaming.runtime import StreamJob
+from hopledger.streaming.runtime import StreamJob, batch_bytes
 
 DEFAULT_BATCHES = 3
-RANGE_PREFIX = "through_"
+RANGE_PREFIX = "range-"
+
+# What a request takes in memory, apart from its payload.
+REQUEST_BYTES = 200
 
 
 def replay_in_order(
     tables: Tables, kind: str, folder: str, batches: int, build: Callable[[DataFrame], StreamJob]
 ) -> DataFrame:
-    """Feed one kind of request to the job that `build` makes, in about `batches` steps, and return its result.
+    """Feed one kind of request to the job that `build` makes, and return its result.
 
-    A range's folder is named after its last `seq`, which is how a later run knows where to go on. The last
-    range found is written again, in case a stop cut it short; the jobs drop resent requests anyway.
+    There are about `batches` steps, or as many more as keep each within the session's batch size. A later run feeds
+    every request that is not in the feed yet, also one whose `seq` lies before those already decided.
     """
     if batches < 1:
         raise ValueError("a replay needs at least one batch")
-    spark, feed = tables.spark, f"{folder}/feed"
-    requests = tables.unhandled(tables["request_log"].where(F.col("kind") == kind))
-    fed = sorted(int(path.rpartition(RANGE_PREFIX)[2]) for path in files.matching(spark, f"{feed}/{RANGE_PREFIX}*"))
-    waiting = requests.where(F.col("seq") > fed[-1]) if fed else requests
-    ends = fed + _range_ends(waiting, batches)
-
-    job = build(spark.readStream.schema(TABLES["request_log"].schema).parquet(f"{feed}/{RANGE_PREFIX}*"))
-    for position in range(max(len(fed) - 1, 0), len(ends)):
-        rows = requests.where(F.col("seq") <= ends[position])
-        if position:
-            rows = rows.where(F.col("seq") > ends[position - 1])
-        rows.write.parquet(f"{feed}/{RANGE_PREFIX}{ends[position]}", mode="append")
-        job.catch_up()
-    return job.result()
-
-
-def _range_ends(requests: DataFrame, batches: int) -> list[int]:
-    shares = [step / batches for step in range(1, batches + 1)]
-    quantiles, last = requests.agg(F.percentile_approx("seq", shares), F.max("seq")).first()
-    return [] if last is None else sorted({end for end in quantiles[:-1] if end < last} | {last})
+    spark, schema = tables.spark, TABLES["request_log"].schema
+    feed, run = f"{folder}/feed/{RANGE_PREFIX}", uuid4().hex
+    with temporary_tables(spark):
+        job = build(spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(f"{feed}*"))
+        waiting = tables.unhandled(tables["request_log"].where(F.col("kind") == kind))
+        if resumes := any(files.matching_backwards(spark, f"{feed}*")):
+            waiting = stage(waiting.join(spark.read.schema(schema).parquet(f"{feed}*"), "seq", "left_anti"))
+
+        queue = f"{folder}/feed/waiting-{run}"
+        ranged = waiting.withColumn("range", _range_number(waiting, batches))
+        ranged.hint("rebalance", "range").write.parquet(queue, partitionBy="range")
+        ranges = files.matching(spark, f"{queue}/range=*")
+        for number, path in enumerate(ranges):
+            files.move_folder(spark, path, f"{feed}{run}-{number}")
+            job.catch_up()
+        files.remove_folder(spark, queue)
+        return job.catch_up() if resumes and not ranges else job.result()
+
+
+def _range_number(requests: DataFrame, batches: int) -> Column:
+    """A request's range, as text that sorts in the order of the ranges."""
+    (size,) = requests.agg(F.sum(F.coalesce(F.octet_length("payload"), F.lit(0)) + REQUEST_BYTES)).first()
+    count = max(batches, ceil((size or 0) / batch_bytes(requests.sparkSession)))
+    shares = [step / count for step in range(1, count + 1)]
+    (ends,) = requests.agg(F.percentile_approx("seq", shares, max(10_000, 10 * count))).first()
+    passed = F.filter(F.lit(ends or []).cast("array<long>"), lambda end: end < F.col("seq"))
+    return F.format_string("%08d", F.size(passed))

@@ -2,12 +2,14 @@
 
 Spark's own stream-stream join keeps all rows of a key in one task, and without a watermark it keeps them
 in the state store for good. Here both sides are kept in tables and each micro-batch is joined to them, which
-lets adaptive execution split a busy contract and lets the scan skip rows that are too old to match.
+lets adaptive execution split a busy contract. They are stored by month, so a batch opens only the months that can
+match, reads them once, and keeps only the rows of its own contracts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopledger.functions.dates import month_start
 from hopledger.operators.joins import attach, stack
 from hopledger.plans.measures import PLAN_ITEM
 from hopledger.sources.incremental import IncrementalStore, StoredTable
@@ -21,7 +23,11 @@ PREPAYMENT_WINDOW_DAYS = 180
 # A shipment line is identified by its document and beer, a paid plan item by its payment and item number.
 IDENTITY = ["is_payment", "id", "part"]
 
-SEEN = StoredTable("seen_row", "is_payment boolean, id long, part long, contract_id long, item_no int, day date")
+SEEN = StoredTable(
+    "seen_row",
+    "is_payment boolean, id long, part long, contract_id long, item_no int, day date, month_start date",
+    partition_by=("month_start",),
+)
 MATCHES = StoredTable(
     "prepayment_match", "document_id long, beer_id long, payment_id long, contract_id long, item_no int, days_ahead int"
 )
@@ -45,7 +51,8 @@ def _matches(lines_among: DataFrame, payments_among: DataFrame, window_days: int
 
 def _within_reach(batch: DataFrame, window_days: int) -> Column:
     first, last = batch.agg(F.date_sub(F.min("day"), window_days), F.date_add(F.max("day"), window_days)).first()
-    return F.col("day").between(F.lit(first), F.lit(last))
+    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
+    return F.col("month_start").between(F.trunc(first, "month"), last) & F.col("day").between(first, last)
 
 
 def prepayment_match(
@@ -55,10 +62,11 @@ def prepayment_match(
     store = IncrementalStore(lines.sparkSession, folder)
 
     def step(batch: DataFrame) -> dict[StoredTable, DataFrame]:
-        earlier = store.read(SEEN).where(_within_reach(batch, window_days))
+        in_reach = store.read(SEEN).where(_within_reach(batch, window_days)).drop("month_start")
+        earlier = stage(attach(in_reach, batch.select("contract_id").distinct(), "contract_id", "left_semi"))
         new = stage(batch.distinct().join(earlier, IDENTITY, "left_anti"))
         found = [_matches(new, stack([new, earlier]), window_days), _matches(earlier, new, window_days)]
-        return {SEEN: new, MATCHES: stack(found)}
+        return {SEEN: new.select("*", month_start("day")), MATCHES: stack(found)}
 
     return into_store(_in_one_layout(lines, payments), store, step, lambda: store.read(MATCHES))
 

@@ -23,17 +23,22 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A micro-batch reads up to this much per core of the cluster.
+# A micro-batch reads up to this much per core of the cluster, unless the setting gives its bytes.
+BATCH_BYTES_SETTING = "spark.hopledger.batchBytes"
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
 _changing_settings = threading.Lock()
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How large a micro-batch may be."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+
+
 def read_stream(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The Parquet files that match a path or glob, as a stream under a source table's schema."""
     reader = spark.readStream.schema(TABLES[name].schema)
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(path)
+    return reader.options(maxBytesPerTrigger=batch_bytes(spark), maxFileAge="36500d").parquet(path)
 
 
 def stream_table(tables: Tables, name: str) -> DataFrame:

@@ -12,8 +12,9 @@ from hopledger import jobs, open_tables
 from hopledger.sources.incremental import IncrementalStore
 from hopledger.sources.releases import releases
 from hopledger.streaming import catalogue, decisions, intake, matching, sales
-from hopledger.streaming.runtime import read_stream
-from tests.support.datasets import bag, query, read_table, rows, tuples, write_table
+from hopledger.streaming.feed import REQUEST_BYTES
+from hopledger.streaming.runtime import BATCH_BYTES_SETTING, read_stream
+from tests.support.datasets import bag, ordered, query, read_table, rows, tuples, write_table
 from tests.support.stops import stop_at_release
 
 # Each streaming job with the tables it is fed, and how it is built from their streams, the data set and a folder.
@@ -91,6 +92,37 @@ def test_a_stop_around_a_commit_loses_and_doubles_nothing(spark, odd_data, out,
     assert bag(rows(jobs.stream_stock_balance(spark, odd_data, out, batches=1))) == bag(tuples(expected))
 
 
+def test_a_resumed_stock_stream_counts_movements_that_arrive_out_of_order(spark, dataset, out):
+    for seqs in ([10, 20, 30, 40], [10, 15, 20, 30, 35, 40, 50]):
+        data = dataset(request_log=[dict(seq=seq, kind="move", warehouse_id=1, beer_id=1, quantity=1) for seq in seqs])
+        balances = jobs.stream_stock_balance(spark, data, out, batches=2)
+        assert rows(balances, "balance", "movement_count", "last_seq") == [(len(seqs), len(seqs), seqs[-1])]
+
+
+@pytest.mark.parametrize(
+    "job, asked, refusal",
+    [
+        (jobs.stream_receipt_guard, dict(kind="line", beer_id=2, quantity=60, price_usd=5, price_rub=9), "over_quantity"),
+        (jobs.stream_payment_settlement, dict(kind="payment", amount_usd=100, exchange_rate=90), "already_paid"),
+    ],
+)
+def test_a_request_that_arrives_out_of_order_is_decided_once(spark, dataset, out, job, asked, refusal):
+    named = dict(invoice_id=1, contract_id=1, item_no=1, employee_id=1, purchase_type="order")
+    stored = dict(contract=[dict(total_amount_usd=100)], contract_item=[dict(beer_id=2)], invoice_line=[{}])
+    for seqs in ([20], [10, 20], [10, 20]):
+        data = dataset(employee=[{}], plan_item=[{}], request_log=[asked | named | dict(seq=n) for n in seqs], **stored)
+        decided = job(spark, data, out)
+    assert ordered(decided, "seq", "reason") == [(10, refusal), (20, None)]
+
+
+def test_the_number_of_batches_follows_the_size_of_the_requests(spark, dataset, out):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, str(5 * REQUEST_BYTES))
+    data = dataset(request_log=[dict(kind="move", warehouse_id=1, beer_id=1, quantity=1)] * 10)
+    assert rows(jobs.stream_stock_balance(session, data, out, batches=1), "balance") == [(10,)]
+    assert len(releases(spark, out)) == 2
+
+
 def test_a_running_stream_sets_late_lines_aside(spark, tmp_path, out):
     job = sales.daily_sales(*feed_streams(spark, ["transfer_line"], tmp_path), out)
     running = job.start()
