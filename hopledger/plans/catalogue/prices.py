@@ -88,7 +88,8 @@ def _rates_in_force(tables: Tables, days: DataFrame) -> DataFrame:
 
     Days and postings are merged into one calendar, so the scan never sees more than a row per day.
     """
-    postings = tables["request_log"].where((F.col("kind") == "rate") & (F.col("exchange_rate") > 0))
+    requested, applied = tables["request_log"].where(F.col("kind") == "rate"), tables.accumulated("rate_posting")
+    postings = stack(rows for rows in (requested, applied) if rows is not None).where(F.col("exchange_rate") > 0)
     posted = postings.groupBy(F.col("request_date").alias("day")).agg(F.max_by("exchange_rate", "seq").alias("rate"))
     calendar = stack([days, posted]).groupBy("day").agg(F.max("rate").alias("rate"))
     posting = latest(F.when(F.isnotnull("rate"), F.struct("day", "rate")))

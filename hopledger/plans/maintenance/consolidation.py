@@ -2,20 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopledger.plans.requests.turns import ID_COLUMNS, last_ids
 from hopledger.sources.schema import TABLES
-from hopledger.sources.tables import Source, open_tables
+from hopledger.sources.tables import HANDLED_REQUESTS, Source, open_tables
 
 # Line tables are stored in date order, so that a report's period skips most files. The rest are in key order.
 LEADING_DATE = {"invoice_line": ("invoice_date",), "transfer_line": ("transfer_date",)}
 
+# Side tables to which every release adds, and without which later jobs would decide differently or lose records.
+HISTORY = (HANDLED_REQUESTS, "rate_posting", "invoice", "delivery_plan", "placement", "request_journal")
+
 
 def consolidate_data_set(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish all twelve tables whole and sorted, without repeated rows or handled requests, and count their rows.
 
     Every run that extends a table adds files to read. The release's folder can replace them all as the next base.
+    It therefore also takes over the posted rates, the receipt and plan headers, the journal, which requests have
+    been handled and which ids have been issued.
     """
     tables = open_tables(spark, source).verified(*TABLES)
     contents = {name: tables.unique_rows(name) for name in TABLES}
     contents["request_log"] = tables.unhandled(contents["request_log"])
     in_order = {name: rows.orderBy(*LEADING_DATE.get(name, ()), *TABLES[name].key) for name, rows in contents.items()}
-    return tables.publish(output_dir, in_order, job="consolidate_data_set").row_counts()
+    history = {name: rows.hint("rebalance") for name in HISTORY if (rows := tables.accumulated(name)) is not None}
+    notes = {"last_ids": last_ids(tables, ID_COLUMNS), "whole_history": list(history)}
+    return tables.publish(output_dir, in_order | history, job="consolidate_data_set", **notes).row_counts()

@@ -15,15 +15,10 @@ from hopledger.plans.inventory.movements import is_movement
 from hopledger.plans.outputs import accepted
 from hopledger.plans.replay.decisions import Decisions, of_kind
 from hopledger.plans.requests.cancellation import BLOCKING_TABLES, rows_per_contract
-from hopledger.sources.schema import TABLES
+from hopledger.plans.requests.turns import ID_COLUMNS
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Tables
 
-# The tables whose ids requests use up, each with its id column.
-ID_COLUMNS = {
-    name: TABLES[name].key[0] for name in ("employee", "beer", "contract", "invoice_line", "payment", "transfer_line")
-}
-
 
 def _entries(rows: DataFrame, turn: str, subject: bool = False, **ids_needed: Column | int) -> DataFrame:
     """Journal entries: the `turn`, the `reason`, the stored contract concerned, and the ids needed per table."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hopledger.operators.joins import attach, stack
 from hopledger.plans.outputs import publish_changes
+from hopledger.plans.requests.turns import last_ids
 from hopledger.sources.schema import TABLES
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, Tables, open_tables
@@ -55,5 +56,6 @@ def cancel_contracts(spark: SparkSession, source: Source, output_dir: str | None
         )
     )
     remaining = without_contracts(tables, outcomes.where("outcome = 'deleted'"))
-    publish_changes(tables, output_dir, job="cancel_contracts", written=remaining, handled=requests)
+    issued = last_ids(tables, ["contract"])
+    publish_changes(tables, output_dir, job="cancel_contracts", written=remaining, handled=requests, last_ids=issued)
     return outcomes

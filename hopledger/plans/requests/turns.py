@@ -11,6 +11,11 @@ from hopledger.operators.running import running, total
 from hopledger.sources.schema import TABLES
 from hopledger.sources.tables import Tables
 
+# The tables whose ids requests use up, each with its id column.
+ID_COLUMNS = {
+    name: TABLES[name].key[0] for name in ("employee", "beer", "contract", "invoice_line", "payment", "transfer_line")
+}
+
 
 def submission_order(tables: Tables, kind: str, column: str = "seq") -> Ordering:
     """An ordering for frames of one kind of request, whose `column` holds values of `seq`."""
@@ -32,10 +37,14 @@ def with_first_valid(requests: DataFrame, key: str, valid: Column) -> DataFrame:
 
 
 def last_ids(tables: Tables, names: Iterable[str]) -> dict[str, int]:
-    """The highest id in use in each of the tables, 0 for an empty one."""
+    """The highest id that each of the tables has had, 0 for none.
+
+    A job that deletes rows notes these as `last_ids` in its release, so that a deleted id is never issued again.
+    """
     ids = {name: tables[name].select(F.lit(name), TABLES[name].key[0]).toDF("table_name", "id") for name in names}
-    highest = stack(ids.values()).groupBy("table_name").max("id")
-    return dict.fromkeys(ids, 0) | dict(highest.collect())
+    stored = dict(stack(ids.values()).groupBy("table_name").max("id").collect())
+    known = [stored, *(release.notes.get("last_ids", {}) for release in tables.history)]
+    return {name: max((each[name] for each in known if name in each), default=0) for name in ids}
 
 
 def with_new_ids(

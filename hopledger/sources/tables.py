@@ -79,7 +79,10 @@ class Tables:
 
     def accumulated(self, name: str) -> DataFrame | None:
         """All rows that the releases of this data set have published under a name, or None if none has."""
-        holders = [release for release in self.history if name in release]
+        holders = []
+        for release in self.history:
+            if name in release:
+                holders = [release] if name in release.notes.get("whole_history", ()) else [*holders, release]
         if not holders:
             return None
         return self.spark.read.schema(holders[-1].schema(name)).parquet(*[release.path(name) for release in holders])

@@ -10,7 +10,7 @@ from hopledger.plans.maintenance.layout import read_sales_between
 from hopledger.sources.incremental import IncrementalStore
 from hopledger.sources.releases import releases
 from hopledger.sources.schema import RECORD_TABLES
-from tests.support.datasets import bag, read_table, rows, tuples
+from tests.support.datasets import bag, ordered, read_table, rows, tuples, write_table
 from tests.support.stops import stop_at_release
 
 
@@ -99,3 +99,25 @@ def test_a_consolidated_release_is_a_base_without_the_handled_requests(spark, da
     jobs.consolidate_data_set(spark, [data, out], tmp_path / "next")
     base = open_tables(spark, tmp_path / "next/release-00000001")
     assert rows(base["warehouse_stock"]) == [(1, 1, 5)] and rows(base["request_log"], "seq") == [(2,)]
+
+
+def test_a_consolidated_base_keeps_rates_handled_requests_and_issued_ids(spark, dataset, tmp_path, out):
+    move = dict(seq=1, kind="move", warehouse_id=1, beer_id=1, quantity=5)
+    data = dataset(
+        partner=[{}],
+        warehouse=[{}],
+        beer=[dict(last_price_usd=2)],
+        contract=[dict(kind="delivery"), {}],
+        contract_item=[{}],
+        request_log=[move, dict(kind="rate", exchange_rate=90), dict(kind="cancel", contract_id=2)],
+    )
+    jobs.replay_request_log(spark, data, out)
+    jobs.consolidate_data_set(spark, [data, out], out)
+    base = releases(spark, out)[-1].folder
+    assert rows(jobs.price_at_current_rate(spark, base), "exchange_rate", "wholesale_rub") == [(90, 234)]
+    assert open_tables(spark, [data, out]).accumulated("request_journal").count() == 3
+
+    sale = dict(seq=4, kind="sell", partner_id=1, warehouse_id=1, beer_id=1, quantity=1)
+    write_table(tmp_path / "resent/request_log.parquet", "request_log", [move, sale])
+    assert rows(jobs.upsert_stock_receipts(spark, [base, tmp_path / "resent"]), "quantity") == [(5,)]
+    assert rows(jobs.book_sales_orders(spark, [base, tmp_path / "resent"]), "contract_id") == [(3,)]
