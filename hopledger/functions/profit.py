@@ -1,79 +1,109 @@
-"""Profit measures against a weighted unit cost that is never rounded on the way."""
+"""Profit measures against a weighted unit cost that is never rounded on the way.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+The product of an amount and a quantity can outgrow the 38 digits of a decimal, so it is never formed. Every
+measure is one long division on whole numbers, which is exact at any turnover.
+"""
 
-from hopledger.functions.money import WHOLE, or_zero, percent, rounded_ratio
+from decimal import Decimal
 
-VALUE = DecimalType(38, 5)
-STEPS_PER_UNIT = 1000
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# Above this product of an amount and a quantity, exact cross-multiplication would outgrow 38 digits.
-EXACT_PRODUCT_LIMIT = 1e27
-REDUCED_STEPS = 10**11
+from hopledger.functions.money import WHOLE, money, or_zero
+
+# Amounts are counted in steps of 10⁻⁵ roubles, quantities in thousandths, and shares in steps of 10⁻⁵.
+AMOUNT_DIGITS, QUANTITY_DIGITS, SHARE_DIGITS = 5, 3, 5
+
+# Takes the factor `y` six digits at a time, and keeps the quotient so far with the remainders by `d` and by `e`.
+LONG_DIVISION = """
+aggregate(
+    regexp_extract_all(concat(repeat('0', pmod(-length({digits}), 6)), {digits}), '[0-9]{{6}}', 0),
+    named_struct('quotient', {zero}, 'by_d', {zero}, 'by_e', {zero}),
+    (so_far, part) -> transform(
+        transform(
+            array(so_far.by_d * 1000000 + abs({x}) * int(part)),
+            rest -> array(rest % abs({d}), so_far.by_e * 1000000 + CAST((rest - rest % {d}) / abs({d}) AS {whole}))
+        ),
+        next -> named_struct(
+            'quotient', so_far.quotient * 1000000 + CAST((next[1] - next[1] % {e}) / abs({e}) AS {whole}),
+            'by_d', next[0],
+            'by_e', CAST(next[1] % {e} AS {whole})
+        )
+    )[0],
+    done -> (done.quotient + IF(done.by_d > 0 OR done.by_e > 0, 0.5, 0)) * int(sign({x}) * sign({y}) * sign({d}) * sign({e}))
+)
+"""
+
+
+def _ratio(x: str, y: str, d: str, e: str = "1", zeros: int = 0) -> Column:
+    """x·y·10^zeros / (d·e) for whole numbers in SQL; a fraction is replaced by a half.
+
+    No whole number lies between this and the exact value, so both round alike at every coarser place.
+    """
+    whole, digits = WHOLE.simpleString(), f"concat(string(abs({y})), '{'0' * zeros}')"
+    return F.expr(LONG_DIVISION.format(x=x, y=y, d=d, e=e, digits=digits, whole=whole, zero=f"CAST(0 AS {whole})"))
 
 
 def with_cost_fraction(rows: DataFrame) -> DataFrame:
     """Prepare rows holding `qty_sold`, `sales`, `received_qty` and `received_value` for the measures below.
 
-    The cost of a thousandth of a unit is kept as the fraction `cost_value / cost_steps`, which is 0 without
-    receipts. Only for turnovers of tens of trillions of roubles is it cut to 13 decimal places per unit.
+    The unit cost is kept as the fraction `cost_value / cost_steps` of whole numbers, which is 0 without receipts.
     """
+
+    def steps(name: str, digits: int) -> Column:
+        return (or_zero(name) * 10**digits).cast(WHOLE)
+
     received = or_zero("received_qty") != 0
-    exact = rows.withColumns(
+    return rows.withColumns(
         {
             "qty_sold": or_zero("qty_sold"),
             "sales": or_zero("sales"),
-            "sold_steps": (or_zero("qty_sold") * STEPS_PER_UNIT).cast(WHOLE),
-            "cost_value": F.when(received, F.col("received_value")).otherwise(0).cast(VALUE),
-            "cost_steps": F.when(received, F.col("received_qty") * STEPS_PER_UNIT).otherwise(1).cast(WHOLE),
-        }
-    )
-    value, steps = F.col("cost_value"), F.col("cost_steps")
-    magnitude = F.abs(F.col("sales").cast("double") * steps) + F.abs(value.cast("double") * F.col("sold_steps"))
-    too_large = (magnitude > EXACT_PRODUCT_LIMIT) & (F.abs(steps) > REDUCED_STEPS)
-    return exact.withColumns(
-        {
-            "cost_value": F.when(too_large, (value * REDUCED_STEPS / steps).cast(VALUE)).otherwise(value),
-            "cost_steps": F.when(too_large, F.lit(REDUCED_STEPS).cast(WHOLE)).otherwise(steps),
+            "sold_value": steps("sales", AMOUNT_DIGITS),
+            "sold_steps": steps("qty_sold", QUANTITY_DIGITS),
+            "cost_value": F.when(received, steps("received_value", AMOUNT_DIGITS)).otherwise(0),
+            "cost_steps": F.when(received, steps("received_qty", QUANTITY_DIGITS)).otherwise(1),
         }
     )
 
 
-def _scaled_cost() -> Column:
-    return F.col("sold_steps") * F.col("cost_value")
+def _cost(per_unit: bool) -> Column:
+    return _ratio("cost_value", str(10**QUANTITY_DIGITS) if per_unit else "sold_steps", "cost_steps")
 
 
-def _scaled_sales() -> Column:
-    return F.col("sales") * F.col("cost_steps")
+def _roubles(amount: Column) -> Column:
+    return money(amount * F.lit(Decimal(1).scaleb(-AMOUNT_DIGITS)))
 
 
-def _scaled_unit_cost() -> Column:
-    return F.col("cost_value") * STEPS_PER_UNIT
+def _percent(share: Column) -> Column:
+    return money(share * F.lit(Decimal(1).scaleb(2 - SHARE_DIGITS)))
 
 
 def unit_cost() -> Column:
     """The weighted cost of one unit."""
-    return rounded_ratio(_scaled_unit_cost(), "cost_steps")
+    return _roubles(_cost(per_unit=True))
 
 
 def total_cost() -> Column:
     """The cost of all units sold."""
-    return rounded_ratio(_scaled_cost(), "cost_steps")
+    return _roubles(_cost(per_unit=False))
 
 
 def gross_profit(per_unit: bool = False) -> Column:
     """Sales less the cost of all units sold or, with `per_unit`, less the cost of a single unit."""
-    return rounded_ratio(_scaled_sales() - (_scaled_unit_cost() if per_unit else _scaled_cost()), "cost_steps")
+    return _roubles(F.col("sold_value") - _cost(per_unit))
 
 
 def efficiency(per_unit: bool = False) -> Column:
     """Profit as a percentage of the total cost or, with `per_unit`, of one unit's; null without any cost."""
-    base = _scaled_unit_cost() if per_unit else _scaled_cost()
-    return F.when(_scaled_cost() != 0, percent(_scaled_sales() - _scaled_cost(), base))
+    if per_unit:
+        zeros = SHARE_DIGITS - QUANTITY_DIGITS
+        share = _ratio("sold_value", "cost_steps", "cost_value", zeros=zeros) - F.col("sold_steps") * 10**zeros
+    else:
+        share = _ratio("sold_value", "cost_steps", "cost_value", "sold_steps", SHARE_DIGITS) - 10**SHARE_DIGITS
+    return F.when(F.expr("cost_value != 0 AND sold_steps != 0"), _percent(share))
 
 
 def margin() -> Column:
     """Profit as a percentage of sales; null without sales."""
-    return percent(_scaled_sales() - _scaled_cost(), _scaled_sales())
+    share = 10**SHARE_DIGITS - _ratio("cost_value", "sold_steps", "cost_steps", "sold_value", SHARE_DIGITS)
+    return F.when(F.col("sold_value") != 0, _percent(share))

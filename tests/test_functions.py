@@ -48,13 +48,25 @@ def test_ceiling_ratio_rounds_up_the_smallest_excess(spark):
     assert evaluate(spark, ceiling_ratio(F.col("x"), 273), values, "decimal(38,3)") == (1, 2, 0, 0, -1)
 
 
-def test_profit_measures_survive_enormous_totals(spark):
-    totals = dec("3.1e13", "2.1e16", "3.7e13", "1.3e16")
+@pytest.mark.parametrize("per_unit", [False, True])
+def test_profit_measures_equal_exact_fractions_at_any_size(spark, per_unit):
+    dice = random.Random(2)
+
+    def drawn(digits, places):
+        return Decimal(f"{dice.choice('++++-')}{dice.randint(10 ** (digits - 1), 10**digits)}e-{places}")
+
+    cases = [dec("3.1e13", "2.1e16", "3.7e13", "1.3e16"), dec("1", "0.01", "2", "0.01"), dec("3", "-8", "-6", "0.0008")]
+    for size in [*range(1, 22)] * 10:
+        cases.append((drawn(size, 3), drawn(size + 7, 5), drawn(size, 3), drawn(size + 7, 5)))
     layout = "qty_sold decimal(22,3), sales decimal(37,5), received_qty decimal(22,3), received_value decimal(37,5)"
-    frame = profit.with_cost_fraction(spark.createDataFrame([totals], layout))
-    [(total_cost, efficiency, margin)] = rows(frame, profit.total_cost(), profit.efficiency(), profit.margin())
-    assert total_cost == pytest.approx(totals[0] * totals[3] / totals[2], rel=Decimal("1e-15"))
-    assert (efficiency, margin) == dec("92.80", "48.13")
+    frame = profit.with_cost_fraction(spark.createDataFrame(cases, layout))
+    measures = profit.unit_cost(), profit.total_cost(), profit.gross_profit(per_unit), profit.efficiency(per_unit)
+    for case, found in zip(cases, rows(frame, *measures, profit.margin()), strict=True):
+        sold, sales, received, value = map(Fraction, case)
+        unit, total = value / received, sold * value / received
+        base = unit if per_unit else total
+        exact = unit, total, sales - base, 100 * (sales - total) / base, 100 * (sales - total) / sales
+        assert list(map(Fraction, found)) == list(map(to_cents, exact))
 
 
 def test_only_one_complete_json_object_is_read(spark):
