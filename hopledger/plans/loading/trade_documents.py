@@ -37,10 +37,10 @@ class _Loader:
         rows: DataFrame,
         invalid: Column,
         orphan: Column | None = None,
-        more_keys: Sequence[ForeignKey] = (),
+        keys: Sequence[ForeignKey] = (),
     ) -> None:
-        """Load a table. Its foreign keys, `more_keys` and the `orphan` condition decide what is an orphan."""
-        flagged = flag_orphans(rows, [*foreign_keys_of(name), *more_keys], self._parents)
+        """Load a table. The `keys`, by default all its foreign keys, and the `orphan` condition decide on orphans."""
+        flagged = flag_orphans(rows, keys or foreign_keys_of(name), self._parents)
         is_orphan = F.col("is_orphan") if orphan is None else F.col("is_orphan") | orphan
         loaded = load(self._release, name, flagged, invalid=invalid, orphan=is_orphan)
         self._parents[name] = loaded.select(*TABLES[name].key)
@@ -74,7 +74,8 @@ def load_purchase_documents(spark: SparkSession, source: Source, output_dir: str
 
         def load_instalments_and_payments() -> None:
             instalments = _of_kind(tables["plan_item"], "instalment")
-            loader.load("plan_item", instalments, not_positive("amount_usd") | F.isnull("due_date"))
+            invalid = not_positive("amount_usd") | F.isnull("due_date")
+            loader.load("plan_item", instalments, invalid, keys=[ForeignKey(("contract_id",), "contract")])
             loader.load(
                 "payment",
                 loader.with_unplanned(_of_kind(tables["payment"], "outgoing")),
@@ -111,9 +112,9 @@ def load_sales_documents(spark: SparkSession, source: Source, output_dir: str |
             loader.load("payment", payments, not_positive("amount"), orphan=F.col("is_unplanned"))
 
         def load_shipments() -> None:
-            served_item = ForeignKey(tuple(PLAN_ITEM), "plan_item")
+            keys = [*foreign_keys_of("transfer_line"), ForeignKey(tuple(PLAN_ITEM), "plan_item")]
             lines = tables["transfer_line"]
-            loader.load("transfer_line", lines, breaks_value_rule("transfer_line"), more_keys=[served_item])
+            loader.load("transfer_line", lines, breaks_value_rule("transfer_line"), keys=keys)
 
         concurrently(spark, lambda part: part(), (load_shipments, load_items, load_payments))
     return load_summary(release)

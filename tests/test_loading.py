@@ -165,3 +165,15 @@ def test_a_delete_cascades_unless_something_else_points_to_what_it_owns(spark):
         "delivery_plan": [12],
         "delivery_plan_item": [22],
     }
+
+
+def test_a_stray_beer_does_not_orphan_an_instalment(spark, dataset):
+    data = dataset(
+        employee=[{}],
+        partner=[dict(kind="brewery")],
+        contract=[dict(total_amount_usd=10, exchange_rate=90)],
+        plan_item=[dict(due_date="2026-04-01", amount_usd=10, beer_id=99)],
+        payment=[dict(item_nos=[1], exchange_rate=90, purchase_type="order")],
+    )
+    loaded = ordered(jobs.load_purchase_documents(spark, data), "table_name", "outcome")
+    assert loaded == [("contract", "loaded"), ("payment", "loaded"), ("plan_item", "loaded")]
