@@ -49,6 +49,11 @@ def units(value: Column | str) -> Column:
     return as_column(value).cast(UNITS)
 
 
+def overflows(value: Column | str, column_type: DecimalType) -> Column:
+    """Whether a value has too many digits before the point for a column; false for null."""
+    return F.coalesce(F.abs(value) >= 10 ** (column_type.precision - column_type.scale), F.lit(False))
+
+
 def thousandths(quantity: Column | str) -> Column:
     """A quantity as a whole number of its smallest steps, for exact integer arithmetic."""
     return (as_column(quantity) * 1000).cast("long")

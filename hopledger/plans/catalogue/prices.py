@@ -4,16 +4,19 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hopledger.business import RETAIL_MARKUP, WHOLESALE_MARKUP
 from hopledger.functions import pricing
-from hopledger.functions.money import MONEY, money
-from hopledger.operators.changes import update_rows
+from hopledger.functions.logic import any_of
+from hopledger.functions.money import MONEY, money, overflows
+from hopledger.operators.changes import conform, update_rows
 from hopledger.operators.joins import attach, stack
 from hopledger.operators.ordering import Ordering
 from hopledger.operators.running import latest, running, total
 from hopledger.plans import measures
-from hopledger.sources.schema import AMOUNT
+from hopledger.plans.outputs import OVERFLOW, QUARANTINE
+from hopledger.sources.schema import AMOUNT, TABLES
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
@@ -59,28 +62,29 @@ def latest_purchase_prices(items: DataFrame) -> DataFrame:
     )
 
 
-def repriced_catalogue(tables: Tables, prices: DataFrame) -> DataFrame:
-    """The beer table with the prices from `latest_purchase_prices`; retail prices are kept by hand and stay."""
-    return update_rows(tables["beer"], prices.select("beer_id", *PURCHASE_PRICES), "beer_id")
+def repriced_catalogue(tables: Tables, prices: DataFrame) -> dict[str, DataFrame]:
+    """`beer` with the prices from `latest_purchase_prices`; retail prices are kept by hand and stay.
+
+    A beer keeps all its stored prices if a new one does not fit its column. The new ones are then quarantined.
+    """
+    too_large = any_of(overflows(name, TABLES["beer"].schema[name].dataType) for name in PURCHASE_PRICES)
+    return {
+        "beer": update_rows(tables["beer"], prices.where(~too_large).select("beer_id", *PURCHASE_PRICES), "beer_id"),
+        f"{QUARANTINE}beer": prices.where(too_large).withColumn("outcome", F.lit(OVERFLOW)),
+    }
 
 
 def refresh_catalog_prices(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Set each beer's purchase and wholesale prices from the purchase contract entered last.
 
-    That is the contract with the highest id, whatever its date. A beer that was never bought keeps its
-    prices. Publishes the updated `beer` table.
+    That is the contract with the highest id, whatever its date. A beer that was never bought keeps its prices.
+    The result holds every price in full. Publishes `beer`, and as `quarantined_beer` the prices that it cannot hold.
     """
     tables = open_tables(spark, source)
     prices = stage(latest_purchase_prices(with_contract_rate(tables["contract_item"], tables)))
-    catalogue = tables.publish(output_dir, {"beer": repriced_catalogue(tables, prices)}, job="refresh_catalog_prices").read("beer")
-    return catalogue.join(prices.select("beer_id", "source_contract_id"), "beer_id", "left").select(
-        "beer_id",
-        "source_contract_id",
-        F.col("last_price_usd").cast(AMOUNT),
-        F.col("last_price_rub").cast(MONEY),
-        F.col("wholesale_price_rub").cast(MONEY),
-        "retail_price_rub",
-    )
+    tables.publish(output_dir, repriced_catalogue(tables, prices), job="refresh_catalog_prices")
+    widened = conform(tables["beer"], StructType([*prices.schema, TABLES["beer"].schema["retail_price_rub"]]))
+    return update_rows(widened, prices, "beer_id")
 
 
 def _rates_in_force(tables: Tables, days: DataFrame) -> DataFrame:

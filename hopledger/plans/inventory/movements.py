@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.functions.logic import any_null
-from hopledger.functions.money import at_least_zero, or_zero, units
+from hopledger.functions.money import at_least_zero, or_zero, overflows, units
 from hopledger.operators.changes import conform
-from hopledger.operators.joins import stack
+from hopledger.operators.joins import attach, stack
 from hopledger.operators.ledger import floored_balances
 from hopledger.plans.measures import STOCK_PAIR, reported_units
-from hopledger.plans.outputs import publish_changes
-from hopledger.sources.schema import TABLES
+from hopledger.plans.outputs import OVERFLOW, QUARANTINE, publish_changes
+from hopledger.sources.schema import QUANTITY, TABLES
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
@@ -29,6 +29,15 @@ def stock_table(balances: DataFrame) -> DataFrame:
     return conform(balances, TABLES["warehouse_stock"].schema)
 
 
+def raised_stock(tables: Tables, balances: DataFrame) -> dict[str, DataFrame]:
+    """`warehouse_stock` with the balances. One that is too large stays as stored, and is quarantined in full."""
+    too_large = overflows("quantity", QUANTITY)
+    aside = balances.where(too_large).select(*STOCK_PAIR, "quantity", F.lit(OVERFLOW).alias("outcome"))
+    unchanged = attach(tables["warehouse_stock"], aside.select(*STOCK_PAIR), STOCK_PAIR, "left_semi")
+    stock = stock_table(balances.where(~too_large)).union(unchanged)
+    return {"warehouse_stock": stock, f"{QUARANTINE}warehouse_stock": aside}
+
+
 def add_to_stock(stock: DataFrame, receipts: DataFrame) -> DataFrame:
     """Every balance after the receipts' quantities are added; a new pair starts from 0."""
     entries = stack([stock, receipts.select(*STOCK_PAIR, F.col("quantity").alias("added_qty"))])
@@ -55,11 +64,15 @@ def take_from_stock(stock: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def upsert_stock_receipts(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Add all incoming movements to their balances, creating missing ones, and publish `warehouse_stock`."""
+    """Add all incoming movements to their balances, creating missing ones, and publish `warehouse_stock`.
+
+    The result holds every balance in full. One that the table cannot hold goes to `quarantined_warehouse_stock`.
+    """
     tables = open_tables(spark, source)
     receipts = _movements(tables, F.col("quantity") > 0)
     merged = stage(add_to_stock(tables["warehouse_stock"], receipts))
-    publish_changes(tables, output_dir, job="upsert_stock_receipts", written={"warehouse_stock": stock_table(merged)}, handled=receipts)
+    written = raised_stock(tables, merged)
+    publish_changes(tables, output_dir, job="upsert_stock_receipts", written=written, handled=receipts)
     return merged
 
 
@@ -71,7 +84,8 @@ def decrement_stock_issues(spark: SparkSession, source: Source, output_dir: str
     tables = open_tables(spark, source)
     issues = _movements(tables, F.col("quantity") < 0).withColumn("quantity", -F.col("quantity"))
     lowered = stage(take_from_stock(tables["warehouse_stock"], issues))
-    publish_changes(tables, output_dir, job="decrement_stock_issues", written={"warehouse_stock": stock_table(lowered)}, handled=issues)
+    written = {"warehouse_stock": stock_table(lowered)}
+    publish_changes(tables, output_dir, job="decrement_stock_issues", written=written, handled=issues)
     return lowered
 
 

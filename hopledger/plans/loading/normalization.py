@@ -9,8 +9,9 @@ from hopledger.business import TODAY
 from hopledger.operators.changes import conform
 from hopledger.plans.loading.enforcement import with_fault
 from hopledger.plans.loading.normal_form import NORMAL_FORM
-from hopledger.plans.loading.quarantine import QUARANTINE, load_summary
+from hopledger.plans.loading.quarantine import load_summary
 from hopledger.plans.loading.unfolding import Unfolding
+from hopledger.plans.outputs import QUARANTINE
 from hopledger.session import in_dependency_order
 from hopledger.sources.schema import RECORD_TABLES
 from hopledger.sources.scratch import temporary_tables

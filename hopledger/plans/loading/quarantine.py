@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.functions.logic import first_that_applies
+from hopledger.plans.outputs import QUARANTINE
 from hopledger.sources.releases import Release
 from hopledger.sources.schema import TABLES
 
 LOADED = "loaded"
-QUARANTINE = "quarantined_"
 
 
 def outcome(**failures: Column) -> Column:

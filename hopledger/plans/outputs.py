@@ -13,6 +13,10 @@ from hopledger.sources.schema import TABLES
 from hopledger.sources.tables import ADDED, HANDLED_REQUESTS, Tables
 
 REJECTED = "rejected_request"
+QUARANTINE = "quarantined_"
+
+# The reason for setting aside what is valid, but has a value too large for its column. Values are never cut.
+OVERFLOW = "overflow"
 
 
 class RequestRejected(ValueError):
@@ -29,6 +33,11 @@ def rejected(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.isnotnull("reason"))
 
 
+def as_storable(decisions: DataFrame) -> DataFrame:
+    """The decisions as they can be published: an accepted one that is `too_large` is refused whole."""
+    return decisions.withColumn("reason", F.coalesce("reason", F.when(F.col("too_large"), OVERFLOW)))
+
+
 def rejected_calls(requests: DataFrame, decisions: DataFrame) -> DataFrame:
     """All rows of the refused calls, as submitted, with their call's reason."""
     return attach(requests, rejected(decisions).select("call_id", "reason"), "call_id", "inner")

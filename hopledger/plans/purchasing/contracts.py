@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from hopledger.business import INSTALMENT_DAYS
 from hopledger.functions.logic import holds
-from hopledger.functions.money import money, or_zero, percent, units
+from hopledger.functions.money import money, or_zero, overflows, percent, units
 from hopledger.operators.joins import attach
 from hopledger.plans import documents, measures
 from hopledger.plans.completion import corrected_contracts, with_completion
 from hopledger.plans.measures import CONTRACT_ITEM, reported_units
-from hopledger.plans.outputs import publish_changes
-from hopledger.sources.schema import AMOUNT
+from hopledger.plans.outputs import OVERFLOW, QUARANTINE, publish_changes
+from hopledger.sources.schema import AMOUNT, USD
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, open_tables
 
@@ -28,15 +28,25 @@ def plan_instalments(
 ) -> DataFrame:
     """Give every purchase contract that has a positive total but no plan its equal instalments.
 
-    They fall due `due_days` after the contract's date. Publishes `plan_item` with them appended.
+    They fall due `due_days` after the contract's date. Publishes `plan_item` with them appended; instalments
+    too large for it go to `quarantined_plan_item` instead.
     """
     tables = open_tables(spark, source)
     priced = tables.purchase_contracts("contract_date", F.col("total_amount_usd").alias("total_usd"))
     planned = tables["plan_item"].select("contract_id").distinct()
     unplanned = priced.where(F.col("total_usd") > 0).join(planned, "contract_id", "left_anti")
     instalments = documents.instalments(unplanned, due_days)
-    publish_changes(tables, output_dir, job="plan_instalments", added={"plan_item": instalments}, copy_tables=copy_tables)
-    return instalments.select("contract_id", "item_no", "due_date", F.col("amount_usd").cast(AMOUNT))
+    too_large = overflows("amount_usd", USD)
+    result = instalments.select("contract_id", "item_no", "due_date", F.col("amount_usd").cast(AMOUNT))
+    publish_changes(
+        tables,
+        output_dir,
+        job="plan_instalments",
+        written={f"{QUARANTINE}plan_item": result.where(too_large).withColumn("outcome", F.lit(OVERFLOW))},
+        added={"plan_item": instalments.where(~too_large)},
+        copy_tables=copy_tables,
+    )
+    return result
 
 
 def contract_receipt_progress(spark: SparkSession, source: Source) -> DataFrame:

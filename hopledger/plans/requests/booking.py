@@ -1,4 +1,8 @@
-"""Booking whole orders: one submission becomes a contract with all its paperwork."""
+"""Booking whole orders: one submission becomes a contract with all its paperwork.
+
+An order whose paperwork has an amount too large for its column is reported like any other, but nothing of it is
+stored: it is set aside whole with the refused orders, for the reason 'overflow'.
+"""
 
 from collections.abc import Sequence
 
@@ -8,16 +12,17 @@ from pyspark.sql import functions as F
 from hopledger.business import ACCOUNTANT_ID, INSTALMENT_DAYS, PURCHASE_MANAGER_ID, SALES_MANAGER_ID
 from hopledger.functions import pricing
 from hopledger.functions.logic import first_that_applies, not_positive
-from hopledger.functions.money import MONEY, at_least_zero, money, money_even, units
+from hopledger.functions.money import MONEY, at_least_zero, money, money_even, overflows, units
 from hopledger.operators.joins import attach, mark_present
 from hopledger.operators.ordering import Ordering
 from hopledger.operators.running import number_rows, running, total
 from hopledger.plans import documents
 from hopledger.plans.catalogue.prices import latest_purchase_prices, repriced_catalogue
-from hopledger.plans.inventory.movements import add_to_stock, stock_table, take_from_stock
+from hopledger.plans.inventory.movements import add_to_stock, raised_stock, stock_table, take_from_stock
 from hopledger.plans.measures import STOCK_PAIR
-from hopledger.plans.outputs import REJECTED, accepted, publish_changes, rejected_calls
+from hopledger.plans.outputs import REJECTED, accepted, as_storable, publish_changes, rejected_calls
 from hopledger.plans.requests.turns import call_headers, last_ids, submission_order, with_new_ids
+from hopledger.sources.schema import AMOUNT, USD
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
@@ -28,9 +33,9 @@ PURCHASE_ITEM = (*SALE_ITEM, "price_usd")
 
 
 def _check_orders(
-    tables: Tables, requests: DataFrame, partners: DataFrame, header: Sequence[str], positive: Sequence[str]
+    tables: Tables, requests: DataFrame, partners: DataFrame, header: Sequence[str], price: str, *positive: str
 ) -> DataFrame:
-    """One decision per order, with its `line_count`, `total_qty` and the sum of its lines' `value`."""
+    """One decision per order, with its `line_count`, `total_qty`, `value` and `top_price`."""
     items = mark_present(requests, tables["beer"].select("beer_id"), "beer_known")
     orders = call_headers(
         items,
@@ -40,7 +45,8 @@ def _check_orders(
         F.bool_and("beer_known").alias("beers_known"),
         F.bool_or(not_positive(*positive)).alias("has_bad_line"),
         F.sum("quantity").alias("total_qty"),
-        F.sum("value").alias("value"),
+        F.sum(F.col("quantity") * F.col(price)).alias("value"),
+        F.max(price).alias("top_price"),
     )
     orders = mark_present(orders, partners, "partner_known")
     orders = mark_present(orders, tables["warehouse"].select("warehouse_id"), "warehouse_known")
@@ -51,22 +57,31 @@ def _check_orders(
         duplicate_line=F.col("beer_count") < F.col("line_count"),
         invalid_value=F.col("has_bad_line"),
     )
-    return orders.select("call_id", "turn", *header, "line_count", "total_qty", "value", reason.alias("reason"))
+    totals = ("line_count", "total_qty", "value", "top_price")
+    return orders.select("call_id", "turn", *header, *totals, reason.alias("reason"))
 
 
 def decide_purchase_orders(tables: Tables, requests: DataFrame) -> DataFrame:
-    """One decision per purchase order, with its `total_usd`."""
-    valued = requests.withColumn("value", F.col("quantity") * F.col("price_usd"))
-    orders = _check_orders(tables, valued, tables.breweries(), PURCHASE_HEADER, ("quantity", "price_usd"))
-    reason = F.coalesce("reason", F.when(not_positive("exchange_rate"), "invalid_value"))
-    return orders.withColumns({"reason": reason, "total_usd": money_even("value")}).drop("value")
+    """One decision per purchase order, with its `total_usd` and whether it is `too_large` to store."""
+    orders = _check_orders(tables, requests, tables.breweries(), PURCHASE_HEADER, "price_usd", "quantity", "price_usd")
+    instalment, cost = pricing.instalment_amount(money_even("value")), pricing.rouble_cost("top_price", "exchange_rate")
+    return orders.withColumns(
+        {
+            "reason": F.coalesce("reason", F.when(not_positive("exchange_rate"), "invalid_value")),
+            "total_usd": money_even("value"),
+            "too_large": overflows(instalment, USD) | overflows(pricing.wholesale_price(cost), AMOUNT),
+        }
+    ).drop("value", "top_price")
 
 
 def decide_sales_orders(tables: Tables, requests: DataFrame) -> DataFrame:
-    """One decision per sales order, with its `prepayment_rub`. The requests must carry their `price_rub`."""
-    valued = requests.withColumn("value", F.col("quantity") * F.col("price_rub"))
-    orders = _check_orders(tables, valued, tables.venues(), SALE_HEADER, ("quantity",))
-    return orders.withColumn("prepayment_rub", money("value")).drop("value")
+    """One decision per sales order, with its `prepayment_rub` and whether it is `too_large` to store.
+
+    The requests must carry their `price_rub`.
+    """
+    orders = _check_orders(tables, requests, tables.venues(), SALE_HEADER, "price_rub", "quantity")
+    amounts = {"prepayment_rub": money("value"), "too_large": overflows(money("value"), AMOUNT)}
+    return orders.withColumns(amounts).drop("value", "top_price")
 
 
 def purchase_paperwork(requests: DataFrame, orders: DataFrame, accountant_id: int) -> dict[str, DataFrame]:
@@ -118,18 +133,18 @@ def book_purchase_orders(
     in_turn = submission_order(tables, "buy", "turn")
     decisions = stage(with_new_ids(decide_purchase_orders(tables, requests), in_turn, last_ids(tables, needed), needed))
 
-    orders = accepted(decisions)
-    paperwork = purchase_paperwork(requests, orders, accountant_id)
+    stored = as_storable(decisions)
+    paperwork = purchase_paperwork(requests, accepted(stored), accountant_id)
     written = {
         "invoice": paperwork.pop("invoice"),
-        "warehouse_stock": stock_table(add_to_stock(tables["warehouse_stock"], paperwork["invoice_line"])),
-        "beer": repriced_catalogue(tables, latest_purchase_prices(paperwork["contract_item"])),
-        REJECTED: rejected_calls(requests, decisions),
+        **raised_stock(tables, stage(add_to_stock(tables["warehouse_stock"], paperwork["invoice_line"]))),
+        "beer": repriced_catalogue(tables, latest_purchase_prices(paperwork["contract_item"]))["beer"],
+        REJECTED: rejected_calls(requests, stored),
     }
     publish_changes(tables, output_dir, job="book_purchase_orders", written=written, added=paperwork, handled=requests)
 
     first_term, second_term = INSTALMENT_DAYS
-    return orders.select(
+    return accepted(decisions).select(
         "call_id",
         "contract_id",
         "total_usd",
@@ -157,15 +172,16 @@ def book_sales_orders(
     in_turn = submission_order(tables, "sell", "turn")
     decisions = stage(with_new_ids(decide_sales_orders(tables, requests), in_turn, last_ids(tables, needed), needed))
 
-    paperwork = sale_paperwork(requests, accepted(decisions), accountant_id)
-    lines, stock = paperwork["transfer_line"], tables["warehouse_stock"]
+    stored, stock = as_storable(decisions), tables["warehouse_stock"]
+    paperwork = sale_paperwork(requests, accepted(stored), accountant_id)
     written = {
         "delivery_plan": paperwork.pop("delivery_plan"),
-        "warehouse_stock": stock_table(take_from_stock(stock, lines)),
-        REJECTED: rejected_calls(requests, decisions),
+        "warehouse_stock": stock_table(take_from_stock(stock, paperwork["transfer_line"])),
+        REJECTED: rejected_calls(requests, stored),
     }
     publish_changes(tables, output_dir, job="book_sales_orders", written=written, added=paperwork, handled=requests)
 
+    lines = attach(requests.select(*SALE_ITEM, "price_rub"), accepted(decisions), "call_id", "inner")
     issued = running(lines, Ordering.of(lines, STOCK_PAIR, ["turn"]), issued=total("quantity"))
     left = F.when(F.isnotnull("stored"), at_least_zero(F.col("stored") - F.col("issued")))
     return attach(issued, stock.withColumnRenamed("quantity", "stored"), STOCK_PAIR).select(
@@ -173,7 +189,7 @@ def book_sales_orders(
         "beer_id",
         "contract_id",
         "quantity",
-        F.col("actual_price").alias("price_rub"),
+        "price_rub",
         "prepayment_rub",
         units(left).alias("stock_after"),
     )

@@ -1,7 +1,7 @@
 WITH firsts AS (
     SELECT DISTINCT ON (contract_id) seq, contract_id, employee_id, request_date
     FROM request_log
-    WHERE kind = 'prepay'
+    WHERE kind = 'prepay' AND employee_id IS NOT NULL
     ORDER BY contract_id, seq
 ), amounts AS (
     SELECT contract_id, round(sum(quantity * price), 2) AS amount_rub FROM contract_item GROUP BY contract_id

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.functions.logic import first_that_applies, holds
-from hopledger.functions.money import money
+from hopledger.functions.money import money, overflows
 from hopledger.operators.changes import update_rows
 from hopledger.operators.joins import attach, mark_present, stack
 from hopledger.operators.running import number_rows
 from hopledger.plans.measures import CONTRACT_ITEM, PLAN_ITEM
-from hopledger.plans.outputs import REJECTED, accepted, publish_changes, rejected
+from hopledger.plans.outputs import OVERFLOW, REJECTED, accepted, as_storable, publish_changes, rejected
 from hopledger.plans.requests.settlement import marked_paid
 from hopledger.plans.requests.turns import last_ids, number_accepted
+from hopledger.sources.schema import AMOUNT
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
@@ -20,11 +21,14 @@ SHIP_FIELDS = (*PREPAY_FIELDS, "warehouse_id")
 
 
 def decide_prepayments(tables: Tables, requests: DataFrame) -> DataFrame:
-    """Decide prepayments, adding the contract's value as `amount_rub`. Only a contract's first request can pass."""
+    """Decide prepayments, adding the contract's value as `amount_rub` and whether that is `too_large` to store.
+
+    Only a contract's first request that names an accountant can pass.
+    """
     asked = requests.select("seq", *PREPAY_FIELDS)
     evidence = stack(
         [
-            asked.select("contract_id", "seq"),
+            asked.where(F.isnotnull("employee_id")).select("contract_id", "seq"),
             tables.delivery_contracts(F.lit(True).alias("found"), F.col("is_paid").alias("paid")),
             tables.payments("incoming", F.lit(True).alias("paid")),
             tables.planned_deliveries(F.lit(True).alias("planned")),
@@ -37,14 +41,16 @@ def decide_prepayments(tables: Tables, requests: DataFrame) -> DataFrame:
         F.min("seq").alias("first_seq"),
     )
     fault = first_that_applies(
+        no_accountant=F.isnull("employee_id"),
         contract_not_found=~holds("found"),
         already_paid=F.col("paid"),
         no_items=F.isnull("amount_rub"),
         no_plan=~F.col("planned"),
     )
-    reason = F.coalesce(fault, F.when(F.col("seq") > F.col("first_seq"), "already_paid"))
+    too_large = overflows("amount_rub", AMOUNT)
+    repeated = F.when(F.col("seq") > F.col("first_seq"), F.when(too_large, OVERFLOW).otherwise("already_paid"))
     return attach(asked, contracts.where(F.isnotnull("first_seq")), "contract_id").select(
-        *asked.columns, "amount_rub", reason.alias("reason")
+        *asked.columns, "amount_rub", too_large.alias("too_large"), F.coalesce(fault, repeated).alias("reason")
     )
 
 
@@ -65,25 +71,26 @@ def build_prepayments(
     """Record one payment for the full value of each unpaid, planned delivery contract that asks for it.
 
     Returns one row per payment and plan item that it covers. Publishes `payment` with the new payments,
-    `contract` with those contracts marked paid, and the refused requests.
+    `contract` with those contracts marked paid, and the refused requests. Among these are the requests that name no
+    accountant, and those whose amount, though returned, is too large for `payment`.
     """
     tables = open_tables(spark, source)
     decisions = decide_prepayments(tables, tables.requests("prepay", *PREPAY_FIELDS))
     decisions = stage(number_accepted(decisions, tables, "prepay", "payment"))
-    served = accepted(decisions)
+    served = accepted(as_storable(decisions))
     publish_changes(
         tables,
         output_dir,
         job="build_prepayments",
         written={
             "contract": marked_paid(tables["contract"], served),
-            REJECTED: rejected(decisions).select("seq", *PREPAY_FIELDS, "reason"),
+            REJECTED: rejected(as_storable(decisions)).select("seq", *PREPAY_FIELDS, "reason"),
         },
         added={"payment": incoming_payments(tables, served)},
         copy_tables=copy_tables,
         handled=decisions,
     )
-    return attach(tables.planned_deliveries(), served, "contract_id", "inner").select(
+    return attach(tables.planned_deliveries(), accepted(decisions), "contract_id", "inner").select(
         "payment_id",
         "item_no",
         "contract_id",

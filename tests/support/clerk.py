@@ -219,6 +219,7 @@ class Clerk:
             )
 
     def prepay(self, request):
+        refuse_if(request["employee_id"] is None, "no_accountant")
         contract_id = request["contract_id"]
         contract = self.get("contract", contract_id, kind="delivery")
         refuse_if(not contract, "contract_not_found")
@@ -228,6 +229,7 @@ class Clerk:
         plan = self.find("plan_item", contract_id=contract_id, kind="delivery")
         refuse_if(not plan, "no_plan")
         amount = half_up(sum(item["quantity"] * item["price"] for item in items))
+        refuse_if(abs(amount) >= 10**12, "overflow")
         self.pay(request, "incoming", amount, sorted(item["item_no"] for item in plan))
         contract["is_paid"] = True
 
@@ -277,6 +279,8 @@ class Clerk:
         rate, day = items[0]["exchange_rate"], items[0]["request_date"]
         refuse_if(not positive(rate, *(item["price_usd"] for item in items)), "invalid_value")
         total = half_even(sum(item["quantity"] * item["price_usd"] for item in items))
+        dearest = half_even(half_even(max(item["price_usd"] for item in items) * rate) * 13 / 10)
+        refuse_if(half_even(total / 2) >= 10**10 or dearest >= 10**12, "overflow")
         order = self.sign(items[0], "purchase", signer(items[0], 2), total_amount_usd=total, exchange_rate=rate)
         for item_no in (1, 2):
             due, half = day + timedelta(30 * item_no), half_even(total / 2)
@@ -298,11 +302,12 @@ class Clerk:
 
     def sell(self, *items):
         self.check_order(items, "venue")
+        prices = [self.get("beer", item["beer_id"])["wholesale_price_rub"] or Decimal(300) for item in items]
+        value = half_up(sum(item["quantity"] * price for item, price in zip(items, prices)))
+        refuse_if(abs(value) >= 10**12, "overflow")
         manager_id = signer(items[0], 3)
         order = self.sign(items[0], "delivery", manager_id)
-        value = 0
-        for item_no, item in enumerate(items, 1):
-            price = self.get("beer", item["beer_id"])["wholesale_price_rub"] or Decimal(300)
+        for item_no, (item, price) in enumerate(zip(items, prices), 1):
             line = dict(
                 contract_id=order["contract_id"], item_no=item_no, beer_id=item["beer_id"], quantity=item["quantity"]
             )
@@ -310,8 +315,7 @@ class Clerk:
             self.add("plan_item", line, kind="delivery", due_date=order["request_date"], is_completed=True)
             self.send(order, line, price, manager_id)
             self.change_stock(order["warehouse_id"], item["beer_id"], -item["quantity"])
-            value += item["quantity"] * price
-        self.pay(order, "incoming", half_up(value), list(range(1, len(items) + 1)))
+        self.pay(order, "incoming", value, list(range(1, len(items) + 1)))
 
     def hire(self, request):
         fields = typed_fields(request)
