@@ -9,11 +9,13 @@ Each kind is decided in bulk by its own rule. Kinds see each other only in these
 - a placement sees the stock that earlier orders and movements left;
 - a cancellation is blocked by earlier payments, receipts and shipments, and voids later requests.
 
-A request that names an id issued within the batch is not covered here; it starts the next batch.
+A request that names an id issued within the batch sees that record only if the given tables hold it.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ from hopledger.operators.running import latest, running, total
 from hopledger.plans.inventory.movements import is_movement
 from hopledger.plans.inventory.placement import purchases_to_place, warehouse_sites
 from hopledger.plans.measures import STOCK_PAIR, items_with_receipts
-from hopledger.plans.outputs import accepted
+from hopledger.plans.outputs import accepted, as_storable
 from hopledger.plans.requests import booking, fulfilment, imports, receiving, scheduling, settlement, staff
 from hopledger.session import concurrently
 from hopledger.sources.scratch import stage
@@ -68,24 +70,32 @@ def of_kind(requests: DataFrame, kind: str) -> DataFrame:
 
 def decide_batch(tables: Tables, requests: DataFrame, today: date) -> Decisions:
     """Decide distinct requests of all kinds. Groups of kinds that do not see each other run side by side."""
-    groups = (
-        lambda: _orders_and_stock(tables, requests),
-        lambda: _deliveries(tables, requests),
-        lambda: _goods_received(tables, requests),
-        lambda: _typed_in(tables, requests, today),
-        lambda: _independent(tables, requests),
-    )
-    decided = concurrently(tables.spark, lambda decide: decide(), groups)
-    return Decisions(**{name: frame for group in decided for name, frame in group.items()})
+    groups = [*GROUPS_THAT_NAME_IDS.values(), partial(_typed_in, today=today), _new_beers]
+    return Decisions(**_decided_by(groups, tables, requests))
+
+
+def decide_again(earlier: Decisions, tables: Tables, requests: DataFrame, kinds: Collection[str]) -> Decisions:
+    """Decide the groups that have one of the kinds anew, and keep the other verdicts."""
+    groups = [decide for members, decide in GROUPS_THAT_NAME_IDS.items() if set(members) & set(kinds)]
+    return replace(earlier, **_decided_by(groups, tables, requests))
+
 
+def _decided_by(groups: list[Callable], tables: Tables, requests: DataFrame) -> dict[str, DataFrame]:
+    decided = concurrently(tables.spark, lambda decide: decide(tables, requests), groups)
+    return {name: frame for group in decided for name, frame in group.items()}
 
-def _independent(tables: Tables, requests: DataFrame) -> dict[str, DataFrame]:
+
+def _payments(tables: Tables, requests: DataFrame) -> dict[str, DataFrame]:
     accounts = settlement.purchase_accounts(tables)
-    return {
-        "payments": stage(settlement.decide_payments(tables, of_kind(requests, "payment"), accounts)),
-        "new_beers": stage(imports.decide_new_beers(tables, of_kind(requests, "new_beer"))),
-        "dismissals": stage(staff.decide_dismissals(tables, of_kind(requests, "dismiss"))),
-    }
+    return {"payments": stage(settlement.decide_payments(tables, of_kind(requests, "payment"), accounts))}
+
+
+def _dismissals(tables: Tables, requests: DataFrame) -> dict[str, DataFrame]:
+    return {"dismissals": stage(staff.decide_dismissals(tables, of_kind(requests, "dismiss")))}
+
+
+def _new_beers(tables: Tables, requests: DataFrame) -> dict[str, DataFrame]:
+    return {"new_beers": stage(imports.decide_new_beers(tables, of_kind(requests, "new_beer")))}
 
 
 def _typed_in(tables: Tables, requests: DataFrame, today: date) -> dict[str, DataFrame]:
@@ -123,7 +133,7 @@ def _deliveries(tables: Tables, requests: DataFrame) -> dict[str, DataFrame]:
     return {
         "schedules": schedules,
         "deliveries": deliveries,
-        "prepayments": stage(stack(prepayments)),
+        "prepayments": stage(as_storable(stack(prepayments))),
         "shipments": fulfilment.decide_shipments(tables, of_kind(requests, "ship")),
         "shipment_lines": stage(fulfilment.shipment_lines(planned, accepted(in_time))),
     }
@@ -131,10 +141,10 @@ def _deliveries(tables: Tables, requests: DataFrame) -> dict[str, DataFrame]:
 
 def _orders_and_stock(tables: Tables, requests: DataFrame) -> dict[str, DataFrame]:
     buys = of_kind(requests, "buy")
-    purchases = stage(booking.decide_purchase_orders(tables, buys))
+    purchases = stage(as_storable(booking.decide_purchase_orders(tables, buys)))
     bought = attach(buys.select(*booking.PURCHASE_ITEM), accepted(purchases), "call_id", "inner")
     sale_items = stage(_priced_when_sold(tables, requests.where("kind = 'sell'"), bought))
-    sales = stage(booking.decide_sales_orders(tables, sale_items))
+    sales = stage(as_storable(booking.decide_sales_orders(tables, sale_items)))
     sold = attach(sale_items.select(*booking.SALE_ITEM), accepted(sales), "call_id", "inner")
 
     signs = ((bought, 1), (sold, -1), (requests.where(is_movement()), 1))
@@ -194,3 +204,12 @@ def _placements(tables: Tables, requests: DataFrame, ledger: DataFrame) -> DataF
     advice = fitting.groupBy("seq").agg(F.min(F.struct("km", "site_id"))["site_id"].alias("warehouse_id"))
     reason = F.coalesce("fault", F.when(F.isnull("warehouse_id"), "no_room"))
     return checked.join(advice, "seq", "left").select("seq", "warehouse_id", reason.alias("reason"))
+
+
+GROUPS_THAT_NAME_IDS = {
+    ("buy", "sell", "place"): _orders_and_stock,
+    ("schedule", "prepay", "ship"): _deliveries,
+    ("receipt", "line"): _goods_received,
+    ("payment",): _payments,
+    ("dismiss",): _dismissals,
+}

@@ -13,12 +13,13 @@ from hopledger.operators.joins import attach, stack
 from hopledger.operators.running import number_rows
 from hopledger.plans import documents
 from hopledger.plans.catalogue.prices import latest_purchase_prices, repriced_catalogue
-from hopledger.plans.inventory.movements import stock_table
+from hopledger.plans.inventory.movements import raised_stock
 from hopledger.plans.measures import STOCK_PAIR
 from hopledger.plans.outputs import accepted
 from hopledger.plans.replay.decisions import Decisions, of_kind
 from hopledger.plans.requests import booking, cancellation, fulfilment, receiving, settlement, staff
 from hopledger.sources.schema import TABLES
+from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Tables
 
 
@@ -39,33 +40,53 @@ class Effects:
         keyed = rows if "turn" in rows.columns else rows.withColumn("turn", F.col("seq"))
         return attach(keyed, self._journal.select("turn", *ids), "turn", "inner")
 
-    def added(self) -> dict[str, DataFrame]:
-        """The new rows of each source table."""
-        decided, applied = self._decided, self._applied
+    def _paperwork(self) -> dict[str, list[DataFrame]]:
         rows = defaultdict(list)
         for paperwork in (self._bought, self._sold):
             for name in paperwork.keys() - {"invoice", "delivery_plan"}:
                 rows[name].append(paperwork[name])
-        rows["beer"].append(applied(decided.new_beers, "beer_id"))
-        rows["contract"].append(applied(decided.new_contracts, "contract_id"))
+        return rows
+
+    def _typed_in(self) -> dict[str, DataFrame]:
+        decided, applied = self._decided, self._applied
+        return {
+            "employee": applied(decided.hires),
+            "beer": applied(decided.new_beers, "beer_id"),
+            "contract": applied(decided.new_contracts, "contract_id"),
+        }
+
+    def created(self) -> dict[str, DataFrame]:
+        """The new records as later requests of the same batch must find them.
+
+        The lines of goods receipts have no quantity here, because the batch already counts it against the contract.
+        """
+        rows = self._paperwork()
+        for name, typed_in in self._typed_in().items():
+            rows[name].append(typed_in)
+        received = receiving.lines_of_invoices(self._decided.receipt_items, self._invoices)
+        rows["invoice_line"].append(received.withColumn("quantity", F.lit(0)))
+        return _conformed(rows)
+
+    def added(self) -> dict[str, DataFrame]:
+        """The new rows of each source table that nothing later in the batch can change."""
+        decided, applied, rows = self._decided, self._applied, self._paperwork()
         rows["invoice_line"].append(receiving.lines_of_invoices(decided.receipt_items, self._invoices))
         rows["invoice_line"].append(applied(decided.added_lines))
         rows["payment"].append(settlement.outgoing_payments(applied(decided.payments, "payment_id")))
-        rows["payment"].append(fulfilment.incoming_payments(self._planned, applied(decided.prepayments, "payment_id")))
+        rows["payment"].append(fulfilment.incoming_payments(self._extended, applied(decided.prepayments, "payment_id")))
         rows["transfer_line"].append(self._shipment_documents())
-        return {name: stack(conform(part, TABLES[name].schema) for part in parts) for name, parts in rows.items()}
+        return _conformed(rows)
 
     def written(self) -> dict[str, DataFrame]:
-        """The source tables whose stored rows change, and the batch's side tables."""
-        decided, applied = self._decided, self._applied
+        """The source tables whose rows change, and the batch's side tables."""
+        decided, applied, tables = self._decided, self._applied, self._extended
         new_plans = documents.plan_headers(applied(decided.schedules), completed=False)
         rates = applied(of_kind(self._requests, "rate"))
-        employees = staff.merged_staff(self._tables, applied(decided.hires), applied(decided.dismissals))
         return {
             **self._contract_tables(),
-            "employee": employees.drop("staff_change"),
-            "beer": repriced_catalogue(self._tables, latest_purchase_prices(self._bought["contract_item"])),
-            "warehouse_stock": self._stock(),
+            "employee": staff.after_dismissals(tables["employee"], applied(decided.dismissals)),
+            "beer": repriced_catalogue(tables, latest_purchase_prices(self._bought["contract_item"]))["beer"],
+            **raised_stock(tables, self._closing_stock()),
             "invoice": stack([self._bought["invoice"], self._invoices.select(*documents.INVOICE_HEADER)]),
             "delivery_plan": stack([self._sold["delivery_plan"], new_plans]),
             "rate_posting": rates.select("seq", "request_date", "employee_id", "exchange_rate"),
@@ -78,18 +99,23 @@ class Effects:
         return lines.withColumn("document_id", F.col("document_id") + F.col("position") - 1)
 
     @cached_property
-    def _planned(self) -> Tables:
-        plan = append_rows(self._tables["plan_item"], self._applied(self._decided.deliveries))
-        return self._tables.replacing(plan_item=plan)
+    def _extended(self) -> Tables:
+        """The data set with those new rows that later requests of the batch may change or delete."""
+        new = self._typed_in() | {"plan_item": self._applied(self._decided.deliveries)}
+        return self._tables.replacing(**{name: append_rows(self._tables[name], rows) for name, rows in new.items()})
 
     def _contract_tables(self) -> dict[str, DataFrame]:
         decided, applied = self._decided, self._applied
         paid = stack([applied(decided.payments).where("settles"), applied(decided.prepayments)])
-        tables = self._planned.replacing(contract=settlement.marked_paid(self._tables["contract"], paid))
+        tables = self._extended.replacing(contract=settlement.marked_paid(self._extended["contract"], paid))
         closed = fulfilment.closed_by_shipping(tables, applied(decided.shipments), applied(decided.shipment_lines))
         return cancellation.without_contracts(tables.replacing(**closed), applied(of_kind(self._requests, "cancel")))
 
-    def _stock(self) -> DataFrame:
+    def _closing_stock(self) -> DataFrame:
         entries = stack([self._tables["warehouse_stock"], self._applied(self._decided.stock_ledger)])
         closing = F.coalesce(F.max_by("balance_after", "turn"), F.max("quantity"))
-        return stock_table(entries.groupBy(*STOCK_PAIR).agg(closing.alias("quantity")).dropna())
+        return stage(entries.groupBy(*STOCK_PAIR).agg(closing.alias("quantity")).dropna())
+
+
+def _conformed(rows: dict[str, list[DataFrame]]) -> dict[str, DataFrame]:
+    return {name: stack(conform(part, TABLES[name].schema) for part in parts) for name, parts in rows.items()}

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from hopledger.business import TODAY
 from hopledger.operators.joins import attach
 from hopledger.plans.outputs import publish_changes
-from hopledger.plans.replay.decisions import decide_batch
+from hopledger.plans.replay.dependencies import settle_batch
 from hopledger.plans.replay.effects import Effects
-from hopledger.plans.replay.journal import ID_COLUMNS, build_journal, first_dependent_turn
-from hopledger.plans.requests.turns import last_ids
+from hopledger.plans.requests.turns import ID_COLUMNS, last_ids
 from hopledger.sources.releases import output_folder
 from hopledger.sources.scratch import stage, temporary_tables
 from hopledger.sources.tables import Source, Tables, open_tables
@@ -31,18 +30,10 @@ def _waiting(tables: Tables) -> DataFrame:
     return stage(attach(requests, turns, ["kind", "call_id"]).withColumn("turn", F.coalesce("turn", "seq")))
 
 
-def _apply_batch(tables: Tables, requests: DataFrame, folder: str, today: date) -> bool:
-    """Publish the effects of as many leading requests as can be decided together; say whether that was all."""
+def _apply_batch(tables: Tables, requests: DataFrame, folder: str, today: date) -> None:
+    """Decide the requests and publish their effects as one release."""
     ids = last_ids(tables, ID_COLUMNS)
-    if earlier := [release for release in tables.history if JOURNAL in release]:
-        # The id of a cancelled contract is never issued again.
-        ids = {name: max(stored, earlier[-1].notes["last_ids"][name]) for name, stored in ids.items()}
-    decided = decide_batch(tables, requests, today)
-    journal = build_journal(tables, requests, decided, ids)
-    end = first_dependent_turn(requests, journal, ids)
-    if end is not None:
-        requests, journal = requests.where(F.col("turn") < end), journal.where(F.col("turn") < end)
-
+    decided, journal = settle_batch(tables, requests, ids, today)
     ids_after = journal.agg(*[F.coalesce(F.max(f"after_{name}"), F.lit(ids[name])).alias(name) for name in ids]).first()
     outcomes = journal.select(
         F.col("turn").alias("seq"),
@@ -52,11 +43,15 @@ def _apply_batch(tables: Tables, requests: DataFrame, folder: str, today: date)
         *ID_COLUMNS.values(),
     )
     effects = Effects(tables, requests, decided, journal, today)
-    written = effects.written() | {JOURNAL: outcomes}
     publish_changes(
-        tables, folder, job="_apply_batch", written=written, added=effects.added(), handled=requests, last_ids=ids_after.asDict()
+        tables,
+        folder,
+        job="replay_request_log",
+        written=effects.written() | {JOURNAL: outcomes},
+        added=effects.added(),
+        handled=requests,
+        last_ids=ids_after.asDict(),
     )
-    return end is None
 
 
 def replay_request_log(
@@ -66,7 +61,8 @@ def replay_request_log(
 
     Each request follows the rules of its own job, sees the effects of all before it, and is applied whole or
     not at all. Returns the journal: one row per request or call, with its `outcome` and the first of each kind
-    of id issued to it. The changed data set is `open_tables(spark, [source, output_dir])`.
+    of id issued to it. The changed data set is `open_tables(spark, [source, output_dir])`. A request with an amount
+    too large to store is refused as 'overflow', and such a closing balance goes to `quarantined_warehouse_stock`.
 
     The log is published in at least `batches` releases, and the result does not depend on their number. A run
     goes on after the last complete release in the output folder, so it resumes after a stop and picks up
@@ -76,14 +72,13 @@ def replay_request_log(
         raise ValueError("a replay needs at least one batch")
     folder = output_folder(spark, output_dir)
     tables = open_tables(spark, source).updated_from(folder)
-    while batches:
+    for left in range(batches, 0, -1):
         with temporary_tables(spark):
             requests = _waiting(tables)
-            (horizon,) = requests.agg(F.percentile_approx("turn", 1 / batches)).first()
+            (horizon,) = requests.agg(F.percentile_approx("turn", 1 / left)).first()
             if horizon is None and tables.accumulated(JOURNAL) is not None:
                 break
-            batch = requests if batches == 1 else requests.where(F.col("turn") <= F.lit(horizon))
-            if _apply_batch(tables, batch, folder, today):
-                batches -= 1
+            batch = requests if left == 1 else requests.where(F.col("turn") <= F.lit(horizon))
+            _apply_batch(tables, batch, folder, today)
         tables = tables.updated_from(folder)
     return tables.accumulated(JOURNAL)

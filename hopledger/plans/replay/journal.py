@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hopledger.business import INSTALMENT_DAYS, REQUEST_KINDS
 from hopledger.functions.logic import any_of, first_that_applies, holds, not_positive
-from hopledger.functions.money import or_zero
 from hopledger.operators.joins import attach, stack
 from hopledger.operators.ordering import Ordering
 from hopledger.operators.running import running, total
@@ -78,8 +77,8 @@ def _cancellations(tables: Tables, cancels: DataFrame, entries: DataFrame) -> Da
 def build_journal(tables: Tables, requests: DataFrame, decided: Decisions, last_ids: Mapping[str, int]) -> DataFrame:
     """One row per request or call: `turn`, `call_id`, `kind` and the final `reason`.
 
-    For each table in `ID_COLUMNS`, its id column holds the first id issued to the request, `before_TABLE` the
-    highest id in use before it, and `after_TABLE` the highest after it.
+    For each table in `ID_COLUMNS`, its id column holds the first id issued to the request, and `after_TABLE`
+    the highest id in use after it.
     """
     cancels = of_kind(requests, "cancel")
     unjudged = _entries(cancels.withColumn("reason", F.lit(None)), "seq", subject=True)
@@ -89,6 +88,7 @@ def build_journal(tables: Tables, requests: DataFrame, decided: Decisions, last_
     kind, is_gone = F.col("kind"), F.col("turn") > F.col("deleted_at")
     overruled = first_that_applies(
         bad_count=F.col("reason") == "bad_count",
+        no_accountant=F.col("reason") == "no_accountant",
         instalment_not_found=is_gone & (kind == "payment"),
         contract_not_found=is_gone | ((kind == "cancel") & ~holds("is_stored")),
         blocked=(kind == "cancel") & F.isnull("deleted_at"),
@@ -107,18 +107,6 @@ def build_journal(tables: Tables, requests: DataFrame, decided: Decisions, last_
             "kind",
             "reason",
             *[(after[name] - issued[name] + 1).alias(column) for name, column in ID_COLUMNS.items()],
-            *[(after[name] - or_zero(issued[name])).alias(f"before_{name}") for name in ID_COLUMNS],
             *[after[name].alias(f"after_{name}") for name in ID_COLUMNS],
         )
     )
-
-
-def first_dependent_turn(requests: DataFrame, journal: DataFrame, last_ids: Mapping[str, int]) -> int | None:
-    """The first turn that names an id issued within the batch. It was judged without that record, so too soon."""
-    nameable = {name: F.col(column) for name, column in ID_COLUMNS.items() if column in requests.columns}
-    suspects = requests.where(any_of(named > last_ids[name] for name, named in nameable.items()))
-    in_use = attach(suspects, journal.select("turn", *[f"before_{name}" for name in nameable]), "turn", "inner")
-    names_new_id = any_of(
-        named.between(last_ids[name] + 1, F.col(f"before_{name}")) for name, named in nameable.items()
-    )
-    return in_use.where(names_new_id).agg(F.min("turn")).first()[0]

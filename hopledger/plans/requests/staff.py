@@ -1,6 +1,6 @@
 """Hiring and dismissing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.business import POSITIONS
@@ -53,15 +53,16 @@ def decide_dismissals(tables: Tables, requests: DataFrame) -> DataFrame:
     return ranked.select(*asked.columns, reason.alias("reason"))
 
 
+def after_dismissals(employees: DataFrame, dismissals: DataFrame, *also_set: Column) -> DataFrame:
+    """The employees, with those of the accepted dismissals gone from their request's date."""
+    leaving = F.col("request_date").alias("dismiss_date"), F.lit(False).alias("is_active")
+    return update_rows(employees, dismissals.select("employee_id", *leaving, *also_set), "employee_id")
+
+
 def merged_staff(tables: Tables, hires: DataFrame, dismissals: DataFrame) -> DataFrame:
     """The employee table after accepted hirings and dismissals, with each row's `staff_change`."""
-    leaving = dismissals.select(
-        "employee_id",
-        F.col("request_date").alias("dismiss_date"),
-        F.lit(False).alias("is_active"),
-        F.lit("dismissed").alias("staff_change"),
-    )
-    staying = update_rows(tables["employee"].withColumn("staff_change", F.lit("none")), leaving, "employee_id")
+    stored = tables["employee"].withColumn("staff_change", F.lit("none"))
+    staying = after_dismissals(stored, dismissals, F.lit("dismissed").alias("staff_change"))
     return append_rows(staying, hires.withColumn("staff_change", F.lit("hired")))
 
 

@@ -1,9 +1,13 @@
 """The bulk replay must leave exactly what a clerk would who handles one request at a time."""
 
+import json
+from unittest.mock import patch
+
 import pytest
 
 from hopledger import open_tables
 from hopledger.business import REQUEST_KINDS
+from hopledger.plans.replay import dependencies
 from hopledger.plans.replay.job import replay_request_log
 from hopledger.sources.releases import releases
 from hopledger.sources.schema import RECORD_TABLES
@@ -58,3 +62,47 @@ def test_a_request_can_use_an_id_that_an_earlier_one_created(spark, dataset, out
     outcomes = [outcome for _, outcome in ordered(journal, "seq", "outcome")]
     assert outcomes == ["not_in_contract", "employee_not_found", *["applied"] * 4]
     assert_same_as_clerk(spark, data, out, journal)
+
+
+def replay_counting_passes(spark, data, out):
+    with patch.object(dependencies, "build_journal", wraps=dependencies.build_journal) as one_pass:
+        return replay_request_log(spark, data, out), one_pass.call_count
+
+
+def test_a_thousand_dependent_pairs_take_two_passes_and_one_release(spark, dataset, out):
+    hire = dict(kind="hire", payload='{"full_name": "Newcomer", "position_code": "director"}')
+    data = dataset(request_log=[row for n in range(1, 1001) for row in (hire, dict(kind="dismiss", employee_id=n))])
+    journal, passes = replay_counting_passes(spark, data, out)
+    assert (passes, len(releases(spark, out))) == (2, 1)
+    assert_same_as_clerk(spark, data, out, journal)
+
+
+def test_chains_of_new_records_and_oversized_requests_match_the_clerk(spark, dataset, out):
+    beer = dict(name="New", brewery="Brewer", style="Ale", alcohol_pct="5")
+    header = dict(brewery="Brewer", passport="1", total_amount_usd="10", exchange_rate="90")
+    named = dict(employee_id=1, warehouse_id=1, item_no=1, deliveries=1, interval_days=1, purchase_type="order")
+    usual = dict(named, quantity=2, price_usd=5, price_rub=450, amount_usd=1, exchange_rate=90)
+    uses = [
+        *[dict(usual, kind=kind, contract_id=n, beer_id=2) for kind in dependencies.LOOKED_UP_BY["contract"] for n in (1, 2, 3, 4)],
+        *[dict(usual, kind="line", invoice_id=n, beer_id=2) for n in (1, 2)],
+    ]
+    orders = [dict(usual, kind="buy", partner_id=1, beer_id=2), dict(usual, kind="sell", partner_id=2, beer_id=2)]
+    data = dataset(
+        employee=[dict(passport_number="1")],
+        warehouse=[dict(latitude=1, longitude=1)],
+        partner=[dict(kind="brewery", partner_name="Brewer", latitude=2, longitude=2), {}],
+        beer=[dict(style="Ale", wholesale_price_rub=1200)],
+        request_log=[
+            *orders,
+            dict(kind="new_beer", payload=json.dumps(beer)),
+            *uses,
+            *[dict(order, beer_id=1, quantity=900_000_000, price_usd=2000) for order in orders],
+            *orders,
+            dict(kind="new_contract", payload=json.dumps(header)),
+            dict(kind="place", beer_id=2, quantity=1),
+            *uses * 2,
+        ],
+    )
+    journal, passes = replay_counting_passes(spark, data, out)
+    assert passes == 3 and journal.where("outcome = 'overflow'").count() == 2
+    assert_same_as_clerk(spark, data, out, journal)
