@@ -3,15 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopledger.session import shuffle_partitions
+
 RUN_LENGTH = 10_000
 
 
 def numbered_copies(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row a positive `count` of times, numbering the copies from 1.
 
-    The numbers are generated in short runs, so a large count never builds a large array.
+    The numbers are generated in short runs that are spread over tasks, so a large count neither builds a large
+    array nor keeps one task busy. The number of tasks is fixed, as adaptive execution sees only the small input.
     """
     last = count.cast("long")
     runs = rows.withColumn("_run", F.explode(F.sequence(F.lit(1), last, F.lit(RUN_LENGTH))))
+    spread = runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns)
     numbers = F.sequence("_run", F.least(F.col("_run") + RUN_LENGTH - 1, last))
-    return runs.withColumn(name, F.explode(numbers)).drop("_run")
+    return spread.withColumn(name, F.explode(numbers)).drop("_run")

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.functions.money import at_least_zero, or_zero, units
 from hopledger.operators.joins import attach
 from hopledger.operators.ordering import Ordering
 from hopledger.operators.running import lowest, running, total
+from hopledger.sources.scratch import stage
 
 
 def floored_balances(movements: DataFrame, openings: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -21,13 +22,50 @@ def floored_balances(movements: DataFrame, openings: DataFrame, keys: Sequence[s
     delta = F.col("delta")
     ordering = Ordering.of(movements, keys, by)
     opened = attach(movements, openings.select(*keys, "opening"), keys)
-    summed = running(opened, ordering, _moved=total(delta), _receipts=total((delta > 0).cast("int")))
-    unfloored = or_zero("opening") + F.col("_moved")
-    scanned = running(summed, ordering, _deepest=lowest(F.when(delta < 0, unfloored), include_current=False))
+    if ordering.block_count == 1:
+        scanned = _scan(opened, ordering, delta, (delta > 0).cast("int"), F.when(delta < 0, delta))
+    else:
+        scanned = _scan_in_blocks(opened, ordering)
 
-    existed = F.isnotnull("opening") | (F.col("_receipts") > (delta > 0).cast("int"))
-    before = unfloored - delta - F.least("_deepest", F.lit(0))
+    existed = F.isnotnull("opening") | (F.col("_receipts") > 0)
+    before = or_zero("opening") + F.col("_moved") - F.least(or_zero("opening") + F.col("_deepest"), F.lit(0))
     after = F.when(delta > 0, before + delta).when(existed, at_least_zero(before + delta))
     return scanned.select(
         *movements.columns, units(F.when(existed, before)).alias("balance_before"), units(after).alias("balance_after")
     )
+
+
+def _scan(rows: DataFrame, ordering: Ordering, moved: Column, receipts: Column, deepest: Column) -> DataFrame:
+    """Add what the rows before each one come to: their sum, their receipts, and their lowest sum at an issue.
+
+    A row gives the same three figures of itself, so it can stand for one movement or for a block of them.
+    """
+    summed = running(rows, ordering, _moved=total(moved), _receipts=total(receipts))
+    earlier = summed.withColumns({"_moved": F.col("_moved") - moved, "_receipts": F.col("_receipts") - receipts})
+    return running(earlier, ordering, _deepest=lowest(F.col("_moved") + deepest, include_current=False))
+
+
+def _scan_in_blocks(movements: DataFrame, ordering: Ordering) -> DataFrame:
+    """Scan every block once, then scan the blocks' own figures and add those of the earlier blocks."""
+    delta, carry, part = F.col("delta"), F.col("_carry"), [*ordering.keys, "_part"]
+    cut = movements.withColumn("_part", F.when(ordering.is_split(), ordering.block()))
+    in_part = Ordering.uncut(cut, part, ordering.by)
+    scanned = stage(_scan(cut, in_part, delta, (delta > 0).cast("int"), F.when(delta < 0, delta)))
+
+    parts = scanned.where(F.isnotnull("_part")).groupBy(*part)
+    figures = parts.agg(
+        F.sum(delta).alias("moved"),
+        F.count_if(delta > 0).alias("receipts"),
+        F.min(F.when(delta < 0, F.col("_moved") + delta)).alias("deepest"),
+    )
+    in_key = Ordering.uncut(figures, ordering.keys, ["_part"])
+    carries = _scan(figures, in_key, F.col("moved"), F.col("receipts"), F.col("deepest"))
+    # There are at most two carries per cut point, so the broadcast does not grow with the data.
+    packed = F.broadcast(carries.select(F.struct("*").alias("_carry")))
+    return scanned.join(packed, [F.col(name).eqNullSafe(carry[name]) for name in part], "left").withColumns(
+        {
+            "_moved": or_zero(carry["_moved"]) + F.col("_moved"),
+            "_receipts": or_zero(carry["_receipts"]) + F.col("_receipts"),
+            "_deepest": F.least(carry["_deepest"], or_zero(carry["_moved"]) + F.col("_deepest")),
+        }
+    )

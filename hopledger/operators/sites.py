@@ -1,6 +1,7 @@
 """Choosing among a small, fixed set of sites by distance and free room."""
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,15 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopledger.functions.geography import great_circle_km, position
+from hopledger.operators.joins import stack
 from hopledger.operators.ordering import BLOCK, Ordering
-from hopledger.session import send_with_tasks, shuffle_partitions
+from hopledger.session import broadcast_bytes, send_with_tasks, shuffle_partitions
+from hopledger.sources.scratch import stage
 
 send_with_tasks(__name__)
 
-EARTH_RADIUS_KM = 6371.0
-
-# Sites travel inside every task, so their number is checked.
-MAX_SITES = 10_000
+# A site's id, position and room.
+SITE_BYTES = 32
 MAX_COLLECTED_TOTALS = 1_000_000
 DISTANCE_CELLS_AT_ONCE = 100_000
 
@@ -37,10 +39,14 @@ class Sites:
 
     @classmethod
     def collect(cls, sites: DataFrame) -> "Sites":
-        """Gather rows of `site_id`, `latitude`, `longitude` and `room`."""
-        rows = sites.orderBy("site_id").take(MAX_SITES + 1)
-        if len(rows) > MAX_SITES:
-            raise ValueError(f"choosing a site by distance supports up to {MAX_SITES} sites")
+        """Gather rows of `site_id`, `latitude`, `longitude` and `room`.
+
+        Sites travel inside every task, so they must fit in what the session allows for a broadcast.
+        """
+        most = broadcast_bytes(sites.sparkSession) // SITE_BYTES
+        rows = sites.orderBy("site_id").take(most + 1)
+        if len(rows) > most:
+            raise ValueError(f"more than {most} sites need a higher spark.sql.autoBroadcastJoinThreshold")
         layout = {"site_id": np.int64, "latitude": float, "longitude": float, "room": np.int64}
         return cls(*(np.array([row[name] for row in rows], dtype) for name, dtype in layout.items()))
 
@@ -50,18 +56,11 @@ class Sites:
     def with_distances(self, origins: DataFrame) -> DataFrame:
         """Add `distances`: the great-circle kilometres from a row's `latitude` and `longitude` to each site."""
         positions = np.column_stack([self.latitudes, self.longitudes, np.cos(np.radians(self.latitudes))])
-        north, east = F.col("latitude").cast("double"), F.col("longitude").cast("double")
-        origin = F.col("_origin")
-
-        def distance(site: Column) -> Column:
-            along, across = (F.sin(F.radians(site[axis] - origin[axis]) / 2) ** 2 for axis in (0, 1))
-            return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(along + site[2] * origin[2] * across, F.lit(1.0))))
-
-        located = F.when(north.isNotNull() & east.isNotNull(), F.array(north, east, F.cos(F.radians(north))))
-        distances = F.when(origin.isNotNull(), F.transform(self._listed(positions, "array<double>"), distance))
+        origin, sites = F.col("_origin"), self._listed(positions, "array<double>")
+        distances = F.when(origin.isNotNull(), F.transform(sites, lambda site: great_circle_km(origin, site)))
         # The rows are small but costly, and adaptive execution would pack them into too few tasks by their size.
         spread = origins.repartition(shuffle_partitions(origins.sparkSession))
-        return spread.withColumn("_origin", located).withColumn("distances", distances).drop("_origin")
+        return spread.withColumn("_origin", position()).withColumn("distances", distances).drop("_origin")
 
     def having_room(self, distances: Column | str, needed: Column) -> Column:
         """The distances, with null for each site whose room is less than needed."""
@@ -92,41 +91,43 @@ def place_in_turn(loads: DataFrame, sites: Sites) -> DataFrame:
     if not len(sites.ids):
         return loads.selectExpr("turn", "BIGINT(NULL) AS site_id", "BIGINT(NULL) AS room_after")
     ordering = Ordering.of(loads, [], ["turn"])
-    position = [F.col(axis).cast("double") for axis in ("latitude", "longitude")]
-    blocked = loads.select(ordering.block().alias(BLOCK), "turn", "amount", *position)
-    return _place(blocked, sites, _opening_rooms(blocked, ordering.block_count, sites)).drop(BLOCK, "amount")
+    degrees = [F.col(axis).cast("double") for axis in ("latitude", "longitude")]
+    blocked = loads.select(ordering.block().alias(BLOCK), "turn", "amount", *degrees)
+    if ordering.block_count > 1:
+        # Stored in block order, so that a trial reads only the files of its own blocks.
+        blocked = stage(blocked.orderBy(BLOCK))
+    return stack(_standing_trials(blocked, ordering.block_count, sites)).drop(BLOCK, "amount")
 
 
-def _opening_rooms(loads: DataFrame, block_count: int, sites: Sites) -> list[np.ndarray]:
-    """The rooms at the start of every block.
+def _standing_trials(loads: DataFrame, block_count: int, sites: Sites) -> Iterator[DataFrame]:
+    """The placed loads, a run of blocks at a time.
 
-    The blocks ahead are all tried with the latest known rooms. Rooms only shrink, so a trial is right if
-    what it put into each site still fits; trials start over from the first block where it does not. The
-    longer trials keep being right, the more blocks are tried at once.
+    The blocks ahead are all tried with the latest known rooms. Rooms only shrink, so a block's trial is right,
+    and is kept, if what it put into each site still fits; trials start over from the first block where it does
+    not. The longer trials keep being right, the more blocks are tried at once.
     """
-    openings = [sites.rooms]
-    reach, longest_reach = FIRST_REACH, MAX_COLLECTED_TOTALS // len(sites.ids)
-    while len(openings) < block_count:
-        first = len(openings) - 1
-        ahead = min(reach, longest_reach, block_count - len(openings))
-        trial = _place(loads.where(F.col(BLOCK).between(first, first + ahead - 1)), sites, openings)
-        used = np.zeros((ahead, len(sites.ids)), np.int64)
+    first, rooms, reach = 0, sites.rooms, FIRST_REACH
+    while first < block_count - 1:
+        ahead = min(reach, max(MAX_COLLECTED_TOTALS // len(sites.ids), 1), block_count - first)
+        trial = stage(_place(loads.where(F.col(BLOCK).between(first, first + ahead - 1)), sites, rooms))
+        used, standing = np.zeros((ahead, len(sites.ids)), np.int64), 0
         for block, site_id, amount in trial.dropna().groupBy(BLOCK, "site_id").sum("amount").collect():
             used[block - first, np.searchsorted(sites.ids, site_id)] = amount
         for taken in used:
-            if np.any((taken > 0) & (taken > openings[-1])):
+            if np.any((taken > 0) & (taken > rooms)):
                 break
-            openings.append(openings[-1] - taken)
-        reach = FIRST_REACH * (len(openings) - 1 - first)
-    return openings
+            rooms, standing = rooms - taken, standing + 1
+        first, reach = first + standing, FIRST_REACH * standing
+        yield trial.where(F.col(BLOCK) < first)
+    if first < block_count:
+        yield _place(loads.where(F.col(BLOCK) == first), sites, rooms)
 
 
-def _place(loads: DataFrame, sites: Sites, openings: list[np.ndarray]) -> DataFrame:
-    """Place every block from its opening rooms, or from the last known ones."""
-    known, ids, positions = np.array(openings), sites.ids, (sites.latitudes, sites.longitudes)
+def _place(loads: DataFrame, sites: Sites, rooms: np.ndarray) -> DataFrame:
+    """Place every block as if it opened with the given rooms."""
+    ids, positions = sites.ids, (sites.latitudes, sites.longitudes)
 
     def place_block(block: pa.Table) -> pa.Table:
-        rooms = known[min(block[BLOCK][0].as_py(), len(known) - 1)]
         return _place_block(block.sort_by("turn"), ids, positions, rooms.tolist())
 
     return loads.groupBy(BLOCK).applyInArrow(place_block, PLACED_SCHEMA)
@@ -135,7 +136,7 @@ def _place(loads: DataFrame, sites: Sites, openings: list[np.ndarray]) -> DataFr
 def _place_block(block: pa.Table, ids: np.ndarray, positions: tuple[np.ndarray, ...], rooms: list[int]) -> pa.Table:
     """Choose sites for many loads at once, and choose again for a load whose site has filled in the meantime."""
     chosen, room_after = [], []
-    for part in block.to_batches(DISTANCE_CELLS_AT_ONCE // len(ids)):
+    for part in block.to_batches(max(DISTANCE_CELLS_AT_ONCE // len(ids), 1)):
         amounts, remoteness = part["amount"].to_numpy(), _haversines(part, *positions)
         first_choices = _nearest_with_room(remoteness, amounts[:, None], rooms)
         for row, (amount, site) in enumerate(zip(amounts.tolist(), first_choices.tolist())):

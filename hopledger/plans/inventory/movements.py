@@ -12,6 +12,7 @@ from hopledger.plans.measures import STOCK_PAIR, reported_units
 from hopledger.plans.outputs import OVERFLOW, QUARANTINE, publish_changes
 from hopledger.sources.schema import QUANTITY, TABLES
 from hopledger.sources.scratch import stage
+from hopledger.sources.sizes import stage_if_large
 from hopledger.sources.tables import Source, Tables, open_tables
 
 
@@ -96,6 +97,6 @@ def stock_ledger(spark: SparkSession, source: Source) -> DataFrame:
     A pair that is not in stock has a null balance until something comes in.
     """
     tables = open_tables(spark, source)
-    movements = _movements(tables, F.lit(True)).withColumnRenamed("quantity", "delta")
+    movements = stage_if_large(_movements(tables, F.lit(True))).withColumnRenamed("quantity", "delta")
     openings = tables["warehouse_stock"].withColumnRenamed("quantity", "opening")
     return floored_balances(movements, openings, STOCK_PAIR, ["seq"]).drop("balance_before")

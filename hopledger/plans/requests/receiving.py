@@ -20,6 +20,7 @@ from hopledger.plans.measures import CONTRACT_ITEM
 from hopledger.plans.outputs import REJECTED, accepted, publish_changes, rejected, rejected_calls, require_all_accepted
 from hopledger.plans.requests.turns import call_headers, number_accepted
 from hopledger.sources.scratch import stage
+from hopledger.sources.sizes import stage_if_large
 from hopledger.sources.tables import Source, Tables, open_tables
 
 CALL_HEADER = ("contract_id", "warehouse_id")
@@ -113,7 +114,7 @@ def receive_goods(
     a single refusal raises `RequestRejected`, and nothing is published.
     """
     tables = open_tables(spark, source)
-    requests = tables.requests("receipt", *CALL_HEADER, *CALL_ITEM)
+    requests = stage_if_large(tables.requests("receipt", *CALL_HEADER, *CALL_ITEM))
     items = check_calls(tables, requests)
     decisions = judge_calls(items, grant_in_turn(call_claims(items)))
     decisions = stage(number_accepted(decisions, tables, "receipt", "invoice_line", "turn"))

@@ -16,6 +16,7 @@ Result = TypeVar("Result")
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BLOCK_ROWS_SETTING = "spark.hopledger.blockRows"
 DEFAULT_BLOCK_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 10 << 20
 CONCURRENT_ACTIONS = 8
 
 RECOMMENDED_SETTINGS = {
@@ -60,6 +61,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """How much the session is willing to send to every executor; Spark's default where automatic broadcasts are off."""
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return threshold if threshold > 0 else DEFAULT_BROADCAST_BYTES
+
+
 def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[Item], Result], item: Item) -> Future:
     """Run an action in the pool under the caller's context variables and Spark job group."""
     return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from hopledger.session import block_rows
 from hopledger.sources import files
+from hopledger.sources.scratch import stage
 
 SMALL_BYTES_PER_ROW = 16
 SMALL_FILE_COUNT = 32
@@ -20,3 +21,8 @@ def is_small(rows: DataFrame) -> bool:
     if not 0 < len(paths) <= SMALL_FILE_COUNT:
         return False
     return sum(files.size(spark, path) for path in paths) < SMALL_BYTES_PER_ROW * block_rows(spark)
+
+
+def stage_if_large(rows: DataFrame) -> DataFrame:
+    """Store rows that are about to be used several times, unless computing them again costs next to nothing."""
+    return rows if is_small(rows) else stage(rows)

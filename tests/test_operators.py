@@ -17,7 +17,7 @@ from hopledger.operators.ordering import Ordering
 from hopledger.operators.pairs import frequent_pairs
 from hopledger.operators.running import latest, lowest, running, total
 from hopledger.operators.similarity import similar_sets
-from hopledger.operators.sites import MAX_SITES, Sites, place_in_turn
+from hopledger.operators.sites import SITE_BYTES, Sites, place_in_turn
 from hopledger.session import BLOCK_ROWS_SETTING
 from tests.support.datasets import bag, ordered, rows
 
@@ -101,8 +101,12 @@ def test_loads_in_many_blocks_are_placed_as_by_a_loop(small_blocks):
 
 
 def test_too_many_sites_are_refused(spark):
-    with pytest.raises(ValueError, match=f"up to {MAX_SITES} sites"):
-        Sites.collect(spark.range(MAX_SITES + 1).toDF("site_id"))
+    session = spark.newSession()
+    sites = session.range(10_001).selectExpr("id AS site_id", "0 AS latitude", "0 AS longitude", "1 AS room")
+    assert len(Sites.collect(sites).ids) == 10_001
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 10_000 * SITE_BYTES)
+    with pytest.raises(ValueError, match="autoBroadcastJoinThreshold"):
+        Sites.collect(sites)
 
 
 def test_components_follow_long_chains_and_large_stars(small_blocks):
@@ -175,3 +179,8 @@ def test_rows_can_be_updated_to_null_and_appended_in_part(spark):
 def test_copies_are_numbered_across_runs(spark):
     count = 2 * RUN_LENGTH + 1
     assert ordered(numbered_copies(spark.range(1), F.lit(count), "n"), "n") == [(n,) for n in range(1, count + 1)]
+
+
+def test_a_million_copies_of_one_row_are_spread_over_tasks(spark):
+    copies = numbered_copies(spark.range(1), F.lit(1_000_000), "n")
+    assert max(count for _, count in rows(copies.groupBy(F.spark_partition_id()).count())) < 300_000
