@@ -9,8 +9,8 @@ from hopledger.business import PERIOD_START
 from hopledger.functions.dates import month_start
 from hopledger.plans import measures
 from hopledger.plans.measures import reported_units, sales_rub, sales_totals
-from hopledger.sources.releases import read_published
-from hopledger.sources.tables import Source, open_tables
+from hopledger.sources.releases import newest_holding, read_published
+from hopledger.sources.tables import Source, Tables, open_tables
 
 SALES_BY_MONTH = "sales_by_month"
 RECENT_SALES = "recent_sales"
@@ -37,11 +37,8 @@ def cluster_sales_by_month(spark: SparkSession, source: Source, output_dir: str
         F.max("transfer_date").alias("last_date"),
         *sales_totals(),
     )
-    return months.select(
-        "month_start", "line_count", "document_count", "first_date", "last_date", reported_units(
-            "qty_sold"
-        ), sales_rub()
-    )
+    extent = ("line_count", "document_count", "first_date", "last_date")
+    return months.select("month_start", *extent, reported_units("qty_sold"), sales_rub())
 
 
 def read_sales_between(spark: SparkSession, output_dir: str, first: date, last: date) -> DataFrame:
@@ -63,4 +60,24 @@ def write_recent_sales_extract(
         "transfer_date", "contract_id", "quantity", "actual_price", where=measures.shipped_since(period_start)
     )
     extract = measures.with_venue(lines, tables, "left").select(*EXTRACT_COLUMNS)
-    return tables.publish(output_dir, {RECENT_SALES: extract}, job="write_recent_sales_extract", period_start=str(period_start)).read(RECENT_SALES)
+    notes = {"job": "write_recent_sales_extract", "period_start": str(period_start)}
+    return tables.publish(output_dir, {RECENT_SALES: extract}, **notes).read(RECENT_SALES)
+
+
+def sales_since(tables: Tables, period_start: date, layout: str | None, *wanted: str) -> DataFrame:
+    """Distinct shipment lines from a day on, with at least the wanted ones of the extract's columns.
+
+    They come from the data set or, as they were when it was stored, from the output folder of one of the two jobs
+    above. Those lines are already distinct, which saves the shuffle of every line.
+    """
+    in_period = measures.shipped_since(period_start)
+    if layout is None:
+        stored = ["contract_id" if name == "venue_id" else name for name in wanted]
+        lines = tables.shipments(*stored, where=in_period)
+    elif RECENT_SALES in (release := newest_holding(tables.spark, layout, RECENT_SALES, SALES_BY_MONTH)):
+        if period_start < date.fromisoformat(release.notes["period_start"]):
+            raise ValueError(f"the extract in {layout} lacks the sales before {release.notes['period_start']}")
+        return release.read(RECENT_SALES).where(in_period)
+    else:
+        lines = release.read(SALES_BY_MONTH).where(in_period & (F.col("month_start") >= period_start.replace(day=1)))
+    return measures.with_venue(lines, tables, "left") if "venue_id" in wanted else lines

@@ -10,6 +10,7 @@ from hopledger.functions import profit
 from hopledger.functions.money import money, or_zero, rounded_ratio, sum_where
 from hopledger.operators.joins import attach
 from hopledger.plans import measures
+from hopledger.plans.maintenance.layout import sales_since
 from hopledger.plans.measures import PLAN_ITEM, reported_units, sales_rub
 from hopledger.sources.tables import Source, open_tables
 
@@ -25,21 +26,28 @@ def _yes_or_no(condition: Column) -> Column:
 
 
 def stock_cover(
-    spark: SparkSession, source: Source, *, period_start: date = PERIOD_START, today: date = TODAY
+    spark: SparkSession,
+    source: Source,
+    *,
+    period_start: date = PERIOD_START,
+    today: date = TODAY,
+    sales_layout: str | None = None,
 ) -> DataFrame:
     """Report every beer's sales in the period, its stock, and how long the stock lasts at that pace.
 
     The forecast is text: a number of days, '0' for a beer that is sold out, or "not determined" for one
-    without sales. Best sellers come first.
+    without sales. Best sellers come first. To read the sales from an extract or from the table clustered by
+    month, name its output folder as `sales_layout`.
     """
     days = period_days(period_start, today)
     tables = open_tables(spark, source)
     sold, stock = or_zero("qty_sold"), or_zero("total_stock")
     days_left = F.concat(rounded_ratio(stock * days, sold, places=0).cast("string"), F.lit(DAYS_SUFFIX))
     forecast = F.when(sold == 0, NOT_DETERMINED).when(stock == 0, "0").otherwise(days_left)
+    lines = sales_since(tables, period_start, sales_layout, "quantity", "actual_price")
     return (
         tables["beer"]
-        .join(measures.sales_per_beer(tables, measures.shipped_since(period_start)), "beer_id", "left")
+        .join(lines.groupBy("beer_id").agg(*measures.sales_totals()), "beer_id", "left")
         .join(measures.stock_per_beer(tables), "beer_id", "left")
         .orderBy(or_zero("sales").desc(), "beer_id")
         .select(
@@ -150,15 +158,22 @@ def product_supply_profile(spark: SparkSession, source: Source, *, collation: st
 
 
 def customer_activity(
-    spark: SparkSession, source: Source, *, period_start: date = PERIOD_START, gap_days: int = PAUSE_DAYS
+    spark: SparkSession,
+    source: Source,
+    *,
+    period_start: date = PERIOD_START,
+    gap_days: int = PAUSE_DAYS,
+    sales_layout: str | None = None,
 ) -> DataFrame:
     """Report each buying venue's sales in the period, and whether it paused for more than `gap_days`.
 
     A pause lies between two days with sales; silence before the first or after the last is not one.
-    The best customers come first.
+    The best customers come first. `sales_layout` is as in `stock_cover`.
     """
     tables = open_tables(spark, source)
-    daily = measures.with_gap_days(measures.daily_venue_sales(tables, measures.shipped_since(period_start)))
+    lines = sales_since(tables, period_start, sales_layout, "venue_id", "transfer_date", "quantity", "actual_price")
+    days = lines.where(F.isnotnull("venue_id")).groupBy("venue_id", "transfer_date")
+    daily = measures.with_gap_days(days.agg(*measures.sales_totals()))
     totals = daily.groupBy("venue_id").agg(
         F.sum("sales").alias("sales"), F.sum("qty_sold").alias("qty_sold"), F.max("gap_days").alias("longest_gap")
     )

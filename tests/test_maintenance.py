@@ -37,6 +37,12 @@ def test_the_extract_starts_where_it_is_told_to(spark, dataset):
     assert rows(jobs.write_recent_sales_extract(spark, data, period_start=date(2025, 6, 1)), "document_id") == [(2,)]
 
 
+def test_a_report_refuses_an_extract_that_starts_too_late(spark, empty_data, out):
+    jobs.write_recent_sales_extract(spark, empty_data, out, period_start=date(2026, 2, 1))
+    with pytest.raises(ValueError, match="before 2026-02-01"):
+        jobs.stock_cover(spark, empty_data, sales_layout=out)
+
+
 def test_late_sales_are_merged_once_and_a_stopped_merge_changes_nothing(spark, dataset, out):
     lines = [dict(quantity=1), dict(quantity=5, beer_id=2), dict(quantity=10, recorded_at="2026-09-01T00:00:00")]
     first = dataset(transfer_line=lines)

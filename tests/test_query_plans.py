@@ -5,6 +5,8 @@ import re
 import pytest
 
 from hopledger import jobs
+from hopledger.session import BLOCK_ROWS_SETTING, DEFAULT_BLOCK_ROWS
+from tests.support.datasets import rows
 
 LAZY_JOBS = [
     *jobs.JOBS_BY_AREA["reports"][:5],
@@ -29,8 +31,9 @@ def plan_of(spark, tiny_data, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-    def explain(job):
-        job(session, tiny_data).explain("formatted")
+    def explain(job, block_rows=DEFAULT_BLOCK_ROWS, **options):
+        session.conf.set(BLOCK_ROWS_SETTING, block_rows)
+        job(session, tiny_data, **options).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -41,6 +44,29 @@ def test_a_plan_has_no_product_forced_broadcast_or_python(plan_of, job):
     assert not re.findall(r"Cartesian|Broadcast|Python|InArrow|InPandas", plan_of(job))
 
 
+@pytest.mark.parametrize("job", LAZY_JOBS)
+def test_a_plan_for_many_blocks_broadcasts_only_their_carries(plan_of, job):
+    plan = plan_of(job, block_rows=10)
+    assert not re.findall(r"Cartesian|NestedLoop|Python|InArrow|InPandas", plan)
+    assert all(columns.startswith("[1]: [_carry") for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", plan))
+
+
+def test_a_ledger_in_many_blocks_shuffles_only_its_carries_after_one_scan(plan_of):
+    plan = plan_of(jobs.stock_ledger, block_rows=10)
+    assert "request_log" not in plan and len(re.findall(r"\) Exchange", plan)) == 2
+
+
+@pytest.mark.parametrize("store", [jobs.write_recent_sales_extract, jobs.cluster_sales_by_month])
+def test_reports_on_a_stored_layout_are_equal_pruned_and_free_of_deduplication(spark, tiny_data, out, plan_of, store):
+    store(spark, tiny_data, out)
+    for report in (jobs.stock_cover, jobs.customer_activity):
+        assert rows(report(spark, tiny_data, sales_layout=out)) == rows(report(spark, tiny_data))
+        plan = plan_of(report, sales_layout=out)
+        assert "transfer_line" not in plan and "document_id" not in plan
+        assert "GreaterThanOrEqual(transfer_date,2026-01-01)" in plan
+        assert ("PartitionFilters: [isnotnull(month_start" in plan) == (store is jobs.cluster_sales_by_month)
+
+
 def test_the_period_and_the_columns_reach_the_scan(plan_of):
     plan = plan_of(jobs.stock_cover)
     assert "GreaterThanOrEqual(transfer_date,2026-01-01)" in plan
