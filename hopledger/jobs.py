@@ -14,6 +14,7 @@ from hopledger.plans.catalogue.prices import (
     refresh_catalog_prices,
 )
 from hopledger.plans.finance.accounts import exchange_gain_loss, monthly_financials, payables_aging
+from hopledger.plans.finance.prepayments import allocate_prepayments
 from hopledger.plans.inventory.costing import fifo_cost_of_sales, moving_average_cost, weighted_unit_cost
 from hopledger.plans.inventory.levels import (
     allocate_stock_to_backlog,
@@ -25,6 +26,7 @@ from hopledger.plans.inventory.levels import (
 )
 from hopledger.plans.inventory.movements import decrement_stock_issues, stock_ledger, upsert_stock_receipts
 from hopledger.plans.inventory.placement import nearest_warehouse, place_purchases_with_capacity
+from hopledger.plans.inventory.sourcing import source_deliveries, split_purchases_over_warehouses
 from hopledger.plans.learning.customers import recommend_products, segment_venues
 from hopledger.plans.learning.demand import forecast_product_demand
 from hopledger.plans.learning.risks import predict_customer_pause, predict_late_instalments
@@ -139,7 +141,12 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         invoice_totals,
         receipt_price_history,
     ),
-    "finance": (monthly_financials, payables_aging, exchange_gain_loss),
+    "finance": (
+        monthly_financials,
+        payables_aging,
+        exchange_gain_loss,
+        allocate_prepayments,
+    ),
     "inventory": (
         weighted_unit_cost,
         moving_average_cost,
@@ -155,6 +162,8 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         stock_ledger,
         nearest_warehouse,
         place_purchases_with_capacity,
+        split_purchases_over_warehouses,
+        source_deliveries,
     ),
     "catalogue": (price_ladder, refresh_catalog_prices, price_at_current_rate, price_sales_lines, publish_price_list),
     "requests": (
@@ -207,7 +216,11 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         predict_late_instalments,
         predict_customer_pause,
     ),
-    "synthetic": (generate_dimensions, generate_purchases, generate_sales),
+    "synthetic": (
+        generate_dimensions,
+        generate_purchases,
+        generate_sales,
+    ),
     "streaming": (
         stream_catalog_prices,
         stream_receipt_guard,

@@ -16,19 +16,25 @@ from hopledger.sources.tables import Source, Tables, open_tables
 PLACE_FIELDS = ("beer_id", "quantity", "purchase_type", "partner_id")
 
 
-def warehouse_sites(tables: Tables) -> Sites:
-    """The warehouses that have a position, with their free room in thousandths of a unit."""
+def located_warehouses(tables: Tables) -> DataFrame:
+    """The warehouses that have a position, with their free `room`."""
     held = tables["warehouse_stock"].groupBy("warehouse_id").agg(F.sum("quantity").alias("held"))
     located = tables["warehouse"].dropna(subset=["latitude", "longitude"]).join(held, "warehouse_id", "left")
-    room = thousandths(F.col("capacity") - or_zero("held")).alias("room")
-    return Sites.collect(located.select(F.col("warehouse_id").alias("site_id"), "latitude", "longitude", room))
+    return located.select("warehouse_id", "latitude", "longitude", (F.col("capacity") - or_zero("held")).alias("room"))
+
+
+def warehouse_sites(tables: Tables) -> Sites:
+    """The `located_warehouses`, with their room in thousandths of a unit."""
+    sites = located_warehouses(tables).withColumnRenamed("warehouse_id", "site_id")
+    return Sites.collect(sites.withColumn("room", thousandths("room")))
 
 
-def purchases_to_place(tables: Tables, requests: DataFrame) -> DataFrame:
+def purchases_to_place(tables: Tables, requests: DataFrame, *kept: str) -> DataFrame:
     """Placement requests with their `amount` in thousandths, the position to store near, and any `fault`."""
     brewed = attach(requests, tables["beer"].select("beer_id", "brewery_id"), "beer_id")
     origin = F.when(F.col("purchase_type") == "order", F.col("partner_id")).otherwise(F.col("brewery_id"))
-    purchases = brewed.select("seq", thousandths(or_zero("quantity")).alias("amount"), origin.alias("partner_id"))
+    amount = thousandths(or_zero("quantity")).alias("amount")
+    purchases = brewed.select("seq", *kept, amount, origin.alias("partner_id"))
     located = attach(purchases, tables["partner"].select("partner_id", "latitude", "longitude"), "partner_id")
     fault = first_that_applies(bad_quantity=not_positive("amount"), no_origin=any_null("latitude", "longitude"))
     return located.withColumn("fault", fault).drop("partner_id")
