@@ -50,6 +50,7 @@ from hopledger.plans.quality.audits import (
     audit_contract_totals,
     contracts_without_plan,
     prepayment_breaches,
+    reconcile_sales_contracts,
     signer_role_breaches,
 )
 from hopledger.plans.quality.constraints import (
@@ -71,7 +72,7 @@ from hopledger.plans.reports.management import (
 )
 from hopledger.plans.reports.pack import publish_report_pack
 from hopledger.plans.requests.booking import book_purchase_orders, book_sales_orders
-from hopledger.plans.requests.cancellation import cancel_contracts
+from hopledger.plans.requests.cancellation import cancel_contracts, delete_documents
 from hopledger.plans.requests.fulfilment import build_prepayments, build_shipments
 from hopledger.plans.requests.imports import import_catalog_rows, import_purchase_headers
 from hopledger.plans.requests.receiving import admit_receipt_lines, receive_goods
@@ -170,6 +171,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         book_purchase_orders,
         book_sales_orders,
         cancel_contracts,
+        delete_documents,
         build_prepayments,
         build_shipments,
         import_catalog_rows,
@@ -183,6 +185,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
     "replay": (replay_request_log,),
     "quality": (
         audit_contract_totals,
+        reconcile_sales_contracts,
         contracts_without_plan,
         prepayment_breaches,
         signer_role_breaches,

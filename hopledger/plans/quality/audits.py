@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.functions.logic import first_that_applies, holds
-from hopledger.functions.money import line_value, money, or_zero
-from hopledger.operators.joins import attach, stack
+from hopledger.functions.money import line_value, money, or_zero, units
+from hopledger.operators.joins import attach, mark_present, stack
 from hopledger.plans import measures
-from hopledger.plans.measures import PLAN_ITEM
+from hopledger.plans.measures import CONTRACT_ITEM, PLAN_ITEM
 from hopledger.sources.tables import Source, open_tables
 
 # Equal instalments may miss their contract's total by this much.
@@ -41,6 +41,35 @@ def audit_contract_totals(spark: SparkSession, source: Source) -> DataFrame:
     return totals.withColumns(differences).where("items_differ OR plan_differs")
 
 
+def reconcile_sales_contracts(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare what each delivery contract orders of a beer with what was planned and shipped.
+
+    A row's `finding` is the first that applies: 'not_in_contract', 'over_shipped', 'off_price' for lines that differ
+    from the agreed price, or 'plan_differs' if the contract has a plan that misses the ordered quantity.
+    """
+    tables = open_tables(spark, source)
+    items, planned = tables["contract_item"], tables.planned_deliveries("beer_id", F.col("quantity").alias("planned_qty"))
+    lines = attach(tables.shipments("contract_id", "quantity", "actual_price"), items.drop("quantity"), CONTRACT_ITEM)
+    gap = F.col("actual_price") - F.col("price")
+    shipped = lines.select(*CONTRACT_ITEM, F.col("quantity").alias("shipped_qty"), gap.alias("gap"))
+    pairs = stack([items, planned, shipped]).where(F.isnotnull("beer_id")).groupBy(*CONTRACT_ITEM)
+    totals = pairs.agg(
+        F.max("quantity").alias("ordered_qty"),
+        *[units(or_zero(F.sum(name))).alias(name) for name in ("planned_qty", "shipped_qty")],
+        F.count_if(F.col("gap") != 0).alias("off_price_lines"),
+        money(or_zero(F.sum(F.col("shipped_qty") * F.col("gap")))).alias("price_gap_rub"),
+    )
+    contracts = mark_present(tables.delivery_contracts(), planned.select("contract_id").distinct(), "has_plan")
+    finding = first_that_applies(
+        not_in_contract=F.isnull("ordered_qty"),
+        over_shipped=F.col("shipped_qty") > F.col("ordered_qty"),
+        off_price=F.col("off_price_lines") > 0,
+        plan_differs=F.col("has_plan") & (F.col("planned_qty") != F.col("ordered_qty")),
+    )
+    judged = attach(totals, contracts, "contract_id", "inner")
+    return judged.select(*CONTRACT_ITEM, finding.alias("finding"), *totals.columns[2:]).where(F.isnotnull("finding"))
+
+
 def contracts_without_plan(spark: SparkSession, source: Source) -> DataFrame:
     """List the contracts that order goods but have no plan, although every contract needs one.
 

@@ -1,13 +1,14 @@
-"""Deleting contracts, together with what belongs to them."""
+"""Deleting contracts and documents, together with what belongs to them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopledger.functions.money import at_least_zero, money
 from hopledger.operators.joins import attach, stack
 from hopledger.plans.outputs import publish_changes
 from hopledger.plans.requests.turns import last_ids
 from hopledger.sources.schema import TABLES
-from hopledger.sources.scratch import stage
+from hopledger.sources.scratch import stage, temporary_tables
 from hopledger.sources.tables import Source, Tables, open_tables
 
 # Rows in these tables are deleted with their contract.
@@ -16,6 +17,10 @@ OWNED_TABLES = ("contract", "contract_item", "plan_item")
 # Rows in these tables record that money or goods have moved, and keep their contract from being deleted.
 BLOCKING_TABLES = ("payment", "invoice_line", "transfer_line")
 
+# The documents that consist of lines: their table, and the column with a line's price in roubles.
+LINE_DOCUMENTS = {"receipt": ("invoice_line", "price_rub"), "shipment": ("transfer_line", "actual_price")}
+DELETED_DOCUMENT = ("document_kind", "document_id", "contract_id", "lines_deleted", "value_rub")
+
 
 def rows_per_contract(tables: Tables, contracts: DataFrame) -> DataFrame:
     """For each distinct `contract_id` given, its number of rows in every table, in a column named after the table."""
@@ -59,3 +64,32 @@ def cancel_contracts(spark: SparkSession, source: Source, output_dir: str | None
     issued = last_ids(tables, ["contract"])
     publish_changes(tables, output_dir, job="cancel_contracts", written=remaining, handled=requests, last_ids=issued)
     return outcomes
+
+
+def delete_documents(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Delete the goods receipts, customer payments and shipments of the contracts that are to be cancelled.
+
+    A document goes whole, with all its lines or links, if any of its rows names such a contract. Payments to
+    suppliers, flags and stock stay, and so do the requests, for `cancel_contracts` to follow. Publishes the three
+    tables together, and `deleted_document`, which it returns: one row per document, with its lines and value.
+    """
+    tables = open_tables(spark, source)
+    with temporary_tables(spark):
+        named = stage(tables.requests("cancel", "contract_id").select("contract_id").dropna().distinct())
+        payments = attach(tables.payments("incoming", "item_nos", "amount"), named, "contract_id", "left_semi")
+        links = at_least_zero(F.size(F.array_distinct(F.array_compact("item_nos")))).cast("long")
+        deleted = [payments.select(F.lit("payment"), "payment_id", "contract_id", links, money("amount"))]
+        remaining = {"payment": tables["payment"].join(stage(payments.select("payment_id")), "payment_id", "left_anti")}
+
+        for kind, (name, price) in LINE_DOCUMENTS.items():
+            key = TABLES[name].key[0]
+            naming = attach(tables[name], named, "contract_id", "left_semi")
+            doomed = stage(naming.groupBy(key).agg(F.min("contract_id").alias("named_id")))
+            lines = attach(tables[name].select(key, "beer_id", "quantity", price), doomed, key, "inner").distinct()
+            totals = lines.groupBy(key, "named_id").agg(F.count("*"), money(F.sum(F.col("quantity") * F.col(price))))
+            deleted.append(totals.select(F.lit(kind), "*"))
+            remaining[name] = attach(tables[name], doomed.select(key), key, "left_anti")
+
+        remaining["deleted_document"] = stack(rows.toDF(*DELETED_DOCUMENT) for rows in deleted)
+        issued = last_ids(tables, BLOCKING_TABLES)
+        return tables.publish(output_dir, remaining, job="delete_documents", last_ids=issued).read("deleted_document")

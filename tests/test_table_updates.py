@@ -67,3 +67,19 @@ def test_stock_movements_are_applied_once(spark, odd_data, out, job):
     job(spark, odd_data, out)
     job(spark, [odd_data, out], out)
     assert bag(rows(open_tables(spark, [odd_data, out])["warehouse_stock"])) == expected
+
+
+def test_documents_go_whole_and_unblock_the_cancellation(spark, dataset, out):
+    data = dataset(
+        contract=[{}, {}],
+        invoice_line=[dict(invoice_id=1), dict(invoice_id=1), dict(invoice_id=1, beer_id=2, contract_id=2)],
+        transfer_line=[{}, dict(contract_id=2)],
+        payment=[dict(kind="incoming", item_nos=[1, 1, None]), dict(contract_id=2)],
+        request_log=[dict(kind="cancel", contract_id=1)],
+    )
+    deleted = ordered(jobs.delete_documents(spark, data, out), "document_kind", "lines_deleted", "value_rub")
+    assert deleted == [("payment", 1, 1), ("receipt", 2, 900), ("shipment", 1, 100)]
+    left = open_tables(spark, [data, out])
+    assert [left[name].count() for name in ("invoice_line", "transfer_line", "payment")] == [0, 1, 1]
+    assert jobs.delete_documents(spark, left).isEmpty()
+    assert rows(jobs.cancel_contracts(spark, left), "outcome") == [("deleted",)]
