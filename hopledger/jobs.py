@@ -96,6 +96,7 @@ from hopledger.plans.sales.products import (
     sales_rollup,
     top_products_by_city,
 )
+from hopledger.plans.synthetic.data_set import generate_data_set
 from hopledger.plans.synthetic.dimensions import generate_dimensions
 from hopledger.plans.synthetic.trade import generate_purchases, generate_sales
 from hopledger.streaming.catalogue import stream_catalog_prices
@@ -223,6 +224,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         generate_dimensions,
         generate_purchases,
         generate_sales,
+        generate_data_set,
     ),
     "streaming": (
         stream_catalog_prices,

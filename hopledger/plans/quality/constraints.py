@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.business import POSITIONS, TODAY
+from hopledger.functions.logic import any_null
 from hopledger.operators.integrity import ForeignKey, dangling_uses, key_uses
 from hopledger.operators.joins import stack
 from hopledger.plans.measures import PLAN_ITEM
 from hopledger.plans.quality.rules import ENUMS, MAX_LENGTHS, REQUIRED_WHERE, value_rules
-from hopledger.sources.schema import PARENT_OF_COLUMN, RECORD_TABLES, TABLES, parents_of
+from hopledger.session import concurrently
+from hopledger.sources.schema import NEVER_NULL, PARENT_OF_COLUMN, RECORD_TABLES, TABLES, parents_of
 from hopledger.sources.tables import Source, Tables, open_tables
 
 FINDING = ("table_name", "column_name", "row_key")
@@ -24,6 +26,10 @@ UNIQUE_KEYS = {
 }
 
 
+class ConstraintViolation(ValueError):
+    """A data set that has to be valid is not."""
+
+
 def _as_text(names: Sequence[str]) -> Column:
     return F.expr(f"concat_ws('/', {', '.join(names)})")
 
@@ -128,3 +134,19 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     dangling = dangling_uses(uses, parent_keys(tables))
     unknown_positions = _findings(tables, "employee", {"position_code": f"position_code NOT IN {POSITIONS}"})
     return stack([dangling.select(*FINDING).distinct(), unknown_positions])
+
+
+def _check_promises(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The keys that repeat or whose row lacks a never-null value. The other checks take both for granted."""
+    required = {name: (*TABLES[name].key, *NEVER_NULL[name]) for name in TABLES}
+    rows = stack(tables[name].select(*_identity(name), any_null(*required[name]).alias("lacks")) for name in TABLES)
+    keys = rows.groupBy("table_name", "row_key").agg(F.count("*").alias("copies"), F.bool_or("lacks").alias("lacks"))
+    return keys.where("copies > 1 OR lacks")
+
+
+def require_valid(tables: Tables) -> None:
+    """Fail, with an example from each check that finds something, unless the data set meets every constraint."""
+    checks = (check_not_null, check_value_rules, check_text_lengths, check_enums, check_unique_keys, check_foreign_keys)
+    examples = concurrently(tables.spark, lambda check: check(tables.spark, tables).first(), (*checks, _check_promises))
+    if found := [example.asDict() for example in examples if example]:
+        raise ConstraintViolation(f"the data set breaks its constraints: {found}")

@@ -1,5 +1,7 @@
 """Stand-in addresses, breweries, beers, warehouses and venues."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from hopledger.operators.joins import stack
 from hopledger.plans.synthetic import vocabulary
 from hopledger.session import concurrently
 from hopledger.sources.schema import CAPACITY, DEGREES, TABLES
-from hopledger.sources.tables import Source, open_tables
+from hopledger.sources.tables import Source, Tables, open_tables
 
 DEFAULT_SEED = 42
 SPARE_ADDRESSES = 5
@@ -104,45 +106,54 @@ def _venues(ids: DataFrame, draw: Draws, addresses: int) -> DataFrame:
     )
 
 
-def generate_dimensions(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    *,
-    breweries: int | None = None,
-    venues: int | None = None,
-    beers: int | None = None,
-    warehouses: int | None = None,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Create valid stand-in addresses, breweries, beers, warehouses and venues, and return them in one list.
-
-    A size that is not given is that of the real table. Beer names and warehouse codes contain their id, so
-    they are unique at any size. Publishes one table per entity; one seed always gives the same rows.
-    """
-    tables = open_tables(spark, source)
-    asked = {"brewery": breweries, "venue": venues, "beer": beers, "warehouse": warehouses}
+def dimension_sizes(tables: Tables, asked: Mapping[str, int | None]) -> dict[str, int]:
+    """How many of each entity to create: as asked, or else as many as the tables hold; and the addresses for them."""
 
     def size_of(entity: str) -> int:
         if asked[entity] is not None:
             return asked[entity]
         return (tables[entity] if entity in TABLES else tables["partner"].where(F.col("kind") == entity)).count()
 
-    sizes = dict(zip(asked, concurrently(spark, size_of, asked)))
+    sizes = dict(zip(asked, concurrently(tables.spark, size_of, asked)))
     if sizes["beer"] and not sizes["brewery"]:
         raise ValueError("beers need at least one brewery")
-    sizes["address"] = sizes["brewery"] + sizes["venue"] + sizes["warehouse"] + SPARE_ADDRESSES
+    return sizes | {"address": sizes["brewery"] + sizes["venue"] + sizes["warehouse"] + SPARE_ADDRESSES}
+
+
+def draw_dimensions(spark: SparkSession, sizes: Mapping[str, int], seed: int) -> dict[str, DataFrame]:
+    """The stand-in rows of each entity, numbered from 1."""
 
     def blank(entity: str) -> tuple[DataFrame, Draws]:
         return numbers(spark, sizes[entity], f"{entity}_id"), Draws(seed, entity, [f"{entity}_id"])
 
-    created = {
+    return {
         "address": _addresses(*blank("address")),
         "brewery": _breweries(*blank("brewery"), sizes["address"]),
         "warehouse": _warehouses(*blank("warehouse"), sizes["address"]),
         "venue": _venues(*blank("venue"), sizes["address"]),
         "beer": _beers(*blank("beer"), sizes["brewery"]),
     }
+
+
+def generate_dimensions(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    breweries: int | None = None,
+    venues: int | None = None,
+    beers: int | None = None,
+    warehouses: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Create valid stand-in addresses, breweries, beers, warehouses and venues, and return them in one list.
+
+    A size that is not given is that of the real table. Beer names and warehouse codes contain their id, so
+    they are unique at any size. Publishes one table per entity; one seed always gives the same rows.
+    """
+    tables = open_tables(spark, source)
+    asked = {"brewery": breweries, "venue": venues, "beer": beers, "warehouse": warehouses}
+    created = draw_dimensions(spark, dimension_sizes(tables, asked), seed)
     release = tables.publish(output_dir, created, job="generate_dimensions", seed=seed)
 
     def listed(entity: str, label: str, parent: Column | str, *details: Column | str) -> DataFrame:

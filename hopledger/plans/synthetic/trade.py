@@ -24,9 +24,6 @@ from hopledger.sources.tables import Source, Tables, open_tables
 PURCHASE_ITEMS = (2, 4)
 SALE_ITEMS = (2, 3)
 
-# The leading digits of a company's rouble account.
-ACCOUNT_PREFIX = "40702810"
-
 
 def _blank_lines(tables: Tables, partners: DataFrame, count: int, items: tuple[int, int], draw: Draws) -> DataFrame:
     """The lines of `count` contracts, each with a partner, a warehouse and different beers.
@@ -65,23 +62,10 @@ def _as_tables(rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: conform(table, TABLES[name].schema) for name, table in rows.items()}
 
 
-def generate_purchases(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    *,
-    count: int | None = None,
-    seed: int = DEFAULT_SEED,
-    manager_id: int = PURCHASE_MANAGER_ID,
-    accountant_id: int = ACCOUNTANT_ID,
-) -> DataFrame:
-    """Create stand-in purchase contracts, by default as many as there are real ones, and return their lines.
-
-    Publishes the contracts and items, two instalments each that are paid a few days early, a full receipt
-    each, and the stock these create. Ids start at 1, and one seed always gives the same rows.
-    """
-    tables = open_tables(spark, source)
-    count = tables.purchase_contracts().count() if count is None else count
+def draw_purchases(
+    tables: Tables, count: int, seed: int, manager_id: int, accountant_id: int
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The lines of stand-in purchases, and the tables that they fill."""
     per_contract = Draws(seed, "purchase", ["contract_id"])
     per_item = Draws(seed, "purchase item", ["contract_id", "item_no"])
     signed = per_contract.day("signed", date(2023, 1, 1), date(2025, 12, 31))
@@ -107,7 +91,68 @@ def generate_purchases(
     rows = documents.purchase_rows(orders, lines, paid, per_item.choice("type", PURCHASE_TYPES))
     rows["payment"] = rows["payment"].withColumn("recorded_at", utc_midnight("payment_date"))
     rows["warehouse_stock"] = lines.groupBy(*STOCK_PAIR).agg(F.sum("quantity").alias("quantity"))
-    tables.publish(output_dir, _as_tables(rows) | {"invoice": documents.invoice_headers(orders)}, job="generate_purchases", seed=seed)
+    return lines, _as_tables(rows) | {"invoice": documents.invoice_headers(orders)}
+
+
+def draw_sales(
+    tables: Tables,
+    count: int,
+    seed: int,
+    manager_id: int,
+    accountant_id: int,
+    last_contract_id: int = 0,
+    last_payment_id: int = 0,
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The lines of stand-in sales, and the tables that they fill. Ids go on after the given ones."""
+    per_contract = Draws(seed, "sale", ["contract_id"])
+    per_item = Draws(seed, "sale item", ["contract_id", "item_no"])
+    start = per_contract.day("start", date(2024, 1, 1), date(2025, 12, 31))
+    shipped = per_item.days_after("shipped", start, 10, 30)
+    lines = _blank_lines(tables, tables.venues(), count, SALE_ITEMS, per_contract).withColumns(
+        {
+            "manager_id": F.lit(manager_id),
+            "sales_manager_id": F.lit(manager_id),
+            "accountant_id": F.lit(accountant_id),
+            "document_id": (F.col("contract_id") - 1) * max(SALE_ITEMS) + F.col("item_no"),
+            "contract_date": start,
+            "end_date": per_contract.days_after("end", start, 30, 180),
+            "payment_date": per_contract.days_after("paid", start, -7, -1),
+            "account_num": F.format_string("TEST-%d", "partner_id"),
+            "due_date": per_item.days_after("planned", start, 5, 20),
+            "transfer_date": shipped,
+            "recorded_at": utc_midnight(shipped),
+            "quantity": per_item.whole("quantity", 50, 500).cast(QUANTITY),
+        }
+    )
+    ids = {"contract_id": F.col("contract_id") + last_contract_id, "payment_id": F.col("contract_id") + last_payment_id}
+    lines = _with_total(lines.withColumns(ids), "price_rub", "prepayment_rub")
+
+    orders = lines.where("item_no = 1").withColumn("recorded_at", utc_midnight("payment_date"))
+    return lines, _as_tables(documents.sale_rows(orders, lines)) | {
+        "delivery_plan": documents.plan_headers(orders, completed=True),
+        "warehouse_stock": stock_table(take_from_stock(tables["warehouse_stock"], lines)),
+    }
+
+
+def generate_purchases(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    count: int | None = None,
+    seed: int = DEFAULT_SEED,
+    manager_id: int = PURCHASE_MANAGER_ID,
+    accountant_id: int = ACCOUNTANT_ID,
+) -> DataFrame:
+    """Create stand-in purchase contracts, by default as many as there are real ones, and return their lines.
+
+    Publishes the contracts and items, two instalments each that are paid a few days early, a full receipt
+    each, and the stock these create. Ids start at 1, and one seed always gives the same rows.
+    """
+    tables = open_tables(spark, source)
+    count = tables.purchase_contracts().count() if count is None else count
+    lines, created = draw_purchases(tables, count, seed, manager_id, accountant_id)
+    tables.publish(output_dir, created, job="generate_purchases", seed=seed)
     return lines.select(
         F.col("contract_id").alias("contract_no"),
         "beer_id",
@@ -139,33 +184,7 @@ def generate_sales(
     """
     tables = open_tables(spark, source)
     count = tables.delivery_contracts().count() if count is None else count
-    per_contract = Draws(seed, "sale", ["contract_id"])
-    per_item = Draws(seed, "sale item", ["contract_id", "item_no"])
-    start = per_contract.day("start", date(2024, 1, 1), date(2025, 12, 31))
-    shipped = per_item.days_after("shipped", start, 10, 30)
-    lines = _blank_lines(tables, tables.venues(), count, SALE_ITEMS, per_contract).withColumns(
-        {
-            "manager_id": F.lit(manager_id),
-            "sales_manager_id": F.lit(manager_id),
-            "accountant_id": F.lit(accountant_id),
-            "document_id": (F.col("contract_id") - 1) * max(SALE_ITEMS) + F.col("item_no"),
-            "contract_date": start,
-            "end_date": per_contract.days_after("end", start, 30, 180),
-            "payment_date": per_contract.days_after("paid", start, -7, -1),
-            "account_num": F.format_string(f"{ACCOUNT_PREFIX}%013d", per_contract.whole("account", 0, 10**13 - 1)),
-            "due_date": per_item.days_after("planned", start, 5, 20),
-            "transfer_date": shipped,
-            "recorded_at": utc_midnight(shipped),
-            "quantity": per_item.whole("quantity", 50, 500).cast(QUANTITY),
-        }
-    )
-    lines = _with_total(lines, "price_rub", "prepayment_rub")
-
-    orders = lines.where("item_no = 1").withColumn("recorded_at", utc_midnight("payment_date"))
-    created = _as_tables(documents.sale_rows(orders, lines)) | {
-        "delivery_plan": documents.plan_headers(orders, completed=True),
-        "warehouse_stock": stock_table(take_from_stock(tables["warehouse_stock"], lines)),
-    }
+    lines, created = draw_sales(tables, count, seed, manager_id, accountant_id)
     tables.publish(output_dir, created, job="generate_sales", seed=seed)
     return lines.select(
         F.col("contract_id").alias("contract_no"),

@@ -230,6 +230,22 @@ TABLES = {
 # The company's records, as opposed to the requests to change them.
 RECORD_TABLES = tuple(name for name in TABLES if name != "request_log")
 
+# The columns besides its key that a table never leaves null.
+NEVER_NULL = {
+    "employee": ("position_code", "hire_date", "is_active"),
+    "warehouse": ("code", "capacity"),
+    "partner": ("kind", "partner_name"),
+    "beer": ("brewery_id", "beer_name"),
+    "warehouse_stock": ("quantity",),
+    "contract": ("kind", "partner_id", "manager_id", "contract_date", "is_paid", "is_completed"),
+    "contract_item": ("quantity", "price"),
+    "plan_item": ("kind",),
+    "payment": ("kind", "contract_id", "accountant_id", "payment_date", "amount", "recorded_at"),
+    "invoice_line": tuple(TABLES["invoice_line"].schema.names[2:]),
+    "transfer_line": tuple(TABLES["transfer_line"].schema.names[2:]),
+    "request_log": ("call_id", "kind", "request_date", "recorded_at"),
+}
+
 # The table that an id column points to, wherever it occurs outside that table.
 PARENT_OF_COLUMN = {
     "brewery_id": "partner",

@@ -6,7 +6,7 @@ from hopledger.jobs import JOBS, cross_check_sql
 from tests.support.datasets import bag, query, tuples
 
 WITH_SQL = [name for name, job in JOBS.items() if cross_check_sql(job)]
-READS_AN_EXPORT = ["import_normalized_schema"]
+READS_AN_EXPORT = ["import_normalized_schema", "import_table_files"]
 WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL + READS_AN_EXPORT]
 REPORTS = ["stock_cover", "product_profitability", "payables_calendar", "product_supply_profile", "customer_activity"]
 
@@ -25,5 +25,5 @@ def test_job_agrees_with_its_sql(request, job_result, data, name):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 @pytest.mark.parametrize("data", ["empty_data"])
 def test_job_without_sql_copes_with_empty_tables(job_result, data, name):
-    constant_rows = {"generate_dimensions": 5, "build_normalized_schema": 1}
+    constant_rows = {"generate_dimensions": 5, "build_normalized_schema": 1, "generate_data_set": 1}
     assert len(job_result) == constant_rows.get(name, 0)
