@@ -30,7 +30,7 @@ from hopledger.plans.inventory.sourcing import source_deliveries, split_purchase
 from hopledger.plans.learning.customers import recommend_products, segment_venues
 from hopledger.plans.learning.demand import forecast_product_demand
 from hopledger.plans.learning.risks import predict_customer_pause, predict_late_instalments
-from hopledger.plans.loading.folding import import_normalized_schema
+from hopledger.plans.loading.exports import import_normalized_schema, import_table_files
 from hopledger.plans.loading.master_data import load_master_data
 from hopledger.plans.loading.normalization import build_normalized_schema
 from hopledger.plans.loading.trade_documents import load_purchase_documents, load_sales_documents
@@ -201,6 +201,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
     ),
     "loading": (
         import_normalized_schema,
+        import_table_files,
         load_master_data,
         build_normalized_schema,
         load_purchase_documents,

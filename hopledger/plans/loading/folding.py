@@ -1,47 +1,117 @@
-"""Folding the normalised model, as a relational database keeps it, into the tables that the jobs read."""
+"""Folding the normalised model, as a relational database keeps it, into the tables that the jobs read.
+
+A missing lookup, address or header supplies nulls, and a dangling reference stays dangling. A row is set aside only
+if it would leave a never-null column null, or must name a plan item of its own contract and does not.
+"""
 
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.business import TODAY
 from hopledger.functions.dates import utc_midnight
+from hopledger.functions.logic import any_null, first_that_applies
 from hopledger.operators.changes import conform
 from hopledger.operators.joins import attach, stack
 from hopledger.operators.running import number_rows
 from hopledger.plans.loading.enforcement import with_defaults
 from hopledger.plans.loading.normal_form import NORMAL_FORM
-from hopledger.sources.schema import TABLES
+from hopledger.session import concurrently
+from hopledger.sources.schema import NEVER_NULL, TABLES
 from hopledger.sources.scratch import stage
-from hopledger.sources.tables import Source, open_tables
 
-# CSV as databases export it: a header, doubled quotes, line breaks inside quotes, and no tolerance for bad rows.
-# With a null marker that no text holds, an empty field is null while a quoted empty one stays an empty text.
-CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST", "nullValue": "\0"}
+SET_ASIDE = "set_aside_row"
+
+# The tables of the buying side, each with the one of the selling side that comes to share its table and its ids.
+SIDES = {"brewery": "venue", "purchase_contract": "delivery_contract", "outgoing_payment": "incoming_payment"}
+
+# The headers that exist only on their items' rows after folding, each with its items and their link to it.
+HEADERS = {
+    "invoice": ("invoice_item", "invoice_id"),
+    "transfer_document": ("transfer_document_item", "document_id"),
+    "delivery_plan": ("delivery_plan_item", "plan_id"),
+}
+
+
+def fold_normalized(normal: Mapping[str, DataFrame], today: date = TODAY) -> dict[str, DataFrame]:
+    """The source tables for the 24 normalised ones, however those were read, for instance over JDBC.
+
+    Also returns `set_aside_row` with each such row as JSON and its `reason`, `imported_key` with the new key of each
+    partner, contract, payment and plan item, and `empty_document` for the headers without items.
+    """
+    normal = {name: with_defaults(normal[name], name, today) for name in NORMAL_FORM}
+    folding = _Folding(normal)
+    judged = folding.tables()
+    folded = {name: conform(rows.where(F.isnull("reason")), TABLES[name].schema) for name, rows in judged.items()}
+    faulty = [rows.where(F.isnotnull("reason")) for rows in (*judged.values(), folding.payment_links)]
+    new_keys = [
+        judged[name].where(F.isnull("reason")).select("origin.table_name", "origin.source_id", *TABLES[name].key)
+        for name in ("partner", "contract", "payment", "plan_item")
+    ]
+    empty = [
+        normal[name].join(normal[items].select(F.col(link).alias("id")).distinct(), "id", "left_anti").select(_origin(name))
+        for name, (items, link) in HEADERS.items()
+    ]
+    return folded | {
+        "request_log": conform(normal["country"].select().limit(0), TABLES["request_log"].schema),
+        SET_ASIDE: stack(rows.select("origin.table_name", "origin.row", "reason") for rows in faulty),
+        "imported_key": stack(new_keys),
+        "empty_document": stack(empty).select("origin.*"),
+    }
+
+
+def _origin(name: str) -> Column:
+    """Where a row of a normalised table came from, and what it held."""
+    source_id = F.col("id") if "id" in NORMAL_FORM[name].fields else F.lit(None).cast("long")
+    row = F.to_json(F.struct(*NORMAL_FORM[name].fields))
+    return F.struct(F.lit(name).alias("table_name"), source_id.alias("source_id"), row.alias("row")).alias("origin")
+
+
+def _id_columns(table: str) -> list[tuple[str, str]]:
+    """Every table and column that holds ids of a table."""
+    links = [(name, link) for name, each in NORMAL_FORM.items() for link, parent in each.parents.items() if parent == table]
+    return [(table, "id"), *links]
+
+
+def _judged(rows: DataFrame, name: str, **more_faults: Column) -> DataFrame:
+    """Add the `reason` for setting a row of a source table aside, or null. Plan items are numbered afterwards."""
+    required = {*TABLES[name].key, *NEVER_NULL[name]} - {"item_no"}
+    return rows.withColumn("reason", first_that_applies(missing_value=any_null(*sorted(required)), **more_faults))
 
 
 class _Folding:
     """Builds the source tables from the normalised ones.
 
-    The buying and selling sides come to share their tables. If their ids overlap, the selling side's are
-    shifted up past the buying side's.
+    The buying and selling sides come to share their tables. If they mention the same id, even in a dangling
+    reference, the selling side's ids are shifted up past all that the buying side mentions.
     """
 
     def __init__(self, normal: Mapping[str, DataFrame]):
-        self._normal = normal
-        self._venue_shift = self._shift("brewery", "venue")
-        self._payment_shift = self._shift("outgoing_payment", "incoming_payment")
-        self._sale_shift = self._shift("purchase_contract", "delivery_contract")
-        self._sale_id = F.col("contract_id") + self._sale_shift
-        self._plan = stage(number_rows(self._plan_items(), ["id"], "item_no", keys=["contract_id"]))
-
-    def _shift(self, buying: str, selling: str) -> int:
-        taken, wanted = (self._normal[name].select("id") for name in (buying, selling))
-        if taken.join(wanted, "id").isEmpty():
-            return 0
-        return taken.agg(F.max("id")).first()[0] + 1 - wanted.agg(F.min("id")).first()[0]
+        self._normal = {name: rows.select("*", _origin(name)) for name, rows in normal.items()}
+        shifts = concurrently(normal["country"].sparkSession, self._shift, SIDES)
+        for selling, shift in zip(SIDES.values(), shifts):
+            for name, column in _id_columns(selling):
+                self._normal[name] = self._normal[name].withColumn(column, F.col(column) + shift)
+
+        self._plan_items = _judged(self._planned(), "plan_item")
+        written = self._plan_items.where(F.isnull("reason")).withColumn("origin", F.col("origin").dropFields("row"))
+        self._plan = stage(number_rows(written, ["kind", "id"], "item_no", keys=["contract_id"]))
+        self._incoming = self._as_payments(self._rows("incoming_payment", "incoming", payment_id="id"))
+        self.payment_links = self._payment_links()
+
+    def _shift(self, buying: str) -> int:
+        mentions = stack(
+            self._normal[name].select(F.col(column).alias("id"), F.lit(side == buying).alias("buys"))
+            for side in (buying, SIDES[buying])
+            for name, column in _id_columns(side)
+        )
+        ids = mentions.dropna().groupBy("id").agg(F.bool_or("buys").alias("buys"), F.bool_and("buys").alias("only_buys"))
+        overlap, shift = ids.selectExpr(
+            "bool_or(buys AND NOT only_buys)", "try_subtract(max(IF(buys, id, NULL)), min(IF(only_buys, NULL, id)))"
+        ).first()
+        return shift + 1 if overlap else 0
 
     def _rows(self, table: str, kind: str | None = None, **old_names: str) -> DataFrame:
         rows = self._normal[table].withColumnsRenamed({old: new for new, old in old_names.items()})
@@ -49,50 +119,58 @@ class _Folding:
 
     def _with(self, rows: DataFrame, parent: str, link: str, **old_names: str) -> DataFrame:
         """The rows with columns of their parent: the named ones, or else all."""
-        parents = self._rows(parent, **{link: "id"}, **old_names)
+        parents = self._rows(parent, **{link: "id"}, **old_names).drop("origin")
         return attach(rows, parents.select(link, *old_names) if old_names else parents, link)
 
-    def _with_item_no(self, rows: DataFrame, kind: str, link: str, *more: str) -> DataFrame:
-        items = self._plan.where(F.col("kind") == kind)
-        return attach(rows, items.select(F.col("id").alias(link), "item_no", *more), link)
+    def _written_items(self, kind: str, link: str) -> DataFrame:
+        return self._plan.where(F.col("kind") == kind).select(F.col("id").alias(link), "contract_id", "item_no")
+
+    def _with_own_delivery(self, rows: DataFrame) -> DataFrame:
+        """Add the `item_no` of the named plan item, if it is written and belongs to the row's contract."""
+        return attach(rows, self._written_items("delivery", "plan_item_id"), ["plan_item_id", "contract_id"])
 
-    def _plan_items(self) -> DataFrame:
+    def _planned(self) -> DataFrame:
         deliveries = self._rows("delivery_plan_item", "delivery", due_date="planned_date")
         deliveries = self._with(deliveries, "delivery_plan", "plan_id", contract_id="contract_id")
-        instalments = self._rows("payment_plan_item", "instalment")
-        return stack([instalments, deliveries.withColumn("contract_id", self._sale_id)])
+        return stack([self._rows("payment_plan_item", "instalment"), deliveries])
 
     def _partners(self) -> DataFrame:
         breweries = self._rows("brewery", "brewery", partner_id="id", partner_name="name")
-        venues = self._rows("venue", "venue", partner_name="name", venue_type="type")
-        partners = stack([breweries, venues.withColumn("partner_id", F.col("id") + self._venue_shift)])
+        partners = stack([breweries, self._rows("venue", "venue", partner_id="id", partner_name="name", venue_type="type")])
         return self._with(self._with(partners, "country", "country_id", country="name"), "address", "address_id")
 
     def _contracts(self) -> DataFrame:
         purchases = self._rows("purchase_contract", "purchase", contract_id="id", partner_id="brewery_id")
-        sales = self._rows("delivery_contract", "delivery", contract_id="id", contract_date="start_date")
-        shifted = {"contract_id": self._sale_id, "partner_id": F.col("venue_id") + self._venue_shift}
-        return stack([purchases, sales.withColumns(shifted)])
+        sales = self._rows("delivery_contract", "delivery", contract_id="id", partner_id="venue_id")
+        return stack([purchases, sales.withColumnRenamed("start_date", "contract_date")])
+
+    def _as_payments(self, rows: DataFrame) -> DataFrame:
+        return _judged(rows.withColumn("recorded_at", utc_midnight("payment_date")), "payment")
+
+    def _payment_links(self) -> DataFrame:
+        payments = self._incoming.where(F.isnull("reason")).select("payment_id", "contract_id")
+        links = self._with_own_delivery(attach(self._normal["incoming_payment_item"], payments, "payment_id"))
+        reason = first_that_applies(no_payment=F.isnull("contract_id"), no_plan_item=F.isnull("item_no"))
+        return links.withColumn("reason", reason)
 
     def _payments(self) -> DataFrame:
         outgoing = self._rows("outgoing_payment", "outgoing", payment_id="id", amount="amount_usd")
-        outgoing = self._with_item_no(outgoing, "instalment", "payment_plan_item_id", "contract_id")
-        covered = self._with_item_no(self._normal["incoming_payment_item"], "delivery", "plan_item_id")
-        lists = covered.groupBy("payment_id").agg(F.sort_array(F.collect_list("item_no")).alias("item_nos"))
-        incoming = self._rows("incoming_payment", "incoming", payment_id="id").join(lists, "payment_id", "left")
-        shifted = {"payment_id": F.col("payment_id") + self._payment_shift, "contract_id": self._sale_id}
-        payments = stack([outgoing.withColumn("item_nos", F.array("item_no")), incoming.withColumns(shifted)])
-        return payments.withColumn("recorded_at", utc_midnight("payment_date"))
+        outgoing = attach(outgoing, self._written_items("instalment", "payment_plan_item_id"), "payment_plan_item_id")
+        links = self.payment_links.where(F.isnull("reason")).groupBy("payment_id")
+        lists = links.agg(F.sort_array(F.collect_list("item_no")).alias("item_nos"))
+        outgoing = self._as_payments(outgoing.withColumn("item_nos", F.array("item_no")))
+        return stack([outgoing, self._incoming.join(lists, "payment_id", "left")])
 
     def _shipments(self) -> DataFrame:
-        headers = self._with_item_no(self._rows("transfer_document", document_id="id"), "delivery", "plan_item_id")
+        headers = self._with_own_delivery(self._rows("transfer_document", document_id="id").drop("origin"))
         lines = attach(self._normal["transfer_document_item"], headers, "document_id")
-        return lines.withColumns({"contract_id": self._sale_id, "recorded_at": utc_midnight("transfer_date")})
+        entered = lines.withColumn("recorded_at", utc_midnight("transfer_date"))
+        return _judged(entered, "transfer_line", no_plan_item=F.isnull("item_no"))
 
     def tables(self) -> dict[str, DataFrame]:
-        """The twelve source tables; the request log is empty."""
+        """The rows for the eleven tables of records, each with its `origin` and any `reason` to set it aside."""
         staff, beers = self._rows("employee", employee_id="id"), self._rows("beer", beer_id="id", beer_name="name")
-        sold_items = self._rows("delivery_contract_item", price="price_rub").withColumn("contract_id", self._sale_id)
+        bought = self._rows("purchase_contract_item", price="price_usd")
         receipts = self._with(self._normal["invoice_item"], "invoice", "invoice_id")
         folded = {
             "employee": self._with(staff, "position_dir", "position_id", position_code="code"),
@@ -101,38 +179,11 @@ class _Folding:
             "beer": self._with(beers, "beer_style", "style_id", style="name"),
             "warehouse_stock": self._normal["warehouse_stock"],
             "contract": self._contracts(),
-            "contract_item": stack([self._rows("purchase_contract_item", price="price_usd"), sold_items]),
-            "plan_item": self._plan,
-            "payment": self._payments(),
+            "contract_item": stack([bought, self._rows("delivery_contract_item", price="price_rub")]),
             "invoice_line": receipts.withColumn("recorded_at", utc_midnight("invoice_date")),
+        }
+        return {name: _judged(rows, name) for name, rows in folded.items()} | {
+            "plan_item": stack([self._plan, self._plan_items.where(F.isnotnull("reason"))]),
+            "payment": self._payments(),
             "transfer_line": self._shipments(),
-            "request_log": self._plan.select().limit(0),
         }
-        return {name: conform(rows, TABLES[name].schema) for name, rows in folded.items()}
-
-
-def fold_normalized(normal: Mapping[str, DataFrame], today: date = TODAY) -> dict[str, DataFrame]:
-    """The source tables for the 24 normalised ones, however those were read, for instance over JDBC."""
-    return _Folding({name: with_defaults(normal[name], name, today) for name in NORMAL_FORM}).tables()
-
-
-def import_normalized_schema(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    *,
-    file_format: str = "parquet",
-    today: date = TODAY,
-) -> DataFrame:
-    """Bring in a database export of the 24 normalised tables, and count the rows of the resulting tables.
-
-    The source folder holds `TABLE.FORMAT` for each of them, as Parquet or CSV; a column that is left out takes
-    its default. The published release's folder is a data set that every other job can read. This is the
-    inverse of `build_normalized_schema`.
-
-    A CSV file is read by one task, as its texts may hold line breaks, so export a large table as a folder of files.
-    """
-    export = open_tables(spark, source)
-    reader = spark.read.format(file_format).options(**(CSV_OPTIONS if file_format == "csv" else {}))
-    normal = {name: reader.load(f"{export.folder}/{name}.{file_format}") for name in NORMAL_FORM}
-    return export.publish(output_dir, fold_normalized(normal, today), job="import_normalized_schema").row_counts()

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hopledger.operators.joins import attach
 from hopledger.session import concurrently
@@ -29,6 +30,13 @@ class SchemaMismatch(ValueError):
     """A stored table's columns differ from the declared ones."""
 
 
+def require_schema(name: str, stored: StructType, declared: StructType) -> None:
+    """Fail unless a table has exactly the declared columns and types, in any order."""
+    found, wanted = ({column.simpleString() for column in schema} for schema in (stored, declared))
+    if found != wanted:
+        raise SchemaMismatch(f"{name} lacks {sorted(wanted - found)} and has {sorted(found - wanted)}")
+
+
 @dataclass(frozen=True)
 class Tables:
     """A data set: a folder of `NAME.parquet` tables, some of which may be superseded or extended."""
@@ -104,10 +112,7 @@ class Tables:
 
     def _verify(self, name: str) -> None:
         stored = self[name] if name in self.frames else self.spark.read.parquet(*self.paths(name), mergeSchema=True)
-        found = {column.simpleString() for column in stored.schema}
-        declared = {column.simpleString() for column in TABLES[name].schema}
-        if found != declared:
-            raise SchemaMismatch(f"{name} lacks {sorted(declared - found)} and has {sorted(found - declared)}")
+        require_schema(name, stored.schema, TABLES[name].schema)
 
     def unique_rows(self, name: str, *wanted: str, where: Column | None = None) -> DataFrame:
         """The key and the wanted columns (all, if none are named), with each repeated row once.

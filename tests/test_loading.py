@@ -91,8 +91,9 @@ def test_a_normalised_export_folds_back_into_its_source_rows(spark, normalized,
     with duckdb.connect() as database:
         for name in NORMAL_FORM:
             database.execute(f"COPY (FROM '{folder}/{name}.parquet/*.parquet') TO '{tmp_path}/{name}.csv'")
-    counts = dict(rows(jobs.import_normalized_schema(spark, tmp_path, out, file_format="csv")))
+    counts = dict(rows(jobs.import_table_files(spark, tmp_path, out, file_format="csv")))
     loaded = {name: count for name, outcome, count in summary if outcome == "loaded"}
+    assert counts.pop("imported_key") == sum(counts[name] for name in ("partner", "contract", "payment", "plan_item"))
     assert counts == {source: sum(loaded[name] for name in names) for source, names in DESTINATIONS.items()}
 
     # The normalised model has no entry times, and numbers plan items anew.
@@ -119,7 +120,7 @@ def test_a_normalised_export_folds_back_into_its_source_rows(spark, normalized,
 def test_an_empty_export_gives_an_empty_data_set(spark, tmp_path, out):
     for name, table in NORMAL_FORM.items():
         pq.write_table(to_arrow_schema(table.schema).empty_table(), tmp_path / f"{name}.parquet")
-    assert jobs.import_normalized_schema(spark, tmp_path, out).isEmpty()
+    assert jobs.import_table_files(spark, tmp_path, out).isEmpty()
     open_tables(spark, f"{out}/release-00000001").verified(*TABLES)
 
 
