@@ -72,7 +72,8 @@ def _usage(trial: DataFrame) -> DataFrame:
 
 def _tried(claims: DataFrame, supplies: DataFrame, by: Sequence[str], every_visit: bool) -> DataFrame:
     """Serve every block as if it came first."""
-    visited = claims.select(BLOCK, "pool", F.explode("visits").alias("supply")).distinct()
+    # Naming the columns anew lets Spark tell them from those of the claims, with which they are grouped.
+    visited = claims.select(BLOCK, "pool", F.explode("visits")).toDF(BLOCK, *SUPPLY).distinct()
     order = [(name, "ascending") for name in by]
 
     def serve(block: pa.Table, its_supplies: pa.Table) -> pa.Table:

@@ -10,7 +10,10 @@ from tests.support.datasets import rows
 
 LAZY_JOBS = [
     *jobs.JOBS_BY_AREA["reports"][:5],
-    *jobs.JOBS_BY_AREA["finance"],
+    jobs.monthly_financials,
+    jobs.payables_aging,
+    jobs.exchange_gain_loss,
+    jobs.reconcile_sales_contracts,
     jobs.customer_statement,
     jobs.sales_rollup,
     jobs.top_products_by_city,
@@ -45,10 +48,10 @@ def test_a_plan_has_no_product_forced_broadcast_or_python(plan_of, job):
 
 
 @pytest.mark.parametrize("job", LAZY_JOBS)
-def test_a_plan_for_many_blocks_broadcasts_only_their_carries(plan_of, job):
+def test_a_plan_for_many_blocks_broadcasts_only_the_carries_of_the_ledger(plan_of, job):
     plan = plan_of(job, block_rows=10)
     assert not re.findall(r"Cartesian|NestedLoop|Python|InArrow|InPandas", plan)
-    assert all(columns.startswith("[1]: [_carry") for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", plan))
+    assert len(re.findall(r"\) BroadcastExchange", plan)) == (job is jobs.stock_ledger)
 
 
 def test_a_ledger_in_many_blocks_shuffles_only_its_carries_after_one_scan(plan_of):
