@@ -30,7 +30,8 @@ aggregate(
             'by_e', CAST(next[1] % {e} AS {whole})
         )
     )[0],
-    done -> (done.quotient + IF(done.by_d > 0 OR done.by_e > 0, 0.5, 0)) * int(sign({x}) * sign({y}) * sign({d}) * sign({e}))
+    done -> (done.quotient + IF(done.by_d > 0 OR done.by_e > 0, 0.5, 0))
+        * int(sign({x}) * sign({y}) * sign({d}) * sign({e}))
 )
 """
 

@@ -248,5 +248,5 @@ def cross_check_sql(job: Job) -> str | None:
     A streaming job that ends in the same result as a batch job shares that job's SQL.
     """
     job = {stream_receipt_guard: admit_receipt_lines, stream_payment_settlement: settle_payments}.get(job, job)
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

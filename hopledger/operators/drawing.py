@@ -36,7 +36,8 @@ def draw_in_turn(claims: DataFrame, supplies: DataFrame, by: Sequence[str], ever
     """
     claims = stage(claims.withColumn("need", units("need")))
     ordering = Ordering.of(claims, ["pool"], by)
-    waiting, supplies = claims.withColumn(BLOCK, ordering.block()), supplies.select(*SUPPLY, units("left").alias("left"))
+    waiting = claims.withColumn(BLOCK, ordering.block())
+    supplies = supplies.select(*SUPPLY, units("left").alias("left"))
     if ordering.block_count == 1:
         return stage(_tried(waiting, supplies, by, every_visit).drop(BLOCK))
 

@@ -15,9 +15,9 @@ from hopledger.operators.joins import attach, stack
 from hopledger.operators.ordering import Ordering
 from hopledger.operators.running import latest, running, total
 from hopledger.plans import measures
-from hopledger.plans.outputs import OVERFLOW, QUARANTINE
+from hopledger.plans.outputs import OVERFLOW, QUARANTINE, publish_result
 from hopledger.sources.schema import AMOUNT, TABLES
-from hopledger.sources.scratch import stage
+from hopledger.sources.scratch import removes_staging, stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
 PURCHASE_PRICES = ("last_price_usd", "last_price_rub", "wholesale_price_rub")
@@ -74,6 +74,7 @@ def repriced_catalogue(tables: Tables, prices: DataFrame) -> dict[str, DataFrame
     }
 
 
+@removes_staging
 def refresh_catalog_prices(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Set each beer's purchase and wholesale prices from the purchase contract entered last.
 
@@ -82,9 +83,11 @@ def refresh_catalog_prices(spark: SparkSession, source: Source, output_dir: str
     """
     tables = open_tables(spark, source)
     prices = stage(latest_purchase_prices(with_contract_rate(tables["contract_item"], tables)))
-    tables.publish(output_dir, repriced_catalogue(tables, prices), job="refresh_catalog_prices")
     widened = conform(tables["beer"], StructType([*prices.schema, TABLES["beer"].schema["retail_price_rub"]]))
-    return update_rows(widened, prices, "beer_id")
+    result = update_rows(widened, prices, "beer_id")
+    return publish_result(
+        result, tables, output_dir, job="refresh_catalog_prices", written=repriced_catalogue(tables, prices)
+    )
 
 
 def _rates_in_force(tables: Tables, days: DataFrame) -> DataFrame:
@@ -151,4 +154,5 @@ def publish_price_list(spark: SparkSession, source: Source, output_dir: str | No
         pricing.selling_price().alias("price_rub"),
         pricing.lacks_price().alias("default_price"),
     )
-    return tables.publish(output_dir, {"price_list": lines.orderBy("line_no")}, job="publish_price_list").read("price_list")
+    release = tables.publish(output_dir, {"price_list": lines.orderBy("line_no")}, job="publish_price_list")
+    return release.read("price_list")

@@ -7,10 +7,12 @@ from hopledger.functions.money import money
 from hopledger.operators.drawing import draw_in_turn
 from hopledger.operators.joins import attach
 from hopledger.plans.measures import CONTRACT_ITEM, PLAN_ITEM
-from hopledger.sources.scratch import stage
+from hopledger.plans.outputs import publish_result
+from hopledger.sources.scratch import removes_staging, stage
 from hopledger.sources.tables import Source, open_tables
 
 
+@removes_staging
 def allocate_prepayments(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Apply customer payments, oldest first and by amount, to the planned deliveries that they list.
 
@@ -46,5 +48,10 @@ def allocate_prepayments(spark: SparkSession, source: Source, output_dir: str |
     links = parts.where(F.isnotnull("item_no"))
     last = payable.join(links.groupBy(*PLAN_ITEM).agg(F.min("owed_after_rub").alias("owed_rub")), PLAN_ITEM, "left")
     unpaid = last.withColumn("owed_rub", F.coalesce("owed_rub", "due_rub")).where("owed_rub > 0")
-    tables.publish(output_dir, {"payment_allocation": links, "unpaid_delivery": unpaid}, job="allocate_prepayments")
-    return parts
+    return publish_result(
+        parts,
+        tables,
+        output_dir,
+        job="allocate_prepayments",
+        written={"payment_allocation": links, "unpaid_delivery": unpaid},
+    )

@@ -9,9 +9,9 @@ from hopledger.operators.changes import conform
 from hopledger.operators.joins import attach, stack
 from hopledger.operators.ledger import floored_balances
 from hopledger.plans.measures import STOCK_PAIR, reported_units
-from hopledger.plans.outputs import OVERFLOW, QUARANTINE, publish_changes
+from hopledger.plans.outputs import OVERFLOW, QUARANTINE, publish_result
 from hopledger.sources.schema import QUANTITY, TABLES
-from hopledger.sources.scratch import stage
+from hopledger.sources.scratch import removes_staging, stage
 from hopledger.sources.sizes import stage_if_large
 from hopledger.sources.tables import Source, Tables, open_tables
 
@@ -64,6 +64,7 @@ def take_from_stock(stock: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
+@removes_staging
 def upsert_stock_receipts(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Add all incoming movements to their balances, creating missing ones, and publish `warehouse_stock`.
 
@@ -73,10 +74,10 @@ def upsert_stock_receipts(spark: SparkSession, source: Source, output_dir: str |
     receipts = _movements(tables, F.col("quantity") > 0)
     merged = stage(add_to_stock(tables["warehouse_stock"], receipts))
     written = raised_stock(tables, merged)
-    publish_changes(tables, output_dir, job="upsert_stock_receipts", written=written, handled=receipts)
-    return merged
+    return publish_result(merged, tables, output_dir, job="upsert_stock_receipts", written=written, handled=receipts)
 
 
+@removes_staging
 def decrement_stock_issues(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Take all outgoing movements off their balances, and publish `warehouse_stock`.
 
@@ -86,8 +87,7 @@ def decrement_stock_issues(spark: SparkSession, source: Source, output_dir: str
     issues = _movements(tables, F.col("quantity") < 0).withColumn("quantity", -F.col("quantity"))
     lowered = stage(take_from_stock(tables["warehouse_stock"], issues))
     written = {"warehouse_stock": stock_table(lowered)}
-    publish_changes(tables, output_dir, job="decrement_stock_issues", written=written, handled=issues)
-    return lowered
+    return publish_result(lowered, tables, output_dir, job="decrement_stock_issues", written=written, handled=issues)
 
 
 def stock_ledger(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,7 +11,8 @@ from hopledger.plans import measures
 from hopledger.plans.inventory.movements import stock_table, take_from_stock
 from hopledger.plans.inventory.placement import PLACE_FIELDS, located_warehouses, purchases_to_place
 from hopledger.plans.measures import PLAN_ITEM
-from hopledger.sources.scratch import stage
+from hopledger.plans.outputs import publish_result
+from hopledger.sources.scratch import removes_staging, stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
 DELIVERY_PARTS = "delivery_part"
@@ -32,6 +33,7 @@ def _nearest_first(sites: str, origin: str) -> Column:
     return F.sort_array(F.transform(sites, rank))["supply"].alias("visits")
 
 
+@removes_staging
 def split_purchases_over_warehouses(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Spread each purchase, in turn, over the nearest warehouses: fill one and overflow into the next.
 
@@ -64,8 +66,8 @@ def split_purchases_over_warehouses(spark: SparkSession, source: Source, output_
         "purchase_part": drawn.where("outcome = 'placed'").drop("outcome"),
         "unplaced_purchase": parts.where("outcome != 'placed'").drop("warehouse_id", "room_after"),
     }
-    tables.publish(output_dir, written, job="split_purchases_over_warehouses")
-    return parts.drop("beer_id")
+    result = parts.drop("beer_id")
+    return publish_result(result, tables, output_dir, job="split_purchases_over_warehouses", written=written)
 
 
 def _open_needs(tables: Tables) -> DataFrame:
@@ -77,6 +79,7 @@ def _open_needs(tables: Tables) -> DataFrame:
     return planned.withColumns({"need": F.col("quantity") - covered, "covered_qty": covered}).where("need > 0")
 
 
+@removes_staging
 def source_deliveries(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Source every open planned delivery from the warehouses nearest to its venue, using up their stock.
 
@@ -106,5 +109,4 @@ def source_deliveries(spark: SparkSession, source: Source, output_dir: str | Non
         "unmet_delivery": parts.where(F.isnull("warehouse_id")).select(*PLAN_ITEM, "beer_id", "due_date", "quantity"),
         "warehouse_stock": stock_table(take_from_stock(tables["warehouse_stock"], taken)),
     }
-    tables.publish(output_dir, written, job="source_deliveries")
-    return parts.select(*result)
+    return publish_result(parts.select(*result), tables, output_dir, job="source_deliveries", written=written)

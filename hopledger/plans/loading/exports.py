@@ -122,6 +122,7 @@ def _contract_overview(tables: Tables, imported_keys: DataFrame) -> DataFrame:
     )
     partners = tables["partner"].select("partner_id", "partner_name", "country", "city")
     managers = tables["employee"].select(F.col("employee_id").alias("manager_id"), "position_code")
-    contracts = attach(attach(tables["contract"].join(totals, "contract_id"), partners, "partner_id"), managers, "manager_id")
+    contracts = attach(tables["contract"].join(totals, "contract_id"), partners, "partner_id")
+    contracts = attach(contracts, managers, "manager_id")
     header = ("kind", "source_id", "contract_id", "contract_date", "is_paid")
     return contracts.select(*header, *partners.columns[1:], "position_code", *totals.columns[2:])

@@ -51,7 +51,7 @@ def fold_normalized(normal: Mapping[str, DataFrame], today: date = TODAY) -> dic
         for name in ("partner", "contract", "payment", "plan_item")
     ]
     empty = [
-        normal[name].join(normal[items].select(F.col(link).alias("id")).distinct(), "id", "left_anti").select(_origin(name))
+        normal[name].select("id", _origin(name)).join(normal[items].select(link).toDF("id"), "id", "left_anti")
         for name, (items, link) in HEADERS.items()
     ]
     return folded | {
@@ -71,7 +71,7 @@ def _origin(name: str) -> Column:
 
 def _id_columns(table: str) -> list[tuple[str, str]]:
     """Every table and column that holds ids of a table."""
-    links = [(name, link) for name, each in NORMAL_FORM.items() for link, parent in each.parents.items() if parent == table]
+    links = [(name, link) for name, of in NORMAL_FORM.items() for link in of.parents if of.parents[link] == table]
     return [(table, "id"), *links]
 
 
@@ -107,7 +107,8 @@ class _Folding:
             for side in (buying, SIDES[buying])
             for name, column in _id_columns(side)
         )
-        ids = mentions.dropna().groupBy("id").agg(F.bool_or("buys").alias("buys"), F.bool_and("buys").alias("only_buys"))
+        by_id = mentions.dropna().groupBy("id")
+        ids = by_id.agg(F.bool_or("buys").alias("buys"), F.bool_and("buys").alias("only_buys"))
         overlap, shift = ids.selectExpr(
             "bool_or(buys AND NOT only_buys)", "try_subtract(max(IF(buys, id, NULL)), min(IF(only_buys, NULL, id)))"
         ).first()
@@ -136,7 +137,8 @@ class _Folding:
 
     def _partners(self) -> DataFrame:
         breweries = self._rows("brewery", "brewery", partner_id="id", partner_name="name")
-        partners = stack([breweries, self._rows("venue", "venue", partner_id="id", partner_name="name", venue_type="type")])
+        venues = self._rows("venue", "venue", partner_id="id", partner_name="name", venue_type="type")
+        partners = stack([breweries, venues])
         return self._with(self._with(partners, "country", "country_id", country="name"), "address", "address_id")
 
     def _contracts(self) -> DataFrame:

@@ -25,7 +25,9 @@ DAILY_BEER_SALES = StoredTable(
 ADDITIVE = ("line_count", "qty_sold", "sales_rub")
 
 # The files of shipment lines that the totals cover, under one key so that each merge replaces the list.
-MERGED_FILES = StoredTable("merged_file", "table_name string, path string, bytes long, modified timestamp", ("table_name",))
+MERGED_FILES = StoredTable(
+    "merged_file", "table_name string, path string, bytes long, modified timestamp", key=("table_name",)
+)
 
 
 def _per_day(lines: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def purge_above_thresholds(
     if unknown := {name for name in limits if name.partition("/")[0] not in RECORD_TABLES}:
         raise ValueError(f"thresholds name unknown tables: {sorted(unknown)}")
     tables = open_tables(spark, source)
-    release = tables.publish(output_dir, {name: tables[name].where(_is_kept(name, limits)) for name in RECORD_TABLES}, job="purge_above_thresholds")
+    remaining = {name: tables[name].where(_is_kept(name, limits)) for name in RECORD_TABLES}
+    release = tables.publish(output_dir, remaining, job="purge_above_thresholds")
     input_rows = stack(tables[name].select(F.lit(name).alias("table_name")) for name in RECORD_TABLES)
     tallies = [
         spark.range(1).select(F.explode(F.lit(list(RECORD_TABLES))).alias("table_name")),

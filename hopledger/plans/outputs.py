@@ -12,6 +12,7 @@ from hopledger.sources.releases import Release
 from hopledger.sources.schema import TABLES
 from hopledger.sources.tables import ADDED, HANDLED_REQUESTS, Tables
 
+RESULT = "result"
 REJECTED = "rejected_request"
 QUARANTINE = "quarantined_"
 
@@ -76,3 +77,15 @@ def publish_changes(
     if handled is not None:
         contents[HANDLED_REQUESTS] = handled.select("seq")
     return tables.publish(output_dir, contents, job=job, **notes)
+
+
+def publish_result(
+    result: DataFrame,
+    tables: Tables,
+    output_dir: str | None,
+    *,
+    written: Mapping[str, DataFrame],
+    **changes: Any,
+) -> DataFrame:
+    """Publish a job's changes as `publish_changes` does, together with its `result`, and return that as stored."""
+    return publish_changes(tables, output_dir, written={**written, RESULT: result}, **changes).read(RESULT)

@@ -12,9 +12,9 @@ from hopledger.operators.joins import attach
 from hopledger.plans import documents, measures
 from hopledger.plans.completion import corrected_contracts, with_completion
 from hopledger.plans.measures import CONTRACT_ITEM, reported_units
-from hopledger.plans.outputs import OVERFLOW, QUARANTINE, publish_changes
+from hopledger.plans.outputs import OVERFLOW, QUARANTINE, publish_changes, publish_result
 from hopledger.sources.schema import AMOUNT, USD
-from hopledger.sources.scratch import stage
+from hopledger.sources.scratch import removes_staging, stage
 from hopledger.sources.tables import Source, open_tables
 
 
@@ -92,6 +92,7 @@ def contract_payment_progress(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@removes_staging
 def purchase_completion(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Work out which purchase contracts are fully received and paid, and correct their hand-set flags.
 
@@ -116,8 +117,9 @@ def purchase_completion(spark: SparkSession, source: Source, output_dir: str | N
         )
     )
     status = stage(with_completion(progress, goods_done="fully_received"))
-    tables.publish(output_dir, {"contract": corrected_contracts(tables, status)}, job="purchase_completion")
-    return status
+    return publish_result(
+        status, tables, output_dir, job="purchase_completion", written={"contract": corrected_contracts(tables, status)}
+    )
 
 
 def supplier_scorecard(spark: SparkSession, source: Source) -> DataFrame:

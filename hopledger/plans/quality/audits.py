@@ -48,7 +48,8 @@ def reconcile_sales_contracts(spark: SparkSession, source: Source) -> DataFrame:
     from the agreed price, or 'plan_differs' if the contract has a plan that misses the ordered quantity.
     """
     tables = open_tables(spark, source)
-    items, planned = tables["contract_item"], tables.planned_deliveries("beer_id", F.col("quantity").alias("planned_qty"))
+    items = tables["contract_item"]
+    planned = tables.planned_deliveries("beer_id", F.col("quantity").alias("planned_qty"))
     lines = attach(tables.shipments("contract_id", "quantity", "actual_price"), items.drop("quantity"), CONTRACT_ITEM)
     gap = F.col("actual_price") - F.col("price")
     shipped = lines.select(*CONTRACT_ITEM, F.col("quantity").alias("shipped_qty"), gap.alias("gap"))

@@ -109,7 +109,8 @@ def _typed_in(tables: Tables, requests: DataFrame, today: date) -> dict[str, Dat
 
 def _goods_received(tables: Tables, requests: DataFrame) -> dict[str, DataFrame]:
     items = receiving.check_calls(tables, of_kind(requests, "receipt"))
-    lines = receiving.check_lines(of_kind(requests, "line"), receiving.invoiced_beers(tables), items_with_receipts(tables))
+    stored = receiving.invoiced_beers(tables), items_with_receipts(tables)
+    lines = receiving.check_lines(of_kind(requests, "line"), *stored)
     grants = stage(grant_in_turn(stack([receiving.call_claims(items), receiving.line_claims(lines)])))
     return {
         "receipt_items": items,

@@ -54,7 +54,8 @@ def publish_report_pack(
         "product_supply_profile": management.product_supply_profile(spark, tables),
         "customer_activity": management.customer_activity(spark, tables, period_start=period_start),
     }
-    pack = tables.publish(output_dir, reports, job="publish_report_pack", period_start=str(period_start), today=str(today))
+    dates = {"period_start": str(period_start), "today": str(today)}
+    pack = tables.publish(output_dir, reports, job="publish_report_pack", **dates)
     figures = stack(
         pack.read(name).select(F.lit(name).alias("report_name"), units(column).alias("figure"))
         for name, column in CONTROL_COLUMNS.items()

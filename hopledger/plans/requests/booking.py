@@ -20,10 +20,10 @@ from hopledger.plans import documents
 from hopledger.plans.catalogue.prices import latest_purchase_prices, repriced_catalogue
 from hopledger.plans.inventory.movements import add_to_stock, raised_stock, stock_table, take_from_stock
 from hopledger.plans.measures import STOCK_PAIR
-from hopledger.plans.outputs import REJECTED, accepted, as_storable, publish_changes, rejected_calls
+from hopledger.plans.outputs import REJECTED, accepted, as_storable, publish_result, rejected_calls
 from hopledger.plans.requests.turns import call_headers, last_ids, submission_order, with_new_ids
 from hopledger.sources.schema import AMOUNT, USD
-from hopledger.sources.scratch import stage
+from hopledger.sources.scratch import removes_staging, stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
 SALE_HEADER = ("request_date", "recorded_at", "partner_id", "employee_id", "warehouse_id")
@@ -118,6 +118,7 @@ def sale_paperwork(requests: DataFrame, orders: DataFrame, accountant_id: int) -
     return {**documents.sale_rows(signed, lines), "delivery_plan": documents.plan_headers(signed, completed=True)}
 
 
+@removes_staging
 def book_purchase_orders(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, accountant_id: int = ACCOUNTANT_ID
 ) -> DataFrame:
@@ -141,10 +142,9 @@ def book_purchase_orders(
         "beer": repriced_catalogue(tables, latest_purchase_prices(paperwork["contract_item"]))["beer"],
         REJECTED: rejected_calls(requests, stored),
     }
-    publish_changes(tables, output_dir, job="book_purchase_orders", written=written, added=paperwork, handled=requests)
 
     first_term, second_term = INSTALMENT_DAYS
-    return accepted(decisions).select(
+    result = accepted(decisions).select(
         "call_id",
         "contract_id",
         "total_usd",
@@ -154,8 +154,12 @@ def book_purchase_orders(
         F.date_add("request_date", second_term).alias("second_due"),
         units("total_qty").alias("received_qty"),
     )
+    return publish_result(
+        result, tables, output_dir, job="book_purchase_orders", written=written, added=paperwork, handled=requests
+    )
 
 
+@removes_staging
 def book_sales_orders(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, accountant_id: int = ACCOUNTANT_ID
 ) -> DataFrame:
@@ -179,12 +183,11 @@ def book_sales_orders(
         "warehouse_stock": stock_table(take_from_stock(stock, paperwork["transfer_line"])),
         REJECTED: rejected_calls(requests, stored),
     }
-    publish_changes(tables, output_dir, job="book_sales_orders", written=written, added=paperwork, handled=requests)
 
     lines = attach(requests.select(*SALE_ITEM, "price_rub"), accepted(decisions), "call_id", "inner")
     issued = running(lines, Ordering.of(lines, STOCK_PAIR, ["turn"]), issued=total("quantity"))
     left = F.when(F.isnotnull("stored"), at_least_zero(F.col("stored") - F.col("issued")))
-    return attach(issued, stock.withColumnRenamed("quantity", "stored"), STOCK_PAIR).select(
+    result = attach(issued, stock.withColumnRenamed("quantity", "stored"), STOCK_PAIR).select(
         "call_id",
         "beer_id",
         "contract_id",
@@ -193,3 +196,6 @@ def book_sales_orders(
         "prepayment_rub",
         units(left).alias("stock_after"),
     )
+    return publish_result(
+        result, tables, output_dir, job="book_sales_orders", written=written, added=paperwork, handled=requests
+    )

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from hopledger.functions.money import at_least_zero, money
 from hopledger.operators.joins import attach, stack
-from hopledger.plans.outputs import publish_changes
+from hopledger.plans.outputs import publish_result
 from hopledger.plans.requests.turns import last_ids
 from hopledger.sources.schema import TABLES
-from hopledger.sources.scratch import stage, temporary_tables
+from hopledger.sources.scratch import removes_staging, stage, temporary_tables
 from hopledger.sources.tables import Source, Tables, open_tables
 
 # Rows in these tables are deleted with their contract.
@@ -41,6 +41,7 @@ def without_contracts(tables: Tables, deleted: DataFrame) -> dict[str, DataFrame
     return {name: attach(tables[name], doomed, "contract_id", "left_anti") for name in OWNED_TABLES}
 
 
+@removes_staging
 def cancel_contracts(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Delete the requested contracts with their items and plans, and report the outcome for each.
 
@@ -62,8 +63,9 @@ def cancel_contracts(spark: SparkSession, source: Source, output_dir: str | None
     )
     remaining = without_contracts(tables, outcomes.where("outcome = 'deleted'"))
     issued = last_ids(tables, ["contract"])
-    publish_changes(tables, output_dir, job="cancel_contracts", written=remaining, handled=requests, last_ids=issued)
-    return outcomes
+    return publish_result(
+        outcomes, tables, output_dir, job="cancel_contracts", written=remaining, handled=requests, last_ids=issued
+    )
 
 
 def delete_documents(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

@@ -9,11 +9,11 @@ from hopledger.operators.changes import update_rows
 from hopledger.operators.joins import attach, mark_present, stack
 from hopledger.operators.running import number_rows
 from hopledger.plans.measures import CONTRACT_ITEM, PLAN_ITEM
-from hopledger.plans.outputs import OVERFLOW, REJECTED, accepted, as_storable, publish_changes, rejected
+from hopledger.plans.outputs import OVERFLOW, REJECTED, accepted, as_storable, publish_result, rejected
 from hopledger.plans.requests.settlement import marked_paid
 from hopledger.plans.requests.turns import last_ids, number_accepted
 from hopledger.sources.schema import AMOUNT
-from hopledger.sources.scratch import stage
+from hopledger.sources.scratch import removes_staging, stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
 PREPAY_FIELDS = ("request_date", "recorded_at", "contract_id", "employee_id")
@@ -65,6 +65,7 @@ def incoming_payments(tables: Tables, prepayments: DataFrame) -> DataFrame:
     return prepayments.join(lists, "contract_id").withColumnsRenamed(stored_names).withColumn("kind", F.lit("incoming"))
 
 
+@removes_staging
 def build_prepayments(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, copy_tables: bool = True
 ) -> DataFrame:
@@ -78,7 +79,16 @@ def build_prepayments(
     decisions = decide_prepayments(tables, tables.requests("prepay", *PREPAY_FIELDS))
     decisions = stage(number_accepted(decisions, tables, "prepay", "payment"))
     served = accepted(as_storable(decisions))
-    publish_changes(
+    result = attach(tables.planned_deliveries(), accepted(decisions), "contract_id", "inner").select(
+        "payment_id",
+        "item_no",
+        "contract_id",
+        F.col("employee_id").alias("accountant_id"),
+        F.col("request_date").alias("payment_date"),
+        "amount_rub",
+    )
+    return publish_result(
+        result,
         tables,
         output_dir,
         job="build_prepayments",
@@ -90,14 +100,6 @@ def build_prepayments(
         copy_tables=copy_tables,
         handled=decisions,
     )
-    return attach(tables.planned_deliveries(), accepted(decisions), "contract_id", "inner").select(
-        "payment_id",
-        "item_no",
-        "contract_id",
-        F.col("employee_id").alias("accountant_id"),
-        F.col("request_date").alias("payment_date"),
-        "amount_rub",
-    )
 
 
 def decide_shipments(tables: Tables, requests: DataFrame) -> DataFrame:
@@ -139,6 +141,7 @@ def closed_by_shipping(tables: Tables, requests: DataFrame, lines: DataFrame) ->
     }
 
 
+@removes_staging
 def build_shipments(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, copy_tables: bool = True
 ) -> DataFrame:
@@ -152,16 +155,7 @@ def build_shipments(
     lines = stage(shipment_lines(tables, accepted(decisions)))
     document_id = F.col("position") + last_ids(tables, ["transfer_line"])["transfer_line"]
     documents = number_rows(lines, ["seq", "item_no"], "position").withColumn("document_id", document_id)
-    publish_changes(
-        tables,
-        output_dir,
-        job="build_shipments",
-        written={**closed_by_shipping(tables, accepted(decisions), lines), REJECTED: rejected(decisions)},
-        added={"transfer_line": documents},
-        copy_tables=copy_tables,
-        handled=tables.requests("ship", "seq"),
-    )
-    return documents.select(
+    result = documents.select(
         "document_id",
         *PLAN_ITEM,
         "warehouse_id",
@@ -171,3 +165,13 @@ def build_shipments(
         "quantity",
         "actual_price",
     )
+    return publish_result(
+        result,
+        tables,
+        output_dir,
+        job="build_shipments",
+        written={**closed_by_shipping(tables, accepted(decisions), lines), REJECTED: rejected(decisions)},
+        added={"transfer_line": documents},
+        copy_tables=copy_tables,
+        handled=tables.requests("ship", "seq"),
+    )

@@ -10,11 +10,11 @@ from hopledger.business import MAX_NAME_LENGTH, TODAY
 from hopledger.functions import typed_input
 from hopledger.functions.logic import any_null, any_of, first_that_applies, holds, not_positive
 from hopledger.operators.joins import mark_present, resolve_natural_key
-from hopledger.plans.outputs import REJECTED, accepted, publish_changes, rejected
+from hopledger.plans.outputs import REJECTED, accepted, publish_result, rejected
 from hopledger.plans.quality.rules import value_rules
 from hopledger.plans.requests.turns import number_accepted
 from hopledger.sources.schema import TABLES
-from hopledger.sources.scratch import stage
+from hopledger.sources.scratch import removes_staging, stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
 BEER_NUMBERS = ("alcohol_pct", "rating", "last_price_usd")
@@ -47,7 +47,8 @@ def _import(
     tables: Tables, output_dir: str | None, decisions: DataFrame, kind: str, table: str, copy_tables: bool, job: str
 ) -> DataFrame:
     numbered = stage(number_accepted(decisions, tables, kind, table))
-    publish_changes(
+    return publish_result(
+        numbered,
         tables,
         output_dir,
         job=job,
@@ -56,7 +57,6 @@ def _import(
         copy_tables=copy_tables,
         handled=numbered,
     )
-    return numbered
 
 
 def decide_new_beers(tables: Tables, requests: DataFrame) -> DataFrame:
@@ -82,6 +82,7 @@ def decide_new_beers(tables: Tables, requests: DataFrame) -> DataFrame:
     return _decided(rows, reason, (*BEER_VALUES, "style"))
 
 
+@removes_staging
 def import_catalog_rows(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, copy_tables: bool = True
 ) -> DataFrame:
@@ -129,6 +130,7 @@ def decide_new_contracts(tables: Tables, requests: DataFrame, today: date) -> Da
     return _decided(rows, reason, (*CONTRACT_VALUES, "kind", "is_completed"))
 
 
+@removes_staging
 def import_purchase_headers(
     spark: SparkSession,
     source: Source,

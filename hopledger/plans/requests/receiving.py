@@ -17,9 +17,9 @@ from hopledger.operators.joins import attach, mark_present, stack
 from hopledger.plans import measures
 from hopledger.plans.documents import INVOICE_HEADER
 from hopledger.plans.measures import CONTRACT_ITEM
-from hopledger.plans.outputs import REJECTED, accepted, publish_changes, rejected, rejected_calls, require_all_accepted
+from hopledger.plans.outputs import REJECTED, accepted, publish_result, rejected, rejected_calls, require_all_accepted
 from hopledger.plans.requests.turns import call_headers, number_accepted
-from hopledger.sources.scratch import stage
+from hopledger.sources.scratch import removes_staging, stage
 from hopledger.sources.sizes import stage_if_large
 from hopledger.sources.tables import Source, Tables, open_tables
 
@@ -101,6 +101,7 @@ def lines_of_invoices(items: DataFrame, invoices: DataFrame) -> DataFrame:
     return attach(items, invoices.select("call_id", "invoice_id", "invoice_date"), "call_id", "inner")
 
 
+@removes_staging
 def receive_goods(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, today: date = TODAY, strict: bool = False
 ) -> DataFrame:
@@ -122,7 +123,9 @@ def receive_goods(
         require_all_accepted(decisions.withColumnRenamed("turn", "seq"))
 
     invoices = accepted(decisions).withColumn("invoice_date", F.lit(today))
-    publish_changes(
+    result = decisions.select("call_id", "reason", "invoice_id", "total_usd", "total_rub")
+    return publish_result(
+        result,
         tables,
         output_dir,
         job="receive_goods",
@@ -130,7 +133,6 @@ def receive_goods(
         added={"invoice_line": lines_of_invoices(items, invoices)},
         handled=items,
     )
-    return decisions.select("call_id", "reason", "invoice_id", "total_usd", "total_rub")
 
 
 def invoiced_beers(tables: Tables) -> DataFrame:
@@ -186,6 +188,7 @@ def decide_lines(requests: DataFrame, invoiced: DataFrame, items: DataFrame) ->
     return judge_lines(lines, grant_in_turn(line_claims(lines)))
 
 
+@removes_staging
 def admit_receipt_lines(
     spark: SparkSession,
     source: Source,
@@ -205,7 +208,9 @@ def admit_receipt_lines(
     decisions = stage(decide_lines(requests, invoiced_beers(tables), measures.items_with_receipts(tables)))
     if strict:
         require_all_accepted(decisions)
-    publish_changes(
+    result = decisions.select(*LINE_DECISION)
+    return publish_result(
+        result,
         tables,
         output_dir,
         job="admit_receipt_lines",
@@ -214,4 +219,3 @@ def admit_receipt_lines(
         copy_tables=copy_tables,
         handled=decisions,
     )
-    return decisions.select(*LINE_DECISION)

@@ -9,10 +9,10 @@ from hopledger.operators.joins import attach, mark_present, stack
 from hopledger.operators.ordering import Ordering
 from hopledger.operators.running import running, total
 from hopledger.plans import documents
-from hopledger.plans.outputs import REJECTED, accepted, publish_changes, rejected, require_all_accepted
+from hopledger.plans.outputs import REJECTED, accepted, publish_result, rejected, require_all_accepted
 from hopledger.plans.requests.turns import with_first_valid
 from hopledger.sources.schema import QUANTITY
-from hopledger.sources.scratch import stage
+from hopledger.sources.scratch import removes_staging, stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
 SCHEDULE_FIELDS = ("contract_id", "deliveries", "interval_days")
@@ -68,6 +68,7 @@ def scheduled_deliveries(tables: Tables, schedules: DataFrame) -> DataFrame:
     )
 
 
+@removes_staging
 def schedule_deliveries(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -84,7 +85,12 @@ def schedule_deliveries(
     if strict:
         require_all_accepted(decisions)
     deliveries = stage(scheduled_deliveries(tables, accepted(decisions)))
-    publish_changes(
+    without_deliveries = decisions.where("reason IS NOT NULL OR item_count IS NULL")
+    result = stack([without_deliveries, deliveries]).select(
+        "seq", "contract_id", "reason", "beer_id", "delivery_no", "quantity", F.col("due_date").alias("planned_date")
+    )
+    return publish_result(
+        result,
         tables,
         output_dir,
         job="schedule_deliveries",
@@ -95,7 +101,3 @@ def schedule_deliveries(
         added={"plan_item": deliveries},
         handled=decisions,
     )
-    without_deliveries = decisions.where("reason IS NOT NULL OR item_count IS NULL")
-    return stack([without_deliveries, deliveries]).select(
-        "seq", "contract_id", "reason", "beer_id", "delivery_no", "quantity", F.col("due_date").alias("planned_date")
-    )

@@ -11,9 +11,9 @@ from hopledger.operators.joins import attach, mark_present
 from hopledger.operators.ordering import Ordering
 from hopledger.operators.running import running, total
 from hopledger.plans import measures
-from hopledger.plans.outputs import REJECTED, accepted, publish_changes, rejected, require_all_accepted
+from hopledger.plans.outputs import REJECTED, accepted, publish_result, rejected, require_all_accepted
 from hopledger.plans.requests.turns import number_accepted
-from hopledger.sources.scratch import stage
+from hopledger.sources.scratch import removes_staging, stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
 PAYMENT_FIELDS = (
@@ -77,6 +77,7 @@ def marked_paid(contracts: DataFrame, paid: DataFrame) -> DataFrame:
     return update_rows(contracts, paid.select("contract_id", F.lit(True).alias("is_paid")), "contract_id")
 
 
+@removes_staging
 def settle_payments(
     spark: SparkSession,
     source: Source,
@@ -95,7 +96,9 @@ def settle_payments(
     decisions = stage(decide_payments(tables, tables.requests("payment", *PAYMENT_FIELDS), purchase_accounts(tables)))
     if strict:
         require_all_accepted(decisions)
-    publish_changes(
+    result = decisions.select(*PAYMENT_DECISION)
+    return publish_result(
+        result,
         tables,
         output_dir,
         job="settle_payments",
@@ -107,4 +110,3 @@ def settle_payments(
         copy_tables=copy_tables,
         handled=decisions,
     )
-    return decisions.select(*PAYMENT_DECISION)

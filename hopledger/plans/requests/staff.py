@@ -7,10 +7,10 @@ from hopledger.business import POSITIONS
 from hopledger.functions.logic import first_that_applies, holds
 from hopledger.operators.changes import append_rows, update_rows
 from hopledger.operators.joins import attach, mark_present, stack
-from hopledger.plans.outputs import REJECTED, accepted, publish_changes, rejected
+from hopledger.plans.outputs import REJECTED, accepted, publish_result, rejected
 from hopledger.plans.requests.imports import with_fields
 from hopledger.plans.requests.turns import number_accepted, with_first_valid
-from hopledger.sources.scratch import stage
+from hopledger.sources.scratch import removes_staging, stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
 HIRE_FIELDS = ("request_date", "payload")
@@ -66,6 +66,7 @@ def merged_staff(tables: Tables, hires: DataFrame, dismissals: DataFrame) -> Dat
     return append_rows(staying, hires.withColumn("staff_change", F.lit("hired")))
 
 
+@removes_staging
 def apply_staff_changes(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge hirings and dismissals into the staff table, and return every employee with what changed.
 
@@ -81,5 +82,5 @@ def apply_staff_changes(spark: SparkSession, source: Source, output_dir: str | N
     staff = merged_staff(tables, changes.where("kind = 'hire'"), changes.where("kind = 'dismiss'"))
     refused = rejected(decisions).select("seq", "kind", "request_date", "employee_id", "payload", "reason")
     written = {"employee": staff.drop("staff_change"), REJECTED: refused}
-    publish_changes(tables, output_dir, job="apply_staff_changes", written=written, handled=decisions)
-    return staff.drop("phone")
+    result = staff.drop("phone")
+    return publish_result(result, tables, output_dir, job="apply_staff_changes", written=written, handled=decisions)

@@ -14,10 +14,12 @@ from hopledger.operators.joins import attach
 from hopledger.plans import measures
 from hopledger.plans.completion import corrected_contracts, with_completion
 from hopledger.plans.measures import PLAN_ITEM
-from hopledger.sources.scratch import stage
+from hopledger.plans.outputs import publish_result
+from hopledger.sources.scratch import removes_staging, stage
 from hopledger.sources.tables import Source, open_tables
 
 
+@removes_staging
 def delivery_completion(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Work out which delivery contracts are fully shipped and paid, and correct their hand-set flags.
 
@@ -49,8 +51,7 @@ def delivery_completion(spark: SparkSession, source: Source, output_dir: str | N
         "contract": corrected_contracts(tables, status),
         "plan_item": update_rows(tables["plan_item"], items.drop("is_paid"), PLAN_ITEM),
     }
-    tables.publish(output_dir, corrected, job="delivery_completion")
-    return status
+    return publish_result(status, tables, output_dir, job="delivery_completion", written=corrected)
 
 
 def delivery_punctuality(spark: SparkSession, source: Source, *, today: date = TODAY) -> DataFrame:

@@ -15,10 +15,11 @@ from hopledger.operators.running import number_rows
 from hopledger.plans import documents
 from hopledger.plans.inventory.movements import stock_table, take_from_stock
 from hopledger.plans.measures import STOCK_PAIR
+from hopledger.plans.outputs import publish_result
 from hopledger.plans.synthetic.dimensions import DEFAULT_SEED, numbers
 from hopledger.plans.synthetic.vocabulary import EXCHANGE_RATES
 from hopledger.sources.schema import AMOUNT, QUANTITY, RATE, TABLES, USD
-from hopledger.sources.scratch import stage
+from hopledger.sources.scratch import removes_staging, stage
 from hopledger.sources.tables import Source, Tables, open_tables
 
 PURCHASE_ITEMS = (2, 4)
@@ -134,6 +135,7 @@ def draw_sales(
     }
 
 
+@removes_staging
 def generate_purchases(
     spark: SparkSession,
     source: Source,
@@ -152,8 +154,7 @@ def generate_purchases(
     tables = open_tables(spark, source)
     count = tables.purchase_contracts().count() if count is None else count
     lines, created = draw_purchases(tables, count, seed, manager_id, accountant_id)
-    tables.publish(output_dir, created, job="generate_purchases", seed=seed)
-    return lines.select(
+    result = lines.select(
         F.col("contract_id").alias("contract_no"),
         "beer_id",
         F.col("partner_id").alias("brewery_id"),
@@ -165,8 +166,10 @@ def generate_purchases(
         "price_usd",
         "total_usd",
     )
+    return publish_result(result, tables, output_dir, job="generate_purchases", written=created, seed=seed)
 
 
+@removes_staging
 def generate_sales(
     spark: SparkSession,
     source: Source,
@@ -185,8 +188,7 @@ def generate_sales(
     tables = open_tables(spark, source)
     count = tables.delivery_contracts().count() if count is None else count
     lines, created = draw_sales(tables, count, seed, manager_id, accountant_id)
-    tables.publish(output_dir, created, job="generate_sales", seed=seed)
-    return lines.select(
+    result = lines.select(
         F.col("contract_id").alias("contract_no"),
         "beer_id",
         F.col("partner_id").alias("venue_id"),
@@ -199,3 +201,4 @@ def generate_sales(
         "quantity",
         "price_rub",
     )
+    return publish_result(result, tables, output_dir, job="generate_sales", written=created, seed=seed)

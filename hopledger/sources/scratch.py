@@ -5,6 +5,7 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             files.remove_folder(spark, path)
 
 
+def removes_staging(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job inside `temporary_tables`. Its result must read only its input and what it has published."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with temporary_tables(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage what `build` returns, and keep none of the tables and shuffle files that it needed on the way.
 

@@ -101,6 +101,7 @@ def test_receipts_without_items_are_listed(export, imported):
 
 def test_an_export_that_differs_from_its_schema_is_refused(spark, export, tmp_path):
     folder = shutil.copytree(export[0], tmp_path / "export")
-    pq.write_table(pq.read_table(folder / "export_line.parquet").drop_columns("quantity"), folder / "export_line.parquet")
+    path = folder / "export_line.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("quantity"), path)
     with pytest.raises(SchemaMismatch, match="export_line"):
         jobs.import_normalized_schema(spark, folder)

@@ -21,7 +21,8 @@ def test_the_documents_add_up(generated):
     _, summary = generated
     counts = {key: count for key, (count, _) in summary.items()}
     assert [counts["partner", "brewery"], counts["partner", "venue"], counts["employee", "all"]] == [3, 5, 4]
-    assert counts["plan_item", "instalment"] == counts["payment", "outgoing"] == 2 * counts["contract", "purchase"] == 12
+    assert counts["contract", "purchase"] == 6
+    assert counts["plan_item", "instalment"] == counts["payment", "outgoing"] == 12
     assert counts["payment", "incoming"] == counts["contract", "delivery"] == 20
     assert summary["invoice_line", "all"] == summary["contract_item", "purchase"]
     assert summary["transfer_line", "all"] == summary["plan_item", "delivery"] == summary["contract_item", "delivery"]

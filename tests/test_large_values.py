@@ -23,7 +23,8 @@ def test_a_purchase_order_that_does_not_fit_is_set_aside_whole(spark, dataset, o
     buy = dict(ORDER, kind="buy", exchange_rate=90, price_usd=2000)
     orders = [dict(buy, quantity=HUGE), dict(buy, quantity=3)]
     data = dataset(partner=[dict(kind="brewery")], warehouse=[{}], beer=[{}], request_log=orders)
-    assert ordered(jobs.book_purchase_orders(spark, data, out), "contract_id", "total_usd") == [(1, HUGE * 2000), (2, 6000)]
+    booked = jobs.book_purchase_orders(spark, data, out)
+    assert ordered(booked, "contract_id", "total_usd") == [(1, HUGE * 2000), (2, 6000)]
     stored = open_tables(spark, [data, out])
     assert rows(stored["contract"], "contract_id") == [(2,)] and rows(stored["warehouse_stock"], "quantity") == [(3,)]
     assert set_aside(spark, out) == [(1, "overflow")]
@@ -32,7 +33,8 @@ def test_a_purchase_order_that_does_not_fit_is_set_aside_whole(spark, dataset, o
 def test_a_sales_order_that_does_not_fit_is_set_aside_whole(spark, dataset, out):
     orders = [dict(ORDER, kind="sell", quantity=quantity) for quantity in (HUGE, 3)]
     data = dataset(partner=[{}], warehouse=[{}], beer=[dict(wholesale_price_rub=1200)], request_log=orders)
-    assert ordered(jobs.book_sales_orders(spark, data, out), "call_id", "prepayment_rub") == [(1, HUGE * 1200), (2, 3600)]
+    booked = jobs.book_sales_orders(spark, data, out)
+    assert ordered(booked, "call_id", "prepayment_rub") == [(1, HUGE * 1200), (2, 3600)]
     assert rows(open_tables(spark, [data, out])["payment"], "contract_id", "amount") == [(2, 3600)]
     assert set_aside(spark, out) == [(1, "overflow")]
 
@@ -42,9 +44,10 @@ def test_a_prepayment_needs_an_accountant_and_an_amount_that_fits(spark, dataset
         contract=[dict(kind="delivery")] * 2,
         contract_item=[dict(quantity=HUGE, price=1200), dict(contract_id=2)],
         plan_item=[dict(kind="delivery", contract_id=number) for number in (1, 2)],
-        request_log=[dict(kind="prepay", contract_id=number, employee_id=who) for number, who in [(2, None), (1, 4), (2, 4)]],
+        request_log=[dict(kind="prepay", contract_id=n, employee_id=who) for n, who in [(2, None), (1, 4), (2, 4)]],
     )
-    assert ordered(jobs.build_prepayments(spark, data, out), "contract_id", "amount_rub") == [(1, HUGE * 1200), (2, 500)]
+    paid = jobs.build_prepayments(spark, data, out)
+    assert ordered(paid, "contract_id", "amount_rub") == [(1, HUGE * 1200), (2, 500)]
     assert ordered(open_tables(spark, [data, out])["contract"], "contract_id", "is_paid") == [(1, False), (2, True)]
     assert set_aside(spark, out) == [(1, "no_accountant"), (2, "overflow")]
 

@@ -82,8 +82,9 @@ def test_chains_of_new_records_and_oversized_requests_match_the_clerk(spark, dat
     header = dict(brewery="Brewer", passport="1", total_amount_usd="10", exchange_rate="90")
     named = dict(employee_id=1, warehouse_id=1, item_no=1, deliveries=1, interval_days=1, purchase_type="order")
     usual = dict(named, quantity=2, price_usd=5, price_rub=450, amount_usd=1, exchange_rate=90)
+    naming_a_contract = dependencies.LOOKED_UP_BY["contract"]
     uses = [
-        *[dict(usual, kind=kind, contract_id=n, beer_id=2) for kind in dependencies.LOOKED_UP_BY["contract"] for n in (1, 2, 3, 4)],
+        *[dict(usual, kind=kind, contract_id=n, beer_id=2) for kind in naming_a_contract for n in (1, 2, 3, 4)],
         *[dict(usual, kind="line", invoice_id=n, beer_id=2) for n in (1, 2)],
     ]
     orders = [dict(usual, kind="buy", partner_id=1, beer_id=2), dict(usual, kind="sell", partner_id=2, beer_id=2)]

@@ -102,12 +102,12 @@ def test_a_resumed_stock_stream_counts_movements_that_arrive_out_of_order(spark,
 @pytest.mark.parametrize(
     "job, asked, refusal",
     [
-        (jobs.stream_receipt_guard, dict(kind="line", beer_id=2, quantity=60, price_usd=5, price_rub=9), "over_quantity"),
+        (jobs.stream_receipt_guard, dict(kind="line", quantity=60, price_usd=5, price_rub=9), "over_quantity"),
         (jobs.stream_payment_settlement, dict(kind="payment", amount_usd=100, exchange_rate=90), "already_paid"),
     ],
 )
 def test_a_request_that_arrives_out_of_order_is_decided_once(spark, dataset, out, job, asked, refusal):
-    named = dict(invoice_id=1, contract_id=1, item_no=1, employee_id=1, purchase_type="order")
+    named = dict(invoice_id=1, beer_id=2, contract_id=1, item_no=1, employee_id=1, purchase_type="order")
     stored = dict(contract=[dict(total_amount_usd=100)], contract_item=[dict(beer_id=2)], invoice_line=[{}])
     for seqs in ([20], [10, 20], [10, 20]):
         data = dataset(employee=[{}], plan_item=[{}], request_log=[asked | named | dict(seq=n) for n in seqs], **stored)

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hopledger import jobs, open_tables
+from hopledger.sources import scratch
 from hopledger.sources.releases import read_published
 from tests.support.datasets import bag, dec, ordered, rows
 
@@ -83,3 +84,12 @@ def test_documents_go_whole_and_unblock_the_cancellation(spark, dataset, out):
     assert [left[name].count() for name in ("invoice_line", "transfer_line", "payment")] == [0, 1, 1]
     assert jobs.delete_documents(spark, left).isEmpty()
     assert rows(jobs.cancel_contracts(spark, left), "outcome") == [("deleted",)]
+
+
+@pytest.mark.parametrize("job", [jobs.receive_goods, jobs.book_sales_orders, jobs.source_deliveries])
+def test_a_job_returns_what_it_published_and_leaves_no_staged_table(spark, tiny_data, tmp_path, out, monkeypatch, job):
+    session, shared_folder = spark.newSession(), scratch.shared_folder
+    monkeypatch.setattr(scratch, "shared_folder", lambda of: str(tmp_path) if of is session else shared_folder(of))
+    result = job(session, tiny_data, out)
+    assert result.count() and all(out in path for path in result.inputFiles())
+    assert (tmp_path / "hopledger").is_dir() and not list(tmp_path.glob("hopledger/*/*"))
