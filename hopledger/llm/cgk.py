@@ -65,7 +65,7 @@ def repetitions_for(length: int, edits: int, recall: float, random: np.random.Ge
 
 
 def best_match(pattern: list[int], text: list[int]) -> tuple[int, int]:
-    """The exact edit distance from a pattern to the nearest stretch of a text, and where that first ends (Myers, 1999)."""
+    """A pattern's exact edit distance to the nearest stretch of a text, and where that first ends (Myers, 1999)."""
     positions: dict[int, int] = {}
     for at, each in enumerate(pattern):
         positions[each] = positions.get(each, 0) | 1 << at

@@ -67,7 +67,8 @@ class PartVisitor:
         """The piece for a part."""
         kind = F.coalesce(content["type"], F.lit("text"))
         piece = F.when(kind == "text", _piece("text", self.visit_text(content), text=escape(content["text"])))
-        for name, visit in (("image", self.visit_image), ("audio", self.visit_audio), ("document", self.visit_document)):
+        visits = {"image": self.visit_image, "audio": self.visit_audio, "document": self.visit_document}
+        for name, visit in visits.items():
             piece = piece.when(kind == name, _piece(name, visit(content), uri=content["uri"]))
         return piece.otherwise(_piece("file", F.lit(1), uri=content["uri"]))
 
@@ -109,14 +110,16 @@ def format_conversations(
     role = or_empty("role")
     opening = _piece("control", visitor.count_text(role) + 2, text=F.concat(F.lit(TURN), escape(role), F.lit(BODY)))
     body = F.transform(F.array_compact("parts"), lambda content: visitor.visit(content))
-    pieces = F.flatten(F.array_compact(F.array(F.array(opening), body, F.array(_piece("control", F.lit(1), F.lit(END))))))
+    closing = _piece("control", F.lit(1), text=F.lit(END))
+    pieces = F.flatten(F.array_compact(F.array(F.array(opening), body, F.array(closing))))
     pieces = F.transform(pieces, lambda each: each.withField("loss", role.isin(*loss_roles) & (each["type"] == "text")))
     turn = F.struct(F.isnull("turn").alias("is_last"), "turn", role.alias("role"), pieces.alias("pieces"))
 
     rendered = turns.select(*keys, turn.alias("rendered"))
     in_order = F.flatten(F.sort_array(F.collect_list("rendered"))["pieces"])
     conversations = rendered.groupBy(*rendered.columns[:-1]).agg(in_order.alias("pieces"))
-    return with_fields(conversations, let(let(_with_placeholders(F.col("pieces")), _with_starts), _summary)).drop("pieces")
+    placed = let(_with_placeholders(F.col("pieces")), _with_starts)
+    return with_fields(conversations, let(placed, _summary)).drop("pieces")
 
 
 def parse_turns(formatted: Column) -> Column:

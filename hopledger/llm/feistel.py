@@ -37,9 +37,11 @@ class Feistel:
 
             def shifted(seed: Column, offset: Column, at: Column) -> Column:
                 amount = F.conv(F.left(F.sha2(F.concat_ws("/", seed, at), 256), F.lit(15)), 16, 10).cast("long")
-                return F.when(at % 2 == number % 2, F.pmod(offset + sign * amount, ranges[at]["size"])).otherwise(offset)
+                moved = F.pmod(offset + sign * amount, ranges[at]["size"])
+                return F.when(at % 2 == number % 2, moved).otherwise(offset)
 
-            return let(F.sha2(message, 256), lambda seed: F.transform(offsets, lambda each, at: shifted(seed, each, at)))
+            digest = F.sha2(message, 256)
+            return let(digest, lambda seed: F.transform(offsets, lambda each, at: shifted(seed, each, at)))
 
         def network(ranges: Column) -> Column:
             start = F.transform(ranges, lambda each: each["value"] - each["low"]).cast("array<long>")

@@ -61,7 +61,8 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, PUBLIC_TRIAL_KEY)
     if key == PUBLIC_TRIAL_KEY:
         warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can reverse these pseudonyms", stacklevel=2)
-    return pseudonymize(read_table(spark, folder, "documents"), key).select("doc_id", "n_pseudonyms", "pseudonyms", "text")
+    protected = pseudonymize(read_table(spark, folder, "documents"), key)
+    return protected.select("doc_id", "n_pseudonyms", "pseudonyms", "text")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,7 +78,8 @@ class LicenseModel:
         """A struct of the text's `family`, which may be unknown, and the `probability` of the best label."""
 
         def decide(best: Column) -> Column:
-            return best.withField("family", F.when(best["probability"] >= self.threshold, best["family"]).otherwise(UNKNOWN))
+            is_sure = best["probability"] >= self.threshold
+            return best.withField("family", F.when(is_sure, best["family"]).otherwise(UNKNOWN))
 
         return let(let(self.scores(text), self._best), decide)
 

@@ -37,7 +37,7 @@ FAMILIES = {
         ),
     ),
     "GPL": Family(
-        ("GPL-2.0", "GPL-3.0", "GPLv3", "GNU GPL", "GNU General Public License", "GNU General Public License, version 2")
+        ("GPL-2.0", "GPL-3.0", "GPLv3", "GNU GPL", *(f"GNU General Public License{end}" for end in ("", ", version 2")))
     ),
     "LGPL": Family(("LGPL-2.1", "LGPL-3.0", "GNU LGPL", "GNU Lesser General Public License")),
     "AGPL": Family(("AGPL-3.0", "AGPLv3", "GNU AGPL", "GNU Affero General Public License")),
@@ -48,7 +48,9 @@ FAMILIES = {
     "CC-BY": Family(_creative_commons("BY", "Attribution")),
     "CC-BY-SA": Family(_creative_commons("BY-SA", "Attribution-ShareAlike")),
     "CC-BY-ND": Family(_creative_commons("BY-ND", "Attribution-NoDerivatives")),
-    "CC-BY-NC": Family((*_creative_commons("BY-NC", "Attribution-NonCommercial"), "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0")),
+    "CC-BY-NC": Family(
+        (*_creative_commons("BY-NC", "Attribution-NonCommercial"), "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0")
+    ),
     "public-domain": Family(
         ("CC0", "CC0 1.0 Universal", "Unlicense"),
         ("This is free and unencumbered software released into the public domain", "dedicated to the public domain"),
@@ -64,7 +66,15 @@ FAMILIES = {
 }
 
 # The least that a notice says around a licence's name.
-TEMPLATE_FRAMES = ("under {}", "under the {}", "under a {}", "terms of the {}", "by a {}", "License: {}", "Identifier: {}")
+TEMPLATE_FRAMES = (
+    "under {}",
+    "under the {}",
+    "under a {}",
+    "terms of the {}",
+    "by a {}",
+    "License: {}",
+    "Identifier: {}",
+)
 
 # Whole sentences around a licence's name.
 NOTICE_FRAMES = (
@@ -83,7 +93,13 @@ NOTICE_FRAMES = (
 CLAUSE_FRAMES = ("{}.", "Copyright (c) 2021 the authors. {}.")
 
 # Licences outside the families, and sentences that use the same words without granting anything.
-OTHER_NAMES = ("Artistic License 2.0", "Eclipse Public License", "zlib License", "Open Font License, Version 1.1", "terms")
+OTHER_NAMES = (
+    "Artistic License 2.0",
+    "Eclipse Public License",
+    "zlib License",
+    "Open Font License, Version 1.1",
+    "terms",
+)
 LOOK_ALIKES = (
     "The pub lost its license after the inspection.",
     "They studied at MIT and worked in public health.",

@@ -41,7 +41,7 @@ def scan_licenses(
         def compared(guess: Column) -> Column:
             def best_share(pairs: Column) -> Column:
                 own = F.try_element_at(known, guess["family"])
-                shares = F.transform(own, lambda each: F.try_divide(F.size(F.array_intersect(each, pairs)), F.size(each)))
+                shares = F.transform(own, lambda template: _share_within(template, pairs))
                 return F.coalesce(F.array_max(shares), F.lit(0.0))
 
             def record(share: Column) -> Column:
@@ -59,9 +59,8 @@ def scan_licenses(
 
     def summary(notices: Column) -> Column:
         confirmed = F.filter(notices, lambda each: each["confirmed"])
-        ranked = F.transform(
-            confirmed, lambda each: F.struct(*[each[name].alias(name) for name in ("probability", "paragraph_no", "family")])
-        )
+        rank = ("probability", "paragraph_no", "family")
+        ranked = F.transform(confirmed, lambda each: F.struct(*[each[name].alias(name) for name in rank]))
         return F.struct(
             F.coalesce(F.array_max(ranked)["family"], F.lit(UNKNOWN)).alias("license"),
             F.sort_array(F.array_distinct(confirmed["family"])).alias("licenses"),
@@ -98,6 +97,10 @@ def _word_pairs(text: Column) -> Column:
     return F.array_distinct(ngrams(terms_of(text), 2))
 
 
+def _share_within(template: Column, pairs: Column) -> Column:
+    return F.try_divide(F.size(F.array_intersect(template, pairs)), F.size(template))
+
+
 def _template_pairs(docs: DataFrame, family_templates: Mapping[str, Sequence[str]]) -> Column:
     """A constant map from each family to the word pairs of its templates, split just as paragraphs are."""
     texts = F.from_json(F.lit(json.dumps(dict(family_templates))), "map<string,array<string>>")

@@ -60,7 +60,8 @@ def duplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars
         repeats = occurrences.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
         marked = attach(occurrences, repeats.where("n > 1").drop("n"), "digest")
         is_first = F.col("place") == F.coalesce("first", "place")
-        marked = stage(marked.select("place", is_first.alias("is_first"), F.when(is_first, F.col("keys")).alias("keys")))
+        keys = F.when(is_first, F.col("keys"))
+        marked = stage(marked.select("place", is_first.alias("is_first"), keys.alias("keys")))
 
         exact = marked.where("NOT is_first").select("place.*", F.lit(True).alias("is_exact"))
         hits = stage(_shared_keys(marked.where("is_first"), max_edits))
@@ -136,7 +137,8 @@ def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     entries = lines.select("place", F.posexplode("keys").alias("at", "key"))
     entries = entries.withColumn("is_segment", F.col("at") <= max_edits)
     lists = entries.groupBy("key").agg(F.count("*").alias("n"), F.count_if("is_segment").alias("segments"))
-    shared = lists.where("n > 1 AND segments > 0").select("key", F.ceil(F.col("segments") / SLICE_LINES).alias("slices"))
+    slices = F.ceil(F.col("segments") / SLICE_LINES)
+    shared = lists.where("n > 1 AND segments > 0").select("key", slices.alias("slices"))
     return attach(entries.select("place", "key", "is_segment"), stage(shared), "key", "inner")
 
 
@@ -149,7 +151,8 @@ def _with_lines(hits: DataFrame, texts: DataFrame) -> DataFrame:
         lambda lines: F.transform("wanted", lambda each: each.withField("line", lines[each["place"]["line_no"]])),
     )
     lines = texts.join(by_doc, "doc").select(F.inline(fetched))
-    return with_fields(lines, F.struct(F.length("line").alias("length"), bigram_parities(F.col("line")).alias("parities")))
+    for_filters = F.struct(F.length("line").alias("length"), bigram_parities(F.col("line")).alias("parities"))
+    return with_fields(lines, for_filters)
 
 
 def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:

@@ -78,7 +78,9 @@ def plan_mix(
     return stage_result(docs.sparkSession, build)
 
 
-def mix_sources(docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 2, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 2, seed: int = 0
+) -> DataFrame:
     """The mix that `plan_mix` decides: each document once per copy, numbered from 1 in `copy_no`."""
     plan = plan_mix(docs, weights, budget, max_repeats, seed).where("copies > 0").select("doc", "copies")
     numbered = with_findings(
@@ -128,7 +130,8 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         named = [F.lit(part) for name, weight in weights.items() if name is not None for part in (name, float(weight))]
         by_name = F.try_element_at(F.create_map(*named).cast("map<string,double>"), "stratum.source")
-        weight = F.when(F.col("stratum.is_null"), float(weights.get(None, 0))).otherwise(F.coalesce(by_name, F.lit(0.0)))
+        of_null = F.when(F.col("stratum.is_null"), float(weights.get(None, 0)))
+        weight = F.coalesce(of_null, by_name, F.lit(0.0))
         return sources.withColumn("weight", weight)
     ranked = number_rows(sources.select("*", "stratum.*"), ["is_null", "source"], "rank")
     weight = F.lit([float(each) for each in weights])[(F.col("rank") - 1) % len(weights)]

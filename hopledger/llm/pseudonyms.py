@@ -45,7 +45,8 @@ def _numbers(value: Column, pattern: str = DIGIT) -> Column:
 
 def _refill(value: Column, pattern: str, fillings: Column) -> Column:
     """Put the fillings where the pattern matches in the value."""
-    filled = F.zip_with(F.split(value, pattern), fillings.cast("array<string>"), lambda gap, new: F.concat_ws("", gap, new))
+    gaps = F.split(value, pattern)
+    filled = F.zip_with(gaps, fillings.cast("array<string>"), lambda gap, new: F.concat_ws("", gap, new))
     return F.array_join(filled, "")
 
 
@@ -89,7 +90,8 @@ def _iban_check_digits(country: Column, account: Column) -> Column:
 def _iban(value: Column, permute: Permute) -> Column:
     """The country stays, and the check digits are computed anew."""
     country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
-    new = let(_letters_and_digits(account, permute), lambda new: F.concat(country, _iban_check_digits(country, new), new))
+    new_account = _letters_and_digits(account, permute)
+    new = let(new_account, lambda bound: F.concat(country, _iban_check_digits(country, bound), bound))
     return F.when(_iban_check_digits(country, account) == F.substring(value, 3, 2), new)
 
 

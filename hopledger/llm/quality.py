@@ -167,7 +167,9 @@ def _words_in_repeated_windows(windows: Column) -> Column:
         return F.sort_array(twins["at"])
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW_WORDS)))
+        gaps = F.transform(starts, lambda start, at: start - F.get(starts, at - 1))
+        gains = F.transform(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW_WORDS)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    return F.when(_all_differ(windows), 0).otherwise(let(let(_sorted_with_positions(windows), repeated_starts), covered))
+    starts = let(_sorted_with_positions(windows), repeated_starts)
+    return F.when(_all_differ(windows), 0).otherwise(let(starts, covered))

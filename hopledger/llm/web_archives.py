@@ -185,7 +185,7 @@ def _locations(package: str) -> Iterator[dict[str, Any]]:
                 start, size = extents.get(entry["filename"].rpartition("/")[2], (0, 0))
                 offset, length = int(entry["offset"]), int(entry["length"])
                 if offset + length > size:
-                    raise ArchiveError(f"{package} does not store bytes {offset}+{length} of {entry['filename']} plainly")
+                    raise ArchiveError(f"{package} does not store all of {entry['filename']} plainly")
                 yield entry | {"package": package, "offset": start + offset, "length": length}
 
 

@@ -44,7 +44,8 @@ def edit_distance(pattern, text, anywhere=False):
 def frame(spark, records, layout=DOCUMENTS):
     """Tuples as a DataFrame that no Python worker has to serve."""
     schema = StructType.fromDDL(layout)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, each)) for each in records], to_arrow_schema(schema)))
+    named = [dict(zip(schema.names, each)) for each in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)))
 
 
 def documents(spark, texts):

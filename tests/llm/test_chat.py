@@ -30,7 +30,8 @@ def read_back(conversations):
 
 
 def test_parts_become_ordered_placeholders_with_references_and_token_counts(spark):
-    asked = [*texts("See "), dict(type="image", uri="a.png", width=900, height=448), dict(type="audio", uri="b", seconds=1.5)]
+    image, audio = dict(type="image", uri="a.png", width=900, height=448), dict(type="audio", uri="b", seconds=1.5)
+    asked = [*texts("See "), image, audio]
     answered = [dict(type="document", uri="c.pdf", pages=2), *texts("Done."), dict(type="video", uri="d")]
     conversation = format_conversations(frame(spark, [(1, 2, "assistant", answered), (1, 1, "user", asked)], LAYOUT))
     [(formatted, n_tokens, spans, attachments)] = rows(conversation.drop("conv_id"))
@@ -38,7 +39,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         "<|turn|>user<|body|>See <|image_1|><|audio_2|><|end|>\n"
         "<|turn|>assistant<|body|><|document_3|>Done.<|file_4|><|end|>\n"
     )
-    assert [(each["uri"], each["tokens"]) for each in attachments] == [("a.png", 768), ("b", 38), ("c.pdf", 2048), ("d", 1)]
+    assert [each["uri"] for each in attachments] == ["a.png", "b", "c.pdf", "d"]
+    assert [each["tokens"] for each in attachments] == [768, 38, 2048, 1]
     assert all(formatted.startswith(each["placeholder"], each["start"]) for each in attachments)
     assert spans == [dict(start=formatted.index("Done."), length=5)]
     assert n_tokens == 768 + 38 + 2048 + 1 + 3 + 2 * 4
@@ -48,9 +50,13 @@ def test_hostile_texts_and_roles_make_an_exact_round_trip(spark):
     dice = Random(6)
 
     def hostile():
-        return "".join(dice.choices(["<", "|", "\\", ">", "<|end|>\n", "<|body|>", "|image_1|>", "😀", "$0", "\n"], k=dice.randrange(4)))
+        fragments = ["<", "|", "\\", ">", "<|end|>\n", "<|body|>", "|image_1|>", "😀", "$0", "\n"]
+        return "".join(dice.choices(fragments, k=dice.randrange(4)))
 
-    given = {n: [(dice.choice(["assistant", hostile()]), [hostile() for _ in range(3)]) for _ in range(4)] for n in range(200)}
+    def turn():
+        return dice.choice(["assistant", hostile()]), [hostile() for _ in range(3)]
+
+    given = {n: [turn() for _ in range(4)] for n in range(200)}
     turns = [(n, at, role, texts(*parts)) for n, own in given.items() for at, (role, parts) in enumerate(own)]
     found = read_back(format_conversations(frame(spark, dice.sample(turns, len(turns)), LAYOUT)))
     for number, own in given.items():

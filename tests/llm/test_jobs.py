@@ -8,7 +8,9 @@ from hopledger.llm import jobs
 from tests.support.datasets import bag, rows, tuples
 
 
-@pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.near_duplicates, jobs.quality_verdicts, jobs.archived_pages])
+@pytest.mark.parametrize(
+    "job", [jobs.repeated_passages, jobs.near_duplicates, jobs.quality_verdicts, jobs.archived_pages]
+)
 def test_job_agrees_with_its_sql(spark, small_data, job):
     with duckdb.connect() as database:
         for name in ("documents", "pages"):

@@ -20,7 +20,8 @@ def model(spark, tiny_data):
 
 
 def test_notices_in_new_words_get_their_family(spark, model):
-    notices = [(label, each.format(name)) for label in FAMILIES for name in FAMILIES[label].names for each in HELD_OUT_FRAMES]
+    names = [(label, name) for label, family in FAMILIES.items() for name in family.names]
+    notices = [(label, sentence.format(name)) for label, name in names for sentence in HELD_OUT_FRAMES]
     found = rows(scan_licenses(frame(spark, notices, "label string, text string"), model), "label", "license")
     assert sum(label == license for label, license in found) >= 0.95 * len(notices)
 

@@ -43,7 +43,8 @@ def test_removal_matches_a_comparison_with_every_earlier_line(spark, monkeypatch
         verdicts = []
         for line in lines:
             rivals = [other for other in seen if min(len(line), len(other)) >= 30 and abs(len(line) - len(other)) <= 2]
-            verdicts.append("exact" if line in seen else "near" * any(edit_distance(line, each) <= 2 for each in rivals))
+            is_near = any(edit_distance(line, each) <= 2 for each in rivals)
+            verdicts.append("exact" if line in seen else "near" if is_near else None)
             seen.append(line)
         kept = "\n".join(line for line, verdict in zip(lines, verdicts) if not verdict)
         expected.append((number, kept, verdicts.count("exact"), verdicts.count("near")))
@@ -55,7 +56,7 @@ def test_removal_matches_a_comparison_with_every_earlier_line(spark, monkeypatch
 
 def test_odd_rows_and_other_columns(spark):
     long, many = "ab" * 100_000, "\n".join(map(str, range(30_000)))
-    given = [(None, "top"), (1, None), (2, ""), (3, "\n \nown\n \ntop"), (3, "\n \nown\n \ntop"), (4, "top\n"), (5, long)]
+    given = [(None, "top"), (1, None), (2, ""), *[(3, "\n \nown\n \ntop")] * 2, (4, "top\n"), (5, long)]
     docs = with_clashes(frame(spark, [*given, (6, f"{many}\n{many}\nx{long}y")]), "doc", "line", "line_nos")
     cleaned = filter_duplicate_lines(docs)
     assert cleaned.columns == docs.columns

@@ -29,7 +29,7 @@ def test_removal_matches_a_count_of_every_window(spark, size, block_bytes):
 
 def test_odd_rows_and_other_columns(spark):
     long = " ".join(map(str, range(200_000)))
-    given = [(None, None), (1, ""), (2, " \n"), (3, "p q r"), (3, "p q r"), (4, " keep\ta b c  this\n"), (5, f"{long} a b c")]
+    given = [(None, None), (1, ""), (2, " \n"), *[(3, "p q r")] * 2, (4, " keep\ta b c  this\n"), (5, f"{long} a b c")]
     cut = remove_repeated_passages(with_clashes(frame(spark, given), "block", "row", "N_WORDS"), 3)
     assert cut.columns == ["doc_id", "block", "row", "text", "n_words", "n_removed", "removed_spans"]
     expected = [*given[:3], (3, ""), (3, ""), (4, " keep\tthis\n"), (5, f"{long} ")]

@@ -89,7 +89,8 @@ def test_odd_pages_make_an_exact_round_trip(spark, out):
 
 
 def test_small_payloads_are_not_revisited_and_a_failed_attempt_is_not_read(spark, out):
-    pages = frame(spark, [(n, f"http://a.example/{n}", html) for n, html in enumerate(["ab", "ab", "abc", "abc"])], PAGES)
+    payloads = ["ab", "ab", "abc", "abc"]
+    pages = frame(spark, [(n, f"http://a.example/{n}", html) for n, html in enumerate(payloads)], PAGES)
     packages = write_packages(pages, out, CAPTURED, min_revisit_bytes=3)
     shutil.copy(packages.first().package, f"{out}/left-by-a-lost-executor.wacz")
     located = locate_records(packages)
@@ -100,7 +101,10 @@ def test_small_payloads_are_not_revisited_and_a_failed_attempt_is_not_read(spark
 def test_a_package_from_another_writer_is_read_in_place(spark, tmp_path):
     plain = foreign_record(b"2;note\r\nab\r\n1\r\nc\r\n0\r\n\r\n", b"Transfer-Encoding: chunked")
     packed = gzip.compress(foreign_record(gzip.compress(b"xyz"), b"Content-Encoding: gzip"))
-    places = [dict(filename="a.warc", offset="4", length=len(plain)), dict(filename="b.warc.gz", offset=0, length=len(packed))]
+    places = [
+        dict(filename="a.warc", offset="4", length=len(plain)),
+        dict(filename="b.warc.gz", offset=0, length=len(packed)),
+    ]
     lines = ["!meta 0 {}\n", *(f"example)/ 2020 {json.dumps(place)}\n" for place in places)]
     index = b"".join(gzip.compress(line.encode()) for line in lines)
     contents = {"archive/a.warc": b"skip" + plain, "archive/b.warc.gz": packed, "indexes/index.cdx.gz": index}
