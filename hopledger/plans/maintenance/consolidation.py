@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopledger.plans.inventory.sourcing import DELIVERY_PARTS
+from hopledger.plans.replay.job import JOURNAL
 from hopledger.plans.requests.turns import ID_COLUMNS, last_ids
 from hopledger.sources.schema import TABLES
 from hopledger.sources.tables import HANDLED_REQUESTS, Source, open_tables
@@ -10,15 +12,15 @@ from hopledger.sources.tables import HANDLED_REQUESTS, Source, open_tables
 LEADING_DATE = {"invoice_line": ("invoice_date",), "transfer_line": ("transfer_date",)}
 
 # Side tables to which every release adds, and without which later jobs would decide differently or lose records.
-HISTORY = (HANDLED_REQUESTS, "rate_posting", "invoice", "delivery_plan", "placement", "request_journal")
+HISTORY = (HANDLED_REQUESTS, JOURNAL, DELIVERY_PARTS, "rate_posting", "invoice", "delivery_plan", "placement")
 
 
 def consolidate_data_set(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish all twelve tables whole and sorted, without repeated rows or handled requests, and count their rows.
 
     Every run that extends a table adds files to read. The release's folder can replace them all as the next base.
-    It therefore also takes over the posted rates, the receipt and plan headers, the journal, which requests have
-    been handled and which ids have been issued.
+    It therefore also takes over the posted rates, the receipt and plan headers, the sourced deliveries, the journal,
+    which requests have been handled and which ids have been issued.
     """
     tables = open_tables(spark, source).verified(*TABLES)
     contents = {name: tables.unique_rows(name) for name in TABLES}
