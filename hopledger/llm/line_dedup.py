@@ -16,7 +16,10 @@ from hopledger.sources.scratch import stage, stage_result
 
 MAX_EDITS = 2
 MIN_FUZZY_CHARS = 30
-SLICE_LINES = 256
+COMPARED = ("place", "line", "length", "parities")
+
+# A longer index list is sliced. Every slice receives all probes, so slices grow in size as well as in number.
+SLICE_LINES = 64
 
 # Lines of similar length share a segment width, which is rounded down to this many binary digits.
 WIDTH_DIGITS = 4
@@ -137,7 +140,7 @@ def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     entries = lines.select("place", F.posexplode("keys").alias("at", "key"))
     entries = entries.withColumn("is_segment", F.col("at") <= max_edits)
     lists = entries.groupBy("key").agg(F.count("*").alias("n"), F.count_if("is_segment").alias("segments"))
-    slices = F.ceil(F.col("segments") / SLICE_LINES)
+    slices = F.ceil(F.sqrt(F.col("segments") / SLICE_LINES))
     shared = lists.where("n > 1 AND segments > 0").select("key", slices.alias("slices"))
     return attach(entries.select("place", "key", "is_segment"), stage(shared), "key", "inner")
 
@@ -158,16 +161,31 @@ def _with_lines(hits: DataFrame, texts: DataFrame) -> DataFrame:
 def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
     """The places of the lines that find an earlier one within `max_edits`.
 
-    A semi join stops at a line's first match and emits no pairs. Long index lists are sliced over many tasks.
+    A long index list is first represented by its earliest line, which settles the near copies of one original in
+    linear time. Only the other lines scan the list, in slices that are spread over tasks.
     """
-    entries = lines.select("place", "line", "length", "parities", F.inline("hits"))
-    index = entries.where("is_segment").withColumn("slice", F.pmod(F.xxhash64("place"), "slices")).alias("earlier")
-    probes = entries.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).alias("later")
+
+    def entries(some_lines: DataFrame) -> DataFrame:
+        return some_lines.select(*COMPARED, F.inline("hits"))
+
+    index = entries(lines).where("is_segment")
+    earliest = index.where("slices > 1").groupBy("key").agg(F.min(F.struct(*COMPARED)).alias("hub"))
+    settled = stage(_with_match(entries(lines).where("slices > 1"), earliest.select("key", "hub.*"), max_edits, "key"))
+
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    probes = entries(lines.join(settled, "place", "left_anti")).withColumn("slice", every_slice)
+    sliced = index.withColumn("slice", F.pmod(F.xxhash64("place"), "slices"))
+    return settled.union(_with_match(probes, sliced, max_edits, "key", "slice"))
+
+
+def _with_match(probes: DataFrame, index: DataFrame, max_edits: int, *on: str) -> DataFrame:
+    """The places of the probes that match. A semi join stops at a line's first match and emits no pairs."""
     plausible = (
         F.expr(f"abs(earlier.length - later.length) <= {max_edits}")
         & may_be_within(F.col("earlier.parities"), F.col("later.parities"), max_edits)
         & F.expr("earlier.place < later.place")
     )
     distance = F.when(plausible, banded_distance(F.col("earlier.line"), F.col("later.line"), max_edits))
-    same_list = F.expr("earlier.key = later.key AND earlier.slice = later.slice")
-    return probes.join(index, same_list & (distance <= max_edits), "left_semi").select("place").distinct()
+    # As in `attach`, null-safe comparison gives the join its own shuffles, which adaptive execution can split.
+    matches = F.expr(" AND ".join(f"earlier.{name} <=> later.{name}" for name in on)) & (distance <= max_edits)
+    return probes.alias("later").join(index.alias("earlier"), matches, "left_semi").select("place").distinct()
