@@ -16,6 +16,7 @@ from hopledger.llm.columns import let, or_empty, running_sums, with_fields
 
 TURN, BODY, END = "<|turn|>", "<|body|>", "<|end|>\n"
 PLACEHOLDER = r"<\|[a-z]+_\d+\|>"
+PAGE_CHARS = 1024
 
 PART_FIELDS = {
     "type": "string",
@@ -135,8 +136,16 @@ def parse_turns(formatted: Column) -> Column:
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     """The unescaped text that the loss mask covers, in order and with nothing between."""
-    covered = F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["length"]))
-    return unescape(F.array_join(covered, ""))
+
+    # Spark finds a position by counting from a string's start, so a long conversation is cut into pages first.
+    def covered(pages: Column, span: Column) -> Column:
+        first, count = F.floor(span["start"] / PAGE_CHARS) + 1, F.ceil(span["length"] / PAGE_CHARS) + 1
+        around = F.array_join(F.slice(pages, first.cast("int"), count.cast("int")), "")
+        return F.substring(around, span["start"] % PAGE_CHARS + 1, span["length"])
+
+    paged = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{PAGE_CHARS}}}+"), 0)
+    texts = let(paged, lambda pages: F.transform(loss_spans, lambda span: covered(pages, span)))
+    return unescape(F.array_join(texts, ""))
 
 
 def audit_formatting(conversations: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.business import TODAY
+from hopledger.llm.chat import format_conversations, part
 from hopledger.llm.columns import words_of
 from hopledger.llm.decontamination import flag_contamination
 from hopledger.llm.jaccard_join import near_duplicate_groups
@@ -38,6 +39,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation of plain-text turns as one formatted example with its loss mask."""
+    turns = read_table(spark, folder, "conversations")
+    return format_conversations(turns.withColumn("parts", F.array(part("text", text=F.col("text")))))
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line of the corpus, exactly or nearly."""
     cleaned = remove_duplicate_lines(read_table(spark, folder, "documents"))

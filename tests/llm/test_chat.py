@@ -81,13 +81,13 @@ def test_odd_rows_and_other_columns(spark):
         *[(None, 1, "user", texts("a"))] * 2,
         (None, 0, None, None),
         (2, 0, "assistant", [*texts(None), dict(type="image", width=-1), dict(type="audio", seconds=float("nan"))]),
-        *[(3, number, "user", texts("x")) for number in range(5000)],
+        *[(3, number, "assistant", texts("😀")) for number in range(5000)],
     ]
     turns = with_clashes(frame(spark, given, LAYOUT), "pieces", "formatted", "rendered")
     assert read_back(format_conversations(turns)) == {
         None: ([("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", long)], long),
         2: ([("assistant", "")], ""),
-        3: ([("user", "x")] * 5000, ""),
+        3: ([("assistant", "😀")] * 5000, "😀" * 5000),
     }
     segments = format_conversations(turns.where("conv_id = 3"), segment_turns=2000)
     assert ordered(audit_formatting(segments), "n_turns") == [(1000,), (2000,), (2000,)]

@@ -37,3 +37,8 @@ def test_the_passes_over_repeated_passages_share_one_shuffle_of_the_texts(spark,
     result.collect()
     result.explain()
     assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+def test_every_conversation_becomes_one_example(spark, tiny_data):
+    conversations = jobs.read_table(spark, tiny_data, "conversations").select("conv_id").distinct()
+    assert bag(rows(jobs.chat_examples(spark, tiny_data), "conv_id")) == bag(rows(conversations))
