@@ -9,7 +9,7 @@ so a task that is run again reproduces them.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,10 @@ send_with_tasks(__name__)
 
 BLOCK_BYTES = 2 << 20
 BLOCKS_PER_SHARD = 4
+
+# With more shards, a message has fewer keys. So beyond this many blocks they also grow, by this factor at most.
+MANY_BLOCKS, MOST_GROWTH = 5000, 16
+
 MESSAGE = "block long, shard long, keys binary, counts binary"
 ANSWER = "block long, shard long, counts binary"
 
@@ -38,8 +42,9 @@ class Layout:
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Layout":
-        """Measure a corpus and give it blocks of about `block_bytes` of text."""
-        blocks = ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+        """Measure a corpus and give it blocks of about `block_bytes` of text, or larger ones if it is vast."""
+        smallest_blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes
+        blocks = ceil(smallest_blocks / min(max(sqrt(smallest_blocks / MANY_BLOCKS), 1), MOST_GROWTH))
         return cls(blocks, (ceil(blocks / BLOCKS_PER_SHARD) - 1).bit_length())
 
     def block(self) -> Column:
