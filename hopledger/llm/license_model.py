@@ -20,7 +20,7 @@ from hopledger.sources.scratch import stage, temporary_tables
 MAX_EXAMPLES = 10_000
 MAX_FEATURES = 4096
 HELD_OUT_ONE_IN = 5
-TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0)
+TEMPERATURES = tuple(2 ** (step / 2) for step in range(-6, 5))
 
 # Spark searches a map from its start, so the weights are dealt into this many small ones.
 WEIGHT_MAPS = 1024
