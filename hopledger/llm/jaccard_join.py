@@ -17,11 +17,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.llm.columns import unused_name
+from hopledger.llm.columns import unused_name, with_fields
 from hopledger.llm.shingle_sets import shingle_sets
 from hopledger.llm.tally import BLOCK_BYTES
 from hopledger.operators.components import connected_components
-from hopledger.operators.joins import attach
+from hopledger.operators.joins import attach, stack
 from hopledger.sources.scratch import stage, stage_result
 
 SHINGLE_WORDS = 5
@@ -30,6 +30,7 @@ SIMILARITY_PERCENT = 80
 # Shuffling and sorting a bucket entry costs about as much as scanning this many entries of an inverted list.
 ENTRY_COST = 20
 SIZE_CLASSES_PER_DOUBLING = 4
+LISTS_PER_MEASURED_ONE = 8
 SLICE_MEMBERS = 256
 
 
@@ -91,15 +92,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def cheapest_boundary(sets: DataFrame, percent: int) -> int:
-    """The size below which enumerating subsets is less work than scanning lists, from a histogram of log sizes."""
-    prefix = _prefix_size(percent).cast("double")
-    extra_if_light = ENTRY_COST * prefix * (prefix + 1) / 2 - (ENTRY_COST * prefix + F.col("scan_cost"))
-    classes = sets.groupBy(F.floor(F.log2("size") * SIZE_CLASSES_PER_DOUBLING)).agg(
-        F.max("size").alias("largest"), F.sum(extra_if_light).alias("extra")
-    )
+    """The size below which enumerating subsets is less work than scanning lists, from a histogram of log sizes.
+
+    Near copies share their subsets just as they share their lists, and are settled by one hub either way. So a scan
+    costs only as much as the list has unrelated families, which a MinHash tells apart. This is measured on a share of
+    the lists; the boundary affects the work alone, never a result.
+    """
+    prefix, size_class = _prefix_size(percent), F.floor(F.log2("size") * SIZE_CLASSES_PER_DOUBLING).alias("class")
+    family = F.array_min(F.slice("shared", prefix + 1, F.size("shared"))).alias("family")
+    measured = F.filter(F.slice("shared", 1, prefix), lambda shingle: shingle % LISTS_PER_MEASURED_ONE == 0)
+    entries = with_fields(sets, F.struct(size_class, family)).withColumn("shingle", F.explode(measured))
+    members = stage(entries.groupBy("shingle", "class", "family").count())
+    lists = members.groupBy("shingle").agg(F.count_distinct("family").alias("families"))
+    scans = F.col("count").cast("double") * F.col("families") * LISTS_PER_MEASURED_ONE
+    saved = attach(members, lists, "shingle").select("class", (-scans).alias("extra"))
+    spent = sets.select(size_class, "size", (ENTRY_COST * prefix.cast("double") * (prefix - 1) / 2).alias("extra"))
+    classes = stack([spent, saved]).groupBy("class").agg(F.max("size").alias("largest"), F.sum("extra").alias("extra"))
     ordered = sorted(classes.select("largest", "extra").collect())
     costs = accumulate((each.extra for each in ordered), initial=0)
-    return min(zip(costs, [1, *(each.largest + 1 for each in ordered)]))[1]
+    cost_by_boundary = dict(zip([1, *(each.largest + 1 for each in ordered)], costs))
+    return min(reversed(cost_by_boundary), key=cost_by_boundary.get)
 
 
 @dataclass(frozen=True)
@@ -129,7 +141,8 @@ class _Index:
         hub = F.max_by("member", F.struct("centrality", F.col("member.doc_id")))
         buckets = entries.groupBy("bucket").agg(hub.alias("hub"), F.count("*").alias("members")).where("members > 1")
         entries = stage(attach(entries.drop("centrality"), buckets, "bucket", "inner"))
-        return cls(percent, members.select("doc_id", F.col("size").alias("n_shingles"), "representative"), sets, entries)
+        membership = members.select("doc_id", F.col("size").alias("n_shingles"), "representative")
+        return cls(percent, membership, sets, entries)
 
     def pairs_with_hubs(self) -> DataFrame:
         """Candidates between each bucket's most central member and its other members."""

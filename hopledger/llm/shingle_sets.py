@@ -11,7 +11,7 @@ from hopledger.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-SETS = "doc_id long, size long, shared array<long>, scan_cost double, centrality double"
+SETS = "doc_id long, size long, shared array<long>, centrality double"
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int, percent: int, block_bytes: int) -> DataFrame:
@@ -20,7 +20,6 @@ def shingle_sets(docs: DataFrame, shingle_words: int, percent: int, block_bytes:
     - `size`: the number of distinct shingles.
     - `shared`: those that occur more than once, ordered by count and hash. It is left empty where they are under
       `percent` of the set, because such a document cannot be that similar to any other.
-    - `scan_cost`: the total length of the inverted lists of the set's prefix.
     - `centrality`: the mean log count of its shingles, which is highest for the original among near copies.
     """
     layout = Layout.of(docs, block_bytes)
@@ -63,17 +62,15 @@ def _total_by_cell(packed_keys: bytes, counts: np.ndarray) -> np.ndarray:
 def _sets(ids: pa.ChunkedArray, owners: np.ndarray, shingles: np.ndarray, counts: np.ndarray, percent: int) -> pa.Table:
     """Gather distinct shingles, given in hash order, by row."""
     sizes = np.bincount(owners, minlength=len(ids))
-    prefix_sizes = np.bincount(owners[counts > 1], minlength=len(ids)) - (sizes * percent + 99) // 100 + 1
-    chosen = np.flatnonzero((counts > 1) & (prefix_sizes > 0)[owners])
+    may_link = 100 * np.bincount(owners[counts > 1], minlength=len(ids)) >= percent * sizes
+    chosen = np.flatnonzero((counts > 1) & may_link[owners])
     chosen = chosen[np.lexsort([counts[chosen], owners[chosen]])]
     owners, shingles, counts = owners[chosen], shingles[chosen], counts[chosen].astype(float)
-    in_prefix = spread(np.bincount(owners))[1] < prefix_sizes[owners]
     return pa.table(
         {
             "doc_id": ids,
             "size": sizes,
             "shared": as_lists(shingles.view(np.int64), owners, len(ids)),
-            "scan_cost": np.bincount(owners, counts * in_prefix, len(ids)).astype(float),
             "centrality": np.bincount(owners, np.log(counts), len(ids)) / np.maximum(sizes, 1),
         }
     )

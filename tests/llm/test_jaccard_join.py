@@ -68,12 +68,12 @@ def test_every_link_between_different_sets_is_found(spark):
     assert ordered(pairs, "a", "b") == [(a, b) for a, b in LINKS if (first[a], first[b]) == (a, b)]
 
 
-def test_the_boundary_follows_the_cost_of_scanning(spark):
-    def boundary(scan_cost):
-        sets = [(size, list(range(size)), scan_cost) for size in (20, 100, 4000)]
-        return cheapest_boundary(frame(spark, sets, "size long, shared array<long>, scan_cost double"), 80)
+def test_subsets_pay_where_lists_hold_unrelated_sets_but_not_for_near_copies(spark):
+    def boundary(shingles):
+        return cheapest_boundary(spark.range(2000).selectExpr("50L AS size", f"{shingles} AS shared"), 80)
 
-    assert [boundary(cost) for cost in (10.0, 1000.0, 100_000.0)] == [1, 21, 101]
+    assert boundary("sequence(1L, 11L) || sequence(100 * id + 100, 100 * id + 138)") == 51
+    assert boundary("sequence(1L, 49L) || array(100 + id)") == 1
 
 
 def test_odd_rows(spark):
