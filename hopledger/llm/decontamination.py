@@ -2,8 +2,8 @@
 
 Texts are compared as sequences of lower-cased words without punctuation. For every item size, the documents' windows
 of that size are embedded and looked up among the items' keys, and each collision is verified by exact edit distance.
-A window is passed over only if more of its words than the edits allow occur in no item of its size, so that it
-cannot match. The documents are scanned where they lie, once per bounded block of the benchmark.
+A window is passed over only if it cannot match: too many of its words occur in no item of its size, or it has too few
+different ones. The documents are scanned where they lie, once per bounded block of the benchmark.
 """
 
 from collections.abc import Iterable, Iterator
@@ -139,6 +139,7 @@ class _SizeTable:
 
     size: int
     edits: int
+    fewest_different_words: int
     walks: Walks
     keys: np.ndarray
     owners: np.ndarray
@@ -174,7 +175,8 @@ class _Index:
             walks = Walks.drawn(size, repetitions, np.random.default_rng([tolerance.seed, size]))
             keys = walks.keys(symbols).ravel()
             order = np.argsort(keys)
-            tables.append(_SizeTable(size, tolerance.edits(size), walks, keys[order], rows[order // repetitions]))
+            limits = size, tolerance.edits(size), _different_words(symbols).min()
+            tables.append(_SizeTable(*limits, walks, keys[order], rows[order // repetitions]))
         return cls(passages, tables, sizes_with_word)
 
     def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -194,7 +196,7 @@ class _Index:
         found = {name: self.passages[name].take(passages) for name in ("item_id", "passage_no")}
         return pa.record_batch({"doc": batch["doc"].take(texts), **found, "edits": edits, "end_word": ends})
 
-    def _verified(self, table: _SizeTable, words: Words, symbols: np.ndarray, candidates: list[tuple]) -> Iterator[tuple]:
+    def _verified(self, table: _SizeTable, words: Words, symbols: np.ndarray, candidates: list) -> Iterator[tuple]:
         """Measure each passage against every run of overlapping windows that it collided with."""
         for (text, passage), group in groupby(candidates, lambda candidate: candidate[:2]):
             pattern = self.passages["symbols"][passage].as_py()
@@ -210,18 +212,23 @@ class _Index:
 def _candidates(
     table: _SizeTable, words: Words, symbols: np.ndarray, sizes: np.ndarray, starts: np.ndarray
 ) -> Iterator[tuple[int, int, int]]:
-    """Text, passage and window start for the collisions of the given windows. A window is padded past its text's end."""
+    """Text, passage and window start for each collision. A window is padded past the end of its text."""
     for some in np.split(starts, range(WINDOWS_AT_ONCE, len(starts), WINDOWS_AT_ONCE)):
         texts = np.searchsorted(words.first, some, side="right") - 1
         positions = some[:, None] + np.arange(table.size)
         inside = positions < words.first[texts + 1, None]
         known = inside & (sizes[positions] & np.uint64(1 << (table.size - 1)) > 0)
         possible = np.flatnonzero(known.sum(axis=1) >= table.size - table.edits)
-        if len(possible):
+        varied = _different_words(symbols[positions[possible]]) >= table.fewest_different_words - table.edits
+        if len(possible := possible[varied]):
             windows, passages = table.collisions(symbols[positions[possible]] * inside[possible])
             yield from zip(texts[possible[windows]].tolist(), passages.tolist(), some[possible[windows]].tolist())
 
 
+def _different_words(windows: np.ndarray) -> np.ndarray:
+    return 1 + np.count_nonzero(np.diff(np.sort(windows)), axis=1)
+
+
 def _repetitions(edits: int, tolerance: Tolerance) -> int:
     """The repetitions for the shortest passage that allows so many edits, where they are densest."""
     if not edits:
