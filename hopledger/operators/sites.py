@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopledger.functions.geography import great_circle_km, position
-from hopledger.operators.joins import stack
+from hopledger.functions.money import or_zero
+from hopledger.operators.joins import attach, stack
 from hopledger.operators.ordering import BLOCK, Ordering
 from hopledger.session import broadcast_bytes, send_with_tasks, shuffle_partitions
 from hopledger.sources.scratch import stage
@@ -93,21 +94,29 @@ def place_in_turn(loads: DataFrame, sites: Sites) -> DataFrame:
     ordering = Ordering.of(loads, [], ["turn"])
     degrees = [F.col(axis).cast("double") for axis in ("latitude", "longitude")]
     blocked = loads.select(ordering.block().alias(BLOCK), "turn", "amount", *degrees)
-    if ordering.block_count > 1:
-        # Stored in block order, so that a trial reads only the files of its own blocks.
-        blocked = stage(blocked.orderBy(BLOCK))
-    return stack(_standing_trials(blocked, ordering.block_count, sites)).drop(BLOCK, "amount")
+    if ordering.block_count == 1:
+        return _place(blocked, sites, sites.rooms).drop(BLOCK, "amount")
+    # Stored in block order, so that a trial reads only the files of its own blocks.
+    blocked = stage(blocked.orderBy(BLOCK))
+    placed = stack(_standing_trials(blocked, ordering.block_count, sites))
+
+    # The blocks of one trial all opened with the same rooms, so what the earlier ones took is still to come off.
+    earlier = Window.partitionBy("trial", "site_id").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("trial", "site_id", BLOCK).agg(F.sum("amount").alias("amount"))
+    taken = totals.select("site_id", BLOCK, F.sum("amount").over(earlier).alias("taken"))
+    room_after = (F.col("room_after") - or_zero("taken")).alias("room_after")
+    return attach(placed, taken, ["site_id", BLOCK]).select("turn", "site_id", room_after)
 
 
 def _standing_trials(loads: DataFrame, block_count: int, sites: Sites) -> Iterator[DataFrame]:
-    """The placed loads, a run of blocks at a time.
+    """The placed loads, one `trial` at a time.
 
     The blocks ahead are all tried with the latest known rooms. Rooms only shrink, so a block's trial is right,
     and is kept, if what it put into each site still fits; trials start over from the first block where it does
     not. The longer trials keep being right, the more blocks are tried at once.
     """
     first, rooms, reach = 0, sites.rooms, FIRST_REACH
-    while first < block_count - 1:
+    while first < block_count:
         ahead = min(reach, max(MAX_COLLECTED_TOTALS // len(sites.ids), 1), block_count - first)
         trial = stage(_place(loads.where(F.col(BLOCK).between(first, first + ahead - 1)), sites, rooms))
         used, standing = np.zeros((ahead, len(sites.ids)), np.int64), 0
@@ -118,9 +127,7 @@ def _standing_trials(loads: DataFrame, block_count: int, sites: Sites) -> Iterat
                 break
             rooms, standing = rooms - taken, standing + 1
         first, reach = first + standing, FIRST_REACH * standing
-        yield trial.where(F.col(BLOCK) < first)
-    if first < block_count:
-        yield _place(loads.where(F.col(BLOCK) == first), sites, rooms)
+        yield trial.where(F.col(BLOCK) < first).withColumn("trial", F.lit(first))
 
 
 def _place(loads: DataFrame, sites: Sites, rooms: np.ndarray) -> DataFrame:

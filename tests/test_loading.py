@@ -94,6 +94,7 @@ def test_a_normalised_export_folds_back_into_its_source_rows(spark, normalized,
     counts = dict(rows(jobs.import_table_files(spark, tmp_path, out, file_format="csv")))
     loaded = {name: count for name, outcome, count in summary if outcome == "loaded"}
     assert counts.pop("imported_key") == sum(counts[name] for name in ("partner", "contract", "payment", "plan_item"))
+    assert counts.pop("empty_document") <= loaded["invoice"] + loaded["transfer_document"] + loaded["delivery_plan"]
     assert counts == {source: sum(loaded[name] for name in names) for source, names in DESTINATIONS.items()}
 
     # The normalised model has no entry times, and numbers plan items anew.
@@ -140,6 +141,9 @@ def test_only_omitted_columns_take_their_default(spark):
 def test_overlapping_ids_of_the_two_sides_are_kept_apart(spark):
     normal = {name: spark.createDataFrame([], table.schema) for name, table in NORMAL_FORM.items()}
     first = spark.range(1, 2).selectExpr("id", "id AS brewery_id", "id AS venue_id", "id AS contract_id")
+    required = ("manager_id", "beer_id", "quantity", "price_rub", "is_paid", "is_completed", "name")
+    dates = [f"DATE '2026-03-01' AS {name}" for name in ("contract_date", "start_date")]
+    first = first.selectExpr("*", *[f"1 AS {name}" for name in required], *dates)
     for name in ("brewery", "venue", "purchase_contract", "delivery_contract", "delivery_contract_item"):
         normal[name] = append_rows(normal[name], first)
     folded = fold_normalized(normal)
@@ -147,6 +151,9 @@ def test_overlapping_ids_of_the_two_sides_are_kept_apart(spark):
     assert ordered(folded["contract"], "contract_id", "kind", "partner_id") == [(1, "purchase", 1), (2, "delivery", 2)]
     assert rows(folded["contract_item"], "contract_id") == [(2,)]
 
+    normal["beer"] = append_rows(normal["beer"], first.replace(1, 2, "brewery_id"))
+    assert ordered(fold_normalized(normal)["partner"], "partner_id", "kind") == [(1, "brewery"), (3, "venue")]
+
 
 def test_a_delete_cascades_unless_something_else_points_to_what_it_owns(spark):
     contents = {
