@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.llm.cgk import Walks, best_match, repetitions_for
-from hopledger.llm.columns import document_key, unused_name, with_findings
+from hopledger.llm.columns import document_key, lines_of, unused_name, with_findings
 from hopledger.llm.words import ALPHANUMERIC, Words, limited_batches, spread
 from hopledger.operators.joins import stack
 from hopledger.session import send_with_tasks
@@ -33,8 +33,10 @@ SCAN_BYTES = 4 << 20
 WINDOWS_AT_ONCE = 2048
 TYPOGRAPHIC_MARKS = "[\u00a0«»\u2000-\u206f]"
 
-PASSAGES = "item_id long, passage_no long, symbols array<long>"
-MATCHES = "doc struct<doc_id:long,text_hash:long>, item_id long, passage_no long, edits long, end_word long"
+PASSAGE_KEY = ("item_id", "line_no", "passage_no")
+PASSAGES = "item_id long, line_no long, passage_no long, symbols array<long>"
+DOCUMENT_KEY = "struct<doc_id:long,text_hash:long>"
+MATCHES = f"doc {DOCUMENT_KEY}, item_id long, line_no long, passage_no long, edits long, end_word long"
 
 
 @dataclass(frozen=True)
@@ -64,13 +66,16 @@ class Tolerance:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """One row per place at which a passage of a benchmark (`item_id`, `text`) occurs in a document.
 
-    Returns the document key `doc`, `item_id`, `passage_no`, `edits`, and `end_word`, the number of the document's
-    words up to the end of the match; of adjoining matches the first best one is given. Null and empty texts match
-    nothing on either side. Ids may be null or repeated, and repeated rows are reported once. Texts of any length are
-    searched whole. If either table is empty, so is the result.
+    Each line of an item is also searched for by itself, since cleaning may have removed the others from a document.
+    Returns the document key `doc`, `item_id`, `line_no` (from 1; 0 for the whole item), `passage_no`, `edits`, and
+    `end_word`, the number of the document's words up to the end of the match; of adjoining matches the first best one
+    is given.
+
+    Null and empty texts match nothing on either side. Ids may be null or repeated, and repeated rows are reported
+    once. Texts of any length are searched whole. If either table is empty, so is the result.
     """
     spark = docs.sparkSession
-    texts = docs.select(document_key().cast("struct<doc_id:long,text_hash:long>").alias("doc"), "text")
+    texts = docs.select(document_key().cast(DOCUMENT_KEY).alias("doc"), "text")
 
     def search(block: DataFrame) -> DataFrame:
         # Pickled with its classes, the index also loads on executors that lack this package.
@@ -127,10 +132,13 @@ def _passages(benchmark: DataFrame, min_words: int) -> DataFrame:
             by_item = np.split(words.hashes().view(np.int64), words.first[1:-1])
             symbols = [each for item, count in zip(by_item, counts) if count for each in np.array_split(item, count)]
             items, numbers = spread(counts)
-            columns = [batch["item_id"].take(items), pa.array(numbers), pa.array(symbols, pa.list_(pa.int64()))]
-            yield pa.record_batch(columns, ["item_id", "passage_no", "symbols"])
+            named = batch.drop_columns("text").take(items).append_column("passage_no", pa.array(numbers))
+            yield named.append_column("symbols", pa.array(symbols, pa.list_(pa.int64())))
 
-    return benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(cut, PASSAGES)
+    lines = F.when(F.col("text").contains("\n"), lines_of("text")).otherwise(F.array())
+    texts = benchmark.select("item_id", F.posexplode(F.array_prepend(lines, F.col("text"))))
+    typed = texts.selectExpr("BIGINT(item_id) AS item_id", "BIGINT(pos) AS line_no", "col AS text")
+    return typed.mapInArrow(cut, PASSAGES)
 
 
 @dataclass(frozen=True)
@@ -193,7 +201,7 @@ class _Index:
             matches += self._verified(table, words, symbols, sorted(set(candidates)))
 
         texts, passages, edits, ends = np.array(matches, np.int64).reshape(-1, 4).T
-        found = {name: self.passages[name].take(passages) for name in ("item_id", "passage_no")}
+        found = {name: self.passages[name].take(passages) for name in PASSAGE_KEY}
         return pa.record_batch({"doc": batch["doc"].take(texts), **found, "edits": edits, "end_word": ends})
 
     def _verified(self, table: _SizeTable, words: Words, symbols: np.ndarray, candidates: list) -> Iterator[tuple]:

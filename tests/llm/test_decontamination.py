@@ -51,6 +51,13 @@ def test_odd_rows_on_both_sides(spark):
     assert bag(rows(flagged, "doc_id", "contaminated", "n_items", "item_ids")) == bag(clean + leaked)
 
 
+def test_what_is_left_of_an_item_after_lines_were_removed_is_found(spark):
+    item = f"{ITEM}\nA line that was removed from the document, as it occurs elsewhere too.\nThe Nile."
+    docs = documents(spark, [f"Quiz: {ITEM}\nThe Nile.", "The Nile."])
+    leaks = find_leaks(docs, frame(spark, [(1, item)], BENCHMARK))
+    assert rows(leaks, "doc.doc_id", "line_no", "edits", "end_word") == [(0, 1, 0, 14)]
+
+
 def test_dropping_and_empty_tables(spark):
     docs, benchmark = with_clashes(documents(spark, ["clean", ITEM]), "doc"), frame(spark, [(1, ITEM)], BENCHMARK)
     assert rows(drop_contaminated(docs, benchmark)) == [(0, "clean", "mine")]
