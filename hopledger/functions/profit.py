@@ -68,7 +68,12 @@ def with_cost_fraction(rows: DataFrame) -> DataFrame:
 
 
 def _cost(per_unit: bool) -> Column:
-    return _ratio("cost_value", str(10**QUANTITY_DIGITS) if per_unit else "sold_steps", "cost_steps")
+    if not per_unit:
+        return _ratio("cost_value", "sold_steps", "cost_steps")
+    # One unit is a small factor, so a single step gives what `_ratio` would.
+    value, steps = F.col("cost_value") * 10**QUANTITY_DIGITS, F.col("cost_steps")
+    fraction = (F.sign(value % steps) * F.sign(steps)).cast("int") * F.lit(Decimal("0.5"))
+    return ((value - value % steps) / steps).cast(WHOLE) + fraction
 
 
 def _roubles(amount: Column) -> Column:
