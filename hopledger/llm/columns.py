@@ -65,7 +65,8 @@ def unused_name() -> str:
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add or replace one column per field of a struct.
 
-    Exploding an array of one keeps the optimizer from copying the struct's expression into each use of a field.
+    Exploding an array of one computes the struct once. Spark would otherwise copy its expression into each use of
+    a field, and repeat it for every row that a later explode makes.
     """
     name = unused_name()
     packed = rows.withColumn(name, F.explode(F.array(record)))

@@ -16,6 +16,10 @@ from hopledger.sources.scratch import stage, stage_result
 
 MAX_EDITS = 2
 MIN_FUZZY_CHARS = 30
+
+# Tables with a row for every line or key keep these flat, as plain columns shuffle and sort faster than structs.
+PLACE = ("doc_id", "text_hash", "line_no")
+DIGEST = ("digest_high", "digest_low")
 COMPARED = ("place", "line", "length", "parities")
 
 # A longer index list is sliced. Every slice receives all probes, so slices grow in size as well as in number.
@@ -56,20 +60,20 @@ def duplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars
     """
     if not 0 <= max_edits < min_fuzzy_chars:
         raise ValueError("lines that are compared loosely must be longer than max_edits, which cannot be negative")
-    texts = docs.select(document_key().alias("doc"), "text")
+    texts = with_fields(docs.select("doc_id", "text"), F.struct(document_key().alias("doc"))).drop("doc_id")
 
     def build() -> DataFrame:
         occurrences = stage(_occurrences(texts, max_edits, min_fuzzy_chars))
-        repeats = occurrences.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-        marked = attach(occurrences, repeats.where("n > 1").drop("n"), "digest")
-        is_first = F.col("place") == F.coalesce("first", "place")
+        repeats = occurrences.groupBy(*DIGEST).agg(F.min(_place()).alias("first"), F.count("*").alias("n"))
+        marked = attach(occurrences, repeats.where("n > 1").drop("n"), DIGEST)
+        is_first = F.isnull("first") | (_place() == F.col("first"))
         keys = F.when(is_first, F.col("keys"))
-        marked = stage(marked.select("place", is_first.alias("is_first"), keys.alias("keys")))
+        marked = stage(marked.select(*PLACE, is_first.alias("is_first"), keys.alias("keys")))
 
-        exact = marked.where("NOT is_first").select("place.*", F.lit(True).alias("is_exact"))
+        exact = marked.where("NOT is_first").select(_place().alias("place"), F.lit(True).alias("is_exact"))
         hits = stage(_shared_keys(marked.where("is_first"), max_edits))
         near = _near_an_earlier_line(stage(_with_lines(hits, texts)), max_edits)
-        return exact.union(near.select("place.*", F.lit(False)))
+        return exact.union(near.select("place", F.lit(False))).select("place.*", "is_exact")
 
     return stage_result(docs.sparkSession, build)
 
@@ -125,24 +129,29 @@ def _segment_width(length: Column, max_edits: int) -> Column:
     return widest.bitwiseAND(F.call_function("shiftleft", F.lit(-1), dropped_digits))
 
 
+def _place() -> Column:
+    return F.struct(F.struct("doc_id", "text_hash").alias("doc"), "line_no")
+
+
 def _occurrences(texts: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
-    """Each non-blank line's `place`, 128-bit `digest` and `keys`. Its text stays behind."""
+    """Each non-blank line's place, 128-bit digest and `keys`. Its text stays behind."""
     lines = texts.select("doc", F.posexplode(lines_of("text")).alias("line_no", "line"))
     return lines.where(F.col("line").rlike(WORD)).select(
-        F.struct("doc", "line_no").alias("place"),
-        F.struct(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")).alias("digest"),
+        "doc.*",
+        "line_no",
+        *[F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(DIGEST)],
         F.when(F.length("line") >= min_fuzzy_chars, segment_keys(F.col("line"), max_edits)).alias("keys"),
     )
 
 
 def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     """The keys under which a line meets another one, with the number of `slices` that their index list needs."""
-    entries = lines.select("place", F.posexplode("keys").alias("at", "key"))
+    entries = lines.select(*PLACE, F.posexplode("keys").alias("at", "key"))
     entries = entries.withColumn("is_segment", F.col("at") <= max_edits)
     lists = entries.groupBy("key").agg(F.count("*").alias("n"), F.count_if("is_segment").alias("segments"))
     slices = F.ceil(F.sqrt(F.col("segments") / SLICE_LINES))
     shared = lists.where("n > 1 AND segments > 0").select("key", slices.alias("slices"))
-    return attach(entries.select("place", "key", "is_segment"), stage(shared), "key", "inner")
+    return attach(entries.drop("at"), stage(shared), "key", "inner").withColumn("place", _place()).drop(*PLACE)
 
 
 def _with_lines(hits: DataFrame, texts: DataFrame) -> DataFrame:
