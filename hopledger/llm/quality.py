@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.llm.columns import WORD, let, lines_of, ngrams, or_empty, unused_name, with_fields, words_of
+from hopledger.llm.columns import WORD, let, lines_of, or_empty, unused_name, with_fields, words_of
 
 SYMBOL = r"[#*$%&|<>]"
 LOUD_MARK = r"[#*$%&<>!?]"
@@ -115,7 +115,7 @@ def _report(text: Column, rules: QualityRules) -> Column:
             "word_chars": _total_length(words),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": F.size(F.filter(lines, lambda each: each["is_repeat"])),
-            "n_repeat_words": let(ngrams(words, REPEAT_WINDOW_WORDS), _words_in_repeated_windows),
+            "n_repeat_words": let(_window_hashes(words, REPEAT_WINDOW_WORDS), _words_in_repeated_windows),
             "lost_chars": _total_length(F.filter(lines, lambda each: each["rule"].isNotNull())["line"]),
             **{f"n_{rule}_lines": failing(rule) for rule in LINE_RULES},
         }
@@ -136,6 +136,19 @@ def _total_length(strings: Column) -> Column:
     return F.length(F.array_join(strings, ""))
 
 
+def _window_hashes(words: Column, size: int) -> Column:
+    """A 64-bit hash of every run of `size` words, from those of the two shorter runs that cover it."""
+    if size == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    shift = size // 2
+
+    def widened(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - shift, F.lit(0))
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, 1 + shift, count), lambda a, b: F.xxhash64(a, b))
+
+    return let(_window_hashes(words, size - shift), widened)
+
+
 def _all_differ(values: Column) -> Column:
     return F.size(F.array_distinct(values)) == F.size(values)
 
