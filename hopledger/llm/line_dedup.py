@@ -75,7 +75,7 @@ def duplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars
         near = _near_an_earlier_line(stage(_with_lines(hits, texts)), max_edits)
         return exact.union(near.select("place", F.lit(False))).select("place.*", "is_exact")
 
-    return stage_result(docs.sparkSession, build)
+    return stage_result(docs.sparkSession, build).distinct()
 
 
 def segment_keys(line: Column, max_edits: int) -> Column:
@@ -104,7 +104,9 @@ def segment_keys(line: Column, max_edits: int) -> Column:
 
 def _removals(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
     by_doc = duplicate_lines(docs, max_edits, min_fuzzy_chars).groupBy("doc")
-    return by_doc.agg(F.collect_list("line_no").alias("line_nos"), F.count_if("is_exact").alias("n_exact"))
+    # Sets ignore repeats, so the optimizer leaves out the shuffle that makes the lines distinct.
+    exact = F.collect_set(F.when(F.col("is_exact"), F.col("line_no")))
+    return by_doc.agg(F.collect_set("line_no").alias("line_nos"), F.size(exact).cast("long").alias("n_exact"))
 
 
 def _cleaned(found: Column) -> Column:
@@ -156,7 +158,7 @@ def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
 
 def _with_lines(hits: DataFrame, texts: DataFrame) -> DataFrame:
     """One row per line that has `hits`, with its text and what the filters need."""
-    by_line = hits.groupBy("place").agg(F.collect_list(F.struct("key", "is_segment", "slices")).alias("hits"))
+    by_line = hits.groupBy("place").agg(F.collect_set(F.struct("key", "is_segment", "slices")).alias("hits"))
     by_doc = by_line.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list(F.struct("*")).alias("wanted"))
     fetched = let(
         lines_of("text"),

@@ -65,3 +65,10 @@ def test_odd_rows_and_other_columns(spark):
 
 def test_no_rows(spark):
     assert remove_duplicate_lines(documents(spark, [])).isEmpty()
+
+
+def test_a_repeated_row_counts_each_of_its_lines_once(spark):
+    line = "a line that is long enough to be compared loosely"
+    docs = frame(spark, [(1, f"top\n{line}"), *[(2, f"top\nown\n{line}!")] * 3])
+    counts = rows(remove_duplicate_lines(docs).where("doc_id = 2"), "text", "n_lines", "n_exact_lines", "n_near_lines")
+    assert counts == [("own", 3, 1, 1)] * 3
