@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hopledger.llm.columns import WORD, document_key, let, lines_of, unused_name, with_fields, with_findings
 from hopledger.llm.edit_distance import banded_distance, bigram_parities, may_be_within
+from hopledger.llm.line_templates import recut
 from hopledger.operators.joins import attach
 from hopledger.sources.scratch import stage, stage_result
 
@@ -25,6 +26,9 @@ COMPARED = ("place", "line", "length", "parities")
 # A longer index list is sliced. Every slice receives all probes, so slices grow in size as well as in number.
 SLICE_LINES = 64
 
+# A list is crowded if it has more lines than this on both sides. Its lines are then cut anew, up to so many times.
+CROWDED_LINES, RECUTS = 2048, 3
+
 # Lines of similar length share a segment width, which is rounded down to this many binary digits.
 WIDTH_DIGITS = 4
 
@@ -71,8 +75,9 @@ def duplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars
         marked = stage(marked.select(*PLACE, is_first.alias("is_first"), keys.alias("keys")))
 
         exact = marked.where("NOT is_first").select(_place().alias("place"), F.lit(True).alias("is_exact"))
-        hits = stage(_shared_keys(marked.where("is_first"), max_edits))
-        near = _near_an_earlier_line(stage(_with_lines(hits, texts)), max_edits)
+        entries = marked.where("is_first").select(*PLACE, F.posexplode("keys").alias("at", "key"))
+        hits = stage(_shared_keys(entries.withColumn("is_segment", F.col("at") <= max_edits).drop("at")))
+        near = _near_an_earlier_line(stage(_with_lines(hits, texts)), max_edits, RECUTS)
         return exact.union(near.select("place", F.lit(False))).select("place.*", "is_exact")
 
     return stage_result(docs.sparkSession, build).distinct()
@@ -146,20 +151,21 @@ def _occurrences(texts: DataFrame, max_edits: int, min_fuzzy_chars: int) -> Data
     )
 
 
-def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+def _shared_keys(entries: DataFrame) -> DataFrame:
     """The keys under which a line meets another one, with the number of `slices` that their index list needs."""
-    entries = lines.select(*PLACE, F.posexplode("keys").alias("at", "key"))
-    entries = entries.withColumn("is_segment", F.col("at") <= max_edits)
     lists = entries.groupBy("key").agg(F.count("*").alias("n"), F.count_if("is_segment").alias("segments"))
     slices = F.ceil(F.sqrt(F.col("segments") / SLICE_LINES))
     shared = lists.where("n > 1 AND segments > 0").select("key", slices.alias("slices"))
-    return attach(entries.drop("at"), stage(shared), "key", "inner").withColumn("place", _place()).drop(*PLACE)
+    return attach(entries, stage(shared), "key", "inner").withColumn("place", _place()).drop(*PLACE)
+
+
+def _by_line(hits: DataFrame) -> DataFrame:
+    return hits.groupBy("place").agg(F.collect_set(F.struct("key", "is_segment", "slices")).alias("hits"))
 
 
 def _with_lines(hits: DataFrame, texts: DataFrame) -> DataFrame:
     """One row per line that has `hits`, with its text and what the filters need."""
-    by_line = hits.groupBy("place").agg(F.collect_set(F.struct("key", "is_segment", "slices")).alias("hits"))
-    by_doc = by_line.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list(F.struct("*")).alias("wanted"))
+    by_doc = _by_line(hits).groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list(F.struct("*")).alias("wanted"))
     fetched = let(
         lines_of("text"),
         lambda lines: F.transform("wanted", lambda each: each.withField("line", lines[each["place"]["line_no"]])),
@@ -169,11 +175,12 @@ def _with_lines(hits: DataFrame, texts: DataFrame) -> DataFrame:
     return with_fields(lines, for_filters)
 
 
-def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the lines that find an earlier one within `max_edits`.
+def _near_an_earlier_line(lines: DataFrame, max_edits: int, recuts: int) -> DataFrame:
+    """The places, some more than once, of the lines that find an earlier one within `max_edits`.
 
     A long index list is first represented by its earliest line, which settles the near copies of one original in
-    linear time. Only the other lines scan the list, in slices that are spread over tasks.
+    linear time. A list that is still crowded is split by new segments. All others are scanned by their unsettled
+    lines, in slices that are spread over tasks.
     """
 
     def entries(some_lines: DataFrame) -> DataFrame:
@@ -183,10 +190,26 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
     earliest = index.where("slices > 1").groupBy("key").agg(F.min(F.struct(*COMPARED)).alias("hub"))
     settled = stage(_with_match(entries(lines).where("slices > 1"), earliest.select("key", "hub.*"), max_edits, "key"))
 
+    probes = entries(lines.join(settled, "place", "left_anti"))
+    if not recuts or (crowded := stage(_crowded_keys(probes))).isEmpty():
+        return settled.union(_scanned(probes, index, max_edits))
+
+    roomy = [attach(side, crowded, "key", "left_anti") for side in (probes, index)]
+    members = attach(index.union(probes.where("NOT is_segment")), crowded, "key", "inner")
+    finer = stage(recut(members, max_edits).select("place.doc.*", "place.line_no", "key", "is_segment"))
+    regrouped = stage(lines.drop("hits").join(_by_line(_shared_keys(finer)), "place"))
+    return settled.union(_scanned(*roomy, max_edits)).union(_near_an_earlier_line(regrouped, max_edits, recuts - 1))
+
+
+def _crowded_keys(probes: DataFrame) -> DataFrame:
+    in_long_lists = probes.where(F.pow("slices", 2) * SLICE_LINES > CROWDED_LINES)
+    return in_long_lists.groupBy("key").count().where(F.col("count") > CROWDED_LINES).select("key")
+
+
+def _scanned(probes: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    probes = entries(lines.join(settled, "place", "left_anti")).withColumn("slice", every_slice)
     sliced = index.withColumn("slice", F.pmod(F.xxhash64("place"), "slices"))
-    return settled.union(_with_match(probes, sliced, max_edits, "key", "slice"))
+    return _with_match(probes.withColumn("slice", every_slice), sliced, max_edits, "key", "slice")
 
 
 def _with_match(probes: DataFrame, index: DataFrame, max_edits: int, *on: str) -> DataFrame:

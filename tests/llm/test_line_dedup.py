@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hopledger.llm import line_dedup
 from hopledger.llm.edit_distance import banded_distance, bigram_parities, may_be_within
-from hopledger.llm.line_dedup import filter_duplicate_lines, remove_duplicate_lines, segment_keys
+from hopledger.llm.line_dedup import duplicate_lines, filter_duplicate_lines, remove_duplicate_lines, segment_keys
+from hopledger.llm.line_templates import recut
 from tests.llm.corpus import documents, edit_distance, edited, frame, with_clashes
 from tests.support.datasets import bag, ordered, rows
 
@@ -54,6 +55,45 @@ def test_removal_matches_a_comparison_with_every_earlier_line(spark, monkeypatch
     assert sum(near for *_, near in expected) > 20
 
 
+def filled_in(dice, count):
+    """Made-up lines from one template with two fields, the first of varying width."""
+    fields = [(dice.randrange(10 ** dice.randint(5, 8)), dice.randrange(10**6)) for _ in range(count)]
+    return [f"Your order {order} has left our 😀 warehouse in parcel {parcel:06}, thank you." for order, parcel in fields]
+
+
+def meetings_after_recutting(spark, lines, edits):
+    """The pairs of a probing and an indexed line that still meet, of lines that were all in one list."""
+    entries = frame(spark, enumerate(lines), "place long, line string")
+    finer = recut(entries.selectExpr("*", "length(line) AS length", "0L AS key", "true AS is_segment"), edits)
+    index = finer.where("is_segment").select("key", F.col("place").alias("indexed"))
+    return set(rows(finer.join(index, "key").where("place != indexed").select("place", "indexed").distinct()))
+
+
+@pytest.mark.parametrize("edits", [1, 2, 4])
+def test_recutting_loses_no_similar_pair(spark, edits):
+    dice = Random(5)
+    originals = filled_in(dice, 300)
+    copies = ["".join(edited(dice, line, dice.randint(0, edits), "07x")) for line in originals]
+    similar = {pair for number in range(300) for pair in ((number, number + 300), (number + 300, number))}
+    assert similar <= meetings_after_recutting(spark, originals + copies, edits)
+
+
+def test_recutting_parts_the_lines_of_a_template(spark):
+    assert len(meetings_after_recutting(spark, filled_in(Random(6), 3000), 2)) < 3000**2 / 1000
+
+
+def test_crowded_lists_give_the_same_lines_as_a_comparison_with_every_earlier_one(spark, monkeypatch):
+    for name, value in {"SLICE_LINES": 3, "CROWDED_LINES": 2, "RECUTS": 2}.items():
+        monkeypatch.setattr(line_dedup, name, value)
+    dice = Random(7)
+    originals = filled_in(dice, 150)
+    lines = ["".join(edited(dice, dice.choice(originals), dice.randrange(4), "07x")) for _ in range(400)]
+    docs = documents(spark, lines)
+    is_near = F.expr("earlier.doc_id < later.doc_id AND levenshtein(earlier.text, later.text, 2) >= 0")
+    expected = rows(docs.alias("later").join(docs.alias("earlier"), is_near, "left_semi"), "doc_id")
+    assert bag(rows(duplicate_lines(docs), "doc.doc_id")) == bag(expected) and len(expected) > 100
+
+
 def test_odd_rows_and_other_columns(spark):
     long, many = "ab" * 100_000, "\n".join(map(str, range(30_000)))
     given = [(None, "top"), (1, None), (2, ""), *[(3, "\n \nown\n \ntop")] * 2, (4, "top\n"), (5, long)]
