@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.llm.columns import WORD, document_key, or_empty, with_findings
+from hopledger.llm.columns import WORD, document_key, or_empty, unused_name
 from hopledger.operators.joins import attach
 from hopledger.operators.running import number_rows
 from hopledger.session import send_with_tasks
@@ -82,13 +82,12 @@ def mix_sources(
     docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 2, seed: int = 0
 ) -> DataFrame:
     """The mix that `plan_mix` decides: each document once per copy, numbered from 1 in `copy_no`."""
+    key, copies = unused_name(), unused_name()
     plan = plan_mix(docs, weights, budget, max_repeats, seed).where("copies > 0").select("doc", "copies")
-    numbered = with_findings(
-        docs.dropDuplicates(["doc_id", "text"]),
-        plan,
-        lambda found: F.struct(F.sequence(F.lit(1), found["copies"]).alias("copy_no")),
-    )
-    return numbered.withColumn("copy_no", F.explode("copy_no"))
+    # Repeated rows are dropped by the join's key, in its exact type, so one shuffle of the texts serves both steps.
+    keyed = docs.withColumn(key, document_key().cast(plan.schema["doc"].dataType))
+    taken = keyed.dropDuplicates([key]).join(plan.toDF(key, copies), key)
+    return taken.withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from hopledger.llm.mixing import fly, land, mix_sources, plan_mix
+from hopledger.sources.scratch import stage
 from tests.llm.corpus import frame, with_clashes
 from tests.support.datasets import bag, ordered, rows
 
@@ -52,3 +53,12 @@ def test_odd_rows_named_weights_and_other_columns(spark):
 
 def test_no_rows(spark):
     assert plan_mix(frame(spark, [], LAYOUT), [1]).isEmpty()
+
+
+def test_the_mix_shuffles_its_texts_once_when_nothing_is_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.range(20).selectExpr("id AS doc_id", "repeat('word ', id + 1) AS text", "'web' AS source")
+    plan = mix_sources(stage(docs), [1])._jdf.queryExecution().executedPlan().toString()
+    # One shuffle for the texts and one for the numbers of copies.
+    assert plan.count("Exchange hashpartitioning") == 2
