@@ -83,8 +83,8 @@ def duplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars
     return stage_result(docs.sparkSession, build).distinct()
 
 
-def segment_keys(line: Column, max_edits: int) -> Column:
-    """The hashes of a line's own `max_edits + 1` segments, followed by those of the other substrings that it probes.
+def with_segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Add a `line`'s `length` and `keys`: the hashes of its `max_edits + 1` segments, then of its other probes.
 
     Segments lie side by side from the start of the line, except that the last one is at its end. Take the first
     segment `i` with at most `i` edits up to its end. It is untouched and has moved by `i` characters at most; and
@@ -92,19 +92,22 @@ def segment_keys(line: Column, max_edits: int) -> Column:
     """
     own = [(number, 0) for number in range(max_edits + 1)]
     moved = [(number, shift) for number in range(max_edits) for shift in range(-number, number + 1) if shift]
+    length, changes = F.col("length"), {"width": 0, "narrower": -max_edits, "wider": max_edits}
 
-    def keys(length: Column, width: Column) -> Column:
+    def keys(width: Column) -> Column:
         def key(number: int, shift: int) -> Column:
             start = length - width if number == max_edits else number * width + shift
-            return F.xxhash64(width, F.lit(number), F.substring(line, start + 1, width))
+            return F.xxhash64(width, F.lit(number), F.substring("line", start + 1, width))
 
         return F.array(*[key(*each) for each in own + moved])
 
-    def of_length(length: Column) -> Column:
-        widths = F.array(*[_segment_width(length + change, max_edits) for change in (0, -max_edits, max_edits)])
-        return F.array_distinct(F.flatten(F.transform(F.array_distinct(widths), lambda width: keys(length, width))))
+    def other_keys(width: Column) -> Column:
+        return F.when(width != F.col("width"), keys(width)).otherwise(F.array())
 
-    return let(F.length(line), of_length)
+    # Plain columns keep this in generated code, which a function over an array would leave.
+    widths = {name: _segment_width(length + change, max_edits) for name, change in changes.items()}
+    every = F.concat(keys(F.col("width")), other_keys(F.col("narrower")), other_keys(F.col("wider")))
+    return lines.withColumn("length", F.length("line")).withColumns(widths).withColumn("keys", every).drop(*widths)
 
 
 def _removals(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
@@ -143,11 +146,11 @@ def _place() -> Column:
 def _occurrences(texts: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
     """Each non-blank line's place, 128-bit digest and `keys`. Its text stays behind."""
     lines = texts.select("doc", F.posexplode(lines_of("text")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(WORD)).select(
+    return with_segment_keys(lines.where(F.col("line").rlike(WORD)), max_edits).select(
         "doc.*",
         "line_no",
         *[F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(DIGEST)],
-        F.when(F.length("line") >= min_fuzzy_chars, segment_keys(F.col("line"), max_edits)).alias("keys"),
+        F.when(F.col("length") >= min_fuzzy_chars, F.col("keys")).alias("keys"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hopledger.llm import line_dedup
 from hopledger.llm.edit_distance import banded_distance, bigram_parities, may_be_within
-from hopledger.llm.line_dedup import duplicate_lines, filter_duplicate_lines, remove_duplicate_lines, segment_keys
+from hopledger.llm.line_dedup import duplicate_lines, filter_duplicate_lines, remove_duplicate_lines, with_segment_keys
 from hopledger.llm.line_templates import recut
 from tests.llm.corpus import documents, edit_distance, edited, frame, with_clashes
 from tests.support.datasets import bag, ordered, rows
@@ -30,7 +30,9 @@ def test_the_banded_distance_is_exact_up_to_its_bound(spark, edits):
 @pytest.mark.parametrize("edits", [1, 2, 4])
 def test_the_filters_lose_no_similar_pair(spark, edits):
     pairs, a, b = similar_strings(spark, shortest=edits + 1)
-    meet = F.arrays_overlap(F.slice(segment_keys(a, edits), 1, edits + 1), segment_keys(b, edits))
+    for side in "ab":
+        pairs = with_segment_keys(pairs.withColumn("line", F.col(side)), edits).withColumnRenamed("keys", f"of_{side}")
+    meet = F.arrays_overlap(F.slice("of_a", 1, edits + 1), "of_b")
     passes = meet & may_be_within(bigram_parities(a), bigram_parities(b), edits)
     assert set(rows(pairs.where(F.levenshtein(a, b) <= edits), passes.alias("passes"))) == {(True,)}
 
