@@ -11,6 +11,9 @@ from hopledger.llm.columns import let
 # The band and the carry of one addition must fit in a signed 64-bit integer.
 MOST_EDITS = 30
 
+# The built-in distance takes time in the square of the length, so longer strings are tried on a narrow band first.
+LONG_CHARS, NARROW_EDITS = 5000, 8
+
 
 def banded_distance(a: Column, b: Column, max_edits: int) -> Column:
     """The Levenshtein distance of two non-null strings if it is at most `max_edits`, and `max_edits + 1` if not.
@@ -19,18 +22,23 @@ def banded_distance(a: Column, b: Column, max_edits: int) -> Column:
     """
     if not 0 <= max_edits <= MOST_EDITS:
         raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}")
-    shorter = F.least(F.length(a), F.length(b))
 
-    def between(head: Column, tail: Column) -> Column:
-        def core(text: Column) -> Column:
-            return F.array_remove(F.split(F.substring(text, head + 1, F.length(text) - head - tail), ""), "")
+    def walk(*cores: Column) -> Column:
+        first, second = (F.array_remove(F.split(core, ""), "") for core in cores)
+        return let(first, lambda rows: let(second, lambda columns: _walk_band(rows, columns, max_edits)))
 
-        return let(core(a), lambda rows: let(core(b), lambda columns: _walk_band(rows, columns, max_edits)))
+    return _of_cores(a, b, walk)
 
-    return let(
-        _common_length(F.left, a, b, shorter),
-        lambda head: let(_common_length(F.right, a, b, shorter - head), lambda tail: between(head, tail)),
-    )
+
+def is_within(a: Column, b: Column, edits: Column) -> Column:
+    """Whether two non-null strings are at most `edits` apart, for a bound of any size that may vary by row."""
+
+    def decide(first: Column, second: Column) -> Column:
+        is_worth_trying = (F.length(first) > LONG_CHARS) & (edits >= NARROW_EDITS)
+        is_close = is_worth_trying & (banded_distance(first, second, NARROW_EDITS) <= NARROW_EDITS)
+        return is_close | (F.call_function("levenshtein", first, second, edits.cast("int")) >= 0)
+
+    return _of_cores(a, b, decide)
 
 
 def bigram_parities(text: Column) -> Column:
@@ -48,6 +56,19 @@ def may_be_within(signature: Column, other: Column, max_edits: int) -> Column:
     return F.bit_count(signature.bitwiseXOR(other)) <= 4 * max_edits
 
 
+def _of_cores(a: Column, b: Column, measure: Callable[[Column, Column], Column]) -> Column:
+    """Apply `measure` to the strings without what they have in common at both ends."""
+    shorter = F.least(F.length(a), F.length(b))
+
+    def between(head: Column, tail: Column) -> Column:
+        return measure(*[F.substring(text, head + 1, F.length(text) - head - tail) for text in (a, b)])
+
+    return let(
+        _common_length(F.left, a, b, shorter),
+        lambda head: let(_common_length(F.right, a, b, shorter - head), lambda tail: between(head, tail)),
+    )
+
+
 def _common_length(end: Callable[[Column, Column], Column], a: Column, b: Column, limit: Column) -> Column:
     """How many characters, up to `limit`, the strings share at one end; by binary search."""
 

@@ -3,18 +3,24 @@
 After Li, Deng, Wang and Feng, "Pass-Join" (2011). A line is cut into `max_edits + 1` segments, so that one of them
 survives any `max_edits` edits. Segments are indexed under their number and width, and the width follows from the
 line's length. A line probes only the widths of lengths within `max_edits` of its own, and only the few substrings
-at which a surviving segment can lie. Everything runs in built-in functions.
+at which a surviving segment can lie. Lines that are long enough to be allowed more edits are joined by
+`long_lines`. Everything runs in built-in functions.
 """
 
+from math import ceil, inf
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.llm.columns import WORD, document_key, let, lines_of, unused_name, with_fields, with_findings
 from hopledger.llm.edit_distance import banded_distance, bigram_parities, may_be_within
 from hopledger.llm.line_templates import recut
-from hopledger.operators.joins import attach
+from hopledger.llm.long_lines import near_earlier_lines
+from hopledger.operators.joins import attach, stack
 from hopledger.sources.scratch import stage, stage_result
 
+# Two lines are near if they are within this share of the longer one's length, or within so many edits.
+EDIT_PERCENT = 5
 MAX_EDITS = 2
 MIN_FUZZY_CHARS = 30
 
@@ -34,40 +40,47 @@ WIDTH_DIGITS = 4
 
 
 def remove_duplicate_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS
+    docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS, percent: int = EDIT_PERCENT
 ) -> DataFrame:
     """Return every row without its `duplicate_lines`, and with `n_lines`, `n_exact_lines` and `n_near_lines`.
 
     A null text stays null and has no lines; a text that loses all its lines becomes empty. Rows that are equal in
     id and text are one document, and each gets that document's result. No rows give no rows.
     """
-    return with_findings(docs, _removals(docs, max_edits, min_fuzzy_chars), _cleaned)
+    return with_findings(docs, _removals(docs, max_edits, min_fuzzy_chars, percent), _cleaned)
 
 
 def filter_duplicate_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS
+    docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS, percent: int = EDIT_PERCENT
 ) -> DataFrame:
     """As `remove_duplicate_lines`, but add no columns, and drop the rows that lose all their words."""
     name = unused_name()
-    removals = _removals(docs, max_edits, min_fuzzy_chars)
+    removals = _removals(docs, max_edits, min_fuzzy_chars, percent)
     cleaned = with_findings(docs, removals, lambda found: F.struct(_cleaned(found)["text"].alias(name)))
     is_left = F.col(name).eqNullSafe(F.col("text")) | F.col(name).rlike(WORD)
     return cleaned.where(is_left).withColumn("text", F.col(name)).drop(name)
 
 
-def duplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS) -> DataFrame:
+def duplicate_lines(
+    docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS, percent: int = EDIT_PERCENT
+) -> DataFrame:
     """The lines that repeat an earlier one, as the document key `doc`, `line_no` from 0, and `is_exact`.
 
     Lines are ordered by `doc_id` (null first, ties by a hash of the text) and line number. A line is a duplicate if
-    an earlier line of the input equals it, or is within `max_edits` character edits and both have at least
-    `min_fuzzy_chars` characters. Blank lines are never duplicates. Lines of any length are compared whole.
+    an earlier line of the input equals it, or is near it and both have at least `min_fuzzy_chars` characters. Near
+    means within `percent` character edits per 100 characters of the longer line, or `max_edits` if that is more.
+    Blank lines are never duplicates. Lines of any length are compared whole.
     """
     if not 0 <= max_edits < min_fuzzy_chars:
         raise ValueError("lines that are compared loosely must be longer than max_edits, which cannot be negative")
+    if not 0 <= percent < 50:
+        raise ValueError("percent must be at least 0 and under 50")
+    # From this length on, the share allows more than `max_edits`.
+    long_chars = ceil(100 * (max_edits + 1) / percent) if percent else inf
     texts = with_fields(docs.select("doc_id", "text"), F.struct(document_key().alias("doc"))).drop("doc_id")
 
     def build() -> DataFrame:
-        occurrences = stage(_occurrences(texts, max_edits, min_fuzzy_chars))
+        occurrences = stage(_occurrences(texts, max_edits, min_fuzzy_chars, long_chars))
         repeats = occurrences.groupBy(*DIGEST).agg(F.min(_place()).alias("first"), F.count("*").alias("n"))
         marked = attach(occurrences, repeats.where("n > 1").drop("n"), DIGEST)
         is_first = F.isnull("first") | (_place() == F.col("first"))
@@ -78,6 +91,9 @@ def duplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars
         entries = marked.where("is_first").select(*PLACE, F.posexplode("keys").alias("at", "key"))
         hits = stage(_shared_keys(entries.withColumn("is_segment", F.col("at") <= max_edits).drop("at")))
         near = _near_an_earlier_line(stage(_with_lines(hits, texts)), max_edits, RECUTS)
+        if percent:
+            lines = stage(_numbered_lines(texts, exact, max(min_fuzzy_chars, long_chars - max_edits - 1)))
+            near = near.union(near_earlier_lines(lines, percent))
         return exact.union(near.select("place", F.lit(False))).select("place.*", "is_exact")
 
     return stage_result(docs.sparkSession, build).distinct()
@@ -110,8 +126,8 @@ def with_segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     return lines.withColumn("length", F.length("line")).withColumns(widths).withColumn("keys", every).drop(*widths)
 
 
-def _removals(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
-    by_doc = duplicate_lines(docs, max_edits, min_fuzzy_chars).groupBy("doc")
+def _removals(docs: DataFrame, max_edits: int, min_fuzzy_chars: int, percent: int) -> DataFrame:
+    by_doc = duplicate_lines(docs, max_edits, min_fuzzy_chars, percent).groupBy("doc")
     # Sets ignore repeats, so the optimizer leaves out the shuffle that makes the lines distinct.
     exact = F.collect_set(F.when(F.col("is_exact"), F.col("line_no")))
     return by_doc.agg(F.collect_set("line_no").alias("line_nos"), F.size(exact).cast("long").alias("n_exact"))
@@ -143,17 +159,32 @@ def _place() -> Column:
     return F.struct(F.struct("doc_id", "text_hash").alias("doc"), "line_no")
 
 
-def _occurrences(texts: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
-    """Each non-blank line's place, 128-bit digest and `keys`. Its text stays behind."""
+def _occurrences(texts: DataFrame, max_edits: int, min_fuzzy_chars: int, long_chars: float) -> DataFrame:
+    """Each non-blank line's place, 128-bit digest and, under `long_chars`, its `keys`. Its text stays behind."""
     lines = texts.select("doc", F.posexplode(lines_of("text")).alias("line_no", "line"))
     return with_segment_keys(lines.where(F.col("line").rlike(WORD)), max_edits).select(
         "doc.*",
         "line_no",
         *[F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(DIGEST)],
-        F.when(F.col("length") >= min_fuzzy_chars, F.col("keys")).alias("keys"),
+        F.when(F.col("length").between(min_fuzzy_chars, long_chars - 1), F.col("keys")).alias("keys"),
     )
 
 
+def _numbered_lines(texts: DataFrame, exact: DataFrame, min_chars: int) -> DataFrame:
+    """The lines of `min_chars` or more that are no `exact` repeats, each once, with an `id` in the order of places."""
+    in_ranges = stack([texts, exact.select("place.*")]).repartitionByRange("doc")
+    docs = in_ranges.groupBy("doc").agg(F.max("text").alias("text"), F.collect_set("line_no").alias("repeats"))
+
+    def firsts(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeats")
+        return F.transform(numbers, lambda at: F.struct(at.alias("line_no"), lines[at].alias("line")))
+
+    lines = docs.sortWithinPartitions("doc").select("doc", F.inline(let(lines_of("text"), firsts)))
+    placed = lines.select(F.struct("doc", "line_no").alias("place"), "line", F.length("line").alias("length"))
+    wanted = placed.where((F.col("length") >= min_chars) & F.col("line").rlike(WORD))
+    return wanted.withColumn("id", F.monotonically_increasing_id())
+
+
 def _shared_keys(entries: DataFrame) -> DataFrame:
     """The keys under which a line meets another one, with the number of `slices` that their index list needs."""
     lists = entries.groupBy("key").agg(F.count("*").alias("n"), F.count_if("is_segment").alias("segments"))

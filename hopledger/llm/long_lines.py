@@ -1,0 +1,151 @@
+"""The segment-partition edit join for lines whose allowed edits grow with their length.
+
+Of `m` disjoint segments of a line, `m - edits` survive the edits. With many edits they can move almost anywhere, so
+segments are cut where words start, and a line probes only there. A line with too few words for that is "dense": it is
+cut evenly and probes at every character. It also indexes all its word starts, so that it is found by the surviving
+segments of a line that is not dense. No pair within the allowed edits is lost, whatever the length or script.
+"""
+
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hopledger.llm.columns import running_sums, with_fields
+from hopledger.llm.edit_distance import is_within
+from hopledger.operators.joins import attach, stack
+from hopledger.sources.scratch import stage, stage_result
+
+# The settings below affect the work alone, never a result.
+
+# Each length class begins this many times higher than the last. Two lines meet in the class of the longer one.
+CLASS_RATIO = 1.25
+
+# Segments take this share of the greatest possible width, which leaves room to move on to the next word.
+WIDTH_SHARE = 0.7
+
+# The classes of a large corpus are joined in several passes, so that the disk holds the keys of one pass at a time.
+PASS_CHARS, MOST_PASSES = 50_000_000, 8
+
+# Lines that share this many characters at one end are likely copies of one original.
+END_CHARS = 24
+
+# A line with more characters than this for each different word is likely to repeat its keys.
+REPETITIVE_CHARS = 20
+
+
+def near_earlier_lines(lines: DataFrame, edit_percent: int) -> DataFrame:
+    """The places, some more than once, of lines within `edit_percent` of an earlier one, measured on the longer.
+
+    `lines` is a stored table of `place`, `line`, `length` and a unique `id` that rises with the place.
+    """
+    chars, shortest = lines.agg(F.sum("length"), F.min("length")).first()
+    if not chars:
+        return lines.select("place")
+    passes = min(ceil(chars / PASS_CHARS), MOST_PASSES)
+    classes = F.sequence(_class_of(F.col("length")), _class_of(F.col("length") + _most_edits(edit_percent)))
+    members = lines.withColumn("length_class", F.explode(classes))
+
+    def one_pass(number: int) -> DataFrame:
+        cut = _with_segments(members.where(F.col("length_class") % passes == number), edit_percent, shortest)
+        return stage_result(lines.sparkSession, lambda: _joined(stage(cut), edit_percent))
+
+    return stack(map(one_pass, range(passes)))
+
+
+def _class_of(length: Column, ratio: float = CLASS_RATIO) -> Column:
+    return F.floor(F.log(ratio, length))
+
+
+def _most_edits(edit_percent: int) -> Column:
+    """The edits allowed between a line and the longest one that it can be near."""
+    return F.expr(f"BIGINT(length) * {edit_percent} DIV {100 - edit_percent}")
+
+
+def _pair_edits(edit_percent: int) -> Column:
+    return F.expr(f"BIGINT(greatest(earlier.length, later.length)) * {edit_percent} DIV 100")
+
+
+def _padded() -> Column:
+    """The line after a space, so that every word starts with one."""
+    return F.concat(F.lit(" "), "line")
+
+
+def _with_segments(members: DataFrame, edit_percent: int, shortest: int) -> DataFrame:
+    """Add the `width` that a class shares and the `starts` of more segments than the line can have edits."""
+    least = F.greatest(F.pow(F.lit(CLASS_RATIO), "length_class") * (1 - edit_percent / 100), F.lit(shortest))
+    widest = least / (least * edit_percent / (100 - edit_percent) + 1)
+    sized = members.withColumn("width", F.greatest((widest * WIDTH_SHARE).cast("int"), F.lit(1)))
+
+    length, width = F.col("length"), F.col("width")
+    pieces = F.regexp_extract_all(_padded(), F.concat(F.lit(r"(?s)\G[^ ]*+.{"), width.cast("string"), F.lit("}")), 0)
+    at_words = F.transform(running_sums(F.transform(pieces, lambda piece: F.length(piece))), lambda end: end - width)
+    cut = with_fields(sized, F.struct(at_words.cast("array<int>").alias("starts")))
+
+    is_dense = F.size("starts") <= _most_edits(edit_percent)
+    starts = F.when(is_dense, F.sequence(F.lit(0), length + 1 - width, width)).otherwise(F.col("starts"))
+    is_repetitive = length / F.size(F.array_distinct(F.split("line", " "))) > REPETITIVE_CHARS
+    return cut.withColumns({"starts": starts, "is_dense": is_dense, "is_repetitive": is_repetitive})
+
+
+def _joined(lines: DataFrame, edit_percent: int) -> DataFrame:
+    """Near copies of one original are settled first, in linear time. Only the other lines probe the index."""
+    settled = stage(_verified(stage(_likely_pairs(lines, edit_percent)), lines, edit_percent))
+    probes = _entries(lines.join(settled, "id", "left_anti"), F.col("is_dense"))
+    index = _entries(lines, F.lit(True), F.col("starts")).union(_entries(lines.where("is_dense"), F.lit(False)))
+    found = _verified(stage(_possible_pairs(probes, index, edit_percent)), lines, edit_percent)
+    return settled.union(found).select("place")
+
+
+def _likely_pairs(lines: DataFrame, edit_percent: int) -> DataFrame:
+    """Each line with the earliest ones of about its length that begin or end as it does."""
+    size = _class_of(F.col("length"), 1 + edit_percent / 100)
+    ends = [F.xxhash64(size, end("line", F.lit(END_CHARS))) for end in (F.left, F.right)]
+    keyed = lines.select(F.col("id").alias("later_id"), F.explode(F.array(*ends)).alias("key"))
+    hubs = keyed.groupBy("key").agg(F.min("later_id").alias("earlier_id"), F.count("*").alias("n")).where("n > 1")
+    pairs = attach(keyed, hubs, "key", "inner").where("earlier_id < later_id")
+    return pairs.select("earlier_id", "later_id").distinct()
+
+
+def _entries(lines: DataFrame, inside_words: Column, starts: Column | None = None) -> DataFrame:
+    """The `key` of the substring at each of the `starts`, by default all, which lies `n` times from `low` to `high`."""
+    if starts is None:
+        starts = F.sequence(F.lit(0), F.col("length") + 1 - F.col("width"))
+
+    # With four bytes for every character, a substring is reached without reading the line up to it.
+    def piece(chars: Column) -> Column:
+        return F.substring("chars", 4 * F.col("at") + 1, 4 * chars)
+
+    def keyed(some_lines: DataFrame) -> DataFrame:
+        encoded = some_lines.withColumns({"chars": F.encode(_padded(), "UTF-32"), "segments": F.size("starts")})
+        is_wanted = inside_words | (piece(F.lit(1)) == F.encode(F.lit(" "), "UTF-32"))
+        tried = encoded.withColumn("at", F.explode(starts)).where(is_wanted)
+        return tried.withColumn("key", F.xxhash64("length_class", piece(F.col("width"))))
+
+    names = ("key", "id", "length", "segments")
+    single = keyed(lines.where("NOT is_repetitive")).selectExpr(*names, "at AS low", "at AS high", "1L AS n")
+    return single.union(keyed(lines.where("is_repetitive")).groupBy(*names).agg(F.min("at"), F.max("at"), F.count("*")))
+
+
+def _possible_pairs(probes: DataFrame, index: DataFrame, edit_percent: int) -> DataFrame:
+    """The pairs that share as many segments as must survive, each no further off than the edits can move it."""
+    edits, surplus = _pair_edits(edit_percent), F.expr("later.length - earlier.length")
+    meet = (
+        F.expr("earlier.key = later.key AND earlier.id < later.id")
+        & (F.abs(surplus) <= edits)
+        & (F.expr("2L * (later.high - earlier.low)") >= surplus - edits)
+        & (F.expr("2L * (later.low - earlier.high)") <= surplus + edits)
+    )
+    needed = F.least("earlier.segments", "later.segments") - edits
+    pair = F.col("earlier.id").alias("earlier_id"), F.col("later.id").alias("later_id"), needed.alias("needed")
+    met = probes.alias("later").join(index.alias("earlier"), meet)
+    counted = met.groupBy(*pair).agg(F.sum(F.least("earlier.n", "later.n")).alias("shared"))
+    return counted.where("shared >= needed").select("earlier_id", "later_id")
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, edit_percent: int) -> DataFrame:
+    """The `id` and `place` of the later lines that are near. A semi join stops at a line's first match."""
+    rivals = pairs.join(lines.select(F.col("id").alias("earlier_id"), "line", "length"), "earlier_id")
+    is_near = is_within(F.col("earlier.line"), F.col("later.line"), _pair_edits(edit_percent))
+    matches = F.expr("later.id = earlier.later_id") & is_near
+    return lines.alias("later").join(rivals.alias("earlier"), matches, "left_semi").select("id", "place")

@@ -3,11 +3,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from hopledger.llm import line_dedup
+from hopledger.llm import line_dedup, long_lines
 from hopledger.llm.edit_distance import banded_distance, bigram_parities, may_be_within
 from hopledger.llm.line_dedup import duplicate_lines, filter_duplicate_lines, remove_duplicate_lines, with_segment_keys
 from hopledger.llm.line_templates import recut
-from tests.llm.corpus import documents, edit_distance, edited, frame, with_clashes
+from tests.llm.corpus import documents, edit_distance, edited, frame, prose, with_clashes
 from tests.support.datasets import bag, ordered, rows
 
 LETTERS = "abé😀 "
@@ -84,16 +84,55 @@ def test_recutting_parts_the_lines_of_a_template(spark):
     assert len(meetings_after_recutting(spark, filled_in(Random(6), 3000), 2)) < 3000**2 / 1000
 
 
-def test_crowded_lists_give_the_same_lines_as_a_comparison_with_every_earlier_one(spark, monkeypatch):
+def near_an_earlier_one(docs, percent):
+    """The ids of the one-line documents that a comparison with every earlier one removes."""
+    edits = f"greatest(2, greatest(length(earlier.text), length(later.text)) * {percent} DIV 100)"
+    is_near = F.expr(f"earlier.doc_id < later.doc_id AND levenshtein(earlier.text, later.text) <= {edits}")
+    is_possible = F.expr(f"abs(length(earlier.text) - length(later.text)) <= {edits}")
+    return rows(docs.alias("later").join(docs.alias("earlier"), is_possible & is_near, "left_semi"), "doc_id")
+
+
+@pytest.mark.parametrize("percent", [0, 5])
+def test_crowded_lists_give_the_same_lines_as_a_comparison_with_every_earlier_one(spark, monkeypatch, percent):
     for name, value in {"SLICE_LINES": 3, "CROWDED_LINES": 2, "RECUTS": 2}.items():
         monkeypatch.setattr(line_dedup, name, value)
     dice = Random(7)
     originals = filled_in(dice, 150)
     lines = ["".join(edited(dice, dice.choice(originals), dice.randrange(4), "07x")) for _ in range(400)]
     docs = documents(spark, lines)
-    is_near = F.expr("earlier.doc_id < later.doc_id AND levenshtein(earlier.text, later.text, 2) >= 0")
-    expected = rows(docs.alias("later").join(docs.alias("earlier"), is_near, "left_semi"), "doc_id")
-    assert bag(rows(duplicate_lines(docs), "doc.doc_id")) == bag(expected) and len(expected) > 100
+    expected = near_an_earlier_one(docs, percent)
+    assert bag(rows(duplicate_lines(docs, percent=percent), "doc.doc_id")) == bag(expected) and len(expected) > 100
+
+
+def test_paragraphs_with_a_few_words_replaced_are_removed(spark):
+    # Made-up paragraphs, and copies in which the first word and every fortieth one after it are replaced.
+    dice = Random(8)
+    originals = [prose(dice, count) for count in (30, 81, 1201)]
+    copies = [[word if at % 40 else "replaced" for at, word in enumerate(each)] for each in originals]
+    rewritten = originals[1][:60] + prose(dice, 21)
+    docs = documents(spark, ["\n".join(map(" ".join, lines)) for lines in (originals, [*copies, rewritten])])
+    assert rows(remove_duplicate_lines(docs).where("doc_id = 1"), "text", "n_near_lines") == [(" ".join(rewritten), 3)]
+
+
+@pytest.mark.parametrize("percent", [5, 10])
+def test_the_share_of_the_length_is_exact_with_many_few_or_no_spaces(spark, monkeypatch, percent):
+    for name, value in {"PASS_CHARS": 1, "MOST_PASSES": 2}.items():
+        monkeypatch.setattr(long_lines, name, value)
+    # Made-up lines, each with a copy that is corrupted at even distances, just within the limit or just beyond it.
+    dice, lines = Random(9), []
+    for length in [*range(35, 130), *range(130, 700, 7)] * 3:
+        unit = dice.choices("abcdé😀語\r" * 2 + " " * dice.randrange(5), k=dice.choice([7, length, length, length]))
+        original = (unit * length)[:length]
+        copy, edits = list(original), length * percent // 100 + dice.randrange(2)
+        kinds = dice.sample([(1, 1), (0, 1), (1, 0)], dice.randint(1, 3))
+        for number in reversed(range(edits)):
+            at, (removed, added) = number * length // edits + dice.randrange(8), dice.choice(kinds)
+            copy[at : at + removed] = dice.choice("x ") * added
+        lines += ["".join(original), "".join(copy)]
+    docs = documents(spark, dice.sample(lines, len(lines))).repartition(5)
+    expected = near_an_earlier_one(docs, percent)
+    assert bag(rows(duplicate_lines(docs, percent=percent), "doc.doc_id")) == bag(expected)
+    assert 200 < len(expected) < 450
 
 
 def test_odd_rows_and_other_columns(spark):
