@@ -1,11 +1,13 @@
 """Finding benchmark items in documents, also after small edits, by CGK embedding and bit-sampling LSH.
 
-Texts are compared as sequences of lower-cased words without punctuation. For every item size, the documents' windows
-of that size are embedded and looked up among the items' keys, and each collision is verified by exact edit distance.
+Texts are compared as sequences of lower-cased words without punctuation; in scripts without spaces, each character
+is a word. For every item size, the documents' windows of that size are embedded and looked up among the items' keys,
+and each collision is verified by exact edit distance.
 A window is passed over only if it cannot match: too many of its words occur in no item of its size, or it has too few
 different ones. The documents are scanned where they lie, once per bounded block of the benchmark.
 """
 
+import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -32,6 +34,11 @@ MAX_PASSAGE_WORDS = 64
 SCAN_BYTES = 4 << 20
 WINDOWS_AT_ONCE = 2048
 TYPOGRAPHIC_MARKS = "[\u00a0«»\u2000-\u206f]"
+FULL_WIDTH_MARKS = "[\u3000-\u3004\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]\p{M}*"
+
+# Which UTF-8 bytes begin a character of a word.
+LEADING_BYTES = bytes(is_word and byte >> 6 != 0b10 for byte, is_word in enumerate(ALPHANUMERIC))
 
 PASSAGE_KEY = ("item_id", "line_no", "passage_no")
 PASSAGES = "item_id long, line_no long, passage_no long, symbols array<long>"
@@ -44,8 +51,9 @@ class Tolerance:
     """A passage has leaked if a stretch of a document is within `edit_percent` word edits per 100 of its words.
 
     Unedited copies are always found, and nothing beyond the tolerance is reported. The hashing is repeated often
-    enough to find `recall` of the copies with the most edits allowed. Items under `min_words` occur in any text by
-    chance, and are not searched for. At most `block_passages` passages, on average, are broadcast at a time.
+    enough to find `recall` of the copies with the most edits allowed. Items under `min_words` must occur unedited.
+    If their words also have under `min_chars` characters, they occur in any text by chance, and are reported by
+    `unsearched_items` instead. At most `block_passages` passages, on average, are broadcast at a time.
     """
 
     edit_percent: int = 15
@@ -53,6 +61,7 @@ class Tolerance:
     min_words: int = 8
     block_passages: int = 20_000
     seed: int = 0
+    min_chars: int = 16
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_percent <= 30 and 0 < self.recall < 1 and self.min_words > 0):
@@ -60,20 +69,24 @@ class Tolerance:
 
     def edits(self, words: int) -> int:
         """The edits allowed in a passage of so many words."""
-        return words * self.edit_percent // 100
+        is_short_item = words < min(self.min_words, MAX_PASSAGE_WORDS // 2)
+        return 0 if is_short_item else words * self.edit_percent // 100
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """One row per place at which a passage of a benchmark (`item_id`, `text`) occurs in a document.
 
-    Each line of an item is also searched for by itself, since cleaning may have removed the others from a document.
+    Each line of `min_words` or more is also searched for by itself, since cleaning may have removed an item's others.
     Returns the document key `doc`, `item_id`, `line_no` (from 1; 0 for the whole item), `passage_no`, `edits`, and
     `end_word`, the number of the document's words up to the end of the match; of adjoining matches the first best one
     is given.
 
     Null and empty texts match nothing on either side. Ids may be null or repeated, and repeated rows are reported
-    once. Texts of any length are searched whole. If either table is empty, so is the result.
+    once. Texts of any length are searched whole. If either table is empty, so is the result. A warning gives the
+    number of `unsearched_items`, if there are any.
     """
+    if skipped := unsearched_items(benchmark, tolerance).count():
+        warnings.warn(f"benchmark items too short to be searched for: {skipped}; see unsearched_items", stacklevel=2)
     spark = docs.sparkSession
     texts = docs.select(document_key().cast(DOCUMENT_KEY).alias("doc"), "text")
 
@@ -90,7 +103,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
             index.destroy()
 
     def build() -> DataFrame:
-        passages = stage(_passages(benchmark, tolerance.min_words).distinct())
+        passages = stage(_passages(benchmark, tolerance).distinct())
         blocks = max(ceil(passages.count() / tolerance.block_passages), 1)
         block = F.pmod(F.xxhash64(*passages.columns), F.lit(blocks))
         return stack(search(passages.where(block == number)) for number in range(blocks)).distinct()
@@ -120,15 +133,34 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
     return docs.join(leaks, document_key() == F.col(name), "left_anti")
 
 
+def unsearched_items(benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """The `item_id` and `text` of the items that are too short to tell a leak from chance, empty ones included."""
+
+    def too_short(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in limited_batches(batches, SCAN_BYTES):
+            yield batch.filter(~_is_distinctive(_normal_words(batch["text"]), tolerance))
+
+    items = benchmark.select("item_id", "text")
+    return items.mapInArrow(too_short, items.schema)
+
+
 def _normal_words(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(pc.replace_substring_regex(texts, TYPOGRAPHIC_MARKS, " ")), ALPHANUMERIC)
+    breaks = f"{TYPOGRAPHIC_MARKS}|{FULL_WIDTH_MARKS}|({UNSPACED_CHARACTER})"
+    return Words.of(pc.utf8_lower(pc.replace_substring_regex(texts, breaks, r" \1 ")), ALPHANUMERIC)
+
+
+def _is_distinctive(words: Words, tolerance: Tolerance, is_whole_item: np.ndarray | bool = True) -> np.ndarray:
+    """Which texts are searched for. A short line of a longer item is not, as it is often a stock instruction."""
+    chars = np.add.reduceat(np.frombuffer(words.data.translate(LEADING_BYTES), bool), words.offsets[:-1], dtype=int)
+    return (words.counts >= tolerance.min_words) | (is_whole_item & (chars >= max(tolerance.min_chars, 1)))
 
 
-def _passages(benchmark: DataFrame, min_words: int) -> DataFrame:
+def _passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in limited_batches(batches, SCAN_BYTES):
             words = _normal_words(batch["text"])
-            counts = np.where(words.counts >= min_words, -(-words.counts // MAX_PASSAGE_WORDS), 0)
+            is_wanted = _is_distinctive(words, tolerance, batch["line_no"].to_numpy() == 0)
+            counts = np.where(is_wanted, -(-words.counts // MAX_PASSAGE_WORDS), 0)
             by_item = np.split(words.hashes().view(np.int64), words.first[1:-1])
             symbols = [each for item, count in zip(by_item, counts) if count for each in np.array_split(item, count)]
             items, numbers = spread(counts)

@@ -1,10 +1,11 @@
 from random import Random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from hopledger.llm.cgk import best_match
-from hopledger.llm.decontamination import Tolerance, drop_contaminated, find_leaks, flag_contamination
+from hopledger.llm.decontamination import Tolerance, drop_contaminated, find_leaks, flag_contamination, unsearched_items
 from tests.llm.corpus import documents, edit_distance, edited, frame, prose, with_clashes
 from tests.support.datasets import bag, ordered, rows
 
@@ -58,6 +59,24 @@ def test_what_is_left_of_an_item_after_lines_were_removed_is_found(spark):
     assert rows(leaks, "doc.doc_id", "line_no", "edits", "end_word") == [(0, 1, 0, 14)]
 
 
+def test_short_items_are_found_unedited_or_reported_as_unsearched(spark):
+    # Made-up quiz items, and documents that quote or misquote them.
+    items = ["Which river flows north through old Khartoum?", "Donaudampfschifffahrt", "the Nile", "Белый Нил, да?"]
+    texts = [f"Quiz: {items[0].upper()}", items[0].replace("north", "south"), f"Die {items[1]}.", *items[2:]]
+    docs, benchmark = documents(spark, texts), frame(spark, enumerate(items), BENCHMARK)
+    with pytest.warns(UserWarning, match="searched for: 2;"):
+        assert ordered(find_leaks(docs, benchmark), "doc.doc_id", "item_id", "edits") == [(0, 0, 0), (2, 1, 0)]
+    assert ordered(unsearched_items(benchmark), "item_id") == [(2,), (3,)]
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_a_sentence(spark):
+    # Made-up quiz items in Chinese, Japanese and Thai; the fourth document has one character replaced.
+    items = ["下列哪一条河流向北流，尼罗河还是伏尔加河？", "ナイル川はどちらの方角へ流れていますか", "แม่น้ำไนล์ไหลไปทางทิศใด"]
+    texts = [f"请问{items[0]}", f"さて{items[1]}と聞いた", f"ถามว่า{items[2]}ครับ", "下列哪一条河流向南流尼罗河还是伏尔加河", "尼罗河很长"]
+    leaks = find_leaks(documents(spark, texts), frame(spark, enumerate(items), BENCHMARK))
+    assert ordered(leaks, "doc.doc_id", "item_id", "edits") == [(0, 0, 0), (1, 1, 0), (2, 2, 0), (3, 0, 1)]
+
+
 def test_dropping_and_empty_tables(spark):
     docs, benchmark = with_clashes(documents(spark, ["clean", ITEM]), "doc"), frame(spark, [(1, ITEM)], BENCHMARK)
     assert rows(drop_contaminated(docs, benchmark)) == [(0, "clean", "mine")]
