@@ -2,7 +2,7 @@
 
 import tempfile
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -38,7 +38,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/hopledger/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, read_with: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and return them as a stored table, in their own session or in `read_with`.
 
     This cuts the lineage in a way that outlives any executor. It also tells the optimizer the true size
@@ -47,10 +47,27 @@ def stage(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     spark = read_with or rows.sparkSession
     path = fresh_folder(spark, "stage")
     _temporary_paths.get([]).append(path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class RollingTable:
+    """The state of a loop. Each version is staged, and the one before it is removed, so the disk holds two at most."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Stage the next version, which may be derived from the current one."""
+        spark, previous = rows.sparkSession, self._path
+        self._path = fresh_folder(spark, "stage")
+        _temporary_paths.get([]).append(self._path)
+        rows.write.parquet(self._path)
+        if previous:
+            files.remove_folder(spark, previous)
+        return spark.read.schema(rows.schema).parquet(self._path)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged inside the block when it ends. Results built on them must be used up by then."""

@@ -11,7 +11,14 @@ from hopledger.jobs import load_master_data, publish_price_list, table_counts, u
 from hopledger.session import concurrently
 from hopledger.sources.incremental import IncrementalStore, StoredTable
 from hopledger.sources.releases import OutputInUse, publishing, read_published, releases
-from hopledger.sources.scratch import CHECKPOINT_SETTING, shared_folder, stage, stage_result, temporary_tables
+from hopledger.sources.scratch import (
+    CHECKPOINT_SETTING,
+    RollingTable,
+    shared_folder,
+    stage,
+    stage_result,
+    temporary_tables,
+)
 from hopledger.sources.tables import SchemaMismatch
 from tests.support.datasets import ordered, rows
 
@@ -103,6 +110,13 @@ def test_a_staged_result_outlives_the_tables_it_was_built_from(spark):
     assert not any(Path(urlparse(path).path).exists() for path in on_the_way[0].inputFiles())
 
 
+def test_a_rolling_table_keeps_only_its_latest_version(spark):
+    state = RollingTable()
+    first = state.replace(spark.range(3))
+    assert ordered(state.replace(first.selectExpr("id + 1 AS id")), "id") == [(1,), (2,), (3,)]
+    assert not any(Path(urlparse(path).path).exists() for path in first.inputFiles())
+
+
 def test_staged_rows_live_in_the_configured_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stage(spark.range(3)).inputFiles())
 
