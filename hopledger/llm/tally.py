@@ -72,7 +72,7 @@ def messages(block: pa.Table, shards: np.ndarray, keys: np.ndarray, counts: np.n
         {
             "block": np.full(len(receivers), block["block"][0].as_py()),
             "shard": receivers.astype(np.int64),
-            "keys": _pack(keys, sizes),
+            "keys": pack(keys, sizes),
             "counts": _pack_counts(counts, sizes),
         }
     )
@@ -96,9 +96,10 @@ def totals_in(received: pa.Table) -> np.ndarray:
 
 
 def _pack_counts(counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return _pack(np.minimum(counts, np.iinfo(COUNT).max).astype(COUNT), sizes)
+    return pack(np.minimum(counts, np.iinfo(COUNT).max).astype(COUNT), sizes)
 
 
-def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+def pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The raw bytes of consecutive runs of the values."""
     offsets = (np.append(0, np.cumsum(sizes)) * values[:1].nbytes).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
