@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from hopledger.business import TODAY
 from hopledger.llm.chat import format_conversations, part
+from hopledger.llm.collocations import mine_collocations
 from hopledger.llm.columns import words_of
+from hopledger.llm.conversation_repair import repair_conversations, repair_report
 from hopledger.llm.decontamination import flag_contamination
+from hopledger.llm.embedding_dedup import similar_vector_groups
 from hopledger.llm.jaccard_join import near_duplicate_groups
 from hopledger.llm.license_model import train_license_model
 from hopledger.llm.licenses import scan_licenses, training_examples
@@ -100,3 +103,18 @@ def archived_pages(spark: SparkSession, folder: str, output_dir: str | None = No
     packages = write_packages(pages, output_dir or fresh_folder(spark, "archives"), captured_at)
     records = read_records(locate_records(packages))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def conversation_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """What is wrong with each conversation, and the cheapest edits that make it a well-formed dialogue."""
+    return repair_report(repair_conversations(read_table(spark, folder, "conversations")))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most firmly."""
+    return mine_collocations(read_table(spark, folder, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's group of near duplicates among the vectors with its label."""
+    return similar_vector_groups(read_table(spark, folder, "embeddings"))

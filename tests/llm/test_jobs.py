@@ -7,13 +7,20 @@ from hopledger.jobs import cross_check_sql
 from hopledger.llm import jobs
 from tests.support.datasets import bag, rows, tuples
 
+WITH_SQL = [
+    jobs.repeated_passages,
+    jobs.near_duplicates,
+    jobs.quality_verdicts,
+    jobs.archived_pages,
+    jobs.top_collocations,
+    jobs.embedding_duplicates,
+]
 
-@pytest.mark.parametrize(
-    "job", [jobs.repeated_passages, jobs.near_duplicates, jobs.quality_verdicts, jobs.archived_pages]
-)
+
+@pytest.mark.parametrize("job", WITH_SQL)
 def test_job_agrees_with_its_sql(spark, small_data, job):
     with duckdb.connect() as database:
-        for name in ("documents", "pages"):
+        for name in ("documents", "pages", "embeddings"):
             database.execute(f"CREATE VIEW {name} AS FROM '{small_data}/{name}.parquet'")
         expected = database.sql(cross_check_sql(job)).to_arrow_table()
     assert bag(rows(job(spark, small_data), *expected.column_names)) == bag(tuples(expected))
