@@ -140,13 +140,17 @@ def invoiced_beers(tables: Tables) -> DataFrame:
     return tables["invoice_line"].select("invoice_id", "beer_id", *CALL_HEADER, "invoice_date")
 
 
+def invoice_headers(invoiced: DataFrame) -> DataFrame:
+    """One row per invoice in `invoiced_beers`; where its lines disagree, the lowest values."""
+    return invoiced.groupBy("invoice_id").agg(*[F.min(name).alias(name) for name in (*CALL_HEADER, "invoice_date")])
+
+
 def check_lines(requests: DataFrame, invoiced: DataFrame, items: DataFrame) -> DataFrame:
     """Lines to add, with their invoice's header, their contract item, and what is wrong with them by themselves.
 
     They are looked up in rows like those of `invoiced_beers` and of `items_with_receipts`.
     """
-    headers = invoiced.groupBy("invoice_id").agg(*[F.min(name).alias(name) for name in (*CALL_HEADER, "invoice_date")])
-    lines = attach(requests.select("seq", *LINE_FIELDS), headers, "invoice_id")
+    lines = attach(requests.select("seq", *LINE_FIELDS), invoice_headers(invoiced), "invoice_id")
     lines = mark_present(lines, invoiced.select("invoice_id", "beer_id").distinct(), "already_stored")
     lines = attach(lines, items.drop("price"), CONTRACT_ITEM)
     priced = holds((F.col("price_usd") >= 0) & (F.col("price_rub") >= 0))

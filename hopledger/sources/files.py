@@ -17,6 +17,13 @@ def size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def version(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """What changes when a file or folder does: the time it was modified, its number of files and their bytes."""
+    file_system, location = _locate(spark, path)
+    contents = file_system.getContentSummary(location)
+    return file_system.getFileStatus(location).getModificationTime(), contents.getFileCount(), contents.getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from hopledger.operators.changes import conform
 from hopledger.operators.joins import stack
 from hopledger.session import concurrently
+from hopledger.sources.buckets import Buckets, paths_holding, write_by_key
 from hopledger.sources.releases import newest_first, publishing
 
 VERSION = "_version"
@@ -31,7 +32,8 @@ class IncrementalStore:
     """A folder of releases that each hold one step's changes. It expects one writer at a time.
 
     Whenever `merge_width` releases hold equally many steps, they are written again as one. A read thus opens a
-    few releases even after a million steps, and a row is rewritten only a few times.
+    few releases even after a million steps, and a row is rewritten only a few times. Tables with a key are stored in
+    buckets, so reading a few keys costs the same however many there are.
     """
 
     def __init__(self, spark: SparkSession, folder: str, merge_width: int = MERGE_WIDTH):
@@ -50,6 +52,11 @@ class IncrementalStore:
         """The releases that hold the current rows, oldest first, each with its number of steps."""
         return self.notes.get("parts", {})
 
+    @property
+    def _buckets(self) -> dict[str, dict[str, Buckets | None]]:
+        """How each of those releases has stored each table."""
+        return self.notes.get("buckets", {})
+
     def read(self, table: StoredTable, among: DataFrame | None = None) -> DataFrame:
         """The table's current rows; with `among`, only those whose key occurs in that frame."""
         return self._read(table, list(self._parts), among)
@@ -61,10 +68,17 @@ class IncrementalStore:
             return conform(self.spark.range(1).limit(0), schema)
 
         reader = self.spark.read.schema(f"{table.columns}, {VERSION} int")
-        rows = stack(map(reader.parquet, paths)) if table.partition_by else reader.parquet(*paths)
         if among is not None:
-            rows = rows.join(among.select(*table.key).distinct(), list(table.key), "left_semi")
-        if table.key and len(paths) > 1:
+            among = conform(among, StructType([schema[name] for name in table.key]))
+            layouts = [self._buckets.get(part, {}).get(table.name) for part in parts]
+            paths = paths_holding(among, dict(zip(paths, layouts)))
+        if table.partition_by:
+            rows = stack(map(reader.parquet, paths))
+        else:
+            rows = reader.parquet(*paths, recursiveFileLookup=True)
+        if among is not None:
+            rows = rows.join(among.distinct(), list(table.key), "left_semi")
+        if table.key and len(parts) > 1:
             newest = F.max(VERSION).over(Window.partitionBy(*table.key))
             rows = rows.withColumn("_is_current", F.col(VERSION) == newest).where("_is_current")
         return rows.select(*schema.names)
@@ -85,8 +99,15 @@ class IncrementalStore:
                 rows = rows.hint("rebalance", *table.partition_by)
             return rows.withColumn(VERSION, F.lit(sum(self._parts.values())))
 
-        job = f"the store of {', '.join(sorted(table.name for table in changes))}"
-        with publishing(self.spark, self.folder, job=job, **notes) as release:
-            concurrently(self.spark, lambda each: release.write(each.name, contents(each), each.partition_by), changes)
+        def write(table: StoredTable) -> Buckets | None:
+            if table.key and not table.partition_by:
+                return write_by_key(release, table.name, contents(table), table.key)
+            release.write(table.name, contents(table), table.partition_by)
+            return None
+
+        names = [table.name for table in changes]
+        with publishing(self.spark, self.folder, job=f"the store of {', '.join(sorted(names))}", **notes) as release:
+            layouts = {release.name: dict(zip(names, concurrently(self.spark, write, changes)))}
             release.notes["parts"] = kept | {release.name: steps}
+            release.notes["buckets"] = {part: self._buckets.get(part, {}) for part in kept} | layouts
         self._last = release

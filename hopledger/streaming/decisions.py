@@ -2,30 +2,57 @@
 
 Arrival decides: requests count in the order of their micro-batches, and by `seq` within one. Each batch goes
 through the same operators as the batch job, starting from the stored state, so a busy contract or stock pair
-is still spread over many tasks. Keyed Python state would confine it to one. What the stored receipts and
-payments add up to is worked out once, when a job is built.
+is still spread over many tasks. Keyed Python state would confine it to one. The state, and what the stored tables add
+up to, are kept in buckets by key instead, and a batch opens only the buckets of the invoices, contracts and stock pairs
+that it names.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.functions.logic import holds
 from hopledger.functions.money import or_zero
-from hopledger.operators.changes import append_rows, update_rows
+from hopledger.operators.changes import update_rows
 from hopledger.operators.joins import attach, stack
 from hopledger.operators.ledger import floored_balances
 from hopledger.plans.inventory.movements import is_movement
 from hopledger.plans.measures import CONTRACT_ITEM, STOCK_PAIR, items_with_receipts
 from hopledger.plans.outputs import accepted
-from hopledger.plans.requests.receiving import LINE_FIELDS, decide_lines, invoiced_beers
+from hopledger.plans.requests.receiving import LINE_FIELDS, decide_lines, invoice_headers, invoiced_beers
 from hopledger.plans.requests.settlement import PAYMENT_FIELDS, decide_payments, purchase_accounts
 from hopledger.sources.incremental import IncrementalStore, StoredTable
 from hopledger.sources.releases import output_folder
 from hopledger.sources.scratch import stage
 from hopledger.sources.tables import Source, Tables, open_tables
 from hopledger.streaming.feed import DEFAULT_BATCHES, replay_in_order
-from hopledger.streaming.runtime import StreamJob, into_store
+from hopledger.streaming.runtime import StreamJob
+from hopledger.streaming.state import deciding_once, opening_state
 
+# What the streams open with.
+INVOICES = StoredTable(
+    "invoice", "invoice_id long, contract_id long, warehouse_id long, invoice_date date", key=("invoice_id",)
+)
+INVOICED_BEERS = StoredTable("invoiced_beer", "invoice_id long, beer_id long", key=("invoice_id", "beer_id"))
+ORDERED_ITEMS = StoredTable(
+    "ordered_item",
+    "contract_id long, beer_id long, ordered_qty decimal(12,3), received_qty decimal(38,3)",
+    key=tuple(CONTRACT_ITEM),
+)
+OPENING_ACCOUNTS = StoredTable(
+    "opening_account",
+    "contract_id long, total_amount_usd decimal(14,2), is_paid boolean, paid_usd decimal(38,2)",
+    key=("contract_id",),
+)
+INSTALMENTS = StoredTable("instalment", "contract_id long, item_no int, kind string", key=("contract_id", "item_no"))
+EMPLOYEES = StoredTable("employee", "employee_id long", key=("employee_id",))
+OPENING_STOCK = StoredTable(
+    "opening_stock", "warehouse_id long, beer_id long, quantity decimal(12,3)", key=tuple(STOCK_PAIR)
+)
+
+# What they decide and carry on.
+ADMITTED_TOTALS = StoredTable(
+    "admitted_total", "contract_id long, beer_id long, received_qty decimal(38,3)", key=tuple(CONTRACT_ITEM)
+)
 LINE_DECISIONS = StoredTable(
     "line_decision", "seq long, contract_id long, beer_id long, reason string, received_after decimal(38,3)"
 )
@@ -48,55 +75,62 @@ STOCK_BALANCES = StoredTable(
 )
 
 
-def _first_copies(requests: DataFrame, which: Column, *fields: str) -> DataFrame:
-    return requests.where(which).select("seq", *fields).dropDuplicates(["seq"])
-
-
 def receipt_guard(requests: DataFrame, tables: Tables, folder: str) -> StreamJob:
     """Decide arriving invoice lines. The lines admitted so far count as received."""
-    store = IncrementalStore(tables.spark, folder)
-    opening_items = stage(items_with_receipts(tables).drop("price"))
+    store, stored = IncrementalStore(tables.spark, folder), invoiced_beers(tables)
+    summaries = {
+        INVOICES: invoice_headers(stored),
+        INVOICED_BEERS: stored.select(*INVOICED_BEERS.key).distinct(),
+        ORDERED_ITEMS: items_with_receipts(tables),
+    }
+    opening = opening_state(tables, folder, ["invoice_line", "contract_item"], summaries)
+    received = F.sum("received_qty").alias("received_qty")
 
     def step(batch: DataFrame) -> dict[StoredTable, DataFrame]:
-        admitted = store.read(ADMITTED_LINES)
-        invoiced = stage(append_rows(invoiced_beers(tables), admitted).join(batch, "invoice_id", "left_semi"))
-        entries = stack([opening_items, admitted.select(*CONTRACT_ITEM, F.col("quantity").alias("received_qty"))])
-        concerned = attach(entries, invoiced.select("contract_id").distinct(), "contract_id", "left_semi")
-        items = concerned.groupBy(*CONTRACT_ITEM).agg(
-            F.max("ordered_qty").alias("ordered_qty"), F.sum("received_qty").alias("received_qty")
-        )
+        headers = opening.read(INVOICES, among=batch)
+        added = store.read(ADMITTED_LINES, among=batch).select(*INVOICED_BEERS.key)
+        invoiced = stack([headers, opening.read(INVOICED_BEERS, among=batch), added])
+        named = stage(attach(batch, headers, "invoice_id", "inner").select(*CONTRACT_ITEM))
+        admitted = store.read(ADMITTED_TOTALS, among=named)
+        entries = stack([opening.read(ORDERED_ITEMS, among=named), admitted]).groupBy(*CONTRACT_ITEM)
+        items = entries.agg(F.max("ordered_qty").alias("ordered_qty"), received)
+
         decisions = stage(decide_lines(batch, invoiced, items))
-        return {LINE_DECISIONS: decisions, ADMITTED_LINES: accepted(decisions)}
+        taken = accepted(decisions).withColumnRenamed("quantity", "received_qty")
+        totals = stack([admitted, taken]).groupBy(*CONTRACT_ITEM).agg(received)
+        return {LINE_DECISIONS: decisions, ADMITTED_LINES: accepted(decisions), ADMITTED_TOTALS: totals}
 
-    lines = _first_copies(requests, F.col("kind") == "line", *LINE_FIELDS)
-    return into_store(lines, store, step, lambda: store.read(LINE_DECISIONS))
+    return deciding_once(requests, F.col("kind") == "line", LINE_FIELDS, store, step, LINE_DECISIONS)
 
 
 def payment_settlement(requests: DataFrame, tables: Tables, folder: str) -> StreamJob:
     """Decide arriving supplier payments. A settled contract keeps refusing, however much later."""
     store = IncrementalStore(tables.spark, folder)
-    opening_accounts = stage(purchase_accounts(tables))
+    summaries = {
+        OPENING_ACCOUNTS: purchase_accounts(tables),
+        INSTALMENTS: tables.instalments("kind"),
+        EMPLOYEES: tables["employee"],
+    }
+    opening = opening_state(tables, folder, ["contract", "payment", "plan_item", "employee"], summaries)
 
     def step(batch: DataFrame) -> dict[StoredTable, DataFrame]:
-        relevant = tables.concerning(batch.select("contract_id"), "plan_item")
-        opened = opening_accounts.join(batch.select("contract_id").distinct(), "contract_id", "left_semi")
+        opened, instalments, employees = (opening.read(table, among=batch) for table in summaries)
         accounts = update_rows(opened, store.read(CONTRACT_ACCOUNTS, among=batch), "contract_id")
-        decisions = stage(decide_payments(relevant, batch, accounts))
+        decisions = stage(decide_payments(tables.replacing(plan_item=instalments, employee=employees), batch, accounts))
         paid = accepted(decisions).groupBy("contract_id")
         changed = paid.agg(F.max("paid_usd").alias("paid_usd"), F.bool_or("settles").alias("is_paid"))
         return {PAYMENT_DECISIONS: decisions, CONTRACT_ACCOUNTS: changed}
 
-    payments = _first_copies(requests, F.col("kind") == "payment", *PAYMENT_FIELDS)
-    return into_store(payments, store, step, lambda: store.read(PAYMENT_DECISIONS))
+    return deciding_once(requests, F.col("kind") == "payment", PAYMENT_FIELDS, store, step, PAYMENT_DECISIONS)
 
 
 def stock_balance(requests: DataFrame, tables: Tables, folder: str) -> StreamJob:
     """Keep the balance of every stock pair that moves. A pair opens with its row in `warehouse_stock`."""
     store = IncrementalStore(tables.spark, folder)
+    opening = opening_state(tables, folder, ["warehouse_stock"], {OPENING_STOCK: tables["warehouse_stock"]})
 
     def step(batch: DataFrame) -> dict[StoredTable, DataFrame]:
-        carried = store.read(STOCK_BALANCES, among=batch)
-        stored = tables.concerning(batch.select(*STOCK_PAIR), "warehouse_stock")["warehouse_stock"]
+        stored, carried = opening.read(OPENING_STOCK, among=batch), store.read(STOCK_BALANCES, among=batch)
         known = stack([stored, carried]).groupBy(*STOCK_PAIR)
         openings = known.agg(F.coalesce(F.max("balance"), F.max("quantity")).alias("opening"))
         ledger = floored_balances(batch.withColumnRenamed("quantity", "delta"), openings, STOCK_PAIR, ["seq"])
@@ -118,8 +152,7 @@ def stock_balance(requests: DataFrame, tables: Tables, folder: str) -> StreamJob
             )
         }
 
-    movements = _first_copies(requests, is_movement(), *STOCK_PAIR, "quantity")
-    return into_store(movements, store, step, lambda: store.read(STOCK_BALANCES))
+    return deciding_once(requests, is_movement(), [*STOCK_PAIR, "quantity"], store, step, STOCK_BALANCES)
 
 
 def stream_receipt_guard(

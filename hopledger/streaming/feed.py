@@ -8,14 +8,17 @@ from collections.abc import Callable
 from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopledger.operators.intervals import outside
 from hopledger.sources import files
+from hopledger.sources.incremental import IncrementalStore
 from hopledger.sources.schema import TABLES
 from hopledger.sources.scratch import stage, temporary_tables
 from hopledger.sources.tables import Tables
 from hopledger.streaming.runtime import StreamJob, batch_bytes
+from hopledger.streaming.state import seen_around
 
 DEFAULT_BATCHES = 3
 RANGE_PREFIX = "range-"
@@ -30,7 +33,8 @@ def replay_in_order(
     """Feed one kind of request to the job that `build` makes, and return its result.
 
     There are about `batches` steps, or as many more as keep each within the session's batch size. A later run feeds
-    every request that is not in the feed yet, also one whose `seq` lies before those already decided.
+    every request that the job has not seen, also one whose `seq` lies before those already decided. Of other kinds
+    only the numbers are fed, which close the gaps in what the job remembers.
     """
     if batches < 1:
         raise ValueError("a replay needs at least one batch")
@@ -38,26 +42,28 @@ def replay_in_order(
     feed, run = f"{folder}/feed/{RANGE_PREFIX}", uuid4().hex
     with temporary_tables(spark):
         job = build(spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(f"{feed}*"))
-        waiting = tables.unhandled(tables["request_log"].where(F.col("kind") == kind))
-        if resumes := any(files.matching_backwards(spark, f"{feed}*")):
-            waiting = stage(waiting.join(spark.read.schema(schema).parquet(f"{feed}*"), "seq", "left_anti"))
+        is_wanted = F.col("kind") == kind
+        blanked = {name: F.when(is_wanted, F.col(name)) for name in schema.names if name != "seq"}
+        waiting = tables.unhandled(tables["request_log"]).withColumns(blanked)
+        if any(files.matching_backwards(spark, f"{feed}*")):
+            job.catch_up()
+            waiting = stage(outside(waiting, "seq", seen_around(IncrementalStore(spark, folder), waiting)))
 
         queue = f"{folder}/feed/waiting-{run}"
-        ranged = waiting.withColumn("range", _range_number(waiting, batches))
-        ranged.hint("rebalance", "range").write.parquet(queue, partitionBy="range")
-        ranges = files.matching(spark, f"{queue}/range=*")
-        for number, path in enumerate(ranges):
+        _in_ranges(waiting, waiting.where(is_wanted), batches).write.parquet(queue, partitionBy="range")
+        for number, path in enumerate(files.matching(spark, f"{queue}/range=*")):
             files.move_folder(spark, path, f"{feed}{run}-{number}")
             job.catch_up()
         files.remove_folder(spark, queue)
-        return job.catch_up() if resumes and not ranges else job.result()
+        return job.result()
 
 
-def _range_number(requests: DataFrame, batches: int) -> Column:
-    """A request's range, as text that sorts in the order of the ranges."""
-    (size,) = requests.agg(F.sum(F.coalesce(F.octet_length("payload"), F.lit(0)) + REQUEST_BYTES)).first()
+def _in_ranges(requests: DataFrame, wanted: DataFrame, batches: int) -> DataFrame:
+    """The requests from the first wanted one to the last, with their `range` as text that sorts in order."""
+    (size,) = wanted.agg(F.sum(F.coalesce(F.octet_length("payload"), F.lit(0)) + REQUEST_BYTES)).first()
     count = max(batches, ceil((size or 0) / batch_bytes(requests.sparkSession)))
-    shares = [step / count for step in range(1, count + 1)]
-    (ends,) = requests.agg(F.percentile_approx("seq", shares, max(10_000, 10 * count))).first()
+    quantiles = F.percentile_approx("seq", [step / count for step in range(1, count + 1)], max(10_000, 10 * count))
+    first, last, ends = wanted.agg(F.min("seq"), F.max("seq"), quantiles).first()
     passed = F.filter(F.lit(ends or []).cast("array<long>"), lambda end: end < F.col("seq"))
-    return F.format_string("%08d", F.size(passed))
+    spanned = requests.where(F.col("seq").between(F.lit(first), F.lit(last)))
+    return spanned.withColumn("range", F.format_string("%08d", F.size(passed))).hint("rebalance", "range")

@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -89,8 +90,9 @@ def into_store(
     step: Callable[[DataFrame], Mapping[StoredTable, DataFrame]],
     result: Callable[[], DataFrame],
     output_mode: str = "append",
+    notes: Callable[[DataFrame], Mapping[str, Any]] = lambda _: {},
 ) -> StreamJob:
-    """A job that commits the changes which `step` derives from each micro-batch.
+    """A job that commits the changes which `step` derives from each micro-batch, and any `notes` on it.
 
     The batch's number is committed with its changes, so a batch that Spark repeats after a stop is skipped.
     """
@@ -101,7 +103,7 @@ def into_store(
         with temporary_tables(store.spark):
             rows = stage(batch, read_with=store.spark)
             if batch_id > store.notes.get("batch_id", -1):
-                store.commit(step(rows), batch_id=batch_id)
+                store.commit(step(rows), batch_id=batch_id, **notes(rows))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
     return StreamJob(store.spark, store.folder, writer, result)
