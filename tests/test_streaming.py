@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from hopledger import jobs, open_tables
 from hopledger.sources.incremental import IncrementalStore
 from hopledger.sources.releases import releases
-from hopledger.streaming import catalogue, decisions, intake, matching, sales
+from hopledger.streaming import catalogue, decisions, intake, matching, purchases, sales
 from hopledger.streaming.feed import REQUEST_BYTES
 from hopledger.streaming.runtime import BATCH_BYTES_SETTING, read_stream
 from tests.support.datasets import bag, ordered, query, read_table, rows, tuples, write_table
@@ -22,6 +22,7 @@ STREAMS = {
     "stream_receipt_guard": (["request_log"], decisions.receipt_guard),
     "stream_payment_settlement": (["request_log"], decisions.payment_settlement),
     "stream_stock_balance": (["request_log"], decisions.stock_balance),
+    "stream_purchase_closing": (["invoice_line", "payment"], purchases.purchase_closing),
     "stream_catalog_prices": (["contract_item"], catalogue.catalog_prices),
     "stream_customer_spells": (["transfer_line"], sales.customer_spells),
     "stream_daily_sales": (["transfer_line"], lambda lines, _, folder: sales.daily_sales(lines, folder)),
