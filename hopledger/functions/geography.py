@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+CURVE_BITS = 28
 
 
 def position() -> Column:
@@ -17,3 +18,25 @@ def great_circle_km(here: Column, there: Column) -> Column:
     along, across = (F.sin(F.radians(there[axis] - here[axis]) / 2) ** 2 for axis in (0, 1))
     haversine = F.least(along + there[2] * here[2] * across, F.lit(1.0))
     return F.when(here.isNotNull() & there.isNotNull(), 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(haversine)))
+
+
+def unit_vector(place: Column) -> Column:
+    """A `position` as a point on the unit sphere. Straight distances between these rise with great-circle ones."""
+    east = F.radians(place[1])
+    return F.array(place[2] * F.cos(east), place[2] * F.sin(east), F.sin(F.radians(place[0])))
+
+
+def chord_to_box(point: Column, low: Column, high: Column) -> Column:
+    """The straight distance from a point to the nearest point of the box between two corners."""
+    gaps = [F.greatest(low[axis] - point[axis], point[axis] - high[axis], F.lit(0.0)) for axis in range(3)]
+    return F.sqrt(sum(gap * gap for gap in gaps))
+
+
+def curve_position() -> Column:
+    """Where a row's `latitude` and `longitude` lie on a Z-order curve, which keeps most neighbours together."""
+    steps = [F.floor((F.col(axis) + 180) / 360 * 2**CURVE_BITS).cast("long") for axis in ("latitude", "longitude")]
+
+    def interleave(code: Column, bit: Column) -> Column:
+        return 4 * code + 2 * F.bit_get(steps[0], bit) + F.bit_get(steps[1], bit)
+
+    return F.aggregate(F.sequence(F.lit(CURVE_BITS), F.lit(0)), F.lit(0).cast("long"), interleave).alias("curve")

@@ -1,170 +1,105 @@
-"""Choosing among a small, fixed set of sites by distance and free room."""
+"""Finding the nearest sites with enough room, through a hierarchy of spatial cells.
 
-import json
-from collections.abc import Iterator
+Sites are ordered along a space-filling curve and packed into cells of equally many, and those cells likewise, so cells
+are small where sites are dense. A cell knows the box around its sites' unit vectors and its roomiest site. A search
+draws a ring around the origin through the nearest site that is known to have room, opens only the cells that reach into
+the ring, and tightens it level by level. No nearer site can lie outside, so the result is exact. Boxes are in three
+dimensions, where poles and the date line are places like any other. Only the few top cells pass through the driver.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from hopledger.functions.geography import great_circle_km, position
-from hopledger.functions.money import or_zero
-from hopledger.operators.joins import attach, stack
-from hopledger.operators.ordering import BLOCK, Ordering
-from hopledger.session import broadcast_bytes, send_with_tasks, shuffle_partitions
+from hopledger.functions.geography import chord_to_box, curve_position, great_circle_km, position, unit_vector
+from hopledger.functions.logic import holds
+from hopledger.operators.joins import attach
+from hopledger.operators.running import number_rows
+from hopledger.session import shuffle_partitions
 from hopledger.sources.scratch import stage
 
-send_with_tasks(__name__)
-
-# A site's id, position and room.
-SITE_BYTES = 32
-MAX_COLLECTED_TOTALS = 1_000_000
-DISTANCE_CELLS_AT_ONCE = 100_000
+FAN_OUT = 16
 
-FIRST_REACH = 4
-NOWHERE = -1
-
-PLACED_SCHEMA = f"{BLOCK} int, turn long, amount long, site_id long, room_after long"
+# Rings are wider by this share of the Earth's radius, under a centimetre, so that rounding cannot hide a tie.
+RING_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
-class Sites:
-    """Sites in id order, with positions in degrees and their free room as whole numbers."""
+class SiteIndex:
+    """The `top` cells as an array, and the `levels` down to the sites, as tables of `_parent` and `_cell`."""
 
-    ids: np.ndarray
-    latitudes: np.ndarray
-    longitudes: np.ndarray
-    rooms: np.ndarray
+    top: Column
+    levels: tuple[DataFrame, ...]
 
     @classmethod
-    def collect(cls, sites: DataFrame) -> "Sites":
-        """Gather rows of `site_id`, `latitude`, `longitude` and `room`.
+    def of(cls, sites: DataFrame, fan_out: int = FAN_OUT) -> "SiteIndex":
+        """Index any number of rows of `site_id`, `latitude`, `longitude` and `room`, none of which may be null.
 
-        Sites travel inside every task, so they must fit in what the session allows for a broadcast.
+        Where the room varies, `room` is the most that a site can have and `sure_room` the least.
+        """
+        sure_room = F.col("sure_room" if "sure_room" in sites.columns else "room").alias("sure_room")
+        located = stage(sites.select("site_id", "room", sure_room, position().alias("position"), curve_position()))
+        cells = number_rows(located, ["curve", "site_id"], "number").drop("curve")
+        cells = cells.withColumns(dict.fromkeys(("low", "high", "anchor"), unit_vector(F.col("position"))))
+
+        levels, count = [], located.count()
+        while count > fan_out:
+            parent = F.expr(f"(number + {fan_out - 1}) DIV {fan_out}")
+            levels.insert(0, stage(cells.select(parent.alias("_parent"), F.struct("*").alias("_cell"))))
+            cells, count = _enclosing(levels[0]), ceil(count / fan_out)
+        listed = ",".join(text for (text,) in cells.select(F.to_json(F.struct("*"))).collect())
+        return cls(F.from_json(F.lit(f"[{listed}]"), ArrayType(cells.schema)), tuple(levels))
+
+    def shortlist(self, asks: DataFrame, key: Sequence[str], count: int = 1) -> DataFrame:
+        """For each ask, the sites that may have room, out to the `count` nearest that surely have and their equals.
+
+        An ask is identified by its `key`, and has a `latitude`, a `longitude` and the `amount` that must fit, which
+        is null if any site will do. Returns its columns with each `site_id`, that site's distance in `km`, and the
+        `ring` within which all lie, which is null if too few sites have room. An ask without a position gets no rows.
         """
-        most = broadcast_bytes(sites.sparkSession) // SITE_BYTES
-        rows = sites.orderBy("site_id").take(most + 1)
-        if len(rows) > most:
-            raise ValueError(f"more than {most} sites need a higher spark.sql.autoBroadcastJoinThreshold")
-        layout = {"site_id": np.int64, "latitude": float, "longitude": float, "room": np.int64}
-        return cls(*(np.array([row[name] for row in rows], dtype) for name, dtype in layout.items()))
-
-    def _listed(self, values: np.ndarray, element_type: str) -> Column:
-        return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{element_type}>")
-
-    def with_distances(self, origins: DataFrame) -> DataFrame:
-        """Add `distances`: the great-circle kilometres from a row's `latitude` and `longitude` to each site."""
-        positions = np.column_stack([self.latitudes, self.longitudes, np.cos(np.radians(self.latitudes))])
-        origin, sites = F.col("_origin"), self._listed(positions, "array<double>")
-        distances = F.when(origin.isNotNull(), F.transform(sites, lambda site: great_circle_km(origin, site)))
+        cell, origin = F.col("_cell"), F.col("_origin")
+        located = asks.withColumn("_origin", position()).where(origin.isNotNull())
         # The rows are small but costly, and adaptive execution would pack them into too few tasks by their size.
-        spread = origins.repartition(shuffle_partitions(origins.sparkSession))
-        return spread.withColumn("_origin", position()).withColumn("distances", distances).drop("_origin")
-
-    def having_room(self, distances: Column | str, needed: Column) -> Column:
-        """The distances, with null for each site whose room is less than needed."""
-        return F.zip_with(distances, self._listed(self.rooms, "long"), lambda km, room: F.when(room >= needed, km))
-
-    def id_at(self, position: Column) -> Column:
-        """The id of the site at a position, counted from 0, in a list of distances."""
-        return F.get(self._listed(self.ids, "long"), position.cast("int"))
-
-    def room_at(self, position: Column) -> Column:
-        """The room of the site at a position, counted from 0, in a list of distances."""
-        return F.get(self._listed(self.rooms, "long"), position)
-
-    def nearest(self, distances: Column | str) -> Column:
-        """The id of the nearest site, the lowest among equals; null if all distances are."""
-        return self.id_at(F.array_position(distances, F.array_min(distances)) - 1)
-
-
-def place_in_turn(loads: DataFrame, sites: Sites) -> DataFrame:
-    """Put each load, in turn, whole into the nearest site that still has room for it.
-
-    Loads have a unique `turn`, a positive whole `amount`, and the `latitude` and `longitude` they come from.
-    Returns `turn`, `site_id` and `room_after`; the last two are null where no site has room.
-
-    All loads compete for the same sites, yet blocks of turns are placed in parallel: a block only needs
-    to know the rooms it opens with.
-    """
-    if not len(sites.ids):
-        return loads.selectExpr("turn", "BIGINT(NULL) AS site_id", "BIGINT(NULL) AS room_after")
-    ordering = Ordering.of(loads, [], ["turn"])
-    degrees = [F.col(axis).cast("double") for axis in ("latitude", "longitude")]
-    blocked = loads.select(ordering.block().alias(BLOCK), "turn", "amount", *degrees)
-    if ordering.block_count == 1:
-        return _place(blocked, sites, sites.rooms).drop(BLOCK, "amount")
-    # Stored in block order, so that a trial reads only the files of its own blocks.
-    blocked = stage(blocked.orderBy(BLOCK))
-    placed = stack(_standing_trials(blocked, ordering.block_count, sites))
-
-    # The blocks of one trial all opened with the same rooms, so what the earlier ones took is still to come off.
-    earlier = Window.partitionBy("trial", "site_id").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    totals = placed.groupBy("trial", "site_id", BLOCK).agg(F.sum("amount").alias("amount"))
-    taken = totals.select("site_id", BLOCK, F.sum("amount").over(earlier).alias("taken"))
-    room_after = (F.col("room_after") - or_zero("taken")).alias("room_after")
-    return attach(placed, taken, ["site_id", BLOCK]).select("turn", "site_id", room_after)
-
-
-def _standing_trials(loads: DataFrame, block_count: int, sites: Sites) -> Iterator[DataFrame]:
-    """The placed loads, one `trial` at a time.
-
-    The blocks ahead are all tried with the latest known rooms. Rooms only shrink, so a block's trial is right,
-    and is kept, if what it put into each site still fits; trials start over from the first block where it does
-    not. The longer trials keep being right, the more blocks are tried at once.
-    """
-    first, rooms, reach = 0, sites.rooms, FIRST_REACH
-    while first < block_count:
-        ahead = min(reach, max(MAX_COLLECTED_TOTALS // len(sites.ids), 1), block_count - first)
-        trial = stage(_place(loads.where(F.col(BLOCK).between(first, first + ahead - 1)), sites, rooms))
-        used, standing = np.zeros((ahead, len(sites.ids)), np.int64), 0
-        for block, site_id, amount in trial.dropna().groupBy(BLOCK, "site_id").sum("amount").collect():
-            used[block - first, np.searchsorted(sites.ids, site_id)] = amount
-        for taken in used:
-            if np.any((taken > 0) & (taken > rooms)):
-                break
-            rooms, standing = rooms - taken, standing + 1
-        first, reach = first + standing, FIRST_REACH * standing
-        yield trial.where(F.col(BLOCK) < first).withColumn("trial", F.lit(first))
-
-
-def _place(loads: DataFrame, sites: Sites, rooms: np.ndarray) -> DataFrame:
-    """Place every block as if it opened with the given rooms."""
-    ids, positions = sites.ids, (sites.latitudes, sites.longitudes)
-
-    def place_block(block: pa.Table) -> pa.Table:
-        return _place_block(block.sort_by("turn"), ids, positions, rooms.tolist())
-
-    return loads.groupBy(BLOCK).applyInArrow(place_block, PLACED_SCHEMA)
-
-
-def _place_block(block: pa.Table, ids: np.ndarray, positions: tuple[np.ndarray, ...], rooms: list[int]) -> pa.Table:
-    """Choose sites for many loads at once, and choose again for a load whose site has filled in the meantime."""
-    chosen, room_after = [], []
-    for part in block.to_batches(max(DISTANCE_CELLS_AT_ONCE // len(ids), 1)):
-        amounts, remoteness = part["amount"].to_numpy(), _haversines(part, *positions)
-        first_choices = _nearest_with_room(remoteness, amounts[:, None], rooms)
-        for row, (amount, site) in enumerate(zip(amounts.tolist(), first_choices.tolist())):
-            if site != NOWHERE and rooms[site] < amount:
-                site = int(_nearest_with_room(remoteness[row], amount, rooms))
-            if site != NOWHERE:
-                rooms[site] -= amount
-            chosen.append(site)
-            room_after.append(rooms[site])
-    unplaced = np.equal(chosen, NOWHERE)
-    placed = block.select([BLOCK, "turn", "amount"]).append_column("site_id", pa.array(ids[chosen], mask=unplaced))
-    return placed.append_column("room_after", pa.array(np.array(room_after), mask=unplaced))
-
-
-def _nearest_with_room(remoteness: np.ndarray, amounts: np.ndarray | int, rooms: list[int]) -> np.ndarray:
-    fits = np.array(rooms) >= amounts
-    return np.where(fits.any(axis=-1), np.where(fits, remoteness, np.inf).argmin(axis=-1), NOWHERE)
-
-
-def _haversines(origins: pa.RecordBatch, latitudes: np.ndarray, longitudes: np.ndarray) -> np.ndarray:
-    """For each origin and site, a number that grows with their great-circle distance."""
-    north, east = (origins[axis].to_numpy()[:, None] for axis in ("latitude", "longitude"))
-    along, across = np.sin(np.radians(latitudes - north) / 2) ** 2, np.sin(np.radians(longitudes - east) / 2) ** 2
-    return along + np.cos(np.radians(north)) * np.cos(np.radians(latitudes)) * across
+        spread = located.repartition(shuffle_partitions(asks.sparkSession), *key)
+        met = spread.withColumn("_point", unit_vector(origin)).withColumn("_cell", F.explode(self.top))
+        for level in self.levels:
+            nearest = chord_to_box(F.col("_point"), cell["low"], cell["high"])
+            roomiest = chord_to_box(F.col("_point"), cell["anchor"], cell["anchor"]) + RING_SLACK
+            opened = _within_ring(met, key, count, nearest, roomiest).withColumn("_parent", cell["number"])
+            met = attach(opened.drop("_cell", "ring"), level, "_parent", "inner")
+        measured = met.withColumn("km", great_circle_km(origin, cell["position"]))
+        found = _within_ring(measured, key, count, F.col("km"), F.col("km"))
+        return found.select(*asks.columns, "_cell.site_id", "km", "ring")
+
+    def nearest(self, asks: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The `key`, `km` and `site_id` of each ask for which a site has room; ties go to the lowest id."""
+        best = F.min(F.struct("km", "site_id")).alias("best")
+        return self.shortlist(asks, key).groupBy(*key).agg(best).select(*key, "best.*")
+
+
+def _enclosing(level: DataFrame) -> DataFrame:
+    """The cells of the next level up."""
+    corners = [
+        F.array(*[extreme(F.col(corner)[axis]) for axis in range(3)]).alias(corner)
+        for corner, extreme in (("low", F.min), ("high", F.max))
+    ]
+    rooms = [F.max(name).alias(name) for name in ("room", "sure_room")]
+    cells = level.select("_parent", "_cell.*").groupBy("_parent")
+    enclosing = cells.agg(*rooms, *corners, F.max_by("anchor", "sure_room").alias("anchor"))
+    return enclosing.withColumnRenamed("_parent", "number")
+
+
+def _within_ring(met: DataFrame, key: Sequence[str], count: int, nearest: Column, roomiest: Column) -> DataFrame:
+    """The cells that may have room and come as near as the roomiest sites of `count` cells that surely have."""
+
+    def fits(room: str) -> Column:
+        return ~holds(F.col("_cell")[room] < F.col("amount"))
+
+    possible = met.where(fits("room")).withColumn("_sure", F.when(fits("sure_room"), roomiest))
+    outwards = Window.partitionBy(*key).orderBy(F.asc_nulls_last("_sure"))
+    ring = F.nth_value("_sure", count).over(outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return possible.withColumn("ring", ring).where(~holds(nearest > F.col("ring"))).drop("_sure")

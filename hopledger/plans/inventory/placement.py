@@ -8,25 +8,22 @@ from pyspark.sql import functions as F
 
 from hopledger.functions.logic import any_null, first_that_applies, not_positive
 from hopledger.functions.money import from_thousandths, or_zero, thousandths
+from hopledger.operators.filling import store_in_turn
 from hopledger.operators.joins import attach, stack
-from hopledger.operators.sites import Sites, place_in_turn
+from hopledger.operators.sites import SiteIndex
 from hopledger.sources.scratch import stage
+from hopledger.sources.sizes import stage_if_large
 from hopledger.sources.tables import Source, Tables, open_tables
 
 PLACE_FIELDS = ("beer_id", "quantity", "purchase_type", "partner_id")
 
 
-def located_warehouses(tables: Tables) -> DataFrame:
-    """The warehouses that have a position, with their free `room`."""
+def warehouse_sites(tables: Tables) -> DataFrame:
+    """The warehouses that have a position, as a `site_id` with its free `room` in thousandths of a unit."""
     held = tables["warehouse_stock"].groupBy("warehouse_id").agg(F.sum("quantity").alias("held"))
     located = tables["warehouse"].dropna(subset=["latitude", "longitude"]).join(held, "warehouse_id", "left")
-    return located.select("warehouse_id", "latitude", "longitude", (F.col("capacity") - or_zero("held")).alias("room"))
-
-
-def warehouse_sites(tables: Tables) -> Sites:
-    """The `located_warehouses`, with their room in thousandths of a unit."""
-    sites = located_warehouses(tables).withColumnRenamed("warehouse_id", "site_id")
-    return Sites.collect(sites.withColumn("room", thousandths("room")))
+    room = thousandths(F.col("capacity") - or_zero("held")).alias("room")
+    return located.select(F.col("warehouse_id").alias("site_id"), "latitude", "longitude", room)
 
 
 def purchases_to_place(tables: Tables, requests: DataFrame, *kept: str) -> DataFrame:
@@ -40,19 +37,34 @@ def purchases_to_place(tables: Tables, requests: DataFrame, *kept: str) -> DataF
     return located.withColumn("fault", fault).drop("partner_id")
 
 
+def stored_in_turn(tables: Tables, purchases: DataFrame, whole: bool) -> DataFrame:
+    """The parts of the `purchases_to_place`, each with its `outcome`. A faulty one is one part, under its fault."""
+    loads = purchases.where(F.isnull("fault")).withColumnRenamed("seq", "turn")
+    parts = store_in_turn(loads, warehouse_sites(tables), whole).select(
+        F.col("turn").alias("seq"),
+        "part_no",
+        F.when(F.isnull("site_id"), "no_room").otherwise("placed").alias("outcome"),
+        F.col("site_id").alias("warehouse_id"),
+        from_thousandths("amount").alias("quantity"),
+        from_thousandths("room_after").alias("room_after"),
+    )
+    return stack([parts, purchases.selectExpr("seq", "1 AS part_no", "fault AS outcome").dropna()])
+
+
 def nearest_warehouse(spark: SparkSession, source: Source) -> DataFrame:
     """Name for each purchase the nearest warehouse, and the nearest one with room for it.
 
     Each request is judged on its own against today's stock and reserves nothing. Distances are great-circle.
     """
     tables = open_tables(spark, source)
-    sites = warehouse_sites(tables)
-    measured = sites.with_distances(purchases_to_place(tables, tables.requests("place", *PLACE_FIELDS)))
-    return measured.withColumn("with_room", sites.having_room("distances", F.col("amount"))).select(
-        "seq",
-        sites.nearest("distances").alias("nearest_id"),
-        sites.nearest("with_room").alias("chosen_id"),
-        F.array_min("with_room").alias("distance_km"),
+    purchases = stage_if_large(purchases_to_place(tables, tables.requests("place", *PLACE_FIELDS)))
+    asks = purchases.select("seq", "latitude", "longitude", F.explode(F.array(F.lit(None), "amount")).alias("amount"))
+    found = SiteIndex.of(warehouse_sites(tables)).nearest(asks, ["seq", "amount"])
+    answers, needs_room = stack([purchases.select("seq"), found]).groupBy("seq"), F.isnotnull("amount")
+    return answers.agg(
+        F.max(F.when(~needs_room, F.col("site_id"))).alias("nearest_id"),
+        F.max(F.when(needs_room, F.col("site_id"))).alias("chosen_id"),
+        F.max(F.when(needs_room, F.col("km"))).alias("distance_km"),
     )
 
 
@@ -62,12 +74,5 @@ def place_purchases_with_capacity(spark: SparkSession, source: Source) -> DataFr
     A placed purchase uses up room, so a later and smaller one may fit where an earlier one did not.
     """
     tables = open_tables(spark, source)
-    requests = stage(purchases_to_place(tables, tables.requests("place", *PLACE_FIELDS)))
-    loads = requests.where(F.isnull("fault")).withColumnRenamed("seq", "turn")
-    placed = place_in_turn(loads, warehouse_sites(tables)).select(
-        F.col("turn").alias("seq"),
-        F.when(F.isnull("site_id"), "no_room").otherwise("placed").alias("outcome"),
-        F.col("site_id").alias("warehouse_id"),
-        from_thousandths("room_after").alias("room_after"),
-    )
-    return stack([placed, requests.select("seq", F.col("fault").alias("outcome")).dropna()])
+    purchases = stage(purchases_to_place(tables, tables.requests("place", *PLACE_FIELDS)))
+    return stored_in_turn(tables, purchases, whole=True).drop("part_no", "quantity")

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopledger.functions.geography import great_circle_km, position
-from hopledger.functions.money import from_thousandths
 from hopledger.operators.drawing import draw_in_turn
-from hopledger.operators.joins import attach, stack
+from hopledger.operators.joins import attach
 from hopledger.plans import measures
 from hopledger.plans.inventory.movements import stock_table, take_from_stock
-from hopledger.plans.inventory.placement import PLACE_FIELDS, located_warehouses, purchases_to_place
+from hopledger.plans.inventory.placement import PLACE_FIELDS, purchases_to_place, stored_in_turn
 from hopledger.plans.measures import PLAN_ITEM
 from hopledger.plans.outputs import publish_result
 from hopledger.sources.scratch import removes_staging, stage
@@ -43,27 +42,9 @@ def split_purchases_over_warehouses(spark: SparkSession, source: Source, output_
     """
     tables = open_tables(spark, source)
     requests = stage(purchases_to_place(tables, tables.requests("place", *PLACE_FIELDS), "beer_id"))
-    everyone = F.lit(0).cast("long").alias("pool")
-    roomy = located_warehouses(tables).where("room > 0").select("*", everyone)
-    supplies = stage(roomy.withColumnsRenamed({"warehouse_id": "supply", "room": "left"}))
-
-    sound = requests.where(F.isnull("fault")).select("*", everyone, position().alias("origin"))
-    claims = attach(stage(sound), _sites_by_pool(supplies), "pool").select(
-        "pool", "seq", "beer_id", from_thousandths("amount").alias("need"), _nearest_first("sites", "origin")
-    )
-    drawn = draw_in_turn(claims, supplies, ["seq"]).select(
-        "seq",
-        "part_no",
-        F.when(F.isnull("supply"), "no_room").otherwise("placed").alias("outcome"),
-        F.col("supply").alias("warehouse_id"),
-        F.col("taken").alias("quantity"),
-        F.col("left_after").alias("room_after"),
-        "beer_id",
-    )
-    failed = requests.where(F.isnotnull("fault")).selectExpr("seq", "1 AS part_no", "fault AS outcome", "beer_id")
-    parts = stack([drawn, failed])
+    parts = stage(stored_in_turn(tables, requests, whole=False).join(requests.select("seq", "beer_id"), "seq"))
     written = {
-        "purchase_part": drawn.where("outcome = 'placed'").drop("outcome"),
+        "purchase_part": parts.where("outcome = 'placed'").drop("outcome"),
         "unplaced_purchase": parts.where("outcome != 'placed'").drop("warehouse_id", "room_after"),
     }
     result = parts.drop("beer_id")

@@ -29,6 +29,7 @@ from hopledger.operators.joins import attach, stack
 from hopledger.operators.ledger import floored_balances
 from hopledger.operators.ordering import Ordering
 from hopledger.operators.running import latest, running, total
+from hopledger.operators.sites import SiteIndex
 from hopledger.plans.inventory.movements import is_movement
 from hopledger.plans.inventory.placement import purchases_to_place, warehouse_sites
 from hopledger.plans.measures import STOCK_PAIR, items_with_receipts
@@ -179,20 +180,15 @@ def _priced_when_sold(tables: Tables, sells: DataFrame, bought: DataFrame) -> Da
 def _placements(tables: Tables, requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each placement, the nearest `warehouse_id` with room at that moment. It is advice and reserves nothing."""
     change = or_zero("balance_after") - or_zero("balance_before")
-    fullest = append_rows(tables["warehouse_stock"], ledger.withColumn("quantity", at_least_zero(change)))
-    sites, sites_at_fullest = warehouse_sites(tables), warehouse_sites(tables.replacing(warehouse_stock=fullest))
+    added, freed = (F.sum(thousandths(at_least_zero(way))) for way in (change, -change))
+    swings = ledger.groupBy(F.col("warehouse_id").alias("site_id")).agg(added.alias("added"), freed.alias("freed"))
+    sites = stage(warehouse_sites(tables).join(swings, "site_id", "left"))
+    bounds = {"room": F.col("room") + or_zero("freed"), "sure_room": F.col("room") - or_zero("added")}
 
     # No site matters beyond the nearest one that would have room even if nothing ever left it.
     checked = purchases_to_place(tables, requests)
-    certain_km = F.array_min(sites_at_fullest.having_room("distances", F.col("amount")))
-    # From an inner explode Spark would infer a filter that computes all the distances twice more.
-    options = (
-        sites.with_distances(checked.where(F.isnull("fault")))
-        .withColumn("certain_km", certain_km)
-        .select("seq", "amount", "certain_km", F.posexplode_outer("distances").alias("position", "km"))
-        .where(~holds(F.col("km") > F.col("certain_km")))
-        .withColumns({"site_id": sites.id_at(F.col("position")), "room": sites.room_at(F.col("position"))})
-    )
+    near = SiteIndex.of(sites.withColumns(bounds)).shortlist(checked.where(F.isnull("fault")), ["seq"])
+    options = attach(near.select("seq", "amount", "site_id", "km"), sites.select("site_id", "room"), "site_id")
     changes = ledger.select(
         F.col("warehouse_id").alias("site_id"),
         F.col("turn").alias("seq"),
