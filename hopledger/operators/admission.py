@@ -7,6 +7,9 @@ decided again on a better one. A pool's first open block is always right, so thi
 that span blocks and run short ever need a second attempt.
 """
 
+from collections import Counter
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -76,25 +79,47 @@ def _verdicts(trial: DataFrame) -> DataFrame:
 
 def _decide(claims: DataFrame) -> DataFrame:
     schema = StructType(list(claims.schema.fields)).add("room_left", "long").add("granted", "boolean")
-    return claims.groupBy(BLOCK).applyInArrow(_decide_block, schema)
-
-
-def _decide_block(block: pa.Table) -> pa.Table:
-    block = block.sort_by("turn")
-    quota = block.select(QUOTA).to_pandas().groupby(QUOTA, sort=False).ngroup().tolist()
-    opening = (block["room"].to_numpy() - block["_assumed"].to_numpy()).tolist()
-    amount, eligible = block["amount"].fill_null(0).to_numpy().tolist(), block["eligible"].to_numpy().tolist()
-    _, starts, lengths = np.unique(block["turn"].to_numpy(), return_index=True, return_counts=True)
-
-    taken, room_left, granted = [0] * len(block), [], []
-    for claim in map(range, starts.tolist(), (starts + lengths).tolist()):
-        fits = True
-        for row in claim:
-            room_left.append(opening[row] - taken[quota[row]])
-            fits = fits and eligible[row] and amount[row] <= room_left[row]
-        granted.append(fits)
-        if fits:
+    in_order = claims.repartition(BLOCK, "pool").sortWithinPartitions(BLOCK, "pool", "turn")
+    return in_order.mapInArrow(decide_sorted, schema.toNullable())
+
+
+def decide_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide claims that are sorted by block, pool and turn as they stream by.
+
+    Only the current turn and what the current pool has taken are kept between batches, whatever the size of a block.
+    """
+    taken, current = Counter(), None
+    for batch in _in_whole_turns(batches):
+        blocks, pools, resource, eligible = (batch[name].to_pylist() for name in (BLOCK, *QUOTA, "eligible"))
+        opening = (batch["room"].to_numpy() - batch["_assumed"].to_numpy()).tolist()
+        amount, starts = batch["amount"].fill_null(0).to_numpy().tolist(), _turn_starts(batch)
+
+        room_left, granted = [], []
+        for claim in map(range, starts, [*starts[1:], len(batch)]):
+            if current != (blocks[claim.start], pools[claim.start]):
+                taken, current = Counter(), (blocks[claim.start], pools[claim.start])
+            fits = True
             for row in claim:
-                taken[quota[row]] += amount[row]
-    decided = block.append_column("room_left", pa.array(room_left, pa.int64()))
-    return decided.append_column("granted", pa.array(np.repeat(granted, lengths)))
+                room_left.append(opening[row] - taken[resource[row]])
+                fits = fits and eligible[row] and amount[row] <= room_left[row]
+            granted += [fits] * len(claim)
+            if fits:
+                for row in claim:
+                    taken[resource[row]] += amount[row]
+        decided = batch.append_column("room_left", pa.array(room_left, pa.int64()))
+        yield decided.append_column("granted", pa.array(granted, pa.bool_()))
+
+
+def _in_whole_turns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        batch = pa.concat_batches([*held, batch])
+        last = _turn_starts(batch)[-1]
+        held = [batch.slice(last)]
+        if last:
+            yield batch.slice(0, last)
+    yield from held
+
+
+def _turn_starts(batch: pa.RecordBatch) -> list[int]:
+    return [0, *(np.flatnonzero(np.diff(batch["turn"].to_numpy())) + 1).tolist()]

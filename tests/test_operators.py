@@ -3,21 +3,23 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import combinations, count, groupby, islice
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hopledger.operators.admission import grant_in_turn
+from hopledger.operators.admission import decide_sorted, grant_in_turn
 from hopledger.operators.changes import append_rows, update_rows
 from hopledger.operators.components import connected_components
 from hopledger.operators.expansion import RUN_LENGTH, numbered_copies
+from hopledger.operators.filling import store_in_turn
+from hopledger.operators.intervals import PAGE_BITS, as_intervals, coalesced, outside
 from hopledger.operators.joins import attach, resolve_natural_key
-from hopledger.operators.ordering import Ordering
+from hopledger.operators.ordering import BLOCK, Ordering
 from hopledger.operators.pairs import frequent_pairs
 from hopledger.operators.running import latest, lowest, running, total
 from hopledger.operators.similarity import similar_sets
-from hopledger.operators.sites import SITE_BYTES, Sites, place_in_turn
 from hopledger.session import BLOCK_ROWS_SETTING
 from tests.support.datasets import bag, ordered, rows
 
@@ -86,7 +88,7 @@ def test_loads_in_many_blocks_are_placed_as_by_a_loop(small_blocks):
     longitudes, rooms = {9: 0.0, 4: 10.0, 7: 10.0, 2: 25.0, 5: 40.0}, {9: 900, 4: 300, 7: 2500, 2: -5, 5: 1200}
     loads = [(turn, dice.randint(1, 20), 0.0, dice.uniform(0, 40)) for turn in range(600)]
     listed = [(site, 0.0, longitude, rooms[site]) for site, longitude in longitudes.items()]
-    sites = Sites.collect(small_blocks.createDataFrame(listed, ["site_id", "latitude", "longitude", "room"]))
+    sites = small_blocks.createDataFrame(listed, ["site_id", "latitude", "longitude", "room"])
 
     expected = []
     for turn, amount, _, origin in loads:
@@ -96,17 +98,28 @@ def test_loads_in_many_blocks_are_placed_as_by_a_loop(small_blocks):
         if site:
             rooms[site] -= amount
         expected.append((turn, site, rooms.get(site)))
-    placed = place_in_turn(small_blocks.createDataFrame(loads, ["turn", "amount", "latitude", "longitude"]), sites)
+    loads = small_blocks.createDataFrame(loads, ["turn", "amount", "latitude", "longitude"])
+    placed = store_in_turn(loads, sites, whole=True)
     assert ordered(placed, "turn", "site_id", "room_after") == expected
 
 
-def test_too_many_sites_are_refused(spark):
-    session = spark.newSession()
-    sites = session.range(10_001).selectExpr("id AS site_id", "0 AS latitude", "0 AS longitude", "1 AS room")
-    assert len(Sites.collect(sites).ids) == 10_001
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 10_000 * SITE_BYTES)
-    with pytest.raises(ValueError, match="autoBroadcastJoinThreshold"):
-        Sites.collect(sites)
+def test_claims_are_decided_as_they_stream_by_however_long_their_block_is():
+    same = {BLOCK: 0, "pool": 1, "amount": 1, "room": 4, "_assumed": 0, "eligible": True}
+    endless = (dict(same, turn=number // 2, resource="ab"[number % 2]) for number in count())
+    batches = (pa.RecordBatch.from_pylist(list(islice(endless, 3))) for _ in count())
+    decided = list(islice(decide_sorted(batches), 5))
+    assert max(map(len, decided)) <= 4
+    assert pa.Table.from_batches(decided)["granted"].to_pylist() == [True] * 8 + [False] * 6
+
+
+def test_intervals_hold_exactly_their_numbers(spark):
+    page, most = 1 << PAGE_BITS, 2**63 - 1
+    members = [-most - 1, -2, -1, 0, 1, 1, 2, 4, page - 1, page, most]
+    given, asked = (pa.table({"n": numbers}) for numbers in (members, [*members, 3, 3, 5, -3, most - 1]))
+    intervals = coalesced(as_intervals(spark.createDataFrame(given), "n"))
+    expected = [(-most - 1,) * 2, (-2, -1), (0, 2), (4, 4), (page - 1,) * 2, (page,) * 2, (most,) * 2]
+    assert ordered(intervals, "first", "last") == expected
+    assert ordered(outside(spark.createDataFrame(asked), "n", intervals), "n") == [(-3,), (3,), (5,), (most - 1,)]
 
 
 def test_components_follow_long_chains_and_large_stars(small_blocks):
