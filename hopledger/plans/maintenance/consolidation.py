@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopledger.plans.inventory.sourcing import DELIVERY_PARTS
 from hopledger.plans.replay.job import JOURNAL
+from hopledger.plans.requests.nested_receipts import HANDLED_RECORDS
 from hopledger.plans.requests.turns import ID_COLUMNS, last_ids
 from hopledger.sources.schema import TABLES
 from hopledger.sources.tables import HANDLED_REQUESTS, Source, open_tables
@@ -12,7 +13,8 @@ from hopledger.sources.tables import HANDLED_REQUESTS, Source, open_tables
 LEADING_DATE = {"invoice_line": ("invoice_date",), "transfer_line": ("transfer_date",)}
 
 # Side tables to which every release adds, and without which later jobs would decide differently or lose records.
-HISTORY = (HANDLED_REQUESTS, JOURNAL, DELIVERY_PARTS, "rate_posting", "invoice", "delivery_plan", "placement")
+HANDLED = (HANDLED_REQUESTS, HANDLED_RECORDS)
+HISTORY = (*HANDLED, JOURNAL, DELIVERY_PARTS, "rate_posting", "invoice", "delivery_plan", "placement")
 
 
 def consolidate_data_set(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
