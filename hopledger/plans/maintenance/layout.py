@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from hopledger.business import PERIOD_START
 from hopledger.functions.dates import month_start
 from hopledger.plans import measures
+from hopledger.plans.maintenance.contract_layout import SALES_BY_CONTRACT, ContractLayout
 from hopledger.plans.measures import reported_units, sales_rub, sales_totals
 from hopledger.sources.releases import newest_holding, read_published
 from hopledger.sources.tables import Source, Tables, open_tables
 
 SALES_BY_MONTH = "sales_by_month"
 RECENT_SALES = "recent_sales"
+LAYOUTS = (RECENT_SALES, SALES_BY_MONTH, SALES_BY_CONTRACT)
 
 CLUSTER_ORDER = ("month_start", "transfer_date", "document_id", "beer_id")
 EXTRACT_COLUMNS = ("document_id", "beer_id", "transfer_date", "contract_id", "venue_id", "quantity", "actual_price")
@@ -68,16 +70,19 @@ def sales_since(tables: Tables, period_start: date, layout: str | None, *wanted:
     """Distinct shipment lines from a day on, with at least the wanted ones of the extract's columns.
 
     They come from the data set or, as they were when it was stored, from the output folder of one of the two jobs
-    above. Those lines are already distinct, which saves the shuffle of every line.
+    above or of `store_sales_by_contract`. Those lines are already distinct, which saves the shuffle of every line.
     """
     in_period = measures.shipped_since(period_start)
     if layout is None:
         stored = ["contract_id" if name == "venue_id" else name for name in wanted]
         lines = tables.shipments(*stored, where=in_period)
-    elif RECENT_SALES in (release := newest_holding(tables.spark, layout, RECENT_SALES, SALES_BY_MONTH)):
+    elif RECENT_SALES in (release := newest_holding(tables.spark, layout, *LAYOUTS)):
         if period_start < date.fromisoformat(release.notes["period_start"]):
             raise ValueError(f"the extract in {layout} lacks the sales before {release.notes['period_start']}")
         return release.read(RECENT_SALES).where(in_period)
+    elif SALES_BY_CONTRACT in release:
+        lines = ContractLayout(release).lines_with_venue() if "venue_id" in wanted else release.read(SALES_BY_CONTRACT)
+        return lines.where(in_period)
     else:
         lines = release.read(SALES_BY_MONTH).where(in_period & (F.col("month_start") >= period_start.replace(day=1)))
     return measures.with_venue(lines, tables, "left") if "venue_id" in wanted else lines

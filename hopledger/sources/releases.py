@@ -69,9 +69,11 @@ class Release:
         table_name = F.regexp_extract("file_path", rf".*/{PREFIX}[0-9]+/([^/]+)[.]parquet/", 1).alias("table_name")
         return per_file.groupBy(table_name, *rows.columns).agg(F.sum("count").alias("row_count"))
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, Any] | None = None
+    ) -> DataFrame:
         """Add a table to a release that is being published, and return it as stored."""
-        rows.write.parquet(self.path(name), partitionBy=list(partition_by) or None)
+        rows.write.options(**(options or {})).parquet(self.path(name), partitionBy=list(partition_by) or None)
         self.schemas[name] = rows.schema.jsonValue()
         return self.read(name)
 
