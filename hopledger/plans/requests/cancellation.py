@@ -7,6 +7,8 @@ from hopledger.functions.money import at_least_zero, money
 from hopledger.operators.joins import attach, stack
 from hopledger.plans.outputs import publish_result
 from hopledger.plans.requests.turns import last_ids
+from hopledger.session import concurrently
+from hopledger.sources.months import rewrite_months
 from hopledger.sources.schema import TABLES
 from hopledger.sources.scratch import removes_staging, stage, temporary_tables
 from hopledger.sources.tables import Source, Tables, open_tables
@@ -68,12 +70,16 @@ def cancel_contracts(spark: SparkSession, source: Source, output_dir: str | None
     )
 
 
-def delete_documents(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def delete_documents(
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, by_month: bool = False
+) -> DataFrame:
     """Delete the goods receipts, customer payments and shipments of the contracts that are to be cancelled.
 
     A document goes whole, with all its lines or links, if any of its rows names such a contract. Payments to
     suppliers, flags and stock stay, and so do the requests, for `cancel_contracts` to follow. Publishes the three
     tables together, and `deleted_document`, which it returns: one row per document, with its lines and value.
+
+    With `by_month` the tables are kept in one folder per month, and a later run writes only the months that it changes.
     """
     tables = open_tables(spark, source)
     with temporary_tables(spark):
@@ -81,7 +87,7 @@ def delete_documents(spark: SparkSession, source: Source, output_dir: str | None
         payments = attach(tables.payments("incoming", "item_nos", "amount"), named, "contract_id", "left_semi")
         links = at_least_zero(F.size(F.array_distinct(F.array_compact("item_nos")))).cast("long")
         deleted = [payments.select(F.lit("payment"), "payment_id", "contract_id", links, money("amount"))]
-        remaining = {"payment": tables["payment"].join(stage(payments.select("payment_id")), "payment_id", "left_anti")}
+        gone = {"payment": stage(payments.select("payment_id"))}
 
         for kind, (name, price) in LINE_DOCUMENTS.items():
             key = TABLES[name].key[0]
@@ -90,8 +96,19 @@ def delete_documents(spark: SparkSession, source: Source, output_dir: str | None
             lines = attach(tables[name].select(key, "beer_id", "quantity", price), doomed, key, "inner").distinct()
             totals = lines.groupBy(key, "named_id").agg(F.count("*"), money(F.sum(F.col("quantity") * F.col(price))))
             deleted.append(totals.select(F.lit(kind), "*"))
-            remaining[name] = attach(tables[name], doomed.select(key), key, "left_anti")
+            gone[name] = doomed.select(key)
+
+        def write(name: str) -> None:
+            def remaining(rows: DataFrame) -> DataFrame:
+                return attach(rows, gone[name], gone[name].columns, "left_anti")
+
+            if by_month:
+                touched = attach(tables[name], gone[name], gone[name].columns, "left_semi")
+                rewrite_months(tables, release, name, touched, remaining)
+            else:
+                release.write(name, remaining(tables[name]))
 
-        remaining["deleted_document"] = stack(rows.toDF(*DELETED_DOCUMENT) for rows in deleted)
         issued = last_ids(tables, BLOCKING_TABLES)
-        return tables.publish(output_dir, remaining, job="delete_documents", last_ids=issued).read("deleted_document")
+        with tables.publishing(output_dir, job="delete_documents", last_ids=issued) as release:
+            concurrently(spark, write, gone)
+            return release.write("deleted_document", stack(rows.toDF(*DELETED_DOCUMENT) for rows in deleted))

@@ -11,13 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hopledger.operators.joins import attach
 from hopledger.session import concurrently
 from hopledger.sources import files
 from hopledger.sources.releases import Release, current_releases, publishing, release_at
 from hopledger.sources.schema import TABLES
-from hopledger.sources.scratch import stage
-from hopledger.sources.sizes import is_small
 
 # The requests that a run has decided. Jobs publish it together with the tables they change.
 HANDLED_REQUESTS = "handled_request"
@@ -25,6 +22,10 @@ HANDLED_REQUESTS = "handled_request"
 # A published `added_NAME` holds rows that extend table NAME instead of superseding it.
 ADDED = "added_"
 
+# A published `months_of_NAME` supersedes only some months of table NAME, each of which has a folder.
+MONTHS_OF = "months_of_"
+STORED_MONTH = "stored_month"
+
 
 class SchemaMismatch(ValueError):
     """A stored table's columns differ from the declared ones."""
@@ -37,6 +38,12 @@ def require_schema(name: str, stored: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name} lacks {sorted(wanted - found)} and has {sorted(found - wanted)}")
 
 
+def month_at(path: str) -> str | None:
+    """The month whose rows a path holds, if it is the folder of one."""
+    column, _, month = path.rpartition("/")[2].partition("=")
+    return month if column == STORED_MONTH else None
+
+
 @dataclass(frozen=True)
 class Tables:
     """A data set: a folder of `NAME.parquet` tables, some of which may be superseded or extended."""
@@ -61,28 +68,21 @@ class Tables:
         """The same data set with some tables taken from DataFrames."""
         return replace(self, frames={**self.frames, **frames})
 
-    def concerning(self, keys: DataFrame, *names: str) -> "Tables":
-        """The data set with some tables cut down to the rows that match `keys` in all of its columns.
-
-        A few keys are broadcast, so large tables are then scanned but never shuffled. Small ones stay whole.
-        """
-        large = [name for name in names if not is_small(self[name])]
-        if not large:
-            return self
-        wanted = stage(keys.distinct())
-        return self.replacing(**{name: attach(self[name], wanted, keys.columns, "left_semi") for name in large})
-
     def updated_from(self, folder: str) -> "Tables":
         """The data set after the tables that a folder holds itself, and after its current releases."""
         seen = {release.folder for release in self.history}
         new = [release for release in current_releases(self.spark, folder) if release.folder not in seen]
         tables = replace(self, history=(*self.history, *new))
-        published = [release.path(name) for release in new for name in release.schemas]
-        for path in files.matching(self.spark, f"{folder}/*.parquet") + published:
+        own = [(path, {}) for path in files.matching(self.spark, f"{folder}/*.parquet")]
+        for path, notes in own + [(release.path(name), release.notes) for release in new for name in release.schemas]:
             stored_as = path.rpartition("/")[2].removesuffix(".parquet")
-            name = stored_as.removeprefix(ADDED)
-            kept = tables.paths(name) if stored_as.startswith(ADDED) else ()
-            tables = replace(tables, newer_paths={**tables.newer_paths, name: (*kept, path)})
+            name = stored_as.removeprefix(ADDED).removeprefix(MONTHS_OF)
+            paths = (*tables.paths(name), path) if stored_as.startswith(ADDED) else (path,)
+            if stored_as.startswith(MONTHS_OF):
+                superseded = (None, *notes["replaced_months"][name])
+                kept = [earlier for earlier in tables.paths(name) if month_at(earlier) not in superseded]
+                paths = (*kept, *files.matching(self.spark, f"{path}/{STORED_MONTH}=*"))
+            tables = replace(tables, newer_paths={**tables.newer_paths, name: paths})
         return tables
 
     def accumulated(self, name: str) -> DataFrame | None:
@@ -111,7 +111,8 @@ class Tables:
         return self
 
     def _verify(self, name: str) -> None:
-        stored = self[name] if name in self.frames else self.spark.read.parquet(*self.paths(name), mergeSchema=True)
+        has_files = name not in self.frames and self.paths(name)
+        stored = self.spark.read.parquet(*self.paths(name), mergeSchema=True) if has_files else self[name]
         require_schema(name, stored.schema, TABLES[name].schema)
 
     def unique_rows(self, name: str, *wanted: str, where: Column | None = None) -> DataFrame:
