@@ -3,18 +3,18 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.business import POSITIONS, TODAY
-from hopledger.functions.logic import any_null
 from hopledger.operators.integrity import ForeignKey, dangling_uses, key_uses
 from hopledger.operators.joins import stack
 from hopledger.plans.measures import PLAN_ITEM
 from hopledger.plans.quality.rules import ENUMS, MAX_LENGTHS, REQUIRED_WHERE, value_rules
 from hopledger.session import concurrently
+from hopledger.sources.releases import Release
 from hopledger.sources.schema import NEVER_NULL, PARENT_OF_COLUMN, RECORD_TABLES, TABLES, parents_of
-from hopledger.sources.tables import Source, Tables, open_tables
+from hopledger.sources.tables import Source, Tables, open_tables, require_schema
 
 FINDING = ("table_name", "column_name", "row_key")
 
@@ -136,17 +136,51 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     return stack([dangling.select(*FINDING).distinct(), unknown_positions])
 
 
-def _check_promises(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The keys that repeat or whose row lacks a never-null value. The other checks take both for granted."""
-    required = {name: (*TABLES[name].key, *NEVER_NULL[name]) for name in TABLES}
-    rows = stack(tables[name].select(*_identity(name), any_null(*required[name]).alias("lacks")) for name in TABLES)
-    keys = rows.groupBy("table_name", "row_key").agg(F.count("*").alias("copies"), F.bool_or("lacks").alias("lacks"))
-    return keys.where("copies > 1 OR lacks")
+def _row_rules(table: str, today: date) -> list[Column]:
+    """For every rule that a row can break by itself, an aggregate that counts the rows which do."""
+    broken = {f"{column} is missing": f"{column} IS NULL" for column in (*TABLES[table].key, *NEVER_NULL[table])}
+    for column, rows in REQUIRED_WHERE.get(table, {}).items():
+        broken.setdefault(f"{column} is missing", f"{column} IS NULL AND ({rows})")
+    for column, rule in value_rules(today).get(table, {}).items():
+        broken[f"{column} is out of range"] = f"NOT ({rule})"
+    for column, limit in MAX_LENGTHS.get(table, {}).items():
+        broken[f"{column} is too long"] = f"length({column}) > {limit}"
+    if table in ENUMS:
+        column, allowed = ENUMS[table]
+        broken[f"{column} is unknown"] = f"{column} NOT IN {allowed}"
+    return [F.count_if(F.expr(condition)).alias(f"{table}: {rule}") for rule, condition in broken.items()]
+
+
+def _repeated_keys(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The primary keys that repeat, which the other checks take not to."""
+    keys = stack(tables[name].select(*_identity(name)) for name in TABLES)
+    return keys.groupBy(*keys.columns).agg(F.count("*").alias("copies")).where("copies > 1")
+
+
+def _require_clean(tables: Tables, counts: Sequence[Mapping[str, int]]) -> None:
+    """Fail if a row rule has a count, or a check that compares rows finds an example."""
+    checks = (check_unique_keys, check_foreign_keys, _repeated_keys)
+    examples = concurrently(tables.spark, lambda check: check(tables.spark, tables).first(), checks)
+    found = [{rule: count} for of_table in counts for rule, count in of_table.items() if count]
+    if found := found + [example.asDict() for example in examples if example]:
+        raise ConstraintViolation(f"the data set breaks its constraints: {found}")
 
 
-def require_valid(tables: Tables) -> None:
-    """Fail, with an example from each check that finds something, unless the data set meets every constraint."""
-    checks = (check_not_null, check_value_rules, check_text_lengths, check_enums, check_unique_keys, check_foreign_keys)
-    examples = concurrently(tables.spark, lambda check: check(tables.spark, tables).first(), (*checks, _check_promises))
-    if found := [example.asDict() for example in examples if example]:
-        raise ConstraintViolation(f"the data set breaks its constraints: {found}")
+def require_valid(tables: Tables, today: date = TODAY) -> None:
+    """Fail, saying what is wrong, unless the data set meets every constraint. One scan checks a table's row rules."""
+    counts = concurrently(tables.spark, lambda name: tables[name].agg(*_row_rules(name, today)).first(), TABLES)
+    _require_clean(tables, [row.asDict() for row in counts])
+
+
+def write_valid(release: Release, contents: Mapping[str, DataFrame], today: date = TODAY) -> Tables:
+    """Add all twelve tables to a release that is being published, and fail it unless they meet every constraint.
+
+    The row rules are counted on the rows as they are written, so only keys and references are read again.
+    """
+    observations = {name: Observation() for name in TABLES}
+    for name, table in TABLES.items():
+        require_schema(name, contents[name].schema, table.schema)
+    release.write_all({name: contents[name].observe(observations[name], *_row_rules(name, today)) for name in TABLES})
+    written = Tables(release.spark, release.folder)
+    _require_clean(written, [observation.get for observation in observations.values()])
+    return written

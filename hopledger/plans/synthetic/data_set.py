@@ -11,7 +11,7 @@ from hopledger.functions.money import units
 from hopledger.operators.changes import conform
 from hopledger.operators.joins import stack
 from hopledger.plans.catalogue.prices import latest_purchase_prices, repriced_catalogue
-from hopledger.plans.quality.constraints import require_valid
+from hopledger.plans.quality.constraints import write_valid
 from hopledger.plans.synthetic.dimensions import DEFAULT_SEED, dimension_sizes, draw_dimensions, numbers
 from hopledger.plans.synthetic.trade import draw_purchases, draw_sales
 from hopledger.plans.synthetic.vocabulary import SURNAMES
@@ -59,9 +59,7 @@ def generate_data_set(
 
         traded = {name: stack(side[name] for side in (bought, sold) if name in side) for name in bought | sold}
         no_requests = conform(spark.range(0), TABLES["request_log"].schema)
-        release.write_all({**stocked.frames, **traded, "request_log": no_requests})
-        written = Tables(spark, release.folder)
-        require_valid(written)
+        written = write_valid(release, {**stocked.frames, **traded, "request_log": no_requests})
     return _summary(written)
 
 

@@ -3,7 +3,8 @@ from collections import Counter
 import pytest
 
 from hopledger import jobs, open_tables
-from hopledger.plans.quality.constraints import ConstraintViolation, require_valid
+from hopledger.plans.quality.constraints import ConstraintViolation, require_valid, write_valid
+from hopledger.sources.releases import releases
 from hopledger.sources.schema import TABLES
 from tests.support.datasets import query, read_table, rows
 
@@ -56,3 +57,14 @@ def test_one_seed_gives_the_same_rows_however_the_work_is_divided(small_blocks,
 def test_a_set_that_breaks_a_constraint_is_refused(spark, dataset):
     with pytest.raises(ConstraintViolation, match="capacity.*copies"):
         require_valid(open_tables(spark, dataset(warehouse=[dict(capacity=0)], employee=[dict(employee_id=1)] * 2)))
+
+
+def test_row_rules_are_counted_while_writing_and_block_the_release(spark, dataset, out, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "agg", lambda *_: pytest.fail("the row rules need no scan of their own"))
+    venue = dict(venue_type="pb", partner_name="x" * 301)
+    tables = open_tables(spark, dataset(warehouse=[dict(capacity=0), dict(code=None)], partner=[venue]))
+    with pytest.raises(ConstraintViolation) as raised, tables.publishing(out, job="copy") as release:
+        write_valid(release, {name: tables[name] for name in TABLES})
+    for finding in ("capacity is out of range", "code is missing", "venue_type is unknown", "partner_name is too long"):
+        assert f"{finding}': 1" in str(raised.value)
+    assert not releases(spark, out)
