@@ -27,6 +27,14 @@ def with_defaults(rows: DataFrame, name: str, today: date) -> DataFrame:
     return conform(rows.withColumns(defaults), table.schema)
 
 
+def nulls_as_defaults(rows: DataFrame, name: str, today: date) -> DataFrame:
+    """The rows of an export, in which a value that was left out arrives as null, with the defaults filled in."""
+    defaults = {column: field.default for column, field in NORMAL_FORM[name].fields.items() if field.default}
+    return rows.withColumns(
+        {column: F.coalesce(column, F.expr(default.format(today=today))) for column, default in defaults.items()}
+    )
+
+
 def marked(rows: DataFrame, fault: Column) -> DataFrame:
     """Set the rows' `fault`, unless they already have one."""
     return rows.withColumn("fault", F.coalesce("fault", fault) if "fault" in rows.columns else fault)

@@ -1,4 +1,4 @@
-"""Bringing in exports of the 24 normalised tables."""
+"""Bringing in an export of the 24 normalised tables that is stacked into three."""
 
 from datetime import date
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hopledger.business import TODAY
 from hopledger.functions.money import money, or_zero, units
 from hopledger.operators.joins import attach, stack
+from hopledger.plans.loading.enforcement import nulls_as_defaults
 from hopledger.plans.loading.folding import SET_ASIDE, fold_normalized
 from hopledger.plans.loading.normal_form import NORMAL_FORM
 from hopledger.session import concurrently
@@ -15,10 +16,6 @@ from hopledger.sources.schema import TEXT, columns
 from hopledger.sources.scratch import stage, temporary_tables
 from hopledger.sources.tables import Source, Tables, open_tables, require_schema
 
-# CSV as databases export it: a header, doubled quotes, line breaks inside quotes, and no tolerance for bad rows.
-# With a null marker that no text holds, an empty field is null while a quoted empty one stays an empty text.
-CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST", "nullValue": "\0"}
-
 # A stacked export has three tables. Those with a two-column key share the key's names.
 MASTER = ("country", "beer_style", "position_dir", "address", "employee", "brewery", "venue", "warehouse", "beer")
 LINES = tuple(name for name, table in NORMAL_FORM.items() if len(table.key) == 2)
@@ -43,8 +40,8 @@ def import_normalized_schema(
     export = open_tables(spark, source)
     with temporary_tables(spark):
         stacks = dict(zip(STACKS, concurrently(spark, lambda name: _read_stack(export, name), STACKS)))
-        normal = {name: _unstacked(stacks[held_in], name, today) for held_in, names in STACKS.items() for name in names}
-        folded = fold_normalized(normal, today)
+        normal = {name: unstacked(stacks[held_in], name) for held_in, names in STACKS.items() for name in names}
+        folded = fold_normalized({name: nulls_as_defaults(rows, name, today) for name, rows in normal.items()}, today)
         strays = [rows.where(~F.col("table_name").isin(*STACKS[name])) for name, rows in stacks.items()]
         described = ("table_name", "to_json(struct(*)) AS row", "'unknown_table' AS reason")
         folded[SET_ASIDE] = stack([folded[SET_ASIDE], *(rows.selectExpr(*described) for rows in strays)])
@@ -52,26 +49,10 @@ def import_normalized_schema(
     return _contract_overview(Tables(spark, release.folder), release.read("imported_key"))
 
 
-def import_table_files(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    *,
-    file_format: str = "parquet",
-    today: date = TODAY,
-) -> DataFrame:
-    """Fold an export with one file or folder per normalised table into the twelve, and count the rows written.
-
-    The source folder holds `TABLE.FORMAT` for each of them, as Parquet or CSV; a column that is left out takes
-    its default. Publishes what `import_normalized_schema` does. This is the inverse of `build_normalized_schema`.
-
-    A CSV file is read by one task, as its texts may hold line breaks, so export a large table as a folder of files.
-    """
-    export = open_tables(spark, source)
-    reader = spark.read.format(file_format).options(**(CSV_OPTIONS if file_format == "csv" else {}))
-    normal = {name: reader.load(f"{export.folder}/{name}.{file_format}") for name in NORMAL_FORM}
-    with temporary_tables(spark):
-        return export.publish(output_dir, fold_normalized(normal, today), job="import_table_files").row_counts()
+def unstacked(stacked_rows: DataFrame, name: str) -> DataFrame:
+    """The rows of one normalised table in a stack, under its own columns."""
+    own = [F.col(stacked).alias(column) for column, stacked in _stacked_names(name).items()]
+    return stacked_rows.where(F.col("table_name") == name).select(*own)
 
 
 def _stacked_names(name: str) -> dict[str, str]:
@@ -92,15 +73,6 @@ def _read_stack(export: Tables, stack_name: str) -> DataFrame:
     return stage(rows.distinct().sortWithinPartitions("table_name"))
 
 
-def _unstacked(stacked_rows: DataFrame, name: str, today: date) -> DataFrame:
-    fields = NORMAL_FORM[name].fields
-    values = [
-        f"coalesce(`{stacked}`, {(fields[column].default or 'NULL').format(today=today)}) AS `{column}`"
-        for column, stacked in _stacked_names(name).items()
-    ]
-    return stacked_rows.where(F.col("table_name") == name).selectExpr(*values)
-
-
 def _contract_overview(tables: Tables, imported_keys: DataFrame) -> DataFrame:
     paid_items = tables["payment"].select("contract_id", F.explode("item_nos").alias("paid_item")).distinct()
     facts = [

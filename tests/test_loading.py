@@ -13,7 +13,7 @@ from hopledger.plans.loading.enforcement import with_defaults
 from hopledger.plans.loading.folding import fold_normalized
 from hopledger.plans.loading.normal_form import NORMAL_FORM
 from hopledger.plans.measures import PLAN_ITEM
-from hopledger.sources.releases import read_published
+from hopledger.sources.releases import read_published, releases
 from hopledger.sources.schema import TABLES
 from hopledger.sources.tables import SchemaMismatch
 from tests.support.datasets import bag, ordered, read_table, rows
@@ -91,7 +91,8 @@ def test_a_normalised_export_folds_back_into_its_source_rows(spark, normalized,
     with duckdb.connect() as database:
         for name in NORMAL_FORM:
             database.execute(f"COPY (FROM '{folder}/{name}.parquet/*.parquet') TO '{tmp_path}/{name}.csv'")
-    counts = dict(rows(jobs.import_table_files(spark, tmp_path, out, file_format="csv")))
+    jobs.import_table_files(spark, tmp_path, out)
+    counts = dict(rows(releases(spark, out)[0].row_counts()))
     loaded = {name: count for name, outcome, count in summary if outcome == "loaded"}
     assert counts.pop("imported_key") == sum(counts[name] for name in ("partner", "contract", "payment", "plan_item"))
     assert counts.pop("empty_document") <= loaded["invoice"] + loaded["transfer_document"] + loaded["delivery_plan"]
@@ -121,7 +122,8 @@ def test_a_normalised_export_folds_back_into_its_source_rows(spark, normalized,
 def test_an_empty_export_gives_an_empty_data_set(spark, tmp_path, out):
     for name, table in NORMAL_FORM.items():
         pq.write_table(to_arrow_schema(table.schema).empty_table(), tmp_path / f"{name}.parquet")
-    assert jobs.import_table_files(spark, tmp_path, out).isEmpty()
+    totals = jobs.import_table_files(spark, tmp_path, out)
+    assert set(rows(totals, "row_count", "null_count", "control_total")) == {(0, 0, 0)}
     open_tables(spark, f"{out}/release-00000001").verified(*TABLES)
 
 
