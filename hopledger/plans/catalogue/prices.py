@@ -90,7 +90,7 @@ def refresh_catalog_prices(spark: SparkSession, source: Source, output_dir: str
     )
 
 
-def _rates_in_force(tables: Tables, days: DataFrame) -> DataFrame:
+def rates_in_force(tables: Tables, days: DataFrame) -> DataFrame:
     """For each `day`, the latest `posting` of the dollar rate on or before it.
 
     Days and postings are merged into one calendar, so the scan never sees more than a row per day.
@@ -110,7 +110,7 @@ def price_at_current_rate(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     contracts = tables.delivery_contracts(F.col("contract_date").alias("day"))
-    rated = attach(contracts, _rates_in_force(tables, contracts.select("day")), "day")
+    rated = attach(contracts, rates_in_force(tables, contracts.select("day")), "day")
     items = attach(tables["contract_item"], rated, "contract_id", "inner")
     wholesale = pricing.wholesale_price(pricing.rouble_cost("last_price_usd", "posting.rate")).cast(MONEY)
     return attach(items, tables["beer"].select("beer_id", "last_price_usd"), "beer_id").select(
