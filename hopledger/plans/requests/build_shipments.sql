@@ -1,7 +1,7 @@
 WITH firsts AS (
     SELECT DISTINCT ON (contract_id) seq, contract_id, warehouse_id, employee_id, request_date
     FROM request_log JOIN warehouse USING (warehouse_id)
-    WHERE kind = 'ship'
+    WHERE kind = 'ship' AND employee_id IS NOT NULL
     ORDER BY contract_id, seq
 )
 SELECT (SELECT coalesce(max(document_id), 0) FROM transfer_line) + row_number() OVER (ORDER BY seq, item_no)

@@ -108,7 +108,9 @@ def decide_shipments(tables: Tables, requests: DataFrame) -> DataFrame:
     checked = mark_present(asked, tables.delivery_contracts(), "contract_known")
     checked = mark_present(checked, tables["warehouse"].select("warehouse_id"), "warehouse_known")
     reason = first_that_applies(
-        contract_not_found=~F.col("contract_known"), warehouse_not_found=~F.col("warehouse_known")
+        contract_not_found=~F.col("contract_known"),
+        warehouse_not_found=~F.col("warehouse_known"),
+        no_manager=F.isnull("employee_id"),
     )
     return checked.select(*asked.columns, reason.alias("reason"))
 
@@ -148,7 +150,8 @@ def build_shipments(
     """Ship every plan item of the requested contracts that has no shipment yet, at the contract price.
 
     Each item gets a document of its own; payment and stock are not checked. Publishes `transfer_line` with
-    the new lines, `plan_item` and `contract` with what is now completed, and the refused requests.
+    the new lines, `plan_item` and `contract` with what is now completed, and the refused requests. Among these are
+    the requests that name no sales manager, as every shipment must have one.
     """
     tables = open_tables(spark, source)
     decisions = decide_shipments(tables, tables.requests("ship", *SHIP_FIELDS))

@@ -243,6 +243,7 @@ class Clerk:
         contract = self.get("contract", contract_id, kind="delivery")
         refuse_if(not contract, "contract_not_found")
         refuse_if(not self.get("warehouse", request["warehouse_id"]), "warehouse_not_found")
+        refuse_if(request["employee_id"] is None, "no_manager")
         plan = sorted(self.find("plan_item", contract_id=contract_id), key=lambda item: item["item_no"])
         for item in plan:
             agreed = self.get("contract_item", contract_id, item["beer_id"])
