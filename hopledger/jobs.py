@@ -14,6 +14,7 @@ from hopledger.plans.catalogue.prices import (
     refresh_catalog_prices,
 )
 from hopledger.plans.finance.accounts import exchange_gain_loss, monthly_financials, payables_aging
+from hopledger.plans.finance.position import month_end_position
 from hopledger.plans.finance.prepayments import allocate_prepayments
 from hopledger.plans.inventory.costing import fifo_cost_of_sales, moving_average_cost, weighted_unit_cost
 from hopledger.plans.inventory.levels import (
@@ -27,15 +28,19 @@ from hopledger.plans.inventory.levels import (
 from hopledger.plans.inventory.movements import decrement_stock_issues, stock_ledger, upsert_stock_receipts
 from hopledger.plans.inventory.placement import nearest_warehouse, place_purchases_with_capacity
 from hopledger.plans.inventory.sourcing import source_deliveries, split_purchases_over_warehouses
+from hopledger.plans.inventory.stockouts import stockout_spells
 from hopledger.plans.learning.customers import recommend_products, segment_venues
 from hopledger.plans.learning.demand import forecast_product_demand
 from hopledger.plans.learning.risks import predict_customer_pause, predict_late_instalments
-from hopledger.plans.loading.exports import import_normalized_schema, import_table_files
+from hopledger.plans.loading.exports import import_normalized_schema
 from hopledger.plans.loading.master_data import load_master_data
 from hopledger.plans.loading.normalization import build_normalized_schema
+from hopledger.plans.loading.table_files import import_table_files
 from hopledger.plans.loading.trade_documents import load_purchase_documents, load_sales_documents
 from hopledger.plans.maintenance.consolidation import consolidate_data_set
+from hopledger.plans.maintenance.contract_layout import store_sales_by_contract
 from hopledger.plans.maintenance.daily_totals import merge_late_sales
+from hopledger.plans.maintenance.key_layout import lookup_by_document_or_beer
 from hopledger.plans.maintenance.layout import cluster_sales_by_month, write_recent_sales_extract
 from hopledger.plans.maintenance.purge import purge_above_thresholds
 from hopledger.plans.purchasing.contracts import (
@@ -75,6 +80,7 @@ from hopledger.plans.requests.booking import book_purchase_orders, book_sales_or
 from hopledger.plans.requests.cancellation import cancel_contracts, delete_documents
 from hopledger.plans.requests.fulfilment import build_prepayments, build_shipments
 from hopledger.plans.requests.imports import import_catalog_rows, import_purchase_headers
+from hopledger.plans.requests.nested_receipts import receive_nested_receipts
 from hopledger.plans.requests.receiving import admit_receipt_lines, receive_goods
 from hopledger.plans.requests.scheduling import schedule_deliveries
 from hopledger.plans.requests.settlement import settle_payments
@@ -103,6 +109,7 @@ from hopledger.streaming.catalogue import stream_catalog_prices
 from hopledger.streaming.decisions import stream_payment_settlement, stream_receipt_guard, stream_stock_balance
 from hopledger.streaming.intake import stream_request_intake
 from hopledger.streaming.matching import stream_prepayment_match
+from hopledger.streaming.purchases import stream_purchase_closing
 from hopledger.streaming.sales import stream_customer_spells, stream_daily_sales
 
 Job = Callable[..., DataFrame]
@@ -145,6 +152,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
     ),
     "finance": (
         monthly_financials,
+        month_end_position,
         payables_aging,
         exchange_gain_loss,
         allocate_prepayments,
@@ -156,6 +164,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         stock_totals,
         stock_reconciliation,
         month_end_stock,
+        stockout_spells,
         warehouse_utilization,
         reorder_suggestions,
         allocate_stock_to_backlog,
@@ -178,6 +187,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         import_catalog_rows,
         import_purchase_headers,
         receive_goods,
+        receive_nested_receipts,
         admit_receipt_lines,
         schedule_deliveries,
         settle_payments,
@@ -212,6 +222,8 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         merge_late_sales,
         cluster_sales_by_month,
         write_recent_sales_extract,
+        store_sales_by_contract,
+        lookup_by_document_or_beer,
         purge_above_thresholds,
     ),
     "learning": (
@@ -232,6 +244,7 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         stream_receipt_guard,
         stream_payment_settlement,
         stream_stock_balance,
+        stream_purchase_closing,
         stream_request_intake,
         stream_prepayment_match,
         stream_daily_sales,

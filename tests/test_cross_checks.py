@@ -6,8 +6,8 @@ from hopledger.jobs import JOBS, cross_check_sql
 from tests.support.datasets import bag, query, tuples
 
 WITH_SQL = [name for name, job in JOBS.items() if cross_check_sql(job)]
-READS_AN_EXPORT = ["import_normalized_schema", "import_table_files"]
-WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL + READS_AN_EXPORT]
+READS_OTHER_TABLES = ["import_normalized_schema", "import_table_files", "receive_nested_receipts"]
+WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL + READS_OTHER_TABLES]
 REPORTS = ["stock_cover", "product_profitability", "payables_calendar", "product_supply_profile", "customer_activity"]
 
 
