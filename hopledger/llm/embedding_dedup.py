@@ -51,8 +51,7 @@ def similar_vector_groups(vectors: DataFrame, subspaces: Subspaces = Subspaces()
         labels = connected_components(found.select(F.col("point").alias("a"), F.col("anchor").alias("b")))
         degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
         classes = points.select("point", "digest", "first_id", "copies").join(degrees, "point", "left")
-        classes = classes.where("copies > 1 OR links > 0").join(labels.withColumnRenamed("node", "point"), "point", "left")
-        classes = stage(classes)
+        classes = stage(classes.where("copies > 1 OR links > 0").join(labels, F.col("point") == F.col("node"), "left"))
         smallest = classes.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
 
         members = attach(rows.select("vec_id", "digest"), attach(classes, smallest, "component"), "digest")

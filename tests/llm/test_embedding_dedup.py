@@ -31,7 +31,12 @@ def clustered(dimensions, count):
 
 @pytest.mark.parametrize(
     "dimensions, subspaces",
-    [(64, Subspaces()), (64, Subspaces(tile_vectors=150)), (13, Subspaces(block_axes=3, tile_vectors=40)), (2, Subspaces())],
+    [
+        (64, Subspaces()),
+        (64, Subspaces(tile_vectors=150)),
+        (13, Subspaces(block_axes=3, tile_vectors=40)),
+        (2, Subspaces()),
+    ],
 )
 def test_links_and_components_equal_a_comparison_of_all_pairs(spark, dimensions, subspaces):
     vectors, labels = clustered(dimensions, 900)
