@@ -3,18 +3,20 @@
 A source that is to give 1.3 times its words takes each document once, and again with probability 0.3. The flight
 phase moves those probabilities to 0 or 1 along directions that change neither the expected words nor the expected
 documents. It runs in cells of bounded size, and again on what the cells leave open, until two documents per source
-remain at most. Landing rounds these, so a source misses its target by half a document at most.
+remain at most. Landing rounds these. No such direction moves a document that dwarfs the others, so those are decided
+first, keeping only the words, and a source misses its target by half an ordinary document at most.
 """
 
 from collections.abc import Mapping, Sequence
 from itertools import product
-from math import ceil
+from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopledger.functions.money import at_least_zero, or_zero
 from hopledger.llm.columns import WORD, document_key, or_empty, unused_name
 from hopledger.operators.joins import attach
 from hopledger.operators.running import number_rows
@@ -27,6 +29,10 @@ CELL_DOCUMENTS = 2048
 # Probabilities this close to 0 or 1 are settled.
 TOLERANCE = 1e-9
 
+# An outsize document holds more than this share of its source, which therefore has few, and more than twice the mean.
+OUTSIZE_SHARE = 0.01
+LARGEST_FIRST = [("size", "descending"), ("draw", "ascending")]
+
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -47,7 +53,8 @@ def plan_mix(
     Returns the key `doc`, `doc_id`, `source`, `size` in words, `source_size`, `target`, `copies` and `taken` words.
     The same rows and seed give the same result, however they are partitioned. A null source is a source. A text
     without words, or null, has size 0 and is not taken. Rows equal in id and text are one document, which belongs to
-    the first of their sources. No rows give no rows.
+    the first of their sources. A text of any length is taken whole or not at all, and the other documents of its source
+    make up the difference as far as they can. No rows give no rows.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or budget < 0 or max_repeats < 1 or cell_documents < 8:
@@ -63,10 +70,8 @@ def plan_mix(
         sources = stage(_weighted(stage(sources), weights))
         targets = _with_targets(sources, budget, max_repeats)
 
-        expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-        units = attach(sized, targets, "stratum").withColumns(
-            {"copies": expected, "draw": F.xxhash64(F.lit(seed), "doc")}
-        )
+        drawn = attach(sized, targets, "stratum").withColumn("draw", F.xxhash64(F.lit(seed), "doc"))
+        units = _with_expected_copies(drawn, max_repeats)
         largest = sources.agg(F.max("documents")).first()[0] or 0
         copies = F.round("copies").cast("long")
         return _settled(units, largest, cell_documents).select(
@@ -81,7 +86,10 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 2, seed: int = 0
 ) -> DataFrame:
-    """The mix that `plan_mix` decides: each document once per copy, numbered from 1 in `copy_no`."""
+    """The mix that `plan_mix` decides: each document once per copy, with all its columns.
+
+    The copies are numbered from 1 in `copy_no`, which replaces any column of that name.
+    """
     key, copies = unused_name(), unused_name()
     plan = plan_mix(docs, weights, budget, max_repeats, seed).where("copies > 0").select("doc", "copies")
     # Repeated rows are dropped by the join's key, in its exact type, so one shuffle of the texts serves both steps.
@@ -112,6 +120,21 @@ def fly(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray
     return np.array(chances)
 
 
+def decide_outsize(sizes: list[int], draws: list[float], words: int, target: float, max_repeats: int) -> list[int]:
+    """The copies of a source's largest documents, given largest first, when all its `words` are to give the `target`.
+
+    Each is drawn at the rate that is still needed, unless the documents after it could make up for only one outcome.
+    """
+    copies = []
+    for size, draw in zip(sizes, draws):
+        rate = min(max(target / words, 0), max_repeats)
+        words -= size
+        outcomes = [(count, target - count * size) for count in (int(rate + draw), floor(rate), ceil(rate))]
+        count, target = min(outcomes, key=lambda outcome: max(-outcome[1], outcome[1] - max_repeats * words, 0))
+        copies.append(count)
+    return copies
+
+
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Round what a flight left open so as to miss the word total least, and then the document total."""
     rounded = np.round(chances)
@@ -153,15 +176,37 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFr
         level, full_before = (budget * words - taken) / float(open_weight), full
 
 
+def _with_expected_copies(units: DataFrame, max_repeats: int) -> DataFrame:
+    """Give outsize documents their whole `copies`, and the others the one rate that then meets the target."""
+    size, words = F.col("size"), F.col("source_size")
+    is_outsize = (size > OUTSIZE_SHARE * words) & (size > 2 * words / F.col("documents"))
+
+    def decide(largest: pa.Table) -> pa.Table:
+        largest = largest.sort_by(LARGEST_FIRST)
+        source = (largest[name][0].as_py() for name in ("source_size", "target"))
+        copies = decide_outsize(largest["size"].to_pylist(), _uniform(largest).tolist(), *source, max_repeats)
+        return largest.append_column("copies", pa.array(copies, pa.float64()))
+
+    layout = units.withColumn("copies", F.lit(None).cast("double")).schema
+    decided = stage(units.where(is_outsize).groupBy("stratum").applyInArrow(decide, layout))
+    totals = decided.groupBy("stratum").agg(F.sum(size).alias("held"), F.sum(size * F.col("copies")).alias("given"))
+    rate = (F.col("target") - or_zero("given")) / (words - or_zero("held"))
+    expected = F.when(size > 0, F.least(at_least_zero(rate), F.lit(max_repeats))).otherwise(0.0)
+    others = attach(units.where(~is_outsize), totals, "stratum")
+    return others.select(*units.columns, expected.alias("copies")).union(decided)
+
+
+def _uniform(units: pa.Table) -> np.ndarray:
+    return (units["draw"].to_numpy().view(np.uint64) >> 11) / 2**53
+
+
 def _settled(units: DataFrame, most_documents: int, cell_documents: int) -> DataFrame:
     """Make the expected `copies` whole. A unit's `documents` bounds how many units its source has in this frame."""
 
     def settle_cell(cell: pa.Table) -> pa.Table:
-        # With the largest documents first, those left for landing tend to be the smallest.
-        cell = cell.sort_by([("size", "descending"), ("draw", "ascending")])
-        chances, whole = np.modf(cell["copies"].to_numpy())
-        sizes, keys = cell["size"].to_numpy(), cell["draw"].to_numpy().view(np.uint64)
-        chances = fly(chances, sizes, (keys >> 11) / 2**53)
+        cell = cell.sort_by(LARGEST_FIRST)
+        (chances, whole), sizes = np.modf(cell["copies"].to_numpy()), cell["size"].to_numpy()
+        chances = fly(chances, sizes, _uniform(cell))
         if cell["documents"][0].as_py() <= cell_documents:
             chances = land(chances, sizes)
         return cell.set_column(cell.column_names.index("copies"), "copies", [whole + chances])

@@ -42,6 +42,31 @@ def test_sources_meet_their_targets_however_the_rows_are_partitioned(spark):
     assert plan.where("abs(copies - target / source_size) >= 1").isEmpty()
 
 
+def plain_targets(sizes, weights, budget):
+    """Share the words by weight, and share again what exceeds twice a source's size, until nothing does."""
+    full = {}
+    while True:
+        left = {source: weight for source, weight in weights.items() if source not in full}
+        words = budget * sum(sizes.values()) - sum(full.values())
+        shares = {source: words * weight / sum(left.values()) for source, weight in left.items()}
+        if not (over := {source: 2 * sizes[source] for source in left if shares[source] > 2 * sizes[source]}):
+            return full | shares
+        full |= over
+
+
+def test_sources_with_outsize_documents_land_within_a_percent_of_plainly_computed_targets(spark):
+    dice, names = Random(3), [f"source{number:02}" for number in range(18)]
+    sizes = {name: [20_000, *(dice.randint(20, 400) for _ in range(199))] for name in names[:12]}
+    sizes |= {name: [min(int(30 * dice.paretovariate(1.1)), 5000) for _ in range(200)] for name in names[12:]}
+    listed = [(size, name) for name, own in sizes.items() for size in own]
+    docs = frame(spark, [(number, "w " * size, name) for number, (size, name) in enumerate(listed)], LAYOUT)
+    targets = plain_targets({name: sum(own) for name, own in sizes.items()}, dict(zip(names, (5, 2, 1) * 6)), 1.5)
+    plan = plan_mix(docs, (5, 2, 1), 1.5)
+    for source, target, taken in rows(plan.groupBy("source", "target").sum("taken")):
+        assert target == pytest.approx(targets[source]) and taken == pytest.approx(target, rel=0.01)
+    assert set(rows(plan, "copies")) == {(0,), (1,), (2,)}
+
+
 def test_odd_rows_named_weights_and_other_columns(spark):
     long = "w " * 200_000
     given = [(1, None, "a"), (2, " ", "empty"), (None, "x", "a"), (3, "y", None), (3, "y", None), (4, long, "a")]
