@@ -2,12 +2,12 @@
 
 Texts are compared as sequences of lower-cased words without punctuation; in scripts without spaces, each character
 is a word. For every item size, the documents' windows of that size are embedded and looked up among the items' keys,
-and each collision is verified by exact edit distance.
+and each collision is verified by exact edit distance. A long item is looked up by its passages, one of which must be
+within the tolerance if the whole is, and is then verified whole.
 A window is passed over only if it cannot match: too many of its words occur in no item of its size, or it has too few
 different ones. The documents are scanned where they lie, once per bounded block of the benchmark.
 """
 
-import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -37,56 +37,47 @@ TYPOGRAPHIC_MARKS = "[\u00a0«»\u2000-\u206f]"
 FULL_WIDTH_MARKS = "[\u3000-\u3004\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
 UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]\p{M}*"
 
-# Which UTF-8 bytes begin a character of a word.
-LEADING_BYTES = bytes(is_word and byte >> 6 != 0b10 for byte, is_word in enumerate(ALPHANUMERIC))
-
-PASSAGE_KEY = ("item_id", "line_no", "passage_no")
-PASSAGES = "item_id long, line_no long, passage_no long, symbols array<long>"
+WANTED = "item_id long, line_no long, symbols array<long>"
 DOCUMENT_KEY = "struct<doc_id:long,text_hash:long>"
-MATCHES = f"doc {DOCUMENT_KEY}, item_id long, line_no long, passage_no long, edits long, end_word long"
+MATCHES = f"doc {DOCUMENT_KEY}, item_id long, line_no long, passage_no long, words long, edits long, end_word long"
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """A passage has leaked if a stretch of a document is within `edit_percent` word edits per 100 of its words.
+    """An item has leaked if a stretch of a document is within `edit_percent` word edits per 100 of its words.
 
-    Unedited copies are always found, and nothing beyond the tolerance is reported. The hashing is repeated often
-    enough to find `recall` of the copies with the most edits allowed. Items under `min_words` must occur unedited.
-    If their words also have under `min_chars` characters, they occur in any text by chance, and are reported by
-    `unsearched_items` instead. At most `block_passages` passages, on average, are broadcast at a time.
+    That holds for items of every length; the edits are rounded down. Unedited copies are always found, and nothing
+    beyond the tolerance is reported. The hashing is repeated often enough to find `recall` of the copies with the most
+    edits allowed. Under `distinctive_words` a match may be chance, and is marked as short. At most `block_passages`
+    passages, on average, are broadcast at a time.
     """
 
     edit_percent: int = 15
     recall: float = 0.95
-    min_words: int = 8
+    distinctive_words: int = 8
     block_passages: int = 20_000
     seed: int = 0
-    min_chars: int = 16
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_percent <= 30 and 0 < self.recall < 1 and self.min_words > 0):
-            raise ValueError("edit_percent must be from 0 to 30, recall between 0 and 1, and min_words positive")
+        if not (0 <= self.edit_percent <= 30 and 0 < self.recall < 1):
+            raise ValueError("edit_percent must be from 0 to 30, and recall between 0 and 1")
 
     def edits(self, words: int) -> int:
         """The edits allowed in a passage of so many words."""
-        is_short_item = words < min(self.min_words, MAX_PASSAGE_WORDS // 2)
-        return 0 if is_short_item else words * self.edit_percent // 100
+        return words * self.edit_percent // 100
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """One row per place at which a passage of a benchmark (`item_id`, `text`) occurs in a document.
+    """One row per place at which an item of a benchmark (`item_id`, `text`), or a part of one, occurs in a document.
 
-    Each line of `min_words` or more is also searched for by itself, since cleaning may have removed an item's others.
-    Returns the document key `doc`, `item_id`, `line_no` (from 1; 0 for the whole item), `passage_no`, `edits`, and
-    `end_word`, the number of the document's words up to the end of the match; of adjoining matches the first best one
-    is given.
+    The `extent` of a match is the whole 'item', one distinctive 'line' of it, as cleaning may have removed the others,
+    or just a 'passage' of a long one. Also returns the document key `doc`, `item_id`, `line_no` (from 1; 0 for the
+    whole item), any `passage_no`, the `words` matched, whether that `is_short`, the `edits`, and `end_word`, the number
+    of the document's words up to the end of the match; of adjoining matches the first best one is given.
 
-    Null and empty texts match nothing on either side. Ids may be null or repeated, and repeated rows are reported
-    once. Texts of any length are searched whole. If either table is empty, so is the result. A warning gives the
-    number of `unsearched_items`, if there are any.
+    Texts without words, or null, match nothing on either side. Ids may be null or repeated, and repeated rows are
+    reported once. Texts of any length are searched whole. If either table is empty, so is the result.
     """
-    if skipped := unsearched_items(benchmark, tolerance).count():
-        warnings.warn(f"benchmark items too short to be searched for: {skipped}; see unsearched_items", stacklevel=2)
     spark = docs.sparkSession
     texts = docs.select(document_key().cast(DOCUMENT_KEY).alias("doc"), "text")
 
@@ -103,74 +94,70 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
             index.destroy()
 
     def build() -> DataFrame:
-        passages = stage(_passages(benchmark, tolerance).distinct())
-        blocks = max(ceil(passages.count() / tolerance.block_passages), 1)
-        block = F.pmod(F.xxhash64(*passages.columns), F.lit(blocks))
-        return stack(search(passages.where(block == number)) for number in range(blocks)).distinct()
+        wanted = stage(_wanted_texts(benchmark, tolerance).distinct())
+        (passages,) = wanted.agg(F.sum(F.ceil(F.size("symbols") / MAX_PASSAGE_WORDS))).first()
+        blocks = ceil((passages or 1) / tolerance.block_passages)
+        block = F.pmod(F.xxhash64(*wanted.columns), F.lit(blocks))
+        found = stack(search(wanted.where(block == number)) for number in range(blocks)).distinct()
+        extent = F.when(F.isnotnull("passage_no"), "passage").when(F.col("line_no") > 0, "line").otherwise("item")
+        return found.withColumns({"extent": extent, "is_short": F.col("words") < tolerance.distinctive_words})
 
     return stage_result(spark, build)
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """Add to every row whether it is `contaminated`, the sorted `item_ids` that `find_leaks` finds and `n_items`."""
-    leaks = find_leaks(docs, benchmark, tolerance).select("doc", "item_id").distinct()
-    findings = leaks.groupBy("doc").agg(F.sort_array(F.collect_list("item_id")).alias("ids"), F.count("*").alias("n"))
+    """Add to every row whether it is `contaminated`: whether `find_leaks` finds a whole item, or a line of one, in it.
+
+    Also adds those `n_items` and their sorted `item_ids`, where a null id counts as one and comes first, how many of
+    them are `n_short_items`, and the `n_partial_items` of which it holds just a passage. These five replace any columns
+    of their names.
+    """
+    is_leak = F.col("extent") != "passage"
+    by_item = find_leaks(docs, benchmark, tolerance).groupBy("doc", "item_id")
+    items = by_item.agg(F.bool_or(is_leak).alias("leaks"), F.bool_and("is_short").alias("is_short"))
+    findings = items.groupBy("doc").agg(
+        F.count_if("leaks").alias("n_items"),
+        F.count_if(F.col("leaks") & F.col("is_short")).alias("n_short_items"),
+        F.count_if(~F.col("leaks")).alias("n_partial_items"),
+        F.sort_array(F.collect_list(F.when(F.col("leaks"), F.struct("item_id"))))["item_id"].alias("item_ids"),
+    )
 
     def verdict(found: Column) -> Column:
         return F.struct(
-            found.isNotNull().alias("contaminated"),
-            F.coalesce(found["n"], F.lit(0)).alias("n_items"),
-            F.coalesce(found["ids"], F.array()).alias("item_ids"),
+            F.coalesce(found["n_items"] > 0, F.lit(False)).alias("contaminated"),
+            *[F.coalesce(found[name], F.lit(0)).alias(name) for name in findings.columns[1:-1]],
+            F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
         )
 
     return with_findings(docs, findings, verdict)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, unchanged."""
+    """The rows that `flag_contamination` does not call contaminated, unchanged."""
     name = unused_name()
-    leaks = find_leaks(docs, benchmark, tolerance).select(F.col("doc").alias(name))
+    leaks = find_leaks(docs, benchmark, tolerance).where("extent != 'passage'").select(F.col("doc").alias(name))
     return docs.join(leaks, document_key() == F.col(name), "left_anti")
 
 
-def unsearched_items(benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The `item_id` and `text` of the items that are too short to tell a leak from chance, empty ones included."""
-
-    def too_short(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in limited_batches(batches, SCAN_BYTES):
-            yield batch.filter(~_is_distinctive(_normal_words(batch["text"]), tolerance))
-
-    items = benchmark.select("item_id", "text")
-    return items.mapInArrow(too_short, items.schema)
-
-
 def _normal_words(texts: pa.Array) -> Words:
     breaks = f"{TYPOGRAPHIC_MARKS}|{FULL_WIDTH_MARKS}|({UNSPACED_CHARACTER})"
     return Words.of(pc.utf8_lower(pc.replace_substring_regex(texts, breaks, r" \1 ")), ALPHANUMERIC)
 
 
-def _is_distinctive(words: Words, tolerance: Tolerance, is_whole_item: np.ndarray | bool = True) -> np.ndarray:
-    """Which texts are searched for. A short line of a longer item is not, as it is often a stock instruction."""
-    chars = np.add.reduceat(np.frombuffer(words.data.translate(LEADING_BYTES), bool), words.offsets[:-1], dtype=int)
-    return (words.counts >= tolerance.min_words) | (is_whole_item & (chars >= max(tolerance.min_chars, 1)))
-
+def _wanted_texts(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Every item that has a word, and its distinctive lines; the others are often stock instructions."""
 
-def _passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in limited_batches(batches, SCAN_BYTES):
             words = _normal_words(batch["text"])
-            is_wanted = _is_distinctive(words, tolerance, batch["line_no"].to_numpy() == 0)
-            counts = np.where(is_wanted, -(-words.counts // MAX_PASSAGE_WORDS), 0)
-            by_item = np.split(words.hashes().view(np.int64), words.first[1:-1])
-            symbols = [each for item, count in zip(by_item, counts) if count for each in np.array_split(item, count)]
-            items, numbers = spread(counts)
-            named = batch.drop_columns("text").take(items).append_column("passage_no", pa.array(numbers))
-            yield named.append_column("symbols", pa.array(symbols, pa.list_(pa.int64())))
+            symbols = pa.ListArray.from_arrays(words.first.astype(np.int32), words.hashes().view(np.int64))
+            is_wanted = (batch["line_no"].to_numpy() == 0) | (words.counts >= tolerance.distinctive_words)
+            yield batch.drop_columns("text").append_column("symbols", symbols).filter(is_wanted & (words.counts > 0))
 
     lines = F.when(F.col("text").contains("\n"), lines_of("text")).otherwise(F.array())
     texts = benchmark.select("item_id", F.posexplode(F.array_prepend(lines, F.col("text"))))
     typed = texts.selectExpr("BIGINT(item_id) AS item_id", "BIGINT(pos) AS line_no", "col AS text")
-    return typed.mapInArrow(cut, PASSAGES)
+    return typed.mapInArrow(hashed, WANTED)
 
 
 @dataclass(frozen=True)
@@ -196,13 +183,16 @@ class _SizeTable:
 class _Index:
     """A block of the benchmark. `sizes_with_word` maps a word's hash slot to the sizes of the passages that have it."""
 
+    wanted: pa.RecordBatch
     passages: pa.RecordBatch
+    tolerance: Tolerance
     tables: list[_SizeTable]
     sizes_with_word: np.ndarray
 
     @classmethod
     def of(cls, block: pa.Table, tolerance: Tolerance) -> "_Index":
-        passages = pa.record_batch({name: block[name].combine_chunks() for name in block.column_names})
+        wanted = pa.record_batch({name: block[name].combine_chunks() for name in block.column_names})
+        passages = _passages(wanted["symbols"])
         sizes = pc.list_value_length(passages["symbols"]).to_numpy()
         vocabulary = len(pc.unique(passages["symbols"].flatten()))
         sizes_with_word, tables = np.zeros(1 << (16 * vocabulary).bit_length(), np.uint64), []
@@ -217,7 +207,7 @@ class _Index:
             order = np.argsort(keys)
             limits = size, tolerance.edits(size), _different_words(symbols).min()
             tables.append(_SizeTable(*limits, walks, keys[order], rows[order // repetitions]))
-        return cls(passages, tables, sizes_with_word)
+        return cls(wanted, passages, tolerance, tables, sizes_with_word)
 
     def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The verified matches in a batch of documents."""
@@ -232,21 +222,36 @@ class _Index:
             candidates = _candidates(table, words, symbols, sizes, np.flatnonzero(foreign <= table.edits))
             matches += self._verified(table, words, symbols, sorted(set(candidates)))
 
-        texts, passages, edits, ends = np.array(matches, np.int64).reshape(-1, 4).T
-        found = {name: self.passages[name].take(passages) for name in PASSAGE_KEY}
-        return pa.record_batch({"doc": batch["doc"].take(texts), **found, "edits": edits, "end_word": ends})
+        texts, owners, numbers, *figures = np.array(matches, np.int64).reshape(-1, 6).T
+        names = {name: self.wanted[name].take(owners) for name in ("item_id", "line_no")}
+        names["passage_no"] = pa.array(numbers, mask=numbers < 0)
+        found = dict(zip(("words", "edits", "end_word"), figures))
+        return pa.record_batch({"doc": batch["doc"].take(texts), **names, **found})
 
     def _verified(self, table: _SizeTable, words: Words, symbols: np.ndarray, candidates: list) -> Iterator[tuple]:
-        """Measure each passage against every run of overlapping windows that it collided with."""
+        """Around each run of windows that a passage collided with, measure its whole text, and failing that itself."""
         for (text, passage), group in groupby(candidates, lambda candidate: candidate[:2]):
-            pattern = self.passages["symbols"][passage].as_py()
+            owner, number, part = (column[passage].as_py() for column in self.passages.columns)
+            whole = self.wanted["symbols"][owner].as_py()
             starts = np.array([start for _, _, start in group])
             for run in np.split(starts, np.flatnonzero(np.diff(starts) > table.size) + 1):
-                begin = max(run[0] - table.size, words.first[text])
-                end = min(run[-1] + 2 * table.size, words.first[text + 1])
-                edits, length = best_match(pattern, symbols[begin:end].view(np.int64).tolist())
-                if edits <= table.edits:
-                    yield text, passage, edits, begin + length - words.first[text]
+                for passage_no, pattern in [(-1, whole), (number, part)][: 1 + (part != whole)]:
+                    begin = max(run[0] - 2 * len(pattern) + table.size, words.first[text])
+                    end = min(run[-1] + 2 * len(pattern), words.first[text + 1])
+                    edits, length = best_match(pattern, symbols[begin:end].view(np.int64).tolist())
+                    if edits <= self.tolerance.edits(len(pattern)):
+                        yield text, owner, passage_no, len(pattern), edits, begin + length - words.first[text]
+                        break
+
+
+def _passages(texts: pa.ListArray) -> pa.RecordBatch:
+    """Texts cut into passages of even size, each with the row of its text and its number there."""
+    sizes = pc.list_value_length(texts).to_numpy().astype(np.int64)
+    counts = -(-sizes // MAX_PASSAGE_WORDS)
+    owners, numbers = spread(counts)
+    starts = (np.cumsum(sizes) - sizes)[owners] + numbers * sizes[owners] // counts[owners]
+    symbols = pa.ListArray.from_arrays(np.append(starts, sizes.sum()).astype(np.int32), texts.flatten())
+    return pa.record_batch({"owner": owners, "number": numbers, "symbols": symbols})
 
 
 def _candidates(

@@ -1,11 +1,10 @@
 from random import Random
 
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from hopledger.llm.cgk import best_match
-from hopledger.llm.decontamination import Tolerance, drop_contaminated, find_leaks, flag_contamination, unsearched_items
+from hopledger.llm.decontamination import Tolerance, drop_contaminated, find_leaks, flag_contamination
 from tests.llm.corpus import documents, edit_distance, edited, frame, prose, with_clashes
 from tests.support.datasets import bag, ordered, rows
 
@@ -45,10 +44,10 @@ def test_odd_rows_on_both_sides(spark):
     items = [(1, ITEM), (1, ITEM), (2, ITEM), (3, None), (4, ""), (5, "the Nile"), (None, " ".join(long_item))]
     halves = ITEM.split(":")
     given = [(1, None), (2, ""), (3, halves[0]), (4, halves[1]), *[(5, f"“{ITEM.upper().replace(',', '\n')}”")] * 2]
-    docs = frame(spark, [*given, (None, f"{long} {ITEM}"), (6, " ".join(long_item[100:220]))])
+    docs = frame(spark, [*given, (None, f"{long} {ITEM}"), (6, " ".join(long_item[20:290]))])
     flagged = flag_contamination(with_clashes(docs, "doc", "item_ids"), frame(spark, items, BENCHMARK))
-    clean = [(number, False, 0, []) for number in (1, 2, 3, 4)]
-    leaked = [(5, True, 2, [1, 2]), (5, True, 2, [1, 2]), (None, True, 2, [1, 2]), (6, True, 1, [])]
+    clean = [(number, False, 0, []) for number in (1, 2, 3)]
+    leaked = [(4, True, 1, [5]), *[(doc_id, True, 3, [1, 2, 5]) for doc_id in (5, 5, None)], (6, True, 1, [None])]
     assert bag(rows(flagged, "doc_id", "contaminated", "n_items", "item_ids")) == bag(clean + leaked)
 
 
@@ -59,14 +58,23 @@ def test_what_is_left_of_an_item_after_lines_were_removed_is_found(spark):
     assert rows(leaks, "doc.doc_id", "line_no", "edits", "end_word") == [(0, 1, 0, 14)]
 
 
-def test_short_items_are_found_unedited_or_reported_as_unsearched(spark):
+def test_short_items_follow_the_same_rule_and_are_marked(spark):
     # Made-up quiz items, and documents that quote or misquote them.
-    items = ["Which river flows north through old Khartoum?", "Donaudampfschifffahrt", "the Nile", "Белый Нил, да?"]
+    items = ["Which river flows north through old Khartoum?", "Dampfschifffahrt", "what is 17 x 23 + 5?", "Нил, да?"]
     texts = [f"Quiz: {items[0].upper()}", items[0].replace("north", "south"), f"Die {items[1]}.", *items[2:]]
-    docs, benchmark = documents(spark, texts), frame(spark, enumerate(items), BENCHMARK)
-    with pytest.warns(UserWarning, match="searched for: 2;"):
-        assert ordered(find_leaks(docs, benchmark), "doc.doc_id", "item_id", "edits") == [(0, 0, 0), (2, 1, 0)]
-    assert ordered(unsearched_items(benchmark), "item_id") == [(2,), (3,)]
+    docs = documents(spark, [*texts, items[2].replace("23", "24")])
+    leaks = find_leaks(docs, frame(spark, enumerate(items), BENCHMARK)).where("is_short AND extent = 'item'")
+    assert ordered(leaks, "doc.doc_id", "item_id", "edits") == [(0, 0, 0), (1, 0, 1), (2, 1, 0), (3, 2, 0), (4, 3, 0)]
+
+
+def test_long_items_follow_the_same_rule_and_mere_passages_are_marked(spark):
+    items = {size: [f"w{size}x{number}" for number in range(size)] for size in (64, 66, 300)}
+    quoted = [(64, 50), (64, 55), (66, 33), (66, 56), (66, 57), (300, 120), (300, 254), (300, 255)]
+    docs = documents(spark, [" ".join(items[size][:count]) for size, count in quoted])
+    flagged = flag_contamination(docs, frame(spark, zip(items, map(" ".join, items.values())), BENCHMARK))
+    leaked = [size - count <= size * 15 // 100 for size, count in quoted]
+    expected = [(at, leaked[at], size > 64 and not leaked[at]) for at, (size, _) in enumerate(quoted)]
+    assert ordered(flagged, "doc_id", "contaminated", "n_partial_items") == expected
 
 
 def test_items_in_scripts_without_spaces_are_found_inside_a_sentence(spark):
