@@ -123,6 +123,11 @@ def format_conversations(
     return with_fields(conversations, let(placed, _summary)).drop("pieces")
 
 
+def format_text_turns(turns: DataFrame) -> DataFrame:
+    """`format_conversations` for rows that have one `text` in place of their parts."""
+    return format_conversations(turns.withColumn("parts", F.array(part("text", text=F.col("text")))))
+
+
 def parse_turns(formatted: Column) -> Column:
     """Read a formatted conversation back as an array of `role` and `text`, leaving the attachments out."""
 

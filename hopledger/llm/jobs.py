@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopledger.business import TODAY
-from hopledger.llm.chat import format_conversations, part
+from hopledger.llm.chat import audit_formatting, format_text_turns
 from hopledger.llm.collocations import mine_collocations
 from hopledger.llm.columns import words_of
 from hopledger.llm.conversation_repair import repair_conversations, repair_report
@@ -44,8 +44,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Each conversation of plain-text turns as one formatted example with its loss mask."""
-    turns = read_table(spark, folder, "conversations")
-    return format_conversations(turns.withColumn("parts", F.array(part("text", text=F.col("text")))))
+    return format_text_turns(read_table(spark, folder, "conversations"))
+
+
+def chat_read_back(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and digests of what can be read back from each of the `chat_examples`."""
+    return audit_formatting(chat_examples(spark, folder))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +90,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Which benchmark items each document contains."""
     flagged = flag_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
-    return flagged.select("doc_id", "contaminated", "n_items", "item_ids")
+    return flagged.select("doc_id", "contaminated", "n_items", "item_ids", "n_short_items", "n_partial_items")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from hopledger.llm import jobs
 from tests.support.datasets import bag, rows, tuples
 
 WITH_SQL = [
+    jobs.chat_read_back,
     jobs.repeated_passages,
     jobs.near_duplicates,
     jobs.quality_verdicts,
@@ -20,7 +21,7 @@ WITH_SQL = [
 @pytest.mark.parametrize("job", WITH_SQL)
 def test_job_agrees_with_its_sql(spark, small_data, job):
     with duckdb.connect() as database:
-        for name in ("documents", "pages", "embeddings"):
+        for name in ("documents", "pages", "embeddings", "conversations"):
             database.execute(f"CREATE VIEW {name} AS FROM '{small_data}/{name}.parquet'")
         expected = database.sql(cross_check_sql(job)).to_arrow_table()
     assert bag(rows(job(spark, small_data), *expected.column_names)) == bag(tuples(expected))
@@ -46,6 +47,7 @@ def test_the_passes_over_repeated_passages_share_one_shuffle_of_the_texts(spark,
     assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("FileScan") == 1
 
 
-def test_every_conversation_becomes_one_example(spark, tiny_data):
+@pytest.mark.parametrize("job", [jobs.chat_examples, jobs.conversation_repairs])
+def test_every_conversation_becomes_one_row(spark, tiny_data, job):
     conversations = jobs.read_table(spark, tiny_data, "conversations").select("conv_id").distinct()
-    assert bag(rows(jobs.chat_examples(spark, tiny_data), "conv_id")) == bag(rows(conversations))
+    assert bag(rows(job(spark, tiny_data), "conv_id")) == bag(rows(conversations))
