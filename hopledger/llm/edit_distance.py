@@ -1,4 +1,9 @@
-"""Bounded edit distance between strings, in built-in column functions. Characters are code points."""
+"""Bounded edit distance between strings of any length, in built-in column functions. Characters are code points.
+
+Myers' bit-vector algorithm (1999) holds a column of the distance matrix as the bits at which it rises and falls. The
+matrix is cut into stripes of as many rows as a word has bits, and each stripe is walked only across the band of
+diagonals that a cheap enough path can visit (Ukkonen, 1985), in as many words as that takes.
+"""
 
 from collections.abc import Callable
 from functools import reduce
@@ -8,56 +13,56 @@ from pyspark.sql import functions as F
 
 from hopledger.llm.columns import let
 
-# The band and the carry of one addition must fit in a signed 64-bit integer.
-MOST_EDITS = 30
-
-# The built-in distance takes time in the square of the length, so longer strings are tried on a narrow band first.
-LONG_CHARS, NARROW_EDITS = 5000, 8
+# A word and the carry of one addition must fit in a signed 64-bit integer.
+BITS = 62
+WORD = (1 << BITS) - 1
 
+# A band begins one word wide, and grows by this power of two for as long as it proves too narrow.
+GROWTH_BITS = 2
 
-def banded_distance(a: Column, b: Column, max_edits: int) -> Column:
-    """The Levenshtein distance of two non-null strings if it is at most `max_edits`, and `max_edits + 1` if not.
-
-    What the strings have in common at both ends is skipped first, which leaves little of two similar lines.
-    """
-    if not 0 <= max_edits <= MOST_EDITS:
-        raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}")
+# The built-in distance takes time in the square of the length, so it is given so many characters at most.
+SCREEN_CHARS = 1024
 
-    def walk(*cores: Column) -> Column:
-        first, second = (F.array_remove(F.split(core, ""), "") for core in cores)
-        return let(first, lambda rows: let(second, lambda columns: _walk_band(rows, columns, max_edits)))
 
-    return _of_cores(a, b, walk)
+def is_within(a: Column, b: Column, edits: Column) -> Column:
+    """Whether two non-null strings are at most `edits` apart, for a bound of any size that may vary by row.
 
+    What they have in common at both ends is skipped, and the rest takes time in proportion to its length and distance.
+    """
 
-def is_within(a: Column, b: Column, edits: Column) -> Column:
-    """Whether two non-null strings are at most `edits` apart, for a bound of any size that may vary by row."""
+    def decide(rows: Column, columns: Column) -> Column:
+        def widen(is_found: Column, attempt: Column) -> Column:
+            band = F.least(BITS * _bit(GROWTH_BITS * attempt), edits).cast("int")
+            return is_found | let(band, lambda bound: _banded_distance(rows, columns, bound) <= bound)
 
-    def decide(first: Column, second: Column) -> Column:
-        is_worth_trying = (F.length(first) > LONG_CHARS) & (edits >= NARROW_EDITS)
-        is_close = is_worth_trying & (banded_distance(first, second, NARROW_EDITS) <= NARROW_EDITS)
-        return is_close | (F.call_function("levenshtein", first, second, edits.cast("int")) >= 0)
+        attempts = F.ceil(F.log2(F.greatest((edits - 0.5) / BITS, F.lit(1))) / GROWTH_BITS).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), attempts), F.lit(False), widen)
 
-    return _of_cores(a, b, decide)
+    def of_cores(first: Column, second: Column) -> Column:
+        # The same ending on both changes no distance, and fills the last stripe.
+        ending = F.repeat(F.lit(" "), BITS - F.length(first) % BITS)
+        rows, columns = (F.array_remove(F.split(F.concat(core, ending), ""), "") for core in (first, second))
+        return let(rows, lambda bound: let(columns, lambda others: decide(bound, others)))
 
+    return _without_common_ends(a, b, of_cores)
 
-def bigram_parities(text: Column) -> Column:
-    """A 64-bit signature in which every pair of neighbouring characters flips one bit."""
 
-    def signature(chars: Column) -> Column:
-        bits = F.transform(chars, lambda char, at: _bit(F.hash(char, F.get(chars, at + 1))))
-        return F.aggregate(bits, _long(0), lambda flipped, bit: flipped.bitwiseXOR(bit))
+def may_be_within(a: Column, b: Column, edits: Column) -> Column:
+    """False only for strings that are more than `edits` apart.
 
-    return let(F.split(text, ""), signature)
+    Functions on arrays are interpreted, so where nearly all pairs fail, the built-in distance rules them out sooner
+    than the band can. Cutting two strings to one length at most doubles their distance.
+    """
 
+    def screen(first: Column, second: Column) -> Column:
+        is_whole = F.greatest(F.length(first), F.length(second)) <= SCREEN_CHARS
+        heads = (F.substring(text, 1, SCREEN_CHARS) for text in (first, second))
+        return F.call_function("levenshtein", *heads, F.when(is_whole, edits).otherwise(2 * edits).cast("int")) >= 0
 
-def may_be_within(signature: Column, other: Column, max_edits: int) -> Column:
-    """False only for strings that are more than `max_edits` apart: one edit flips four parities at most."""
-    return F.bit_count(signature.bitwiseXOR(other)) <= 4 * max_edits
+    return F.when(F.length(a) <= SCREEN_CHARS, screen(a, b)).otherwise(_without_common_ends(a, b, screen))
 
 
-def _of_cores(a: Column, b: Column, measure: Callable[[Column, Column], Column]) -> Column:
-    """Apply `measure` to the strings without what they have in common at both ends."""
+def _without_common_ends(a: Column, b: Column, measure: Callable[[Column, Column], Column]) -> Column:
     shorter = F.least(F.length(a), F.length(b))
 
     def between(head: Column, tail: Column) -> Column:
@@ -79,41 +84,100 @@ def _common_length(end: Callable[[Column, Column], Column], a: Column, b: Column
     return F.aggregate(F.sequence(F.log2(limit + 1).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), extend)
 
 
-def _walk_band(rows: Column, columns: Column, max_edits: int) -> Column:
-    """Myers' bit-vector algorithm on a diagonal band of the distance matrix (Hyyrö, 2003).
+def _banded_distance(rows: Column, columns: Column, bound: Column) -> Column:
+    """The distance of two lists of characters if it is at most `bound`, and a higher number if not.
 
-    Bit `k` stands for the diagonal `k - max_edits`. `up` and `down` mark where a column's values rise and fall.
-    `edits` follows the diagonal that ends in the last cell; it never falls, so the walk idles once it is too high.
+    Between stripes passes the matrix's row along the band: its first value, `corner`, and an `edge` of words that say
+    where it rises and falls. `edits` follows the diagonal that ends in the last cell; it never falls, so the walk idles
+    once it is too high.
     """
-    width = 2 * max_edits + 1
-    band, above_first_row = (1 << width) - 1, (1 << max_edits) - 1
-    surplus = F.size(rows) - F.size(columns)
+    surplus = F.size(columns) - F.size(rows)
+    spare = F.shiftright(F.greatest(bound - F.abs(surplus), F.lit(0)), 1)
+    behind, span = spare + F.greatest(-surplus, F.lit(0)), BITS + F.abs(surplus) + 2 * spare
+
+    def state(corner: Column, edge: Column) -> Column:
+        climbs = F.transform(edge, lambda word, at: _climb(word, _low_bits(behind + surplus - BITS * at)))
+        edits = F.aggregate(climbs, corner, lambda value, climb: value + climb)
+        return F.struct(corner.alias("corner"), edge.alias("edge"), edits.alias("edits"))
+
+    def step(before: Column, top: Column) -> Column:
+        def moved_on(below: Column) -> Column:
+            edge = F.array_append(F.slice(below, 2, F.size(below)), _word(_long(WORD), _long(0)))
+            return state(before["corner"] + BITS + _climb(below[0], _long(WORD)), edge)
+
+        across = F.transform(F.sequence(top - behind, top - behind + span - 1), lambda at: F.get(columns, at))
+        below = let(_match_words(F.slice(rows, top + 1, BITS), across), lambda found: _stripe(found, before["edge"]))
+        return F.when(before["edits"] > bound, before).otherwise(let(below, moved_on))
+
+    def first_row(at: Column) -> Column:
+        falls = _low_bits(behind - at)
+        return _word(WORD - falls, falls)
+
+    start = let(F.transform(F.sequence(F.lit(0), span - 1, F.lit(BITS)), first_row), lambda edge: state(behind, edge))
+    return F.aggregate(F.sequence(F.lit(0), F.size(rows) - 1, F.lit(BITS)), start, step)["edits"]
+
 
-    def state(up: Column, down: Column, edits: Column) -> Column:
-        return F.struct(up.alias("up"), down.alias("down"), edits.alias("edits"))
+def _match_words(rows: Column, columns: Column) -> Column:
+    """For each column, the bits of the rows that have its character."""
 
-    def step(before: Column, at: Column) -> Column:
-        up, down = before["up"], before["down"]
-        equal = [F.get(rows, at + (k - max_edits)) == F.get(columns, at) for k in range(width)]
-        matches = _either(*[F.when(each, _long(1 << k)).otherwise(_long(0)) for k, each in enumerate(equal)])
+    def bits(latest_first: Column, words: Column, char: Column) -> Column:
+        return F.coalesce(F.get(words, F.array_position(latest_first, char).cast("int") - 1), _long(0))
 
-        def unchanged_diagonals(match: Column) -> Column:
-            return _either((match.bitwiseAND(up) + up).bitwiseXOR(up), match, down).bitwiseAND(band)
+    def looked_up(latest_first: Column) -> Column:
+        def add_row(words: Column, row: Column) -> Column:
+            earlier = bits(F.slice(latest_first, BITS + 1 - row, row), words, latest_first[BITS - 1 - row])
+            return F.concat(F.array(earlier + _bit(row)), words)
+
+        every = F.aggregate(F.sequence(F.lit(0), F.lit(BITS - 1)), F.array().cast("array<long>"), add_row)
+        return let(every, lambda words: F.transform(columns, lambda char: bits(latest_first, words, char)))
+
+    return let(F.reverse(rows), looked_up)
+
+
+def _stripe(matches: Column, above: Column) -> Column:
+    """The edge below a stripe, from the edge above it. `up` and `down` mark where a column rises and falls."""
+
+    def column(up: Column, down: Column, rises: Column, falls: Column) -> Column:
+        return F.struct(up.alias("up"), down.alias("down"), rises.alias("rises"), falls.alias("falls"))
+
+    def step(before: Column, match: Column) -> Column:
+        # A word of the edge gives up a bit of the row above at its low end, and takes one of the row below at its top.
+        up, down, rose, fell = (before[name] for name in ("up", "down", "rises", "falls"))
+        match = _either(match, fell.bitwiseAND(1))
 
         def after(same: Column) -> Column:
-            rises = _either(down, F.bitwise_not(_either(same, up)))
-            below = F.shiftright(same, 1)
-            return state(
-                _either(same.bitwiseAND(up), F.bitwise_not(_either(below, rises))).bitwiseAND(band),
-                below.bitwiseAND(rises),
-                before["edits"] + 1 - F.bit_get(same, surplus + max_edits),
+            rises, falls = _either(down, F.bitwise_not(_either(same, up))), same.bitwiseAND(up)
+            rising = _either(F.shiftleft(rises, 1), rose.bitwiseAND(1))
+            falling = _either(F.shiftleft(falls, 1), fell.bitwiseAND(1))
+            return column(
+                _either(falling, F.bitwise_not(_either(same, rising))).bitwiseAND(WORD),
+                same.bitwiseAND(rising),
+                _either(F.shiftright(rose, 1), rises.bitwiseAND(1 << BITS - 1)),
+                _either(F.shiftright(fell, 1), falls.bitwiseAND(1 << BITS - 1)),
             )
 
-        return F.when(before["edits"] > max_edits, before).otherwise(let(let(matches, unchanged_diagonals), after))
+        return let(_either((match.bitwiseAND(up) + up).bitwiseXOR(up), match, down).bitwiseAND(WORD), after)
+
+    def cross(crossed: Column, word: Column) -> Column:
+        last, own = F.element_at(crossed, -1), F.slice(matches, BITS * (F.size(crossed) - 1) + 1, BITS)
+        start = column(last["up"], last["down"], word["rises"], word["falls"])
+        return F.array_append(crossed, F.aggregate(own, start, step))
 
-    start = state(_long(band - above_first_row), _long(above_first_row), F.abs(surplus))
-    end = F.aggregate(F.transform(columns, lambda _, at: at), start, step)
-    return F.least(end["edits"], F.lit(max_edits + 1))
+    def aligned(word: Column, at: Column) -> Column:
+        used = F.least(F.size(matches) - BITS * at, F.lit(BITS))
+        rises, falls = (F.call_function("shiftright", word[name], BITS - used) for name in ("rises", "falls"))
+        return _word(rises + WORD - _low_bits(used), falls)
+
+    crossed = F.aggregate(above, F.array(column(_long(WORD), *[_long(0)] * 3)), cross)
+    return F.transform(F.slice(crossed, 2, F.size(above)), aligned)
+
+
+def _word(rises: Column, falls: Column) -> Column:
+    return F.struct(rises.alias("rises"), falls.alias("falls"))
+
+
+def _climb(word: Column, bits: Column) -> Column:
+    return F.bit_count(word["rises"].bitwiseAND(bits)) - F.bit_count(word["falls"].bitwiseAND(bits))
 
 
 def _long(value: int) -> Column:
@@ -124,5 +188,9 @@ def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", _long(1), position)
 
 
+def _low_bits(count: Column) -> Column:
+    return _bit(F.least(F.greatest(count, F.lit(0)), F.lit(BITS))) - 1
+
+
 def _either(*vectors: Column) -> Column:
     return reduce(lambda left, right: left.bitwiseOR(right), vectors)

@@ -84,10 +84,21 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     return index.verified(index.pairs_with_hubs().union(index.pairs_across(alone))).distinct(), index.membership
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the rows with the smallest id of each group of `near_duplicate_groups`, and those with a null id."""
-    name = unused_name()
-    later = near_duplicate_groups(docs, similarity).where("doc_id != component_id").select(F.col("doc_id").alias(name))
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), earlier_versions: DataFrame | None = None
+) -> DataFrame:
+    """Keep the rows with the smallest id of each group of `near_duplicate_groups`, and those with a null id.
+
+    Documents also link through the texts that their ids have in `earlier_versions`, such as those before cleaning.
+    """
+    name, texts = unused_name(), docs.select("doc_id", "text")
+    if earlier_versions is not None:
+        current = texts.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("text_hash"))
+        earlier = earlier_versions.select("doc_id", "text").join(current, "doc_id")
+        changed = earlier.where(F.xxhash64("text") != F.col("text_hash")).drop("text_hash")
+        texts = texts.union(stage_result(docs.sparkSession, lambda: changed))
+    groups = near_duplicate_groups(texts, similarity)
+    later = groups.where("doc_id != component_id").select(F.col("doc_id").alias(name))
     return docs.join(later, F.col("doc_id") == F.col(name), "left_anti")
 
 

@@ -1,133 +1,90 @@
-"""Removing lines that repeat an earlier line exactly or nearly, by a segment-partition edit join.
+"""Removing lines that repeat an earlier line exactly or nearly, in built-in functions.
 
-After Li, Deng, Wang and Feng, "Pass-Join" (2011). A line is cut into `max_edits + 1` segments, so that one of them
-survives any `max_edits` edits. Segments are indexed under their number and width, and the width follows from the
-line's length. A line probes only the widths of lengths within `max_edits` of its own, and only the few substrings
-at which a surviving segment can lie. Lines that are long enough to be allowed more edits are joined by
-`long_lines`. Everything runs in built-in functions.
+Equal lines are found by their digests. The different ones then go through the segment-partition edit join of
+`line_join`, under one rule and one verifier for every length.
 """
 
-from math import ceil, inf
+from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.llm.columns import WORD, document_key, let, lines_of, unused_name, with_fields, with_findings
-from hopledger.llm.edit_distance import banded_distance, bigram_parities, may_be_within
-from hopledger.llm.line_templates import recut
-from hopledger.llm.long_lines import near_earlier_lines
+from hopledger.llm.line_join import near_earlier_lines, suspects
+from hopledger.llm.line_segments import length_classes
 from hopledger.operators.joins import attach, stack
 from hopledger.sources.scratch import stage, stage_result
 
-# Two lines are near if they are within this share of the longer one's length, or within so many edits.
+# Two lines are near if they are within this share of the longer one's length.
 EDIT_PERCENT = 5
-MAX_EDITS = 2
-MIN_FUZZY_CHARS = 30
 
-# Tables with a row for every line or key keep these flat, as plain columns shuffle and sort faster than structs.
-PLACE = ("doc_id", "text_hash", "line_no")
-DIGEST = ("digest_high", "digest_low")
-COMPARED = ("place", "line", "length", "parities")
+# The length classes of a large corpus are joined in several passes, so that the disk holds the keys of one at a time.
+PASS_BYTES, MOST_PASSES = 100_000_000, 16
 
-# A longer index list is sliced. Every slice receives all probes, so slices grow in size as well as in number.
-SLICE_LINES = 64
+DIGEST = ("id", "second_hash")
 
-# A list is crowded if it has more lines than this on both sides. Its lines are then cut anew, up to so many times.
-CROWDED_LINES, RECUTS = 2048, 3
 
-# Lines of similar length share a segment width, which is rounded down to this many binary digits.
-WIDTH_DIGITS = 4
-
-
-def remove_duplicate_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS, percent: int = EDIT_PERCENT
-) -> DataFrame:
+def remove_duplicate_lines(docs: DataFrame, percent: int = EDIT_PERCENT) -> DataFrame:
     """Return every row without its `duplicate_lines`, and with `n_lines`, `n_exact_lines` and `n_near_lines`.
 
     A null text stays null and has no lines; a text that loses all its lines becomes empty. Rows that are equal in
-    id and text are one document, and each gets that document's result. No rows give no rows.
+    id and text are one document, and each gets that document's result. The three counts replace any columns of their
+    names, and all others stay. No rows give no rows.
     """
-    return with_findings(docs, _removals(docs, max_edits, min_fuzzy_chars, percent), _cleaned)
+    return with_findings(docs, _removals(docs, percent), _cleaned)
 
 
-def filter_duplicate_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS, percent: int = EDIT_PERCENT
-) -> DataFrame:
-    """As `remove_duplicate_lines`, but add no columns, and drop the rows that lose all their words."""
+def filter_duplicate_lines(docs: DataFrame, percent: int = EDIT_PERCENT, min_words: int = 1) -> DataFrame:
+    """As `remove_duplicate_lines`, but add no columns, and drop the rows that it cuts to fewer than `min_words`."""
     name = unused_name()
-    removals = _removals(docs, max_edits, min_fuzzy_chars, percent)
-    cleaned = with_findings(docs, removals, lambda found: F.struct(_cleaned(found)["text"].alias(name)))
-    is_left = F.col(name).eqNullSafe(F.col("text")) | F.col(name).rlike(WORD)
+    cleaned = with_findings(docs, _removals(docs, percent), lambda found: F.struct(_cleaned(found)["text"].alias(name)))
+    is_left = F.col(name).eqNullSafe(F.col("text")) | (F.regexp_count(name, F.lit(WORD)) >= min_words)
     return cleaned.where(is_left).withColumn("text", F.col(name)).drop(name)
 
 
-def duplicate_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS, percent: int = EDIT_PERCENT
-) -> DataFrame:
+def duplicate_lines(docs: DataFrame, percent: int = EDIT_PERCENT) -> DataFrame:
     """The lines that repeat an earlier one, as the document key `doc`, `line_no` from 0, and `is_exact`.
 
-    Lines are ordered by `doc_id` (null first, ties by a hash of the text) and line number. A line is a duplicate if
-    an earlier line of the input equals it, or is near it and both have at least `min_fuzzy_chars` characters. Near
-    means within `percent` character edits per 100 characters of the longer line, or `max_edits` if that is more.
-    Blank lines are never duplicates. Lines of any length are compared whole.
+    Lines are ordered by `doc_id` (null first, ties by a hash of the text) and line number. A line is a duplicate if an
+    earlier line of the input is within `percent` character edits per 100 characters of the longer of the two, rounded
+    down. Blank lines are never duplicates. Lines of any length are compared whole.
     """
-    if not 0 <= max_edits < min_fuzzy_chars:
-        raise ValueError("lines that are compared loosely must be longer than max_edits, which cannot be negative")
     if not 0 <= percent < 50:
         raise ValueError("percent must be at least 0 and under 50")
-    # From this length on, the share allows more than `max_edits`.
-    long_chars = ceil(100 * (max_edits + 1) / percent) if percent else inf
-    texts = with_fields(docs.select("doc_id", "text"), F.struct(document_key().alias("doc"))).drop("doc_id")
-
-    def build() -> DataFrame:
-        occurrences = stage(_occurrences(texts, max_edits, min_fuzzy_chars, long_chars))
-        repeats = occurrences.groupBy(*DIGEST).agg(F.min(_place()).alias("first"), F.count("*").alias("n"))
-        marked = attach(occurrences, repeats.where("n > 1").drop("n"), DIGEST)
-        is_first = F.isnull("first") | (_place() == F.col("first"))
-        keys = F.when(is_first, F.col("keys"))
-        marked = stage(marked.select(*PLACE, is_first.alias("is_first"), keys.alias("keys")))
-
-        exact = marked.where("NOT is_first").select(_place().alias("place"), F.lit(True).alias("is_exact"))
-        entries = marked.where("is_first").select(*PLACE, F.posexplode("keys").alias("at", "key"))
-        hits = stage(_shared_keys(entries.withColumn("is_segment", F.col("at") <= max_edits).drop("at")))
-        near = _near_an_earlier_line(stage(_with_lines(hits, texts)), max_edits, RECUTS)
-        if percent:
-            lines = stage(_numbered_lines(texts, exact, max(min_fuzzy_chars, long_chars - max_edits - 1)))
-            near = near.union(near_earlier_lines(lines, percent))
-        return exact.union(near.select("place", F.lit(False))).select("place.*", "is_exact")
-
-    return stage_result(docs.sparkSession, build).distinct()
-
-
-def with_segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Add a `line`'s `length` and `keys`: the hashes of its `max_edits + 1` segments, then of its other probes.
-
-    Segments lie side by side from the start of the line, except that the last one is at its end. Take the first
-    segment `i` with at most `i` edits up to its end. It is untouched and has moved by `i` characters at most; and
-    if it is the last one, no edit follows it.
-    """
-    own = [(number, 0) for number in range(max_edits + 1)]
-    moved = [(number, shift) for number in range(max_edits) for shift in range(-number, number + 1) if shift]
-    length, changes = F.col("length"), {"width": 0, "narrower": -max_edits, "wider": max_edits}
-
-    def keys(width: Column) -> Column:
-        def key(number: int, shift: int) -> Column:
-            start = length - width if number == max_edits else number * width + shift
-            return F.xxhash64(width, F.lit(number), F.substring("line", start + 1, width))
+    spark = docs.sparkSession
+    texts = with_fields(docs.select("doc_id", "text"), F.struct(document_key().alias("doc")))
+    lines = texts.select("doc", F.posexplode_outer(lines_of("text")).alias("line_no", "line"))
+    digest = [F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(DIGEST)]
+    place = F.struct("doc", "line_no").alias("place")
+    occurrences = lines.where(F.col("line").rlike(WORD)).select(place, "line", *digest)
+
+    def repeats_and_suspects() -> DataFrame:
+        passes = min(ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / PASS_BYTES), MOST_PASSES)
+        firsts = occurrences.groupBy(*DIGEST).agg(
+            F.min("place").alias("place"), F.any_value("line").alias("line"), F.count("*").alias("copies")
+        )
+        members = firsts.withColumn("length", F.length("line"))
+        members = members.select("*", F.posexplode_outer(length_classes(percent)).alias("nth", "length_class"))
+        members = stage(members.withColumn("pass", F.col("length_class") % passes), partition_by=["pass"])
 
-        return F.array(*[key(*each) for each in own + moved])
+        repeated = members.where("copies > 1 AND coalesce(nth, 0) = 0").select(*DIGEST, F.col("place").alias("first"))
+        repeats = attach(occurrences.drop("line"), repeated, DIGEST, "inner").where("place != first").select("place")
+        by_pass = (members.where(F.col("pass") == number) for number in range(passes))
+        found = [stage_result(spark, partial(suspects, some, percent)) for some in by_pass]
+        return stack([repeats, stack(found).select("place", "line").dropDuplicates(["place"])])
 
-    def other_keys(width: Column) -> Column:
-        return F.when(width != F.col("width"), keys(width)).otherwise(F.array())
+    def build() -> DataFrame:
+        found = stage_result(spark, repeats_and_suspects)
+        exact = found.where("line IS NULL").select("place.*", F.lit(True).alias("is_exact"))
+        near = near_earlier_lines(found.where("line IS NOT NULL"), percent)
+        return exact.union(near.select("place.*", F.lit(False)))
 
-    # Plain columns keep this in generated code, which a function over an array would leave.
-    widths = {name: _segment_width(length + change, max_edits) for name, change in changes.items()}
-    every = F.concat(keys(F.col("width")), other_keys(F.col("narrower")), other_keys(F.col("wider")))
-    return lines.withColumn("length", F.length("line")).withColumns(widths).withColumn("keys", every).drop(*widths)
+    return stage_result(spark, build).distinct()
 
 
-def _removals(docs: DataFrame, max_edits: int, min_fuzzy_chars: int, percent: int) -> DataFrame:
-    by_doc = duplicate_lines(docs, max_edits, min_fuzzy_chars, percent).groupBy("doc")
+def _removals(docs: DataFrame, percent: int) -> DataFrame:
+    by_doc = duplicate_lines(docs, percent).groupBy("doc")
     # Sets ignore repeats, so the optimizer leaves out the shuffle that makes the lines distinct.
     exact = F.collect_set(F.when(F.col("is_exact"), F.col("line_no")))
     return by_doc.agg(F.collect_set("line_no").alias("line_nos"), F.size(exact).cast("long").alias("n_exact"))
@@ -147,113 +104,3 @@ def _cleaned(found: Column) -> Column:
         )
 
     return let(lines_of("text"), of_lines)
-
-
-def _segment_width(length: Column, max_edits: int) -> Column:
-    widest = F.greatest((length / (max_edits + 1)).cast("int"), F.lit(1))
-    dropped_digits = F.greatest(F.log2(widest + 0.5).cast("int") + 1 - WIDTH_DIGITS, F.lit(0))
-    return widest.bitwiseAND(F.call_function("shiftleft", F.lit(-1), dropped_digits))
-
-
-def _place() -> Column:
-    return F.struct(F.struct("doc_id", "text_hash").alias("doc"), "line_no")
-
-
-def _occurrences(texts: DataFrame, max_edits: int, min_fuzzy_chars: int, long_chars: float) -> DataFrame:
-    """Each non-blank line's place, 128-bit digest and, under `long_chars`, its `keys`. Its text stays behind."""
-    lines = texts.select("doc", F.posexplode(lines_of("text")).alias("line_no", "line"))
-    return with_segment_keys(lines.where(F.col("line").rlike(WORD)), max_edits).select(
-        "doc.*",
-        "line_no",
-        *[F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(DIGEST)],
-        F.when(F.col("length").between(min_fuzzy_chars, long_chars - 1), F.col("keys")).alias("keys"),
-    )
-
-
-def _numbered_lines(texts: DataFrame, exact: DataFrame, min_chars: int) -> DataFrame:
-    """The lines of `min_chars` or more that are no `exact` repeats, each once, with an `id` in the order of places."""
-    in_ranges = stack([texts, exact.select("place.*")]).repartitionByRange("doc")
-    docs = in_ranges.groupBy("doc").agg(F.max("text").alias("text"), F.collect_set("line_no").alias("repeats"))
-
-    def firsts(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeats")
-        return F.transform(numbers, lambda at: F.struct(at.alias("line_no"), lines[at].alias("line")))
-
-    lines = docs.sortWithinPartitions("doc").select("doc", F.inline(let(lines_of("text"), firsts)))
-    placed = lines.select(F.struct("doc", "line_no").alias("place"), "line", F.length("line").alias("length"))
-    wanted = placed.where((F.col("length") >= min_chars) & F.col("line").rlike(WORD))
-    return wanted.withColumn("id", F.monotonically_increasing_id())
-
-
-def _shared_keys(entries: DataFrame) -> DataFrame:
-    """The keys under which a line meets another one, with the number of `slices` that their index list needs."""
-    lists = entries.groupBy("key").agg(F.count("*").alias("n"), F.count_if("is_segment").alias("segments"))
-    slices = F.ceil(F.sqrt(F.col("segments") / SLICE_LINES))
-    shared = lists.where("n > 1 AND segments > 0").select("key", slices.alias("slices"))
-    return attach(entries, stage(shared), "key", "inner").withColumn("place", _place()).drop(*PLACE)
-
-
-def _by_line(hits: DataFrame) -> DataFrame:
-    return hits.groupBy("place").agg(F.collect_set(F.struct("key", "is_segment", "slices")).alias("hits"))
-
-
-def _with_lines(hits: DataFrame, texts: DataFrame) -> DataFrame:
-    """One row per line that has `hits`, with its text and what the filters need."""
-    by_doc = _by_line(hits).groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list(F.struct("*")).alias("wanted"))
-    fetched = let(
-        lines_of("text"),
-        lambda lines: F.transform("wanted", lambda each: each.withField("line", lines[each["place"]["line_no"]])),
-    )
-    lines = texts.join(by_doc, "doc").select(F.inline(fetched))
-    for_filters = F.struct(F.length("line").alias("length"), bigram_parities(F.col("line")).alias("parities"))
-    return with_fields(lines, for_filters)
-
-
-def _near_an_earlier_line(lines: DataFrame, max_edits: int, recuts: int) -> DataFrame:
-    """The places, some more than once, of the lines that find an earlier one within `max_edits`.
-
-    A long index list is first represented by its earliest line, which settles the near copies of one original in
-    linear time. A list that is still crowded is split by new segments. All others are scanned by their unsettled
-    lines, in slices that are spread over tasks.
-    """
-
-    def entries(some_lines: DataFrame) -> DataFrame:
-        return some_lines.select(*COMPARED, F.inline("hits"))
-
-    index = entries(lines).where("is_segment")
-    earliest = index.where("slices > 1").groupBy("key").agg(F.min(F.struct(*COMPARED)).alias("hub"))
-    settled = stage(_with_match(entries(lines).where("slices > 1"), earliest.select("key", "hub.*"), max_edits, "key"))
-
-    probes = entries(lines.join(settled, "place", "left_anti"))
-    if not recuts or (crowded := stage(_crowded_keys(probes))).isEmpty():
-        return settled.union(_scanned(probes, index, max_edits))
-
-    roomy = [attach(side, crowded, "key", "left_anti") for side in (probes, index)]
-    members = attach(index.union(probes.where("NOT is_segment")), crowded, "key", "inner")
-    finer = stage(recut(members, max_edits).select("place.doc.*", "place.line_no", "key", "is_segment"))
-    regrouped = stage(lines.drop("hits").join(_by_line(_shared_keys(finer)), "place"))
-    return settled.union(_scanned(*roomy, max_edits)).union(_near_an_earlier_line(regrouped, max_edits, recuts - 1))
-
-
-def _crowded_keys(probes: DataFrame) -> DataFrame:
-    in_long_lists = probes.where(F.pow("slices", 2) * SLICE_LINES > CROWDED_LINES)
-    return in_long_lists.groupBy("key").count().where(F.col("count") > CROWDED_LINES).select("key")
-
-
-def _scanned(probes: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    sliced = index.withColumn("slice", F.pmod(F.xxhash64("place"), "slices"))
-    return _with_match(probes.withColumn("slice", every_slice), sliced, max_edits, "key", "slice")
-
-
-def _with_match(probes: DataFrame, index: DataFrame, max_edits: int, *on: str) -> DataFrame:
-    """The places of the probes that match. A semi join stops at a line's first match and emits no pairs."""
-    plausible = (
-        F.expr(f"abs(earlier.length - later.length) <= {max_edits}")
-        & may_be_within(F.col("earlier.parities"), F.col("later.parities"), max_edits)
-        & F.expr("earlier.place < later.place")
-    )
-    distance = F.when(plausible, banded_distance(F.col("earlier.line"), F.col("later.line"), max_edits))
-    # As in `attach`, null-safe comparison gives the join its own shuffles, which adaptive execution can split.
-    matches = F.expr(" AND ".join(f"earlier.{name} <=> later.{name}" for name in on)) & (distance <= max_edits)
-    return probes.alias("later").join(index.alias("earlier"), matches, "left_semi").select("place").distinct()

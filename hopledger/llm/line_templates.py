@@ -1,61 +1,56 @@
-"""New segments for lines that crowd one index list because they fill in the same template.
+"""New segments for lines that crowd one list because they fill in the same template.
 
-"Order 58213907 has left our warehouse" shares most of its evenly cut segments with every other such line. But of any
-`max_edits + 1` disjoint segments one survives the edits, wherever they are cut. So the lines of a crowded list are cut
-again, at borders that give each segment an equal share of the positions in which they differ.
+"Order 58213907 has left our warehouse" shares most of its segments with every other such line. But of any `edits + 1`
+disjoint segments one survives, wherever they lie and however narrow they are. So the lines of a crowded list count all
+their narrow windows, and each looks up the rarest that it can choose, which lie where the lines differ.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopledger.llm.columns import let, running_sums
+from hopledger.llm.line_segments import at_positions, every_position, most_edits, piece
 from hopledger.operators.joins import attach
 from hopledger.sources.scratch import stage
 
-# Borders come from this many lines of each list and length. They affect the work alone, never a result.
-SAMPLE_LINES = 12
+# These affect the work alone, never a result. A list is crowded from so many pairs for each character of its lines.
+PAIRS_PER_CHAR = 16
+WIDTHS = (3, 6, 12)
 
 
-def recut(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Turn entries of `place`, `line`, `length`, `key` and `is_segment` into ones of `place`, `key` and `is_segment`.
+def recut_if_crowded(asking: DataFrame, listed: DataFrame, lines: DataFrame, percent: int) -> list[DataFrame]:
+    """Replace crowded lists, given as rows of `list` and `id` for both sides, by shorter ones.
 
-    If a line is within `max_edits` of one whose segment it meets under an old key, it meets one of that line's
-    segments under a new key too.
+    A line that is near one in its old list shares a new list with it. It keeps the old one if that is less work.
     """
-    samples = F.array(*[F.min_by("line", F.xxhash64(F.lit(seed), "place")) for seed in range(SAMPLE_LINES)])
-    by_length = entries.where("is_segment").groupBy("key", F.col("length").alias("indexed_length"))
-    layouts = stage(by_length.agg(_borders(samples, max_edits + 1).alias("borders")))
-
-    lengths = F.explode(F.sequence(F.col("length") - max_edits, F.col("length") + max_edits))
-    tried = attach(entries.withColumn("indexed_length", lengths), layouts, ["key", "indexed_length"], "inner")
-    surplus, borders = F.col("length") - F.col("indexed_length"), F.col("borders")
-
-    # Some untouched segment has at most `number` edits before it, and at most the remaining ones after it.
-    def entry(number: int, shift: int) -> Column:
-        piece = F.substring("line", borders[number] + shift + 1, borders[number + 1] - borders[number])
-        key = F.xxhash64("key", "indexed_length", F.lit(number), piece)
-        is_segment = F.col("is_segment") & (surplus == 0) & F.lit(shift == 0)
-        is_reachable = F.abs(surplus - shift) <= max_edits - number
-        return F.when(is_reachable, F.struct(key.alias("key"), is_segment.alias("is_segment")))
-
-    every = F.array(*[entry(number, shift) for number in range(max_edits + 1) for shift in range(-number, number + 1)])
-    return tried.select("place", F.inline(F.array_distinct(F.array_compact(every))))
-
-
-def _borders(samples: Column, segments: int) -> Column:
-    """The offsets, from 0 to the lines' common length, that divide their variety evenly; equal lines are cut evenly."""
-
-    def weights(lines: Column) -> Column:
-        def weight(_: Column, at: Column) -> Column:
-            variants = F.size(F.array_distinct(F.transform(lines, lambda chars: F.get(chars, at)))) - 1
-            return variants.cast("long") * F.size(lines[0]) + 1
-
-        return F.transform(lines[0], weight)
-
-    def borders(sums: Column) -> Column:
-        def border(number: int) -> Column:
-            return F.size(F.filter(sums, lambda so_far: so_far * segments <= F.element_at(sums, -1) * number))
-
-        return F.array(*map(border, range(segments + 1)))
-
-    return let(running_sums(let(F.transform(samples, lambda line: F.split(line, "")), weights)), borders)
+    sized = attach(listed, lines.select("id", "length"), "id").groupBy("list")
+    sizes = sized.agg(F.count("*").alias("lines"), F.avg("length").alias("chars"))
+    counted = asking.groupBy("list").count().join(sizes, "list")
+    crowded = stage(counted.where(F.col("count") > PAIRS_PER_CHAR * F.col("chars")).select("list", "lines"))
+    if crowded.isEmpty():
+        return [asking, listed]
+
+    def windows(side: DataFrame) -> DataFrame:
+        members = attach(attach(side, crowded, "list", "inner"), lines.select("id", "line", "length"), "id")
+        tried = at_positions(members.withColumn("width", F.explode(F.lit(list(WIDTHS)))), every_position())
+        return tried.withColumn("key", F.xxhash64("list", piece(0, F.col("width")))).drop("line", "chars")
+
+    lists = windows(listed).groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    size = F.when(F.col("first") < F.col("id"), F.col("size")).otherwise(0)
+    priced = attach(windows(asking), lists, "key").withColumns({"size": size, "phase": F.col("at") % F.col("width")})
+    # Windows of one width and phase are disjoint.
+    rank = F.row_number().over(Window.partitionBy("id", "width", "phase").orderBy("size", "at"))
+    needed = most_edits(percent) + 1
+    rarest = priced.repartition("id").withColumn("rank", rank).where(F.col("rank") <= needed)
+    choices = rarest.groupBy("id", "width", "phase", "length", "lines").agg(
+        F.count("*").alias("segments"),
+        F.sum("size").alias("work"),
+        F.collect_set(F.when(F.col("size") > 0, F.col("key"))).alias("keys"),
+    )
+    worthwhile = choices.where((F.col("segments") == needed) & (F.col("work") < F.col("lines")))
+    best = stage(worthwhile.groupBy("id").agg(F.min_by("keys", "work").alias("keys")))
+
+    moved = best.select(F.explode("keys").alias("list"), "id")
+    held = windows(listed).select(F.col("key").alias("list"), "id")
+    wanted = attach(held, moved.select("list").distinct(), "list", "left_semi").distinct()
+    staying = asking.join(best, "id", "left_anti")
+    return [stage(staying.unionByName(moved)), stage(listed.unionByName(wanted))]

@@ -1,52 +1,49 @@
+import time
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from hopledger.llm import line_dedup, long_lines
-from hopledger.llm.edit_distance import banded_distance, bigram_parities, may_be_within
-from hopledger.llm.line_dedup import duplicate_lines, filter_duplicate_lines, remove_duplicate_lines, with_segment_keys
-from hopledger.llm.line_templates import recut
+from hopledger.llm import line_dedup, line_join, line_segments, line_templates
+from hopledger.llm.edit_distance import is_within
+from hopledger.llm.line_dedup import duplicate_lines, filter_duplicate_lines, remove_duplicate_lines
 from tests.llm.corpus import documents, edit_distance, edited, frame, prose, with_clashes
 from tests.support.datasets import bag, ordered, rows
 
 LETTERS = "abé😀 "
 
 
-def similar_strings(spark, shortest):
-    dice = Random(3)
-    originals = [dice.choices(LETTERS[: dice.randint(2, 5)], k=dice.randint(shortest, 120)) for _ in range(3000)]
-    pairs = [("".join(each), "".join(edited(dice, each, dice.randrange(7), LETTERS))) for each in originals]
-    return frame(spark, pairs, "a string, b string"), F.col("a"), F.col("b")
+def test_the_band_decides_exactly_at_its_bound_however_wide_it_is(spark):
+    dice, pairs = Random(3), []
+    for length, edits in [(5, 7), (70, 7), (130, 40)] * 400 + [(700, 500)] * 40:
+        original = dice.choices(LETTERS[: dice.randint(2, 5)], k=dice.randrange(length))
+        copy = edited(dice, original, dice.randrange(edits), LETTERS + "xyz")[dice.choice([0, 0, edits // 3]) :]
+        pairs.append(dice.sample(["".join(original), "".join(copy)], 2))
+    a, b = F.col("a"), F.col("b")
+    tried = frame(spark, pairs, "a string, b string").withColumn("slack", F.explode(F.lit([-1, 0, 70])))
+    decided = tried.select("slack", is_within(a, b, F.levenshtein(a, b) + F.col("slack")).alias("is_within"))
+    assert set(rows(decided)) == {(-1, False), (0, True), (70, True)}
 
 
-@pytest.mark.parametrize("edits", [0, 2, 5])
-def test_the_banded_distance_is_exact_up_to_its_bound(spark, edits):
-    pairs, a, b = similar_strings(spark, shortest=0)
-    found = rows(pairs, banded_distance(a, b, edits).alias("banded"), F.levenshtein(a, b))
-    assert all(banded == min(exact, edits + 1) for banded, exact in found)
-
-
-@pytest.mark.parametrize("edits", [1, 2, 4])
-def test_the_filters_lose_no_similar_pair(spark, edits):
-    pairs, a, b = similar_strings(spark, shortest=edits + 1)
-    for side in "ab":
-        pairs = with_segment_keys(pairs.withColumn("line", F.col(side)), edits).withColumnRenamed("keys", f"of_{side}")
-    meet = F.arrays_overlap(F.slice("of_a", 1, edits + 1), "of_b")
-    passes = meet & may_be_within(bigram_parities(a), bigram_parities(b), edits)
-    assert set(rows(pairs.where(F.levenshtein(a, b) <= edits), passes.alias("passes"))) == {(True,)}
+def test_a_very_long_pair_with_edits_all_along_takes_seconds(spark):
+    dice = Random(4)
+    original = " ".join(prose(dice, 9000))
+    pair = frame(spark, [(original, "".join(edited(dice, original, 21, "xyz")))], "a string, b string")
+    start = time.perf_counter()
+    assert rows(pair, is_within(F.col("a"), F.col("b"), F.lit(len(original) // 20)).alias("is_within")) == [(True,)]
+    assert len(original) > 80_000 and time.perf_counter() - start < 20
 
 
 def test_removal_matches_a_comparison_with_every_earlier_line(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "SLICE_LINES", 3)
+    monkeypatch.setattr(line_join, "SLICE_LINES", 3)
     dice, seen, expected = Random(4), [], []
-    models = [dice.choices("abcdefé", k=length) for length in (8, 29, 30, 31, 47, 48, 54)]
-    texts = [["".join(edited(dice, dice.choice(models), dice.randrange(5), "xy")) for _ in range(4)] for _ in range(40)]
+    models = [dice.choices("abcdefé", k=length) for length in (8, 19, 20, 21, 29, 30, 39, 40, 48, 59, 60)]
+    texts = [["".join(edited(dice, dice.choice(models), dice.randrange(5), "xy")) for _ in range(4)] for _ in range(50)]
     for number, lines in enumerate(texts):
         verdicts = []
         for line in lines:
-            rivals = [other for other in seen if min(len(line), len(other)) >= 30 and abs(len(line) - len(other)) <= 2]
-            is_near = any(edit_distance(line, each) <= 2 for each in rivals)
+            rivals = [(other, max(len(line), len(other)) // 20) for other in seen if abs(len(line) - len(other)) <= 3]
+            is_near = any(edit_distance(line, other) <= edits for other, edits in rivals)
             verdicts.append("exact" if line in seen else "near" if is_near else None)
             seen.append(line)
         kept = "\n".join(line for line, verdict in zip(lines, verdicts) if not verdict)
@@ -60,42 +57,36 @@ def test_removal_matches_a_comparison_with_every_earlier_line(spark, monkeypatch
 def filled_in(dice, count):
     """Made-up lines from one template with two fields, the first of varying width."""
     fields = [(dice.randrange(10 ** dice.randint(5, 8)), dice.randrange(10**6)) for _ in range(count)]
-    return [f"Your order {order} has left our 😀 warehouse in parcel {parcel:06}, thank you." for order, parcel in fields]
-
+    return ["Your order {} has left our 😀 warehouse in parcel {:06}, thank you.".format(*each) for each in fields]
 
-def meetings_after_recutting(spark, lines, edits):
-    """The pairs of a probing and an indexed line that still meet, of lines that were all in one list."""
-    entries = frame(spark, enumerate(lines), "place long, line string")
-    finer = recut(entries.selectExpr("*", "length(line) AS length", "0L AS key", "true AS is_segment"), edits)
-    index = finer.where("is_segment").select("key", F.col("place").alias("indexed"))
-    return set(rows(finer.join(index, "key").where("place != indexed").select("place", "indexed").distinct()))
 
+def test_the_lines_of_a_long_template_meet_fewer_lines_than_they_number(spark, monkeypatch):
+    dice, meetings, scanned = Random(6), [], line_join._scanned
 
-@pytest.mark.parametrize("edits", [1, 2, 4])
-def test_recutting_loses_no_similar_pair(spark, edits):
-    dice = Random(5)
-    originals = filled_in(dice, 300)
-    copies = ["".join(edited(dice, line, dice.randint(0, edits), "07x")) for line in originals]
-    similar = {pair for number in range(300) for pair in ((number, number + 300), (number + 300, number))}
-    assert similar <= meetings_after_recutting(spark, originals + copies, edits)
+    def watched(asking, listed, *rest):
+        meetings.append(asking.join(listed.toDF("list", "other"), "list").where("other < id").count())
+        return scanned(asking, listed, *rest)
 
-
-def test_recutting_parts_the_lines_of_a_template(spark):
-    assert len(meetings_after_recutting(spark, filled_in(Random(6), 3000), 2)) < 3000**2 / 1000
+    monkeypatch.setattr(line_join, "_scanned", lambda a, b, *rest: watched(a, b.select("list", "id"), *rest))
+    # Made-up log lines that differ in three fields.
+    template = "Request {} by the user {} was accepted at the gateway and passed on to the worker {} without any delay."
+    lines = [template.format(*(dice.randbytes(6).hex() for _ in range(3))) for _ in range(4000)]
+    assert rows(duplicate_lines(documents(spark, [*lines, lines[7] + "!"])), "doc.doc_id") == [(4000,)]
+    assert 0 < meetings[0] < len(lines)
 
 
 def near_an_earlier_one(docs, percent):
     """The ids of the one-line documents that a comparison with every earlier one removes."""
-    edits = f"greatest(2, greatest(length(earlier.text), length(later.text)) * {percent} DIV 100)"
+    edits = f"greatest(length(earlier.text), length(later.text)) * {percent} DIV 100"
     is_near = F.expr(f"earlier.doc_id < later.doc_id AND levenshtein(earlier.text, later.text) <= {edits}")
     is_possible = F.expr(f"abs(length(earlier.text) - length(later.text)) <= {edits}")
     return rows(docs.alias("later").join(docs.alias("earlier"), is_possible & is_near, "left_semi"), "doc_id")
 
 
-@pytest.mark.parametrize("percent", [0, 5])
+@pytest.mark.parametrize("percent", [3, 5])
 def test_crowded_lists_give_the_same_lines_as_a_comparison_with_every_earlier_one(spark, monkeypatch, percent):
-    for name, value in {"SLICE_LINES": 3, "CROWDED_LINES": 2, "RECUTS": 2}.items():
-        monkeypatch.setattr(line_dedup, name, value)
+    monkeypatch.setattr(line_join, "SLICE_LINES", 3)
+    monkeypatch.setattr(line_templates, "PAIRS_PER_CHAR", 0)
     dice = Random(7)
     originals = filled_in(dice, 150)
     lines = ["".join(edited(dice, dice.choice(originals), dice.randrange(4), "07x")) for _ in range(400)]
@@ -104,6 +95,11 @@ def test_crowded_lists_give_the_same_lines_as_a_comparison_with_every_earlier_on
     assert bag(rows(duplicate_lines(docs, percent=percent), "doc.doc_id")) == bag(expected) and len(expected) > 100
 
 
+def test_without_edits_only_equal_lines_go(spark):
+    line = "a line that is long enough to be compared loosely"
+    assert rows(duplicate_lines(documents(spark, [line, line + "!", line]), percent=0), "doc.doc_id") == [(2,)]
+
+
 def test_paragraphs_with_a_few_words_replaced_are_removed(spark):
     # Made-up paragraphs, and copies in which the first word and every fortieth one after it are replaced.
     dice = Random(8)
@@ -116,11 +112,12 @@ def test_paragraphs_with_a_few_words_replaced_are_removed(spark):
 
 @pytest.mark.parametrize("percent", [5, 10])
 def test_the_share_of_the_length_is_exact_with_many_few_or_no_spaces(spark, monkeypatch, percent):
-    for name, value in {"PASS_CHARS": 1, "MOST_PASSES": 2}.items():
-        monkeypatch.setattr(long_lines, name, value)
+    for name, value in {"PASS_BYTES": 1, "MOST_PASSES": 2}.items():
+        monkeypatch.setattr(line_dedup, name, value)
+    monkeypatch.setattr(line_segments, "PLACED_CHARS", 400)
     # Made-up lines, each with a copy that is corrupted at even distances, just within the limit or just beyond it.
     dice, lines = Random(9), []
-    for length in [*range(35, 130), *range(130, 700, 7)] * 3:
+    for length in [*range(18, 130), *range(130, 700, 7)] * 3:
         unit = dice.choices("abcdé😀語\r" * 2 + " " * dice.randrange(5), k=dice.choice([7, length, length, length]))
         original = (unit * length)[:length]
         copy, edits = list(original), length * percent // 100 + dice.randrange(2)
