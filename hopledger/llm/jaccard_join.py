@@ -89,17 +89,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the rows with the smallest id of each group of `near_duplicate_groups`, and those with a null id.
 
-    Documents also link through the texts that their ids have in `earlier_versions`, such as those before cleaning.
+    With `earlier_versions`, such as the corpus before cleaning, only the smallest id left of each group there stays.
     """
-    name, texts = unused_name(), docs.select("doc_id", "text")
+    name, groups = unused_name(), near_duplicate_groups(docs, similarity)
+    later = groups.where("doc_id != component_id").select("doc_id")
     if earlier_versions is not None:
-        current = texts.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("text_hash"))
-        earlier = earlier_versions.select("doc_id", "text").join(current, "doc_id")
-        changed = earlier.where(F.xxhash64("text") != F.col("text_hash")).drop("text_hash")
-        texts = texts.union(stage_result(docs.sparkSession, lambda: changed))
-    groups = near_duplicate_groups(texts, similarity)
-    later = groups.where("doc_id != component_id").select(F.col("doc_id").alias(name))
-    return docs.join(later, F.col("doc_id") == F.col(name), "left_anti")
+        kept = groups.where("doc_id = component_id").select("doc_id")
+        left = stage(near_duplicate_groups(earlier_versions, similarity).join(kept, "doc_id", "left_semi"))
+        firsts = left.groupBy("component_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
+        again = attach(left, firsts.where("members > 1"), "component_id", "inner").where("doc_id != first")
+        later = later.union(again.select("doc_id"))
+    return docs.join(later.toDF(name), F.col("doc_id") == F.col(name), "left_anti")
 
 
 def cheapest_boundary(sets: DataFrame, percent: int) -> int:
