@@ -60,19 +60,19 @@ def filled_in(dice, count):
     return ["Your order {} has left our 😀 warehouse in parcel {:06}, thank you.".format(*each) for each in fields]
 
 
-def test_the_lines_of_a_long_template_meet_fewer_lines_than_they_number(spark, monkeypatch):
+def test_the_lines_of_a_long_template_are_parted_where_they_differ(spark, monkeypatch):
     dice, meetings, scanned = Random(6), [], line_join._scanned
 
     def watched(asking, listed, *rest):
-        meetings.append(asking.join(listed.toDF("list", "other"), "list").where("other < id").count())
+        meetings.append(asking.join(listed.selectExpr("list", "id AS other"), "list").where("other < id").count())
         return scanned(asking, listed, *rest)
 
-    monkeypatch.setattr(line_join, "_scanned", lambda a, b, *rest: watched(a, b.select("list", "id"), *rest))
+    monkeypatch.setattr(line_join, "_scanned", watched)
     # Made-up log lines that differ in three fields.
     template = "Request {} by the user {} was accepted at the gateway and passed on to the worker {} without any delay."
     lines = [template.format(*(dice.randbytes(6).hex() for _ in range(3))) for _ in range(4000)]
     assert rows(duplicate_lines(documents(spark, [*lines, lines[7] + "!"])), "doc.doc_id") == [(4000,)]
-    assert 0 < meetings[0] < len(lines)
+    assert 0 < meetings[0] < len(lines) ** 2 / 400
 
 
 def near_an_earlier_one(docs, percent):
