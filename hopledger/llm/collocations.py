@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hopledger.llm.phrase_counting import Scans, frequent_phrases
 from hopledger.operators.joins import attach
 from hopledger.session import shuffle_partitions
+from hopledger.sources.scratch import stage
 
 MAX_WORDS = 4
 MIN_COUNT = 30
@@ -14,6 +15,7 @@ TOP = 2000
 
 # A score is the Dice coefficient of a phrase's two parts, in millionths.
 SCORE_SCALE = 2_000_000
+BANDS_PER_LOG = 16
 
 
 def mine_collocations(
@@ -29,9 +31,9 @@ def mine_collocations(
     They go by score and count, both descending, and then by phrase in the order of its UTF-8 bytes, so nothing ties.
     Nulls, long texts, repeated rows, empty tables and other columns are treated as by `frequent_phrases`.
     """
-    scored = score_phrases(frequent_phrases(docs, max_words, min_count, scans), contained_percent)
+    scored = _contenders(score_phrases(frequent_phrases(docs, max_words, min_count, scans), contained_percent), top)
     best_first = F.desc("score"), F.desc("a"), "phrase"
-    # One language may hold most phrases, so the best are taken from many lots first.
+    # Very many phrases of one language may tie, so the best are taken from many lots first.
     lot = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(docs.sparkSession)))
     for group in (Window.partitionBy("lang", lot), Window.partitionBy("lang")):
         scored = scored.withColumn("rank", F.row_number().over(group.orderBy(*best_first))).where(F.col("rank") <= top)
@@ -66,9 +68,17 @@ def score_phrases(phrases: DataFrame, contained_percent: int = CONTAINED_PERCENT
     cuts = attach(attach(cuts, counts_of("left", "l"), ["lang", "left"]), counts_of("right", "r"), ["lang", "right"])
     score = F.call_function("div", SCORE_SCALE * _wide("a"), _wide("l") + _wide("r"))
     weakest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), cut, "l", "r")).alias("cut"))
-    sizes = phrases.where("words = 0").select("lang", F.col("count").alias("n"))
+    sizes = stage(phrases.where("words = 0").select("lang", F.col("count").alias("n")))
     return attach(weakest, sizes, "lang").select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
+def _contenders(scored: DataFrame, top: int) -> DataFrame:
+    """The phrases in those of a language's bands of scores that have fewer than `top` phrases above them."""
+    banded = stage(scored.withColumn("band", F.floor(F.log1p("score") * BANDS_PER_LOG)))
+    above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band"))) - F.col("count")
+    bands = banded.groupBy("lang", "band").count().withColumn("above", above).where(F.col("above") < top)
+    return attach(banded, stage(bands.select("lang", "band")), ["lang", "band"], "left_semi")
+
+
 def _wide(count: str) -> Column:
     return F.col(count).cast("decimal(20,0)")

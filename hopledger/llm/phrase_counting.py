@@ -82,7 +82,10 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int, scans: Sca
 
 @dataclass(frozen=True)
 class _Counters:
-    """Per phrase: its hash, its count, its words, the scan in which it became active, and a block that holds it."""
+    """Per phrase: its hash, its count, its words, the scan in which it became active, and a block that holds it.
+
+    Blocks count from 1 here, and 0 stands for none.
+    """
 
     keys: np.ndarray
     counts: np.ndarray
@@ -110,8 +113,11 @@ class _Counters:
         order = np.argsort(self.keys)
         keys = self.keys[order]
         firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-        counts, blocks = np.add.reduceat(self.counts[order], firsts), np.maximum.reduceat(self.blocks[order], firsts)
-        return _Counters(keys[firsts], counts, self.lengths[order[firsts]], self.starts[order[firsts]], blocks)
+        # Each phrase prefers the blocks in an order of its own, so that every block has its share to spell.
+        blocks, salt = self.blocks[order], keys.astype(np.uint32) | np.uint32(1 << 31)
+        block = np.maximum.reduceat(np.where(blocks > 0, blocks ^ salt, 0), firsts) ^ salt[firsts]
+        counts = np.add.reduceat(self.counts[order], firsts)
+        return _Counters(keys[firsts], counts, self.lengths[order[firsts]], self.starts[order[firsts]], block)
 
 
 @dataclass(frozen=True)
@@ -151,7 +157,7 @@ class _Cycle:
             active = np.flatnonzero(starts > scan - self.shards)
             found.append((keys[active], np.full(len(active), length, np.uint8), starts[active]))
         keys, lengths, starts = map(np.concatenate, zip(*found))
-        ones, here = (np.broadcast_to(value, len(keys)) for value in (1, block["block"][0].as_py()))
+        ones, here = (np.broadcast_to(value, len(keys)) for value in (1, np.uint32(block["block"][0].as_py() + 1)))
         return _Counters(keys, ones, lengths, starts, here).summed()
 
     def _cells(self, keys: np.ndarray) -> list[np.ndarray]:
@@ -181,8 +187,8 @@ class _Cycle:
 
         def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for each in map(_Counters.unpacked, batches):
-                columns = [values.astype(np.int64) for values in (each.blocks, each.keys, each.lengths, each.counts)]
-                yield pa.record_batch(columns, ["block", "key", "words", "count"])
+                columns = each.blocks - 1, each.keys, each.lengths, each.counts
+                yield pa.record_batch([column.astype(np.int64) for column in columns], ["block", "key", "words", "count"])
 
         def spell(block: pa.Table, wanted: pa.Table) -> pa.Table:
             phrases = _Phrases.of(block if len(wanted) else block.slice(0, 0))
