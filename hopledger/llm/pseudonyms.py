@@ -8,6 +8,7 @@ shuffle. Pseudonyms are not anonymous: whoever has the key can reverse them.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +20,32 @@ Permute = Callable[[Column], Column]
 
 DIGIT, ALPHANUMERIC = "[0-9]", "[0-9A-Za-z]"
 
+# A digit or letter is replaced by another one of its range: ASCII, accented Latin, Greek and Cyrillic.
+ALPHABETS = ("09", "AZ", "az", "ÀÖ", "ØÞ", "ßö", "øÿ", "Āɏ", "ΑΡ", "ΣΩ", "άώ", "ЀЯ", "аџ")
+LETTERS = "".join(f"{first}-{last}" for first, last in ALPHABETS)
+
 # Dates from 1900 to 2099 are permuted. These are 73,049 days, or 17 times 4,297.
 FIRST_DAY, DAY_GROUPS, DAYS_PER_GROUP = date(1900, 1, 1), 17, 4297
-DATE_LAYOUTS = {r"\d{4}-\d\d-\d\d": "yyyy-MM-dd", r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy", r"\d\d/\d\d/\d{4}": "MM/dd/yyyy"}
 
+# The first layout whose shape fits applies, so a date with slashes begins with its month if it can.
+DATE_LAYOUTS = {
+    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
+    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
+    r"(?:0\d|1[0-2])/\d\d/\d{4}": "MM/dd/yyyy",
+    r"\d\d/\d\d/\d{4}": "dd/MM/yyyy",
+}
+
+# Over a third of all days end a walk along a cycle, so none is this long.
+LONGEST_WALK = 100
+
+PAGE_CHARS = 1024
+SHORTEST_IBAN = 15
 SECRET_LABEL = r"""AKIA(?=[0-9A-Z]{16})|(?i:password|passwd|secret|token|api[_-]?key) ?(?:= ?["']?|: ?["'])"""
 
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data: a `pattern`, and the `pseudonym` of a match, which is null if the match is invalid."""
+    """A kind of personal data: a `pattern`, and the `pseudonym` of a match or of its valid beginning, else null."""
 
     name: str
     pattern: str
@@ -58,11 +75,14 @@ def _letters_and_digits(value: Column, permute: Permute) -> Column:
     """Digits stay digits, letters keep their case, and everything else stays as it is."""
 
     def ranged(char: Column) -> Column:
-        low = F.when(char <= "9", ord("0")).when(char <= "Z", ord("A")).otherwise(ord("a"))
-        return symbol(F.ascii(char), low, F.when(char <= "9", 10).otherwise(26))
+        low, high = (F.coalesce(*[F.when(char <= ends[1], ord(ends[end])) for ends in ALPHABETS]) for end in (0, 1))
+        return symbol(F.ascii(char), low, high - low + 1)
 
-    codes = permute(F.transform(_chars(value, ALPHANUMERIC), ranged))
-    return _refill(value, ALPHANUMERIC, F.transform(codes, lambda code: F.char(code)))
+    def written(code: Column) -> Column:
+        return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+
+    codes = permute(F.transform(_chars(value, f"[{LETTERS}]"), ranged))
+    return _refill(value, f"[{LETTERS}]", F.transform(codes, written))
 
 
 def _luhn_digit(payload: Column) -> Column:
@@ -88,11 +108,21 @@ def _iban_check_digits(country: Column, account: Column) -> Column:
 
 
 def _iban(value: Column, permute: Permute) -> Column:
-    """The country stays, and the check digits are computed anew."""
-    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
-    new_account = _letters_and_digits(account, permute)
-    new = let(new_account, lambda bound: F.concat(country, _iban_check_digits(country, bound), bound))
-    return F.when(_iban_check_digits(country, account) == F.substring(value, 3, 2), new)
+    """The country stays, and the check digits are computed anew.
+
+    Words and amounts after a number look like more of its groups, so the longest valid run of groups is taken.
+    """
+
+    def is_valid(number: Column) -> Column:
+        checked = _iban_check_digits(F.substring(number, 1, 2), F.substr(number, F.lit(5)))
+        return (F.length(F.replace(number, F.lit(" "))) >= SHORTEST_IBAN) & (checked == F.substring(number, 3, 2))
+
+    def replaced(number: Column) -> Column:
+        country, account = F.substring(number, 1, 2), _letters_and_digits(F.substr(number, F.lit(5)), permute)
+        return let(account, lambda new: F.concat(country, _iban_check_digits(country, new), new))
+
+    runs = F.transform(F.split(value, " "), lambda _, at: F.call_function("substring_index", value, F.lit(" "), at + 1))
+    return let(F.array_max(F.filter(runs, is_valid)), replaced)
 
 
 def _social_security_number(value: Column, permute: Permute) -> Column:
@@ -134,21 +164,27 @@ def _ip_address(value: Column, permute: Permute) -> Column:
 
 
 def _date(value: Column, permute: Permute) -> Column:
-    """A day gets the same pseudonym in every layout."""
+    """A day gets the same pseudonym in every layout. Whether its number could be a month stays, so it reads alike."""
 
     def in_layout(convert: Callable[[str], Column]) -> Column:
         return F.coalesce(*[F.when(value.rlike(shape), convert(layout)) for shape, layout in DATE_LAYOUTS.items()])
 
-    def written(new: Column) -> Column:
-        new_day = F.date_add(F.lit(FIRST_DAY), (new[0] * DAYS_PER_GROUP + new[1]).cast("int"))
-        return in_layout(lambda layout: F.date_format(new_day, layout))
-
-    def moved(number: Column) -> Column:
+    def permuted(day: Column) -> Column:
+        number = F.datediff(day, F.lit(FIRST_DAY))
         group, within = F.floor(number / DAYS_PER_GROUP), number % DAYS_PER_GROUP
         new = permute(F.array(symbol(group, 0, DAY_GROUPS), symbol(within, 0, DAYS_PER_GROUP)))
-        return F.when(number.between(0, DAY_GROUPS * DAYS_PER_GROUP - 1), let(new, written))
+        return let(new, lambda parts: F.date_add(F.lit(FIRST_DAY), (parts[0] * DAYS_PER_GROUP + parts[1]).cast("int")))
+
+    def moved(day: Column) -> Column:
+        def walk(reached: Column, step: Column) -> Column:
+            has_arrived = (step > 0) & ((F.day(reached) > 12) == (F.day(day) > 12))
+            return F.when(has_arrived, reached).otherwise(permuted(reached))
+
+        new_day = F.aggregate(F.sequence(F.lit(0), F.lit(LONGEST_WALK)), day, walk)
+        is_covered = F.datediff(day, F.lit(FIRST_DAY)).between(0, DAY_GROUPS * DAYS_PER_GROUP - 1)
+        return F.when(is_covered, let(new_day, lambda new: in_layout(lambda layout: F.date_format(new, layout))))
 
-    return let(F.datediff(in_layout(lambda layout: F.try_to_date(value, layout)), F.lit(FIRST_DAY)), moved)
+    return let(in_layout(lambda layout: F.try_to_date(value, layout)), moved)
 
 
 def _email(value: Column, permute: Permute) -> Column:
@@ -164,16 +200,17 @@ def _secret(value: Column, permute: Permute) -> Column:
 
 
 KINDS = (
-    Kind("email", r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Kind("email", rf"[{LETTERS}][{LETTERS}_.%+-]{{0,63}}+@(?:[{LETTERS}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}", _email),
     Kind("secret", rf"(?:{SECRET_LABEL})[\w/+-]{{8,}}+", _secret),
-    Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)", _iban),
+    Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{1,4})", _iban),
     Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Kind("date", "|".join(DATE_LAYOUTS), _date),
     Kind("ip", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
     Kind(
         "phone",
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}|\+[2-9](?:[ -]?\d){7,14}(?!\.\d)",
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
+        r"|\+[2-9](?:(?:[ -]?\(|\)?[ -]?)\d){7,14}(?!\.\d)",
         _phone,
     ),
 )
@@ -183,41 +220,99 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, rever
     """Replace the personal data in each row's `text`, or restore it with `reverse`. Lengths and positions stay.
 
     Adds `n_pseudonyms`, and `pseudonyms` with the `kind`, `start` (in code points from 0) and `length` of each.
-    Look-alikes that fail validation, such as a card number with a wrong check digit, stay. The key is part of the
-    query plan, so plans and event logs must be kept as private as the key.
+    Every kind is tried wherever a value can begin, so a look-alike that fails validation, such as a card number with a
+    wrong check digit, stays and hides nothing. Of overlapping values the first wins, and then the longest. A pseudonym
+    can by chance form a valid value with its neighbours; `restore` is exact even then. The key is part of the query
+    plan, so plans and event logs must be kept as private as the key.
 
     A null text stays null and has no pseudonyms. Rows are processed alone and whole, so ids and repeated rows do not
-    matter. No rows give no rows.
+    matter. The added columns replace any of their names. No rows give no rows.
     """
     if not key or not kinds:
         raise ValueError("a key and at least one kind of data are needed")
-    cipher, text = Feistel(key, reverse), or_empty("text")
+    # After a space, a value at the very beginning has a piece of text before it like any other.
+    text = F.concat(F.lit(" "), or_empty("text"))
     # A value stands apart from letters and digits, except for the T between a date and its time.
-    pattern = rf"(?<!{ALPHANUMERIC})(?:{'|'.join(kind.pattern for kind in kinds)})(?=T\d\d:|(?!{ALPHANUMERIC}))"
-
-    def as_kind(value: Column, kind: Kind) -> Column:
-        new = kind.pseudonym(value, lambda symbols: cipher.permute(symbols, kind.name))
-        record = F.struct(F.lit(kind.name).alias("kind"), value.alias("old"), new.alias("new"))
-        return F.when(value.rlike(f"^(?:{kind.pattern})$"), record)
-
-    def rewritten(gaps: Column, matches: Column) -> Column:
-        pieces = F.zip_with(gaps, matches, lambda gap, each: F.concat_ws("", gap, F.coalesce(each["new"], each["old"])))
-
-        def span(match: Column, end: Column) -> Column:
-            length = F.length(match["new"])
-            record = F.struct(match["kind"].alias("kind"), (end - length).alias("start"), length.alias("length"))
-            return F.when(length.isNotNull(), record)
-
-        ends = running_sums(F.transform(pieces, lambda piece: F.length(piece)))
-        return F.struct(
-            F.when(F.isnotnull("text"), F.array_join(pieces, "")).alias("text"),
-            F.size(F.array_compact(matches["new"])).cast("long").alias("n_pseudonyms"),
-            F.array_compact(F.zip_with(matches, ends, span)).alias("pseudonyms"),
-        )
-
-    def with_matches(gaps: Column) -> Column:
-        values = F.when(F.size(gaps) > 1, _chars(text, pattern)).otherwise(F.array())
-        matches = F.transform(values, lambda value: F.coalesce(*[as_kind(value, kind) for kind in kinds]))
-        return let(matches, lambda bound: rewritten(gaps, bound))
-
-    return with_fields(docs, let(F.split(text, pattern), with_matches))
+    patterns = [rf"(?:{kind.pattern})(?=T\d\d:|(?!{ALPHANUMERIC}))" for kind in kinds]
+    beginning = rf"(?<!{ALPHANUMERIC})(?={'|'.join(patterns)})"
+    convert = _converter(Feistel(key, reverse), kinds)
+
+    def found(pieces: Column) -> Column:
+        matches = [F.regexp_extract_all(text, F.lit(f"{beginning}(?=({pattern})|)"), 1) for pattern in patterns]
+        starts = running_sums(F.transform(pieces, lambda piece: F.length(piece)))
+
+        def longest(of_kinds: Column, start: Column, at: Column) -> Column:
+            def as_kind(name: Column, number: Column) -> Column:
+                value = F.get(of_kinds[number], at)
+                return F.when(value != "", let(convert(name, value), lambda new: _replacement(name, start - 1, new)))
+
+            return F.array_max(F.transform(F.lit([kind.name for kind in kinds]), as_kind))
+
+        every = let(F.array(*matches), lambda bound: F.transform(starts, lambda start, at: longest(bound, start, at)))
+        return F.when(F.size(pieces) > 1, let(F.array_compact(every), _without_overlaps)).otherwise(F.array())
+
+    return with_fields(docs, let(let(F.split(text, beginning), found), _rewritten))
+
+
+def restore(protected: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
+    """Undo `pseudonymize` at exactly the places that its `pseudonyms` column names."""
+    convert = _converter(Feistel(key, reverse=True), kinds)
+
+    def original(span: Column) -> Column:
+        value = let(F.substring("text", span["start"] + 1, span["length"]), lambda new: convert(span["kind"], new))
+        return let(value, lambda old: _replacement(span["kind"], span["start"], old))
+
+    return with_fields(protected, let(F.transform("pseudonyms", original), _rewritten))
+
+
+def _converter(cipher: Feistel, kinds: Sequence[Kind]) -> Callable[[Column, Column], Column]:
+    """A function from the name of a kind and a value to its pseudonym."""
+
+    def convert(name: Column, value: Column) -> Column:
+        by_kind = {kind.name: kind.pseudonym(value, partial(cipher.permute, tweak=kind.name)) for kind in kinds}
+        return F.coalesce(*[F.when(name == kind, new) for kind, new in by_kind.items()])
+
+    return convert
+
+
+def _replacement(kind: Column, start: Column, new: Column) -> Column:
+    record = F.struct(F.length(new).alias("length"), kind.alias("kind"), start.alias("start"), new.alias("new"))
+    return F.when(new.isNotNull(), record)
+
+
+def _without_overlaps(replacements: Column) -> Column:
+    def state(end: Column, covered: Column) -> Column:
+        return F.struct(end.cast("long").alias("end"), covered.cast("array<long>").alias("covered"))
+
+    def step(before: Column, each: Column) -> Column:
+        passed_over = state(before["end"], F.array_append(before["covered"], each["start"]))
+        taken = state(each["start"] + each["length"], before["covered"])
+        return F.when(each["start"] < before["end"], passed_over).otherwise(taken)
+
+    covered = F.aggregate(replacements, state(F.lit(0), F.array()), step)["covered"]
+    return let(covered, lambda starts: F.filter(replacements, lambda each: ~F.array_contains(starts, each["start"])))
+
+
+def _rewritten(replacements: Column) -> Column:
+    """The text with replacements that are in order and do not overlap, and their description."""
+
+    # Spark finds a position by counting from a string's start, so a long text is cut into pages first.
+    def joined(pages: Column) -> Column:
+        def up_to(each: Column, at: Column) -> Column:
+            previous = F.get(replacements, at - 1)
+            start = F.coalesce(previous["start"] + previous["length"], F.lit(0)).cast("int")
+            length = F.coalesce(each["start"], F.size(pages) * PAGE_CHARS).cast("int") - start
+            around = F.slice(pages, (start / PAGE_CHARS).cast("int") + 1, (length / PAGE_CHARS).cast("int") + 2)
+            return F.concat_ws("", F.substring(F.array_join(around, ""), start % PAGE_CHARS + 1, length), each["new"])
+
+        return F.array_join(F.transform(F.concat(replacements, F.array(F.lit(None))), up_to), "")
+
+    def span(each: Column) -> Column:
+        return F.struct(*[each[name].alias(name) for name in ("kind", "start", "length")])
+
+    new_text = let(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PAGE_CHARS}}}+"), 0), joined)
+    return F.struct(
+        F.when(F.size(replacements) > 0, new_text).otherwise(F.col("text")).alias("text"),
+        F.size(replacements).cast("long").alias("n_pseudonyms"),
+        F.transform(replacements, span).alias("pseudonyms"),
+    )
