@@ -18,7 +18,6 @@ from hopledger.llm.license_notices import UNKNOWN
 from hopledger.sources.scratch import stage, temporary_tables
 
 MAX_EXAMPLES = 10_000
-MAX_FEATURES = 4096
 HELD_OUT_ONE_IN = 5
 TEMPERATURES = tuple(2 ** (step / 2) for step in range(-6, 5))
 
@@ -112,6 +111,7 @@ def train_license_model(
     """Fit a model on at most `max_examples` rows of `label` and `text`, of which a fifth is held out to calibrate it.
 
     Examples of no family are labelled `UNKNOWN`. Rows with a null label are ignored, and repeated rows count once.
+    Every n-gram that recurs among the examples of one label is a feature, and the L1 penalty chooses among them.
     """
     with temporary_tables(examples.sparkSession):
         labelled = stage(examples.select("label", "text").where(F.isnotnull("label")).distinct())
@@ -126,9 +126,9 @@ def _fitted(examples: DataFrame) -> LicenseModel:
         raise ValueError("training needs examples of at least two labels")
     number = F.array_position(F.lit(labels), F.col("label")) - 1
     rows = examples.select(number.cast("double").alias("label"), features_of(F.col("text")).alias("grams"))
-    counts = rows.select(F.explode("grams").alias("gram")).groupBy("gram").count().where("count > 1")
-    commonest = counts.orderBy(F.desc("count"), "gram").limit(MAX_FEATURES)
-    vocabulary = commonest.select("gram", _map_number(F.col("gram"))).collect()
+    counts = rows.select("label", F.explode("grams").alias("gram")).groupBy("label", "gram").count()
+    recurring = counts.where("count > 1").select("gram", _map_number(F.col("gram"))).distinct()
+    vocabulary = sorted(recurring.collect())
 
     encoder = CountVectorizerModel.from_vocabulary([gram for gram, _ in vocabulary], "grams", "features")
     regression = LogisticRegression(

@@ -15,6 +15,13 @@ from hopledger.sources.scratch import stage
 PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\n|[.!?]\r\n))"
 LICENSE_WORDS = r"(?i)licen[cs]|copyright|rights reserved|public domain|redistribut|permission|proprietary|\bCC[ 0-]"
 
+# A denial reaches to the end of its clause, and grants nothing. A choice goes on from one licence to another.
+NEGATION = r"n(?:'t|(?<!\wn)(?:ot|ever|o longer))"
+DENIAL = rf"(?i){NEGATION}\s+(?:\w+\s+){{0,2}}?(?:under|governed|covered)\b(?:(?!\sbut\b)[^.;]|\.\d)*+"
+CHOICE = r"(?i)\s(?:or|and)(?<=(?:licen[cs]e|\d),?\s(?:or|and))\s+(?:under\s+|(?=the\s))"
+
+NOTICES = "array<struct<paragraph_no:int,family:string,probability:double,template_share:double,confirmed:boolean>>"
+
 MIN_TEMPLATE_SHARE = 0.8
 BACKGROUND_DOCUMENTS = 500
 BACKGROUND_PARAGRAPHS = 2000
@@ -32,8 +39,10 @@ def scan_licenses(
     call unknown, the largest `template_share` of one template's word pairs that it contains, and whether that has
     `confirmed` it. Also adds the sorted confirmed `licenses`, and `license`: the most probable of them, or unknown.
 
+    A clause that denies a licence is passed over, and each licence of a choice is classified by itself.
+
     Null and empty texts have no notices. Of equally probable notices the later one wins. Rows are scanned alone and
-    whole, so ids and repeated rows do not matter. No rows give no rows.
+    whole, so ids and repeated rows do not matter. The added columns replace any of their names. No rows give no rows.
     """
     known = _template_pairs(docs, templates() if family_templates is None else family_templates)
 
@@ -57,6 +66,14 @@ def scan_licenses(
 
         return let(model.predict(paragraph), compared)
 
+    def of_paragraph(paragraph: Column, number: Column) -> Column:
+        def add(found: Column, clause: Column) -> Column:
+            worded = F.when(F.size(found) > 0, F.concat(F.lit("Licensed under "), clause)).otherwise(clause)
+            follows_a_grant = (F.size(found) == 0) | F.get(found, 0)["confirmed"]
+            return F.array_append(found, F.when(follows_a_grant, let(worded, lambda text: notice(text, number))))
+
+        return F.aggregate(F.split(F.regexp_replace(paragraph, DENIAL, ""), CHOICE), F.array().cast(NOTICES), add)
+
     def summary(notices: Column) -> Column:
         confirmed = F.filter(notices, lambda each: each["confirmed"])
         rank = ("probability", "paragraph_no", "family")
@@ -67,7 +84,7 @@ def scan_licenses(
             notices.alias("notices"),
         )
 
-    return with_fields(docs, let(F.array_compact(F.transform(_paragraphs(), notice)), summary))
+    return with_fields(docs, let(F.array_compact(F.flatten(F.transform(_paragraphs(), of_paragraph))), summary))
 
 
 def training_examples(

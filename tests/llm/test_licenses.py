@@ -36,6 +36,17 @@ def test_other_licences_and_mere_mentions_are_unknown(spark, model):
     assert set(rows(scan_licenses(documents(spark, texts), model), "license")) == {(UNKNOWN,)}
 
 
+def test_denied_licences_are_passed_over_and_a_choice_gives_both(spark, model):
+    expected = {
+        "This code is not licensed under the MIT License.": [],
+        "It is no longer under the Apache License, Version 2.0 but released under the MIT License.": ["MIT"],
+        "Licensed under the MIT License or under the Apache License, Version 2.0.": ["Apache", "MIT"],
+        "Licensed under the Apache License, Version 2.0, or the MIT License.": ["Apache", "MIT"],
+        "She compared the Apache License and the MIT License in her thesis.": [],
+    }
+    assert dict(rows(scan_licenses(documents(spark, expected), model), "text", "licenses")) == expected
+
+
 def test_every_notice_of_another_corpus_is_found_and_nothing_else(spark, small_data, model):
     marks = {"MIT": "MIT License", "Apache": "Apache License", "GPL": "GNU General", "CC-BY-NC": "CC BY-NC"}
     scanned = scan_licenses(read_table(spark, small_data, "documents"), model)
