@@ -187,8 +187,8 @@ class _Cycle:
 
         def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for each in map(_Counters.unpacked, batches):
-                columns = each.blocks - 1, each.keys, each.lengths, each.counts
-                yield pa.record_batch([column.astype(np.int64) for column in columns], ["block", "key", "words", "count"])
+                columns = {"block": each.blocks - 1, "key": each.keys, "words": each.lengths, "count": each.counts}
+                yield pa.record_batch({name: values.astype(np.int64) for name, values in columns.items()})
 
         def spell(block: pa.Table, wanted: pa.Table) -> pa.Table:
             phrases = _Phrases.of(block if len(wanted) else block.slice(0, 0))

@@ -68,7 +68,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     and `n_RULE_lines` for each line rule.
 
     A null text counts as empty: its figures are zero and it fails. Rows are judged alone and whole, so ids and
-    repeated rows do not matter. No rows give no rows.
+    repeated rows do not matter. The added columns replace any of their names. No rows give no rows.
     """
     return with_fields(docs, _report(F.col("text"), rules))
 

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 
 from hopledger.llm.jobs import read_table
-from hopledger.llm.quality import LINE_RULES, assess_quality, filter_quality
+from hopledger.llm.quality import BOILERPLATE_PHRASES, LINE_RULES, assess_quality, filter_quality
 from tests.llm.corpus import documents, frame, with_clashes, words
 from tests.llm.test_substring_dedup import removed_positions
 from tests.support.datasets import bag, ordered, rows
@@ -63,3 +63,24 @@ def test_verdicts_agree_with_the_quality_labels(spark, small_data):
     verdicts = bag(rows(assess_quality(labelled).where("NOT base_failed"), "quality", "kept"))
     assert verdicts[1, False] <= 0.01 * verdicts[1, True]
     assert verdicts[0, True] <= 0.1 * verdicts[0, False]
+
+
+def plainly_cleaned(text):
+    """The lines that pass the default rules, judged one by one, and the characters of the others."""
+    lines, kept = text.split("\n"), []
+    for at, line in enumerate(lines):
+        items = len(re.split(" [|»›>·•/] ", line))
+        is_menu = items >= 3 and len(line) <= 30 * items
+        is_noisy = 10 * (sum(char in "#*$%&<>!?" for char in line) - 3) > len(line)
+        finishes = any(word.rstrip("\"'”’»)]").endswith(tuple(".!?…")) for word in line.split())
+        is_stock = len(line) <= 160 and any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES)
+        if not line.strip() or (finishes and not (is_menu or is_noisy or is_stock or line in lines[:at])):
+            kept.append(line)
+    return "\n".join(kept), sum(map(len, lines)) - sum(map(len, kept))
+
+
+def test_line_rules_and_verdicts_equal_a_plain_reading_of_a_corpus(spark, small_data):
+    judged = assess_quality(spark.read.parquet(f"{small_data}/documents.parquet"))
+    for text, *found, base_failed in rows(judged, "text", "clean_text", "lost_chars", "kept", "base_failed"):
+        clean, lost = plainly_cleaned(text)
+        assert found == [clean, lost, not base_failed and 100 * lost <= 40 * len(text)]
