@@ -76,7 +76,8 @@ def _rarest(own: DataFrame, every: DataFrame) -> DataFrame:
     Those that no earlier line has are no use, and the commonest others are left out while they alone are not enough.
     """
     lists = every.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    shared = attach(own, lists, "key", "inner").where("first < id")
+    different = own.groupBy("id", "length_class", "key", "context").agg(F.sum("weight").alias("weight"))
+    shared = attach(different, lists, "key", "inner").where("first < id")
     commonest_first = Window.partitionBy("id", "length_class").orderBy(F.desc("size"), "key", "context")
     so_far = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
     needed = shared.withColumn("weight", so_far).where(F.col("weight") >= ENOUGH)
@@ -92,10 +93,17 @@ def _is_plausible(percent: int) -> Column:
 def _with_likeliest(lookups: DataFrame, lines: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Under the id of each `asker`, its line and the most similar of the first lines of its lists."""
     firsts = lookups.select(F.col("id").alias("asker"), F.col("first").alias("id")).distinct()
-    rivals = attach(firsts, lines.drop("line", "place"), "id").alias("listed")
+    rivals = _with_rivals(firsts, lines.drop("line", "place")).alias("listed")
     met = lines.alias("asking").join(rivals, F.expr("asking.id = asker") & _is_plausible(percent))
     likeliest = met.groupBy("asker").agg(F.min_by("listed.id", flipped_parities()).alias("id"))
-    return lines.withColumn("asker", F.col("id")), attach(stage(likeliest), lines, "id")
+    return lines.withColumn("asker", F.col("id")), _with_rivals(stage(likeliest), lines)
+
+
+def _with_rivals(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the line of each pair's `id`. One line is the rival of a whole group, so the join is salted."""
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("asker"), F.lit(shuffle_partitions(pairs.sparkSession))))
+    copies = attach(salted.select("id", "salt").distinct(), lines, "id")
+    return attach(salted, copies, ["id", "salt"]).drop("salt")
 
 
 def _groups(lookups: DataFrame, cut: DataFrame) -> tuple[DataFrame, DataFrame]:

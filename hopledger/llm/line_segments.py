@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopledger.functions.logic import any_of
-from hopledger.llm.columns import running_sums, with_fields
+from hopledger.llm.columns import let, running_sums, with_fields
 from hopledger.operators.joins import stack
 
 # The settings below affect the work alone, never a result.
@@ -24,7 +24,7 @@ CLASS_RATIO = 1.3
 # Segments take this share of the greatest possible width, which leaves room to move on to the next word.
 WIDTH_SHARE = 0.6
 
-# A longer line may repeat one substring very often, so it gives each once, without a position.
+# A longer line, or one with few different segments, may repeat a substring very often. It gives each once, unplaced.
 PLACED_CHARS = 4096
 
 PARITY_WORDS = 8
@@ -55,8 +55,14 @@ def with_segments(lines: DataFrame, percent: int) -> DataFrame:
 
     width = F.col("width")
     pieces = F.regexp_extract_all(_padded(), F.concat(F.lit(r"(?s)\G[^ ]*+.{"), width.cast("string"), F.lit("}")), 0)
-    starts = F.transform(running_sums(F.transform(pieces, lambda piece: F.length(piece))), lambda end: end - width)
-    cut = with_fields(sized, F.struct(starts.cast("array<int>").alias("starts")))
+
+    def described(bound: Column) -> Column:
+        ends = running_sums(F.transform(bound, lambda each: F.length(each)))
+        may_repeat = (F.col("length") > PLACED_CHARS) | (2 * F.size(F.array_distinct(bound)) < F.size(bound))
+        starts = F.transform(ends, lambda end: (end - width).cast("int"))
+        return F.struct(starts.alias("starts"), may_repeat.alias("may_repeat"))
+
+    cut = with_fields(sized, let(pieces, described))
     return cut.withColumn("is_dense", F.size("starts") <= most_edits(percent))
 
 
@@ -72,8 +78,9 @@ def segments(cut: DataFrame, percent: int) -> DataFrame:
 def substrings(cut: DataFrame) -> DataFrame:
     """The substrings of lines `with_segments` that can be the surviving segment of another line."""
     chosen = at_positions(cut, every_position()).where(F.col("is_dense") | _starts_word())
-    entries, is_long = chosen.select(_key(), _context(1, 1, 1), "id", "length", "at"), F.col("length") > PLACED_CHARS
-    return stack([entries.where(~is_long), entries.where(is_long).drop("at").distinct()])
+    entry = [_key(), _context(1, 1, 1), "id", "length"]
+    placed, unplaced = chosen.where("NOT may_repeat").select(*entry, "at"), chosen.where("may_repeat").select(*entry)
+    return stack([placed, unplaced.distinct()])
 
 
 def contexts_agree() -> Column:
