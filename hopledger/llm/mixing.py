@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.functions.money import at_least_zero, or_zero
+from hopledger.functions.money import or_zero
 from hopledger.llm.columns import WORD, document_key, or_empty, unused_name
 from hopledger.operators.joins import attach
 from hopledger.operators.running import number_rows
@@ -71,7 +71,7 @@ def plan_mix(
         targets = _with_targets(sources, budget, max_repeats)
 
         drawn = attach(sized, targets, "stratum").withColumn("draw", F.xxhash64(F.lit(seed), "doc"))
-        units = _with_expected_copies(drawn, max_repeats)
+        units = _with_expected_copies(drawn)
         largest = sources.agg(F.max("documents")).first()[0] or 0
         copies = F.round("copies").cast("long")
         return _settled(units, largest, cell_documents).select(
@@ -120,17 +120,19 @@ def fly(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray
     return np.array(chances)
 
 
-def decide_outsize(sizes: list[int], draws: list[float], words: int, target: float, max_repeats: int) -> list[int]:
+def decide_outsize(sizes: list[int], draws: list[float], words: int, target: float) -> list[int]:
     """The copies of a source's largest documents, given largest first, when all its `words` are to give the `target`.
 
     Each is drawn at the rate that is still needed, unless the documents after it could make up for only one outcome.
+    No document strays from the two whole numbers around the source's rate, so making up never drops one that is due.
     """
-    copies = []
+    fewest, most, copies = floor(target / words), ceil(target / words), []
     for size, draw in zip(sizes, draws):
-        rate = min(max(target / words, 0), max_repeats)
+        drawn = min(max(int(target / words + draw), fewest), most)
         words -= size
-        outcomes = [(count, target - count * size) for count in (int(rate + draw), floor(rate), ceil(rate))]
-        count, target = min(outcomes, key=lambda outcome: max(-outcome[1], outcome[1] - max_repeats * words, 0))
+        rests = {count: target - count * size for count in (drawn, fewest, most)}
+        count = min(rests, key=lambda each: max(fewest * words - rests[each], rests[each] - most * words, 0))
+        target = rests[count]
         copies.append(count)
     return copies
 
@@ -176,7 +178,7 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFr
         level, full_before = (budget * words - taken) / float(open_weight), full
 
 
-def _with_expected_copies(units: DataFrame, max_repeats: int) -> DataFrame:
+def _with_expected_copies(units: DataFrame) -> DataFrame:
     """Give outsize documents their whole `copies`, and the others the one rate that then meets the target."""
     size, words = F.col("size"), F.col("source_size")
     is_outsize = (size > OUTSIZE_SHARE * words) & (size > 2 * words / F.col("documents"))
@@ -184,14 +186,15 @@ def _with_expected_copies(units: DataFrame, max_repeats: int) -> DataFrame:
     def decide(largest: pa.Table) -> pa.Table:
         largest = largest.sort_by(LARGEST_FIRST)
         source = (largest[name][0].as_py() for name in ("source_size", "target"))
-        copies = decide_outsize(largest["size"].to_pylist(), _uniform(largest).tolist(), *source, max_repeats)
+        copies = decide_outsize(largest["size"].to_pylist(), _uniform(largest).tolist(), *source)
         return largest.append_column("copies", pa.array(copies, pa.float64()))
 
     layout = units.withColumn("copies", F.lit(None).cast("double")).schema
     decided = stage(units.where(is_outsize).groupBy("stratum").applyInArrow(decide, layout))
     totals = decided.groupBy("stratum").agg(F.sum(size).alias("held"), F.sum(size * F.col("copies")).alias("given"))
     rate = (F.col("target") - or_zero("given")) / (words - or_zero("held"))
-    expected = F.when(size > 0, F.least(at_least_zero(rate), F.lit(max_repeats))).otherwise(0.0)
+    fewest, most = (whole(F.col("target") / words) for whole in (F.floor, F.ceil))
+    expected = F.when(size > 0, F.least(F.greatest(rate, fewest), most)).otherwise(0.0)
     others = attach(units.where(~is_outsize), totals, "stratum")
     return others.select(*units.columns, expected.alias("copies")).union(decided)
 

@@ -3,7 +3,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from hopledger.llm.mixing import fly, land, mix_sources, plan_mix
+from hopledger.llm.mixing import decide_outsize, fly, land, mix_sources, plan_mix
 from hopledger.sources.scratch import stage
 from tests.llm.corpus import frame, with_clashes
 from tests.support.datasets import bag, ordered, rows
@@ -24,6 +24,11 @@ def test_landing_comes_nearest_to_the_word_total():
     assert land(np.array([1, 0.4, 0, 0.45]), np.array([5, 100, 5, 90])).tolist() == [1, 0, 0, 1]
 
 
+def test_an_outsize_document_takes_the_outcome_that_the_others_can_make_up_for():
+    assert [decide_outsize([100], [draw], 1000, 1500) for draw in (0.2, 0.8)] == [[1], [2]]
+    assert [decide_outsize([800], [draw], 1000, 1100) for draw in (0.2, 0.99)] == [[1], [1]]
+
+
 def test_sources_meet_their_targets_however_the_rows_are_partitioned(spark):
     dice = Random(2)
     sources = ["B"] * 30 + ["a"] * 900 + ["é"] * 400 + [None] * 700
