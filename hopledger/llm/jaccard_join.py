@@ -33,6 +33,8 @@ SIZE_CLASSES_PER_DOUBLING = 4
 LISTS_PER_MEASURED_ONE = 8
 SLICE_MEMBERS = 256
 
+FAMILY = ["bucket", "member_label"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -160,30 +162,37 @@ class _Index:
         return self._plausible(self.entries, "member", "hub")
 
     def pairs_across(self, labels: DataFrame) -> DataFrame:
-        """All other candidates, except those whose two sets have the same label.
-
-        One of the two must then differ from the bucket's hub. Only such outsiders scan their bucket, slice by slice.
-        """
+        """All other candidates, except those whose two sets have the same label."""
+        return self._plausible(self.meetings(labels), "member", "outsider")
 
-        def labelled(rows: DataFrame, role: str) -> DataFrame:
-            found = attach(rows.withColumn("doc_id", F.col(role)["doc_id"]), labels, "doc_id")
-            return found.withColumn(f"{role}_label", F.coalesce("label", "doc_id")).drop("doc_id", "label")
+    def meetings(self, labels: DataFrame) -> DataFrame:
+        """Rows of an `outsider`, whose label is not that of its bucket's hub, and a `member` that it may link with.
 
-        entries = labelled(labelled(self.entries.where("member != hub"), "member"), "hub")
-        slices = F.ceil(F.col("members") / SLICE_MEMBERS).alias("slices")
-        is_outsider = (F.col("member_label") != F.col("hub_label")).alias("is_outsider")
-        entries = stage(entries.select("bucket", "member", "member_label", slices, is_outsider))
+        A bucket's members with one label are a family. Outsiders scan the families, slice by slice, and meet the
+        members only of those whose best sizes and reaches allow a link. So large families that are merely alike cost
+        one comparison per member, not one per pair.
+        """
+        entries, member, outsider = self._contested(labels), F.col("member"), F.col("outsider")
+        families = entries.groupBy(*FAMILY, "is_outsider", "slices").agg(
+            F.min(member["size"]).alias("smallest"),
+            F.max(self._largest_partner(member)).alias("largest_partner"),
+            F.bool_or(member["scans"]).alias("scans"),
+            F.ceil(F.count("*") / SLICE_MEMBERS).alias("parts"),
+        )
+        families = stage(families.withColumn("slice", F.pmod(F.xxhash64("member_label"), "slices")).drop("slices"))
         scanning = entries.where("is_outsider").select(
-            "bucket",
-            F.col("member").alias("outsider"),
-            F.col("member_label").alias("outsider_label"),
-            F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+            "bucket", member.alias("outsider"), F.col("member_label").alias("outsider_label"), _each("slice", "slices")
         )
-        scanned = entries.withColumn("slice", F.pmod(F.xxhash64("member.doc_id"), "slices"))
-        met = scanning.join(scanned, ["bucket", "slice"]).where(
-            "member_label != outsider_label AND (NOT is_outsider OR member.doc_id < outsider.doc_id)"
+        visits = scanning.join(families, ["bucket", "slice"]).where(
+            (~F.col("is_outsider") | (F.col("member_label") < F.col("outsider_label")))
+            & (outsider["scans"] | F.col("scans"))
+            & (outsider["size"] <= F.col("largest_partner"))
+            & (F.col("smallest") <= self._largest_partner(outsider))
         )
-        return self._plausible(met, "member", "outsider")
+        large = families.where("parts > 1").select(*FAMILY, "parts")
+        part = F.pmod(F.xxhash64("member.doc_id"), F.coalesce("parts", F.lit(1))).alias("part")
+        visited = attach(entries, large, FAMILY).select(*FAMILY, "member", part)
+        return visits.select(*FAMILY, "outsider", _each("part", "parts")).join(visited, [*FAMILY, "part"])
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The candidates that link, with their `jaccard` index."""
@@ -197,16 +206,37 @@ class _Index:
         linked = measured.where(100 * F.col("common") >= self.percent * union)
         return linked.select("a", "b", (F.col("common") / union).alias("jaccard"))
 
+    def _contested(self, labels: DataFrame) -> DataFrame:
+        """The labelled entries, but for the hub, of buckets with outsiders, and the `slices` their families fill."""
+
+        def labelled(rows: DataFrame, role: str) -> DataFrame:
+            found = attach(rows.withColumn("doc_id", F.col(role)["doc_id"]), labels, "doc_id")
+            return found.withColumn(f"{role}_label", F.coalesce("label", "doc_id")).drop("doc_id", "label")
+
+        entries = labelled(labelled(self.entries.where("member != hub"), "member"), "hub")
+        is_outsider = (F.col("member_label") != F.col("hub_label")).alias("is_outsider")
+        entries = stage(entries.select(*FAMILY, "member", is_outsider))
+        slices = F.ceil(F.count_distinct("member_label") / SLICE_MEMBERS).alias("slices")
+        buckets = stage(entries.where("is_outsider").groupBy("bucket").agg(slices))
+        return stage(attach(entries, buckets, "bucket", "inner"))
+
+    def _largest_partner(self, member: Column) -> Column:
+        """The largest size of a set that can link with a member if this bucket holds the first shingles they share."""
+        return F.call_function("div", (100 + self.percent) * member["reach"], F.lit(self.percent)) - member["size"]
+
     def _plausible(self, meetings: DataFrame, one: str, other: str) -> DataFrame:
         """The meetings that can link if this bucket holds the first shingles that the two sets share."""
         one, other = F.col(one), F.col(other)
-        overlap = F.least(one["reach"], other["reach"])
-        enough = (100 + self.percent) * overlap >= self.percent * (one["size"] + other["size"])
+        enough = (one["size"] <= self._largest_partner(other)) & (other["size"] <= self._largest_partner(one))
         ids = one["doc_id"], other["doc_id"]
         possible = meetings.where(enough & (one["scans"] | other["scans"]) & (ids[0] != ids[1]))
         return possible.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))
 
 
+def _each(name: str, count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1)).alias(name)
+
+
 def _prefix_size(percent: int) -> Column:
     """How many of a set's shared shingles lie in its prefix; its unique ones come before them."""
     return F.expr(f"int(size(shared) - (size * {percent} + 99) div 100 + 1)")

@@ -4,8 +4,10 @@ from random import Random
 
 import pytest
 
+from hopledger.llm import jaccard_join
 from hopledger.llm.jaccard_join import (
     Similarity,
+    _Index,
     cheapest_boundary,
     drop_near_duplicates,
     near_duplicate_groups,
@@ -68,6 +70,30 @@ def test_every_link_between_different_sets_is_found(spark):
     assert ordered(pairs, "a", "b") == [(a, b) for a, b in LINKS if (first[a], first[b]) == (a, b)]
 
 
+def two_families(members):
+    """Near copies of two texts whose Jaccard index is 0.75; even ids copy the one and odd ids the other."""
+    dice = Random(3)
+    common = prose(dice, 184)
+    originals = [" ".join(common + prose(dice, 30)) for _ in range(2)]
+    return [f"{originals[number % 2]} copy{number}" for number in range(2 * members)]
+
+
+def test_families_that_are_merely_alike_do_not_meet_pair_by_pair(spark):
+    index = _Index.of(documents(spark, two_families(400)), Similarity(boundary=1))
+    labels = spark.range(800).selectExpr("id AS doc_id", "id % 2 AS label")
+    assert index.entries.where("members = 800").count() > 800
+    assert index.meetings(labels).count() <= 800
+
+
+def test_sliced_families_still_meet_every_member_that_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SLICE_MEMBERS", 2)
+    index = _Index.of(documents(spark, two_families(20)), Similarity(boundary=1))
+    labels = spark.range(40).selectExpr("id AS doc_id", "id % 10 AS label")
+    found = index.pairs_across(labels).union(index.pairs_with_hubs()).where("a % 10 != b % 10")
+    expected = [(a, b) for a, b in combinations(range(40), 2) if a % 2 == b % 2 and a % 10 != b % 10]
+    assert ordered(index.verified(found), "a", "b") == expected
+
+
 def test_subsets_pay_where_lists_hold_unrelated_sets_but_not_for_near_copies(spark):
     def boundary(shingles):
         return cheapest_boundary(spark.range(2000).selectExpr("50L AS size", f"{shingles} AS shared"), 80)
