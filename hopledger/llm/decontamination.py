@@ -5,66 +5,23 @@ is a word. For every item size, the documents' windows of that size are embedded
 and each collision is verified by exact edit distance. A long item is looked up by its passages, one of which must be
 within the tolerance if the whole is, and is then verified whole.
 A window is passed over only if it cannot match: too many of its words occur in no item of its size, or it has too few
-different ones. The documents are scanned where they lie, once per bounded block of the benchmark.
+different ones. The documents are embedded once, where they lie, however large the benchmark is (`passage_search`).
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import groupby
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopledger.llm.cgk import Walks, best_match, repetitions_for
 from hopledger.llm.columns import document_key, lines_of, unused_name, with_findings
-from hopledger.llm.words import ALPHANUMERIC, Words, limited_batches, spread
-from hopledger.operators.joins import stack
-from hopledger.session import send_with_tasks
-from hopledger.sources.scratch import stage, stage_result
-
-send_with_tasks(__name__)
-
-# Longer items are searched for in passages of even size. Each size then has a bit in a 64-bit mask.
-MAX_PASSAGE_WORDS = 64
-SCAN_BYTES = 4 << 20
-WINDOWS_AT_ONCE = 2048
-TYPOGRAPHIC_MARKS = "[\u00a0«»\u2000-\u206f]"
-FULL_WIDTH_MARKS = "[\u3000-\u3004\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
-UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]\p{M}*"
+from hopledger.llm.passage_index import DOCUMENT_KEY, SCAN_BYTES, Tolerance, normal_words
+from hopledger.llm.passage_search import matches
+from hopledger.llm.words import limited_batches
+from hopledger.sources.scratch import stage_result
 
 WANTED = "item_id long, line_no long, symbols array<long>"
-DOCUMENT_KEY = "struct<doc_id:long,text_hash:long>"
-MATCHES = f"doc {DOCUMENT_KEY}, item_id long, line_no long, passage_no long, words long, edits long, end_word long"
-
-
-@dataclass(frozen=True)
-class Tolerance:
-    """An item has leaked if a stretch of a document is within `edit_percent` word edits per 100 of its words.
-
-    That holds for items of every length; the edits are rounded down. Unedited copies are always found, and nothing
-    beyond the tolerance is reported. The hashing is repeated often enough to find `recall` of the copies with the most
-    edits allowed. Under `distinctive_words` a match may be chance, and is marked as short. At most `block_passages`
-    passages, on average, are broadcast at a time.
-    """
-
-    edit_percent: int = 15
-    recall: float = 0.95
-    distinctive_words: int = 8
-    block_passages: int = 20_000
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if not (0 <= self.edit_percent <= 30 and 0 < self.recall < 1):
-            raise ValueError("edit_percent must be from 0 to 30, and recall between 0 and 1")
-
-    def edits(self, words: int) -> int:
-        """The edits allowed in a passage of so many words."""
-        return words * self.edit_percent // 100
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -78,31 +35,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
     Texts without words, or null, match nothing on either side. Ids may be null or repeated, and repeated rows are
     reported once. Texts of any length are searched whole. If either table is empty, so is the result.
     """
-    spark = docs.sparkSession
     texts = docs.select(document_key().cast(DOCUMENT_KEY).alias("doc"), "text")
 
-    def search(block: DataFrame) -> DataFrame:
-        # Pickled with its classes, the index also loads on executors that lack this package.
-        index = spark.sparkContext.broadcast(cloudpickle.dumps(_Index.of(block.toArrow(), tolerance)))
-
-        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(cloudpickle.loads(index.value).search, limited_batches(batches, SCAN_BYTES))
-
-        try:
-            return stage(texts.mapInArrow(scan, MATCHES))
-        finally:
-            index.destroy()
-
     def build() -> DataFrame:
-        wanted = stage(_wanted_texts(benchmark, tolerance).distinct())
-        (passages,) = wanted.agg(F.sum(F.ceil(F.size("symbols") / MAX_PASSAGE_WORDS))).first()
-        blocks = ceil((passages or 1) / tolerance.block_passages)
-        block = F.pmod(F.xxhash64(*wanted.columns), F.lit(blocks))
-        found = stack(search(wanted.where(block == number)) for number in range(blocks)).distinct()
+        found = matches(texts, _wanted_texts(benchmark, tolerance).distinct(), tolerance).distinct()
         extent = F.when(F.isnotnull("passage_no"), "passage").when(F.col("line_no") > 0, "line").otherwise("item")
         return found.withColumns({"extent": extent, "is_short": F.col("words") < tolerance.distinctive_words})
 
-    return stage_result(spark, build)
+    return stage_result(docs.sparkSession, build)
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -139,17 +79,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
     return docs.join(leaks, document_key() == F.col(name), "left_anti")
 
 
-def _normal_words(texts: pa.Array) -> Words:
-    breaks = f"{TYPOGRAPHIC_MARKS}|{FULL_WIDTH_MARKS}|({UNSPACED_CHARACTER})"
-    return Words.of(pc.utf8_lower(pc.replace_substring_regex(texts, breaks, r" \1 ")), ALPHANUMERIC)
-
-
 def _wanted_texts(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Every item that has a word, and its distinctive lines; the others are often stock instructions."""
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in limited_batches(batches, SCAN_BYTES):
-            words = _normal_words(batch["text"])
+            words = normal_words(batch["text"])
             symbols = pa.ListArray.from_arrays(words.first.astype(np.int32), words.hashes().view(np.int64))
             is_wanted = (batch["line_no"].to_numpy() == 0) | (words.counts >= tolerance.distinctive_words)
             yield batch.drop_columns("text").append_column("symbols", symbols).filter(is_wanted & (words.counts > 0))
@@ -158,125 +93,3 @@ def _wanted_texts(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     texts = benchmark.select("item_id", F.posexplode(F.array_prepend(lines, F.col("text"))))
     typed = texts.selectExpr("BIGINT(item_id) AS item_id", "BIGINT(pos) AS line_no", "col AS text")
     return typed.mapInArrow(hashed, WANTED)
-
-
-@dataclass(frozen=True)
-class _SizeTable:
-    """The hash table for the passages of one size: sorted `keys`, and the passage that each belongs to."""
-
-    size: int
-    edits: int
-    fewest_different_words: int
-    walks: Walks
-    keys: np.ndarray
-    owners: np.ndarray
-
-    def collisions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a window and a passage that have the same key in some repetition."""
-        keys = self.walks.keys(windows)
-        low, high = (np.searchsorted(self.keys, keys.ravel(), side) for side in ("left", "right"))
-        probes, offsets = spread(high - low)
-        return probes // keys.shape[1], self.owners[low[probes] + offsets]
-
-
-@dataclass(frozen=True)
-class _Index:
-    """A block of the benchmark. `sizes_with_word` maps a word's hash slot to the sizes of the passages that have it."""
-
-    wanted: pa.RecordBatch
-    passages: pa.RecordBatch
-    tolerance: Tolerance
-    tables: list[_SizeTable]
-    sizes_with_word: np.ndarray
-
-    @classmethod
-    def of(cls, block: pa.Table, tolerance: Tolerance) -> "_Index":
-        wanted = pa.record_batch({name: block[name].combine_chunks() for name in block.column_names})
-        passages = _passages(wanted["symbols"])
-        sizes = pc.list_value_length(passages["symbols"]).to_numpy()
-        vocabulary = len(pc.unique(passages["symbols"].flatten()))
-        sizes_with_word, tables = np.zeros(1 << (16 * vocabulary).bit_length(), np.uint64), []
-        needed = {edits: _repetitions(edits, tolerance) for edits in set(map(tolerance.edits, sizes.tolist()))}
-        for size in np.unique(sizes).tolist():
-            rows = np.flatnonzero(sizes == size).astype(np.int32)
-            symbols = passages["symbols"].take(rows).flatten().to_numpy().view(np.uint64).reshape(-1, size)
-            sizes_with_word[symbols & (len(sizes_with_word) - 1)] |= np.uint64(1 << (size - 1))
-            repetitions = needed[tolerance.edits(size)]
-            walks = Walks.drawn(size, repetitions, np.random.default_rng([tolerance.seed, size]))
-            keys = walks.keys(symbols).ravel()
-            order = np.argsort(keys)
-            limits = size, tolerance.edits(size), _different_words(symbols).min()
-            tables.append(_SizeTable(*limits, walks, keys[order], rows[order // repetitions]))
-        return cls(wanted, passages, tolerance, tables, sizes_with_word)
-
-    def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The verified matches in a batch of documents."""
-        words = _normal_words(batch["text"])
-        symbols = np.pad(words.hashes(), (0, MAX_PASSAGE_WORDS))
-        sizes = self.sizes_with_word[(symbols & (len(self.sizes_with_word) - 1)).view(np.int64)]
-        # Differences over one window are small, so a count that wraps around is enough.
-        foreign_before = np.append(np.uint8(0), np.cumsum(sizes == 0, dtype=np.uint8))
-        matches = []
-        for table in self.tables:
-            foreign = foreign_before[table.size :][: len(words.starts)] - foreign_before[: len(words.starts)]
-            candidates = _candidates(table, words, symbols, sizes, np.flatnonzero(foreign <= table.edits))
-            matches += self._verified(table, words, symbols, sorted(set(candidates)))
-
-        texts, owners, numbers, *figures = np.array(matches, np.int64).reshape(-1, 6).T
-        names = {name: self.wanted[name].take(owners) for name in ("item_id", "line_no")}
-        names["passage_no"] = pa.array(numbers, mask=numbers < 0)
-        found = dict(zip(("words", "edits", "end_word"), figures))
-        return pa.record_batch({"doc": batch["doc"].take(texts), **names, **found})
-
-    def _verified(self, table: _SizeTable, words: Words, symbols: np.ndarray, candidates: list) -> Iterator[tuple]:
-        """Around each run of windows that a passage collided with, measure its whole text, and failing that itself."""
-        for (text, passage), group in groupby(candidates, lambda candidate: candidate[:2]):
-            owner, number, part = (column[passage].as_py() for column in self.passages.columns)
-            whole = self.wanted["symbols"][owner].as_py()
-            starts = np.array([start for _, _, start in group])
-            for run in np.split(starts, np.flatnonzero(np.diff(starts) > table.size) + 1):
-                for passage_no, pattern in [(-1, whole), (number, part)][: 1 + (part != whole)]:
-                    begin = max(run[0] - 2 * len(pattern) + table.size, words.first[text])
-                    end = min(run[-1] + 2 * len(pattern), words.first[text + 1])
-                    edits, length = best_match(pattern, symbols[begin:end].view(np.int64).tolist())
-                    if edits <= self.tolerance.edits(len(pattern)):
-                        yield text, owner, passage_no, len(pattern), edits, begin + length - words.first[text]
-                        break
-
-
-def _passages(texts: pa.ListArray) -> pa.RecordBatch:
-    """Texts cut into passages of even size, each with the row of its text and its number there."""
-    sizes = pc.list_value_length(texts).to_numpy().astype(np.int64)
-    counts = -(-sizes // MAX_PASSAGE_WORDS)
-    owners, numbers = spread(counts)
-    starts = (np.cumsum(sizes) - sizes)[owners] + numbers * sizes[owners] // counts[owners]
-    symbols = pa.ListArray.from_arrays(np.append(starts, sizes.sum()).astype(np.int32), texts.flatten())
-    return pa.record_batch({"owner": owners, "number": numbers, "symbols": symbols})
-
-
-def _candidates(
-    table: _SizeTable, words: Words, symbols: np.ndarray, sizes: np.ndarray, starts: np.ndarray
-) -> Iterator[tuple[int, int, int]]:
-    """Text, passage and window start for each collision. A window is padded past the end of its text."""
-    for some in np.split(starts, range(WINDOWS_AT_ONCE, len(starts), WINDOWS_AT_ONCE)):
-        texts = np.searchsorted(words.first, some, side="right") - 1
-        positions = some[:, None] + np.arange(table.size)
-        inside = positions < words.first[texts + 1, None]
-        known = inside & (sizes[positions] & np.uint64(1 << (table.size - 1)) > 0)
-        possible = np.flatnonzero(known.sum(axis=1) >= table.size - table.edits)
-        varied = _different_words(symbols[positions[possible]]) >= table.fewest_different_words - table.edits
-        if len(possible := possible[varied]):
-            windows, passages = table.collisions(symbols[positions[possible]] * inside[possible])
-            yield from zip(texts[possible[windows]].tolist(), passages.tolist(), some[possible[windows]].tolist())
-
-
-def _different_words(windows: np.ndarray) -> np.ndarray:
-    return 1 + np.count_nonzero(np.diff(np.sort(windows)), axis=1)
-
-
-def _repetitions(edits: int, tolerance: Tolerance) -> int:
-    """The repetitions for the shortest passage that allows so many edits, where they are densest."""
-    if not edits:
-        return 1
-    shortest = ceil(100 * edits / tolerance.edit_percent)
-    return repetitions_for(shortest, edits, tolerance.recall, np.random.default_rng(tolerance.seed))

@@ -1,5 +1,7 @@
+from collections import Counter
 from random import Random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -11,6 +13,10 @@ from tests.support.datasets import bag, ordered, rows
 BENCHMARK = "item_id long, text string"
 ITEM = "Which of these rivers flows north: the Nile, the Rhône or the Volga?"
 
+# Too few bytes to broadcast the index of any benchmark that it is used with.
+JOINED = Tolerance(broadcast_bytes=1 << 14)
+in_both_plans = pytest.mark.parametrize("tolerance", [Tolerance(), JOINED], ids=["broadcast", "joined"])
+
 
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=70), st.lists(st.integers(0, 3), max_size=90))
 def test_verification_is_the_exact_distance_to_the_nearest_stretch(pattern, text):
@@ -19,7 +25,7 @@ def test_verification_is_the_exact_distance_to_the_nearest_stretch(pattern, text
 
 
 def test_edited_items_reach_the_target_recall_and_nothing_else_is_reported(spark):
-    dice, tolerance = Random(9), Tolerance(block_passages=30)
+    dice, tolerance = Random(9), Tolerance()
     items, texts, truth = [prose(dice, length) for length in range(8, 65)], [], {}
     for number in range(1200):
         item_id = number % len(items)
@@ -30,7 +36,10 @@ def test_edited_items_reach_the_target_recall_and_nothing_else_is_reported(spark
             truth[number, item_id] = edits
 
     benchmark = frame(spark, enumerate(map(" ".join, items)), BENCHMARK)
-    leaks = find_leaks(documents(spark, map(" ".join, texts)), benchmark, tolerance)
+    docs = documents(spark, map(" ".join, texts))
+    leaks = find_leaks(docs, benchmark, tolerance)
+    joined = find_leaks(docs, benchmark, Tolerance(broadcast_bytes=1 << 16))
+    assert Counter(joined.collect()) == Counter(leaks.collect())
     found = {(doc_id, item_id): edits for doc_id, item_id, edits in rows(leaks, "doc.doc_id", "item_id", "edits")}
     assert found.items() <= truth.items()
     assert {pair for pair, edits in truth.items() if not edits} <= found.keys()
@@ -38,14 +47,31 @@ def test_edited_items_reach_the_target_recall_and_nothing_else_is_reported(spark
     assert len(hardest) > 300 and len(hardest & found.keys()) >= tolerance.recall * len(hardest)
 
 
-def test_odd_rows_on_both_sides(spark):
+@pytest.mark.parametrize("items, tolerance, reads", [(30_000, Tolerance(), 1), (30_000, JOINED, 2), (300, JOINED, 2)])
+def test_reads_of_the_corpus_do_not_grow_with_the_benchmark(spark, items, tolerance, reads):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [f"So what follows {number}?" for number in (7, 29, 99_999)])
+    benchmark = spark.range(items).selectExpr("id AS item_id", "'What follows ' || id AS text")
+    leaks = find_leaks(docs.mapInArrow(counted, docs.schema), benchmark, tolerance)
+    assert ordered(leaks, "doc.doc_id", "item_id") == [(0, 7), (1, 29)]
+    assert read.value == 3 * reads
+
+
+@in_both_plans
+def test_odd_rows_on_both_sides(spark, tolerance):
     long = " ".join(map(str, range(100_000)))
     long_item = [f"part{number}" for number in range(300)]
     items = [(1, ITEM), (1, ITEM), (2, ITEM), (3, None), (4, ""), (5, "the Nile"), (None, " ".join(long_item))]
     halves = ITEM.split(":")
     given = [(1, None), (2, ""), (3, halves[0]), (4, halves[1]), *[(5, f"“{ITEM.upper().replace(',', '\n')}”")] * 2]
     docs = frame(spark, [*given, (None, f"{long} {ITEM}"), (6, " ".join(long_item[20:290]))])
-    flagged = flag_contamination(with_clashes(docs, "doc", "item_ids"), frame(spark, items, BENCHMARK))
+    flagged = flag_contamination(with_clashes(docs, "doc", "item_ids"), frame(spark, items, BENCHMARK), tolerance)
     clean = [(number, False, 0, []) for number in (1, 2, 3)]
     leaked = [(4, True, 1, [5]), *[(doc_id, True, 3, [1, 2, 5]) for doc_id in (5, 5, None)], (6, True, 1, [None])]
     assert bag(rows(flagged, "doc_id", "contaminated", "n_items", "item_ids")) == bag(clean + leaked)
@@ -67,11 +93,12 @@ def test_short_items_follow_the_same_rule_and_are_marked(spark):
     assert ordered(leaks, "doc.doc_id", "item_id", "edits") == [(0, 0, 0), (1, 0, 1), (2, 1, 0), (3, 2, 0), (4, 3, 0)]
 
 
-def test_long_items_follow_the_same_rule_and_mere_passages_are_marked(spark):
+@in_both_plans
+def test_long_items_follow_the_same_rule_and_mere_passages_are_marked(spark, tolerance):
     items = {size: [f"w{size}x{number}" for number in range(size)] for size in (64, 66, 300)}
     quoted = [(64, 50), (64, 55), (66, 33), (66, 56), (66, 57), (300, 120), (300, 254), (300, 255)]
     docs = documents(spark, [" ".join(items[size][:count]) for size, count in quoted])
-    flagged = flag_contamination(docs, frame(spark, zip(items, map(" ".join, items.values())), BENCHMARK))
+    flagged = flag_contamination(docs, frame(spark, zip(items, map(" ".join, items.values())), BENCHMARK), tolerance)
     leaked = [size - count <= size * 15 // 100 for size, count in quoted]
     expected = [(at, leaked[at], size > 64 and not leaked[at]) for at, (size, _) in enumerate(quoted)]
     assert ordered(flagged, "doc_id", "contaminated", "n_partial_items") == expected
@@ -90,3 +117,4 @@ def test_dropping_and_empty_tables(spark):
     assert rows(drop_contaminated(docs, benchmark)) == [(0, "clean", "mine")]
     assert ordered(drop_contaminated(docs, benchmark.limit(0)), "doc_id") == [(0,), (1,)]
     assert find_leaks(docs.limit(0), benchmark).isEmpty()
+    assert find_leaks(docs.limit(0), benchmark, Tolerance(broadcast_bytes=0)).isEmpty()
