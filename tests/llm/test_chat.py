@@ -1,5 +1,6 @@
 """All chat turns here are made up for the tests."""
 
+from math import ceil
 from random import Random
 
 from pyspark.sql import functions as F
@@ -64,6 +65,52 @@ def test_hostile_texts_and_roles_make_an_exact_round_trip(spark):
         assert found[number] == (joined, "".join(text for role, text in joined if role == "assistant"))
 
 
+def plainly_formatted(turns):
+    """The text, tokens, loss spans and attachments of one conversation, with a token for each character."""
+    text, tokens, spans, attachments = "", 0, [], []
+    for role, parts in turns:
+        text, tokens = f"{text}<|turn|>{role}<|body|>", tokens + len(role) + 3
+        for part in parts:
+            if part["type"] == "text":
+                piece, count = "", len(part["text"])
+                for before, char in zip("<" + part["text"], part["text"]):
+                    piece += "\\" * (char == "\\" or before + char == "<|") + char
+                spans += [(len(text), len(piece))] * (role == "assistant")
+            else:
+                piece = f"<|{part['type']}_{len(attachments) + 1}|>"
+                count = {
+                    "image": ceil(part["width"] / 448) * ceil(part["height"] / 448) * 256,
+                    "audio": ceil(part["seconds"] * 25),
+                    "document": part["pages"] * 1024,
+                }[part["type"]]
+                attachments.append((piece, part["uri"], len(text), count))
+            text, tokens = text + piece, tokens + count
+        text += "<|end|>\n"
+    return text, tokens, spans, attachments
+
+
+def test_mixed_parts_equal_a_plain_walk_over_them(spark):
+    dice = Random(2)
+
+    def part():
+        measures = {name: dice.randrange(1, 1500) for name in ("width", "height", "pages")}
+        text = "".join(dice.choices("ab <|\\😀", k=dice.randrange(1, 9)))
+        kind = dice.choice(["text", "text", "image", "audio", "document"])
+        return dict(type=kind, text=text, uri=f"file{dice.randrange(99)}", seconds=dice.uniform(0.1, 9), **measures)
+
+    def turn():
+        return dice.choice(["system", "user", "assistant"]), [part() for _ in range(dice.randrange(5))]
+
+    given = {number: [turn() for _ in range(dice.randrange(1, 8))] for number in range(150)}
+    turns = [(number, at, *each) for number, own in given.items() for at, each in enumerate(own)]
+    shuffled = frame(spark, dice.sample(turns, len(turns)), LAYOUT)
+    found = {}
+    for number, text, tokens, spans, attached in rows(format_conversations(shuffled, PartVisitor(F.length))):
+        places = [(each["placeholder"], each["uri"], each["start"], each["tokens"]) for each in attached]
+        found[number] = text, tokens, [(span["start"], span["length"]) for span in spans], places
+    assert found == {number: plainly_formatted(own) for number, own in given.items()}
+
+
 def test_a_visitor_can_be_adapted_to_another_model(spark):
     class FixedImages(PartVisitor):
         def visit_image(self, content):

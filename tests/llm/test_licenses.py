@@ -1,13 +1,18 @@
 """The notices here are made up for the tests, in other words than those that the model is trained on."""
 
+import re
+from itertools import pairwise
+from random import Random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hopledger.llm.jobs import read_table
 from hopledger.llm.license_model import bounded_sample, train_license_model
-from hopledger.llm.license_notices import FAMILIES, UNKNOWN
+from hopledger.llm.license_notices import FAMILIES, UNKNOWN, labelled_notices, templates
 from hopledger.llm.licenses import scan_licenses, training_examples
-from tests.llm.corpus import documents, frame, with_clashes
+from tests.llm.corpus import documents, edited, frame, with_clashes
 from tests.support.datasets import bag, ordered, rows
 
 HELD_OUT_FRAMES = ("Our maps are offered to everyone under the {}.", "(c) Jane Roe, shared\nunder {}, with thanks.")
@@ -62,6 +67,33 @@ def test_probabilities_are_calibrated_on_unseen_prose(spark, small_data, model):
     assert sum(guess["probability"] for _, guess in guesses) == pytest.approx(right, rel=0.03)
 
 
+def plain_notice(text, model):
+    """A paragraph's family, probability and template share, from every weight and template in turn."""
+
+    def grams(some):
+        terms = re.findall(r"[^\W_]+", some.lower().replace("licenc", "licens"))
+        return set(terms), set(map(" ".join, pairwise(terms)))
+
+    terms, pairs = grams(text)
+    weights = [row for lot in model.weights.values() for gram, row in lot.items() if gram in terms or gram in pairs]
+    scores = np.sum([model.intercepts, *weights], axis=0) / model.temperature
+    family, probability = model.labels[scores.argmax()], 1 / np.exp(scores - scores.max()).sum()
+    if family == UNKNOWN or probability < model.threshold:
+        return []
+    share = max(len(own & pairs) / len(own) for _, own in map(grams, templates()[family]) if own)
+    return [(0, family, pytest.approx(probability, abs=1e-4), pytest.approx(share), share >= 0.8)]
+
+
+def test_garbled_notices_equal_a_plain_scoring(spark, model):
+    dice, clause_words = Random(4), {"and", "or", "not", "no", "never"}
+    notices = [[word for word in text.split() if word.lower() not in clause_words] for _, text in labelled_notices()]
+    garbled = (edited(dice, notice, dice.randrange(5), ["very", "code"]) for notice in dice.choices(notices, k=200))
+    found = rows(scan_licenses(documents(spark, map(" ".join, garbled)), model), "text", "notices")
+    for text, its_notices in found:
+        assert [tuple(notice.values()) for notice in its_notices] == plain_notice(text, model)
+    assert {notice["confirmed"] for _, its_notices in found for notice in its_notices} == {True, False}
+
+
 def test_odd_rows_and_other_columns(spark, model):
     long = "Some words. " * 30_000 + "\nMore.\n" * 5000 + MIT
     given = [(1, None), (None, ""), *[(2, f"{MIT}\n{RESERVED}\n{MIT}")] * 2, (3, long)]

@@ -8,6 +8,8 @@ import zipfile
 from base64 import b32encode
 from datetime import datetime
 from hashlib import sha1, sha256
+from http.client import parse_headers
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -88,6 +90,34 @@ def test_odd_pages_make_an_exact_round_trip(spark, out):
                 assert resource["hash"] == f"sha256:{sha256(archive.read(resource['path'])).hexdigest()}"
 
 
+def extracted_records(package):
+    """Every record of a package, unpacked from start to end by the standard library and without the index."""
+    with zipfile.ZipFile(package) as archive, gzip.open(archive.open("archive/pages.warc.gz")) as stream:
+        while stream.readline():
+            headers = parse_headers(stream)
+            payload = stream.read(int(headers["Content-Length"])).partition(b"\r\n\r\n")[2]
+            assert stream.read(4) == b"\r\n\r\n"
+            original = headers["Refers-To-Page-ID"]
+            content = (int(original), None) if original else (None, payload)
+            yield int(headers["Page-ID"]), headers["WARC-Target-URI"], headers["WARC-Type"], *content
+
+
+def test_range_reads_equal_a_full_extraction(spark, out):
+    dice, firsts = Random(8), {}
+    bodies = ["".join(dice.choices(["<p>", "é", "\r\n\r\n", "PK\x05\x06"], k=dice.randrange(400))) for _ in range(150)]
+    given = [(number, f"http://a.example/{number}", dice.choice(bodies)) for number in range(400)]
+    expected = []
+    for number, url, html in given:
+        first = firsts.setdefault(html, number)
+        content = ("response", None, html.encode()) if first == number else ("revisit", first, None)
+        expected.append((number, url, *content))
+
+    packages = write_packages(frame(spark, dice.sample(given, len(given)), PAGES), out, CAPTURED, package_records=30)
+    records = read_records(locate_records(packages), range_bytes=2000)
+    extracted = sorted(record for package, _ in rows(packages) for record in extracted_records(package))
+    assert ordered(records, "page_id", "url", "record_type", "refers_to", "payload") == extracted == expected
+
+
 def test_small_payloads_are_not_revisited_and_a_failed_attempt_is_not_read(spark, out):
     payloads = ["ab", "ab", "abc", "abc"]
     pages = frame(spark, [(n, f"http://a.example/{n}", html) for n, html in enumerate(payloads)], PAGES)
