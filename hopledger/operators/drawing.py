@@ -1,8 +1,9 @@
 """Serving needs one after another from limited supplies, where a need may be split over several of them.
 
-Claims are cut into blocks of turns, so a busy pool spans many tasks. All open blocks are tried at once from the
-supplies as they stand. A block's trial is right if what it took was still there after the blocks before it, and only
-the blocks from a pool's first wrong one on are tried again. Every such repetition has exhausted a supply.
+Claims are cut into blocks of turns, so a busy pool spans many tasks. Many blocks are tried at once from the supplies as
+they stand. Prefix sums of what they took then show a pool's first block that took what was no longer there; all before
+it are final, and the pool's next trial starts there. That trial reaches twice as far as the last one advanced, so all
+trials together make about three passes over the claims at most, however many blocks there are and supplies run out.
 """
 
 from collections.abc import Sequence
@@ -41,28 +42,55 @@ def draw_in_turn(claims: DataFrame, supplies: DataFrame, by: Sequence[str], ever
     if ordering.block_count == 1:
         return stage(_tried(waiting, supplies, by, every_visit).drop(BLOCK))
 
-    served = []
+    served, ahead, spans = [], waiting, _spans(waiting)
     while True:
-        trial = stage(_tried(waiting, supplies, by, every_visit))
+        trial = stage(_tried(ahead, supplies, by, every_visit))
         usage = stage(_usage(trial))
-        overdrawn = usage.where("used > 0 AND used_earlier > spare")
-        first_wrong = stage(overdrawn.groupBy("pool").agg(F.min(BLOCK).alias("first_wrong")))
-
-        def standing(rows: DataFrame, wrong: DataFrame = first_wrong) -> DataFrame:
-            return attach(rows, wrong, "pool").where(f"first_wrong IS NULL OR {BLOCK} < first_wrong")
-
-        corrected = attach(standing(trial), usage.where("used_earlier > 0"), [*SUPPLY, BLOCK])
+        spans = stage(_with_progress(spans, usage))
+        corrected = attach(_final(trial, spans), usage.where("used_earlier > 0"), [*SUPPLY, BLOCK])
         corrected = corrected.withColumn("left_after", units(F.col("left_after") - or_zero("used_earlier")))
         served.append(corrected.select(*trial.columns).drop(BLOCK))
-        if first_wrong.isEmpty():
-            return stage(stack(served))
+        used = _final(usage, spans).groupBy(*SUPPLY).agg(F.sum("used").alias("used"))
 
-        waiting = stage(attach(waiting, first_wrong, "pool").where(f"{BLOCK} >= first_wrong").drop("first_wrong"))
-        used = standing(usage).groupBy(*SUPPLY).agg(F.sum("used").alias("used"))
-        open_supplies = attach(supplies, first_wrong, "pool", "left_semi").join(used, SUPPLY, "left")
+        spans = _next_spans(spans)
+        # The session's settings bound the number of blocks.
+        blocks = [block for (block,) in spans.selectExpr("explode(sequence(start, stop - 1))").distinct().collect()]
+        if not blocks:
+            return stage(stack(served))
+        if len(served) == 1:
+            # Stored by block, so that a trial reads only the files of its own blocks.
+            waiting = stage(_within(waiting, spans, "pool_stop").hint("rebalance", BLOCK), partition_by=[BLOCK])
+        ahead = _within(waiting.where(F.col(BLOCK).isin(blocks)), spans, "stop")
+        open_supplies = attach(supplies, spans, "pool", "left_semi").join(used, SUPPLY, "left")
         supplies = stage(open_supplies.select(*SUPPLY, units(F.col("left") - or_zero("used")).alias("left")))
 
 
+def _spans(claims: DataFrame) -> DataFrame:
+    """Per pool of several blocks, those to try: from `start` to before `stop`. At first that is its `pool_stop`."""
+    stops = [(F.max(BLOCK) + 1).alias(name) for name in ("stop", "pool_stop")]
+    return claims.groupBy("pool").agg(F.min(BLOCK).alias("start"), *stops).where("stop - start > 1")
+
+
+def _with_progress(spans: DataFrame, usage: DataFrame) -> DataFrame:
+    """Add the `first_open` block of each pool after a trial."""
+    overdrawn = usage.where("used > 0 AND used_earlier > spare").groupBy("pool").agg(F.min(BLOCK).alias("first_open"))
+    return spans.join(overdrawn, "pool", "left").withColumn("first_open", F.coalesce("first_open", "stop"))
+
+
+def _next_spans(spans: DataFrame) -> DataFrame:
+    stop = "least(first_open + 2 * (first_open - start), pool_stop) AS stop"
+    return spans.where("first_open < pool_stop").selectExpr("pool", "first_open AS start", stop, "pool_stop")
+
+
+def _final(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    return attach(rows, spans.select("pool", "first_open"), "pool").where(f"first_open IS NULL OR {BLOCK} < first_open")
+
+
+def _within(claims: DataFrame, spans: DataFrame, stop: str) -> DataFrame:
+    bounded = attach(claims, spans.selectExpr("pool", "start AS _start", f"{stop} AS _stop"), "pool", "inner")
+    return bounded.where(f"{BLOCK} >= _start AND {BLOCK} < _stop").select(*claims.columns)
+
+
 def _usage(trial: DataFrame) -> DataFrame:
     """Per block and supply: what the block `used`, what it took to be `spare` after that, and `used_earlier`."""
     totals = trial.where(F.isnotnull("supply")).groupBy(*SUPPLY, BLOCK)

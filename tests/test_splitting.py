@@ -3,10 +3,14 @@
 import math
 from collections import Counter
 from datetime import date
+from random import Random
 
+import pyarrow as pa
 import pytest
 
 from hopledger import jobs, open_tables, read_published
+from hopledger.operators import drawing
+from hopledger.session import BLOCK_ROWS_SETTING
 from tests.support.clerk import Clerk, distance, half_up, located, positive
 from tests.support.datasets import bag, ordered, read_table, rows, tuples
 
@@ -83,6 +87,31 @@ def test_payments_fill_their_listed_deliveries_in_order(request, job_result, dat
     assert expected and bag(tuples(job_result)) == bag(expected)
 
 
+def test_supplies_that_keep_running_out_cost_three_passes_over_the_claims_at_most(spark, monkeypatch):
+    session, dice, counts, tried = spark.newSession(), Random(5), [], drawing._tried
+    session.conf.set(BLOCK_ROWS_SETTING, 100)
+
+    def counted(some, *rest):
+        if some.sparkSession is session:
+            counts.append(some.count())
+        return tried(some, *rest)
+
+    monkeypatch.setattr(drawing, "_tried", counted)
+    claims = [
+        dict(pool=pool, turn=turn, need=dice.randint(1, 9), visits=pool and list(range(12)))
+        for turn, pool in enumerate(dice.choices([1, 2, 3, None], [80, 16, 2, 2], k=1300))
+    ]
+    left = {pool: dict.fromkeys(range(12), amount) for pool, amount in ((1, 420), (2, 70), (3, 0))}
+    supplies = [dict(pool=pool, supply=supply, left=left[pool][supply]) for pool in left for supply in left[pool]]
+    frames = [session.createDataFrame(pa.Table.from_pylist(records)) for records in (claims, supplies)]
+    served = drawing.draw_in_turn(*frames, ["turn"])
+
+    walked = ((claim, parts_of(claim["need"], claim["visits"] or (), left.get(claim["pool"]))) for claim in claims)
+    expected = [(claim["turn"], *part) for claim, parts in walked for part in parts]
+    assert bag(rows(served, "turn", "part_no", "supply", "taken", "left_after")) == bag(expected)
+    assert len(counts) > 5 and sum(counts) <= 3 * len(claims)
+
+
 def test_sourcing_again_takes_no_stock_twice(spark, dataset, out):
     data = dataset(
         warehouse=[{}, {}],
