@@ -22,6 +22,9 @@ CHOICE = r"(?i)\s(?:or|and)(?<=(?:licen[cs]e|\d),?\s(?:or|and))\s+(?:under\s+|(?
 
 NOTICES = "array<struct<paragraph_no:int,family:string,probability:double,template_share:double,confirmed:boolean>>"
 
+# A notice may be this much wordier than its template, as in "under the terms and conditions of the MIT License".
+EXTRA_WORDS = 6
+
 MIN_TEMPLATE_SHARE = 0.8
 BACKGROUND_DOCUMENTS = 500
 BACKGROUND_PARAGRAPHS = 2000
@@ -36,8 +39,9 @@ def scan_licenses(
     """Classify every paragraph of every row, in built-in functions and without a shuffle.
 
     Adds `notices`: the `paragraph_no` (from 0), `family` and `probability` of each paragraph that the model does not
-    call unknown, the largest `template_share` of one template's word pairs that it contains, and whether that has
-    `confirmed` it. Also adds the sorted confirmed `licenses`, and `license`: the most probable of them, or unknown.
+    call unknown, the largest `template_share` of one template's word pairs that stand together and in order in it, and
+    whether that has `confirmed` it. Also adds the sorted confirmed `licenses`, and `license`: the most probable of
+    them, or unknown.
 
     A clause that denies a licence is passed over, and each licence of a choice is classified by itself.
 
@@ -111,11 +115,32 @@ def _paragraphs() -> Column:
 
 
 def _word_pairs(text: Column) -> Column:
-    return F.array_distinct(ngrams(terms_of(text), 2))
+    return ngrams(terms_of(text), 2)
 
 
 def _share_within(template: Column, pairs: Column) -> Column:
-    return F.try_divide(F.size(F.array_intersect(template, pairs)), F.size(template))
+    """The largest share of the template that occurs in order within its own length and `EXTRA_WORDS`."""
+
+    def from_here(pair: Column, at: Column) -> Column:
+        stretch = F.slice(pairs, at + 1, F.size(template) + EXTRA_WORDS)
+        return F.when(F.array_contains(template, pair), _common_in_order(template, stretch))
+
+    return F.try_divide(F.array_max(F.transform(pairs, from_here)), F.size(template))
+
+
+def _common_in_order(template: Column, stretch: Column) -> Column:
+    """The length of the longest common subsequence, as the longest rising run of places in the template."""
+
+    def places_backwards(pair: Column) -> Column:
+        return F.filter(F.sequence(F.size(template) - 1, F.lit(0)), lambda place: template[place] == pair)
+
+    # For each length, `ends` has the lowest place at which a rising run of that length can end.
+    def lowered(ends: Column, place: Column) -> Column:
+        later = F.slice(F.filter(ends, lambda end: end >= place), 2, F.size(ends))
+        return F.concat(F.filter(ends, lambda end: end < place), F.array(place), later)
+
+    shared = F.filter(stretch, lambda pair: F.array_contains(template, pair))
+    return F.size(F.aggregate(F.flatten(F.transform(shared, places_backwards)), F.array().cast("array<int>"), lowered))
 
 
 def _template_pairs(docs: DataFrame, family_templates: Mapping[str, Sequence[str]]) -> Column:

@@ -1,7 +1,7 @@
 """The notices here are made up for the tests, in other words than those that the model is trained on."""
 
 import re
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hopledger.llm.jobs import read_table
 from hopledger.llm.license_model import bounded_sample, train_license_model
 from hopledger.llm.license_notices import FAMILIES, UNKNOWN, labelled_notices, templates
-from hopledger.llm.licenses import scan_licenses, training_examples
+from hopledger.llm.licenses import EXTRA_WORDS, scan_licenses, training_examples
 from tests.llm.corpus import documents, edited, frame, with_clashes
 from tests.support.datasets import bag, ordered, rows
 
@@ -52,6 +52,16 @@ def test_denied_licences_are_passed_over_and_a_choice_gives_both(spark, model):
     assert dict(rows(scan_licenses(documents(spark, expected), model), "text", "licenses")) == expected
 
 
+def test_a_template_confirms_only_words_that_stand_together_and_in_order(spark, model):
+    expected = {
+        "Released under the terms and conditions of the MIT License.": ["MIT"],
+        "The MIT License was released under the desk.": [],
+        "Released under the bridge, the prisoners walked home and then argued about the MIT License.": [],
+    }
+    found = rows(scan_licenses(documents(spark, expected), model), "text", "licenses", F.col("notices.family"))
+    assert bag(found) == bag((text, licenses, ["MIT"]) for text, licenses in expected.items())
+
+
 def test_every_notice_of_another_corpus_is_found_and_nothing_else(spark, small_data, model):
     marks = {"MIT": "MIT License", "Apache": "Apache License", "GPL": "GNU General", "CC-BY-NC": "CC BY-NC"}
     scanned = scan_licenses(read_table(spark, small_data, "documents"), model)
@@ -67,12 +77,20 @@ def test_probabilities_are_calibrated_on_unseen_prose(spark, small_data, model):
     assert sum(guess["probability"] for _, guess in guesses) == pytest.approx(right, rel=0.03)
 
 
+def common_in_order(template, stretch):
+    lengths = np.zeros((len(template) + 1, len(stretch) + 1), int)
+    for (row, own), (column, other) in product(enumerate(template), enumerate(stretch)):
+        skipping = max(lengths[row, column + 1], lengths[row + 1, column])
+        lengths[row + 1, column + 1] = lengths[row, column] + 1 if own == other else skipping
+    return lengths[-1, -1]
+
+
 def plain_notice(text, model):
     """A paragraph's family, probability and template share, from every weight and template in turn."""
 
     def grams(some):
         terms = re.findall(r"[^\W_]+", some.lower().replace("licenc", "licens"))
-        return set(terms), set(map(" ".join, pairwise(terms)))
+        return terms, list(map(" ".join, pairwise(terms)))
 
     terms, pairs = grams(text)
     weights = [row for lot in model.weights.values() for gram, row in lot.items() if gram in terms or gram in pairs]
@@ -80,7 +98,12 @@ def plain_notice(text, model):
     family, probability = model.labels[scores.argmax()], 1 / np.exp(scores - scores.max()).sum()
     if family == UNKNOWN or probability < model.threshold:
         return []
-    share = max(len(own & pairs) / len(own) for _, own in map(grams, templates()[family]) if own)
+    share = max(
+        common_in_order(own, pairs[start : start + len(own) + EXTRA_WORDS]) / len(own)
+        for _, own in map(grams, templates()[family])
+        for start in range(len(pairs) + 1)
+        if own
+    )
     return [(0, family, pytest.approx(probability, abs=1e-4), pytest.approx(share), share >= 0.8)]
 
 
