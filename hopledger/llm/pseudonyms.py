@@ -38,8 +38,29 @@ DATE_LAYOUTS = {
 # Over a third of all days end a walk along a cycle, so none is this long.
 LONGEST_WALK = 100
 
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 PAGE_CHARS = 1024
-SHORTEST_IBAN = 15
 SECRET_LABEL = r"""AKIA(?=[0-9A-Z]{16})|(?i:password|passwd|secret|token|api[_-]?key) ?(?:= ?["']?|: ?["'])"""
 
 
@@ -110,12 +131,15 @@ def _iban_check_digits(country: Column, account: Column) -> Column:
 def _iban(value: Column, permute: Permute) -> Column:
     """The country stays, and the check digits are computed anew.
 
-    Words and amounts after a number look like more of its groups, so the longest valid run of groups is taken.
+    Words and amounts after a number look like more of its groups, and pass the check once in 97 times. So a number ends
+    at its country's length. For a country that is not listed, the longest valid run of groups is taken.
     """
 
     def is_valid(number: Column) -> Column:
-        checked = _iban_check_digits(F.substring(number, 1, 2), F.substr(number, F.lit(5)))
-        return (F.length(F.replace(number, F.lit(" "))) >= SHORTEST_IBAN) & (checked == F.substring(number, 3, 2))
+        country, length = F.substring(number, 1, 2), F.length(F.replace(number, F.lit(" ")))
+        listed = [F.when(country.isin(codes.split()), length == own) for own, codes in IBAN_COUNTRIES.items()]
+        checked = _iban_check_digits(country, F.substr(number, F.lit(5)))
+        return F.coalesce(*listed, length >= min(IBAN_COUNTRIES)) & (checked == F.substring(number, 3, 2))
 
     def replaced(number: Column) -> Column:
         country, account = F.substring(number, 1, 2), _letters_and_digits(F.substr(number, F.lit(5)), permute)
