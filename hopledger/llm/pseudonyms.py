@@ -66,7 +66,10 @@ SECRET_LABEL = r"""AKIA(?=[0-9A-Z]{16})|(?i:password|passwd|secret|token|api[_-]
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data: a `pattern`, and the `pseudonym` of a match or of its valid beginning, else null."""
+    """A kind of personal data: a `pattern`, and the `pseudonym` of a match or of its valid beginning, else null.
+
+    The pattern has no capturing groups and matches no line feed.
+    """
 
     name: str
     pattern: str
@@ -262,17 +265,17 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, rever
     convert = _converter(Feistel(key, reverse), kinds)
 
     def found(pieces: Column) -> Column:
-        matches = [F.regexp_extract_all(text, F.lit(f"{beginning}(?=({pattern})|)"), 1) for pattern in patterns]
+        matches = _matches_at(text, beginning, patterns)
         starts = running_sums(F.transform(pieces, lambda piece: F.length(piece)))
 
-        def longest(of_kinds: Column, start: Column, at: Column) -> Column:
+        def longest(values: Column, start: Column, at: Column) -> Column:
             def as_kind(name: Column, number: Column) -> Column:
-                value = F.get(of_kinds[number], at)
+                value = F.get(values, at * len(kinds) + number)
                 return F.when(value != "", let(convert(name, value), lambda new: _replacement(name, start - 1, new)))
 
             return F.array_max(F.transform(F.lit([kind.name for kind in kinds]), as_kind))
 
-        every = let(F.array(*matches), lambda bound: F.transform(starts, lambda start, at: longest(bound, start, at)))
+        every = let(matches, lambda bound: F.transform(starts, lambda start, at: longest(bound, start, at)))
         return F.when(F.size(pieces) > 1, let(F.array_compact(every), _without_overlaps)).otherwise(F.array())
 
     return with_fields(docs, let(let(F.split(text, beginning), found), _rewritten))
@@ -289,6 +292,13 @@ def restore(protected: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> Da
     return with_fields(protected, let(F.transform("pseudonyms", original), _rewritten))
 
 
+def _matches_at(text: Column, beginning: str, patterns: Sequence[str]) -> Column:
+    """For each beginning in turn, what every pattern matches there, or an empty string. The text is read once."""
+    captures = "".join(f"(?=({pattern})|)" for pattern in patterns)
+    a_line_each = "".join(f"${group}\n" for group in range(1, len(patterns) + 1))
+    return F.split(F.regexp_replace(text, f"(?s:.+?){beginning}{captures}|(?s:.+)", a_line_each), "\n")
+
+
 def _converter(cipher: Feistel, kinds: Sequence[Kind]) -> Callable[[Column, Column], Column]:
     """A function from the name of a kind and a value to its pseudonym."""
 
