@@ -150,3 +150,25 @@ def test_a_repeated_row_counts_each_of_its_lines_once(spark):
     docs = frame(spark, [(1, f"top\n{line}"), *[(2, f"top\nown\n{line}!")] * 3])
     counts = rows(remove_duplicate_lines(docs).where("doc_id = 2"), "text", "n_lines", "n_exact_lines", "n_near_lines")
     assert counts == [("own", 3, 1, 1)] * 3
+
+
+def test_the_first_join_shuffles_narrow_entries(spark, monkeypatch):
+    plans, stage = [], line_join.stage
+
+    def watched(staged, **options):
+        plans.append(staged._jdf.queryExecution().optimizedPlan())
+        return stage(staged, **options)
+
+    def semi_joins(plan):
+        children = [plan.children().apply(at) for at in range(plan.children().size())]
+        is_semi = plan.nodeName() == "Join" and plan.joinType().sql() == "LEFT SEMI"
+        return [children] * is_semi + [sides for child in children for sides in semi_joins(child)]
+
+    monkeypatch.setattr(line_join, "stage", watched)
+    dice = Random(10)
+    lines = [" ".join(dice.randbytes(2).hex() for _ in range(40)) for _ in range(20)]
+    docs = documents(spark, [*lines, lines[3] + "!"])
+    members = docs.selectExpr("doc_id AS id", "text AS line", "length(text) AS length", "20L AS length_class")
+    assert ordered(line_join.suspects(members, 5), "id") == [(3,), (20,)]
+    (sides,) = semi_joins(plans[-1])
+    assert [side.output().size() for side in sides] == [5, 5]
