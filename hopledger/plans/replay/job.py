@@ -1,5 +1,6 @@
 """Working through the request log, batch by batch."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from hopledger.plans.outputs import publish_changes
 from hopledger.plans.replay.dependencies import settle_batch
 from hopledger.plans.replay.effects import Effects
 from hopledger.plans.requests.turns import ID_COLUMNS, last_ids
+from hopledger.session import with_tiny_broadcasts
 from hopledger.sources.releases import output_folder
 from hopledger.sources.scratch import stage, temporary_tables
 from hopledger.sources.tables import Source, Tables, open_tables
@@ -22,6 +24,12 @@ APPLIED = "applied"
 CALL_KINDS = ("receipt", "buy", "sell")
 
 
+def _read_with(session: SparkSession, tables: Tables) -> Tables:
+    """The same data set in another session."""
+    frames = {name: stage(rows, read_with=session) for name, rows in tables.frames.items()}
+    return replace(tables, spark=session, frames=frames)
+
+
 def _waiting(tables: Tables) -> DataFrame:
     """The distinct unhandled requests, each with the `turn` of its call."""
     requests = tables.unhandled(tables.unique_rows("request_log"))
@@ -72,13 +80,15 @@ def replay_request_log(
         raise ValueError("a replay needs at least one batch")
     folder = output_folder(spark, output_dir)
     tables = open_tables(spark, source).updated_from(folder)
+    session = with_tiny_broadcasts(tables.spark)
     for left in range(batches, 0, -1):
         with temporary_tables(spark):
-            requests = _waiting(tables)
+            current = _read_with(session, tables)
+            requests = _waiting(current)
             (horizon,) = requests.agg(F.percentile_approx("turn", 1 / left)).first()
             if horizon is None and tables.accumulated(JOURNAL) is not None:
                 break
             batch = requests if left == 1 else requests.where(F.col("turn") <= F.lit(horizon))
-            _apply_batch(tables, batch, folder, today)
+            _apply_batch(current, batch, folder, today)
         tables = tables.updated_from(folder)
     return tables.accumulated(JOURNAL)

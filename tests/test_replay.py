@@ -7,10 +7,12 @@ import pytest
 
 from hopledger import open_tables
 from hopledger.business import REQUEST_KINDS
+from hopledger.operators.changes import conform
 from hopledger.plans.replay import dependencies
 from hopledger.plans.replay.job import replay_request_log
+from hopledger.session import broadcast_bytes
 from hopledger.sources.releases import releases
-from hopledger.sources.schema import RECORD_TABLES
+from hopledger.sources.schema import RECORD_TABLES, TABLES
 from tests.support.clerk import Clerk
 from tests.support.datasets import bag, ordered, rows
 from tests.support.stops import stop_at_release
@@ -107,3 +109,20 @@ def test_chains_of_new_records_and_oversized_requests_match_the_clerk(spark, dat
     journal, passes = replay_counting_passes(spark, data, out)
     assert passes == 3 and journal.where("outcome = 'overflow'").count() == 2
     assert_same_as_clerk(spark, data, out, journal)
+
+
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, dataset, out, tmp_path):
+    data, update = dataset(request_log=[dict(kind="rate", exchange_rate=90)]), tmp_path / "update"
+    items = spark.range(300_000).selectExpr("id AS contract_id", "id % 50 AS beer_id", "1 AS quantity", "1 AS price")
+    conform(items, TABLES["contract_item"].schema).write.parquet(str(update / "contract_item.parquet"))
+    limit = broadcast_bytes(spark)
+    with patch.object(dependencies, "decide_batch", side_effect=InterruptedError) as deciding:
+        with pytest.raises(InterruptedError):
+            replay_request_log(spark, [data, update], out)
+
+    def is_broadcast(tables):
+        joined = tables["request_log"].join(tables["contract_item"], "contract_id", "left")
+        return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+
+    assert not is_broadcast(deciding.call_args.args[0])
+    assert is_broadcast(open_tables(spark, [data, update])) and broadcast_bytes(spark) == limit
