@@ -6,8 +6,10 @@ it are final, and the pool's next trial starts there. That trial reaches twice a
 trials together make about three passes over the claims at most, however many blocks there are and supplies run out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from decimal import localcontext
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -25,6 +27,9 @@ send_with_tasks(__name__)
 SUPPLY = ["pool", "supply"]
 PART = "part_no int, supply long, taken decimal(38,3), left_after decimal(38,3)"
 
+# A block stays in Arrow, and only so many of its rows are Python objects at a time.
+SLICE_ROWS = 2048
+
 
 def draw_in_turn(claims: DataFrame, supplies: DataFrame, by: Sequence[str], every_visit: bool = False) -> DataFrame:
     """Let each claim, in the order of the `by` columns, take what it can from the supplies that it visits.
@@ -36,7 +41,8 @@ def draw_in_turn(claims: DataFrame, supplies: DataFrame, by: Sequence[str], ever
     1, `supply`, `taken` and `left_after`. What remains of the need is `taken` by a last part without a supply.
     """
     claims = stage(claims.withColumn("need", units("need")))
-    ordering = Ordering.of(claims, ["pool"], by)
+    parts = F.greatest(F.size("visits"), F.lit(1)) if every_visit else None
+    ordering = Ordering.of(claims, ["pool"], by, weight=parts)
     waiting = claims.withColumn(BLOCK, ordering.block())
     supplies = supplies.select(*SUPPLY, units("left").alias("left"))
     if ordering.block_count == 1:
@@ -103,7 +109,7 @@ def _tried(claims: DataFrame, supplies: DataFrame, by: Sequence[str], every_visi
     """Serve every block as if it came first."""
     # Naming the columns anew lets Spark tell them from those of the claims, with which they are grouped.
     visited = claims.select(BLOCK, "pool", F.explode("visits")).toDF(BLOCK, *SUPPLY).distinct()
-    order = [(name, "ascending") for name in by]
+    order = [(name, "ascending") for name in ("pool", *by)]
 
     def serve(block: pa.Table, its_supplies: pa.Table) -> pa.Table:
         with localcontext(prec=38):
@@ -114,28 +120,45 @@ def _tried(claims: DataFrame, supplies: DataFrame, by: Sequence[str], every_visi
 
 
 def _serve_block(claims: pa.Table, supplies: pa.Table, every_visit: bool) -> pa.Table:
-    left = {(pool, supply): amount for pool, supply, amount in _tuples(supplies, *SUPPLY, "left")}
-    rows, parts = [], []
+    """Serve claims that are sorted by pool and turn."""
+    amount = pa.decimal128(38, 3)
+    layout = pa.struct({"part_no": pa.int32(), "supply": pa.int64(), "taken": amount, "left_after": amount})
+    kept = claims.drop_columns("visits").combine_chunks()
+
+    def as_table(some: list[tuple[int, tuple]]) -> pa.Table:
+        served = kept.take(pa.array([row for row, _ in some], pa.int64()))
+        fields = pa.array([part for _, part in some], layout).flatten()
+        return pa.table([*served.columns, *fields], [*served.column_names, *layout.names])
+
+    parts, slices = _parts(claims, supplies, every_visit), []
+    while some := list(islice(parts, SLICE_ROWS)):
+        slices.append(as_table(some))
+    return pa.concat_tables(slices or [as_table([])])
+
+
+def _parts(claims: pa.Table, supplies: pa.Table, every_visit: bool) -> Iterator[tuple[int, tuple]]:
+    """Each part, after the row number of its claim. Only the current pool's supplies are unpacked."""
+    pools = groupby(_tuples(supplies.sort_by("pool"), *SUPPLY, "left"), itemgetter(0))
+    current, left = None, {}
     for row, (pool, need, visits) in enumerate(_tuples(claims, "pool", "need", "visits")):
+        while visits and pool != current:
+            current, its_supplies = next(pools)
+            left = {supply: amount for _, supply, amount in its_supplies}
         own = []
         for supply in visits or ():
-            taken = max(min(need, left[pool, supply]), 0)
+            taken = max(min(need, left[supply]), 0)
             if taken or every_visit:
                 need -= taken
-                left[pool, supply] -= taken
-                own.append((supply, taken, left[pool, supply]))
+                left[supply] -= taken
+                own.append((supply, taken, left[supply]))
             if not need and not every_visit:
                 break
         if need:
             own.append((None, need, None))
-        rows += [row] * len(own)
-        parts += [(number, *part) for number, part in enumerate(own, 1)]
-
-    amount = pa.decimal128(38, 3)
-    layout = pa.struct({"part_no": pa.int32(), "supply": pa.int64(), "taken": amount, "left_after": amount})
-    served = claims.drop_columns("visits").take(pa.array(rows, pa.int64()))
-    return pa.table([*served.columns, *pa.array(parts, layout).flatten()], [*served.column_names, *layout.names])
+        for number, part in enumerate(own, 1):
+            yield row, (number, *part)
 
 
-def _tuples(table: pa.Table, *names: str) -> zip:
-    return zip(*(table[name].to_pylist() for name in names))
+def _tuples(table: pa.Table, *names: str) -> Iterator[tuple]:
+    for batch in table.to_batches(SLICE_ROWS):
+        yield from zip(*(batch[name].to_pylist() for name in names))

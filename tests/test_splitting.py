@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 from random import Random
 
 import pyarrow as pa
@@ -133,3 +134,34 @@ def test_deliveries_that_still_owe_include_those_never_listed(spark, dataset, ou
     )
     assert ordered(jobs.allocate_prepayments(spark, data, out), "item_no", "allocated_rub") == [(1, 100), (2, 30)]
     assert ordered(read_published(spark, out, "unpaid_delivery"), "item_no", "owed_rub") == [(2, 70), (3, 100)]
+
+
+def test_blocks_are_sized_by_the_parts_that_their_claims_give(spark, monkeypatch):
+    session, sizes, tried = spark.newSession(), [], drawing._tried
+    session.conf.set(BLOCK_ROWS_SETTING, "1000")
+
+    def measured(some, *rest):
+        if some.sparkSession is session:
+            sizes.extend(count for _, count in rows(some.groupBy(drawing.BLOCK).count()))
+        return tried(some, *rest)
+
+    monkeypatch.setattr(drawing, "_tried", measured)
+    claims = session.range(200).selectExpr("id AS pool", "id AS turn", "70 AS need", "sequence(1L, 50L) AS visits")
+    supplies = claims.selectExpr("pool", "explode(visits) AS supply", "2 AS left")
+    served = drawing.draw_in_turn(claims.repartition(40), supplies, ["turn"], every_visit=True)
+    assert rows(served.selectExpr("count(*)", "sum(taken)", "sum(left_after)")) == [(10_000, 14_000, 6_000)]
+    assert 50 * max(sizes) <= 2500
+
+
+def test_a_block_is_unpacked_a_slice_at_a_time(monkeypatch):
+    monkeypatch.setattr(drawing, "SLICE_ROWS", 7)
+    pools = [None, *sorted([*range(20)] * 2)]
+    claims = [dict(pool=pool, need=Decimal(5), visits=[1, 2, 3] if pool else None) for pool in pools]
+    left = {pool: dict.fromkeys([1, 2, 3], Decimal(pool)) for pool in range(19, 0, -1)}
+    supplies = [dict(pool=pool, supply=supply, left=left[pool][supply]) for pool in left for supply in left[pool]]
+    served = drawing._serve_block(pa.Table.from_pylist(claims), pa.Table.from_pylist(supplies), False)
+
+    walked = ((claim, parts_of(claim["need"], claim["visits"] or (), left.get(claim["pool"]))) for claim in claims)
+    expected = [(claim["pool"], claim["need"], *part) for claim, parts in walked for part in parts]
+    assert [tuple(row.values()) for row in served.to_pylist()] == expected
+    assert max(map(len, served.to_batches())) == 7
