@@ -14,6 +14,7 @@ from hopledger.plans.loading.normal_form import NORMAL_FORM
 from hopledger.session import concurrently
 from hopledger.sources.schema import TEXT, columns
 from hopledger.sources.scratch import stage, temporary_tables
+from hopledger.sources.sizes import block_partitions
 from hopledger.sources.tables import Source, Tables, open_tables, require_schema
 
 # A stacked export has three tables. Those with a two-column key share the key's names.
@@ -69,8 +70,10 @@ def _read_stack(export: Tables, stack_name: str) -> DataFrame:
     }
     rows = export.spark.read.parquet(*export.paths(stack_name), mergeSchema=True)
     require_schema(stack_name, rows.schema, columns(table_name=TEXT, **declared))
+    # Stacked rows are mostly nulls, so they are tiny in files and shuffles but wide in memory: deal them out by number.
+    distinct = rows.repartition(block_partitions(rows), *rows.columns).distinct()
     # Sorted by table, so that reading one of them skips the others' row groups.
-    return stage(rows.distinct().sortWithinPartitions("table_name"))
+    return stage(distinct.sortWithinPartitions("table_name"))
 
 
 def _contract_overview(tables: Tables, imported_keys: DataFrame) -> DataFrame:

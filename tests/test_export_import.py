@@ -9,7 +9,8 @@ import pytest
 
 from hopledger import jobs, open_tables
 from hopledger.business import TODAY
-from hopledger.plans.loading.exports import STACKS
+from hopledger.plans.loading.exports import STACKS, _read_stack
+from hopledger.session import BLOCK_ROWS_SETTING
 from hopledger.sources.schema import NEVER_NULL, TABLES
 from hopledger.sources.tables import SchemaMismatch
 from tests.support.datasets import bag, rows
@@ -105,3 +106,14 @@ def test_an_export_that_differs_from_its_schema_is_refused(spark, export, tmp_pa
     pq.write_table(pq.read_table(path).drop_columns("quantity"), path)
     with pytest.raises(SchemaMismatch, match="export_line"):
         jobs.import_normalized_schema(spark, folder)
+
+
+def test_a_task_removes_the_repeats_of_about_one_block(spark, tiny_data, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, "100")
+    records = [dict(id=number % 1000, table_name="invoice") for number in range(1200)]
+    layout = pq.read_schema(tiny_data / "export_document.parquet")
+    pq.write_table(pa.Table.from_pylist(records, layout), tmp_path / "export_document.parquet")
+    staged = _read_stack(open_tables(session, tmp_path), "export_document")
+    sizes = [count for _, count in rows(staged.groupBy("_metadata.file_path").count())]
+    assert sum(sizes) == 1000 and max(sizes) <= 150
