@@ -14,6 +14,7 @@ from hopledger.functions.money import line_value
 from hopledger.operators.joins import stack
 from hopledger.session import block_rows
 from hopledger.sources.releases import Release, newest_holding
+from hopledger.sources.sizes import block_partitions
 from hopledger.sources.tables import Source, Tables, open_tables
 
 SALES_BY_KEY = "sales_by_key"
@@ -41,10 +42,11 @@ class KeyLayout:
             "parquet.bloom.filter.fpp#document_id": BLOOM_FALSE_POSITIVES,
         }
         with tables.publishing(output_dir, job="lookup_by_document_or_beer") as release:
-            lines = tables["transfer_line"].repartitionByRange("beer_id", "document_id").distinct()
+            lines, stock = tables["transfer_line"], tables["warehouse_stock"]
+            lines = lines.repartitionByRange(block_partitions(lines), "beer_id", "document_id").distinct()
             release.write(SALES_BY_KEY, lines.sortWithinPartitions("beer_id", "document_id"), options=with_filters)
-            stock = tables["warehouse_stock"].orderBy("beer_id", "warehouse_id")
-            release.write(STOCK_BY_BEER, stock, options=in_groups)
+            stock = stock.repartitionByRange(block_partitions(stock), "beer_id", "warehouse_id")
+            release.write(STOCK_BY_BEER, stock.sortWithinPartitions("beer_id", "warehouse_id"), options=in_groups)
         return cls(release)
 
     @classmethod

@@ -100,3 +100,14 @@ def test_a_deletion_by_month_writes_only_the_months_that_it_touches(spark, datas
     changed = open_tables(spark, [data, out]).verified("transfer_line", "payment")
     assert bag(rows(changed["transfer_line"])) == bag(row.values() for row in read_table(data, "transfer_line")[3:])
     assert changed["payment"].isEmpty()
+
+
+def test_a_task_stores_about_one_block_of_lines_or_stock(spark, dataset, out):
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, "50")
+    lines = [dict(document_id=number, beer_id=max(1, number - 400)) for number in range(600)]
+    data = dataset(transfer_line=lines + lines[:50], warehouse_stock=[dict(beer_id=number) for number in range(600)])
+    release = KeyLayout.store(open_tables(session, data), out).release
+    for name in (SALES_BY_KEY, STOCK_BY_BEER):
+        sizes = [count for _, count in rows(release.read(name).groupBy("_metadata.file_path").count())]
+        assert sum(sizes) == 600 and max(sizes) <= 100
