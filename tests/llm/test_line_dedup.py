@@ -172,3 +172,34 @@ def test_the_first_join_shuffles_narrow_entries(spark, monkeypatch):
     assert ordered(line_join.suspects(members, 5), "id") == [(3,), (20,)]
     (sides,) = semi_joins(plans[-1])
     assert [side.output().size() for side in sides] == [5, 5]
+
+
+def test_paragraphs_that_share_only_a_passage_are_parted_without_a_distance(spark, monkeypatch):
+    def never_reached(a, *_):
+        return F.raise_error(F.concat(F.lit("a distance was computed for "), a)).cast("boolean")
+
+    monkeypatch.setattr(line_join, "may_be_within", never_reached)
+    # Made-up paragraphs in a small alphabet, so that all have the same pairs of characters.
+    dice = Random(11)
+    shared, *own = ([f"{dice.getrandbits(18):06o}" for _ in range(count)] for count in [40] + [60] * 12)
+    docs = documents(spark, [" ".join(shared + words) for words in own])
+    scanned = line_join._scanned
+
+    def all_meet(asking, listed, lines, is_near):
+        together = lines.select(F.lit(0).alias("list"), "id")
+        return scanned(together, together, lines, is_near)
+
+    monkeypatch.setattr(line_join, "_scanned", all_meet)
+    assert line_join.near_earlier_lines(docs.selectExpr("doc_id AS place", "text AS line"), 5).isEmpty()
+
+
+def test_an_edit_makes_three_unshared_words_at_most(spark):
+    dice = Random(12)
+    originals = [" ".join(prose(dice, 12)) for _ in range(300)]
+    copies = ["".join(edited(dice, line, 1, "x ")) for line in originals]
+    asking, listed = (
+        documents(spark, lines).withColumnRenamed("text", "line").select("doc_id", line_segments.word_hashes())
+        for lines in (originals, copies)
+    )
+    pairs = asking.alias("asking").join(listed.alias("listed"), "doc_id")
+    assert rows(pairs.agg(F.max(line_segments.unshared_words()))) == [(3,)]
