@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopledger.llm import line_dedup, line_join, line_segments, line_templates
-from hopledger.llm.edit_distance import is_within
+from hopledger.llm.edit_distance import is_within, is_within_by_pieces
 from hopledger.llm.line_dedup import duplicate_lines, filter_duplicate_lines, remove_duplicate_lines
 from tests.llm.corpus import documents, edit_distance, edited, frame, prose, with_clashes
 from tests.support.datasets import bag, ordered, rows
@@ -203,3 +203,41 @@ def test_an_edit_makes_three_unshared_words_at_most(spark):
     )
     pairs = asking.alias("asking").join(listed.alias("listed"), "doc_id")
     assert rows(pairs.agg(F.max(line_segments.unshared_words()))) == [(3,)]
+
+
+def test_short_words_give_no_entries(spark):
+    # A made-up line in which one word in three is long.
+    dice = Random(13)
+    line = " ".join(f"{dice.randbytes(4).hex()} of the" for _ in range(30))
+    member = documents(spark, [line]).selectExpr("doc_id id", "text line", "length(text) length", "23L length_class")
+    cut = line_segments.with_segments(member, 5)
+    starts = [(at,) for at in range(0, len(line), 16)]
+    assert ordered(line_segments.substrings(cut), "at") == ordered(line_segments.segments(cut, 5), "at") == starts
+
+
+def test_a_copy_with_a_few_changed_words_is_not_measured_whole(spark, monkeypatch):
+    monkeypatch.setattr(line_join, "is_within", lambda a, *_: F.raise_error(a).cast("boolean"))
+    # A made-up paragraph, and a copy with one word replaced, one dropped and one added.
+    words = prose(Random(14), 150)
+    copy = ["replaced", *words[1:70], *words[71:], "added"]
+    lines = documents(spark, [" ".join(words), " ".join(copy)]).selectExpr("doc_id AS place", "text AS line")
+    assert rows(line_join.near_earlier_lines(lines, 5)) == [(1,)]
+
+
+def test_pieces_and_counts_bound_the_distance_from_both_sides(spark):
+    # Made-up lines with many, few or no spaces, and copies that are corrupted at random.
+    dice = Random(15)
+    alphabets = ["a ", LETTERS, "abé😀" * 12 + " ", "ab"] * 400
+    originals = ["".join(dice.choices(letters, k=dice.randrange(dice.choice([4, 70, 200])))) for letters in alphabets]
+    copies = ["".join(edited(dice, line, dice.randrange(9), LETTERS + "x")) for line in originals]
+    asking, listed = (
+        documents(spark, lines).selectExpr("doc_id", "text AS line", "length(text) AS length")
+        for lines in (originals, copies)
+    )
+    counts = line_segments.char_counts()
+    pairs = asking.select("*", counts).alias("asking").join(listed.select("*", counts).alias("listed"), "doc_id")
+    a, b = F.col("asking.line"), F.col("listed.line")
+    distance = F.levenshtein(a, b)
+    assert pairs.where(is_within_by_pieces(a, b, distance - 1)).isEmpty()
+    assert pairs.where(is_within_by_pieces(a, b, distance)).count() > len(originals) / 2
+    assert rows(pairs.agg(F.max(line_segments.changed_counts() - 2 * distance))) == [(0,)]
