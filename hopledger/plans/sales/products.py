monthly_product_margin: remove repeats within ranges of beers

Symptom: The report shuffled 93 MB for 0.05 GB of input.
Evidence: Removing repeats scattered each beer's lines by hash, so 2,140,654 lines left 1,363,921 subtotals (31 MB) to shuffle for 480,808 result rows.
Fix: Partition shipments and receipts by ranges of beer before repeats are removed. The same task then adds them up, and a busy beer or day is still split. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 590 -> 527 s, shuffle 1.01 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.38 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 2324 -> 1497 s, shuffle 6.39 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 2.28 GB, longest task 88 -> 39 s, peak JVM execution memory of a task 772 -> 419 MB; with hot keys, at 1 GB of input CPU 637 -> 519 s, shuffle 1.01 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.38 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -15,8 +15,9 @@ from hopledger.operators.pairs import frequent_pairs
 from hopledger.operators.running import running, total
 from hopledger.plans import measures
 from hopledger.plans.measures import reported_units, sales_rub, sales_totals
+from hopledger.session import shuffle_partitions
 from hopledger.sources.scratch import stage
-from hopledger.sources.tables import Source, open_tables
+from hopledger.sources.tables import Source, Tables, open_tables
 
 UNKNOWN = "unknown"
 
@@ -44,6 +45,7 @@ def monthly_product_margin(spark: SparkSession, source: Source) -> DataFrame:
     A unit costs the quantity-weighted rouble price of all the beer's receipts, or 0 without any.
     """
     tables = open_tables(spark, source)
+    tables = _in_beer_ranges(tables)
     lines = tables.shipments("transfer_date", "quantity", "actual_price")
     months = lines.groupBy("beer_id", month_start("transfer_date")).agg(*sales_totals())
     return profit.with_cost_fraction(months.join(measures.receipts_per_beer(tables), "beer_id", "left")).select(
@@ -58,6 +60,18 @@ def monthly_product_margin(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _in_beer_ranges(tables: Tables) -> Tables:
+    """Partition the lines so that the task which removes their repeats can also add up most of a beer's totals.
+
+    By hash, a beer's lines would be scattered, leaving nearly a subtotal per line to shuffle. Ranges keep them together
+    and still split a busy beer or day over tasks, at the price of a scan in which Spark finds the bounds.
+    """
+    # Both steps of removing repeats run in one task here, each with a hash table, so a task takes half the rows.
+    partitions = 2 * shuffle_partitions(tables.spark)
+    order = {"transfer_line": ("beer_id", "transfer_date", "document_id"), "invoice_line": ("beer_id", "invoice_id")}
+    return tables.replacing(**{name: tables[name].repartitionByRange(partitions, *by) for name, by in order.items()})
+
+
 def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Total sales by year, country of origin and style, with subtotals and exact numbers of venues.
 
