monthly_product_margin: divide directly where the products fit a decimal

Symptom: The last stage took most of the report's CPU, and more of it since the lines are partitioned by range.
Evidence: On 0.05 GB it used 19 to 25 CPU seconds for 480,808 rows, each with four interpreted long divisions.
Fix: Divide once with exact decimal built-ins, and keep the long division for values that overflow them. product_profitability and publish_report_pack share the helper; their cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 590 -> 527 s, shuffle 1.01 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.38 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 2324 -> 1497 s, shuffle 6.39 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 2.28 GB, longest task 88 -> 39 s, peak JVM execution memory of a task 772 -> 419 MB; with hot keys, at 1 GB of input CPU 637 -> 519 s, shuffle 1.01 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.38 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -1,7 +1,7 @@
 """Profit measures against a weighted unit cost that is never rounded on the way.
 
-The product of an amount and a quantity can outgrow the 38 digits of a decimal, so it is never formed. Every
-measure is one long division on whole numbers, which is exact at any turnover.
+Every measure is one division of whole numbers. Where the product of an amount and a quantity outgrows the 38 digits
+of a decimal, a long division does without it, so the measures are exact at any turnover.
 """
 
 from decimal import Decimal
@@ -41,6 +41,14 @@ def _ratio(x: str, y: str, d: str, e: str = "1", zeros: int = 0) -> Column:
 
     No whole number lies between this and the exact value, so both round alike at every coarser place.
     """
+    dividend, divisor = F.try_multiply(F.try_multiply(x, y), F.lit(10**zeros)), F.try_multiply(d, F.expr(e))
+    rest = F.try_mod(dividend, divisor)
+    fraction = (F.sign(rest) * F.sign(divisor)).cast("int") * F.lit(Decimal("0.5"))
+    return F.coalesce(F.try_divide(dividend - rest, divisor).cast(WHOLE) + fraction, _long_ratio(x, y, d, e, zeros))
+
+
+def _long_ratio(x: str, y: str, d: str, e: str, zeros: int) -> Column:
+    """What `_ratio` gives, without forming either product. It is several times as much work."""
     whole, digits = WHOLE.simpleString(), f"concat(string(abs({y})), '{'0' * zeros}')"
     return F.expr(LONG_DIVISION.format(x=x, y=y, d=d, e=e, digits=digits, whole=whole, zero=f"CAST(0 AS {whole})"))
 

@@ -1,11 +1,14 @@
 """The monthly margin: what it makes of odd lines, and how it spreads its work."""
 
 from datetime import date
+from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hopledger import jobs, open_tables
+from hopledger.functions import profit
 from hopledger.plans.sales import products
 from tests.support.datasets import bag, dec, rows
 
@@ -53,3 +56,27 @@ def test_one_beer_on_one_day_is_split_over_tasks(fixed_plans, dataset):
     tables = products._in_beer_ranges(open_tables(fixed_plans, dataset(transfer_line=[{}] * 4000)))
     sizes = [size for _, size in rows(tables.shipments().groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 4000 and max(sizes) < 500
+
+
+def test_ordinary_amounts_need_no_long_division(spark, dataset, monkeypatch):
+    long_ratio = profit._long_ratio
+
+    def refused_for_x(x, *others):
+        return F.raise_error("long division") if x == "x" else long_ratio(x, *others)
+
+    monkeypatch.setattr(profit, "_long_ratio", refused_for_x)
+    numbers = spark.range(1).select(F.lit(-7).cast(profit.WHOLE).alias("x"), F.lit(3).cast(profit.WHOLE).alias("d"))
+    assert rows(numbers, profit._ratio("x", "d", "d", "d", 1)) == [dec("-23.5")]
+
+
+@pytest.mark.parametrize("zeros", [0, 5])
+def test_both_divisions_agree_around_the_limit_of_a_decimal(spark, zeros):
+    values = [1, -7, 10**14 + 3, -(10**16) - 1, 10**19 - 1, 10**19 + 1]
+    cases = [
+        dict(zip("xyde", dec(x, y, d, e)))
+        for x, y, d, e in product([0, *values], [0, *values], values, values)
+        if abs(x * y) * 10**zeros < abs(d * e) * 10**36
+    ]
+    numbers = spark.createDataFrame(pa.Table.from_pylist(cases, pa.schema(dict.fromkeys("xyde", pa.decimal128(38)))))
+    found = rows(numbers, profit._ratio(*"xyde", zeros), profit._long_ratio(*"xyde", zeros))
+    assert len(found) == len(cases) and all(short is not None and short == long for short, long in found)
